@@ -1,0 +1,117 @@
+"""A classifier that needs no encoder: MLlib's multinomial logistic regression on which tokens a text holds."""
+
+import json
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from topicmill import storage
+from topicmill.functions.framing import MAX_LENGTH
+from topicmill.model import MAX_LABELS
+from topicmill.operators.scoring import known_examples, label_name
+from topicmill.operators.summaries import collect_bounded
+from topicmill.operators.tokenizer import Tokenizer
+from topicmill.session import concurrently
+
+# Most tokens are rare, so the fit soon starts to learn the training rows by heart.
+# Stopping early guards against that better than a stronger penalty does.
+ITERATIONS = 5
+PENALTY = 0.1
+
+_SETTINGS = "settings.json"
+
+
+def leading_tokens(rows: DataFrame, tokenizer: Tokenizer, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Add ``tokens``: those that an encoder with this length limit would see."""
+    fitting = tokenizer.frame(max_length).truncate(F.col("tokens"))
+    return tokenizer.tokenize(rows).withColumn("tokens", fitting).drop("token_ids")
+
+
+@dataclass(frozen=True, eq=False)
+class TokenClassifier:
+    """A fitted model together with everything that scoring raw text takes."""
+
+    tokenizer: Tokenizer
+    max_length: int
+    labels: Sequence[str]
+    class_weights: Sequence[float]
+    vectorizer: CountVectorizerModel
+    regression: LogisticRegressionModel
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        dictionary: DataFrame,
+        tokenizer: Tokenizer,
+        max_length: int = MAX_LENGTH,
+        class_weighted: bool = False,
+        iterations: int = ITERATIONS,
+        penalty: float = PENALTY,
+    ) -> "TokenClassifier":
+        """Fit to examples with a ``label`` and their ``leading_tokens``, over the labels of a label dictionary."""
+        entries = collect_bounded(dictionary, "a model's labels", MAX_LABELS).sort_by("label_id").to_pydict()
+        labels = entries["label"]
+        if not labels:
+            raise ValueError("there are no examples to fit a classifier to")
+        class_weights = entries["weight"] if class_weighted else [1.0] * len(labels)
+        known = known_examples(examples.select("label", "tokens"), labels)
+        weighted = known.withColumn("weight", F.get(F.lit(class_weights), "label_id"))
+        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(known)
+        regression = LogisticRegression(
+            family="multinomial", labelCol="label_id", weightCol="weight", maxIter=iterations, regParam=penalty
+        ).fit(vectorizer.transform(weighted))
+        return cls(tokenizer, max_length, labels, class_weights, vectorizer, regression)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Replace the ``leading_tokens`` by ``predicted`` and its ``prob``."""
+        return self.regression.transform(self.vectorizer.transform(examples)).select(
+            *examples.drop("tokens").columns,
+            label_name(self.labels, F.col("prediction").cast("int")).alias("predicted"),
+            F.array_max(vector_to_array(F.col("probability"))).alias("prob"),
+        )
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a ``text``, with ``predicted`` and its ``prob``."""
+        return self.predict(leading_tokens(rows.where("text IS NOT NULL"), self.tokenizer, self.max_length))
+
+    def save(self, folder: str) -> None:
+        """Store the model with its labels, class weights and tokenizer in a folder that holds no model yet."""
+        spark, settings_path = self.tokenizer.vocabulary.sparkSession, posixpath.join(folder, _SETTINGS)
+        if storage.exists(spark, settings_path):
+            raise FileExistsError(f"{folder} holds a model already")
+        concurrently(
+            spark,
+            lambda: self.vectorizer.write().overwrite().save(posixpath.join(folder, "vectorizer")),
+            lambda: self.regression.write().overwrite().save(posixpath.join(folder, "regression")),
+            lambda: storage.write_table(self.tokenizer.vocabulary, posixpath.join(folder, "vocabulary")),
+            lambda: storage.write_table(self.tokenizer.segment_words, posixpath.join(folder, "segment_words")),
+        )
+        # The settings come last: without them a half-written folder cannot be loaded.
+        settings = {
+            "labels": self.labels,
+            "class_weights": self.class_weights,
+            "lowercase": self.tokenizer.lowercase,
+            "max_length": self.max_length,
+        }
+        storage.create_file(spark, settings_path, json.dumps(settings, ensure_ascii=False).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":
+        """The model that ``save`` stored."""
+        settings = json.loads(storage.read_file(spark, posixpath.join(folder, _SETTINGS)))
+        vocabulary = spark.read.schema("token string, token_id bigint").parquet(posixpath.join(folder, "vocabulary"))
+        segment_words = spark.read.schema("word string, freq bigint").parquet(posixpath.join(folder, "segment_words"))
+        tokenizer, vectorizer, regression = concurrently(
+            spark,
+            lambda: Tokenizer(vocabulary, segment_words, settings["lowercase"]),
+            lambda: CountVectorizerModel.load(posixpath.join(folder, "vectorizer")),
+            lambda: LogisticRegressionModel.load(posixpath.join(folder, "regression")),
+        )
+        return cls(tokenizer, settings["max_length"], settings["labels"], settings["class_weights"], vectorizer, regression)
