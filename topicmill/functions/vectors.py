@@ -43,11 +43,6 @@ def softmax(logits: Column) -> Column:
     return F.zip_with(_odds(logits), _for_each(logits, _total_odds(logits)), lambda odds, total: odds / total)
 
 
-def top_probability(logits: Column) -> Column:
-    """The probability of the most probable class."""
-    return 1 / _total_odds(logits)
-
-
 def cross_entropy(logits: Column, target_id: Column) -> Column:
     """Minus the natural logarithm of the target class's probability."""
     return F.log(_total_odds(logits)) + (F.array_max(logits) - F.get(logits, target_id))

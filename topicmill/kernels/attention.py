@@ -16,31 +16,33 @@ from topicmill.kernels.arrays import affine, offsets_of
 
 HEADS = 2
 NORM_EPSILON = 1e-12
+_BLOCK_TOKENS = 4096
 
 Tensors = dict[str, np.ndarray]
 
 
 def _centred(vectors: np.ndarray) -> np.ndarray:
-    return vectors - vectors.mean(axis=-1, keepdims=True)
+    return vectors - np.einsum("nh->n", vectors)[:, None] / vectors.shape[1]
 
 
 def _mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("...h,...h->...", left, right)[..., None] / left.shape[-1]
+    return np.einsum("...h,...h->...", left, right) / left.shape[-1]
 
 
-def _to_unit_variance(centred: np.ndarray):
-    scale = 1 / np.sqrt(_mean_product(centred, centred) + NORM_EPSILON)
-    unit = centred * scale
-    return unit, lambda slope: (slope - unit * _mean_product(slope, unit)) * scale
+def _inverse_deviation(centred: np.ndarray) -> np.ndarray:
+    return 1 / np.sqrt(_mean_product(centred, centred) + NORM_EPSILON)
 
 
 def _norm(weights: Tensors, layer: str, inputs: np.ndarray):
-    unit, unit_back = _to_unit_variance(_centred(inputs))
+    unit = _centred(inputs)
+    scale = _inverse_deviation(unit)[:, None]
+    unit *= scale
 
     def back(slope, grads):
-        grads[f"{layer}.weight"] += (slope * unit).sum(axis=0, keepdims=True)
+        grads[f"{layer}.weight"] += np.einsum("nh,nh->h", slope, unit)[None]
         grads[f"{layer}.bias"] += slope.sum(axis=0)
-        return _centred(unit_back(slope * weights[f"{layer}.weight"]))
+        unit_slope = slope * weights[f"{layer}.weight"]
+        return _centred(unit_slope - unit * _mean_product(unit_slope, unit)[:, None]) * scale
 
     return unit * weights[f"{layer}.weight"] + weights[f"{layer}.bias"], back
 
@@ -55,34 +57,47 @@ def _dense(weights: Tensors, layer: str, inputs: np.ndarray):
 
 
 def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.ndarray):
-    """Each attention head's weighted average of a text's normed inputs: texts x heads x width."""
+    """Each attention head's weighted average of a text's normed inputs: texts x heads x width.
+
+    The norm's scale is one number per token, so it is applied to the scores and the
+    attention rather than to the token's vector. Its gain and shift come after the average.
+    """
     embedding, position = _centred(weights["embedding"]), _centred(weights["position.weight"])
     gain, width = weights["norm0.weight"], embedding.shape[1]
-    starts = offsets_of(sizes)
+    unit_probe, starts = probe * gain, offsets_of(sizes)
+
+    def blocks():
+        """Texts of equal length form a dense block, so padding is never computed."""
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            for texts in np.array_split(alike, 1 + len(alike) * size // _BLOCK_TOKENS):
+                block = tokens[starts[texts, None] + np.arange(size)]
+                inputs = embedding.take(block, axis=0)
+                inputs += position[:size]
+                scale = _inverse_deviation(inputs)[:, None]
+                scores = unit_probe @ inputs.swapaxes(1, 2) * scale
+                attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+                attention /= attention.sum(axis=2, keepdims=True)
+                yield texts, block, inputs, scale, scores, attention
+
     pooled = np.empty((len(sizes), HEADS, width))
-    groups = []
-    # Texts of equal length form a dense block, so padding is never computed.
-    for size in np.unique(sizes):
-        texts = np.flatnonzero(sizes == size)
-        block = tokens[starts[texts, None] + np.arange(size)]
-        unit, unit_back = _to_unit_variance(embedding[block] + position[:size])
-        scores = (probe * gain) @ unit.swapaxes(1, 2)
-        attention = np.exp(scores - scores.max(axis=2, keepdims=True))
-        attention /= attention.sum(axis=2, keepdims=True)
-        pooled[texts] = attention @ unit
-        groups.append((texts, block, unit, unit_back, attention))
+    for texts, _, inputs, scale, _, attention in blocks():
+        pooled[texts] = (attention * scale) @ inputs
 
     def back(slope, grads):
         probe_slope = np.zeros_like(probe)
         embedding_slope, position_slope = np.zeros_like(embedding), np.zeros_like(position)
-        for texts, block, unit, unit_back, attention in groups:
+        # Computing a block again, in the cache, is faster than fetching a kept one from memory.
+        for texts, block, inputs, scale, scores, attention in blocks():
             pooled_slope = slope[texts] * gain
-            score_slope = attention * (pooled_slope @ unit.swapaxes(1, 2))
-            score_slope -= attention * score_slope.sum(axis=2, keepdims=True)
-            probe_slope += (score_slope @ unit).sum(axis=0)
-            input_slope = unit_back(
-                attention.swapaxes(1, 2) @ pooled_slope + score_slope.swapaxes(1, 2) @ (probe * gain)
-            )
+            pull = attention * (pooled_slope @ inputs.swapaxes(1, 2)) * scale
+            score_slope = pull - attention * pull.sum(axis=2, keepdims=True)
+            probe_slope += ((score_slope * scale) @ inputs).sum(axis=0)
+            shares = np.concatenate([attention, score_slope], axis=1) * scale
+            directions = np.concatenate([pooled_slope, np.broadcast_to(unit_probe, pooled_slope.shape)], axis=1)
+            input_slope = shares.swapaxes(1, 2) @ directions
+            # The norm undoes any change along an input's own direction.
+            input_slope -= inputs * ((pull + score_slope * scores) * scale**2 / width).sum(axis=1)[..., None]
             position_slope[: block.shape[1]] += input_slope.sum(axis=0)
             cells = block[..., None] * width + np.arange(width)
             np.add.at(embedding_slope.reshape(-1), cells.ravel(), input_slope.ravel())

@@ -24,8 +24,13 @@ class Texts(NamedTuple):
 
     @classmethod
     def of(cls, strings: pa.Array) -> "Texts":
+        """The strings of an array without nulls. Bytes that are no UTF-8 become replacement characters."""
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), pa.scalar("", strings.type))[0]
-        points = np.frombuffer(joined.as_py().encode("utf-32-le"), np.uint32).astype(np.int64)
+        try:
+            text = joined.as_py()
+        except UnicodeDecodeError:
+            return cls.of(pa.array([raw.decode(errors="replace") for raw in strings.cast(pa.binary()).to_pylist()]))
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         bounds = offsets_of(pc.utf8_length(strings).to_numpy())
         return cls(np.frombuffer(joined.as_buffer(), np.uint8), points, bounds)
 

@@ -18,6 +18,12 @@ def logits(head: np.ndarray, features: np.ndarray) -> np.ndarray:
     return affine(features, head[:, :-1], head[:, -1])
 
 
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Each row's probabilities."""
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def _features(weights: Tensors, block: pa.RecordBatch):
     inputs = block["inputs"]
     if "embedding" in weights:

@@ -103,8 +103,8 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Order, limit: in
         joined = bucketed.join(sizes, bucket)
     else:
         joined = join_summary(bucketed, sizes.where(f"_before < {limit:d}"), bucket)
-    placed = joined.selectExpr("*", f"_before + row_number() {_over(bucket, order.keys)} - 1 AS position")
-    placed = placed.drop("_before", *digits)
+    position = F.expr(f"_before + row_number() {_over(bucket, order.keys)} - 1 AS position")
+    placed = joined.select(*rows.columns, position, "group_size")
     return placed if limit is None else placed.where(f"position < {limit:d}")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.ranking import at_random, by_id, mark_leading, with_position
-from topicmill.storage import materialize
 
 TEST_SHARE = 0.2
 SEED = 1
@@ -52,15 +51,15 @@ def stratified_split(
     return _draw_test_rows(corpus, ["label"], ids, _test_rows(F.col("group_size"), test_share), seed)
 
 
-def capped_split(
-    corpus: DataFrame,
+def split_capped(
+    capped: DataFrame,
     ids: Sequence[str],
     cap: int,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     share_after_cap: bool = False,
 ) -> DataFrame:
-    """Cap every label, then add its number of test rows, ``n_test``, and ``split``.
+    """Add each label's number of test rows, ``n_test``, and ``split`` to the result of ``cap_classes``.
 
     The share refers to a label's size before the cap, so the test split keeps the corpus's
     proportions, and a tight cap can leave a large label without training rows. With
@@ -68,8 +67,7 @@ def capped_split(
     """
     kept_size = F.least("class_size", F.lit(cap))
     quota = F.least(kept_size, _test_rows(kept_size if share_after_cap else F.col("class_size"), test_share))
-    kept = materialize(cap_classes(corpus, ids, cap).select(*corpus.columns, quota.alias("n_test")))
-    return _draw_test_rows(kept, ["label", "n_test"], ids, F.col("n_test"), seed)
+    return _draw_test_rows(capped.withColumn("n_test", quota), ["label", "n_test"], ids, F.col("n_test"), seed)
 
 
 def stable_split(rows: DataFrame, ids: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -13,6 +13,8 @@ from topicmill.model import Model
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.tasks import batch_udf
 
+_NUMBERS = pa.list_(pa.float64())
+
 
 def _label_array(labels: Sequence[str]) -> Column:
     # Byte literals need no escaping, and one expression costs one call into the JVM instead of several per label.
@@ -32,38 +34,45 @@ def label_name(labels: Sequence[str], position: Column) -> Column:
 
 def head_logits(model: Model, features: str = "features") -> Column:
     """One score per label of the model. Features of the wrong width fail the job."""
-    head = model.head
+    head, width = model.head, model.width
 
-    def logits(vectors_in: pa.Array) -> pa.Array:
-        return from_matrix(objective.logits(head, to_matrix(vectors_in, head.shape[1] - 1, "features")))
+    def logits(inputs: pa.Array) -> pa.Array:
+        return from_matrix(objective.logits(head, to_matrix(inputs, width, "features")))
 
-    return batch_udf(logits, pa.list_(pa.float64()), once=True)(features)
+    return batch_udf(logits, _NUMBERS, once=True)(features)
 
 
-def predict(examples: DataFrame, model: Model) -> DataFrame:
-    """Replace ``features`` by ``logits``, ``predicted_id``, ``predicted``, its ``prob`` and all ``probs``.
+def predict(examples: DataFrame, model: Model, all_probs: bool = False) -> DataFrame:
+    """Replace ``features`` by ``predicted_id``, ``predicted``, its ``prob`` and, on request, all ``probs``.
 
-    Columns that the caller does not select are never computed.
+    The softmax is taken in the worker that has the logits, at a tenth of the cost of Spark's
+    interpreted array functions, and most callers then get back two numbers per row.
     """
-    logits = F.col("logits")
-    best = vectors.argmax(logits)
-    outputs = {
-        "predicted_id": best,
-        "predicted": label_name(model.labels, best),
-        "prob": vectors.top_probability(logits),
-        "probs": vectors.softmax(logits),
-    }
-    return examples.select(F.expr("* EXCEPT (features)"), head_logits(model).alias("logits")).withColumns(outputs)
-
-
-def classify(rows: DataFrame, encoder: AnyEncoder, model: Model, text: str = "text") -> DataFrame:
+    head, width = model.head, model.width
+    result_type = pa.struct({"predicted_id": pa.int32(), "prob": pa.float64()} | ({"probs": _NUMBERS} if all_probs else {}))
+
+    def best_label(inputs: pa.Array) -> pa.Array:
+        logits = objective.logits(head, to_matrix(inputs, width, "features"))
+        probs = objective.softmax(logits)
+        fields = [logits.argmax(axis=1).astype("int32"), probs.max(axis=1), from_matrix(probs)]
+        return pa.StructArray.from_arrays(fields[: result_type.num_fields], type=result_type)
+
+    best = batch_udf(best_label, result_type, once=True)("features")
+    scored = examples.withColumn("_best", best).selectExpr("* EXCEPT (features, _best)", "_best.*")
+    return scored.withColumn("predicted", label_name(model.labels, F.col("predicted_id")))
+
+
+def classify(
+    rows: DataFrame, encoder: AnyEncoder, model: Model, text: str = "text", all_probs: bool = False
+) -> DataFrame:
     """The rows that have a text, with the columns of ``predict``."""
-    return predict(encoder.for_model(model).embed(rows.where(F.isnotnull(text)), text), model)
+    return predict(encoder.for_model(model).embed(rows.where(F.isnotnull(text)), text), model, all_probs)
 
 
-def explode_probabilities(predictions: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """One row per prediction and label of the model: the kept columns, ``label_id``, ``label`` and ``prob``."""
-    exploded = predictions.select(*keep, F.posexplode(vectors.softmax(F.col("logits"))).alias("label_id", "prob"))
+def class_probabilities(examples: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """One row per example and label of the model: the kept columns, ``label_id``, ``label`` and ``prob``."""
+    scored = predict(examples, model, all_probs=True)
+    exploded = scored.select(*keep, F.posexplode("probs").alias("label_id", "prob"))
     return exploded.select(*keep, "label_id", label_name(model.labels, F.col("label_id")).alias("label"), "prob")
 
 

@@ -113,7 +113,7 @@ class Tokenizer:
 
     def segment(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words`` and ``word_ids`` for the text as it stands, so the words join back into it."""
-        whole = F.when(F.isnotnull(text), F.array(F.make_valid_utf8(text)))
+        whole = F.when(F.isnotnull(text), F.array(text))
         return self._with_parts(rows, whole, "word", protected=(), spell_out=False)
 
     def words(self, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -146,8 +146,7 @@ class Tokenizer:
         return self.token_ids(rows, text).withColumns(framed).drop("token_ids")
 
     def _pieces(self, text: str) -> Column:
-        valid = F.make_valid_utf8(text)
-        return split_at_tokens(lower_except_tokens(valid) if self.lowercase else valid)
+        return split_at_tokens(lower_except_tokens(F.col(text)) if self.lowercase else F.col(text))
 
     def _with_parts(
         self, rows: DataFrame, pieces: Column, unit: str, protected: tuple[str, ...], spell_out: bool

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.model import Model
 from topicmill.operators import labels, metrics, sampling
@@ -10,16 +11,20 @@ from topicmill.operators.batching import BATCH_SIZE, mark_whole_batches
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import classify
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
-from topicmill.plans.reporting import counting, report
+from topicmill.plans.reporting import counting, save_report
 from topicmill.sources import csv_files
 from topicmill.storage import materialize
 
 
-def write_bad_cases(predictions: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV report of wrong predictions, and return it as read back."""
-    cases, size = counting(metrics.bad_cases(predictions.select("predicted", "label", "text", "prob")), bad_cases="true")
-    written = csv_files.write_bad_cases(cases, path)
-    report("bad-case report", path=path, **size.get)
+def write_bad_cases(predictions: DataFrame, path: str, batch_size: int | None = None) -> DataFrame:
+    """Replace the folder with the wrong predictions as CSV and a report of the accuracy; return the CSV as read back."""
+    counted, sizes = counting(predictions.select("predicted", "label", "text", "prob"), rows="true", hits="predicted = label")
+    written = csv_files.write_bad_cases(metrics.bad_cases(counted), path)
+    rows, hits = sizes.get["rows"], sizes.get["hits"]
+    figures = {"scored_rows": rows, "bad_cases": rows - hits, "accuracy": hits / rows * 100 if rows else None}
+    if batch_size:
+        figures["batches"] = rows // batch_size
+    save_report(predictions.sparkSession, path, **figures)
     return written
 
 
@@ -41,12 +46,9 @@ def evaluate_checkpoint(
     marked = mark_whole_batches(split, ["split"], splitting.shuffled(ids), batch_size).selectExpr(
         "* EXCEPT (in_batch)", "in_batch AND split = 'test' AS scored"
     )
-    predictions = classify(marked.where("scored"), encoder, model).select(*marked.columns, "predicted", "prob")
-    judged, sizes = counting(predictions.selectExpr("*", "predicted = label AS hit"), rows="true", hits="hit")
-    scored = materialize(judged)
-    write_bad_cases(scored, report_path)
-    rows, hits = sizes.get["rows"], sizes.get["hits"]
-    report("test", rows=rows, batches=rows // batch_size, bad_cases=rows - hits, accuracy=hits / rows * 100 if rows else None)
+    predictions = classify(marked.where("scored"), encoder, model)
+    scored = materialize(predictions.select(*marked.columns, "predicted", "prob", F.expr("predicted = label AS hit")))
+    write_bad_cases(scored, report_path, batch_size)
     return scored.unionByName(marked.where("NOT scored"), allowMissingColumns=True)
 
 

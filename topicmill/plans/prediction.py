@@ -16,8 +16,8 @@ def store_features(rows: DataFrame, text: str, encoder: AnyEncoder, output: str)
 
 def store_predictions(rows: DataFrame, text: str, encoder: AnyEncoder, model: Model, output: str) -> DataFrame:
     """Write the rows that have a text, with ``predicted``, ``prob`` and ``probs`` in its place, and return them."""
-    kept = rows.drop(text).columns
-    return write_table(classify(rows, encoder, model, text).select(*kept, "predicted", "prob", "probs"), output)
+    scored = classify(rows, encoder, model, text, all_probs=True)
+    return write_table(scored.select(*rows.drop(text).columns, "predicted", "prob", "probs"), output)
 
 
 def prediction_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -11,13 +11,13 @@ from topicmill.functions.framing import MAX_LENGTH
 from topicmill.operators import labels, sampling
 from topicmill.operators.batching import BATCH_SIZE, assign_batches, gather_batches
 from topicmill.operators.ranking import Order, at_random, by_id
-from topicmill.operators.summaries import join_summary
+from topicmill.operators.summaries import join_summary, settle
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans.curation import load_corpus_files
-from topicmill.plans.reporting import counting, report, report_rows
+from topicmill.plans.reporting import counting, largest_labels, report, save_report
 from topicmill.session import concurrently
 from topicmill.sources.csv_files import RECORD_IDS, well_formed
-from topicmill.storage import write_table
+from topicmill.storage import materialize, write_table
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class SplitSettings:
     min_label_count: int = 0
     class_cap: int | None = None
     test_share: float = sampling.TEST_SHARE
+    share_after_cap: bool = False
     seed: int = sampling.SEED
 
     def shuffled(self, ids: Sequence[str]) -> Order:
@@ -42,7 +43,9 @@ def drop_rare_labels(corpus: DataFrame, min_count: int = 0) -> DataFrame:
     """The usable rows of the labels that have at least ``min_count`` of them, with ``label_id`` and ``weight``."""
     rows = labels.usable(corpus)
     counts = labels.count_labels(rows)
-    report_rows("dropped labels", labels.rare_labels(counts, min_count).orderBy(F.desc("n_rows")))
+    if min_count > 1:
+        counts = settle(counts)
+        report("rare labels", min_count=min_count, dropped=largest_labels(labels.rare_labels(counts, min_count)))
     return labels.encode_labels(rows, labels.build_dictionary(counts, min_count))
 
 
@@ -60,14 +63,19 @@ def split_rows(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings) -
     """The chosen rows that are within the class cap, with their ``split``."""
     if settings.class_cap is None:
         return sampling.stratified_split(chosen, ids, settings.test_share, settings.seed)
-    return capped_split(chosen, ids, settings).drop("n_test")
+    return capped_split(chosen, ids, settings).drop("class_size", "n_test")
 
 
 def capped_split(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings) -> DataFrame:
-    """``sampling.capped_split``, with a report of the class sizes before and after the cap."""
-    split = sampling.capped_split(chosen, ids, settings.class_cap, settings.test_share, settings.seed)
-    for title, rows in (("class sizes before the cap", chosen), ("class sizes after the cap", split)):
-        report_rows(title, labels.count_labels(rows).orderBy(F.desc("n_rows")))
+    """Cap the classes, report their sizes before and after, and add ``class_size``, ``n_test`` and ``split``."""
+    cap = settings.class_cap
+    kept = materialize(sampling.cap_classes(chosen, ids, cap).drop("class_rank"))
+    split, before = concurrently(
+        chosen.sparkSession,
+        lambda: sampling.split_capped(kept, ids, cap, settings.test_share, settings.seed, settings.share_after_cap),
+        lambda: largest_labels(kept.selectExpr("label", "class_size AS n_rows").distinct()),
+    )
+    report("class sizes", before_cap=before, after_cap={label: min(size, cap) for label, size in before.items()})
     return split
 
 
@@ -76,20 +84,25 @@ def store_split(corpus: DataFrame, ids: Sequence[str], output: str, settings: Sp
     return write_table(split_rows(choose_rows(corpus, settings), ids, settings), output, partition_by="split")
 
 
+def _label_figures(counts: DataFrame) -> dict:
+    return {"rows": counts.selectExpr("coalesce(sum(n_rows), 0)").first()[0], "labels": largest_labels(counts)}
+
+
 def prepare_training_set(
     files: DataFrame, output: str, settings: SplitSettings = SplitSettings(), batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Turn corpus CSV files into shuffled train and test batches with label ids and class weights.
 
-    Writes ``batches``, ``dictionary`` and ``quarantine`` below ``output``, and returns the first. It
-    has one row per record; those of a split's remainder have neither ``batch_no`` nor ``pos``.
+    Writes ``batches``, ``dictionary``, ``quarantine`` and a report below ``output``, and returns the first.
+    It has one row per record; those of a split's remainder have neither ``batch_no`` nor ``pos``.
     """
     corpus = well_formed(load_corpus_files(files, posixpath.join(output, "quarantine", "malformed")))
     chosen = choose_rows(corpus, settings)
-    dictionary, split, _ = concurrently(
+    dictionary, split, counts, _ = concurrently(
         files.sparkSession,
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
         lambda: split_rows(chosen, RECORD_IDS, settings),
+        lambda: settle(labels.count_labels(labels.usable(corpus))),
         lambda: write_table(labels.unusable(corpus), posixpath.join(output, "quarantine", "incomplete")),
     )
     batched, sizes = counting(
@@ -98,14 +111,14 @@ def prepare_training_set(
         train_batches="split = 'train' AND pos = 0",
         test_batches="split = 'test' AND pos = 0",
     )
-    batches, _ = concurrently(
+    batches, before, after, _ = concurrently(
         files.sparkSession,
         lambda: write_table(batched, posixpath.join(output, "batches"), partition_by="split"),
+        lambda: _label_figures(counts),
+        lambda: _label_figures(dictionary),
         lambda: write_table(dictionary, posixpath.join(output, "dictionary")),
     )
-    report_rows("label counts before filtering", labels.count_labels(corpus).orderBy(F.desc("n_rows")))
-    report_rows("label counts after filtering", dictionary.orderBy("label_id"))
-    report("training set", **sizes.get)
+    save_report(files.sparkSession, output, before_filtering=before, after_filtering=after, **sizes.get)
     return batches
 
 

@@ -1,24 +1,34 @@
-"""What the jobs tell their user. Reports go to the ``topicmill`` logger at level INFO."""
+"""What the jobs tell their user: logged as it becomes known, and kept as JSON beside a job's outputs."""
 
+import json
 import logging
+import posixpath
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.storage import replace_file
+
 logger = logging.getLogger("topicmill")
 
-REPORTED_ROWS = 100
+REPORT_FILE = "_report.json"
+REPORTED_ROWS = 1_000
 
 
 def report(title: str, **figures: object) -> None:
-    """Log named figures."""
-    logger.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    """Log named figures at level INFO."""
+    logger.info("%s: %s", title, json.dumps(figures, ensure_ascii=False))
+
+
+def save_report(spark: SparkSession, folder: str, **figures: object) -> None:
+    """Log the figures and replace the folder's report with them. Spark's readers ignore that file."""
+    report(folder, **figures)
+    replace_file(spark, posixpath.join(folder, REPORT_FILE), json.dumps(figures, ensure_ascii=False, indent=2).encode())
 
 
-def report_rows(title: str, rows: DataFrame, limit: int = REPORTED_ROWS) -> None:
-    """Log the leading rows of a table. They are only computed if the message will be seen."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s:%s", title, "".join(f"\n  {row.asDict()}" for row in rows.take(limit)))
+def largest_labels(counts: DataFrame) -> dict[str, int]:
+    """Label counts for a report, largest first; a report lists at most ``REPORTED_ROWS`` labels."""
+    return dict(counts.select("label", "n_rows").orderBy(F.desc("n_rows"), "label").take(REPORTED_ROWS))
 
 
 def counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, Observation]:

@@ -6,11 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from topicmill import storage
-from topicmill.operators import labels, metrics, reviews
+from topicmill.operators import labels, reviews
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.plans.evaluation import write_bad_cases
 from topicmill.plans.preparation import SplitSettings, choose_rows
-from topicmill.plans.reporting import report, report_rows
+from topicmill.plans.reporting import report
 from topicmill.plans.training import train_classifier
 from topicmill.plans.training_run import TrainSettings
 from topicmill.session import concurrently
@@ -31,8 +31,8 @@ def workbooks_to_model(
     """Curate, train and test; return every used sheet row with its ``split`` and prediction.
 
     The work folder gets ``rejected`` workbooks, the ``corpus``, its label ``dictionary``, the
-    ``model`` folder, ``predictions`` and the test split's ``bad_cases``. A stage is marked in
-    ``finished`` once all its outputs are written, so give each set of inputs its own folder.
+    ``model`` folder, ``predictions`` and the test split's ``bad_cases`` with its accuracy. A stage
+    is marked in ``finished`` once all its outputs are written, so give each set of inputs its own folder.
     """
     spark = files.sparkSession
 
@@ -69,11 +69,9 @@ def workbooks_to_model(
 
     concurrently(spark, lambda: run_stage(index_labels), lambda: run_stage(train))
     predictions = spark.read.schema(_PREDICTION_SCHEMA).parquet(path("predictions"))
-    held_out = predictions.where("split = 'test'")
 
-    def list_bad_cases() -> None:
-        write_bad_cases(held_out, path("bad_cases"))
+    def evaluate() -> None:
+        write_bad_cases(predictions.where("split = 'test'"), path("bad_cases"))
 
-    run_stage(list_bad_cases)
-    report_rows("test", metrics.accuracy(held_out))
+    run_stage(evaluate)
     return predictions

@@ -8,9 +8,9 @@ from topicmill.model import Model
 from topicmill.operators.encoder import Encoder, pool_states
 from topicmill.operators.labels import usable
 from topicmill.operators.ranking import by_id
-from topicmill.operators.tokenizer import Tokenizer
 from topicmill.session import concurrently
 from topicmill.sources.checkpoints import newest_head
+from topicmill.sources.pretrained import load_encoder
 from topicmill.sources.tables import SCHEMAS, read_table
 from topicmill.streaming.core import read_arrivals
 
@@ -40,16 +40,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arrivals(spark, posixpath.join(data_dir, f"{{{name}.parquet}}"), SCHEMAS[name])
 
 
-def load_tokenizer(spark: SparkSession, data_dir: str, lowercase: bool = False) -> Tokenizer:
-    """The tokenizer of the stored vocabulary and word frequencies."""
-    return Tokenizer(read_table(spark, data_dir, "vocabulary"), read_table(spark, data_dir, "segment_words"), lowercase)
-
-
-def load_encoder(spark: SparkSession, data_dir: str) -> Encoder:
-    """The stored pretrained encoder."""
-    return Encoder.load(*(read_table(spark, data_dir, name) for name in ("vocabulary", "segment_words", "encoder_weights")))
-
-
 def load_newest_head(spark: SparkSession, data_dir: str) -> Model:
     """The head that was saved last; raises ``ValueError`` if it does not fit the stored features."""
     return newest_head(read_table(spark, data_dir, "head_checkpoints")).require_width(STATE_WIDTH)

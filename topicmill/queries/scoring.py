@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions import vectors
 from topicmill.operators import scoring
 from topicmill.plans import prediction
-from topicmill.queries.inputs import load_classifier, load_encoder, load_newest_head, stored_examples
+from topicmill.queries.inputs import load_classifier, load_newest_head, stored_examples
 from topicmill.sources.checkpoints import read_heads
+from topicmill.sources.pretrained import load_encoder
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
 
@@ -74,7 +76,7 @@ LINEAR_LOGITS_SQL = f"SELECT example_id, logits FROM ({NEWEST_SCORES_SQL})"
 
 def softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored example's probabilities as one list, in the order of the newest head's labels."""
-    return scoring.predict(stored_examples(spark, data_dir), load_newest_head(spark, data_dir)).select("example_id", "probs")
+    return linear_logits(spark, data_dir).select("example_id", vectors.softmax(F.col("logits")).alias("probs"))
 
 
 SOFTMAX_SQL = f"SELECT example_id, probs FROM ({NEWEST_SCORES_SQL})"
@@ -82,8 +84,7 @@ SOFTMAX_SQL = f"SELECT example_id, probs FROM ({NEWEST_SCORES_SQL})"
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored example's probability for every label of the newest head, one row each."""
-    model = load_newest_head(spark, data_dir)
-    return scoring.explode_probabilities(scoring.predict(stored_examples(spark, data_dir), model), model, "example_id")
+    return scoring.class_probabilities(stored_examples(spark, data_dir), load_newest_head(spark, data_dir), "example_id")
 
 
 CLASS_PROBABILITIES_SQL = f"""

@@ -41,7 +41,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split after capping every label at a 25th of the corpus; test quotas refer to the sizes before the cap."""
     rows = usable_headlines(spark, data_dir).select("row_no", "label")
-    return preparation.capped_split(rows, HEADLINE_IDS, SplitSettings(class_cap=rows.count() // ROWS_PER_CAPPED_ROW))
+    settings = SplitSettings(class_cap=rows.count() // ROWS_PER_CAPPED_ROW)
+    return preparation.capped_split(rows, HEADLINE_IDS, settings).drop("class_size")
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topicmill.functions import text
 from topicmill.operators import token_stats
 from topicmill.plans.preparation import store_encoded_batches
-from topicmill.queries.inputs import load_tokenizer, usable_headlines
+from topicmill.queries.inputs import usable_headlines
+from topicmill.sources.pretrained import load_tokenizer
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
 

@@ -19,14 +19,13 @@ from topicmill.queries.inputs import (
     HEADLINE_IDS,
     STATE_WIDTH,
     load_classifier,
-    load_encoder,
     load_newest_head,
-    load_tokenizer,
     stored_examples,
     usable_headlines,
 )
 from topicmill.queries.labels import NEIGHBOURING_LABELS
 from topicmill.queries.scoring import IS_NEWEST_SQL, NEWEST_SCORES_SQL
+from topicmill.sources.pretrained import load_encoder, load_tokenizer
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
 

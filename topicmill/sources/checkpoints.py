@@ -103,6 +103,12 @@ def load_checkpoint(spark: SparkSession, path: str) -> Checkpoint:
     return Checkpoint(about["file_name"], model, about["accuracy"], about["run_id"])
 
 
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The model of a checkpoint file, or the newest one of a table of heads."""
+    stored = spark.read.parquet(path)
+    return newest_head(stored) if "checkpoint_id" in stored.columns else load_checkpoint(spark, path).model
+
+
 @dataclass(frozen=True)
 class CheckpointFolder:
     """Checkpoints by name. A file appears whole or not at all, and is never overwritten."""

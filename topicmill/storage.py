@@ -84,6 +84,16 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of any that is there."""
+    files, located = _locate(spark, path)
+    stream = files.create(located, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     """Create a file unless it exists, and say whether it was created.
 
@@ -92,12 +102,9 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     files, target = _locate(spark, path)
     if files.exists(target):
         return False
-    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
-    stream = files.create(draft, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    draft_path = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    replace_file(spark, draft_path, content)
+    _, draft = _locate(spark, draft_path)
     if not files.exists(target) and files.rename(draft, target):
         return True
     files.delete(draft, False)

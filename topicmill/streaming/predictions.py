@@ -26,7 +26,8 @@ def start_predictions(
     lines: DataFrame, encoder: AnyEncoder, model: Model, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a prediction for every arrival, repeated ones included. The job keeps no state."""
-    predictions = classify(worth_scoring(lines), encoder, model).select("line_id", "predicted", "prob", "probs")
+    scored = classify(worth_scoring(lines), encoder, model, all_probs=True)
+    predictions = scored.select("line_id", "predicted", "prob", "probs")
     return append_to(predictions, posixpath.join(output, "predictions"), posixpath.join(output, "progress"), interval)
 
 
