@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from topicmill.session import session_builder
+from topicmill.sources.pretrained import load_encoder
 
 AWKWARD, EMPTY = "awkward", "empty"
 
@@ -46,6 +47,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp(EMPTY))
 
 
+@pytest.fixture(scope="session")
+def encoder(spark, awkward_dir):
+    return load_encoder(spark, awkward_dir)
+
+
 @pytest.fixture
 def data_dir(request, sample_root) -> str:
     if request.param in (AWKWARD, EMPTY):

@@ -1,7 +1,9 @@
 """Reading tables outside Spark, and comparing rows whatever their order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 
 import duckdb
@@ -55,3 +57,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [column[0] for column in cursor.description]
         assert result.columns == columns, f"found columns {result.columns}, expected {columns}"
         assert_rows(result, cursor.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
