@@ -39,7 +39,9 @@ def test_rows_go_to_python_once_and_in_batches(spark, awkward_dir, query):
     assert re.findall(r"\w+EvalPython", plan_of(query(spark, awkward_dir))) == ["ArrowEvalPython"]
 
 
-@pytest.mark.parametrize("query", [splits.class_cap, splits.seeded_shuffle, splits.fixed_batches, history.best_checkpoints])
+@pytest.mark.parametrize(
+    "query", [splits.class_cap, splits.seeded_shuffle, splits.fixed_batches, history.best_checkpoints]
+)
 def test_ordering_needs_neither_a_single_partition_nor_a_product(spark, awkward_dir, query):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(query(spark, awkward_dir)))
 

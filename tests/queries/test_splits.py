@@ -82,7 +82,8 @@ def test_seeded_shuffle(spark, data_dir):
 
 def test_prepare_training_set(spark, data_dir):
     rows = rows_of(splits.prepare_training_set(spark, data_dir))
-    usable = [(file_id, gid, *rest) for file_id, _, gid, *rest in brute_force.file_records(data_dir) if None not in rest]
+    records = brute_force.file_records(data_dir)
+    usable = [(file_id, gid, *rest) for file_id, _, gid, *rest in records if None not in rest]
     assert Counter((row["file_id"], row["gid"], row["label"], row["text"]) for row in rows) == Counter(usable)
     counts = Counter(row["label"] for row in rows)
     ranked = enumerate(brute_force.by_falling_count(counts))

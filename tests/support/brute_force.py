@@ -114,7 +114,8 @@ class Text:
         self._frequencies, self._total = dict.fromkeys(self.ids, 1) | counted, sum(counted.values())
         self._longest = max(map(len, self._frequencies))
         self._embedding = {row["token_id"]: row["embedding"] for row in vocabulary}
-        self._layers = {r["layer"]: (np.array(r["weight"]), np.array(r["bias"])) for r in table(data_dir, "encoder_weights")}
+        layers = table(data_dir, "encoder_weights")
+        self._layers = {row["layer"]: (np.array(row["weight"]), np.array(row["bias"])) for row in layers}
         self.segment, self.features = cache(self.segment), cache(self.features)
 
     def segment(self, text: str) -> list[str]:
@@ -199,7 +200,8 @@ class Head:
 
     def accuracy(self, rows: list) -> float | None:
         whole = rows[: len(rows) // 16 * 16]
-        return 100 * sum(self.predict(features)[0] == label for label, features in whole) / len(whole) if whole else None
+        hits = sum(self.predict(features)[0] == label for label, features in whole)
+        return 100 * hits / len(whole) if whole else None
 
     def update(self, rows: list, rate: float, class_weights: dict[str, float] | None = None) -> None:
         weights = np.array([class_weights[label] if class_weights else 1.0 for label, _ in rows])

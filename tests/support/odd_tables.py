@@ -33,7 +33,8 @@ ODD_TEXTS = [
     *(None, "", " ", "\u3000\t", "NA", "null", "exit", "exit\r", " ab ", "a b", "\u200b\u200b\u200b", "\x1fab\x85"),
     *('say "hi", then', '"', '""', "back\\slash\\", '\\"', "two\nlines\n", "crlf\r\ninside", "lone\rreturn", "#hash"),
     *("a [SEP] b ", "[SEP] [SEP]", "[PAD]", "[[CLS]]", "Ab[MASK]C[Sep]", "[MASK", "[UNK]\xa0", "&quot;&amp;"),
-    *("ΟΔΟΣ ΟΔΟΣ", "İI", "e\u0301\u0301", "😀𠀀街道😀", "\ufeffbom", "哈哈哈哈哈", "甲乙丙", "gid,label,text", "nul\x00char"),
+    *("ΟΔΟΣ ΟΔΟΣ", "İI", "e\u0301\u0301", "😀𠀀街道😀", "\ufeffbom", "哈哈哈哈哈", "甲乙丙"),
+    *("gid,label,text", "nul\x00char"),
     "花园丁楼上楼下" * 400,
 ]
 EDGE_IDS = [-(2**63), -1, 0, 65_535, 65_536, 2**40 - 1, 2**40, 2**63 - 1]
@@ -60,7 +61,8 @@ class _Maker:
 
     def example(self) -> tuple[str | None, str | None]:
         topic = self.random.choice(["街坊", *TOPIC_WORDS])
-        words = self.random.choices(TOPIC_WORDS[topic] * 2 + ["的", "今天", "，", "Ok", "龘"], k=self.random.randint(2, 9))
+        choices = TOPIC_WORDS[topic] * 2 + ["的", "今天", "，", "Ok", "龘"]
+        words = self.random.choices(choices, k=self.random.randint(2, 9))
         text = "街道小区" if topic == "街坊" and self.random.random() < 0.8 else "".join(words)
         return (
             self.random.choice(STRAY_LABELS) if self.random.random() < 0.08 else topic,
@@ -114,7 +116,8 @@ class _Maker:
             odd_ids = [["12", 20240301, "t", "园艺", "否", None], ["待补", None, None, None, None, None], [None] * 6]
             return [REVIEW_HEADER, *odd_ids, *(list(self.review(*example)) for example in fit_for_xml)]
 
-        catalogue = [["序号", "所有分类"], [1, "街坊"], [2, None], [3, " 园艺 "], [4, "街坊"], [], [6, "无人用"], [7, ""]]
+        catalogue = [["序号", "所有分类"], [1, "街坊"], [2, None], [3, " 园艺 "], [4, "街坊"]]
+        catalogue += [[], [6, "无人用"], [7, ""]]
         whole = workbook({"分类数据汇总": sheet(150), "分类错误率占比": catalogue})
         reordered = [["备注", *reversed(row)] for row in sheet(90)]
         contents = [
@@ -127,7 +130,7 @@ class _Maker:
             whole[: len(whole) // 2],
             b"",
         ]
-        rows = [(id_, "r.xlsx", START - timedelta(days=id_ % 90), content) for id_, content in zip(self.ids(8), contents)]
+        rows = [(id_, "r.xlsx", START - timedelta(days=id_ % 90), file) for id_, file in zip(self.ids(8), contents)]
         return _table(rows, workbook_id=LONG, file_name=TEXT, saved_at=TIME, content=pa.binary())
 
     def incoming_lines(self) -> pa.Table:
@@ -155,8 +158,9 @@ class _Maker:
 
     def train_steps(self) -> pa.Table:
         accuracies = [None] * 9 + [0.0, 35.15625, 75.0, 75.0, 80.00625, 87.5, 100.0, 100.5, -1.0, float("nan")]
+        runs = [(0, 65_500, 1, 150), (1, 0, 2**38, 60), (3, 0, 1, 60), (4, 5, 1, 3), (99, 0, 1, 30)]
         rows = []
-        for run, first, stride, count in [(0, 65_500, 1, 150), (1, 0, 2**38, 60), (3, 0, 1, 60), (4, 5, 1, 3), (99, 0, 1, 30)]:
+        for run, first, stride, count in runs:
             for at in self.random.sample(range(count), count - count // 40):
                 loss = None if self.random.random() < 0.02 or run == 4 else self.random.random()
                 accuracy = None if run == 4 else self.random.choice(accuracies[: 10 + at // 4])
@@ -181,13 +185,17 @@ class _Maker:
 
     def segment_words(self) -> pa.Table:
         rows = [(word, self.random.randint(5, 500)) for words in TOPIC_WORDS.values() for word in words]
-        rows += [("甲乙", 9), ("乙丙", 9), ("今天", 300), ("的", 900), ("😀𠀀", 4), ("[", 9_000), ("SEP]", 9_000), (" b", 3)]
+        rows += [("甲乙", 9), ("乙丙", 9), ("今天", 300), ("的", 900), ("😀𠀀", 4), (" b", 3)]
+        rows += [("[", 9_000), ("SEP]", 9_000)]
         return _table(rows, word=TEXT, freq=LONG)
 
     def encoder_weights(self) -> pa.Table:
         shapes = dict.fromkeys(["query", "key", "value", "output"], (32, 32)) | {"up": (48, 32), "down": (32, 48)}
-        rows = [(layer, self.normal(*shape, scale=0.15), self.normal(shape[0], scale=0.1)) for layer, shape in shapes.items()]
-        rows += [(f"norm{n}", [self.numbers.uniform(0.5, 1.5, 32).tolist()], self.normal(32, scale=0.1)) for n in range(3)]
+        rows = []
+        for layer, (outputs, inputs) in shapes.items():
+            rows.append((layer, self.normal(outputs, inputs, scale=0.15), self.normal(outputs, scale=0.1)))
+        for layer in ("norm0", "norm1", "norm2"):
+            rows.append((layer, [self.numbers.uniform(0.5, 1.5, 32).tolist()], self.normal(32, scale=0.1)))
         rows.append(("position", self.normal(50, 32, scale=0.1), []))
         return _table(rows, layer=TEXT, weight=MATRIX, bias=VECTOR)
 
@@ -204,9 +212,9 @@ class _Maker:
             (5, "no step.pt", *head("DIY")),
             (2**40, "模型_Accuracy_1_0_step_150.pt", *head("邻里", "街坊", "it's", "园艺", "从未见过", "")),
         ]
-        optimizer = pa.struct({"updates": LONG, "m": MATRIX, "v": MATRIX})
+        labels, optimizer = pa.list_(TEXT), pa.struct({"updates": LONG, "m": MATRIX, "v": MATRIX})
         return _table(
-            rows, checkpoint_id=LONG, file_name=TEXT, labels=pa.list_(TEXT), weight=MATRIX, bias=VECTOR, optimizer=optimizer
+            rows, checkpoint_id=LONG, file_name=TEXT, labels=labels, weight=MATRIX, bias=VECTOR, optimizer=optimizer
         )
 
 

@@ -8,12 +8,13 @@ from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _relationships(links: dict[str, tuple[str, str]]) -> str:
-    items = "".join(f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{to}"/>' for id_, (kind, to) in links.items())
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    items = (f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{to}"/>' for id_, (kind, to) in links.items())
+    return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
 
 def _runs(text: str) -> str:
@@ -35,7 +36,8 @@ def package(sheets: dict[str, str], shared: str = "") -> bytes:
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }
     for name, n in numbers.items():
-        parts[f"xl/worksheets/sheet{n}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{sheets[name]}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{n}.xml"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in parts.items():

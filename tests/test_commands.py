@@ -61,13 +61,15 @@ def test_curate_replaces_its_outputs_on_a_rerun(spark, run, awkward_dir, raw_fil
     assert reasons == {"unreadable", "no_sheet", "missing_column"}
     report = report_in(tmp_path)
     assert report["rows"] == len(expected) and next(iter(report["assigned_labels"])) == "园艺"
-    assert [(row["workbook_id"], row["sheet_row"]) for row in report["first_rows"]] == [row[:2] for row in sheet_rows[:5]]
+    previewed = [(row["workbook_id"], row["sheet_row"]) for row in report["first_rows"]]
+    assert previewed == [row[:2] for row in sheet_rows[:5]]
     lists = [file.read_text("utf-8") for file in tmp_path.glob("labels/*/*.txt")]
     assert sorted(lists) == ["街坊\n", *["街坊\n 园艺 \n街坊\n无人用\n"] * 2]
 
 
 def test_prepare_accounts_for_every_record(spark, run, awkward_dir, raw_files, tmp_path):
-    run("prepare", raw_files, tmp_path, "--min-label-count", 20, "--class-cap", 50, "--test-share", 0.25, "--batch-size", 8)
+    options = ("--min-label-count", 20, "--class-cap", 50, "--test-share", 0.25, "--batch-size", 8)
+    run("prepare", raw_files, tmp_path, *options)
     records = brute_force.file_records(awkward_dir)
     counts = Counter(label for *_, label, text in records if label and text)
     kept = {label: n for label, n in counts.items() if n >= 20}
@@ -122,7 +124,8 @@ def test_train_on_reviews_advances_the_step_by_ten(spark, run, awkward_dir, tmp_
     reviews, heads = f"{awkward_dir}/review_rows.parquet", f"{awkward_dir}/head_checkpoints.parquet"
     run("train-on-reviews", reviews, heads, tmp_path, "--encoder", awkward_dir)
     assert [file.name for file in tmp_path.rglob("*.pt")] == ["topics_step_160.pt"]
-    assert {row.reason for row in spark.read.parquet(str(tmp_path / "set_aside")).collect()} == {"no_text", "unknown_label"}
+    set_aside = spark.read.parquet(str(tmp_path / "set_aside")).collect()
+    assert {row.reason for row in set_aside} == {"no_text", "unknown_label"}
 
 
 def test_restart_redoes_only_the_unfinished_stage(run, awkward_dir, raw_files, tmp_path, monkeypatch):
@@ -136,7 +139,8 @@ def test_restart_redoes_only_the_unfinished_stage(run, awkward_dir, raw_files, t
     tables = set(tmp_path.rglob("*.parquet"))
     run(*command)
     assert set(tmp_path.rglob("*.parquet")) == tables
-    assert {file.parent.name for file in tables} == {"corpus", "rejected", "dictionary", "set_aside", "log", "predictions"}
+    folders = {file.parent.name for file in tables}
+    assert folders == {"corpus", "rejected", "dictionary", "set_aside", "log", "predictions"}
     assert report_in(tmp_path / "bad_cases")["accuracy"] > 50
 
 

@@ -48,7 +48,8 @@ def test_null_text_has_null_features(spark, encoder):
     ],
 )
 def test_layers_that_do_not_fit_are_rejected(spark, awkward_dir, weight, complaint):
-    vocabulary, words, layers = (read_table(spark, awkward_dir, n) for n in ("vocabulary", "segment_words", "encoder_weights"))
+    names = ("vocabulary", "segment_words", "encoder_weights")
+    vocabulary, words, layers = (read_table(spark, awkward_dir, name) for name in names)
     with pytest.raises(ValueError, match=complaint):
         Encoder.load(vocabulary, words, layers.selectExpr("layer", f"{weight} AS weight", "bias"))
 

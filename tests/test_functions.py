@@ -42,7 +42,8 @@ def test_split_keeps_tokens_and_strips_only_trailing_white_space(spark):
 
 
 def test_split_takes_other_tokens(spark):
-    assert_maps(spark, lambda value: text.split_at_tokens(value, ["<s>", "c++"]), "string", {"c++x<s>": ["c++", "x", "<s>"]})
+    cases = {"c++x<s>": ["c++", "x", "<s>"]}
+    assert_maps(spark, lambda value: text.split_at_tokens(value, ["<s>", "c++"]), "string", cases)
 
 
 @pytest.mark.parametrize(

@@ -60,11 +60,12 @@ def test_marking_agrees_with_positions_in_a_random_order(rows):
     assert_rows(ranking.mark_leading(rows, [], order, F.lit(50)), placed.collect())
 
 
-def test_earlier_max_carries_across_buckets(spark):
-    valued = [(name, row_id, random.Random(row_id).random()) for name, row_id in ROWS]
-    expected = [(*row, max((v for name, i, v in valued if name == row[0] and i < row[1]), default=None)) for row in valued]
-    table = frame(spark, "name string, id bigint, value double", valued)
-    assert_rows(ranking.with_earlier_max(table, ["name"], ranking.by_id("id"), "value"), expected)
+@pytest.mark.parametrize(("fold", "function"), [("sum", sum), ("max", lambda values: max(values, default=None))])
+def test_running_value_carries_across_buckets(spark, fold, function):
+    valued = [(name, row_id, random.Random(row_id).randrange(1_000)) for name, row_id in ROWS]
+    expected = [(*row, function(v for name, i, v in valued if name == row[0] and i < row[1])) for row in valued]
+    table = frame(spark, "name string, id bigint, value bigint", valued)
+    assert_rows(ranking.with_earlier(table, ["name"], ranking.by_id("id"), fold, "value"), expected)
 
 
 @pytest.mark.parametrize("order", [ranking.by_id("id"), ranking.at_random(["id"], 1, "test")])

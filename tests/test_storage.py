@@ -94,15 +94,19 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"])
 
 
-def test_upserts_give_the_latest_row_per_key_across_compactions(spark, table):
-    table, expected = replace(table, compact_after=3), {}
+@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 2), (5_000, 1)])
+def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, table, starting_rows, full_copies):
+    table, expected = replace(table, compact_after=3), {key: f"first {key}" for key in range(starting_rows)}
     assert not table.exists() and table.read().isEmpty()
+    if expected:
+        table.replace(frame(spark, PAIRS, expected.items()))
     for version in range(7):
-        changes = {version: f"added {version}", version // 2: None if version == 4 else f"changed {version}"}
+        changes = {-version: f"added {version}", version // 2: None if version == 4 else f"changed {version}"}
         table.upsert(frame(spark, PAIRS, changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert len(list(Path(table.path).glob("*-full-*"))) == full_copies
 
 
 def test_version_is_stored_once(spark, table):

@@ -50,15 +50,17 @@ def test_damage_gives_no_rows_or_the_right_ones():
 
 def test_folder_of_workbooks_with_another_sheet_name(spark, tmp_path):
     sheet = [list(workbooks.REVIEW_HEADERS.values()), [5, 20240301, "t", "a", "否", None]]
-    for name in ("17.xlsx", "017.xlsx", "notes.txt"):
+    (tmp_path / "late").mkdir()
+    for name in ("17.xlsx", "017.xlsx", "late/17.xlsx", "notes.txt"):
         (tmp_path / name).write_bytes(workbook({"March": sheet}))
     rows = workbooks.sheet_rows(workbooks.scan_reviews(workbooks.read_workbooks(spark, str(tmp_path)), "March"))
-    assert_rows(rows.selectExpr("workbook_id = 17", "gid", "ds"), [(True, 5, "20240301"), (False, 5, "20240301")])
+    assert_rows(rows.selectExpr("workbook_id = 17", "gid"), [(True, 5), (False, 5), (False, 5)])
 
 
 def test_vocabulary_file_numbers_tokens_by_line(spark, tmp_path):
     tokens = [*SPECIAL_TOKENS, " a ", '"', "", "#", "b\r", " a ", ""]
-    vocabulary = frame(spark, "token_id bigint, token string", [(10 * at, token) for at, token in enumerate(tokens)][::-1])
+    numbered = [(10 * at, token) for at, token in enumerate(tokens)]
+    vocabulary = frame(spark, "token_id bigint, token string", reversed(numbered))
     line_files.write_vocabulary(vocabulary, str(tmp_path / "vocabulary"))
     (file,) = (tmp_path / "vocabulary").glob("*.txt")
     assert file.read_bytes().decode() == "".join(f"{token}\n" for token in tokens)

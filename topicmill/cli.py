@@ -44,16 +44,20 @@ _SPLIT: Options = {
     "--share-after-cap": {"action": "store_true", "help": "take that share of the capped size"},
     "--seed": {"type": int, "default": SplitSettings.seed, "help": "seed of the split and the shuffle"},
 }
-_TRAIN: Options = _BATCHES | {
-    "--batches-per-epoch": {"type": int, "help": "size the batches by the data instead; use it on a large corpus"},
+_UPDATES: Options = {
     "--model-name": {"default": TrainSettings.model_name, "help": "how checkpoint names begin"},
     "--epochs": {"type": int, "default": TrainSettings.epochs, "help": "passes over the training rows"},
     "--rate": {"type": float, "default": TrainSettings.rate, "help": "learning rate"},
-    "--class-weighted": {"action": "store_true", "help": "let small labels count as much as large ones"},
+}
+_WEIGHTS: Options = {"--class-weighted": {"action": "store_true", "help": "let small labels count as much as large"}}
+_SCHEDULE: Options = {
+    "--batches-per-epoch": {"type": int, "help": "size the batches by the data instead; use it on a large corpus"},
     "--evaluate-every": {"type": int, "default": TrainSettings.evaluate_every, "help": "steps; 0 for only at the end"},
     "--loss-window": {"type": int, "default": TrainSettings.loss_window, "help": "batches per reported mean loss"},
-    "--train-from": {"help": "a checkpoint to continue from"},
 }
+_TRAIN: Options = _UPDATES | _WEIGHTS | _BATCHES | _SCHEDULE
+_RESUME: Options = {"--train-from": {"help": "a checkpoint to continue from"}}
+_FINE_TUNE: Options = {"--fine-tune": {"action": "store_true", "help": "train the encoder's weights too"}}
 _TEXT: Options = {"--text-column": {"default": "text", "help": "the column that holds the text"}}
 _STREAM: Options = {"--interval": {"help": "such as '1 minute'; without it the job catches up and ends"}}
 
@@ -144,7 +148,7 @@ def prepare(spark: SparkSession, args: Args) -> None:
     preparation.prepare_training_set(files, args.output, _settings(SplitSettings, args), args.batch_size)
 
 
-@_command("corpus models", _ENCODER, _SPLIT, _TRAIN, {"--fine-tune": {"action": "store_true", "help": "train all weights"}})
+@_command("corpus models", _ENCODER, _SPLIT, _TRAIN, _RESUME, _FINE_TUNE)
 def train(spark: SparkSession, args: Args) -> None:
     """Train a classifier on a corpus, keeping the best checkpoints. The same command continues a stopped run."""
     training.train_classifier(
@@ -158,7 +162,7 @@ def train(spark: SparkSession, args: Args) -> None:
     )
 
 
-@_command("states models", _TRAIN, {"--width": {"type": int, "required": True, "help": "numbers per state vector"}})
+@_command("states models", _TRAIN, _RESUME, {"--width": {"type": int, "required": True, "help": "numbers per vector"}})
 def train_head(spark: SparkSession, args: Args) -> None:
     """Train a linear head on stored encoder output, from zero or from a checkpoint."""
     examples = pool_states(spark.read.schema(SCHEMAS["hidden_states"]).parquet(args.states), args.width)
@@ -170,7 +174,7 @@ def train_head(spark: SparkSession, args: Args) -> None:
         training.train_head(examples, order, args.width, args.models, settings)
 
 
-@_command("corpus models", _TOKENIZER, _SPLIT, {"--class-weighted": _TRAIN["--class-weighted"]})
+@_command("corpus models", _TOKENIZER, _SPLIT, _WEIGHTS)
 def train_on_tokens(spark: SparkSession, args: Args) -> None:
     """Fit a classifier on tokens alone, without an encoder."""
     training.fit_token_classifier(
@@ -183,14 +187,14 @@ def train_on_tokens(spark: SparkSession, args: Args) -> None:
     )
 
 
-@_command("reviews checkpoint models", _ENCODER, {flag: _TRAIN[flag] for flag in ("--model-name", "--epochs", "--rate")})
+@_command("reviews checkpoint models", _ENCODER, _UPDATES)
 def train_on_reviews(spark: SparkSession, args: Args) -> None:
     """Train a saved head further on newly reviewed headlines."""
     reviews = spark.read.schema(SCHEMAS["review_rows"]).parquet(args.reviews)
     training.train_on_reviews(reviews, *_classifier(spark, args), args.models, _settings(TrainSettings, args))
 
 
-@_command("workbooks output", _ENCODER, _SPLIT, {flag: _TRAIN[flag] for flag in _TRAIN if flag != "--train-from"})
+@_command("workbooks output", _ENCODER, _SPLIT, _TRAIN)
 def train_on_workbooks(spark: SparkSession, args: Args) -> None:
     """Go from review workbooks to a trained and tested classifier. A restart skips the finished stages."""
     settings, splitting = _settings(TrainSettings, args), _settings(SplitSettings, args)

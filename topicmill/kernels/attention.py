@@ -68,9 +68,10 @@ def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.n
 
     def blocks():
         """Texts of equal length form a dense block, so padding is never computed."""
-        for size in np.unique(sizes):
-            alike = np.flatnonzero(sizes == size)
-            for texts in np.array_split(alike, 1 + len(alike) * size // _BLOCK_TOKENS):
+        for size in np.unique(sizes).tolist():
+            alike, per_block = np.flatnonzero(sizes == size), 1 + _BLOCK_TOKENS // size
+            for at in range(0, len(alike), per_block):
+                texts = alike[at : at + per_block]
                 block = tokens[starts[texts, None] + np.arange(size)]
                 inputs = embedding.take(block, axis=0)
                 inputs += position[:size]

@@ -61,8 +61,9 @@ def update(
     data: TrainingSet, batch_no: int, models: Sequence[Model], rules: Sequence[UpdateRule]
 ) -> list[tuple[Model, float | None]]:
     """Each model after one update by its rule, with the batch's loss before it; all share one pass."""
+    equal_weights = np.ones(len(data.labels))
     measures = [
-        partial(objective.gradient_sums, model.weights, data.class_weights if rule.class_weighted else np.ones(len(data.labels)))
+        partial(objective.gradient_sums, model.weights, data.class_weights if rule.class_weighted else equal_weights)
         for model, rule in zip(models, rules, strict=True)
     ]
     sizes = [_sums_size(model) for model in models]
@@ -94,26 +95,33 @@ def sweep(data: TrainingSet, start: Model, rules: Sequence[UpdateRule], epochs:
     return models
 
 
+def _discriminant(per_label: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """The linear discriminant from ``objective.feature_moments``, as a head.
+
+    Means, covariance and priors are all shrunk by a few imagined examples, so labels
+    with few or no rows do no harm.
+    """
+    sums, counts, squares = per_label[:, :-1], per_label[:, -1:], products[:-1, :-1]
+    rows, width = counts.sum(), len(squares)
+    centre = sums.sum(axis=0) / rows
+    scatter = squares - sums.T @ (sums / np.maximum(counts, 1))
+    covariance = (scatter + (np.trace(squares) / rows or 1) * np.eye(width)) / (rows + width)
+    offsets = (sums + centre) / (counts + 1) - centre
+    directions = np.linalg.solve(covariance, offsets.T).T
+    biases = np.log((counts[:, 0] + 0.1) / rows) - (directions * (centre + offsets / 2)).sum(axis=1)
+    return np.column_stack([directions, biases])
+
+
 def discriminant_start(data: TrainingSet, width: int, encoder_weights: Tensors | None = None) -> Model:
     """An untrained model whose head is the linear discriminant of the train examples.
 
     The labels' means and their shared covariance take one pass and land near the optimum,
-    which saves most of the updates that a start from zero needs. Both are shrunk by a few
-    imagined examples, so labels with few or no rows do no harm. ``encoder_weights`` become
+    which saves most of the updates that a start from zero needs. ``encoder_weights`` become
     part of the model and are trained with it.
     """
-    weights = {**Model.zeros(data.labels, width).weights, **(encoder_weights or {})}
+    weights = Model.zeros(data.labels, width).weights | (encoder_weights or {})
     if data.train_rows:
         classes = len(data.labels)
         moments = data.train_total(partial(objective.feature_moments, weights), (classes + width + 1) * (width + 1))
-        per_label, products = np.split(moments.reshape(-1, width + 1), [classes])
-        sums, counts = per_label[:, :-1], per_label[:, -1:]
-        centre = sums.sum(axis=0) / data.train_rows
-        scatter = products[:-1, :-1] - sums.T @ (sums / np.maximum(counts, 1))
-        mean_square = np.trace(products[:-1, :-1]) / data.train_rows or 1.0
-        covariance = (scatter + mean_square * np.eye(width)) / (data.train_rows + width)
-        offsets = (sums + centre) / (counts + 1) - centre
-        directions = np.linalg.solve(covariance, offsets.T).T
-        prior = np.log((counts[:, 0] + 0.1) / data.train_rows)
-        weights[objective.HEAD] = np.column_stack([directions, prior - (directions * (centre + offsets / 2)).sum(axis=1)])
+        weights[objective.HEAD] = _discriminant(*np.split(moments.reshape(-1, width + 1), [classes]))
     return Model.untrained(data.labels, weights)

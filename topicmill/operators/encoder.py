@@ -32,7 +32,7 @@ MAX_WEIGHT_BYTES = 512 << 20
 
 
 def pool_states(hidden_states: DataFrame, width: int) -> DataFrame:
-    """Replace stored encoder ``states`` by their first vector as ``features``; rows without a sound one are left out."""
+    """Replace stored encoder ``states`` by their first vector, ``features``; rows without a sound one are left out."""
     first = first_vector(F.col("states"))
     sound = hidden_states.where(is_finite_vector(first, width))
     return sound.withColumn("features", first.cast("array<double>")).drop("states")

@@ -4,11 +4,11 @@ A log has one row per update: ``run_id``, ``step``, ``epoch``, ``batch_no``, ``l
 on evaluated steps, ``accuracy`` in percent. Rows may be missing or delivered twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.naming import checkpoint_name, checkpoint_step
-from topicmill.operators.ranking import by_id, with_earlier_max
+from topicmill.operators.ranking import by_id, with_earlier
 
 LOSS_WINDOW = 10
 _IS_EVALUATION = "accuracy BETWEEN 0 AND 100"
@@ -36,17 +36,18 @@ def evaluations(steps: DataFrame) -> DataFrame:
 
 def improvements(steps: DataFrame) -> DataFrame:
     """Each run's first evaluation and every one that is strictly better than all before it."""
-    compared = with_earlier_max(evaluations(steps), ["run_id"], by_id("step"), "accuracy")
+    compared = with_earlier(evaluations(steps), ["run_id"], by_id("step"), "max", "accuracy")
     return compared.where("earlier_max IS NULL OR accuracy > earlier_max").drop("earlier_max")
 
 
-def _file_name():
+def _file_name() -> Column:
     return checkpoint_name(F.col("model_name"), F.col("accuracy"), F.col("step")).alias("file_name")
 
 
 def name_checkpoints(evaluated: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the ``file_name`` of a checkpoint saved at each evaluation; null for an unknown run."""
-    return evaluated.join(runs.select("run_id", "model_name"), "run_id", "left").select(*evaluated.columns, _file_name())
+    with_model = evaluated.join(runs.select("run_id", "model_name"), "run_id", "left")
+    return with_model.select(*evaluated.columns, _file_name())
 
 
 def best_per_model(steps: DataFrame, runs: DataFrame) -> DataFrame:

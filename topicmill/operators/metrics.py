@@ -20,13 +20,13 @@ _PERCENT_OF_HITS = "try_divide(hits, n_rows) * 100 AS accuracy"
 
 def accuracy(predictions: DataFrame, *group: str) -> DataFrame:
     """``n_rows``, ``hits``, ``misses`` and ``accuracy`` in percent, per group or in all; null without rows."""
-    counts = predictions.groupBy(*group).agg(F.expr("count(*) AS n_rows"), F.expr("count_if(predicted = label) AS hits"))
-    return counts.selectExpr("*", "n_rows - hits AS misses", _PERCENT_OF_HITS)
+    counts = F.expr("count(*) AS n_rows"), F.expr("count_if(predicted = label) AS hits")
+    return predictions.groupBy(*group).agg(*counts).selectExpr("*", "n_rows - hits AS misses", _PERCENT_OF_HITS)
 
 
 def compare_checkpoints(examples: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     """The accuracy of several models, by id, from one pass over the examples; the first of the best is ``best``."""
-    scored = examples.select("label", *(head_logits(model).alias(f"logits{at}") for at, model in enumerate(models.values())))
+    scored = examples.withColumns({f"logits{at}": head_logits(model) for at, model in enumerate(models.values())})
     results = [
         F.struct(
             F.lit(checkpoint_id).cast("bigint").alias("checkpoint_id"),

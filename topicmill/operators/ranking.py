@@ -11,6 +11,7 @@ Group columns must not be null, and an order's keys must be unique within a grou
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from topicmill.operators.summaries import join_summary
 from topicmill.storage import materialize
 
+Fold = Literal["sum", "max"]
+
 _MIN_RANDOM_BUCKETS = 256
 
 # How each running aggregate joins the earlier buckets' result to that of a row's own bucket.
@@ -41,7 +44,8 @@ class Order:
         if self.uniform:
             bits = (max(_MIN_RANDOM_BUCKETS, 4 * partitions) - 1).bit_length()
             return [f"shiftright({self.keys[0]}, {64 - bits})"]
-        return [f"shiftright(bigint({key}), {shift})" for key in self.keys for shift in (40, 16, 0)][:-1]
+        # On nullable digits each join would add its own null filter, and the plan could not share one scan.
+        return [f"shiftright(coalesce({key}, 0L), {shift})" for key in self.keys for shift in (40, 16, 0)][:-1]
 
 
 def by_id(*ids: str) -> Order:
@@ -67,19 +71,20 @@ def _with_digits(rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
     return rows.selectExpr("*", *(f"{digit} AS {name}" for digit, name in zip(digits, names))), names
 
 
-def _running(rows: DataFrame, group: Sequence[str], digits: list[str], keys: Sequence[str], fold: str) -> DataFrame:
+def _running(rows: DataFrame, group: Sequence[str], digits: list[str], keys: Sequence[str], fold: Fold) -> DataFrame:
     """Add ``_before``, the fold of ``_value`` over the group's earlier rows, and ``_all``, that over all."""
     bucket = [*group, *digits]
     within = f"{fold}(_value) {_over(bucket, keys, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
     if not digits:
         before = _COMBINE[fold].format("NULL", within)
         return rows.selectExpr("*", f"{before} AS _before", f"{fold}(_value) {_over(group)} AS _all")
-    joined = rows.join(_bucket_totals(rows, group, digits, fold).drop("_value"), bucket)
-    return joined.withColumn("_before", F.expr(_COMBINE[fold].format("_before", within)))
+    totals = _bucket_totals(rows, group, digits, fold).drop("_value")
+    joined = rows.selectExpr("*", f"{within} AS _within").join(totals.hint("merge"), bucket)
+    return joined.withColumn("_before", F.expr(_COMBINE[fold].format("_before", "_within"))).drop("_within")
 
 
 def _bucket_totals(
-    rows: DataFrame, group: Sequence[str], digits: list[str], fold: str = "sum", value: str = "_value"
+    rows: DataFrame, group: Sequence[str], digits: list[str], fold: Fold = "sum", value: str = "_value"
 ) -> DataFrame:
     """One row per bucket: its own ``_value``, that ``_before`` it and that of ``_all`` the group."""
     totals = rows.groupBy(*group, *digits).agg(F.expr(f"{fold}({value}) AS _value"))
@@ -99,13 +104,14 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     bucketed, digits = _with_digits(rows, order)
     bucket = [*group, *digits]
     sizes = _bucket_sizes(bucketed, group, digits).drop("_value")
+    place = F.expr(f"row_number() {_over(bucket, order.keys)} - 1")
     if limit is None:
-        joined = bucketed.join(sizes, bucket)
+        # A merge join finds the rows partitioned and sorted by the window already.
+        joined = bucketed.withColumn("_place", place).join(sizes.hint("merge"), bucket)
     else:
-        joined = join_summary(bucketed, sizes.where(f"_before < {limit:d}"), bucket)
-    position = F.expr(f"_before + row_number() {_over(bucket, order.keys)} - 1 AS position")
-    placed = joined.select(*rows.columns, position, "group_size")
-    return placed if limit is None else placed.where(f"position < {limit:d}")
+        leading = join_summary(bucketed, sizes.where(f"_before < {limit:d}"), bucket)
+        joined = leading.withColumn("_place", place).where(f"_before + _place < {limit}")
+    return joined.select(*rows.columns, F.expr("_before + _place AS position"), "group_size")
 
 
 def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Column) -> DataFrame:
@@ -134,11 +140,11 @@ def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Col
     return joined.selectExpr("* EXCEPT (_cut)", leading, "_cut.group_size")
 
 
-def with_earlier_max(rows: DataFrame, group: Sequence[str], order: Order, value: str) -> DataFrame:
-    """Add ``earlier_max``, the greatest ``value`` among the group's earlier rows; null for its first row."""
+def with_earlier(rows: DataFrame, group: Sequence[str], order: Order, fold: Fold, value: str) -> DataFrame:
+    """Add ``earlier_sum`` or ``earlier_max`` of ``value`` over the group's earlier rows: 0 or null for its first."""
     bucketed, digits = _with_digits(rows.withColumn("_value", F.col(value)), order)
-    running = _running(bucketed, group, digits, order.keys, "max")
-    return running.withColumnRenamed("_before", "earlier_max").drop("_value", "_all", *digits)
+    running = _running(bucketed, group, digits, order.keys, fold)
+    return running.select(*rows.columns, F.expr(f"_before AS earlier_{fold}"))
 
 
 def with_sorted_position(rows: DataFrame, *sort_by: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.tasks import batch_udf
 
 _NUMBERS = pa.list_(pa.float64())
+_BEST_LABEL = {"predicted_id": pa.int32(), "prob": pa.float64()}
 
 
 def _label_array(labels: Sequence[str]) -> Column:
@@ -45,11 +46,11 @@ def head_logits(model: Model, features: str = "features") -> Column:
 def predict(examples: DataFrame, model: Model, all_probs: bool = False) -> DataFrame:
     """Replace ``features`` by ``predicted_id``, ``predicted``, its ``prob`` and, on request, all ``probs``.
 
-    The softmax is taken in the worker that has the logits, at a tenth of the cost of Spark's
+    The softmax is taken in the worker that has the logits, which is cheaper than Spark's
     interpreted array functions, and most callers then get back two numbers per row.
     """
     head, width = model.head, model.width
-    result_type = pa.struct({"predicted_id": pa.int32(), "prob": pa.float64()} | ({"probs": _NUMBERS} if all_probs else {}))
+    result_type = pa.struct(_BEST_LABEL | {"probs": _NUMBERS} if all_probs else _BEST_LABEL)
 
     def best_label(inputs: pa.Array) -> pa.Array:
         logits = objective.logits(head, to_matrix(inputs, width, "features"))

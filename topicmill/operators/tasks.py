@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
     files = [] if rows.isStreaming else rows.inputFiles()
     if len(files) >= cores:
         return rows
-    size = sum(size_in_bytes(rows.sparkSession, uri) for uri in files)
+    size = sum(size_in_bytes(rows.sparkSession, unquote(uri)) for uri in files)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > len(files) and size < cores * _ROW_GROUP_BYTES else rows
 
@@ -68,8 +69,8 @@ def _summing(measure: Measure):
     return partial_sum
 
 
-def _add_totals(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in batch["total"])
+def _add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(total.as_buffer()) for total in totals["total"])
 
 
 def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | None = None) -> np.ndarray:
@@ -83,4 +84,4 @@ def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | Non
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         totals = totals.repartition(partitions).mapInArrow(_summing(_add_totals), _PARTIAL_SUM)
-    return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size))
+    return np.zeros(size) + _add_totals(totals.toArrow())

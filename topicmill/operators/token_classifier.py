@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topicmill import storage
 from topicmill.functions.framing import MAX_LENGTH
+from topicmill.functions.vectors import argmax
 from topicmill.model import MAX_LABELS
 from topicmill.operators.scoring import known_examples, label_name
 from topicmill.operators.summaries import collect_bounded
@@ -71,10 +72,13 @@ class TokenClassifier:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace the ``leading_tokens`` by ``predicted`` and its ``prob``."""
-        return self.regression.transform(self.vectorizer.transform(examples)).select(
+        # Each further output column would make MLlib score the row once more.
+        only_probability = {self.regression.rawPredictionCol: "", self.regression.predictionCol: ""}
+        scored = self.regression.transform(self.vectorizer.transform(examples), only_probability)
+        return scored.withColumn("probs", vector_to_array(F.col("probability"))).select(
             *examples.drop("tokens").columns,
-            label_name(self.labels, F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("prob"),
+            label_name(self.labels, argmax(F.col("probs"))).alias("predicted"),
+            F.array_max("probs").alias("prob"),
         )
 
     def classify(self, rows: DataFrame) -> DataFrame:
@@ -106,12 +110,13 @@ class TokenClassifier:
     def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":
         """The model that ``save`` stored."""
         settings = json.loads(storage.read_file(spark, posixpath.join(folder, _SETTINGS)))
+        lowercase = settings.pop("lowercase")
         vocabulary = spark.read.schema("token string, token_id bigint").parquet(posixpath.join(folder, "vocabulary"))
         segment_words = spark.read.schema("word string, freq bigint").parquet(posixpath.join(folder, "segment_words"))
         tokenizer, vectorizer, regression = concurrently(
             spark,
-            lambda: Tokenizer(vocabulary, segment_words, settings["lowercase"]),
+            lambda: Tokenizer(vocabulary, segment_words, lowercase),
             lambda: CountVectorizerModel.load(posixpath.join(folder, "vectorizer")),
             lambda: LogisticRegressionModel.load(posixpath.join(folder, "regression")),
         )
-        return cls(tokenizer, settings["max_length"], settings["labels"], settings["class_weights"], vectorizer, regression)
+        return cls(tokenizer, vectorizer=vectorizer, regression=regression, **settings)

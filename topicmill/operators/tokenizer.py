@@ -155,8 +155,9 @@ class Tokenizer:
 
         def cut_text(inputs: pa.Array) -> pa.Array:
             texts, starts, ids, offsets = _cut(*unpack(inputs), protected, spell_out)
-            lists = (pa.ListArray.from_arrays(offsets, v) for v in (texts.parts(starts), pa.array(ids, mask=ids == NO_ID)))
-            return pa.StructArray.from_arrays(list(lists), type=_PARTS_AND_IDS)
+            parts = pa.ListArray.from_arrays(offsets, texts.parts(starts))
+            known_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, mask=ids == NO_ID))
+            return pa.StructArray.from_arrays([parts, known_ids], type=_PARTS_AND_IDS)
 
         cut = attached.withColumn("_cut", batch_udf(cut_text, _PARTS_AND_IDS, once=True)("_input"))
         return cut.selectExpr("* EXCEPT (_input, _cut)", f"_cut.parts AS {unit}s", f"_cut.ids AS {unit}_ids")

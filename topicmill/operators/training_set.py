@@ -42,8 +42,9 @@ _BLOCK_FILE_OPTIONS = {
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of examples with the same batch number."""
-    for batch in batches:
+    """One row per Arrow batch and batch number."""
+    for unsorted in batches:
+        batch = unsorted.sort_by("batch_no")
         numbers = batch["batch_no"].to_numpy()
         starts = np.flatnonzero(np.diff(numbers, prepend=TEST - 1))
         examples, blocks = batch.select(["label_id", "inputs"]), []
@@ -56,16 +57,34 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacking(measure: Measure) -> Measure:
-    return lambda batch: sum(measure(pa.ipc.open_stream(block.as_buffer()).read_next_batch()) for block in batch["block"])
+    def measure_blocks(packed: pa.RecordBatch) -> np.ndarray:
+        return sum(measure(pa.ipc.open_stream(block.as_buffer()).read_next_batch()) for block in packed["block"])
+
+    return measure_blocks
+
+
+def _taking_part(rows: DataFrame, labels: Sequence[str] | None) -> DataFrame:
+    rows = rows.where("split IN ('train', 'test') AND label IS NOT NULL")
+    if labels is None:
+        return rows
+    return rows.where((F.col("split") == "test") | label_id(labels, F.col("label")).isNotNull())
+
+
+def put_in_order(rows: DataFrame, order: Order, labels: Sequence[str] | None = None) -> DataFrame:
+    """The rows that a ``TrainingSet`` with these labels uses, with their ``position`` in their split.
+
+    Doing this before encoding shuffles texts instead of the far larger features.
+    """
+    return with_position(_taking_part(rows, labels), ["split"], order).drop("group_size")
 
 
 class TrainingSet:
     """Train examples in consecutive batches, and the test examples of whole test batches.
 
-    ``examples`` has ``split``, ``label``, ``inputs`` and the columns of ``order``. It is read
-    three times; materialize it if it is expensive. Without ``labels``, those of the train
-    examples are used, by falling count. Train examples with another label are left out;
-    test examples with one stay, and count as misses.
+    ``examples`` has ``split``, ``label``, ``inputs`` and the columns of ``order``, which is ``None``
+    after ``put_in_order``. It is read up to three times; materialize it if it is expensive. Without
+    ``labels``, those of the train examples are used, by falling count. Train examples with another
+    label are left out; test examples with one stay, and count as misses.
 
     ``batches_per_epoch`` overrides ``batch_size``, so that batches grow with the data and the
     number of Spark jobs does not. Use the set in a ``with`` block to release its cache.
@@ -74,7 +93,7 @@ class TrainingSet:
     def __init__(
         self,
         examples: DataFrame,
-        order: Order,
+        order: Order | None,
         labels: Sequence[str] | None = None,
         batch_size: int = BATCH_SIZE,
         batches_per_epoch: int | None = None,
@@ -87,10 +106,8 @@ class TrainingSet:
         self._rows_per_task = rows_per_task
         self._cached: dict[int, tuple[DataFrame, int]] = {}
 
-        examples = examples.where("split IN ('train', 'test') AND label IS NOT NULL")
-        if labels is not None:
-            examples = examples.where((F.col("split") == "test") | label_id(labels, F.col("label")).isNotNull())
-        self._take_census(examples, order, labels)
+        examples = _taking_part(examples, labels)
+        self._take_census(examples, order.keys if order else ["position"], labels)
         self.test_rows -= self.test_rows % test_batch_size
         if batches_per_epoch is None:
             self.batch_size, self.batches = batch_size, self.train_rows // batch_size
@@ -119,9 +136,9 @@ class TrainingSet:
         blocks, tasks = self._select(f"folder != {TEST}", self.train_rows)
         return sum_over(blocks, _unpacking(measure), size, tasks)
 
-    def _take_census(self, examples: DataFrame, order: Order, labels: Sequence[str] | None) -> None:
+    def _take_census(self, examples: DataFrame, keys: Sequence[str], labels: Sequence[str] | None) -> None:
         groups = examples.groupBy(F.expr("if(split = 'train', label, NULL) AS train_label")).agg(
-            F.expr("count(*) AS n_rows"), F.expr(f"bit_xor(xxhash64(split, label, {', '.join(order.keys)})) AS digest")
+            F.expr("count(*) AS n_rows"), F.expr(f"bit_xor(xxhash64(split, label, {', '.join(keys)})) AS digest")
         )
         census = collect_bounded(groups, "a model's labels", MAX_LABELS + 1).to_pydict()
         counts = dict(zip(census["train_label"], census["n_rows"]))
@@ -132,7 +149,7 @@ class TrainingSet:
         self.class_weights = np.array([smallest / counts.get(label, smallest) for label in self.labels])
         self.fingerprint = f"{self.train_rows} {self.test_rows} {sorted(census['digest'])}"
 
-    def _number_batches(self, examples: DataFrame, order: Order) -> DataFrame:
+    def _number_batches(self, examples: DataFrame, order: Order | None) -> DataFrame:
         if self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows:
             return examples.where("split = 'train'").selectExpr("*", "0L AS batch_no")
         batch_no = f"""CASE
@@ -140,7 +157,7 @@ class TrainingSet:
             WHEN position >= {self.batches * self.batch_size} THEN {REMAINDER}
             ELSE position div {max(self.batch_size, 1)}
         END AS batch_no"""
-        placed = with_position(examples, ["split"], order)
+        placed = put_in_order(examples, order) if order else examples
         return placed.where(f"split = 'train' OR position < {self.test_rows}").selectExpr("*", batch_no)
 
     def _store(self, numbered: DataFrame) -> DataFrame:

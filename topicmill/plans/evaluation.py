@@ -17,8 +17,9 @@ from topicmill.storage import materialize
 
 
 def write_bad_cases(predictions: DataFrame, path: str, batch_size: int | None = None) -> DataFrame:
-    """Replace the folder with the wrong predictions as CSV and a report of the accuracy; return the CSV as read back."""
-    counted, sizes = counting(predictions.select("predicted", "label", "text", "prob"), rows="true", hits="predicted = label")
+    """Replace the folder with a CSV of the wrong predictions and a report of the accuracy; return the CSV's rows."""
+    outcomes = predictions.select("predicted", "label", "text", "prob")
+    counted, sizes = counting(outcomes, rows="true", hits="predicted = label")
     written = csv_files.write_bad_cases(metrics.bad_cases(counted), path)
     rows, hits = sizes.get["rows"], sizes.get["hits"]
     figures = {"scored_rows": rows, "bad_cases": rows - hits, "accuracy": hits / rows * 100 if rows else None}
@@ -53,7 +54,12 @@ def evaluate_checkpoint(
 
 
 def sampled_accuracy(
-    corpus: DataFrame, ids: Sequence[str], encoder: AnyEncoder, model: Model, one_in: int = 10, seed: int = sampling.SEED
+    corpus: DataFrame,
+    ids: Sequence[str],
+    encoder: AnyEncoder,
+    model: Model,
+    one_in: int = 10,
+    seed: int = sampling.SEED,
 ) -> DataFrame:
     """Estimate the accuracy per label from a random sample; only the sampled texts are encoded."""
     sample = sampling.sample_labels(labels.usable(corpus), ids, one_in, seed)

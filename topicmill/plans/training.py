@@ -14,8 +14,9 @@ from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
 from topicmill.operators.token_classifier import TokenClassifier, leading_tokens
 from topicmill.operators.tokenizer import Tokenizer
-from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet
+from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
+from topicmill.plans.reporting import report
 from topicmill.plans.training_run import RunOutcome, TrainSettings, run_training
 from topicmill.session import concurrently
 from topicmill.storage import materialize, write_table
@@ -23,24 +24,30 @@ from topicmill.storage import materialize, write_table
 
 def _training_set(
     examples: DataFrame,
-    order: Order,
+    order: Order | None,
     known_labels: Sequence[str] | None,
     settings: TrainSettings,
     rows_per_task: int = HEAD_ROWS_PER_TASK,
 ) -> TrainingSet:
-    inputs = examples.withColumnRenamed("features", "inputs")
-    return TrainingSet(inputs, order, known_labels, settings.batch_size, settings.batches_per_epoch, rows_per_task=rows_per_task)
+    return TrainingSet(
+        examples.withColumnRenamed("features", "inputs"),
+        order,
+        known_labels,
+        settings.batch_size,
+        settings.batches_per_epoch,
+        rows_per_task=rows_per_task,
+    )
 
 
 def train_head(examples: DataFrame, order: Order, width: int, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a linear head from zero on examples with ``split``, ``label`` and ``width`` ``features``."""
-    with _training_set(examples, order, None, settings) as data:
+    with _training_set(materialize(examples), order, None, settings) as data:
         return run_training(data, Model.zeros(data.labels, width), settings, folder)
 
 
 def resume_head(examples: DataFrame, order: Order, start: Model, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a saved head further, with its labels, optimizer state and step."""
-    with _training_set(examples, order, start.labels, settings) as data:
+    with _training_set(materialize(examples), order, start.labels, settings) as data:
         return run_training(data, start, settings, folder)
 
 
@@ -48,7 +55,7 @@ def compare_rules(
     examples: DataFrame, order: Order, width: int, rules: Sequence[descent.UpdateRule], settings: TrainSettings
 ) -> list[tuple[float | None, float | None]]:
     """The final train loss and test accuracy of a head trained from zero by each rule."""
-    with _training_set(examples, order, None, settings) as data:
+    with _training_set(materialize(examples), order, None, settings) as data:
         models = descent.sweep(data, Model.zeros(data.labels, width), rules, settings.epochs)
         return list(zip(descent.train_losses(data, models), descent.held_out_accuracies(data, models)))
 
@@ -74,19 +81,21 @@ def train_classifier(
         fine_tune = fine_tune or bool(start.encoder_weights)
     if fine_tune and not isinstance(encoder, Encoder):
         raise ValueError("only an encoder whose weights are tables can be fine-tuned")
+    known_labels = splitting.labels if start is None else start.labels
 
     def encode() -> DataFrame:
         split = split_rows(choose_rows(corpus, splitting), ids, splitting)
-        return materialize(encoder.inputs(split) if fine_tune else encoder.embed(split))
+        shuffled = put_in_order(split, splitting.shuffled(ids), known_labels)
+        return materialize(encoder.inputs(shuffled) if fine_tune else encoder.embed(shuffled))
 
     set_aside = posixpath.join(folder, "set_aside")
     examples, _ = concurrently(corpus.sparkSession, encode, lambda: write_table(labels.unusable(corpus), set_aside))
-    known_labels = splitting.labels if start is None else start.labels
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
-    with _training_set(examples, splitting.shuffled(ids), known_labels, settings, rows_per_task) as data:
+    with _training_set(examples, None, known_labels, settings, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
         best = run_training(data, first, settings, folder, encoder.fingerprint).best
-    return scoring.classify(examples.drop("inputs"), encoder, best) if fine_tune else scoring.predict(examples, best)
+    used = examples.drop("position", "inputs")
+    return scoring.classify(used, encoder, best) if fine_tune else scoring.predict(used, best)
 
 
 def train_on_reviews(
@@ -129,6 +138,11 @@ def fit_token_classifier(
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
         lambda: materialize(leading_tokens(split_rows(chosen, ids, splitting), tokenizer, max_length)),
     )
-    classifier = TokenClassifier.fit(examples.where("split = 'train'"), dictionary, tokenizer, max_length, class_weighted)
+    if dictionary.isEmpty():
+        report("no usable rows, so no model", folder=folder)
+        no_rows = examples.selectExpr("* EXCEPT (tokens)", "string(NULL) AS predicted", "double(NULL) AS prob")
+        return labels.encode_labels(no_rows, dictionary)
+    train = examples.where("split = 'train'")
+    classifier = TokenClassifier.fit(train, dictionary, tokenizer, max_length, class_weighted)
     classifier.save(folder)
     return labels.encode_labels(classifier.predict(examples), dictionary)

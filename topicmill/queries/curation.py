@@ -144,7 +144,7 @@ FROM ({RESOLVED_REVIEWS_SQL}) WHERE assigned_label <> label GROUP BY assigned_la
 
 def label_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels in use against the workbooks' catalogues, to find stray and unused ones."""
-    catalogues = workbooks.sheet_rows(workbooks.scan_catalogues(read_table(spark, data_dir, "review_workbooks")))
+    catalogues = workbooks.catalogue_labels(workbooks.scan_catalogues(read_table(spark, data_dir, "review_workbooks")))
     return reviews.audit_catalogues(
         catalogues, read_table(spark, data_dir, "review_rows"), read_table(spark, data_dir, "headlines")
     )

@@ -18,7 +18,7 @@ from topicmill.queries.inputs import (
 from topicmill.queries.scoring import ALL_SCORES_SQL, IS_NEWEST_SQL, NEWEST_SCORES_SQL
 from topicmill.sources.checkpoints import read_heads
 from topicmill.sources.tables import read_table
-from topicmill.storage import work_folder
+from topicmill.storage import materialize, work_folder
 
 BAD_CASES_PER_LABEL = 20
 
@@ -32,7 +32,7 @@ def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whole_test_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    held_out = _labelled_examples(spark, data_dir).where("split = 'test'")
+    held_out = materialize(_labelled_examples(spark, data_dir).where("split = 'test'"))
     return mark_whole_batches(held_out, ["split"], EXAMPLE_ORDER).where("in_batch")
 
 
@@ -169,7 +169,8 @@ def model_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's test on the corpus's held-out split, row by row; its bad cases are written as CSV."""
     corpus, report_path = read_table(spark, data_dir, "headlines").drop("gid"), work_folder(spark, "bad-cases")
-    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, *load_classifier(spark, data_dir), report_path).drop("text")
+    encoder, model = load_classifier(spark, data_dir)
+    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, encoder, model, report_path).drop("text")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

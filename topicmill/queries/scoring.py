@@ -84,7 +84,8 @@ SOFTMAX_SQL = f"SELECT example_id, probs FROM ({NEWEST_SCORES_SQL})"
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored example's probability for every label of the newest head, one row each."""
-    return scoring.class_probabilities(stored_examples(spark, data_dir), load_newest_head(spark, data_dir), "example_id")
+    model = load_newest_head(spark, data_dir)
+    return scoring.class_probabilities(stored_examples(spark, data_dir), model, "example_id")
 
 
 CLASS_PROBABILITIES_SQL = f"""

@@ -57,7 +57,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_SUMMARY_SQL = f"""
 WITH counts AS (SELECT count(*) AS n FROM ({USABLE_HEADLINES_SQL}) GROUP BY label UNION ALL SELECT 0),
-capped AS (SELECT n, unnest(['none', '100', '7000']) AS cap, unnest([n, least(n, 100), least(n, 7000)]) AS k FROM counts),
+capped AS (
+    SELECT n, unnest(['none', '100', '7000']) AS cap, unnest([n, least(n, 100), least(n, 7000)]) AS k FROM counts
+),
 sized AS (
     SELECT cap, unnest(['test', 'train']) AS split, unnest([least(k, n // 5), k - least(k, n // 5)]) AS size FROM capped
 )
@@ -92,5 +94,6 @@ GROUP BY split, batch_no HAVING count(*) = 16
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus CSV files as shuffled train and test batches with label ids and class weights."""
-    batches = preparation.prepare_training_set(read_table(spark, data_dir, "corpus_files"), work_folder(spark, "prepared"))
+    files = read_table(spark, data_dir, "corpus_files")
+    batches = preparation.prepare_training_set(files, work_folder(spark, "prepared"))
     return batches.select("file_id", "gid", "label", "text", "label_id", "weight", "split", "batch_no", "pos")

@@ -115,7 +115,8 @@ def vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's length quantiles in tokens, to choose the maximum sequence length."""
-    return token_stats.length_quantiles(usable_headlines(spark, data_dir), load_tokenizer(spark, data_dir), LENGTH_PERCENTS)
+    tokenizer = load_tokenizer(spark, data_dir)
+    return token_stats.length_quantiles(usable_headlines(spark, data_dir), tokenizer, LENGTH_PERCENTS)
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,8 +94,8 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = list(product(CANDIDATE_RATES, (False, True)))
     rules = [descent.UpdateRule(float(rate), weighted) for rate, weighted in trials]
     results = training.compare_rules(stored_examples(spark, data_dir), EXAMPLE_ORDER, STATE_WIDTH, rules, FROM_ZERO)
-    schema = pa.schema({"rate": pa.string(), "weighted": pa.bool_(), "train_loss": pa.float64(), "accuracy": pa.float64()})
-    return spark.createDataFrame(pa.table([*zip(*trials), *zip(*results)], schema=schema))
+    columns = {"rate": pa.string(), "weighted": pa.bool_(), "train_loss": pa.float64(), "accuracy": pa.float64()}
+    return spark.createDataFrame(pa.table([*zip(*trials), *zip(*results)], schema=pa.schema(columns)))
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:

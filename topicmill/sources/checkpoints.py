@@ -56,8 +56,8 @@ class Checkpoint:
 
 def read_heads(heads: DataFrame) -> dict[int, Checkpoint]:
     """A table of linear heads by ascending ``checkpoint_id``; raises ``ValueError`` if a head's shapes do not fit."""
-    checkpoints = {}
-    for row in collect_bounded(heads, "the heads", MAX_HEADS, MAX_CHECKPOINT_BYTES).sort_by("checkpoint_id").to_pylist():
+    stored, checkpoints = collect_bounded(heads, "the heads", MAX_HEADS, MAX_CHECKPOINT_BYTES), {}
+    for row in stored.sort_by("checkpoint_id").to_pylist():
         name, optimizer = row["file_name"], row["optimizer"]
         weight, bias = (as_tensor(row[part], f"the {part} of {name}") for part in ("weight", "bias"))
         if weight.ndim != 2 or bias.shape != weight.shape[:1]:

@@ -3,7 +3,8 @@
 Every write makes a new folder, and counts once Spark has marked that folder as complete.
 Nothing is renamed or rewritten, so a stop leaves the old or the new table and never a mix,
 also on an object store. An upsert stores only its own rows; reading lays them over the last
-full copy. Folders that are older than that copy may be deleted once nobody reads them.
+full copy. Many upserts are merged into one, and into a new full copy only when they have grown
+to a fair share of it. Folders older than that copy may be deleted once nobody reads them.
 """
 
 import posixpath
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from topicmill import storage
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
+_REWRITE_SHARE = 0.25
 
 
 class _Write(NamedTuple):
@@ -38,24 +40,15 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._current_writes())
+        return self.holds(0)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
-        writes = self._current_writes()
-        changes = [write for write in writes if write.kind == _CHANGES]
-        full = self._rows([write for write in writes if write.kind == _FULL])
-        if not changes:
-            return full
-        changed = self._rows(changes)
-        latest = changed
-        if len(changes) > 1:
-            # Paths sort as the versions do.
-            newest = F.max_by(F.struct(changed.columns), "_metadata.file_path").alias("newest")
-            latest = changed.groupBy(*self.key).agg(newest).select("newest.*")
-        if len(changes) == len(writes):
-            return latest
-        return latest.unionByName(full.join(changed, list(self.key), "left_anti"))
+        full, changes = self._current_writes()
+        if not full or not changes:
+            return self._latest(full + changes)
+        unchanged = self._rows(full).join(self._rows(changes), list(self.key), "left_anti")
+        return self._latest(changes).unionByName(unchanged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -71,7 +64,12 @@ class KeyedTable:
         if version <= last:
             return
         self._write(rows, version, _CHANGES)
-        if len(self._current_writes()) > self.compact_after:
+        full, changes = self._current_writes()
+        if len(changes) < self.compact_after:
+            return
+        if self._size(changes) < _REWRITE_SHARE * self._size(full):
+            self._write(self._latest(changes), version, _MERGED)
+        else:
             self._write(self.read(), version, _FULL)
 
     def holds(self, version: int) -> bool:
@@ -79,23 +77,37 @@ class KeyedTable:
         return version <= self._last_version()
 
     def _last_version(self) -> int:
-        return max((write.version for write in self._current_writes()), default=-1)
+        full, changes = self._current_writes()
+        return max((write.version for write in full + changes), default=-1)
 
-    def _current_writes(self) -> list[_Write]:
-        """The complete writes from the newest back to the last full copy."""
-        writes = []
+    def _current_writes(self) -> tuple[list[_Write], list[_Write]]:
+        """The last complete full copy, if there is one, and the complete writes that change it."""
+        changes: list[_Write] = []
         for name in reversed(storage.list_names(self.spark, self.path)):
             version, kind, _ = name.split("-")
-            path = posixpath.join(self.path, name)
-            if storage.exists(self.spark, posixpath.join(path, "_SUCCESS")):
-                writes.append(_Write(int(version), kind, path))
-                if kind == _FULL:
-                    break
-        return writes
+            write = _Write(int(version), kind, posixpath.join(self.path, name))
+            merged_since = kind != _FULL and changes and changes[-1].kind == _MERGED
+            if merged_since or not storage.exists(self.spark, posixpath.join(write.path, "_SUCCESS")):
+                continue
+            if kind == _FULL:
+                return [write], changes
+            changes.append(write)
+        return [], changes
+
+    def _size(self, writes: list[_Write]) -> int:
+        return sum(storage.size_in_bytes(self.spark, write.path) for write in writes)
 
     def _rows(self, writes: list[_Write]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
 
+    def _latest(self, writes: list[_Write]) -> DataFrame:
+        rows = self._rows(writes)
+        if len(writes) < 2:
+            return rows
+        # Paths sort as the versions do.
+        newest = F.max_by(F.struct(rows.columns), "_metadata.file_path").alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = posixpath.join(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import SPECIAL_TOKENS
+from topicmill.session import default_settings
 
 MAX_VOCABULARY_LINES = 5_000_000
 
 
-def _numbered_lines(line_end: str) -> Column:
+def _numbered_lines() -> Column:
     """``line_no`` and ``line`` of a whole file; the last line end starts no further line."""
-    lines = F.split(F.regexp_replace("value", rf"{line_end}\z", ""), line_end)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return F.posexplode(lines).alias("line_no", "line")
 
 
@@ -33,7 +34,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     content = spark.read.text(path, wholetext=True)
     if len(content.inputFiles()) != 1:
         raise ValueError(f"{path} must be, or hold, exactly one vocabulary file")
-    lines = content.select(_numbered_lines("\n"))
+    lines = content.select(_numbered_lines())
     present = lines.where(F.col("line").isin(*SPECIAL_TOKENS)).agg(F.collect_set("line")).first()[0]
     if missing := [token for token in SPECIAL_TOKENS if token not in present]:
         raise ValueError(f"the vocabulary lacks the special tokens {missing}")
@@ -53,6 +54,10 @@ def write_label_lists(catalogue_scan: DataFrame, path: str) -> None:
 
 def read_label_lists(spark: SparkSession, path: str) -> DataFrame:
     """``workbook_id``, ``line_no`` from 0 and ``label`` for every line that ``write_label_lists`` wrote."""
-    files = spark.read.schema("value string, workbook_id bigint").text(path, wholetext=True)
-    lines = files.select("workbook_id", _numbered_lines("\n"))
+    # By default Spark would list each of these tiny folders in a task of its own.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    workbook_id = F.regexp_extract("_metadata.file_path", r"=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
+    lines = files.select(workbook_id.alias("workbook_id"), _numbered_lines())
     return lines.selectExpr("workbook_id", "bigint(line_no) AS line_no", "line AS label")

@@ -14,6 +14,7 @@ from topicmill.functions.text import parse_int64
 from topicmill.kernels.xlsx import OK, read_sheet
 from topicmill.operators.reviews import resolve
 from topicmill.operators.tasks import spread
+from topicmill.storage import relative_name
 
 # The names of the two sheets, and the header of each column that is read from them.
 REVIEW_SHEET = "分类数据汇总"
@@ -28,23 +29,23 @@ REVIEW_HEADERS = {
 CATALOGUE_SHEET = "分类错误率占比"
 CATALOGUE_HEADERS = {"label": "所有分类"}
 
-FILE_PATTERN = "*.xlsx"
+FILE_OPTIONS = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
 _ROWS_PER_BATCH = 10_000
 
 
-def from_binary_files(files: DataFrame) -> DataFrame:
-    """Spark's ``binaryFile`` rows as workbooks.
+def from_binary_files(files: DataFrame, folder: str) -> DataFrame:
+    """Spark's ``binaryFile`` rows of a folder as workbooks, named by their path within it.
 
     A file named by a plain number, such as ``17.xlsx``, has that id; any other has a hash of its name.
     """
     number = F.regexp_extract("file_name", r"\A(0|-?[1-9][0-9]*)\.xlsx\z", 1).try_cast("bigint")
-    named = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    named = files.select(relative_name(files.sparkSession, folder, F.col("path")).alias("file_name"), "content")
     return named.select(F.coalesce(number, F.xxhash64("file_name")).alias("workbook_id"), "*")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks in a folder."""
-    return from_binary_files(spark.read.load(folder, format="binaryFile", pathGlobFilter=FILE_PATTERN))
+    """The workbooks below a folder. Spark skips files of no bytes."""
+    return from_binary_files(spark.read.load(folder, format="binaryFile", **FILE_OPTIONS), folder)
 
 
 def scan_sheet(workbooks: DataFrame, sheet: str, headers: dict[str, str]) -> DataFrame:
@@ -93,6 +94,11 @@ def sheet_rows(scan: DataFrame) -> DataFrame:
     return scan.where("sheet_row IS NOT NULL").drop("file_name", "status")
 
 
+def catalogue_labels(scan: DataFrame) -> DataFrame:
+    """``workbook_id`` and ``label`` for every line in the cells of a catalogue scan."""
+    return scan.select("workbook_id", F.explode(F.split("label", "\n")).alias("label"))
+
+
 def rejected_workbooks(scan: DataFrame) -> DataFrame:
     """The workbooks of a scan that could not be used, with the ``reason``."""
     return scan.where(F.col("status") != OK).selectExpr("workbook_id", "file_name", "status AS reason")

@@ -6,9 +6,9 @@ Paths may name any file system that Hadoop knows.
 import posixpath
 import tempfile
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,10 +59,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file named by ``DataFrame.inputFiles``."""
-    files, located = _locate(spark, unquote(uri))
-    return files.getFileStatus(located).getLen()
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
+def relative_name(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """What follows the folder in the URI of a file below it; the file's name if ``folder`` is that file."""
+    files, located = _locate(spark, folder)
+    depth = files.makeQualified(located).depth()
+    return F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -65,7 +65,9 @@ def append_to(
     return _start(writer, progress, interval)
 
 
-def keep_current(aggregates: DataFrame, table: KeyedTable, progress: str, interval: str | None = None) -> StreamingQuery:
+def keep_current(
+    aggregates: DataFrame, table: KeyedTable, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert the groups that each micro-batch changes in a streaming aggregation into a table."""
 
     def store(changed: DataFrame, batch_id: int) -> None:

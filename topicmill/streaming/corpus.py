@@ -34,8 +34,8 @@ def start_review_upsert(arrivals: DataFrame, output: str, interval: str | None =
 
 def arriving_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks that are delivered to a folder, as a stream. Move them there only once they are complete."""
-    files = read_arrivals(spark, folder, _BINARY_FILE_SCHEMA, "binaryFile", pathGlobFilter=workbooks.FILE_PATTERN)
-    return workbooks.from_binary_files(files)
+    files = read_arrivals(spark, folder, _BINARY_FILE_SCHEMA, "binaryFile", **workbooks.FILE_OPTIONS)
+    return workbooks.from_binary_files(files, folder)
 
 
 def start_workbook_ingest(arrivals: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
