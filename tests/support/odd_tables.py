@@ -157,7 +157,7 @@ class _Maker:
         return _table(rows, run_id=LONG, model_name=TEXT, train_from=TEXT, on_eval=pa.bool_(), started_at=TIME)
 
     def train_steps(self) -> pa.Table:
-        accuracies = [None] * 9 + [0.0, 35.15625, 75.0, 75.0, 80.00625, 87.5, 100.0, 100.5, -1.0, float("nan")]
+        accuracies = [None] * 9 + [0.0, 35.15625, 75.0, 75.0, 80.01875, 87.5, 100.0, 100.5, -1.0, float("nan")]
         runs = [(0, 65_500, 1, 150), (1, 0, 2**38, 60), (3, 0, 1, 60), (4, 5, 1, 3), (99, 0, 1, 30)]
         rows = []
         for run, first, stride, count in runs:

@@ -80,7 +80,7 @@ def test_logit_functions_ignore_a_common_shift(spark, shift):
 
 def test_checkpoint_names_agree_between_columns_and_single_values(spark):
     digits = {87.5: "87_5", 75.0: "75_0", 0.0: "0_0", 100.0: "100_0", 35.15625: "35_1562", 0.09375: "0_0938"}
-    digits |= {80.00625: str(round(80.00625, 4)).replace(".", "_"), 0.0001: "0_0001", 99.99999: "100_0"}
+    digits |= {80.01875: str(round(80.01875, 4)).replace(".", "_"), 0.0001: "0_0001", 99.99999: "100_0"}
     names = {accuracy: f"m.1%d_Accuracy_{written}_step_200.pt" for accuracy, written in digits.items()}
     assert {accuracy: naming.format_name("m.1%d", accuracy, 200) for accuracy in names} == names
     assert_maps(spark, lambda value: naming.checkpoint_name(F.lit("m.1%d"), value, F.lit(200)), "double", names)
