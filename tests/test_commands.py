@@ -52,7 +52,7 @@ def report_in(folder: Path) -> dict:
 def test_curate_replaces_its_outputs_on_a_rerun(spark, run, awkward_dir, raw_files, tmp_path):
     for _ in range(2):
         run("curate", raw_files, tmp_path)
-        run("export-labels", raw_files, tmp_path / "labels")
+        run("export-labels", raw_files, tmp_path)
     sheet_rows = sorted(brute_force.sheet_corpus(awkward_dir))
     expected = [["" if value is None else str(value) for value in row[2:]] for row in sheet_rows]
     assert sorted(csv_rows(tmp_path / "corpus", "gid,label,text")) == sorted(expected)
@@ -63,7 +63,7 @@ def test_curate_replaces_its_outputs_on_a_rerun(spark, run, awkward_dir, raw_fil
     assert report["rows"] == len(expected) and next(iter(report["assigned_labels"])) == "园艺"
     previewed = [(row["workbook_id"], row["sheet_row"]) for row in report["first_rows"]]
     assert previewed == [row[:2] for row in sheet_rows[:5]]
-    lists = [file.read_text("utf-8") for file in tmp_path.glob("labels/*/*.txt")]
+    lists = [file.read_text("utf-8") for file in tmp_path.glob("label_lists/*/*.txt")]
     assert sorted(lists) == ["街坊\n", *["街坊\n 园艺 \n街坊\n无人用\n"] * 2]
 
 
@@ -109,7 +109,7 @@ def test_train_then_fine_tune_then_test_and_predict(spark, run, awkward_dir, raw
         run("test", raw_files, checkpoint, tmp_path / "test", *options)
         report = report_in(tmp_path / "test")
         assert report["accuracy"] == log[step] and report["scored_rows"] == 16 * report["batches"]
-        assert len(csv_rows(tmp_path / "test", "预测,标注,标题,概率")) == report["bad_cases"]
+        assert len(csv_rows(tmp_path / "test" / "bad_cases", "预测,标注,标题,概率")) == report["bad_cases"]
 
     run("predict", f"{awkward_dir}/review_rows.parquet", tuned, tmp_path / "scored", *options, "--text-column", "title")
     titled = [(row["review_id"],) for row in table(awkward_dir, "review_rows") if row["title"] is not None]
@@ -141,7 +141,7 @@ def test_restart_redoes_only_the_unfinished_stage(run, awkward_dir, raw_files, t
     assert set(tmp_path.rglob("*.parquet")) == tables
     folders = {file.parent.name for file in tables}
     assert folders == {"corpus", "rejected", "dictionary", "set_aside", "log", "predictions"}
-    assert report_in(tmp_path / "bad_cases")["accuracy"] > 50
+    assert report_in(tmp_path)["accuracy"] > 50
 
 
 def test_reloaded_token_classifier_predicts_the_same(spark, awkward_dir, tmp_path, encoder):

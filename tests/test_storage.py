@@ -32,6 +32,14 @@ def test_cluster_without_a_shared_folder_is_refused():
         storage.shared_root(cluster)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for rows in (5, 3):
+        assert storage.write_table(spark.range(rows), str(tmp_path / "table")).count() == rows
+    with pytest.raises(FileExistsError):
+        storage.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "table").exists()
+
+
 def test_checkpoint_is_loaded_unchanged_and_never_overwritten(spark, tmp_path, encoder):
     start = Model.zeros(["a", ""], 32).extended(encoder.weights)
     model = start.updated({name: np.ones_like(tensor) for name, tensor in start.weights.items()}, rate=0.1)

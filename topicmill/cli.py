@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.functions.framing import MAX_LENGTH
 from topicmill.model import Model
 from topicmill.operators.batching import BATCH_SIZE
-from topicmill.operators.encoder import AnyEncoder, SuppliedEncoder, pool_states
+from topicmill.operators.encoder import AnyEncoder, pool_states
 from topicmill.operators.ranking import by_id
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans import curation, evaluation, prediction, preparation, training, workbooks_to_model
@@ -98,7 +98,7 @@ def _tokenizer(spark: SparkSession, args: Args) -> Tokenizer:
 
 def _encoder(spark: SparkSession, args: Args) -> AnyEncoder:
     if args.onnx:
-        return SuppliedEncoder.from_onnx(_tokenizer(spark, args), args.onnx, args.max_length)
+        return pretrained.load_onnx_encoder(spark, args.onnx, _tokenizer(spark, args), args.max_length)
     return pretrained.load_encoder(spark, args.encoder, args.lowercase, args.max_length)
 
 
@@ -110,7 +110,7 @@ def _corpus(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
     """A corpus and the columns that identify its rows."""
     if not any(name.endswith(".csv") for name in list_names(spark, path)):
         return spark.read.parquet(path), ["row_no"]
-    records = curation.load_corpus_files(csv_files.read_corpus_files(spark, path), work_folder(spark, "malformed"))
+    records = curation.load_corpus_files(csv_files.read_corpus_files(spark, path), work_folder(spark, "quarantine"))
     return csv_files.well_formed(records), csv_files.RECORD_IDS
 
 

@@ -1,7 +1,6 @@
 """Texts to feature vectors: the output of a pretrained encoder at the first position."""
 
 import hashlib
-import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,7 +9,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,32 +148,6 @@ class SuppliedEncoder:
     max_length: int = MAX_LENGTH
     batch_size: int = 256
 
-    @classmethod
-    def from_onnx(cls, tokenizer: Tokenizer, path: str, max_length: int = MAX_LENGTH) -> "SuppliedEncoder":
-        """An ONNX file with the inputs ``input_ids``, ``attention_mask`` and, optionally, ``token_type_ids``.
-
-        Every executor fetches the file once and needs the ``onnxruntime`` package.
-        """
-        spark = tokenizer.vocabulary.sparkSession
-        spark.sparkContext.addFile(path)
-        file_name, threads = posixpath.basename(path), int(spark.conf.get("spark.task.cpus", "1"))
-
-        def load_model():
-            import onnxruntime
-
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = threads
-            session = onnxruntime.InferenceSession(SparkFiles.get(file_name), options)
-            names, output = [node.name for node in session.get_inputs()], session.get_outputs()[0].name
-
-            def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-                offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-                return session.run([output], {name: offered[name] for name in names})[0]
-
-            return run
-
-        return cls(tokenizer, load_model, f"{path} {max_length} {tokenizer.lowercase}", max_length)
-
     @cached_property
     def width(self) -> int:
         """The number of features, which an executor finds out by encoding an empty text."""

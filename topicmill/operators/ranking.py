@@ -21,7 +21,7 @@ from topicmill.storage import materialize
 
 Fold = Literal["sum", "max"]
 
-_MIN_RANDOM_BUCKETS = 256
+_BUCKETS_PER_PARTITION = 8
 
 # How each running aggregate joins the earlier buckets' result to that of a row's own bucket.
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
@@ -42,7 +42,7 @@ class Order:
         most 2^24 such buckets share the upper 24.
         """
         if self.uniform:
-            bits = (max(_MIN_RANDOM_BUCKETS, 4 * partitions) - 1).bit_length()
+            bits = (_BUCKETS_PER_PARTITION * partitions - 1).bit_length()
             return [f"shiftright({self.keys[0]}, {64 - bits})"]
         # On nullable digits each join would add its own null filter, and the plan could not share one scan.
         return [f"shiftright(coalesce({key}, 0L), {shift})" for key in self.keys for shift in (40, 16, 0)][:-1]

@@ -1 +1,4 @@
-"""Batch jobs that chain the operators and keep their results in folders."""
+"""Batch jobs that chain the operators and keep their results in folders.
+
+A job writes only into subfolders of its own below the folder that it is given, and a rerun replaces only those.
+"""

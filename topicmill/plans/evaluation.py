@@ -1,5 +1,6 @@
 """Testing a saved model on labelled texts."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,16 +17,16 @@ from topicmill.sources import csv_files
 from topicmill.storage import materialize
 
 
-def write_bad_cases(predictions: DataFrame, path: str, batch_size: int | None = None) -> DataFrame:
-    """Replace the folder with a CSV of the wrong predictions and a report of the accuracy; return the CSV's rows."""
+def write_bad_cases(predictions: DataFrame, output: str, batch_size: int | None = None) -> DataFrame:
+    """Write a report of the accuracy, and the wrong predictions as CSV to ``bad_cases``; return those as read back."""
     outcomes = predictions.select("predicted", "label", "text", "prob")
     counted, sizes = counting(outcomes, rows="true", hits="predicted = label")
-    written = csv_files.write_bad_cases(metrics.bad_cases(counted), path)
+    written = csv_files.write_bad_cases(metrics.bad_cases(counted), posixpath.join(output, "bad_cases"))
     rows, hits = sizes.get["rows"], sizes.get["hits"]
     figures = {"scored_rows": rows, "bad_cases": rows - hits, "accuracy": hits / rows * 100 if rows else None}
     if batch_size:
         figures["batches"] = rows // batch_size
-    save_report(predictions.sparkSession, path, **figures)
+    save_report(predictions.sparkSession, output, **figures)
     return written
 
 
@@ -34,7 +35,7 @@ def evaluate_checkpoint(
     ids: Sequence[str],
     encoder: AnyEncoder,
     model: Model,
-    report_path: str,
+    output: str,
     splitting: SplitSettings = SplitSettings(),
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def evaluate_checkpoint(
     )
     predictions = classify(marked.where("scored"), encoder, model)
     scored = materialize(predictions.select(*marked.columns, "predicted", "prob", F.expr("predicted = label AS hit")))
-    write_bad_cases(scored, report_path, batch_size)
+    write_bad_cases(scored, output, batch_size)
     return scored.unionByName(marked.where("NOT scored"), allowMissingColumns=True)
 
 

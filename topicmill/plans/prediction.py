@@ -1,5 +1,7 @@
 """Stored features and predictions for whole tables of text. The labels come from the model alone."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.model import Model
@@ -10,14 +12,16 @@ from topicmill.storage import write_table
 
 
 def store_features(rows: DataFrame, text: str, encoder: AnyEncoder, output: str) -> DataFrame:
-    """Write the rows that have a text, with its ``features`` in its place, and return them as stored."""
-    return write_table(encoder.embed(rows.dropna(subset=[text]), text).drop(text), output)
+    """Write and return the table ``features``: the rows that have a text, with its features in its place."""
+    embedded = encoder.embed(rows.dropna(subset=[text]), text).drop(text)
+    return write_table(embedded, posixpath.join(output, "features"))
 
 
 def store_predictions(rows: DataFrame, text: str, encoder: AnyEncoder, model: Model, output: str) -> DataFrame:
-    """Write the rows that have a text, with ``predicted``, ``prob`` and ``probs`` in its place, and return them."""
+    """Write and return the table ``predictions``: the rows that have a text, with its prediction in its place."""
     scored = classify(rows, encoder, model, text, all_probs=True)
-    return write_table(scored.select(*rows.drop(text).columns, "predicted", "prob", "probs"), output)
+    predictions = scored.select(*rows.drop(text).columns, "predicted", "prob", "probs")
+    return write_table(predictions, posixpath.join(output, "predictions"))
 
 
 def prediction_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,4 +1,4 @@
-"""From a corpus to label ids, splits and batches. A rerun replaces a job's outputs."""
+"""From a corpus to label ids, splits and batches."""
 
 import posixpath
 from collections.abc import Sequence
@@ -80,8 +80,9 @@ def capped_split(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings)
 
 
 def store_split(corpus: DataFrame, ids: Sequence[str], output: str, settings: SplitSettings) -> DataFrame:
-    """Write the train and the test set, as ``split=train`` and ``split=test``, and return both as stored."""
-    return write_table(split_rows(choose_rows(corpus, settings), ids, settings), output, partition_by="split")
+    """Write the table ``sets``, with one partition for the train and one for the test set, and return it."""
+    split = split_rows(choose_rows(corpus, settings), ids, settings)
+    return write_table(split, posixpath.join(output, "sets"), partition_by="split")
 
 
 def _label_figures(counts: DataFrame) -> dict:
@@ -96,14 +97,15 @@ def prepare_training_set(
     Writes ``batches``, ``dictionary``, ``quarantine`` and a report below ``output``, and returns the first.
     It has one row per record; those of a split's remainder have neither ``batch_no`` nor ``pos``.
     """
-    corpus = well_formed(load_corpus_files(files, posixpath.join(output, "quarantine", "malformed")))
+    quarantine = posixpath.join(output, "quarantine")
+    corpus = well_formed(load_corpus_files(files, quarantine))
     chosen = choose_rows(corpus, settings)
     dictionary, split, counts, _ = concurrently(
         files.sparkSession,
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
         lambda: split_rows(chosen, RECORD_IDS, settings),
         lambda: settle(labels.count_labels(labels.usable(corpus))),
-        lambda: write_table(labels.unusable(corpus), posixpath.join(output, "quarantine", "incomplete")),
+        lambda: write_table(labels.unusable(corpus), posixpath.join(quarantine, "incomplete")),
     )
     batched, sizes = counting(
         labels.encode_labels(assign_batches(split, ["split"], settings.shuffled(RECORD_IDS), batch_size), dictionary),

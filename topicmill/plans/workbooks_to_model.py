@@ -71,7 +71,7 @@ def workbooks_to_model(
     predictions = spark.read.schema(_PREDICTION_SCHEMA).parquet(path("predictions"))
 
     def evaluate() -> None:
-        write_bad_cases(predictions.where("split = 'test'"), path("bad_cases"))
+        write_bad_cases(predictions.where("split = 'test'"), folder)
 
     run_stage(evaluate)
     return predictions

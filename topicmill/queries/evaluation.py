@@ -152,7 +152,7 @@ def _classified_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every misclassified headline, as read back from the CSV report."""
-    return evaluation.write_bad_cases(_classified_headlines(spark, data_dir), work_folder(spark, "bad-cases"))
+    return evaluation.write_bad_cases(_classified_headlines(spark, data_dir), work_folder(spark, "evaluation"))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +168,9 @@ def model_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's test on the corpus's held-out split, row by row; its bad cases are written as CSV."""
-    corpus, report_path = read_table(spark, data_dir, "headlines").drop("gid"), work_folder(spark, "bad-cases")
+    corpus, output = read_table(spark, data_dir, "headlines").drop("gid"), work_folder(spark, "evaluation")
     encoder, model = load_classifier(spark, data_dir)
-    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, encoder, model, report_path).drop("text")
+    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, encoder, model, output).drop("text")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,4 +110,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = posixpath.join(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**storage.MARK_SUCCESS).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.text import SPECIAL_TOKENS
 from topicmill.session import default_settings
+from topicmill.storage import replacing
 
 MAX_VOCABULARY_LINES = 5_000_000
 
@@ -23,7 +24,7 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     if vocabulary.count() > MAX_VOCABULARY_LINES:
         raise ValueError(f"a vocabulary file holds at most {MAX_VOCABULARY_LINES:,} tokens")
     in_order = vocabulary.coalesce(1).sortWithinPartitions("token_id")
-    in_order.select("token").write.mode("overwrite").text(path)
+    replacing(in_order.select("token"), path).text(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +50,7 @@ def write_label_lists(catalogue_scan: DataFrame, path: str) -> None:
     A scan reads each workbook within one task, so no shuffle is needed to get one file.
     """
     labels = catalogue_scan.where("label IS NOT NULL").sortWithinPartitions("workbook_id", "sheet_row")
-    labels.select("workbook_id", "label").write.mode("overwrite").partitionBy("workbook_id").text(path)
+    replacing(labels.select("workbook_id", "label"), path).partitionBy("workbook_id").text(path)
 
 
 def read_label_lists(spark: SparkSession, path: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""A pretrained tokenizer and encoder, from the folder that holds their tables."""
+"""Pretrained tokenizers and encoders, from a folder of tables or from a model file."""
 
 import posixpath
+from collections.abc import Callable
 
+import numpy as np
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from topicmill.functions.framing import MAX_LENGTH
-from topicmill.operators.encoder import Encoder
+from topicmill.operators.encoder import Encoder, SuppliedEncoder
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.sources.line_files import read_vocabulary
 from topicmill.sources.tables import SCHEMAS, read_table
-from topicmill.storage import list_names
+from topicmill.storage import list_names, size_in_bytes
 
 VOCABULARY_FILE = "vocab.txt"
+MAX_BROADCAST_MODEL_BYTES = 128 << 20
 
 
 def load_tokenizer(spark: SparkSession, folder: str, lowercase: bool = False) -> Tokenizer:
@@ -36,3 +40,40 @@ def load_encoder(spark: SparkSession, folder: str, lowercase: bool = False, max_
     """The encoder of the tables ``vocabulary``, ``segment_words`` and ``encoder_weights``."""
     tables = (read_table(spark, folder, name) for name in ("vocabulary", "segment_words", "encoder_weights"))
     return Encoder.load(*tables, lowercase, max_length)
+
+
+def _ship_model(spark: SparkSession, path: str, size: int) -> Callable[[], bytes | str]:
+    """A function that gives a task the model: broadcast if it is small, otherwise as a file that executors fetch."""
+    if size <= MAX_BROADCAST_MODEL_BYTES:
+        (content,) = spark.read.load(path, format="binaryFile").select("content").toArrow()["content"].to_pylist()
+        shared = spark.sparkContext.broadcast(content)
+        return lambda: shared.value
+    spark.sparkContext.addFile(path)
+    return lambda: SparkFiles.get(posixpath.basename(path))
+
+
+def load_onnx_encoder(
+    spark: SparkSession, path: str, tokenizer: Tokenizer, max_length: int = MAX_LENGTH
+) -> SuppliedEncoder:
+    """An ONNX model from ``input_ids``, ``attention_mask`` and, optionally, ``token_type_ids`` to its last layer.
+
+    Executors need the ``onnxruntime`` package.
+    """
+    size, threads = size_in_bytes(spark, path), int(spark.conf.get("spark.task.cpus", "1"))
+    shipped_model = _ship_model(spark, path, size)
+
+    def load_model():
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = threads
+        session = onnxruntime.InferenceSession(shipped_model(), options)
+        names, output = [node.name for node in session.get_inputs()], session.get_outputs()[0].name
+
+        def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            return session.run([output], {name: offered[name] for name in names})[0]
+
+        return run
+
+    return SuppliedEncoder(tokenizer, load_model, f"{path} {size} {max_length} {tokenizer.lowercase}", max_length)

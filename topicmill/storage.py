@@ -7,9 +7,11 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,9 +44,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces Spark's earlier output at the path. Other files raise ``FileExistsError``."""
+    spark = rows.sparkSession
+    written_by_spark = any(exists(spark, posixpath.join(path, mark)) for mark in ("_SUCCESS", "_temporary"))
+    if not written_by_spark and list_names(spark, path):
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+    return writer.mode("overwrite").options(partitionOverwriteMode="STATIC", **MARK_SUCCESS)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with the rows, and return it as stored."""
-    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ MAX_BYTES_PER_TRIGGER = 64 << 30
 
 # Late rows count however late they are, so no watermark can expire state. RocksDB keeps
 # that state on the executors' disks instead of their heaps, and uploads only its changes.
-_STATE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -65,6 +65,14 @@ def append_to(
     return _start(writer, progress, interval)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_STORE
+    # Partitions of state are never coalesced, and Spark's default of 200 would swamp a single machine.
+    return _STATE_STORE | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 def keep_current(
     aggregates: DataFrame, table: KeyedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -77,7 +85,7 @@ def keep_current(
         else:
             table.upsert(changed, version=batch_id)
 
-    with default_settings(aggregates.sparkSession, _STATE_SETTINGS):
+    with default_settings(table.spark, _state_settings(table.spark)):
         return _start(aggregates.writeStream.outputMode("update").foreachBatch(store), progress, interval)
 
 
