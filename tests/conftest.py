@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = session_builder("topicmill-tests").master("local[4, 2]").config(map=settings).getOrCreate()

@@ -11,8 +11,9 @@ from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, table
 from topicmill import cli
 from topicmill.operators.token_classifier import TokenClassifier
-from topicmill.plans import curation, training, workbooks_to_model
+from topicmill.plans import curation, prediction, training, workbooks_to_model
 from topicmill.queries.curation import MERGE_REVIEWS_INTO_CORPUS_SQL
+from topicmill.queries.labels import LABEL_COUNTS_SQL
 from topicmill.sources.checkpoints import load_checkpoint
 from topicmill.sources.tables import read_table
 from topicmill.streaming import monitor
@@ -113,7 +114,10 @@ def test_train_then_fine_tune_then_test_and_predict(spark, run, awkward_dir, raw
 
     run("predict", f"{awkward_dir}/review_rows.parquet", tuned, tmp_path / "scored", *options, "--text-column", "title")
     titled = [(row["review_id"],) for row in table(awkward_dir, "review_rows") if row["title"] is not None]
-    assert_rows(spark.read.parquet(str(tmp_path / "scored")).select("review_id"), titled)
+    assert_rows(spark.read.parquet(str(tmp_path / "scored" / "predictions")).select("review_id"), titled)
+
+    with pytest.raises(ValueError, match="lowercase False.*lowercase True"):
+        run("predict", f"{awkward_dir}/headlines.parquet", tuned, tmp_path / "scored", *options, "--lowercase")
 
     run("stream-runs", tmp_path / "tuned" / "log", tmp_path / "monitor")
     followed = monitor.run_table(spark, str(tmp_path / "monitor")).read()
@@ -144,12 +148,48 @@ def test_restart_redoes_only_the_unfinished_stage(run, awkward_dir, raw_files, t
     assert report_in(tmp_path)["accuracy"] > 50
 
 
-def test_reloaded_token_classifier_predicts_the_same(spark, awkward_dir, tmp_path, encoder):
+def test_reloaded_token_classifier_predicts_the_same(spark, run, awkward_dir, tmp_path, encoder):
     corpus = read_table(spark, awkward_dir, "headlines")
     fitted = training.fit_token_classifier(corpus, ["row_no"], encoder.tokenizer, str(tmp_path), class_weighted=True)
     reloaded, rows = TokenClassifier.load(spark, str(tmp_path)), rows_of(fitted)
-    predictions = reloaded.classify(corpus.where("label IS NOT NULL")).select("row_no", "predicted", "prob")
+    run("predict-on-tokens", f"{awkward_dir}/headlines.parquet", tmp_path, tmp_path)
+    stored = spark.read.parquet(str(tmp_path / "predictions"))
+    predictions = stored.where("label IS NOT NULL").select("row_no", "predicted", "prob")
     assert_rows(predictions, [(row["row_no"], row["predicted"], row["prob"]) for row in rows], tolerance=0)
     assert dict(zip(reloaded.labels, reloaded.class_weights)) == {row["label"]: row["weight"] for row in rows}
     with pytest.raises(FileExistsError):
         reloaded.save(str(tmp_path))
+
+
+def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run, awkward_dir, tmp_path):
+    options = (f"{awkward_dir}/head_checkpoints.parquet", tmp_path, "--encoder", awkward_dir, "--checkpoint-id", 8)
+    for part in ("part-0.parquet", "", ""):
+        run("rescore", f"{awkward_dir}/headlines.parquet/{part}", *options)
+    expected = [(row["row_no"], 8) for row in brute_force.headlines_with_text(awkward_dir)]
+    ever_written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    for rows in (prediction.prediction_table(spark, str(tmp_path)).read(), ever_written):
+        assert_rows(rows.select("row_no", "checkpoint_id"), expected)
+
+
+def test_query_stores_its_result(spark, run, awkward_dir, tmp_path):
+    run("query", "labels.label_counts", awkward_dir, tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "label_counts")), LABEL_COUNTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [
+        ("embed {tables}/headlines.parquet {out} --encoder {tables}", "features"),
+        ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --batch-size 99", "checkpoints"),
+        ("train-on-tokens {tables}/headlines.parquet {out} --encoder {tables} --labels DIY 园艺", "regression/data"),
+        ("stream-predict {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "predictions"),
+        ("stream-topics {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "counts/*"),
+        ("stream-reviews {tables}/review_rows.parquet {out}", "corpus/*"),
+        ("stream-workbooks {raw} {out}", "ingested"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_command_writes_its_result(spark, run, awkward_dir, raw_files, tmp_path, command, result):
+    paths = {"tables": awkward_dir, "heads": f"{awkward_dir}/head_checkpoints.parquet", "raw": raw_files}
+    run(*(word.format(out=tmp_path, **paths) for word in command.split()))
+    assert not spark.read.parquet(f"{tmp_path}/{result}").isEmpty()

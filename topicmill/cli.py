@@ -2,8 +2,10 @@
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from topicmill.model import Model
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.encoder import AnyEncoder, pool_states
 from topicmill.operators.ranking import by_id
+from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans import curation, evaluation, prediction, preparation, training, workbooks_to_model
 from topicmill.plans.preparation import SplitSettings
@@ -21,7 +24,7 @@ from topicmill.session import session_builder
 from topicmill.sources import csv_files, pretrained, workbooks
 from topicmill.sources.checkpoints import load_model
 from topicmill.sources.tables import SCHEMAS
-from topicmill.storage import list_names, work_folder
+from topicmill.storage import list_names, work_folder, write_table
 from topicmill.streaming import corpus as corpus_streams
 from topicmill.streaming import monitor, predictions
 from topicmill.streaming.core import read_arrivals, wait_for
@@ -61,7 +64,7 @@ _FINE_TUNE: Options = {"--fine-tune": {"action": "store_true", "help": "train th
 _TEXT: Options = {"--text-column": {"default": "text", "help": "the column that holds the text"}}
 _STREAM: Options = {"--interval": {"help": "such as '1 minute'; without it the job catches up and ends"}}
 
-_PATHS = {
+_POSITIONALS = {
     "workbooks": "folder of .xlsx files",
     "files": "folder of corpus CSV files",
     "corpus": "corpus CSV files, or a Parquet table with row_no, label and text",
@@ -72,16 +75,18 @@ _PATHS = {
     "arrivals": "folder in which Parquet files arrive",
     "checkpoint": "a checkpoint file, or a table of heads of which the newest is used",
     "models": "model folder",
+    "name": "a function of topicmill.queries, such as labels.label_dictionary",
+    "tables": "folder of the project's Parquet tables",
     "output": "output folder",
 }
 _COMMANDS: list[tuple[Callable[[SparkSession, Args], None], Options]] = []
 
 
-def _command(paths: str, *groups: Options):
-    """Make a function a command that takes the named paths and the groups of options."""
+def _command(positionals: str, *groups: Options):
+    """Make a function a command that takes the named arguments and the groups of options."""
 
     def register(run: Callable[[SparkSession, Args], None]):
-        arguments = {name: {"help": _PATHS[name]} for name in paths.split()}
+        arguments = {name: {"help": _POSITIONALS[name]} for name in positionals.split()}
         _COMMANDS.append((run, arguments | {flag: option for group in groups for flag, option in group.items()}))
         return run
 
@@ -224,6 +229,32 @@ def predict(spark: SparkSession, args: Args) -> None:
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
+@_command("table models output", _TEXT)
+def predict_on_tokens(spark: SparkSession, args: Args) -> None:
+    """Classify every text in a table with a model from train-on-tokens."""
+    rows, classifier = spark.read.parquet(args.table), TokenClassifier.load(spark, args.models)
+    prediction.store_token_predictions(rows, args.text_column, classifier, args.output)
+
+
+@_command(
+    "table checkpoint output",
+    _ENCODER,
+    {"--checkpoint-id": {"type": int, "required": True, "help": "number that marks the rows scored with it"}},
+)
+def rescore(spark: SparkSession, args: Args) -> None:
+    """Bring the stored predictions for a table with row_no and text up to a checkpoint."""
+    table = prediction.prediction_table(spark, args.output)
+    prediction.rescore(spark.read.parquet(args.table), table, *_classifier(spark, args), args.checkpoint_id)
+
+
+@_command("name tables output")
+def query(spark: SparkSession, args: Args) -> None:
+    """Run one of the ready-made queries and store its result as a table of its name."""
+    module, name = args.name.split(".")
+    result = getattr(import_module(f"topicmill.queries.{module}"), name)(spark, args.tables)
+    write_table(result, posixpath.join(args.output, name)).show()
+
+
 @_command("arrivals checkpoint output", _ENCODER, _STREAM)
 def stream_predict(spark: SparkSession, args: Args) -> None:
     """Classify lines as they arrive."""

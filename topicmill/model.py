@@ -33,6 +33,7 @@ class Model:
 
     ``weights`` always holds the head, and after fine-tuning also the encoder's tensors.
     ``step`` numbers the last update: -1 before the first, and ``None`` if it is unknown.
+    ``encoder`` is the fingerprint of the pretrained encoder that it was trained on, if known.
     """
 
     labels: tuple[str, ...]
@@ -41,6 +42,7 @@ class Model:
     v: Tensors
     updates: int = 0
     step: int | None = -1
+    encoder: str | None = None
 
     def __post_init__(self):
         if None in self.labels or len(set(self.labels)) != len(self.labels):
@@ -83,6 +85,12 @@ class Model:
             raise ValueError(f"a head of shape {self.head.shape} does not fit {width} features and a bias")
         return self
 
+    def require_encoder(self, fingerprint: str) -> "Model":
+        """The model itself; raises ``ValueError`` if it is known to have been trained on another encoder."""
+        if self.encoder not in (None, fingerprint):
+            raise ValueError(f"the model was trained on the encoder ({self.encoder}), not on ({fingerprint})")
+        return self
+
     def extended(self, weights: Tensors) -> "Model":
         """The model with further tensors to train; those that it has already keep their state."""
         zeros = {name: np.zeros_like(tensor) for name, tensor in weights.items()}

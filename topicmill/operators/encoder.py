@@ -40,13 +40,15 @@ def pool_states(hidden_states: DataFrame, width: int) -> DataFrame:
 class Encoder:
     """A one-layer transformer whose weights are kept in tables, which makes it possible to fine-tune.
 
-    Row ``i`` of the ``embedding`` tensor belongs to ``token_ids[i]``. Raises ``ValueError``
-    if the tensors' shapes do not fit together.
+    Row ``i`` of the ``embedding`` tensor belongs to ``token_ids[i]``. The ``fingerprint`` names
+    the pretrained weights and the tokenizer's settings, so that a model is never used with others.
+    Raises ``ValueError`` if the tensors' shapes do not fit together.
     """
 
     tokenizer: Tokenizer
     token_ids: np.ndarray
     weights: attention.Tensors
+    fingerprint: str
     max_length: int = MAX_LENGTH
 
     def __post_init__(self):
@@ -89,22 +91,18 @@ class Encoder:
             for part in ("weight",) if layer["layer"] == "position" else ("weight", "bias"):
                 name = f"{layer['layer']}.{part}"
                 weights[name] = as_tensor(layer[part], f"the encoder's {name}")
-        return cls(tokenizer, tokens["token_id"].to_numpy(), weights, max_length)
+        digest = hashlib.sha256(b"".join(tensor.tobytes() for tensor in weights.values())).hexdigest()
+        fingerprint = f"weights {digest[:16]}, max_length {max_length}, lowercase {lowercase}"
+        return cls(tokenizer, tokens["token_id"].to_numpy(), weights, fingerprint, max_length)
 
     @property
     def width(self) -> int:
         """The number of features."""
         return self.weights["embedding"].shape[1]
 
-    @property
-    def fingerprint(self) -> str:
-        """Tells this encoder from others, so that a restart never continues a run that used another."""
-        digest = hashlib.sha256(b"".join(tensor.tobytes() for tensor in self.weights.values()))
-        return f"{digest.hexdigest()} {self.max_length} {self.tokenizer.lowercase}"
-
     def for_model(self, model: Model) -> "Encoder":
         """The encoder that a model expects: this one, with the model's own weights if it was fine-tuned."""
-        model.require_width(self.width)
+        model.require_width(self.width).require_encoder(self.fingerprint)
         return replace(self, weights=model.encoder_weights) if model.encoder_weights else self
 
     def inputs(self, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -156,7 +154,7 @@ class SuppliedEncoder:
 
     def for_model(self, model: Model) -> "SuppliedEncoder":
         """This encoder; raises ``ValueError`` unless the model is a head that fits it."""
-        if model.require_width(self.width).encoder_weights:
+        if model.require_width(self.width).require_encoder(self.fingerprint).encoder_weights:
             raise ValueError("a fine-tuned model brings its own encoder")
         return self
 

@@ -38,14 +38,14 @@ class Order:
         """Expressions that cut the order into ever finer buckets.
 
         Hashes spread evenly, so one digit with a few buckets per shuffle partition is enough.
-        Ids may clump anywhere, but at most 2^16 unique ones share their upper 48 bits, and at
-        most 2^24 such buckets share the upper 24.
+        Ids may clump anywhere, but at most 2^14 unique ones share their upper 50 bits, and at
+        most 2^25 such buckets share the upper 25.
         """
         if self.uniform:
             bits = (_BUCKETS_PER_PARTITION * partitions - 1).bit_length()
             return [f"shiftright({self.keys[0]}, {64 - bits})"]
         # On nullable digits each join would add its own null filter, and the plan could not share one scan.
-        return [f"shiftright(coalesce({key}, 0L), {shift})" for key in self.keys for shift in (40, 16, 0)][:-1]
+        return [f"shiftright(coalesce({key}, 0L), {shift})" for key in self.keys for shift in (39, 14, 0)][:-1]
 
 
 def by_id(*ids: str) -> Order:

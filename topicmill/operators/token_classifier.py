@@ -5,6 +5,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -28,10 +29,16 @@ PENALTY = 0.1
 _SETTINGS = "settings.json"
 
 
-def leading_tokens(rows: DataFrame, tokenizer: Tokenizer, max_length: int = MAX_LENGTH) -> DataFrame:
-    """Add ``tokens``: those that an encoder with this length limit would see."""
-    fitting = tokenizer.frame(max_length).truncate(F.col("tokens"))
-    return tokenizer.tokenize(rows).withColumn("tokens", fitting).drop("token_ids")
+class LeadingTokens(Transformer):
+    """An MLlib stage that adds ``tokens``: those of a text that an encoder with this length limit would see."""
+
+    def __init__(self, tokenizer: Tokenizer, max_length: int = MAX_LENGTH, text: str = "text"):
+        super().__init__()
+        self._tokenizer, self._frame, self._text = tokenizer, tokenizer.frame(max_length), text
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        tokenized = self._tokenizer.tokenize(dataset, self._text)
+        return tokenized.withColumn("tokens", self._frame.truncate(F.col("tokens"))).drop("token_ids")
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,7 +63,7 @@ class TokenClassifier:
         iterations: int = ITERATIONS,
         penalty: float = PENALTY,
     ) -> "TokenClassifier":
-        """Fit to examples with a ``label`` and their ``leading_tokens``, over the labels of a label dictionary."""
+        """Fit to examples with a ``label`` and their ``LeadingTokens``, over the labels of a label dictionary."""
         entries = collect_bounded(dictionary, "a model's labels", MAX_LABELS).sort_by("label_id").to_pydict()
         labels = entries["label"]
         if not labels:
@@ -71,7 +78,7 @@ class TokenClassifier:
         return cls(tokenizer, max_length, labels, class_weights, vectorizer, regression)
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Replace the ``leading_tokens`` by ``predicted`` and its ``prob``."""
+        """Replace the ``LeadingTokens`` by ``predicted`` and its ``prob``."""
         # Each further output column would make MLlib score the row once more.
         only_probability = {self.regression.rawPredictionCol: "", self.regression.predictionCol: ""}
         scored = self.regression.transform(self.vectorizer.transform(examples), only_probability)
@@ -81,9 +88,9 @@ class TokenClassifier:
             F.array_max("probs").alias("prob"),
         )
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a ``text``, with ``predicted`` and its ``prob``."""
-        return self.predict(leading_tokens(rows.where("text IS NOT NULL"), self.tokenizer, self.max_length))
+    def classify(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """The rows that have a text, with ``predicted`` and its ``prob``."""
+        return self.predict(LeadingTokens(self.tokenizer, self.max_length, text).transform(rows.dropna(subset=[text])))
 
     def save(self, folder: str) -> None:
         """Store the model with its labels, class weights and tokenizer in a folder that holds no model yet."""

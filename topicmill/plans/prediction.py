@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.model import Model
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import classify
+from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.sources.keyed_table import KeyedTable
 from topicmill.storage import write_table
 
@@ -24,6 +25,11 @@ def store_predictions(rows: DataFrame, text: str, encoder: AnyEncoder, model: Mo
     return write_table(predictions, posixpath.join(output, "predictions"))
 
 
+def store_token_predictions(rows: DataFrame, text: str, classifier: TokenClassifier, output: str) -> DataFrame:
+    """``store_predictions`` with a classifier that needs no encoder; it gives only the best label's probability."""
+    return write_table(classifier.classify(rows, text).drop(text), posixpath.join(output, "predictions"))
+
+
 def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current prediction for every ``row_no``, and the label that the checkpoint before it gave."""
     schema = "row_no bigint, checkpoint_id bigint, predicted string, prob double, previous string, changed boolean"

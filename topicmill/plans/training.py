@@ -12,7 +12,7 @@ from topicmill.model import Model
 from topicmill.operators import descent, labels, reviews, scoring
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
-from topicmill.operators.token_classifier import TokenClassifier, leading_tokens
+from topicmill.operators.token_classifier import LeadingTokens, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
@@ -93,7 +93,7 @@ def train_classifier(
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
     with _training_set(examples, None, known_labels, settings, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
-        best = run_training(data, first, settings, folder, encoder.fingerprint).best
+        best = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder).best
     used = examples.drop("position", "inputs")
     return scoring.classify(used, encoder, best) if fine_tune else scoring.predict(used, best)
 
@@ -119,7 +119,7 @@ def train_on_reviews(
         lambda: write_table(judged.where("reason IS NOT NULL"), posixpath.join(folder, "set_aside")),
     )
     with data:
-        return run_training(data, start, settings, folder, encoder.fingerprint)
+        return run_training(data, replace(start, encoder=encoder.fingerprint), settings, folder)
 
 
 def fit_token_classifier(
@@ -136,7 +136,7 @@ def fit_token_classifier(
     dictionary, examples = concurrently(
         corpus.sparkSession,
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
-        lambda: materialize(leading_tokens(split_rows(chosen, ids, splitting), tokenizer, max_length)),
+        lambda: materialize(LeadingTokens(tokenizer, max_length).transform(split_rows(chosen, ids, splitting))),
     )
     if dictionary.isEmpty():
         report("no usable rows, so no model", folder=folder)

@@ -60,22 +60,22 @@ class RunOutcome:
     log: DataFrame
 
 
-def _run_id(data: TrainingSet, start: Model, settings: TrainSettings, origin: str) -> int:
+def _run_id(data: TrainingSet, start: Model, settings: TrainSettings) -> int:
     """The same for a restart of a run, and different for other examples, settings or starting points."""
     trained_start = start.head.tobytes() if start.updates else None
-    identity = (data.fingerprint, settings, origin, start.labels, start.step, list(start.weights), trained_start)
+    identity = (data.fingerprint, settings, start.encoder, start.labels, start.step, list(start.weights), trained_start)
     return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:7])
 
 
-def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folder: str, origin: str = "") -> RunOutcome:
+def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folder: str) -> RunOutcome:
     """Train from ``start``, or from this run's last checkpoint if it was stopped before.
 
     A ``start`` that was trained before is evaluated first, and has to be beaten for anything
-    to be saved. ``origin`` describes how the examples' inputs were made.
+    to be saved.
     """
     if start.step is None:
         raise ValueError("cannot resume from a checkpoint whose name has no step")
-    run_id = _run_id(data, start, settings, origin)
+    run_id = _run_id(data, start, settings)
     checkpoints = CheckpointFolder(data.spark, posixpath.join(folder, "checkpoints"))
     finals = CheckpointFolder(data.spark, posixpath.join(folder, "final", str(run_id)))
     log = TrainingLog(data.spark, posixpath.join(folder, "log"), run_id)

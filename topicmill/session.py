@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 
 def session_builder(app_name: str = "topicmill") -> SparkSession.Builder:
-    """A builder with the settings the jobs count on; master and sizes are left to the deployment."""
+    """A builder with settings that suit the jobs; master and sizes are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "UTC",
         }
     )

@@ -30,6 +30,7 @@ _FILE_SCHEMA = pa.schema(
         "labels": pa.list_(pa.string()),
         "updates": pa.int64(),
         "step": pa.int64(),
+        "encoder": pa.string(),
         "accuracy": pa.float64(),
         "run_id": pa.int64(),
         "tensor": pa.string(),
@@ -99,7 +100,7 @@ def load_checkpoint(spark: SparkSession, path: str) -> Checkpoint:
         for part in ("weight", "m", "v")
     )
     about = rows[0]
-    model = Model(tuple(about["labels"]), weights, m, v, about["updates"], about["step"])
+    model = Model(tuple(about["labels"]), weights, m, v, about["updates"], about["step"], about["encoder"])
     return Checkpoint(about["file_name"], model, about["accuracy"], about["run_id"])
 
 
@@ -127,7 +128,8 @@ class CheckpointFolder:
     def save(self, checkpoint: Checkpoint) -> bool:
         """Store a checkpoint unless its name is taken, and say whether it was stored."""
         model = checkpoint.model
-        about = (checkpoint.name, model.labels, model.updates, model.step, checkpoint.accuracy, checkpoint.run_id)
+        state = (model.labels, model.updates, model.step, model.encoder)
+        about = (checkpoint.name, *state, checkpoint.accuracy, checkpoint.run_id)
         rows = [
             (*about, name, weight.shape, weight.ravel(), model.m[name].ravel(), model.v[name].ravel())
             for name, weight in model.weights.items()

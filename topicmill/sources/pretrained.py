@@ -76,4 +76,5 @@ def load_onnx_encoder(
 
         return run
 
-    return SuppliedEncoder(tokenizer, load_model, f"{path} {size} {max_length} {tokenizer.lowercase}", max_length)
+    settings = f"max_length {max_length}, lowercase {tokenizer.lowercase}"
+    return SuppliedEncoder(tokenizer, load_model, f"{posixpath.basename(path)} of {size} bytes, {settings}", max_length)
