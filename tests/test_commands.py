@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, table
+from tests.support.frames import corpus_of
 from topicmill import cli
 from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.plans import curation, prediction, training, workbooks_to_model
@@ -161,6 +162,12 @@ def test_reloaded_token_classifier_predicts_the_same(spark, run, awkward_dir, tm
         reloaded.save(str(tmp_path))
 
 
+def test_token_classifier_falls_back_on_the_commonest_label_without_tokens(spark, tmp_path, encoder):
+    blank = corpus_of(spark, [3, 9]).selectExpr("row_no", "label", "' ' AS text")
+    fitted = training.fit_token_classifier(blank, ["row_no"], encoder.tokenizer, str(tmp_path))
+    assert_rows(fitted.select("predicted"), [("1",)] * 12)
+
+
 def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run, awkward_dir, tmp_path):
     options = (f"{awkward_dir}/head_checkpoints.parquet", tmp_path, "--encoder", awkward_dir, "--checkpoint-id", 8)
     for part in ("part-0.parquet", "", ""):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, plan_of
 from tests.support.frames import frame
 from tests.support.odd_tables import EDGE_IDS
-from topicmill.operators import ranking, summaries
+from topicmill.operators import batching, ranking, summaries
 from topicmill.session import default_settings
 
 _random = random.Random(1)
@@ -60,6 +60,14 @@ def test_marking_agrees_with_positions_in_a_random_order(rows):
     assert_rows(ranking.mark_leading(rows, [], order, F.lit(50)), placed.collect())
 
 
+@pytest.mark.parametrize("batch_size", [1, 16, 10_000])
+@pytest.mark.parametrize("order", [ranking.by_id("id"), ranking.at_random(["id"], 1, "test")])
+def test_remainder_is_found_without_numbering_the_batches(rows, order, batch_size):
+    numbered = batching.assign_batches(rows, [], order, batch_size).where("batch_no IS NOT NULL")
+    kept = rows.where(batching.in_whole_batches(rows, order, batch_size))
+    assert_rows(kept, numbered.select(rows.columns).collect())
+
+
 @pytest.mark.parametrize(("fold", "function"), [("sum", sum), ("max", lambda values: max(values, default=None))])
 def test_running_value_carries_across_buckets(spark, fold, function):
     valued = [(name, row_id, random.Random(row_id).randrange(1_000)) for name, row_id in ROWS]

@@ -102,7 +102,7 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"])
 
 
-@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 2), (5_000, 1)])
+@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 3), (5_000, 1)])
 def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, table, starting_rows, full_copies):
     table, expected = replace(table, compact_after=3), {key: f"first {key}" for key in range(starting_rows)}
     assert not table.exists() and table.read().isEmpty()

@@ -8,7 +8,7 @@ from topicmill.operators import tasks
 
 
 def test_sum_over_many_partitions_goes_through_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(tasks, "FAN_IN", 2)
+    monkeypatch.setattr(tasks, "MAX_FAN_IN", 2)
     rows = spark.range(0, 1_000, numPartitions=11).where("id >= 200")
     total = tasks.sum_over(rows, lambda batch: np.array([batch.num_rows, pc.sum(batch["id"]).as_py()], float), 2)
     assert total.tolist() == [800, sum(range(200, 1_000))]

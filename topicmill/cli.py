@@ -24,7 +24,7 @@ from topicmill.session import session_builder
 from topicmill.sources import csv_files, pretrained, workbooks
 from topicmill.sources.checkpoints import load_model
 from topicmill.sources.tables import SCHEMAS
-from topicmill.storage import list_names, work_folder, write_table
+from topicmill.storage import work_folder, write_table
 from topicmill.streaming import corpus as corpus_streams
 from topicmill.streaming import monitor, predictions
 from topicmill.streaming.core import read_arrivals, wait_for
@@ -71,7 +71,8 @@ _POSITIONALS = {
     "states": "Parquet table with example_id, split, label and the encoder's states",
     "reviews": "Parquet table of reviews",
     "articles": "folder of the article table",
-    "table": "Parquet table with a text column",
+    "table": "corpus CSV files, or a Parquet table with a text column",
+    "texts": "Parquet table with row_no and text",
     "arrivals": "folder in which Parquet files arrive",
     "checkpoint": "a checkpoint file, or a table of heads of which the newest is used",
     "models": "model folder",
@@ -113,7 +114,7 @@ def _classifier(spark: SparkSession, args: Args) -> tuple[AnyEncoder, Model]:
 
 def _corpus(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
     """A corpus and the columns that identify its rows."""
-    if not any(name.endswith(".csv") for name in list_names(spark, path)):
+    if not csv_files.holds_csv(spark, path):
         return spark.read.parquet(path), ["row_no"]
     records = curation.load_corpus_files(csv_files.read_corpus_files(spark, path), work_folder(spark, "quarantine"))
     return csv_files.well_formed(records), csv_files.RECORD_IDS
@@ -219,32 +220,33 @@ def test(spark: SparkSession, args: Args) -> None:
 @_command("table output", _ENCODER, _TEXT)
 def embed(spark: SparkSession, args: Args) -> None:
     """Store the feature vector of every text in a table."""
-    prediction.store_features(spark.read.parquet(args.table), args.text_column, _encoder(spark, args), args.output)
+    rows, _ = _corpus(spark, args.table)
+    prediction.store_features(rows, args.text_column, _encoder(spark, args), args.output)
 
 
 @_command("table checkpoint output", _ENCODER, _TEXT)
 def predict(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table."""
-    rows = spark.read.parquet(args.table)
+    rows, _ = _corpus(spark, args.table)
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
 @_command("table models output", _TEXT)
 def predict_on_tokens(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table with a model from train-on-tokens."""
-    rows, classifier = spark.read.parquet(args.table), TokenClassifier.load(spark, args.models)
-    prediction.store_token_predictions(rows, args.text_column, classifier, args.output)
+    rows, _ = _corpus(spark, args.table)
+    prediction.store_token_predictions(rows, args.text_column, TokenClassifier.load(spark, args.models), args.output)
 
 
 @_command(
-    "table checkpoint output",
+    "texts checkpoint output",
     _ENCODER,
     {"--checkpoint-id": {"type": int, "required": True, "help": "number that marks the rows scored with it"}},
 )
 def rescore(spark: SparkSession, args: Args) -> None:
-    """Bring the stored predictions for a table with row_no and text up to a checkpoint."""
+    """Bring the stored predictions for a table up to a checkpoint."""
     table = prediction.prediction_table(spark, args.output)
-    prediction.rescore(spark.read.parquet(args.table), table, *_classifier(spark, args), args.checkpoint_id)
+    prediction.rescore(spark.read.parquet(args.texts), table, *_classifier(spark, args), args.checkpoint_id)
 
 
 @_command("name tables output")

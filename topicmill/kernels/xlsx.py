@@ -70,9 +70,9 @@ def _value(cell: Element, namespace: str, shared: list[str]) -> str:
     return value
 
 
-def _column(reference: str) -> int:
+def _column(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = 26 * number + ord(letter) - ord("A") + 1
     return number
 
@@ -84,8 +84,8 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
         number = int(row.get("r", number + 1))
         column, values = 0, {}
         for cell in row.findall(namespace + "c"):
-            reference = cell.get("r")
-            column = _column(reference) if reference else column + 1
+            address = cell.get("r")
+            column = _column(address) if address else column + 1
             values[column] = _value(cell, namespace, shared)
         yield number, values
 

@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.ranking import Order, mark_leading, with_position
+from topicmill.operators.ranking import Order, with_position
+from topicmill.session import concurrently
 
 BATCH_SIZE = 16
 
 
-def _rows_in_batches(batch_size: int) -> str:
+def _checked(batch_size: int) -> int:
     if batch_size < 1:
         raise ValueError(f"batch_size must be positive, not {batch_size}")
-    return f"group_size - group_size % {batch_size:d}"
+    return batch_size
 
 
 def assign_batches(rows: DataFrame, group: Sequence[str], order: Order, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_no``, from 0 in each group, and ``pos`` in the batch; both are null in the remainder."""
-    in_batch = f"position < {_rows_in_batches(batch_size)}"
+    in_batch = f"position < group_size - group_size % {_checked(batch_size):d}"
     return with_position(rows, group, order).select(
         *rows.columns,
         F.expr(f"if({in_batch}, position div {batch_size}, NULL) AS batch_no"),
@@ -26,10 +27,17 @@ def assign_batches(rows: DataFrame, group: Sequence[str], order: Order, batch_si
     )
 
 
-def mark_whole_batches(rows: DataFrame, group: Sequence[str], order: Order, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``in_batch``, false in the remainder. Unlike numbering the batches, this does not shuffle the rows."""
-    marked = mark_leading(rows, group, order, F.expr(_rows_in_batches(batch_size)))
-    return marked.select(*rows.columns, F.expr("leading AS in_batch"))
+def in_whole_batches(rows: DataFrame, order: Order, batch_size: int = BATCH_SIZE) -> Column:
+    """A condition that all the rows meet except their remainder.
+
+    The remainder is among the last ``batch_size`` rows, so a count and a top-k find it without a shuffle.
+    """
+    last_keys = rows.selectExpr(f"{order.key} AS key").orderBy(F.desc("key")).limit(_checked(batch_size))
+    n_rows, from_the_end = concurrently(rows.sparkSession, rows.count, last_keys.toArrow)
+    if not (remainder := n_rows % batch_size):
+        return F.lit(True)
+    first_dropped = from_the_end["key"][remainder - 1].as_py()
+    return F.expr(f"{order.key} < struct({', '.join(f'{value}L AS {name}' for name, value in first_dropped.items())})")
 
 
 def gather_batches(batched: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -34,6 +34,11 @@ class Order:
     keys: tuple[str, ...]
     uniform: bool = False
 
+    @property
+    def key(self) -> str:
+        """All keys as one SQL value that compares as the rows do."""
+        return f"struct({', '.join(f'bigint({key}) AS key{place}' for place, key in enumerate(self.keys))})"
+
     def digits(self, partitions: int) -> list[str]:
         """Expressions that cut the order into ever finer buckets.
 
@@ -120,7 +125,6 @@ def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Col
     ``quota`` may refer to the group's columns and to ``group_size``. The rows are not
     shuffled: only the bucket in which a quota runs out is sorted, to find its last key.
     """
-    key = f"struct({', '.join(f'{key} AS key{place}' for place, key in enumerate(order.keys))})"
     bucketed, digits = _with_digits(rows, order)
     bucket = [*group, *digits]
     last_buckets = (
@@ -133,10 +137,10 @@ def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Col
         join_summary(bucketed, last_buckets, bucket)
         .selectExpr("*", f"row_number() {_over(bucket, order.keys)} = _place AS _is_last")
         .where("_is_last")
-        .select(*group, F.expr(f"struct({key} AS last_key, _quota AS quota, group_size) AS _cut"))
+        .select(*group, F.expr(f"struct({order.key} AS last_key, _quota AS quota, group_size) AS _cut"))
     )
     joined = join_summary(rows, cuts, list(group)) if group else rows.withColumn("_cut", cuts.scalar())
-    leading = f"_cut.quota > 0 AND {key} <= _cut.last_key AS leading"
+    leading = f"_cut.quota > 0 AND {order.key} <= _cut.last_key AS leading"
     return joined.selectExpr("* EXCEPT (_cut)", leading, "_cut.group_size")
 
 

@@ -15,7 +15,8 @@ from topicmill.storage import size_in_bytes
 
 Measure = Callable[[pa.RecordBatch], np.ndarray]
 
-FAN_IN = 32
+MAX_FAN_IN = 256
+_FAN_IN_BYTES = 24 << 20
 _SLICE_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 192 << 10
@@ -76,12 +77,13 @@ def _add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
 def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | None = None) -> np.ndarray:
     """Add up a vector of ``size`` doubles that ``measure`` takes from every Arrow batch of the rows.
 
-    Each task contributes one vector. They are added in a tree, so that no task or caller
-    receives many more than ``FAN_IN`` of them. ``partitions`` saves looking up their number.
+    Each task contributes one vector. They are added in a tree, which is the narrower the larger
+    they are, so that neither a task nor the caller is flooded. ``partitions`` saves looking up their number.
     """
+    fan_in = max(2, min(MAX_FAN_IN, _FAN_IN_BYTES // (8 * size)))
     partitions = partitions or rows.rdd.getNumPartitions()
     totals = rows.mapInArrow(_summing(measure), _PARTIAL_SUM)
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
         totals = totals.repartition(partitions).mapInArrow(_summing(_add_totals), _PARTIAL_SUM)
     return np.zeros(size) + _add_totals(totals.toArrow())

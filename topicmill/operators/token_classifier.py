@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topicmill import storage
 from topicmill.functions.framing import MAX_LENGTH
+from topicmill.functions.text import CLS
 from topicmill.functions.vectors import argmax
 from topicmill.model import MAX_LABELS
 from topicmill.operators.scoring import known_examples, label_name
@@ -30,7 +31,10 @@ _SETTINGS = "settings.json"
 
 
 class LeadingTokens(Transformer):
-    """An MLlib stage that adds ``tokens``: those of a text that an encoder with this length limit would see."""
+    """An MLlib stage that adds ``tokens``: those of a text that an encoder with this length limit would see.
+
+    They follow the start token, so that there is a feature even if all texts are blank.
+    """
 
     def __init__(self, tokenizer: Tokenizer, max_length: int = MAX_LENGTH, text: str = "text"):
         super().__init__()
@@ -38,7 +42,8 @@ class LeadingTokens(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         tokenized = self._tokenizer.tokenize(dataset, self._text)
-        return tokenized.withColumn("tokens", self._frame.truncate(F.col("tokens"))).drop("token_ids")
+        leading = F.array_prepend(self._frame.truncate(F.col("tokens")), CLS)
+        return tokenized.withColumn("tokens", leading).drop("token_ids")
 
 
 @dataclass(frozen=True, eq=False)

@@ -19,7 +19,7 @@ from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.ranking import Order, with_position
 from topicmill.operators.scoring import label_id
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.tasks import FAN_IN, Measure, sum_over
+from topicmill.operators.tasks import Measure, sum_over
 from topicmill.storage import scratch_folder
 
 # The numbers under which the examples outside the training batches are stored.
@@ -183,4 +183,4 @@ class TrainingSet:
     def _select(self, condition: str, rows: int) -> tuple[DataFrame, int]:
         tasks = max(1, math.ceil(rows / self._rows_per_task))
         blocks = self._blocks.where(condition).select("block").coalesce(tasks)
-        return blocks, tasks if tasks <= FAN_IN else blocks.rdd.getNumPartitions()
+        return blocks, 1 if tasks == 1 else blocks.rdd.getNumPartitions()

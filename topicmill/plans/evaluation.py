@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topicmill.model import Model
 from topicmill.operators import labels, metrics, sampling
-from topicmill.operators.batching import BATCH_SIZE, mark_whole_batches
+from topicmill.operators.batching import BATCH_SIZE, in_whole_batches
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import classify
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
@@ -45,9 +45,9 @@ def evaluate_checkpoint(
     """
     encoder = encoder.for_model(model)
     split = split_rows(choose_rows(corpus, splitting), ids, splitting)
-    marked = mark_whole_batches(split, ["split"], splitting.shuffled(ids), batch_size).selectExpr(
-        "* EXCEPT (in_batch)", "in_batch AND split = 'test' AS scored"
-    )
+    held_out = F.col("split") == "test"
+    in_batch = in_whole_batches(split.where(held_out), splitting.shuffled(ids), batch_size)
+    marked = split.withColumn("scored", held_out & in_batch)
     predictions = classify(marked.where("scored"), encoder, model)
     scored = materialize(predictions.select(*marked.columns, "predicted", "prob", F.expr("predicted = label AS hit")))
     write_bad_cases(scored, output, batch_size)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators import metrics, reviews, scoring
-from topicmill.operators.batching import BATCH_SIZE, mark_whole_batches
+from topicmill.operators.batching import BATCH_SIZE, in_whole_batches
 from topicmill.plans import evaluation
 from topicmill.queries.history import STEP_OF_PATH_SQL
 from topicmill.queries.inputs import (
@@ -18,7 +18,7 @@ from topicmill.queries.inputs import (
 from topicmill.queries.scoring import ALL_SCORES_SQL, IS_NEWEST_SQL, NEWEST_SCORES_SQL
 from topicmill.sources.checkpoints import read_heads
 from topicmill.sources.tables import read_table
-from topicmill.storage import materialize, work_folder
+from topicmill.storage import work_folder
 
 BAD_CASES_PER_LABEL = 20
 
@@ -32,8 +32,8 @@ def _labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _whole_test_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    held_out = materialize(_labelled_examples(spark, data_dir).where("split = 'test'"))
-    return mark_whole_batches(held_out, ["split"], EXAMPLE_ORDER).where("in_batch")
+    held_out = _labelled_examples(spark, data_dir).where("split = 'test'")
+    return held_out.where(in_whole_batches(held_out, EXAMPLE_ORDER))
 
 
 def periodic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ class KeyedTable:
         version = last + 1 if version is None else version
         if version <= last:
             return
-        self._write(rows, version, _CHANGES)
+        self._write(rows, version, _CHANGES if last >= 0 else _FULL)
         full, changes = self._current_writes()
         if len(changes) < self.compact_after:
             return
