@@ -21,7 +21,7 @@ from topicmill.plans.preparation import SplitSettings
 from topicmill.plans.reporting import logger
 from topicmill.plans.training_run import TrainSettings
 from topicmill.session import session_builder
-from topicmill.sources import csv_files, pretrained, workbooks
+from topicmill.sources import corpus_files, pretrained, workbooks
 from topicmill.sources.checkpoints import load_model
 from topicmill.sources.tables import SCHEMAS
 from topicmill.storage import work_folder, write_table
@@ -114,10 +114,10 @@ def _classifier(spark: SparkSession, args: Args) -> tuple[AnyEncoder, Model]:
 
 def _corpus(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
     """A corpus and the columns that identify its rows."""
-    if not csv_files.holds_csv(spark, path):
+    if not corpus_files.holds_csv(spark, path):
         return spark.read.parquet(path), ["row_no"]
-    records = curation.load_corpus_files(csv_files.read_corpus_files(spark, path), work_folder(spark, "quarantine"))
-    return csv_files.well_formed(records), csv_files.RECORD_IDS
+    records = curation.load_corpus_files(corpus_files.read_folder(spark, path), work_folder(spark, "quarantine"))
+    return corpus_files.well_formed(records), corpus_files.RECORD_IDS
 
 
 @_command("workbooks output", {"--sheet": {"default": workbooks.REVIEW_SHEET, "help": "name of the review sheet"}})
@@ -150,7 +150,7 @@ def merge_reviews(spark: SparkSession, args: Args) -> None:
 @_command("files output", _SPLIT, _BATCHES)
 def prepare(spark: SparkSession, args: Args) -> None:
     """Turn corpus CSV files into a label dictionary and shuffled train and test batches."""
-    files = csv_files.read_corpus_files(spark, args.files)
+    files = corpus_files.read_folder(spark, args.files)
     preparation.prepare_training_set(files, args.output, _settings(SplitSettings, args), args.batch_size)
 
 

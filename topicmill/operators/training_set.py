@@ -1,8 +1,8 @@
 """Examples laid out for many passes, so that each update reads its own batch and nothing else.
 
 The examples are put in order once, packed into Arrow blocks and written to shared storage,
-one folder per run of batches. Blocks reach Python without conversion row by row, and
-whatever a lost executor had cached is simply read again.
+one folder per run of batches. Blocks reach Python without conversion row by row. They are
+cached as far as memory goes; the rest, and whatever a lost executor held, is simply read again.
 """
 
 import math
@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,7 +178,7 @@ class TrainingSet:
             folder = batch_no // self._batches_per_folder
             return self._select(f"folder = {folder} AND batch_no = {batch_no}", self.batch_size)
         blocks, tasks = self._select(f"folder = {batch_no}", self.test_rows if batch_no == TEST else self.batch_size)
-        self._cached[batch_no] = blocks.persist(), tasks
+        self._cached[batch_no] = blocks.persist(StorageLevel.MEMORY_ONLY), tasks
         return self._cached[batch_no]
 
     def _select(self, condition: str, rows: int) -> tuple[DataFrame, int]:

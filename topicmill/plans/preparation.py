@@ -16,7 +16,7 @@ from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans.curation import load_corpus_files
 from topicmill.plans.reporting import counting, largest_labels, report, save_report
 from topicmill.session import concurrently
-from topicmill.sources.csv_files import RECORD_IDS, well_formed
+from topicmill.sources.corpus_files import RECORD_IDS, well_formed
 from topicmill.storage import materialize, write_table
 
 

@@ -32,7 +32,8 @@ class TrainSettings:
 
     Every update is a Spark job. On a large corpus set ``batches_per_epoch``, which overrides
     ``batch_size``, and a rate to match; the defaults suit small batches. ``evaluate_every``
-    counts steps, and ``None`` turns evaluation during the run off.
+    counts steps, and ``None`` turns evaluation during the run off. The mean loss of every
+    ``loss_window`` batches of an epoch is logged as ``window_loss``.
     """
 
     model_name: str = "topics"
@@ -84,8 +85,10 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
     final_name = f"{settings.model_name}_step_{last_step}.pt"
 
     best, best_accuracy = start, None
+    recent_losses = deque(maxlen=settings.loss_window)
     if stored := checkpoints.latest_of_run(run_id):
         best, best_accuracy = stored.model, stored.accuracy
+        recent_losses.extend(log.losses_up_to(best.step, settings.loss_window))
         report("continuing", checkpoint=stored.name)
     elif start.step >= 0:
         (best_accuracy,) = descent.held_out_accuracies(data, [start])
@@ -93,20 +96,20 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
         report("starting point", step=start.step, accuracy=best_accuracy)
     model = finals.load(final_name).model if finals.names() else best
 
-    recent_losses = deque(maxlen=settings.loss_window)
     for step in range(model.step + 1, last_step + 1):
         epoch, batch_no = divmod(step - start.step - 1, data.batches)
         ((model, loss),) = descent.update(data, batch_no, [model], [rule])
-        if loss is not None:
-            recent_losses.append(loss)
-        if (batch_no + 1) % settings.loss_window == 0 and len(recent_losses) == settings.loss_window:
-            report("training", epoch=epoch, batches_done=batch_no + 1, mean_loss=fmean(recent_losses))
+        figures = {"epoch": epoch, "batch_no": batch_no, "loss": loss}
+        recent_losses.append(loss)
+        if loss is not None and (batch_no + 1) % settings.loss_window == 0:
+            figures["window_loss"] = fmean(recent_losses)
+            report("training", **figures)
 
         evaluated = settings.evaluates(step, last_step)
         (accuracy,) = descent.held_out_accuracies(data, [model]) if evaluated else (None,)
         improved = accuracy is not None and (best_accuracy is None or accuracy > best_accuracy)
         # The log goes first, so that it is complete up to any checkpoint that a restart may find.
-        log.add(step, evaluated, improved, epoch=epoch, batch_no=batch_no, loss=loss, accuracy=accuracy)
+        log.add(step, evaluated, improved, accuracy=accuracy, **figures)
         if evaluated:
             report("evaluation", step=step, accuracy=accuracy, improved=improved)
         if improved:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.operators import reviews
 from topicmill.plans import curation
 from topicmill.queries.inputs import RESOLVED_REVIEWS_SQL
-from topicmill.sources import csv_files, workbooks
+from topicmill.sources import corpus_files, csv_files, workbooks
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
 
@@ -83,7 +83,7 @@ def corpus_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus, the CSV files and the resolved reviews, as read back from one export."""
     pieces = {
         "headlines": read_table(spark, data_dir, "headlines"),
-        "files": csv_files.well_formed(csv_files.parse_corpus_files(read_table(spark, data_dir, "corpus_files"))),
+        "files": corpus_files.well_formed(corpus_files.parse(read_table(spark, data_dir, "corpus_files"))),
         "reviews": label_correction(spark, data_dir),
     }
     return curation.export_corpus(pieces, work_folder(spark, "corpus"))

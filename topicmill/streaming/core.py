@@ -79,6 +79,8 @@ def keep_current(
     """Upsert the groups that each micro-batch changes in a streaming aggregation into a table."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id + 1):
+            raise ValueError(f"the table {table.path} is ahead of the stream's progress in {progress}")
         if table.holds(batch_id):
             # A replayed batch still has to run for its state to be committed.
             changed.write.format("noop").mode("append").save()
