@@ -4,6 +4,8 @@ A block has ``label_id``, negative for a label that the model lacks, and ``input
 vectors, or embedding rows if the weights include an encoder.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -54,10 +56,10 @@ def gradient_sums(weights: Tensors, class_weights: np.ndarray, block: pa.RecordB
     return np.concatenate([[row_weights.sum(), row_weights @ losses], *(gradient[name].ravel() for name in weights)])
 
 
-def loss_sum(weights: Tensors, block: pa.RecordBatch) -> np.ndarray:
-    """The block's total cross-entropy."""
-    scores = logits(weights[HEAD], _features(weights, block)[0])
-    return _losses_and_slope(scores, block["label_id"].to_numpy())[0].sum(keepdims=True)
+def loss_sums(weights: Tensors, block: pa.RecordBatch, scales: Sequence[float] = (1.0,)) -> np.ndarray:
+    """The block's total cross-entropy with the head multiplied by each of the scales."""
+    scores, targets = logits(weights[HEAD], _features(weights, block)[0]), block["label_id"].to_numpy()
+    return np.array([_losses_and_slope(scale * scores, targets)[0].sum() for scale in scales])
 
 
 def hit_count(weights: Tensors, block: pa.RecordBatch) -> np.ndarray:

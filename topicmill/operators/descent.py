@@ -21,6 +21,8 @@ from topicmill.operators.training_set import TEST, TrainingSet
 LEARNING_RATE = 0.00002
 EPOCHS = 10
 
+_START_SCALES = 2 ** -np.arange(0, 4.5, 0.5)
+
 
 @dataclass(frozen=True)
 class UpdateRule:
@@ -84,7 +86,7 @@ def train_losses(data: TrainingSet, models: Sequence[Model]) -> list[float | Non
     """Each model's unweighted mean cross-entropy over all train examples; ``None`` without any."""
     if not data.train_rows:
         return [None] * len(models)
-    return (data.train_total(_for_models(objective.loss_sum, models), len(models)) / data.train_rows).tolist()
+    return (data.train_total(_for_models(objective.loss_sums, models), len(models)) / data.train_rows).tolist()
 
 
 def sweep(data: TrainingSet, start: Model, rules: Sequence[UpdateRule], epochs: int = EPOCHS) -> list[Model]:
@@ -115,13 +117,16 @@ def _discriminant(per_label: np.ndarray, products: np.ndarray) -> np.ndarray:
 def discriminant_start(data: TrainingSet, width: int, encoder_weights: Tensors | None = None) -> Model:
     """An untrained model whose head is the linear discriminant of the train examples.
 
-    The labels' means and their shared covariance take one pass and land near the optimum,
-    which saves most of the updates that a start from zero needs. ``encoder_weights`` become
-    part of the model and are trained with it.
+    One pass gives the labels' means and their shared covariance. That head tends to be too sure
+    of itself, so a second pass picks the scale with the least loss. This lands near the optimum
+    and saves most of the updates that a start from zero needs. ``encoder_weights`` become part
+    of the model and are trained with it.
     """
     weights = Model.zeros(data.labels, width).weights | (encoder_weights or {})
     if data.train_rows:
         classes = len(data.labels)
         moments = data.train_total(partial(objective.feature_moments, weights), (classes + width + 1) * (width + 1))
         weights[objective.HEAD] = _discriminant(*np.split(moments.reshape(-1, width + 1), [classes]))
+        losses = data.train_total(partial(objective.loss_sums, weights, scales=_START_SCALES), len(_START_SCALES))
+        weights[objective.HEAD] *= _START_SCALES[losses.argmin()]
     return Model.untrained(data.labels, weights)
