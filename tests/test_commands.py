@@ -13,6 +13,7 @@ from tests.support.frames import corpus_of
 from topicmill import cli
 from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.plans import curation, prediction, training, workbooks_to_model
+from topicmill.plans.reporting import counting
 from topicmill.queries.curation import MERGE_REVIEWS_INTO_CORPUS_SQL
 from topicmill.queries.labels import LABEL_COUNTS_SQL
 from topicmill.sources.checkpoints import load_checkpoint
@@ -168,6 +169,13 @@ def test_token_classifier_falls_back_on_the_commonest_label_without_tokens(spark
     assert_rows(fitted.select("predicted"), [("1",)] * 12)
 
 
+def test_token_classifier_scores_in_a_session_that_has_had_an_observation(spark, tmp_path, encoder):
+    observed, counts = counting(spark.range(3), rows="true")
+    assert len(observed.collect()) == counts.get["rows"]
+    fitted = training.fit_token_classifier(corpus_of(spark, [3, 9]), ["row_no"], encoder.tokenizer, str(tmp_path))
+    assert_rows(fitted.select("predicted"), [("1",)] * 12)
+
+
 def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run, awkward_dir, tmp_path):
     options = (f"{awkward_dir}/head_checkpoints.parquet", tmp_path, "--encoder", awkward_dir, "--checkpoint-id", 8)
     for part in ("part-0.parquet", "", ""):

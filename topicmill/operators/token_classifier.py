@@ -63,12 +63,17 @@ class TokenClassifier:
         examples: DataFrame,
         dictionary: DataFrame,
         tokenizer: Tokenizer,
+        folder: str,
         max_length: int = MAX_LENGTH,
         class_weighted: bool = False,
         iterations: int = ITERATIONS,
         penalty: float = PENALTY,
     ) -> "TokenClassifier":
-        """Fit to examples with a ``label`` and their ``LeadingTokens``, over the labels of a label dictionary."""
+        """Fit to examples with a ``label`` and their ``LeadingTokens``, over the labels of a label dictionary.
+
+        The model is saved in ``folder`` and returned as loaded from there. The training summary of a freshly
+        fitted two-label model holds the session, which cannot be sent to tasks once it has had an ``Observation``.
+        """
         entries = collect_bounded(dictionary, "a model's labels", MAX_LABELS).sort_by("label_id").to_pydict()
         labels = entries["label"]
         if not labels:
@@ -80,7 +85,8 @@ class TokenClassifier:
         regression = LogisticRegression(
             family="multinomial", labelCol="label_id", weightCol="weight", maxIter=iterations, regParam=penalty
         ).fit(vectorizer.transform(weighted))
-        return cls(tokenizer, max_length, labels, class_weights, vectorizer, regression)
+        cls(tokenizer, max_length, labels, class_weights, vectorizer, regression).save(folder)
+        return cls.load(examples.sparkSession, folder)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace the ``LeadingTokens`` by ``predicted`` and its ``prob``."""

@@ -143,6 +143,5 @@ def fit_token_classifier(
         no_rows = examples.selectExpr("* EXCEPT (tokens)", "string(NULL) AS predicted", "double(NULL) AS prob")
         return labels.encode_labels(no_rows, dictionary)
     train = examples.where("split = 'train'")
-    classifier = TokenClassifier.fit(train, dictionary, tokenizer, max_length, class_weighted)
-    classifier.save(folder)
+    classifier = TokenClassifier.fit(train, dictionary, tokenizer, folder, max_length, class_weighted)
     return labels.encode_labels(classifier.predict(examples), dictionary)
