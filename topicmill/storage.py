@@ -77,6 +77,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, so that it means the same on every machine."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().toASCIIString()
+
+
 def relative_name(spark: SparkSession, folder: str, uri: Column) -> Column:
     """What follows the folder in the URI of a file below it; the file's name if ``folder`` is that file."""
     files, located = _locate(spark, folder)
