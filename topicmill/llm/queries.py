@@ -6,16 +6,17 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontamination, packing, simhash
+from topicmill.llm import decontamination, language, packing, repeats, search, secrets, simhash
 from topicmill.llm.token_store import write_token_store
 from topicmill.llm.tokens import SharedTokenizer
 from topicmill.storage import scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
+QUERY_SPACING, NEIGHBOURS = 50, 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,21 @@ def named_tokenizer(spark: SparkSession, file_name: str, folder: str | None = No
     return SharedTokenizer.load(spark, posixpath.join(folder or os.environ["TOKENIZER_DIR"], file_name))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, from a model that has not seen the third of them that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.LanguageModel.fit(docs.where("NOT held_out"))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    vector = search.quantize(F.col("embedding"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    return search.top_k(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS)
+
+
 def packing_report(docs: DataFrame) -> DataFrame:
     """Every piece of the documents with its place in a sequence of 2,048 tokens and the CRC-32 of its ids."""
     pieces = packing.cut_pieces(docs, named_tokenizer(docs.sparkSession, PACKING_TOKENIZER), PACKING_END_ID)
@@ -39,6 +55,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's start, size and CRC-32, read back through the index of a newly written token store."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), named_tokenizer(spark, STORE_TOKENIZER)
@@ -52,6 +80,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that the fixed patterns find, and a list of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secret_spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    patterned = secrets.ASSIGN, secrets.ACCESS, secrets.HEX
+    return secrets.find_secrets(docs, secrets.SecretModel.fit(secrets.bootstrap_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterned),
+        F.sha2(listed(of_kinds(*patterned)), 256).alias("base_sha256"),
+        listed(F.col("secret_spans")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a benchmark passage, and a digest of the items concerned."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
