@@ -68,9 +68,9 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 def _works_word_by_word(definition: dict) -> bool:
     steps = []
-    for kind in ("normalizer", "pre_tokenizer"):
+    for kind, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if step := definition.get(kind):
-            steps += step.get(f"{kind}s", [step])
+            steps += step.get(members, [step])
     known = all(step in _WORDWISE_STEPS + _WORD_SPLITTERS for step in steps)
     literal = not any(token["normalized"] for token in definition["added_tokens"])
     return known and literal and any(step in _WORD_SPLITTERS for step in steps)
