@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "x",
     "1234 5678",
     "two words",
-    "İstanbul ΣΟΦΟΣ straße é 🚲 漢字  x 　 y\x85",
+    "İstanbul ΣΟΦΟΣ straße e\u0301 🚲 漢字\u00a0 x\u2003\u3000 y\x85",
     "nul\x00byte and \x1f unit",
     "it's  they'll 'quoted' ''s <|endoftext|> end. ",
 ]
