@@ -1,19 +1,40 @@
 """Size checks for tables that are small in practice but not by construction, such as one row per label."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from topicmill.storage import materialize
 
 MAX_SUMMARY_ROWS = 100_000
 MAX_SUMMARY_BYTES = 16 << 20
 
+_VALUE_BYTES = 8
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0).cast("long"))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.zeroifnull(F.array_size(value).cast("long") * _VALUE_BYTES)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, F.lit(0).cast("long"), lambda size, one: size + _bytes(one, kind.elementType))
+        return F.zeroifnull(total)
+    return F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else F.lit(_VALUE_BYTES)
+
 
 def collect_if_small(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
-    """All rows if they are within both bounds, otherwise ``None``; at most one row too many is fetched."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= max_bytes else None
+    """All rows if they are within both bounds, otherwise ``None``.
+
+    A task measures at most one row too many, and sends none unless all fit.
+    """
+    size = F.sum(_bytes(F.col("row"), rows.schema)).over(Window.partitionBy())
+    fits = F.expr(f"count(*) OVER () <= {max_rows:d}") & (size <= max_bytes)
+    measured = rows.limit(max_rows + 1).selectExpr("struct(*) AS row").withColumn("fits", fits)
+    table = measured.where("fits").select("row.*").toArrow()
+    return table if table.num_rows or rows.isEmpty() else None
 
 
 def collect_bounded(rows: DataFrame, what: str, max_rows: int, max_bytes: int = MAX_SUMMARY_BYTES) -> pa.Table:
