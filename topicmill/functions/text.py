@@ -36,8 +36,9 @@ def _may_hold(text: Column, tokens: Sequence[str]) -> Column:
 
 
 def _cut_around(text: Column, tokens: Sequence[str]) -> Column:
-    any_token = "|".join(map(re.escape, tokens))
-    return F.split(text, f"(?={any_token})|(?<={any_token})")
+    """Where tokens overlap, the leftmost and then the longest wins."""
+    any_token = "|".join(map(re.escape, sorted(tokens, key=len, reverse=True)))
+    return F.regexp_extract_all(text, F.lit(f"(?s){any_token}|(?:(?!{any_token}).)++"), 0)
 
 
 def _lower_code_points(text: Column) -> Column:

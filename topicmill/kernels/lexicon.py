@@ -86,11 +86,10 @@ class Lexicon(NamedTuple):
             shorter[length == depth] = np.where(np.isfinite(score[parent]), parent, shorter[parent])
         return cls(pd.Index(edges), length, score, token_id, shorter)
 
-    def cut(self, texts: Texts, whole: np.ndarray, spell_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    def cut(self, texts: Texts, spell_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Where every part starts, and its token id or ``NO_ID``.
 
-        Texts flagged in ``whole`` are words and stay in one part. With ``spell_out``
-        a word that has no token id is replaced by its characters.
+        With ``spell_out`` a word that has no token id is replaced by its characters.
         """
         character = self.edges.get_indexer(texts.points)
         longest = self._longest_words(texts, character)
@@ -99,8 +98,6 @@ class Lexicon(NamedTuple):
         ends = after[np.maximum.accumulate(after - 1 + self.length[longest]) == after]
         starts = np.append(0, ends)[:-1]
         chosen = self._best_words(longest, starts, ends)
-        kept_whole = texts.bounds[:-1][whole]
-        chosen[kept_whole] = longest[kept_whole]
 
         is_start = np.zeros(len(chosen), bool)
         while len(starts):

@@ -36,6 +36,11 @@ def pool_states(hidden_states: DataFrame, width: int) -> DataFrame:
     return sound.withColumn("features", first.cast("array<double>")).drop("states")
 
 
+def _fingerprint(origin: str, tokens: pa.Table, tokenizer: Tokenizer, max_length: int) -> str:
+    vocabulary = hashlib.sha256(repr([tokens["token"].to_pylist(), tokenizer.added_tokens]).encode()).hexdigest()
+    return f"{origin}, vocabulary {vocabulary[:16]}, max_length {max_length}, lowercase {tokenizer.lowercase}"
+
+
 @dataclass(frozen=True, eq=False)
 class Encoder:
     """A one-layer transformer whose weights are kept in tables, which makes it possible to fine-tune.
@@ -67,6 +72,8 @@ class Encoder:
                 raise ValueError(f"the encoder's {name} has shape {found.get(name)}, not {expected.get(name)}")
         if width % attention.HEADS:
             raise ValueError(f"{attention.HEADS} attention heads cannot share a width of {width}")
+        if not np.isin([*self.tokenizer.added_tokens.values()], self.token_ids).all():
+            raise ValueError("the encoder has no embedding for some of the tokenizer's added tokens")
 
     @classmethod
     def load(
@@ -74,14 +81,14 @@ class Encoder:
         vocabulary: DataFrame,
         segment_words: DataFrame,
         layers: DataFrame,
-        lowercase: bool = False,
         max_length: int = MAX_LENGTH,
+        **tokenizer_settings,
     ) -> "Encoder":
         """Load a ``vocabulary`` with an ``embedding`` per token, and ``layers`` with ``weight`` and ``bias``."""
-        embedded = vocabulary.select("token_id", "embedding")
+        embedded = vocabulary.select("token_id", "token", "embedding")
         tokenizer, tokens, stored = concurrently(
             vocabulary.sparkSession,
-            lambda: Tokenizer(vocabulary, segment_words, lowercase),
+            lambda: Tokenizer(vocabulary, segment_words, **tokenizer_settings),
             lambda: collect_bounded(embedded, "the embeddings", MAX_TOKENS, MAX_WEIGHT_BYTES).sort_by("token_id"),
             lambda: collect_bounded(layers, "the encoder's layers", MAX_LAYERS, MAX_WEIGHT_BYTES).sort_by("layer"),
         )
@@ -92,9 +99,18 @@ class Encoder:
                 name = f"{layer['layer']}.{part}"
                 weights[name] = as_tensor(layer[part], f"the encoder's {name}")
         digest = hashlib.sha256(b"".join(tensor.tobytes() for tensor in weights.values())).hexdigest()
-        fingerprint = f"weights {digest[:16]}, max_length {max_length}, lowercase {lowercase}"
+        fingerprint = _fingerprint(f"weights {digest[:16]}", tokens, tokenizer, max_length)
         return cls(tokenizer, tokens["token_id"].to_numpy(), weights, fingerprint, max_length)
 
+    @classmethod
+    def of_tuned(cls, tokenizer: Tokenizer, model: Model, max_length: int = MAX_LENGTH) -> "Encoder":
+        """The encoder that a fine-tuned model holds; raises ``ValueError`` if it does not fit the tokenizer."""
+        tokens = collect_bounded(tokenizer.vocabulary, "the tokens", MAX_TOKENS, MAX_WEIGHT_BYTES).sort_by("token_id")
+        origin = (model.encoder or "unknown weights").partition(",")[0]
+        fingerprint = _fingerprint(origin, tokens, tokenizer, max_length)
+        encoder = cls(tokenizer, tokens["token_id"].to_numpy(), model.encoder_weights, fingerprint, max_length)
+        return encoder.for_model(model)
+
     @property
     def width(self) -> int:
         """The number of features."""
@@ -123,13 +139,17 @@ class Encoder:
 
     def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``features``, in double precision; null for a null text."""
+        return self.encode(self.inputs(rows, text))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the rows' ``inputs`` by their ``features``."""
         weights = rows.sparkSession.sparkContext.broadcast(self.weights)
 
         def encode(inputs: pa.Array) -> pa.Array:
             return from_matrix(attention.encode(weights.value, list_values(inputs), list_sizes(inputs))[0])
 
         to_features = batch_udf(encode, pa.list_(pa.float64()))
-        return self.inputs(rows, text).withColumn("features", to_features("inputs")).drop("inputs")
+        return rows.withColumn("features", to_features("inputs")).drop("inputs")
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,15 +1,19 @@
 """Word-level tokenization of a text column, with single characters for words outside the vocabulary.
 
-Spark lower-cases the texts and splits them at the special tokens. Only the search for the
+Spark lower-cases the texts and splits them at the special and added tokens. Only the search for the
 most probable cut, which no built-in function expresses, runs in NumPy.
 """
 
 import math
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,53 +32,39 @@ _IDS = pa.list_(pa.int64())
 _PARTS_AND_IDS = pa.struct({"parts": pa.list_(pa.string()), "ids": _IDS})
 
 
-class _BroadcastDictionary:
-    """A dictionary of checked size, of which every executor gets a copy."""
+def _build_lexicon(entries: pa.Table) -> Lexicon:
+    log_total = math.log(pc.sum(entries["freq"]).as_py() or entries.num_rows or 1)
+    return Lexicon.build(entries.to_struct_array().combine_chunks(), log_total)
 
-    def __init__(self, entries: pa.Table, context):
-        special = entries.filter(pc.field("word").isin(SPECIAL_TOKENS) & pc.field("token_id").is_valid())
-        self.special_ids = {entry["word"]: entry["token_id"] for entry in special.sort_by("token_id").to_pylist()}
-        log_total = math.log(pc.sum(entries["freq"]).as_py() or entries.num_rows or 1)
-        self._lexicon = context.broadcast(tuple(Lexicon.build(entries.to_struct_array().combine_chunks(), log_total)))
 
-    def attach(self, rows: DataFrame, pieces: Column) -> tuple[DataFrame, Callable]:
-        """The rows with a column ``_input``, and a function from that column to its pieces and their lexicon."""
-        lexicon = self._lexicon
-        return spread(rows).withColumn("_input", pieces), lambda inputs: (inputs, Lexicon(*lexicon.value))
-
-
-class _JoinedDictionary:
-    """A dictionary of any size: a join on substrings brings every row the entries that occur in its text."""
-
-    def __init__(self, entries: DataFrame):
-        special = (F.max(F.when(F.col("word") == token, F.col("token_id"))) for token in SPECIAL_TOKENS)
-        total, count, self._longest, *ids = entries.agg(
-            F.sum("freq"), F.count("*"), F.max(F.length("word")), *special
-        ).first()
-        self.special_ids = {token: found for token, found in zip(SPECIAL_TOKENS, ids) if found is not None}
-        self._log_total = math.log(total or count)
-        self._entries = entries
-
-    def attach(self, rows: DataFrame, pieces: Column) -> tuple[DataFrame, Callable]:
-        """The rows with a column ``_input``, and a function from that column to its pieces and their lexicon."""
-        if rows.isStreaming:
-            raise ValueError("a dictionary that is too large to broadcast needs batches; tokenize in foreachBatch")
-        keyed = materialize(spread(rows).withColumns({"_pieces": pieces, "_row": F.monotonically_increasing_id()}))
-        found = (
-            keyed.selectExpr("_row", "explode(transform(_pieces, piece -> split(piece, ''))) AS points")
-            .selectExpr("*", "explode(sequence(1, size(points))) AS start")
-            .selectExpr("*", f"explode(sequence(1, least({self._longest}, size(points) - start + 1))) AS size")
-            .selectExpr("_row", "array_join(slice(points, start, size), '') AS word")
-            .join(self._entries, "word")
-            .groupBy("_row")
-            .agg(F.expr("collect_set(struct(word, freq, token_id)) AS _entries"))
-        )
-        inputs = F.expr("if(_pieces IS NULL, NULL, struct(_pieces, _entries)) AS _input")
-        log_total = self._log_total
-        return (
-            keyed.join(found, "_row", "left").select(*rows.columns, inputs),
-            lambda inputs: (inputs.field("_pieces"), Lexicon.build(inputs.field("_entries").flatten(), log_total)),
-        )
+def _ship_lexicon(entries: DataFrame, max_broadcast_entries: int) -> tuple[Callable[[], Lexicon], pa.Table]:
+    """A function that gives a task the lexicon, and the entries of the special tokens.
+
+    A dictionary of checked size is broadcast. A larger one is stored as files, which each worker loads once.
+    """
+    context = entries.sparkSession.sparkContext
+    local = collect_if_small(entries, max_broadcast_entries, MAX_BROADCAST_BYTES)
+    if local is not None:
+        shared = context.broadcast(tuple(_build_lexicon(local)))
+        return lambda: Lexicon(*shared.value), local.filter(pc.field("word").isin(SPECIAL_TOKENS))
+
+    stored, loaded = materialize(entries), context.broadcast([])
+    names = [posixpath.basename(file) for file in stored.inputFiles()]
+    for file in stored.inputFiles():
+        context.addFile(file)
+
+    def load_once() -> Lexicon:
+        if not loaded.value:
+            loaded.value.extend(_build_lexicon(pq.read_table([SparkFiles.get(name) for name in names])))
+        return Lexicon(*loaded.value)
+
+    return load_once, stored.where(F.col("word").isin(*SPECIAL_TOKENS)).toArrow()
+
+
+def _checked_tokens(added_tokens: Mapping[str, int]) -> dict[str, int]:
+    if unfit := [token for token in added_tokens if token in ("", *SPECIAL_TOKENS) or token != token.rstrip()]:
+        raise ValueError(f"an added token can neither be empty or special nor end in white space: {unfit}")
+    return dict(added_tokens)
 
 
 class Tokenizer:
@@ -83,6 +73,9 @@ class Tokenizer:
     The dictionary is ``segment_words`` (``word``, ``freq``) extended by the ``vocabulary``
     (``token``, ``token_id``). A token listed twice has its greatest id. Raises ``ValueError``
     if the vocabulary lacks a special token.
+
+    ``added_tokens`` have ids of their own and are no dictionary words. Like the special tokens they stay
+    whole wherever they occur, but they are looked for after lower-casing.
     """
 
     def __init__(
@@ -90,23 +83,33 @@ class Tokenizer:
         vocabulary: DataFrame,
         segment_words: DataFrame,
         lowercase: bool = False,
+        added_tokens: Mapping[str, int] | None = None,
         max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ):
         self.vocabulary = vocabulary.selectExpr("token", "bigint(token_id) AS token_id")
         self.segment_words = segment_words.selectExpr("word", "bigint(freq) AS freq")
         self.lowercase = lowercase
+        self.added_tokens = _checked_tokens(added_tokens or {})
         entries = (
             self.vocabulary.selectExpr("token AS word", "0L AS freq", "token_id")
             .unionByName(self.segment_words.selectExpr("word", "greatest(freq, 0L) AS freq", "NULL AS token_id"))
             .where("word != ''")
         )
-        local = collect_if_small(entries, max_broadcast_entries, MAX_BROADCAST_BYTES)
-        context = vocabulary.sparkSession.sparkContext
-        self._dictionary = _JoinedDictionary(entries) if local is None else _BroadcastDictionary(local, context)
-        self.special_ids: dict[str, int] = self._dictionary.special_ids
+        self._lexicon, special = _ship_lexicon(entries, max_broadcast_entries)
+        listed = special.drop_null().sort_by("token_id").to_pylist()
+        self.special_ids: dict[str, int] = {entry["word"]: entry["token_id"] for entry in listed}
         if missing := [token for token in SPECIAL_TOKENS if token not in self.special_ids]:
             raise ValueError(f"the vocabulary lacks the special tokens {missing}")
 
+    def with_added_tokens(self, tokens: Sequence[str]) -> "Tokenizer":
+        """A tokenizer with further added tokens, whose ids count on from the greatest so far."""
+        greatest = max([self.vocabulary.agg(F.max("token_id")).first()[0], *self.added_tokens.values()])
+        new = dict.fromkeys(token for token in tokens if token not in self.added_tokens)
+        numbered = {token: token_id for token_id, token in enumerate(new, greatest + 1)}
+        extended = copy(self)
+        extended.added_tokens = _checked_tokens(self.added_tokens | numbered)
+        return extended
+
     def frame(self, max_length: int = MAX_LENGTH) -> Frame:
         """The layout of encoder inputs of the given length in this vocabulary's ids."""
         return Frame(self.special_ids[CLS], self.special_ids[SEP], self.special_ids[PAD], max_length)
@@ -114,15 +117,15 @@ class Tokenizer:
     def segment(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words`` and ``word_ids`` for the text as it stands, so the words join back into it."""
         whole = F.when(F.isnotnull(text), F.array(text))
-        return self._with_parts(rows, whole, "word", protected=(), spell_out=False)
+        return self._with_parts(rows, whole, "word", protected={}, spell_out=False)
 
     def words(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words`` and ``word_ids`` as ``tokenize`` sees them before it falls back to characters."""
-        return self._with_parts(rows, self._pieces(text), "word", SPECIAL_TOKENS, spell_out=False)
+        return self._with_parts(rows, self._pieces(text), "word", self._protected, spell_out=False)
 
     def tokenize(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``tokens`` and ``token_ids``; the id of a character outside the vocabulary is null."""
-        return self._with_parts(rows, self._pieces(text), "token", SPECIAL_TOKENS, spell_out=True)
+        return self._with_parts(rows, self._pieces(text), "token", self._protected, spell_out=True)
 
     def fill_unknown(self, token_ids: Column) -> Column:
         """The ids from ``tokenize`` with that of the unknown token in place of nulls."""
@@ -130,14 +133,13 @@ class Tokenizer:
 
     def token_ids(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add only ``token_ids``, unknown characters included, without ever making the tokens' strings."""
-        attached, unpack = self._dictionary.attach(rows, self._pieces(text))
-        unknown_id = self.special_ids[UNK]
+        lexicon, protected, unknown_id = self._lexicon, self._protected, self.special_ids[UNK]
 
-        def token_ids(inputs: pa.Array) -> pa.Array:
-            _, _, ids, offsets = _cut(*unpack(inputs), SPECIAL_TOKENS, spell_out=True)
+        def token_ids(pieces: pa.Array) -> pa.Array:
+            _, _, ids, offsets = _cut(pieces, lexicon(), protected, spell_out=True)
             return pa.ListArray.from_arrays(offsets, np.where(ids == NO_ID, unknown_id, ids))
 
-        return attached.withColumn("token_ids", batch_udf(token_ids, _IDS)("_input")).drop("_input")
+        return spread(rows).withColumn("token_ids", batch_udf(token_ids, _IDS)(self._pieces(text)))
 
     def encoder_inputs(self, rows: DataFrame, text: str = "text", max_length: int = MAX_LENGTH) -> DataFrame:
         """Add ``input_ids`` and ``attention_mask``, both framed, truncated and padded to ``max_length``."""
@@ -145,28 +147,40 @@ class Tokenizer:
         framed = {"input_ids": frame.input_ids(ids), "attention_mask": frame.attention_mask(ids)}
         return self.token_ids(rows, text).withColumns(framed).drop("token_ids")
 
+    @property
+    def _protected(self) -> dict[str, int]:
+        return self.special_ids | self.added_tokens
+
     def _pieces(self, text: str) -> Column:
-        return split_at_tokens(lower_except_tokens(F.col(text)) if self.lowercase else F.col(text))
+        return split_at_tokens(lower_except_tokens(F.col(text)) if self.lowercase else F.col(text), [*self._protected])
 
     def _with_parts(
-        self, rows: DataFrame, pieces: Column, unit: str, protected: tuple[str, ...], spell_out: bool
+        self, rows: DataFrame, pieces: Column, unit: str, protected: dict[str, int], spell_out: bool
     ) -> DataFrame:
-        attached, unpack = self._dictionary.attach(rows, pieces)
+        lexicon = self._lexicon
 
-        def cut_text(inputs: pa.Array) -> pa.Array:
-            texts, starts, ids, offsets = _cut(*unpack(inputs), protected, spell_out)
+        def cut_text(batch: pa.Array) -> pa.Array:
+            texts, starts, ids, offsets = _cut(batch, lexicon(), protected, spell_out)
             parts = pa.ListArray.from_arrays(offsets, texts.parts(starts))
             known_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, mask=ids == NO_ID))
             return pa.StructArray.from_arrays([parts, known_ids], type=_PARTS_AND_IDS)
 
-        cut = attached.withColumn("_cut", batch_udf(cut_text, _PARTS_AND_IDS, once=True)("_input"))
-        return cut.selectExpr("* EXCEPT (_input, _cut)", f"_cut.parts AS {unit}s", f"_cut.ids AS {unit}_ids")
+        cut = spread(rows).withColumn("_cut", batch_udf(cut_text, _PARTS_AND_IDS, once=True)(pieces))
+        return cut.selectExpr("* EXCEPT (_cut)", f"_cut.parts AS {unit}s", f"_cut.ids AS {unit}_ids")
 
 
-def _cut(pieces: pa.ListArray, lexicon: Lexicon, protected: tuple[str, ...], spell_out: bool):
-    """Cut all pieces of a batch: their texts, each part's start and id, and each row's first part."""
+def _cut(pieces: pa.ListArray, lexicon: Lexicon, protected: dict[str, int], spell_out: bool):
+    """Cut all pieces of a batch: their texts, each part's start and id, and each row's first part.
+
+    A piece that is a protected token is one part with that token's id.
+    """
     flat = pieces.flatten()
     texts = Texts.of(flat)
-    whole = pc.is_in(flat, pa.array(protected, flat.type)).to_numpy(zero_copy_only=False)
-    starts, ids = lexicon.cut(texts, whole, spell_out)
+    starts, ids = lexicon.cut(texts, spell_out)
+    token = pc.index_in(flat, pa.array([*protected], flat.type)).fill_null(-1).to_numpy()
+    whole, firsts = token >= 0, np.searchsorted(starts, texts.bounds)
+    kept = np.repeat(~whole, np.diff(firsts))
+    kept[firsts[:-1][whole]] = True
+    ids[firsts[:-1][whole]] = np.array([*protected.values()], np.int64)[token[whole]]
+    starts, ids = starts[kept], ids[kept]
     return texts, starts, ids, np.searchsorted(starts, texts.bounds[offsets_of(list_sizes(pieces))])

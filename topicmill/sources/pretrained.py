@@ -1,5 +1,6 @@
 """Pretrained tokenizers and encoders, from a folder of tables or from a model file."""
 
+import json
 import posixpath
 from collections.abc import Callable
 
@@ -8,18 +9,45 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from topicmill.functions.framing import MAX_LENGTH
+from topicmill.model import Model
 from topicmill.operators.encoder import Encoder, SuppliedEncoder
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.sources.line_files import read_vocabulary
 from topicmill.sources.tables import SCHEMAS, read_table
-from topicmill.storage import list_names, size_in_bytes
+from topicmill.storage import exists, list_names, read_file, replace_file, size_in_bytes, write_table
 
+# The files of a saved tokenizer, and its lower-case setting, as downloaded models name them.
 VOCABULARY_FILE = "vocab.txt"
+ADDED_TOKENS_FILE = "added_tokens.json"
+SETTINGS_FILE = "tokenizer_config.json"
+LOWERCASE_SETTING = "do_lower_case"
+
 MAX_BROADCAST_MODEL_BYTES = 128 << 20
 
 
-def load_tokenizer(spark: SparkSession, folder: str, lowercase: bool = False) -> Tokenizer:
-    """The tokenizer of the tables ``vocabulary`` and ``segment_words``.
+def _saved_settings(spark: SparkSession, folder: str, lowercase: bool | None) -> dict:
+    """A folder's added tokens and, unless ``lowercase`` is given, its lower-case setting, which is off by default."""
+    paths = (posixpath.join(folder, name) for name in (SETTINGS_FILE, ADDED_TOKENS_FILE))
+    settings, added_tokens = (json.loads(read_file(spark, path)) if exists(spark, path) else {} for path in paths)
+    lowercase = bool(settings.get(LOWERCASE_SETTING)) if lowercase is None else lowercase
+    return {"lowercase": lowercase, "added_tokens": added_tokens}
+
+
+def save_tokenizer(tokenizer: Tokenizer, folder: str) -> None:
+    """Store a tokenizer's dictionary, added tokens and lower-case setting in a new or empty folder."""
+    spark = tokenizer.vocabulary.sparkSession
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    files = {SETTINGS_FILE: {LOWERCASE_SETTING: tokenizer.lowercase}, ADDED_TOKENS_FILE: tokenizer.added_tokens}
+    for name, content in files.items():
+        replace_file(spark, posixpath.join(folder, name), json.dumps(content, ensure_ascii=False).encode())
+    # The vocabulary comes last: without it a half-written folder cannot be loaded.
+    write_table(tokenizer.segment_words, posixpath.join(folder, "segment_words.parquet"))
+    write_table(tokenizer.vocabulary, posixpath.join(folder, "vocabulary.parquet"))
+
+
+def load_tokenizer(spark: SparkSession, folder: str, lowercase: bool | None = None) -> Tokenizer:
+    """The tokenizer of the tables ``vocabulary`` and ``segment_words``, with any settings saved beside them.
 
     A downloaded model's folder will do as well: its ``vocab.txt`` stands in for the first
     table, and without the second all words count as equally frequent.
@@ -33,13 +61,24 @@ def load_tokenizer(spark: SparkSession, folder: str, lowercase: bool = False) ->
         segment_words = read_table(spark, folder, "segment_words")
     else:
         segment_words = spark.createDataFrame([], SCHEMAS["segment_words"])
-    return Tokenizer(vocabulary, segment_words, lowercase)
+    return Tokenizer(vocabulary, segment_words, **_saved_settings(spark, folder, lowercase))
 
 
-def load_encoder(spark: SparkSession, folder: str, lowercase: bool = False, max_length: int = MAX_LENGTH) -> Encoder:
+def load_encoder(
+    spark: SparkSession, folder: str, lowercase: bool | None = None, max_length: int = MAX_LENGTH
+) -> Encoder:
     """The encoder of the tables ``vocabulary``, ``segment_words`` and ``encoder_weights``."""
     tables = (read_table(spark, folder, name) for name in ("vocabulary", "segment_words", "encoder_weights"))
-    return Encoder.load(*tables, lowercase, max_length)
+    return Encoder.load(*tables, max_length, **_saved_settings(spark, folder, lowercase))
+
+
+def load_encoder_for(
+    spark: SparkSession, folder: str, model: Model, lowercase: bool | None = None, max_length: int = MAX_LENGTH
+) -> Encoder:
+    """The encoder that a model expects. A fine-tuned model needs only the folder's tokenizer, not its weights."""
+    if model.encoder_weights:
+        return Encoder.of_tuned(load_tokenizer(spark, folder, lowercase), model, max_length)
+    return load_encoder(spark, folder, lowercase, max_length).for_model(model)
 
 
 def _ship_model(spark: SparkSession, path: str, size: int) -> Callable[[], bytes | str]:
