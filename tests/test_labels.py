@@ -1,8 +1,9 @@
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.frames import frame
+from tests.support.frames import corpus_of, frame
 from topicmill.operators import labels, summaries
+from topicmill.plans import preparation
 
 CORPUS = "gid bigint, label string, text string"
 
@@ -32,3 +33,20 @@ def test_what_must_fit_in_memory_is_refused_beyond_its_bounds(spark):
     for bounds in ({"max_rows": 9}, {"max_rows": 10, "max_bytes": 40}):
         with pytest.raises(ValueError, match="ids must fit"):
             summaries.collect_bounded(spark.range(10), "ids", **bounds)
+
+
+def test_values_beyond_the_byte_bound_are_not_fetched(spark, monkeypatch):
+    rows = spark.range(3).selectExpr("array(struct(repeat('x', 50000) AS text, array(array(1.0D)) AS numbers)) AS all")
+    fetched, fetch = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda self: fetched.append(fetch(self)) or fetched[-1])
+    assert summaries.collect_if_small(rows, 10, 150_000) is None and fetched[0].nbytes < 1_000
+    assert summaries.collect_if_small(rows, 10, 151_000).num_rows == 3
+
+
+def test_reports_list_every_label_however_many_there_are(spark, tmp_path):
+    corpus = corpus_of(spark, [9, *[1] * 1_500])
+    assert preparation.drop_rare_labels(corpus, 2, str(tmp_path)).count() == 9
+    preparation.capped_split(corpus, ["row_no"], preparation.SplitSettings(class_cap=5), str(tmp_path))
+    rare = [str(label) for label in range(1, 1_501)]
+    assert_rows(spark.read.parquet(str(tmp_path / "dropped_labels")), [(label, 1) for label in rare])
+    assert_rows(spark.read.parquet(str(tmp_path / "class_sizes")), [("0", 9, 5), *((label, 1, 1) for label in rare)])

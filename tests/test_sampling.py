@@ -25,7 +25,7 @@ IDS = ["row_no"]
 )
 def test_split_and_batch_sizes(spark, class_sizes, settings, rows, batches):
     split = split_rows(choose_rows(corpus_of(spark, class_sizes), settings), IDS, settings)
-    batched = rows_of(assign_batches(split, ["split"], settings.shuffled(IDS)))
+    batched = rows_of(assign_batches(split, ["split"], settings.batch_order(IDS)))
     sizes = Counter(row["split"] for row in batched)
     starts = Counter(row["split"] for row in batched if row["pos"] == 0)
     assert ((sizes["train"], sizes["test"]), (starts["train"], starts["test"])) == (rows, batches)
@@ -49,6 +49,12 @@ def test_draw_depends_on_the_seed_and_not_on_storage(spark, draw):
     assert set(draw(corpus, 2).collect()) != first
 
 
+def test_systematic_split_holds_out_every_fifth_kept_row_of_each_label(spark):
+    split = split_rows(corpus_of(spark, [40, 4, 11]).repartition(3), IDS, SplitSettings(class_cap=16, in_order=True))
+    assert sorted(row.row_no for row in split.where("split = 'test'").collect()) == [4, 9, 14, 48, 53]
+    assert split.count() == 31
+
+
 def test_stable_split_never_moves_a_row(spark):
     before, after = (set(sampling.stable_split(corpus_of(spark, sizes), IDS).collect()) for sizes in ([300], [900, 50]))
     assert before < after

@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.summaries import join_summary
+from topicmill.operators.summaries import join_summary, settle
 from topicmill.storage import materialize
 
 Fold = Literal["sum", "max"]
@@ -119,11 +119,11 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return joined.select(*rows.columns, F.expr("_before + _place AS position"), "group_size")
 
 
-def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Column) -> DataFrame:
-    """Add ``leading``, true for exactly the first ``quota`` rows of each group, and the ``group_size``.
+def find_cuts(rows: DataFrame, group: Sequence[str], order: Order, quota: Column) -> DataFrame:
+    """For ``apply_cuts``: one row per group that says where its first ``quota`` rows end.
 
-    ``quota`` may refer to the group's columns and to ``group_size``. The rows are not
-    shuffled: only the bucket in which a quota runs out is sorted, to find its last key.
+    ``quota`` may refer to the group's columns and to ``group_size``. Only the bucket in which a quota
+    runs out is sorted, to find its last key.
     """
     bucketed, digits = _with_digits(rows, order)
     bucket = [*group, *digits]
@@ -139,11 +139,21 @@ def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Col
         .where("_is_last")
         .select(*group, F.expr(f"struct({order.key} AS last_key, _quota AS quota, group_size) AS _cut"))
     )
+    return settle(cuts)
+
+
+def apply_cuts(rows: DataFrame, group: Sequence[str], order: Order, cuts: DataFrame) -> DataFrame:
+    """Add ``leading``, true for the rows up to their group's cut, and the ``group_size``, without a shuffle."""
     joined = join_summary(rows, cuts, list(group)) if group else rows.withColumn("_cut", cuts.scalar())
     leading = f"_cut.quota > 0 AND {order.key} <= _cut.last_key AS leading"
     return joined.selectExpr("* EXCEPT (_cut)", leading, "_cut.group_size")
 
 
+def mark_leading(rows: DataFrame, group: Sequence[str], order: Order, quota: Column) -> DataFrame:
+    """Add ``leading``, true for exactly the first ``quota`` rows of each group, and the ``group_size``."""
+    return apply_cuts(rows, group, order, find_cuts(rows, group, order, quota))
+
+
 def with_earlier(rows: DataFrame, group: Sequence[str], order: Order, fold: Fold, value: str) -> DataFrame:
     """Add ``earlier_sum`` or ``earlier_max`` of ``value`` over the group's earlier rows: 0 or null for its first."""
     bucketed, digits = _with_digits(rows.withColumn("_value", F.col(value)), order)

@@ -5,17 +5,19 @@ therefore the same on every run and after every task retry, however the rows are
 Functions that work per label expect rows with a label; see ``labels.usable``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.operators.batching import BATCH_SIZE
-from topicmill.operators.ranking import at_random, by_id, mark_leading, with_position
+from topicmill.operators.ranking import apply_cuts, at_random, by_id, find_cuts, mark_leading, with_position
 
 TEST_SHARE = 0.2
 SEED = 1
 
+_LEADING_ARE_TEST = "if(leading, 'test', 'train') AS split"
+
 
 def _check_share(share: float) -> float:
     if not 0 <= share <= 1:
@@ -30,7 +32,7 @@ def _test_rows(n_rows: Column, test_share: float = TEST_SHARE) -> Column:
 
 def _draw_test_rows(rows: DataFrame, group: Sequence[str], ids: Sequence[str], quota: Column, seed: int) -> DataFrame:
     marked = mark_leading(rows, group, at_random(ids, seed, "split"), quota)
-    return marked.select(*rows.columns, F.expr("if(leading, 'test', 'train') AS split"))
+    return marked.select(*rows.columns, F.expr(_LEADING_ARE_TEST))
 
 
 def cap_classes(corpus: DataFrame, ids: Sequence[str], cap: int) -> DataFrame:
@@ -44,11 +46,27 @@ def holdout(rows: DataFrame, ids: Sequence[str], test_rows: int, seed: int = SEE
     return _draw_test_rows(rows, [], ids, F.lit(test_rows), seed)
 
 
+def stratified_splitter(
+    keys: DataFrame, ids: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+) -> Callable[[DataFrame], DataFrame]:
+    """Draw a ``stratified_split`` from ids and labels alone; the result adds it to any table of the same rows."""
+    order = at_random(ids, seed, "split")
+    cuts = find_cuts(keys, ["label"], order, _test_rows(F.col("group_size"), test_share))
+    return lambda rows: apply_cuts(rows, ["label"], order, cuts).select(*rows.columns, F.expr(_LEADING_ARE_TEST))
+
+
 def stratified_split(
     corpus: DataFrame, ids: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for an exact random share of every label and 'train' for the rest."""
-    return _draw_test_rows(corpus, ["label"], ids, _test_rows(F.col("group_size"), test_share), seed)
+    return stratified_splitter(corpus, ids, test_share, seed)(corpus)
+
+
+def systematic_split(corpus: DataFrame, ids: Sequence[str], test_share: float = TEST_SHARE) -> DataFrame:
+    """Add ``split`` without a draw: 'test' at even steps through each label by ``ids``, such as every fifth row."""
+    completes_step = _test_rows(F.col("position") + 1, test_share) > _test_rows(F.col("position"), test_share)
+    split = F.when(completes_step, "test").otherwise("train")
+    return with_position(corpus, ["label"], by_id(*ids)).select(*corpus.columns, split.alias("split"))
 
 
 def split_capped(

@@ -11,7 +11,7 @@ from topicmill.operators import labels, metrics, sampling
 from topicmill.operators.batching import BATCH_SIZE, in_whole_batches
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import classify
-from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
+from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows_and_keys
 from topicmill.plans.reporting import counting, save_report
 from topicmill.sources import csv_files
 from topicmill.storage import materialize
@@ -41,17 +41,19 @@ def evaluate_checkpoint(
 ) -> DataFrame:
     """Score the whole batches of the test split that training held out, and write their bad cases.
 
-    Returns all used rows with ``split`` and ``scored``; scored rows also have ``predicted``, ``prob`` and ``hit``.
+    Returns the ids, ``label``, ``split`` and ``scored`` of all used rows; scored rows also have ``predicted``,
+    ``prob`` and ``hit``. Texts are read once to choose the rows and once to score them.
     """
     encoder = encoder.for_model(model)
-    split = split_rows(choose_rows(corpus, splitting), ids, splitting)
+    rows, keys = split_rows_and_keys(choose_rows(corpus, splitting), ids, splitting)
     held_out = F.col("split") == "test"
-    in_batch = in_whole_batches(split.where(held_out), splitting.shuffled(ids), batch_size)
-    marked = split.withColumn("scored", held_out & in_batch)
-    predictions = classify(marked.where("scored"), encoder, model)
-    scored = materialize(predictions.select(*marked.columns, "predicted", "prob", F.expr("predicted = label AS hit")))
+    is_scored = held_out & in_whole_batches(keys.where(held_out), splitting.batch_order(ids), batch_size)
+    predictions = classify(rows.where(is_scored), encoder, model).select(*keys.columns, "text", "predicted", "prob")
+    scored = materialize(predictions)
     write_bad_cases(scored, output, batch_size)
-    return scored.unionByName(marked.where("NOT scored"), allowMissingColumns=True)
+    outcome = F.lit(True).alias("scored"), "predicted", "prob", F.expr("predicted = label AS hit")
+    others = keys.where(~is_scored).withColumn("scored", F.lit(False))
+    return scored.select(*keys.columns, *outcome).unionByName(others, allowMissingColumns=True)
 
 
 def sampled_accuracy(

@@ -13,8 +13,8 @@ from topicmill.operators.batching import BATCH_SIZE, assign_batches, gather_batc
 from topicmill.operators.ranking import Order, at_random, by_id
 from topicmill.operators.summaries import join_summary, settle
 from topicmill.operators.tokenizer import Tokenizer
-from topicmill.plans.curation import load_corpus_files
-from topicmill.plans.reporting import counting, largest_labels, report, save_report
+from topicmill.plans.curation import quarantine_malformed
+from topicmill.plans.reporting import counting, report_table, save_report
 from topicmill.session import concurrently
 from topicmill.sources.corpus_files import RECORD_IDS, well_formed
 from topicmill.storage import materialize, write_table
@@ -24,7 +24,8 @@ from topicmill.storage import materialize, write_table
 class SplitSettings:
     """Which rows of a corpus are used, and which of them are held out.
 
-    Training and testing see the same split as long as they are given the same settings.
+    Training and testing see the same split as long as they are given the same settings. With ``in_order``
+    nothing is drawn or shuffled: test rows lie at even steps among a label's kept rows, and the order stays.
     """
 
     labels: tuple[str, ...] | None = None
@@ -33,97 +34,137 @@ class SplitSettings:
     test_share: float = sampling.TEST_SHARE
     share_after_cap: bool = False
     seed: int = sampling.SEED
+    in_order: bool = False
 
-    def shuffled(self, ids: Sequence[str]) -> Order:
-        """The random order of the rows within each split."""
-        return at_random(ids, self.seed, "shuffle")
+    def batch_order(self, ids: Sequence[str]) -> Order:
+        """The order of the rows within each split."""
+        return by_id(*ids) if self.in_order else at_random(ids, self.seed, "shuffle")
 
+    def allowed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose label is among ``labels``, or all if there is no such list."""
+        return rows if self.labels is None else labels.keep_labels(rows, self.labels)
 
-def drop_rare_labels(corpus: DataFrame, min_count: int = 0) -> DataFrame:
-    """The usable rows of the labels that have at least ``min_count`` of them, with ``label_id`` and ``weight``."""
-    rows = labels.usable(corpus)
-    counts = labels.count_labels(rows)
+
+def _common_labels(counts: DataFrame, min_count: int, output: str | None) -> DataFrame:
     if min_count > 1:
         counts = settle(counts)
-        report("rare labels", min_count=min_count, dropped=largest_labels(labels.rare_labels(counts, min_count)))
-    return labels.encode_labels(rows, labels.build_dictionary(counts, min_count))
+        report_table(labels.rare_labels(counts, min_count), output, "dropped_labels")
+    return labels.build_dictionary(counts, min_count)
+
 
+def drop_rare_labels(corpus: DataFrame, min_count: int = 0, output: str | None = None) -> DataFrame:
+    """The usable rows of the labels that have at least ``min_count`` of them, with ``label_id`` and ``weight``.
 
-def choose_rows(corpus: DataFrame, settings: SplitSettings) -> DataFrame:
-    """The usable rows whose label is allowed and common enough."""
+    The other labels are listed in the table ``dropped_labels`` below ``output``.
+    """
     rows = labels.usable(corpus)
-    if settings.labels is not None:
-        rows = labels.keep_labels(rows, settings.labels)
+    return labels.encode_labels(rows, _common_labels(labels.count_labels(rows), min_count, output))
+
+
+def choose_rows(corpus: DataFrame, settings: SplitSettings, output: str | None = None) -> DataFrame:
+    """The usable rows whose label is allowed and common enough; ``output`` is as in ``drop_rare_labels``."""
+    rows = settings.allowed(labels.usable(corpus))
     if settings.min_label_count > 1:
-        rows = drop_rare_labels(rows, settings.min_label_count).select(corpus.columns)
+        rows = drop_rare_labels(rows, settings.min_label_count, output).select(corpus.columns)
     return rows
 
 
-def split_rows(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings) -> DataFrame:
-    """The chosen rows that are within the class cap, with their ``split``."""
-    if settings.class_cap is None:
-        return sampling.stratified_split(chosen, ids, settings.test_share, settings.seed)
-    return capped_split(chosen, ids, settings).drop("class_size", "n_test")
+def split_rows_and_keys(
+    chosen: DataFrame, ids: Sequence[str], settings: SplitSettings, output: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``split_rows``, and the same rows with only their ids, label and split, which can be read without any text."""
+    if settings.in_order:
+        kept = chosen if settings.class_cap is None else _cap(chosen, ids, settings.class_cap, output)
+        split = materialize(sampling.systematic_split(kept.select(chosen.columns), ids, settings.test_share))
+    elif settings.class_cap is not None:
+        split = capped_split(chosen, ids, settings, output).drop("class_size", "n_test")
+    else:
+        keys = materialize(chosen.select(*ids, "label"))
+        with_split = sampling.stratified_splitter(keys, ids, settings.test_share, settings.seed)
+        return with_split(chosen), with_split(keys)
+    return split, split.select(*ids, "label", "split")
 
 
-def capped_split(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings) -> DataFrame:
-    """Cap the classes, report their sizes before and after, and add ``class_size``, ``n_test`` and ``split``."""
-    cap = settings.class_cap
-    kept = materialize(sampling.cap_classes(chosen, ids, cap).drop("class_rank"))
-    split, before = concurrently(
-        chosen.sparkSession,
-        lambda: sampling.split_capped(kept, ids, cap, settings.test_share, settings.seed, settings.share_after_cap),
-        lambda: largest_labels(kept.selectExpr("label", "class_size AS n_rows").distinct()),
-    )
-    report("class sizes", before_cap=before, after_cap={label: min(size, cap) for label, size in before.items()})
-    return split
+def split_rows(chosen: DataFrame, ids: Sequence[str], settings: SplitSettings, output: str | None = None) -> DataFrame:
+    """The chosen rows that are within the class cap, with their ``split``; ``output`` is as in ``capped_split``."""
+    return split_rows_and_keys(chosen, ids, settings, output)[0]
+
+
+def _cap(chosen: DataFrame, ids: Sequence[str], cap: int, output: str | None) -> DataFrame:
+    kept = materialize(sampling.cap_classes(chosen, ids, cap))
+    sizes = "label", "class_size AS before_cap", f"least(class_size, {cap:d}) AS after_cap"
+    report_table(kept.where("class_rank = 1").selectExpr(*sizes), output, "class_sizes")
+    return kept.drop("class_rank")
+
+
+def capped_split(
+    chosen: DataFrame, ids: Sequence[str], settings: SplitSettings, output: str | None = None
+) -> DataFrame:
+    """Cap the classes and add ``class_size``, ``n_test`` and ``split``.
+
+    The sizes before and after the cap are listed in the table ``class_sizes`` below ``output``.
+    """
+    kept, cap = _cap(chosen, ids, settings.class_cap, output), settings.class_cap
+    return sampling.split_capped(kept, ids, cap, settings.test_share, settings.seed, settings.share_after_cap)
 
 
 def store_split(corpus: DataFrame, ids: Sequence[str], output: str, settings: SplitSettings) -> DataFrame:
     """Write the table ``sets``, with one partition for the train and one for the test set, and return it."""
-    split = split_rows(choose_rows(corpus, settings), ids, settings)
+    split = split_rows(choose_rows(corpus, settings, output), ids, settings, output)
     return write_table(split, posixpath.join(output, "sets"), partition_by="split")
 
 
-def _label_figures(counts: DataFrame) -> dict:
-    return {"rows": counts.selectExpr("coalesce(sum(n_rows), 0)").first()[0], "labels": largest_labels(counts)}
+def _store_counts(counts: DataFrame, output: str, name: str) -> dict:
+    report_table(counts, output, name)
+    return counts.selectExpr("coalesce(sum(n_rows), 0) AS rows", "count(*) AS labels").first().asDict()
 
 
 def prepare_training_set(
-    files: DataFrame, output: str, settings: SplitSettings = SplitSettings(), batch_size: int = BATCH_SIZE
+    records: DataFrame, output: str, settings: SplitSettings = SplitSettings(), batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Turn corpus CSV files into shuffled train and test batches with label ids and class weights.
+    """Turn the stored records of corpus CSV files into train and test batches with label ids and class weights.
 
-    Writes ``batches``, ``dictionary``, ``quarantine`` and a report below ``output``, and returns the first.
-    It has one row per record; those of a split's remainder have neither ``batch_no`` nor ``pos``.
+    Writes ``batches``, ``label_counts`` before filtering, the ``dictionary`` after it, ``quarantine`` and a report
+    below ``output``, and returns the first. It has one row per record; those of a split's remainder have
+    neither ``batch_no`` nor ``pos``.
     """
-    quarantine = posixpath.join(output, "quarantine")
-    corpus = well_formed(load_corpus_files(files, quarantine))
-    chosen = choose_rows(corpus, settings)
-    dictionary, split, counts, _ = concurrently(
-        files.sparkSession,
-        lambda: labels.build_dictionary(labels.count_labels(chosen)),
-        lambda: split_rows(chosen, RECORD_IDS, settings),
-        lambda: settle(labels.count_labels(labels.usable(corpus))),
-        lambda: write_table(labels.unusable(corpus), posixpath.join(quarantine, "incomplete")),
-    )
-    batched, sizes = counting(
-        labels.encode_labels(assign_batches(split, ["split"], settings.shuffled(RECORD_IDS), batch_size), dictionary),
-        rows="true",
-        train_batches="split = 'train' AND pos = 0",
-        test_batches="split = 'test' AND pos = 0",
-    )
-    batches, before, after, _ = concurrently(
-        files.sparkSession,
-        lambda: write_table(batched, posixpath.join(output, "batches"), partition_by="split"),
-        lambda: _label_figures(counts),
-        lambda: _label_figures(dictionary),
-        lambda: write_table(dictionary, posixpath.join(output, "dictionary")),
+    spark, corpus = records.sparkSession, well_formed(records)
+    rows = labels.usable(corpus)
+
+    def store_batches(counts: DataFrame) -> tuple[DataFrame, dict]:
+        dictionary = _common_labels(settings.allowed(counts), settings.min_label_count, output)
+        split, after = concurrently(
+            spark,
+            lambda: split_rows(labels.encode_labels(rows, dictionary), RECORD_IDS, settings, output),
+            lambda: _store_counts(dictionary, output, "dictionary"),
+        )
+        batched, sizes = counting(
+            assign_batches(split, ["split"], settings.batch_order(RECORD_IDS), batch_size),
+            rows="true",
+            train_batches="split = 'train' AND pos = 0",
+            test_batches="split = 'test' AND pos = 0",
+        )
+        stored = write_table(batched, posixpath.join(output, "batches"), partition_by="split")
+        return stored, {"after_filtering": after, **sizes.get}
+
+    all_counts = settle(labels.count_labels(rows))
+    (batches, figures), before, *_ = concurrently(
+        spark,
+        lambda: store_batches(all_counts),
+        lambda: _store_counts(all_counts, output, "label_counts"),
+        lambda: quarantine_malformed(records, output),
+        lambda: write_table(labels.unusable(corpus), posixpath.join(output, "quarantine", "incomplete")),
     )
-    save_report(files.sparkSession, output, before_filtering=before, after_filtering=after, **sizes.get)
+    save_report(spark, output, before_filtering=before, **figures)
     return batches
 
 
+def store_tokens(rows: DataFrame, text: str, tokenizer: Tokenizer, output: str) -> DataFrame:
+    """Write and return the table ``tokens``: all rows, with ``tokens`` and ``token_ids`` in place of their text."""
+    tokenized = tokenizer.tokenize(rows, text).withColumn("token_ids", tokenizer.fill_unknown(F.col("token_ids")))
+    return write_table(tokenized.drop(text), posixpath.join(output, "tokens"))
+
+
 def store_encoded_batches(
     corpus: DataFrame, tokenizer: Tokenizer, output: str, batch_size: int = BATCH_SIZE, max_length: int = MAX_LENGTH
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the jobs tell their user: logged as it becomes known, and kept as JSON beside a job's outputs."""
+"""What the jobs tell their user. Figures are logged and kept as JSON beside a job's outputs; lists become tables."""
 
 import json
 import logging
@@ -7,12 +7,11 @@ import posixpath
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.storage import replace_file
+from topicmill.storage import replace_file, write_table
 
 logger = logging.getLogger("topicmill")
 
 REPORT_FILE = "_report.json"
-REPORTED_ROWS = 1_000
 
 
 def report(title: str, **figures: object) -> None:
@@ -26,9 +25,11 @@ def save_report(spark: SparkSession, folder: str, **figures: object) -> None:
     replace_file(spark, posixpath.join(folder, REPORT_FILE), json.dumps(figures, ensure_ascii=False, indent=2).encode())
 
 
-def largest_labels(counts: DataFrame) -> dict[str, int]:
-    """Label counts for a report, largest first; a report lists at most ``REPORTED_ROWS`` labels."""
-    return dict(counts.select("label", "n_rows").orderBy(F.desc("n_rows"), "label").take(REPORTED_ROWS))
+def report_table(rows: DataFrame, folder: str | None, name: str) -> None:
+    """Replace the folder's table of that name with all the rows, and log where it is. Without a folder, do nothing."""
+    if folder is not None:
+        write_table(rows, posixpath.join(folder, name))
+        report(name, table=posixpath.join(folder, name))
 
 
 def counting(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, Observation]:

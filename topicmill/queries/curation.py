@@ -18,7 +18,8 @@ def _resolved_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the corpus CSV files, typed or marked as malformed."""
-    records = curation.load_corpus_files(read_table(spark, data_dir, "corpus_files"), work_folder(spark, "quarantine"))
+    records = corpus_files.read_cells(read_table(spark, data_dir, "corpus_files"))
+    curation.quarantine_malformed(records, work_folder(spark, "scan"))
     return records.select("file_id", "status", "gid", "label", "text")
 
 

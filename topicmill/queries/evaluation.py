@@ -170,7 +170,7 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's test on the corpus's held-out split, row by row; its bad cases are written as CSV."""
     corpus, output = read_table(spark, data_dir, "headlines").drop("gid"), work_folder(spark, "evaluation")
     encoder, model = load_classifier(spark, data_dir)
-    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, encoder, model, output).drop("text")
+    return evaluation.evaluate_checkpoint(corpus, HEADLINE_IDS, encoder, model, output)
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from topicmill.operators.sampling import with_split_sizes
 from topicmill.plans.preparation import drop_rare_labels
 from topicmill.queries.inputs import USABLE_HEADLINES_SQL, usable_headlines
 from topicmill.sources.tables import read_table
+from topicmill.storage import work_folder
 
 MIN_LABEL_COUNT = 10
 CANDIDATE_MIN_COUNTS = (0, 10, 100, 1_000, 10_000)
@@ -63,7 +64,8 @@ LABEL_DICTIONARY_SQL = f"SELECT *, n_rows - n_rows // 5 AS n_train, n_rows // 5
 
 def rare_label_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of labels with at least ten rows, each with its label id and class weight."""
-    return drop_rare_labels(read_table(spark, data_dir, "headlines").drop("gid"), MIN_LABEL_COUNT)
+    corpus = read_table(spark, data_dir, "headlines").drop("gid")
+    return drop_rare_labels(corpus, MIN_LABEL_COUNT, work_folder(spark, "labels"))
 
 
 RARE_LABEL_FILTER_SQL = f"""

@@ -6,6 +6,7 @@ from topicmill.operators import batching, labels, sampling
 from topicmill.plans import preparation
 from topicmill.plans.preparation import SplitSettings
 from topicmill.queries.inputs import EXAMPLE_ORDER, HEADLINE_IDS, USABLE_HEADLINES_SQL, usable_headlines
+from topicmill.sources import corpus_files
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
 
@@ -42,7 +43,7 @@ def capped_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split after capping every label at a 25th of the corpus; test quotas refer to the sizes before the cap."""
     rows = usable_headlines(spark, data_dir).select("row_no", "label")
     settings = SplitSettings(class_cap=rows.count() // ROWS_PER_CAPPED_ROW)
-    return preparation.capped_split(rows, HEADLINE_IDS, settings).drop("class_size")
+    return preparation.capped_split(rows, HEADLINE_IDS, settings, work_folder(spark, "split")).drop("class_size")
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,6 @@ GROUP BY split, batch_no HAVING count(*) = 16
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus CSV files as shuffled train and test batches with label ids and class weights."""
-    files = read_table(spark, data_dir, "corpus_files")
-    batches = preparation.prepare_training_set(files, work_folder(spark, "prepared"))
+    records = corpus_files.read_cells(read_table(spark, data_dir, "corpus_files"))
+    batches = preparation.prepare_training_set(records, work_folder(spark, "prepared"))
     return batches.select("file_id", "gid", "label", "text", "label_id", "weight", "split", "batch_no", "pos")
