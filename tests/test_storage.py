@@ -102,7 +102,7 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"])
 
 
-@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 3), (5_000, 1)])
+@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 7), (5_000, 1)])
 def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, table, starting_rows, full_copies):
     table, expected = replace(table, compact_after=3), {key: f"first {key}" for key in range(starting_rows)}
     assert not table.exists() and table.read().isEmpty()
@@ -117,6 +117,13 @@ def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, ta
     assert len(list(Path(table.path).glob("*-full-*"))) == full_copies
 
 
+def test_upsert_as_large_as_the_table_is_compacted_at_once(spark, table):
+    for value in ("old", "new"):
+        table.upsert(frame(spark, PAIRS, [(key, value) for key in range(5_000)]))
+    assert all("-full-" in file for file in table.read().inputFiles())
+    assert_rows(table.read(), [(key, "new") for key in range(5_000)])
+
+
 def test_version_is_stored_once(spark, table):
     for value in ("first", "replayed"):
         table.upsert(frame(spark, PAIRS, [(1, value)]), version=4)
@@ -126,6 +133,9 @@ def test_version_is_stored_once(spark, table):
 def test_unfinished_write_leaves_the_old_table(spark, table):
     table.replace(frame(spark, PAIRS, [(1, "old"), (2, "old")]))
     table.upsert(frame(spark, PAIRS, [(1, "cut short"), (3, "cut short")]))
+    (compaction,) = Path(table.path).glob("*1-full-*/_SUCCESS")
+    compaction.unlink()
+    assert_rows(table.read(), [(1, "cut short"), (2, "old"), (3, "cut short")])
     (marker,) = Path(table.path).glob("*changes*/_SUCCESS")
     marker.unlink()
     assert_rows(table.read(), [(1, "old"), (2, "old")])

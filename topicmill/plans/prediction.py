@@ -39,16 +39,16 @@ def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
 def rescore(corpus: DataFrame, table: KeyedTable, encoder: AnyEncoder, model: Model, checkpoint_id: int) -> None:
     """Bring a prediction table up to a checkpoint, scoring only the rows that are not at it yet.
 
-    A row that is scored for the first time has its own prediction as ``previous``.
+    A row that is scored for the first time has its own prediction as ``previous``. If no row is at the
+    checkpoint yet, the texts are scored where they lie and only the results are joined.
     """
-    stored = table.read().selectExpr("row_no", "checkpoint_id", "predicted AS previous")
-    stale = (
-        corpus.select("row_no", "text")
-        .join(stored, "row_no", "left")
-        .where(f"checkpoint_id IS DISTINCT FROM {checkpoint_id:d}")
-    )
+    stored, stale = table.read(), corpus.select("row_no", "text")
+    current = stored.where(f"checkpoint_id = {checkpoint_id:d}")
+    if not current.isEmpty():
+        stale = stale.join(current, "row_no", "left_anti")
+    scored = classify(stale, encoder, model).select("row_no", "predicted", "prob")
     table.upsert(
-        classify(stale, encoder, model).selectExpr(
+        scored.join(stored.selectExpr("row_no", "predicted AS previous"), "row_no", "left").selectExpr(
             "row_no",
             f"{checkpoint_id}L AS checkpoint_id",
             "predicted",

@@ -3,7 +3,7 @@
 Every write makes a new folder, and counts once Spark has marked that folder as complete.
 Nothing is renamed or rewritten, so a stop leaves the old or the new table and never a mix,
 also on an object store. An upsert stores only its own rows; reading lays them over the last
-full copy. Many upserts are merged into one, and into a new full copy only when they have grown
+full copy. Many small upserts are merged into one, and into a new full copy as soon as they come
 to a fair share of it. Folders older than that copy may be deleted once nobody reads them.
 """
 
@@ -65,12 +65,10 @@ class KeyedTable:
             return
         self._write(rows, version, _CHANGES if last >= 0 else _FULL)
         full, changes = self._current_writes()
-        if len(changes) < self.compact_after:
-            return
-        if self._size(changes) < _REWRITE_SHARE * self._size(full):
-            self._write(self._latest(changes), version, _MERGED)
-        else:
+        if changes and self._size(changes) >= _REWRITE_SHARE * self._size(full):
             self._write(self.read(), version, _FULL)
+        elif len(changes) >= self.compact_after:
+            self._write(self._latest(changes), version, _MERGED)
 
     def holds(self, version: int) -> bool:
         """Whether that version, or a later one, is stored."""
