@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
+from topicmill.operators import descent
 from topicmill.session import session_builder
 from topicmill.sources.pretrained import load_encoder
 
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = session_builder("topicmill-tests").master("local[4, 2]").config(map=settings).getOrCreate()
@@ -59,3 +61,18 @@ def data_dir(request, sample_root) -> str:
     if request.param in (AWKWARD, EMPTY):
         return request.getfixturevalue(f"{request.param}_dir")
     return str(sample_root / request.param)
+
+
+@pytest.fixture
+def updates(monkeypatch) -> dict:
+    """Records the step of every update, and ends a run with ``InterruptedError`` at the step ``stop_at``."""
+    seen, real_update = {"steps": [], "stop_at": None}, descent.update
+
+    def update(data, batch_no, models, rules):
+        if models[0].step + 1 == seen["stop_at"]:
+            raise InterruptedError
+        seen["steps"].append(models[0].step + 1)
+        return real_update(data, batch_no, models, rules)
+
+    monkeypatch.setattr(descent, "update", update)
+    return seen

@@ -30,6 +30,12 @@ def test_batch_predict(spark, data_dir):
     assert_rows(scoring.batch_predict(spark, data_dir), [(row["row_no"], *classify(row["text"])) for row in rows])
 
 
+def test_predict_with_finetuned_model(spark, data_dir):
+    classify, rows = brute_force.tuned_classifier(data_dir), brute_force.headlines_with_text(data_dir)
+    expected = [(row["row_no"], *classify(row["text"])) for row in rows]
+    assert_rows(scoring.predict_with_finetuned_model(spark, data_dir), expected)
+
+
 def test_rescore_with_new_checkpoint(spark, data_dir):
     old, new = brute_force.classifier(data_dir, 0), brute_force.classifier(data_dir)
     newest_id, expected = table(data_dir, "head_checkpoints")[-1]["checkpoint_id"], []

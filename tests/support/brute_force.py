@@ -104,17 +104,25 @@ def best_cut(text: str, frequencies: dict[str, int], total: int, longest: int) -
     return words
 
 
+def tuned_embeddings(data_dir: str) -> list[dict]:
+    newest = table(data_dir, "tuned_checkpoints")[-1]["checkpoint_id"]
+    own = [row for row in table(data_dir, "tuned_embeddings") if row["checkpoint_id"] == newest]
+    return sorted(own, key=lambda row: row["token_id"])
+
+
 class Text:
-    """Tokenizer and encoder of one folder of tables."""
+    """Tokenizer and encoder of one folder of tables: the pretrained encoder, or the newest fine-tuned one."""
 
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, tuned: bool = False):
         vocabulary = table(data_dir, "vocabulary")
         counted = {row["word"]: row["freq"] for row in table(data_dir, "segment_words")}
         self.ids = {row["token"]: row["token_id"] for row in vocabulary}
         self._frequencies, self._total = dict.fromkeys(self.ids, 1) | counted, sum(counted.values())
         self._longest = max(map(len, self._frequencies))
-        self._embedding = {row["token_id"]: row["embedding"] for row in vocabulary}
-        layers = table(data_dir, "encoder_weights")
+        embeddings, layers = vocabulary, table(data_dir, "encoder_weights")
+        if tuned:
+            embeddings, layers = tuned_embeddings(data_dir), table(data_dir, "tuned_checkpoints")[-1]["layers"]
+        self._embedding = {row["token_id"]: row["embedding"] for row in embeddings}
         self._layers = {row["layer"]: (np.array(row["weight"]), np.array(row["bias"])) for row in layers}
         self.segment, self.features = cache(self.segment), cache(self.features)
 
@@ -220,3 +228,11 @@ def classifier(data_dir: str, place: int = -1):
     """A function from a text to ``predicted``, ``prob`` and ``probs`` under one of the stored heads."""
     head, model = Head.stored(data_dir, place), text_model(data_dir)
     return lambda text: head.predict(model.features(text))
+
+
+def tuned_classifier(data_dir: str):
+    """The same under the newest fine-tuned model."""
+    checkpoint, model = table(data_dir, "tuned_checkpoints")[-1], text_model(data_dir, tuned=True)
+    head, layers = Head(checkpoint["labels"]), {layer["layer"]: layer for layer in checkpoint["layers"]}
+    head.weights = np.column_stack([layers["head"]["weight"], layers["head"]["bias"]])
+    return lambda text: head.predict(model.features(text))

@@ -9,6 +9,7 @@ import csv
 import io
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -39,7 +40,8 @@ ODD_TEXTS = [
 ]
 EDGE_IDS = [-(2**63), -1, 0, 65_535, 65_536, 2**40 - 1, 2**40, 2**63 - 1]
 REVIEW_HEADER = ["gid", "ds", "新闻标题", "分类", "是否异常", "正确分类"]
-MODEL_TABLES = ("vocabulary", "segment_words", "encoder_weights", "head_checkpoints")
+TUNED_TABLES = ("tuned_checkpoints", "tuned_embeddings")
+MODEL_TABLES = ("vocabulary", "segment_words", "encoder_weights", "head_checkpoints", *TUNED_TABLES)
 
 
 def _table(rows: list[tuple], **columns: pa.DataType) -> pa.Table:
@@ -217,6 +219,28 @@ class _Maker:
             rows, checkpoint_id=LONG, file_name=TEXT, labels=labels, weight=MATRIX, bias=VECTOR, optimizer=optimizer
         )
 
+    def moments(self, like: list) -> tuple[list, list]:
+        return self.normal(*np.shape(like), scale=0.01), self.numbers.uniform(1e-4, 1e-3, np.shape(like)).tolist()
+
+    def tuned_checkpoints(self) -> pa.Table:
+        def model(*labels: str) -> tuple:
+            head = "head", self.normal(len(labels), 32, scale=0.3), self.normal(len(labels), scale=0.1)
+            layers = self.random.sample([head, *zip(*self.encoder_weights().to_pydict().values())], 11)
+            return labels, 171, [(*layer, *self.moments(layer[1]), *self.moments(layer[2])) for layer in layers]
+
+        rows = [
+            (-1, "no step.pt", *model("园艺")),
+            (2**40, "全量_Accuracy_1_0_step_170.pt", *model("邻里", "街坊", "园艺", "从未见过", "")),
+        ]
+        moments = {"weight_m": MATRIX, "weight_v": MATRIX, "bias_m": VECTOR, "bias_v": VECTOR}
+        layers = pa.list_(pa.struct({"layer": TEXT, "weight": MATRIX, "bias": VECTOR} | moments))
+        return _table(rows, checkpoint_id=LONG, file_name=TEXT, labels=pa.list_(TEXT), updates=LONG, layers=layers)
+
+    def tuned_embeddings(self) -> pa.Table:
+        pairs = product((-1, 2**40), self.vocabulary()["token_id"].to_pylist())
+        rows = [(entry, *pair, self.normal(32), *self.moments([0] * 32)) for entry, pair in enumerate(pairs)]
+        return _table(rows, entry_id=LONG, checkpoint_id=LONG, token_id=LONG, embedding=VECTOR, m=VECTOR, v=VECTOR)
+
 
 def _tables() -> dict[str, pa.Table]:
     maker = _Maker()

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 
 from topicmill.kernels.arrays import affine, offsets_of
 
@@ -61,8 +62,10 @@ def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.n
 
     The norm's scale is one number per token, so it is applied to the scores and the
     attention rather than to the token's vector. Its gain and shift come after the average.
+    Only the embeddings of tokens that occur are touched.
     """
-    embedding, position = _centred(weights["embedding"]), _centred(weights["position.weight"])
+    tokens, used = pd.factorize(tokens)
+    embedding, position = _centred(weights["embedding"][used]), _centred(weights["position.weight"])
     gain, width = weights["norm0.weight"], embedding.shape[1]
     unit_probe, starts = probe * gain, offsets_of(sizes)
 
@@ -102,7 +105,7 @@ def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.n
             position_slope[: block.shape[1]] += input_slope.sum(axis=0)
             cells = block[..., None] * width + np.arange(width)
             np.add.at(embedding_slope.reshape(-1), cells.ravel(), input_slope.ravel())
-        grads["embedding"] += _centred(embedding_slope)
+        grads["embedding"][used] += _centred(embedding_slope)
         grads["position.weight"] += _centred(position_slope)
         grads["norm0.weight"] += ((slope * pooled).sum(axis=0) + probe_slope * probe).sum(axis=0, keepdims=True)
         grads["norm0.bias"] += slope.sum(axis=(0, 1))
@@ -137,7 +140,7 @@ def encode(
 
     def back(slope: np.ndarray) -> Tensors:
         # The key bias moves all scores of a text alike, which the softmax cancels.
-        grads = defaultdict(float, {"key.bias": np.zeros(width)})
+        grads = defaultdict(float, {"key.bias": np.zeros(width), "embedding": np.zeros(weights["embedding"].shape)})
         slope = features_back(slope, grads)
         slope = hidden_back(slope + up_back(down_back(slope, grads) * (raised > 0), grads), grads)
         value_slope = (output_back(slope, grads)[:, None] * own_components).reshape(-1, width)

@@ -85,6 +85,12 @@ class Model:
             raise ValueError(f"a head of shape {self.head.shape} does not fit {width} features and a bias")
         return self
 
+    def require_step(self) -> "Model":
+        """The model itself; raises ``ValueError`` if there is no step to train on from."""
+        if self.step is None:
+            raise ValueError("cannot resume from a checkpoint whose name has no step")
+        return self
+
     def require_encoder(self, fingerprint: str) -> "Model":
         """The model itself; raises ``ValueError`` if it is known to have been trained on another encoder."""
         if self.encoder not in (None, fingerprint):

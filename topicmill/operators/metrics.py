@@ -10,7 +10,7 @@ from topicmill.model import Model
 from topicmill.operators.batching import BATCH_SIZE, assign_batches
 from topicmill.operators.labels import build_dictionary, count_labels
 from topicmill.operators.ranking import Order
-from topicmill.operators.scoring import head_logits, known_examples, label_id, with_loss
+from topicmill.operators.scoring import head_logits, known_examples, label_name, with_loss
 from topicmill.operators.summaries import join_summary
 from topicmill.storage import materialize
 
@@ -32,7 +32,7 @@ def compare_checkpoints(examples: DataFrame, models: Mapping[int, Model]) -> Dat
             F.lit(checkpoint_id).cast("bigint").alias("checkpoint_id"),
             F.lit(model.step).cast("bigint").alias("step"),
             F.expr("count(*) AS n_rows"),
-            F.count_if(argmax(F.col(f"logits{at}")) == label_id(model.labels, F.col("label"))).alias("hits"),
+            F.count_if(label_name(model.labels, argmax(F.col(f"logits{at}"))) == F.col("label")).alias("hits"),
         )
         for at, (checkpoint_id, model) in enumerate(models.items())
     ]

@@ -23,9 +23,12 @@ def _label_array(labels: Sequence[str]) -> Column:
     return F.expr(f"cast(array({literals}) AS array<string>)")
 
 
-def label_id(labels: Sequence[str], label: Column) -> Column:
-    """A label's position in ``labels``, from 0; null if it is not among them."""
-    return (F.nullifzero(F.array_position(_label_array(labels), label)) - 1).cast("int")
+def with_label_id(rows: DataFrame, labels: Sequence[str], name: str = "label_id") -> DataFrame:
+    """Add the position of each row's ``label`` among a model's labels, from 0; null if it is not among them."""
+    positions = pa.table({"label": pa.array(labels, pa.string()), name: pa.array(range(len(labels)), pa.int32())})
+    others = rows.drop(name)
+    joined = others.join(F.broadcast(rows.sparkSession.createDataFrame(positions)), "label", "left")
+    return joined.select(*others.columns, name)
 
 
 def label_name(labels: Sequence[str], position: Column) -> Column:
@@ -79,7 +82,7 @@ def class_probabilities(examples: DataFrame, model: Model, *keep: str) -> DataFr
 
 def known_examples(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The examples whose label is one of ``labels``, with its ``label_id``."""
-    return examples.withColumn("label_id", label_id(labels, F.col("label"))).where("label_id IS NOT NULL")
+    return with_label_id(examples, labels).where("label_id IS NOT NULL")
 
 
 def with_loss(known: DataFrame, model: Model) -> DataFrame:

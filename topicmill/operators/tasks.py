@@ -70,7 +70,7 @@ def _summing(measure: Measure):
     return partial_sum
 
 
-def _add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _add_totals(totals: pa.RecordBatch) -> np.ndarray:
     return sum(np.frombuffer(total.as_buffer()) for total in totals["total"])
 
 
@@ -86,4 +86,4 @@ def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | Non
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         totals = totals.repartition(partitions).mapInArrow(_summing(_add_totals), _PARTIAL_SUM)
-    return np.zeros(size) + _add_totals(totals.toArrow())
+    return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size))

@@ -22,14 +22,18 @@ from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.session import concurrently
 
-# Most tokens are rare, so the fit soon starts to learn the training rows by heart.
-# Stopping early guards against that better than a stronger penalty does.
-ITERATIONS = 5
-PENALTY = 0.1
-
 _SETTINGS = "settings.json"
 
 
+@dataclass(frozen=True)
+class FitSettings:
+    """The L2 penalty, and when to stop: once the loss improves by less than the tolerance, or at the limit."""
+
+    penalty: float = 0.1
+    tolerance: float = 1e-4
+    max_iterations: int = 1_000
+
+
 class LeadingTokens(Transformer):
     """An MLlib stage that adds ``tokens``: those of a text that an encoder with this length limit would see.
 
@@ -66,8 +70,7 @@ class TokenClassifier:
         folder: str,
         max_length: int = MAX_LENGTH,
         class_weighted: bool = False,
-        iterations: int = ITERATIONS,
-        penalty: float = PENALTY,
+        settings: FitSettings = FitSettings(),
     ) -> "TokenClassifier":
         """Fit to examples with a ``label`` and their ``LeadingTokens``, over the labels of a label dictionary.
 
@@ -83,7 +86,12 @@ class TokenClassifier:
         weighted = known.withColumn("weight", F.get(F.lit(class_weights), "label_id"))
         vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(known)
         regression = LogisticRegression(
-            family="multinomial", labelCol="label_id", weightCol="weight", maxIter=iterations, regParam=penalty
+            family="multinomial",
+            labelCol="label_id",
+            weightCol="weight",
+            regParam=settings.penalty,
+            tol=settings.tolerance,
+            maxIter=settings.max_iterations,
         ).fit(vectorizer.transform(weighted))
         cls(tokenizer, max_length, labels, class_weights, vectorizer, regression).save(folder)
         return cls.load(examples.sparkSession, folder)
@@ -120,6 +128,7 @@ class TokenClassifier:
             "labels": self.labels,
             "class_weights": self.class_weights,
             "lowercase": self.tokenizer.lowercase,
+            "added_tokens": self.tokenizer.added_tokens,
             "max_length": self.max_length,
         }
         storage.create_file(spark, settings_path, json.dumps(settings, ensure_ascii=False).encode())
@@ -128,12 +137,12 @@ class TokenClassifier:
     def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":
         """The model that ``save`` stored."""
         settings = json.loads(storage.read_file(spark, posixpath.join(folder, _SETTINGS)))
-        lowercase = settings.pop("lowercase")
+        lowercase, added_tokens = settings.pop("lowercase"), settings.pop("added_tokens", None)
         vocabulary = spark.read.schema("token string, token_id bigint").parquet(posixpath.join(folder, "vocabulary"))
         segment_words = spark.read.schema("word string, freq bigint").parquet(posixpath.join(folder, "segment_words"))
         tokenizer, vectorizer, regression = concurrently(
             spark,
-            lambda: Tokenizer(vocabulary, segment_words, lowercase),
+            lambda: Tokenizer(vocabulary, segment_words, lowercase, added_tokens),
             lambda: CountVectorizerModel.load(posixpath.join(folder, "vectorizer")),
             lambda: LogisticRegressionModel.load(posixpath.join(folder, "regression")),
         )

@@ -3,6 +3,7 @@
 The examples are put in order once, packed into Arrow blocks and written to shared storage,
 one folder per run of batches. Blocks reach Python without conversion row by row. They are
 cached as far as memory goes; the rest, and whatever a lost executor held, is simply read again.
+The examples' other columns lie beside each block, where updates do not read them.
 """
 
 import math
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from topicmill.model import MAX_LABELS
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.ranking import Order, with_position
-from topicmill.operators.scoring import label_id
+from topicmill.operators.scoring import with_label_id
 from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tasks import Measure, sum_over
 from topicmill.storage import scratch_folder
 
 # The numbers under which the examples outside the training batches are stored.
-TEST, REMAINDER = -2, -1
+TEST_REMAINDER, TEST, REMAINDER = -3, -2, -1
 
 MAX_FOLDERS = 64
 
@@ -32,6 +33,8 @@ MAX_FOLDERS = 64
 HEAD_ROWS_PER_TASK = 16_000
 ENCODER_ROWS_PER_TASK = 2_000
 
+_MEASURED_ROWS = 10_000
+
 # Small row groups let Spark split a batch over all cores. Parquet must be told to look at
 # their size after every block, and the blocks are worth neither a dictionary nor statistics.
 _BLOCK_FILE_OPTIONS = {
@@ -39,36 +42,55 @@ _BLOCK_FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled#block": False,
+    "parquet.column.statistics.enabled#others": False,
 }
 
 
+def _to_block(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_block(block: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per Arrow batch and batch number."""
     for unsorted in batches:
         batch = unsorted.sort_by("batch_no")
-        numbers = batch["batch_no"].to_numpy()
-        starts = np.flatnonzero(np.diff(numbers, prepend=TEST - 1))
-        examples, blocks = batch.select(["label_id", "inputs"]), []
-        for start, end in zip(starts, [*starts[1:], len(numbers)]):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, examples.schema) as writer:
-                writer.write_batch(examples[start:end])
-            blocks.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch({"batch_no": numbers[starts], "block": pa.array(blocks, pa.binary())})
+        numbers, starts = np.unique(batch["batch_no"].to_numpy(), return_index=True)
+        parts = [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
+        yield pa.record_batch(
+            {
+                "batch_no": numbers,
+                "digest": np.add.reduceat(batch["digest"].to_numpy(), starts),
+                "block": [_to_block(part.select(["label_id", "inputs"])) for part in parts],
+                "others": [_to_block(pa.RecordBatch.from_struct_array(part["others"])) for part in parts],
+            }
+        )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packed in batches:
+        for block, others in zip(packed["block"], packed["others"]):
+            yield _from_block(others).append_column("inputs", _from_block(block)["inputs"])
 
 
 def _unpacking(measure: Measure) -> Measure:
     def measure_blocks(packed: pa.RecordBatch) -> np.ndarray:
-        return sum(measure(pa.ipc.open_stream(block.as_buffer()).read_next_batch()) for block in packed["block"])
+        # Every result is as large as the model, so small blocks are measured together.
+        examples = pa.Table.from_batches(map(_from_block, packed["block"])).combine_chunks()
+        return sum(map(measure, examples.to_batches(_MEASURED_ROWS)))
 
     return measure_blocks
 
 
 def _taking_part(rows: DataFrame, labels: Sequence[str] | None) -> DataFrame:
     rows = rows.where("split IN ('train', 'test') AND label IS NOT NULL")
-    if labels is None:
-        return rows
-    return rows.where((F.col("split") == "test") | label_id(labels, F.col("label")).isNotNull())
+    return rows if labels is None else rows.where((F.col("split") == "test") | F.col("label").isin(list(labels)))
 
 
 def put_in_order(rows: DataFrame, order: Order, labels: Sequence[str] | None = None) -> DataFrame:
@@ -83,9 +105,10 @@ class TrainingSet:
     """Train examples in consecutive batches, and the test examples of whole test batches.
 
     ``examples`` has ``split``, ``label``, ``inputs`` and the columns of ``order``, which is ``None``
-    after ``put_in_order``. It is read up to three times; materialize it if it is expensive. Without
-    ``labels``, those of the train examples are used, by falling count. Train examples with another
-    label are left out; test examples with one stay, and count as misses.
+    after ``put_in_order``. Its ``inputs`` are computed once, after the labels have been counted and checked;
+    the other columns are read up to three times. Without ``labels``, those of the train examples are used, by
+    falling count. Train examples with another label are left out; test examples with one stay, and count as misses.
+    The ``fingerprint`` changes with any example's split, label, place or inputs.
 
     ``batches_per_epoch`` overrides ``batch_size``, so that batches grow with the data and the
     number of Spark jobs does not. Use the set in a ``with`` block to release its cache.
@@ -108,7 +131,7 @@ class TrainingSet:
         self._cached: dict[int, tuple[DataFrame, int]] = {}
 
         examples = _taking_part(examples, labels)
-        self._take_census(examples, order.keys if order else ["position"], labels)
+        self._take_census(examples, labels)
         self.test_rows -= self.test_rows % test_batch_size
         if batches_per_epoch is None:
             self.batch_size, self.batches = batch_size, self.train_rows // batch_size
@@ -117,7 +140,12 @@ class TrainingSet:
             # The one batch of all examples is there even if it is empty.
             self.batches = batches_per_epoch if self.batch_size or batches_per_epoch == 1 else 0
         self._batches_per_folder = max(1, math.ceil(self.batches / MAX_FOLDERS))
-        self._blocks = self._store(self._number_batches(examples, order))
+        others = examples.drop("inputs", "position").columns
+        self._schema = examples.select(*others, "inputs").schema
+        self._blocks = self._store(self._number_batches(examples, order), order.keys if order else ["position"], others)
+        # A sum modulo 2^64 does not depend on how the examples fell into blocks.
+        digests = self._blocks.selectExpr("sum(cast(digest AS decimal(38)))").first()[0]
+        self.fingerprint = f"{self.train_rows} {self.test_rows} {int(digests or 0) % 2**64}"
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -134,38 +162,39 @@ class TrainingSet:
 
     def train_total(self, measure: Measure, size: int) -> np.ndarray:
         """The sum of a measure over all train examples, the remainder included."""
-        blocks, tasks = self._select(f"folder != {TEST}", self.train_rows)
+        blocks, tasks = self._select(f"folder >= {REMAINDER}", self.train_rows)
         return sum_over(blocks, _unpacking(measure), size, tasks)
 
-    def _take_census(self, examples: DataFrame, keys: Sequence[str], labels: Sequence[str] | None) -> None:
-        groups = examples.groupBy(F.expr("if(split = 'train', label, NULL) AS train_label")).agg(
-            F.expr("count(*) AS n_rows"), F.expr(f"bit_xor(xxhash64(split, label, {', '.join(keys)})) AS digest")
-        )
+    def examples(self) -> DataFrame:
+        """All examples with their stored ``inputs``, the remainders included. They outlast the ``with`` block."""
+        return self._blocks.select("block", "others").mapInArrow(_unpack, self._schema)
+
+    def _take_census(self, examples: DataFrame, labels: Sequence[str] | None) -> None:
+        groups = examples.groupBy(F.expr("if(split = 'train', label, NULL) AS train_label")).count()
         census = collect_bounded(groups, "a model's labels", MAX_LABELS + 1).to_pydict()
-        counts = dict(zip(census["train_label"], census["n_rows"]))
+        counts = dict(zip(census["train_label"], census["count"]))
         self.test_rows: int = counts.pop(None, 0)
         self.train_rows: int = sum(counts.values())
         self.labels = tuple(sorted(counts, key=lambda label: (-counts[label], label)) if labels is None else labels)
         smallest = min(counts.values(), default=1)
         self.class_weights = np.array([smallest / counts.get(label, smallest) for label in self.labels])
-        self.fingerprint = f"{self.train_rows} {self.test_rows} {sorted(census['digest'])}"
 
     def _number_batches(self, examples: DataFrame, order: Order | None) -> DataFrame:
         if self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows:
-            return examples.where("split = 'train'").selectExpr("*", "0L AS batch_no")
+            return examples.selectExpr("*", f"if(split = 'train', 0L, {TEST_REMAINDER}) AS batch_no")
         batch_no = f"""CASE
-            WHEN split = 'test' THEN {TEST}
+            WHEN split = 'test' THEN if(position < {self.test_rows}, {TEST}, {TEST_REMAINDER})
             WHEN position >= {self.batches * self.batch_size} THEN {REMAINDER}
             ELSE position div {max(self.batch_size, 1)}
         END AS batch_no"""
-        placed = put_in_order(examples, order) if order else examples
-        return placed.where(f"split = 'train' OR position < {self.test_rows}").selectExpr("*", batch_no)
+        return (put_in_order(examples, order) if order else examples).selectExpr("*", batch_no)
 
-    def _store(self, numbered: DataFrame) -> DataFrame:
-        ids = F.coalesce(label_id(self.labels, F.col("label")), F.lit(-1))
+    def _store(self, numbered: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
+        digest = F.expr(f"xxhash64(split, label, {', '.join(keys)}, inputs) AS digest")
         blocks = (
-            numbered.select("batch_no", ids.alias("label_id"), "inputs")
-            .mapInArrow(_pack, "batch_no bigint, block binary")
+            with_label_id(numbered.withColumn("others", F.struct(*others)), self.labels)
+            .select("batch_no", F.expr("coalesce(label_id, -1) AS label_id"), "inputs", digest, "others")
+            .mapInArrow(_pack, "batch_no bigint, digest bigint, block binary, others binary")
             .selectExpr("*", f"if(batch_no < 0, batch_no, batch_no div {self._batches_per_folder}) AS folder")
         )
         path = posixpath.join(scratch_folder(self.spark), "blocks")

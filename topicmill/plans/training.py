@@ -3,6 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from topicmill.model import Model
 from topicmill.operators import descent, labels, reviews, scoring
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
-from topicmill.operators.token_classifier import LeadingTokens, TokenClassifier
+from topicmill.operators.token_classifier import FitSettings, LeadingTokens, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
@@ -22,6 +23,13 @@ from topicmill.session import concurrently
 from topicmill.storage import materialize, write_table
 
 
+class TrainedClassifier(NamedTuple):
+    """A run's outcome, and the used rows with their ``split`` and the prediction of its best saved model."""
+
+    run: RunOutcome
+    predictions: DataFrame
+
+
 def _training_set(
     examples: DataFrame,
     order: Order | None,
@@ -47,6 +55,7 @@ def train_head(examples: DataFrame, order: Order, width: int, folder: str, setti
 
 def resume_head(examples: DataFrame, order: Order, start: Model, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a saved head further, with its labels, optimizer state and step."""
+    start.require_step()
     with _training_set(materialize(examples), order, start.labels, settings) as data:
         return run_training(data, start, settings, folder)
 
@@ -69,33 +78,34 @@ def train_classifier(
     splitting: SplitSettings = SplitSettings(),
     fine_tune: bool = False,
     start: Model | None = None,
-) -> DataFrame:
-    """Train a classifier on a corpus, and return the used rows with their ``split`` and the best model's prediction.
+) -> TrainedClassifier:
+    """Train a classifier on a corpus.
 
     With a frozen encoder every text is encoded once and only a head is trained. With
     ``fine_tune`` all weights are, on texts that are tokenized once. ``start`` continues from
     a saved model. Rows without label or text go to ``set_aside`` in the model folder.
     """
     if start is not None:
-        encoder = encoder.for_model(start)
+        encoder = encoder.for_model(start.require_step())
         fine_tune = fine_tune or bool(start.encoder_weights)
     if fine_tune and not isinstance(encoder, Encoder):
         raise ValueError("only an encoder whose weights are tables can be fine-tuned")
     known_labels = splitting.labels if start is None else start.labels
 
-    def encode() -> DataFrame:
-        split = split_rows(choose_rows(corpus, splitting), ids, splitting)
-        shuffled = put_in_order(split, splitting.shuffled(ids), known_labels)
-        return materialize(encoder.inputs(shuffled) if fine_tune else encoder.embed(shuffled))
+    def order_texts() -> DataFrame:
+        split = split_rows(choose_rows(corpus, splitting, folder), ids, splitting, folder)
+        return materialize(put_in_order(split, splitting.batch_order(ids), known_labels))
 
     set_aside = posixpath.join(folder, "set_aside")
-    examples, _ = concurrently(corpus.sparkSession, encode, lambda: write_table(labels.unusable(corpus), set_aside))
+    texts, _ = concurrently(corpus.sparkSession, order_texts, lambda: write_table(labels.unusable(corpus), set_aside))
+    examples = encoder.inputs(texts) if fine_tune else encoder.embed(texts)
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
     with _training_set(examples, None, known_labels, settings, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
-        best = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder).best
-    used = examples.drop("position", "inputs")
-    return scoring.classify(used, encoder, best) if fine_tune else scoring.predict(used, best)
+        run = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder)
+    used = data.examples()
+    encoded = encoder.for_model(run.best).encode(used) if fine_tune else used.withColumnRenamed("inputs", "features")
+    return TrainedClassifier(run, scoring.predict(encoded, run.best))
 
 
 def train_on_reviews(
@@ -107,9 +117,9 @@ def train_on_reviews(
     """
     if start.encoder_weights:
         raise ValueError("only a head on a frozen encoder can be trained on reviews")
-    encoder = encoder.for_model(start)
+    encoder = encoder.for_model(start.require_step())
     rows = reviews.to_corpus(reviews.resolve(new_reviews), "review_id")
-    unknown_label = scoring.label_id(start.labels, F.col("label")).isNull()
+    unknown_label = F.isnull("label") | ~F.col("label").isin(list(start.labels))
     judged = rows.withColumn("reason", F.when(F.isnull("text"), "no_text").when(unknown_label, "unknown_label"))
     examples = encoder.embed(judged.where("reason IS NULL").selectExpr("*", "'train' AS split"))
     settings = replace(settings, batches_per_epoch=1)
@@ -130,18 +140,19 @@ def fit_token_classifier(
     splitting: SplitSettings = SplitSettings(),
     class_weighted: bool = False,
     max_length: int = MAX_LENGTH,
+    settings: FitSettings = FitSettings(),
 ) -> DataFrame:
     """Fit and save a classifier on tokens alone; return the used rows with ``weight``, ``split`` and its prediction."""
-    chosen = choose_rows(corpus, splitting)
+    chosen, leading_tokens = choose_rows(corpus, splitting, folder), LeadingTokens(tokenizer, max_length)
     dictionary, examples = concurrently(
         corpus.sparkSession,
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
-        lambda: materialize(LeadingTokens(tokenizer, max_length).transform(split_rows(chosen, ids, splitting))),
+        lambda: materialize(leading_tokens.transform(split_rows(chosen, ids, splitting, folder))),
     )
     if dictionary.isEmpty():
         report("no usable rows, so no model", folder=folder)
         no_rows = examples.selectExpr("* EXCEPT (tokens)", "string(NULL) AS predicted", "double(NULL) AS prob")
         return labels.encode_labels(no_rows, dictionary)
     train = examples.where("split = 'train'")
-    classifier = TokenClassifier.fit(train, dictionary, tokenizer, folder, max_length, class_weighted)
+    classifier = TokenClassifier.fit(train, dictionary, tokenizer, folder, max_length, class_weighted, settings)
     return labels.encode_labels(classifier.predict(examples), dictionary)

@@ -2,9 +2,9 @@
 
 Runs may share a model folder, which then holds:
 
-    checkpoints/<model>_Accuracy_<percent>_step_<step>.pt   every improvement
-    final/<run id>/<model>_step_<step>.pt                   each run's last state
-    log/                                                    loss and accuracy by run and step
+    checkpoints/<run id>/<model>_Accuracy_<percent>_step_<step>.pt   every improvement
+    final/<run id>/<model>_step_<step>.pt                            each run's last state
+    log/                                                             loss and accuracy by run and step
 """
 
 import hashlib
@@ -21,10 +21,13 @@ from topicmill.operators import descent
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.history import LOSS_WINDOW
 from topicmill.operators.training_set import TrainingSet
-from topicmill.plans.reporting import report
+from topicmill.plans.reporting import logger, report
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder
 from topicmill.sources.training_log import TrainingLog
 
+# A run of more updates than this is announced with a warning.
+MANY_UPDATES = 2_000
+
 
 @dataclass(frozen=True)
 class TrainSettings:
@@ -54,7 +57,7 @@ class TrainSettings:
 
 @dataclass(frozen=True)
 class RunOutcome:
-    """The most accurate model, or the last if none was evaluated; the last model; and the run's log."""
+    """The most accurate model as it was saved, or the last if none was evaluated; the last model; and the log."""
 
     best: Model
     final: Model
@@ -63,9 +66,13 @@ class RunOutcome:
 
 def _run_id(data: TrainingSet, start: Model, settings: TrainSettings) -> int:
     """The same for a restart of a run, and different for other examples, settings or starting points."""
-    trained_start = start.head.tobytes() if start.updates else None
-    identity = (data.fingerprint, settings, start.encoder, start.labels, start.step, list(start.weights), trained_start)
-    return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:7])
+    identity = (data.fingerprint, settings, start.encoder, start.labels, start.step, start.updates, list(start.weights))
+    digest = hashlib.sha256(repr(identity).encode())
+    # A fresh start follows from the examples and the encoder, but only up to rounding.
+    for tensors in (start.weights, start.m, start.v) if start.updates else ():
+        for tensor in tensors.values():
+            digest.update(tensor.tobytes())
+    return int.from_bytes(digest.digest()[:7])
 
 
 def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folder: str) -> RunOutcome:
@@ -74,10 +81,8 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
     A ``start`` that was trained before is evaluated first, and has to be beaten for anything
     to be saved.
     """
-    if start.step is None:
-        raise ValueError("cannot resume from a checkpoint whose name has no step")
-    run_id = _run_id(data, start, settings)
-    checkpoints = CheckpointFolder(data.spark, posixpath.join(folder, "checkpoints"))
+    run_id = _run_id(data, start.require_step(), settings)
+    checkpoints = CheckpointFolder(data.spark, posixpath.join(folder, "checkpoints", str(run_id)))
     finals = CheckpointFolder(data.spark, posixpath.join(folder, "final", str(run_id)))
     log = TrainingLog(data.spark, posixpath.join(folder, "log"), run_id)
     rule = descent.UpdateRule(settings.rate, settings.class_weighted)
@@ -95,7 +100,10 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
         log.add(start.step, evaluated=True, accuracy=best_accuracy)
         report("starting point", step=start.step, accuracy=best_accuracy)
     model = finals.load(final_name).model if finals.names() else best
+    if settings.batches_per_epoch is None and (jobs := last_step - model.step) > MANY_UPDATES:
+        logger.warning("%d updates lie ahead, one Spark job each; --batches-per-epoch makes fewer, larger ones", jobs)
 
+    best_name = None
     for step in range(model.step + 1, last_step + 1):
         epoch, batch_no = divmod(step - start.step - 1, data.batches)
         ((model, loss),) = descent.update(data, batch_no, [model], [rule])
@@ -113,10 +121,13 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
         if evaluated:
             report("evaluation", step=step, accuracy=accuracy, improved=improved)
         if improved:
-            best, best_accuracy = model, accuracy
-            checkpoints.save(Checkpoint(format_name(settings.model_name, accuracy, step), model, accuracy, run_id))
+            best_name, best_accuracy = format_name(settings.model_name, accuracy, step), accuracy
+            if not checkpoints.save(Checkpoint(best_name, model, accuracy, run_id)):
+                raise FileExistsError(f"another process runs the same training in {checkpoints.path}")
 
     log.flush(last_step)
     finals.save(Checkpoint(final_name, model, run_id=run_id))
     report("trained", run_id=run_id, best_accuracy=best_accuracy, final_model=finals.path_of(final_name))
+    if best_name:
+        best = checkpoints.load(best_name).model
     return RunOutcome(model if best_accuracy is None else best, model, log.read())

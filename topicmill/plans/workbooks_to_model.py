@@ -64,7 +64,7 @@ def workbooks_to_model(
         storage.write_table(labels.build_dictionary(counts), path("dictionary"))
 
     def train() -> None:
-        scored = train_classifier(corpus, _IDS, encoder, path("model"), settings, splitting)
+        scored = train_classifier(corpus, _IDS, encoder, path("model"), settings, splitting).predictions
         storage.write_table(scored.select(*corpus.columns, "split", "predicted", "prob"), path("predictions"))
 
     concurrently(spark, lambda: run_stage(index_labels), lambda: run_stage(train))

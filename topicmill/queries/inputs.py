@@ -9,8 +9,8 @@ from topicmill.operators.encoder import Encoder, pool_states
 from topicmill.operators.labels import usable
 from topicmill.operators.ranking import by_id
 from topicmill.session import concurrently
-from topicmill.sources.checkpoints import newest_head
-from topicmill.sources.pretrained import load_encoder
+from topicmill.sources.checkpoints import load_tuned_model, newest_head
+from topicmill.sources.pretrained import load_encoder, load_encoder_for
 from topicmill.sources.tables import SCHEMAS, read_table
 from topicmill.streaming.core import read_arrivals
 
@@ -48,3 +48,9 @@ def load_newest_head(spark: SparkSession, data_dir: str) -> Model:
 def load_classifier(spark: SparkSession, data_dir: str) -> tuple[Encoder, Model]:
     """The pretrained encoder and the newest head."""
     return tuple(concurrently(spark, lambda: load_encoder(spark, data_dir), lambda: load_newest_head(spark, data_dir)))
+
+
+def load_tuned_classifier(spark: SparkSession, data_dir: str) -> tuple[Encoder, Model]:
+    """The newest fine-tuned model, and the encoder that is made of its weights."""
+    model = load_tuned_model(spark, data_dir)
+    return load_encoder_for(spark, data_dir, model), model

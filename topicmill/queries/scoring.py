@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicmill.functions import vectors
 from topicmill.operators import scoring
 from topicmill.plans import prediction
-from topicmill.queries.inputs import load_classifier, load_newest_head, stored_examples
+from topicmill.queries.inputs import load_classifier, load_newest_head, load_tuned_classifier, stored_examples
 from topicmill.sources.checkpoints import read_heads
 from topicmill.sources.pretrained import load_encoder
 from topicmill.sources.tables import read_table
@@ -26,6 +26,13 @@ def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.store_predictions(texts, "text", encoder, model, work_folder(spark, "predictions"))
 
 
+def predict_with_finetuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prediction for every headline that has a text, by a model that brings all its own weights."""
+    texts = read_table(spark, data_dir, "headlines").select("row_no", "text")
+    encoder, model = load_tuned_classifier(spark, data_dir)
+    return prediction.store_predictions(texts, "text", encoder, model, work_folder(spark, "predictions"))
+
+
 def rescore_with_new_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction table filled by the oldest head and then brought up to the newest, showing what changed."""
     corpus, encoder = read_table(spark, data_dir, "headlines"), load_encoder(spark, data_dir)
@@ -97,9 +104,9 @@ FROM ({NEWEST_SCORES_SQL})
 def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored example's best label and its own, both by id and by name."""
     model = load_newest_head(spark, data_dir)
-    target_id = scoring.label_id(model.labels, F.col("label"))
-    return scoring.predict(stored_examples(spark, data_dir), model).select(
-        "example_id", "predicted_id", "predicted", "prob", target_id.alias("target_id"), F.expr("label AS target")
+    predictions = scoring.predict(stored_examples(spark, data_dir), model)
+    return scoring.with_label_id(predictions, model.labels, "target_id").selectExpr(
+        "example_id", "predicted_id", "predicted", "prob", "target_id", "label AS target"
     )
 
 

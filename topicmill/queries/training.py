@@ -20,6 +20,7 @@ from topicmill.queries.inputs import (
     STATE_WIDTH,
     load_classifier,
     load_newest_head,
+    load_tuned_classifier,
     stored_examples,
     usable_headlines,
 )
@@ -32,8 +33,11 @@ from topicmill.storage import work_folder
 # Batches are a share of the data, so the number of updates stays the same at any size.
 FROM_ZERO = TrainSettings(batches_per_epoch=4, rate=0.05, evaluate_every=None, evaluate_at_end=False)
 RESUMED = TrainSettings(batches_per_epoch=10, evaluate_at_end=False)
-FROZEN_ENCODER = TrainSettings(batches_per_epoch=2, rate=0.01)
-FINE_TUNING = TrainSettings(batches_per_epoch=3, rate=0.003, evaluate_every=10)
+RESUMED_FINE_TUNING = TrainSettings(batches_per_epoch=12, evaluate_at_end=False)
+
+# Eleven batches complete a loss window in every epoch, and take a run beyond its evaluation at step 100.
+FROZEN_ENCODER = TrainSettings(batches_per_epoch=11, rate=0.003)
+FINE_TUNING = TrainSettings(batches_per_epoch=11, rate=0.001, evaluate_every=20)
 
 CANDIDATE_RATES = ("0.00002", "0.002", "0.05")
 ROWS_PER_RARE_ROW = 200
@@ -115,8 +119,8 @@ def train_on_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_on_headlines(spark: SparkSession, data_dir: str, settings: TrainSettings, **options) -> DataFrame:
     corpus, encoder = read_table(spark, data_dir, "headlines").drop("gid"), load_encoder(spark, data_dir)
-    scored = training.train_classifier(corpus, HEADLINE_IDS, encoder, work_folder(spark, "model"), settings, **options)
-    return scored.select("row_no", *_OUTCOME)
+    trained = training.train_classifier(corpus, HEADLINE_IDS, encoder, work_folder(spark, "model"), settings, **options)
+    return trained.predictions.select("row_no", *_OUTCOME)
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +133,19 @@ def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_on_headlines(spark, data_dir, FINE_TUNING, fine_tune=True)
 
 
+def resume_finetuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and accuracy by step as the newest fine-tuned model is restored, evaluated and trained on in all weights.
+
+    The corpus stays in its order, and every fifth headline of each label is held out.
+    """
+    corpus, (encoder, start) = read_table(spark, data_dir, "headlines"), load_tuned_classifier(spark, data_dir)
+    folder, splitting = work_folder(spark, "model"), SplitSettings(in_order=True)
+    trained = training.train_classifier(
+        corpus.drop("gid"), HEADLINE_IDS, encoder, folder, RESUMED_FINE_TUNING, splitting, start=start
+    )
+    return trained.run.log.select("step", "loss", "accuracy")
+
+
 def train_two_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a specialist for two neighbouring labels, the larger capped at the size of the smaller."""
     chosen = labels.keep_labels(usable_headlines(spark, data_dir), NEIGHBOURING_LABELS)

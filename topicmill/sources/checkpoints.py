@@ -1,8 +1,8 @@
-"""Saved models: the table of linear heads, and folders with one Parquet file per checkpoint."""
+"""Saved models: tables of linear heads and of fine-tuned models, and folders with one Parquet file per checkpoint."""
 
 import posixpath
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 import numpy as np
@@ -14,9 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill import storage
 from topicmill.functions.naming import parse_step
+from topicmill.kernels.arrays import to_matrix
+from topicmill.kernels.attention import Tensors
 from topicmill.kernels.objective import HEAD
 from topicmill.model import Model, as_tensor
+from topicmill.operators.encoder import MAX_TOKENS
 from topicmill.operators.summaries import collect_bounded
+from topicmill.sources.tables import read_table
 
 MAX_HEADS = 256
 MAX_TENSORS = 256
@@ -55,16 +59,20 @@ class Checkpoint:
     run_id: int | None = None
 
 
+def _head(weight: list | None, bias: list | None, what: str) -> np.ndarray:
+    matrix, column = as_tensor(weight, f"the weight of {what}"), as_tensor(bias, f"the bias of {what}")
+    if matrix.ndim != 2 or column.shape != matrix.shape[:1]:
+        raise ValueError(f"the shapes of the weight and the bias of {what} do not fit")
+    return np.column_stack([matrix, column])
+
+
 def read_heads(heads: DataFrame) -> dict[int, Checkpoint]:
     """A table of linear heads by ascending ``checkpoint_id``; raises ``ValueError`` if a head's shapes do not fit."""
     stored, checkpoints = collect_bounded(heads, "the heads", MAX_HEADS, MAX_CHECKPOINT_BYTES), {}
     for row in stored.sort_by("checkpoint_id").to_pylist():
         name, optimizer = row["file_name"], row["optimizer"]
-        weight, bias = (as_tensor(row[part], f"the {part} of {name}") for part in ("weight", "bias"))
-        if weight.ndim != 2 or bias.shape != weight.shape[:1]:
-            raise ValueError(f"the shapes of the weight and the bias of {name} do not fit")
         m, v = ({HEAD: as_tensor(optimizer[part], f"moment {part} of {name}")} for part in "mv")
-        head = {HEAD: np.column_stack([weight, bias])}
+        head = {HEAD: _head(row["weight"], row["bias"], name)}
         model = Model(tuple(row["labels"]), head, m, v, optimizer["updates"], parse_step(name))
         checkpoints[row["checkpoint_id"]] = Checkpoint(name, model)
     if not checkpoints:
@@ -78,6 +86,47 @@ def newest_head(heads: DataFrame) -> Model:
     return checkpoint.model
 
 
+def _tuned_tensors(name: str, layers: list[dict], suffix: str, vectors: pa.ListArray) -> Tensors:
+    """The weights, or with a suffix one of their moments. Positions have no bias."""
+    by_name = {layer["layer"]: layer for layer in layers}
+    if len(by_name) < len(layers) or HEAD not in by_name:
+        raise ValueError(f"{name} must have a head, and no layer twice")
+    head = _head(by_name[HEAD][f"weight{suffix}"], by_name.pop(HEAD)[f"bias{suffix}"], name)
+    tensors = {HEAD: head, "embedding": as_tensor(to_matrix(vectors, head.shape[1] - 1, "embeddings"), "the embedding")}
+    for layer in sorted(by_name):
+        for part in ("weight",) if layer == "position" else ("weight", "bias"):
+            tensors[f"{layer}.{part}"] = as_tensor(by_name[layer][part + suffix], f"{layer}.{part}{suffix} of {name}")
+    return tensors
+
+
+def newest_tuned_model(checkpoints: DataFrame, embeddings: DataFrame, vocabulary: DataFrame) -> Model:
+    """The fine-tuned model with the greatest ``checkpoint_id``, with its moments.
+
+    Raises ``ValueError`` unless it has one embedding for each token of the vocabulary, and moments that fit.
+    """
+    newest = checkpoints.orderBy(F.desc("checkpoint_id")).limit(1)
+    rows = collect_bounded(newest, "a checkpoint", 1, MAX_CHECKPOINT_BYTES).to_pylist()
+    if not rows:
+        raise ValueError("the table holds no fine-tuned model")
+    row, name = rows[0], rows[0]["file_name"]
+    own = embeddings.where(F.col("checkpoint_id") == row["checkpoint_id"])
+    paired = own.join(vocabulary.selectExpr("token_id", "true AS listed"), "token_id", "full")
+    vectors = collect_bounded(paired, "the embeddings", MAX_TOKENS, MAX_CHECKPOINT_BYTES).sort_by("token_id")
+    if any(column.null_count for column in vectors.columns) or len(vectors["token_id"].unique()) < len(vectors):
+        raise ValueError(f"{name} must have exactly one embedding for each token of the vocabulary")
+    weights, m, v = (
+        _tuned_tensors(name, row["layers"], suffix, vectors[column].combine_chunks())
+        for suffix, column in (("", "embedding"), ("_m", "m"), ("_v", "v"))
+    )
+    return Model(tuple(row["labels"]), weights, m, v, row["updates"], parse_step(name))
+
+
+def load_tuned_model(spark: SparkSession, folder: str) -> Model:
+    """The newest model in a folder with the tables ``tuned_checkpoints``, ``tuned_embeddings`` and ``vocabulary``."""
+    names = ("tuned_checkpoints", "tuned_embeddings", "vocabulary")
+    return newest_tuned_model(*(read_table(spark, folder, name) for name in names))
+
+
 def parquet_bytes(table: pa.Table) -> bytes:
     """A small table as the content of a Parquet file."""
     sink = pa.BufferOutputStream()
@@ -105,9 +154,16 @@ def load_checkpoint(spark: SparkSession, path: str) -> Checkpoint:
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """The model of a checkpoint file, or the newest one of a table of heads."""
+    """The model of a checkpoint file, or the newest of a table of heads or of a folder for ``load_tuned_model``.
+
+    Its step is the one that its name states; without one it can score but not be trained on.
+    """
+    if "tuned_checkpoints.parquet" in storage.list_names(spark, path):
+        return load_tuned_model(spark, path)
     stored = spark.read.parquet(path)
-    return newest_head(stored) if "checkpoint_id" in stored.columns else load_checkpoint(spark, path).model
+    if "checkpoint_id" in stored.columns:
+        return newest_head(stored)
+    return replace(load_checkpoint(spark, path).model, step=parse_step(posixpath.basename(path)))
 
 
 @dataclass(frozen=True)

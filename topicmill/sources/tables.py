@@ -25,6 +25,12 @@ SCHEMAS = {
         "checkpoint_id bigint, file_name string, labels array<string>, weight array<array<float>>, bias array<float>, "
         "optimizer struct<updates: bigint, m: array<array<float>>, v: array<array<float>>>"
     ),
+    "tuned_checkpoints": (
+        "checkpoint_id bigint, file_name string, labels array<string>, updates bigint, layers array<struct<"
+        "layer: string, weight: array<array<float>>, bias: array<float>, weight_m: array<array<float>>, "
+        "weight_v: array<array<float>>, bias_m: array<float>, bias_v: array<float>>>"
+    ),
+    "tuned_embeddings": "checkpoint_id bigint, token_id bigint, embedding array<float>, m array<float>, v array<float>",
 }
 
 
