@@ -11,12 +11,13 @@ from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, table
 from tests.support.frames import corpus_of
 from topicmill import cli
-from topicmill.operators.token_classifier import TokenClassifier
+from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.plans import curation, prediction, training, workbooks_to_model
 from topicmill.plans.reporting import counting
 from topicmill.queries.curation import MERGE_REVIEWS_INTO_CORPUS_SQL
+from topicmill.queries.inputs import load_newest_head
 from topicmill.queries.labels import LABEL_COUNTS_SQL
-from topicmill.sources.checkpoints import load_checkpoint
+from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder, load_checkpoint
 from topicmill.sources.tables import read_table
 from topicmill.streaming import monitor
 
@@ -63,7 +64,9 @@ def test_curate_replaces_its_outputs_on_a_rerun(spark, run, awkward_dir, raw_fil
     reasons = {row.reason for row in spark.read.parquet(str(tmp_path / "rejected")).collect()}
     assert reasons == {"unreadable", "no_sheet", "missing_column"}
     report = report_in(tmp_path)
-    assert report["rows"] == len(expected) and next(iter(report["assigned_labels"])) == "园艺"
+    assert report["rows"] == len(expected)
+    assigned = Counter(row[4] for _, rows in brute_force.review_sheets(awkward_dir).values() for row in rows if row[4])
+    assert_rows(spark.read.parquet(str(tmp_path / "assigned_labels")), assigned.items())
     previewed = [(row["workbook_id"], row["sheet_row"]) for row in report["first_rows"]]
     assert previewed == [row[:2] for row in sheet_rows[:5]]
     lists = [file.read_text("utf-8") for file in tmp_path.glob("label_lists/*/*.txt")]
@@ -78,8 +81,8 @@ def test_prepare_accounts_for_every_record(spark, run, awkward_dir, raw_files, t
     kept = {label: n for label, n in counts.items() if n >= 20}
     rows, held_out = sum(min(n, 50) for n in kept.values()), sum(n // 4 for n in kept.values())
     assert report_in(tmp_path) == {
-        "before_filtering": {"rows": counts.total(), "labels": counts},
-        "after_filtering": {"rows": sum(kept.values()), "labels": kept},
+        "before_filtering": {"rows": counts.total(), "labels": len(counts)},
+        "after_filtering": {"rows": sum(kept.values()), "labels": len(kept)},
         "rows": rows,
         "train_batches": (rows - held_out) // 8,
         "test_batches": held_out // 8,
@@ -87,6 +90,8 @@ def test_prepare_accounts_for_every_record(spark, run, awkward_dir, raw_files, t
     quarantined = sum(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "quarantine").iterdir())
     assert quarantined == len(records) - counts.total()
     assert_rows(spark.read.parquet(str(tmp_path / "dictionary")).select("label", "n_rows"), kept.items())
+    assert_rows(spark.read.parquet(str(tmp_path / "label_counts")), counts.items())
+    assert_rows(spark.read.parquet(str(tmp_path / "dropped_labels")), counts.items() - kept.items())
 
 
 def test_merging_again_or_merging_older_reviews_changes_nothing(spark, run, awkward_dir, tmp_path):
@@ -100,7 +105,8 @@ def test_merging_again_or_merging_older_reviews_changes_nothing(spark, run, awkw
 def test_train_then_fine_tune_then_test_and_predict(spark, run, awkward_dir, raw_files, tmp_path, encoder):
     options = ("--encoder", awkward_dir)
     run("train", raw_files, tmp_path / "frozen", *options, *SHORT_RUN)
-    (frozen,) = tmp_path.glob("frozen/checkpoints/*.pt")
+    (frozen,) = tmp_path.glob("frozen/checkpoints/*/*.pt")
+    assert not spark.read.parquet(str(tmp_path / "frozen" / "quarantine" / "malformed")).isEmpty()
     run("train", raw_files, tmp_path / "tuned", *options, *SHORT_RUN, "--fine-tune", "--train-from", frozen)
     (tuned,) = tmp_path.glob("tuned/final/*/topics_step_7.pt")
     weights = load_checkpoint(spark, str(tuned)).model.encoder_weights
@@ -126,6 +132,32 @@ def test_train_then_fine_tune_then_test_and_predict(spark, run, awkward_dir, raw
     assert_rows(followed.select("last_step", "best_accuracy"), [(7, max(log[3], log[7]))])
 
 
+def test_checkpoint_whose_name_has_no_step_is_refused_before_the_corpus_is_read(spark, run, awkward_dir, tmp_path):
+    CheckpointFolder(spark, str(tmp_path)).save(Checkpoint("best.pt", load_newest_head(spark, awkward_dir)))
+    with pytest.raises(ValueError, match="no step"):
+        run("train", tmp_path / "missing", tmp_path, "--encoder", awkward_dir, "--train-from", tmp_path / "best.pt")
+
+
+def test_tokenize_with_a_saved_tokenizer(spark, run, awkward_dir, tmp_path):
+    run("save-tokenizer", awkward_dir, tmp_path / "saved", "--lowercase", "--add", "&quot;", "&amp;")
+    run("tokenize", f"{awkward_dir}/headlines.parquet", tmp_path / "saved", tmp_path)
+    found = [row.tokens for row in spark.read.parquet(str(tmp_path / "tokens")).collect()]
+    assert ["&quot;", "&amp;"] in found and ["n", "a"] in found
+
+
+def test_token_classifier_runs_until_its_tolerance_is_met(run, awkward_dir, tmp_path, monkeypatch):
+    def save(classifier, folder):
+        losses.append(classifier.regression.summary.objectiveHistory)
+        real_save(classifier, folder)
+
+    losses, real_save = [], TokenClassifier.save
+    monkeypatch.setattr(TokenClassifier, "save", save)
+    for name, options in {"default": (), "loose": ("--tolerance", 0.1)}.items():
+        run("train-on-tokens", f"{awkward_dir}/headlines.parquet", tmp_path / name, "--encoder", awkward_dir, *options)
+    default, loose = losses
+    assert max(len(loose), 6) < len(default) < FitSettings.max_iterations and default[-1] < loose[-1]
+
+
 def test_train_on_reviews_advances_the_step_by_ten(spark, run, awkward_dir, tmp_path):
     reviews, heads = f"{awkward_dir}/review_rows.parquet", f"{awkward_dir}/head_checkpoints.parquet"
     run("train-on-reviews", reviews, heads, tmp_path, "--encoder", awkward_dir)
@@ -181,8 +213,8 @@ def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run,
     for part in ("part-0.parquet", "", ""):
         run("rescore", f"{awkward_dir}/headlines.parquet/{part}", *options)
     expected = [(row["row_no"], 8) for row in brute_force.headlines_with_text(awkward_dir)]
-    ever_written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
-    for rows in (prediction.prediction_table(spark, str(tmp_path)).read(), ever_written):
+    ever_scored = spark.read.parquet(f"{tmp_path}/*0-full-*", f"{tmp_path}/*-changes-*")
+    for rows in (prediction.prediction_table(spark, str(tmp_path)).read(), ever_scored):
         assert_rows(rows.select("row_no", "checkpoint_id"), expected)
 
 
@@ -195,7 +227,7 @@ def test_query_stores_its_result(spark, run, awkward_dir, tmp_path):
     ("command", "result"),
     [
         ("embed {tables}/headlines.parquet {out} --encoder {tables}", "features"),
-        ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --batch-size 99", "checkpoints"),
+        ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --batch-size 99", "checkpoints/*"),
         ("train-on-tokens {tables}/headlines.parquet {out} --encoder {tables} --labels DIY 园艺", "regression/data"),
         ("stream-predict {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "predictions"),
         ("stream-topics {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "counts/*"),

@@ -57,6 +57,15 @@ def test_folder_of_workbooks_with_another_sheet_name(spark, tmp_path):
     assert_rows(rows.selectExpr("workbook_id = 17", "gid"), [(True, 5), (False, 5), (False, 5)])
 
 
+def test_workbook_of_no_bytes_is_set_aside(spark, tmp_path):
+    (tmp_path / "5.xlsx").touch()
+    (tmp_path / "空 100%.xlsx").touch()
+    (tmp_path / "满 100%.xlsx").write_bytes(workbook({"March": [list(workbooks.REVIEW_HEADERS.values())]}))
+    scan = workbooks.scan_reviews(workbooks.read_workbooks(spark, str(tmp_path)), "March")
+    rejected = workbooks.rejected_workbooks(scan).drop("workbook_id")
+    assert_rows(rejected, [("5.xlsx", "unreadable"), ("空 100%.xlsx", "unreadable")])
+
+
 def test_vocabulary_file_numbers_tokens_by_line(spark, tmp_path):
     tokens = [*SPECIAL_TOKENS, " a ", '"', "", "#", "b\r", " a ", ""]
     numbered = [(10 * at, token) for at, token in enumerate(tokens)]

@@ -14,7 +14,7 @@ from topicmill.model import Model
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.encoder import AnyEncoder, pool_states
 from topicmill.operators.ranking import by_id
-from topicmill.operators.token_classifier import TokenClassifier
+from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans import curation, evaluation, prediction, preparation, training, workbooks_to_model
 from topicmill.plans.preparation import SplitSettings
@@ -24,7 +24,7 @@ from topicmill.session import session_builder
 from topicmill.sources import corpus_files, pretrained, workbooks
 from topicmill.sources.checkpoints import load_model
 from topicmill.sources.tables import SCHEMAS
-from topicmill.storage import work_folder, write_table
+from topicmill.storage import write_table
 from topicmill.streaming import corpus as corpus_streams
 from topicmill.streaming import monitor, predictions
 from topicmill.streaming.core import read_arrivals, wait_for
@@ -32,9 +32,12 @@ from topicmill.streaming.core import read_arrivals, wait_for
 Args = argparse.Namespace
 Options = dict[str, dict]
 
+_LOWERCASE: Options = {
+    "--lowercase": {"action": argparse.BooleanOptionalAction, "help": "override the tokenizer's saved setting"}
+}
 _TOKENIZER: Options = {
     "--encoder": {"required": True, "help": "folder with the tables vocabulary, segment_words and encoder_weights"},
-    "--lowercase": {"action": "store_true", "help": "lower-case texts before tokenizing"},
+    **_LOWERCASE,
     "--max-length": {"type": int, "default": MAX_LENGTH, "help": "tokens per text, start and end included"},
 }
 _ENCODER: Options = _TOKENIZER | {"--onnx": {"help": "a model file to use instead of encoder_weights"}}
@@ -46,6 +49,7 @@ _SPLIT: Options = {
     "--test-share": {"type": float, "default": SplitSettings.test_share, "help": "share of each label to hold out"},
     "--share-after-cap": {"action": "store_true", "help": "take that share of the capped size"},
     "--seed": {"type": int, "default": SplitSettings.seed, "help": "seed of the split and the shuffle"},
+    "--in-order": {"action": "store_true", "help": "hold out rows at even steps, and do not shuffle"},
 }
 _UPDATES: Options = {
     "--model-name": {"default": TrainSettings.model_name, "help": "how checkpoint names begin"},
@@ -59,6 +63,11 @@ _SCHEDULE: Options = {
     "--loss-window": {"type": int, "default": TrainSettings.loss_window, "help": "batches per reported mean loss"},
 }
 _TRAIN: Options = _UPDATES | _WEIGHTS | _BATCHES | _SCHEDULE
+_FIT: Options = {
+    "--penalty": {"type": float, "default": FitSettings.penalty, "help": "strength of the L2 penalty"},
+    "--tolerance": {"type": float, "default": FitSettings.tolerance, "help": "stop once the loss improves by less"},
+    "--max-iterations": {"type": int, "default": FitSettings.max_iterations, "help": "stop here at the latest"},
+}
 _RESUME: Options = {"--train-from": {"help": "a checkpoint to continue from"}}
 _FINE_TUNE: Options = {"--fine-tune": {"action": "store_true", "help": "train the encoder's weights too"}}
 _TEXT: Options = {"--text-column": {"default": "text", "help": "the column that holds the text"}}
@@ -74,7 +83,9 @@ _POSITIONALS = {
     "table": "corpus CSV files, or a Parquet table with a text column",
     "texts": "Parquet table with row_no and text",
     "arrivals": "folder in which Parquet files arrive",
-    "checkpoint": "a checkpoint file, or a table of heads of which the newest is used",
+    "lines": "folder in which Parquet or plain text files arrive",
+    "tokenizer": "folder with a vocabulary and, if any, added tokens and settings",
+    "checkpoint": "a checkpoint file, a table of heads or a folder with the tuned tables; the newest model is used",
     "models": "model folder",
     "name": "a function of topicmill.queries, such as labels.label_dictionary",
     "tables": "folder of the project's Parquet tables",
@@ -102,21 +113,25 @@ def _tokenizer(spark: SparkSession, args: Args) -> Tokenizer:
     return pretrained.load_tokenizer(spark, args.encoder, args.lowercase)
 
 
-def _encoder(spark: SparkSession, args: Args) -> AnyEncoder:
+def _encoder(spark: SparkSession, args: Args, model: Model | None = None) -> AnyEncoder:
     if args.onnx:
         return pretrained.load_onnx_encoder(spark, args.onnx, _tokenizer(spark, args), args.max_length)
-    return pretrained.load_encoder(spark, args.encoder, args.lowercase, args.max_length)
+    if model is None:
+        return pretrained.load_encoder(spark, args.encoder, args.lowercase, args.max_length)
+    return pretrained.load_encoder_for(spark, args.encoder, model, args.lowercase, args.max_length)
 
 
 def _classifier(spark: SparkSession, args: Args) -> tuple[AnyEncoder, Model]:
-    return _encoder(spark, args), load_model(spark, args.checkpoint)
+    model = load_model(spark, args.checkpoint)
+    return _encoder(spark, args, model), model
 
 
-def _corpus(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
-    """A corpus and the columns that identify its rows."""
+def _corpus(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, Sequence[str]]:
+    """A corpus and the columns that identify its rows. Malformed CSV records are set aside below ``output``."""
     if not corpus_files.holds_csv(spark, path):
         return spark.read.parquet(path), ["row_no"]
-    records = curation.load_corpus_files(corpus_files.read_folder(spark, path), work_folder(spark, "quarantine"))
+    records = corpus_files.read_folder(spark, path)
+    curation.quarantine_malformed(records, output)
     return corpus_files.well_formed(records), corpus_files.RECORD_IDS
 
 
@@ -150,21 +165,23 @@ def merge_reviews(spark: SparkSession, args: Args) -> None:
 @_command("files output", _SPLIT, _BATCHES)
 def prepare(spark: SparkSession, args: Args) -> None:
     """Turn corpus CSV files into a label dictionary and shuffled train and test batches."""
-    files = corpus_files.read_folder(spark, args.files)
-    preparation.prepare_training_set(files, args.output, _settings(SplitSettings, args), args.batch_size)
+    records = corpus_files.read_folder(spark, args.files)
+    preparation.prepare_training_set(records, args.output, _settings(SplitSettings, args), args.batch_size)
 
 
 @_command("corpus models", _ENCODER, _SPLIT, _TRAIN, _RESUME, _FINE_TUNE)
 def train(spark: SparkSession, args: Args) -> None:
     """Train a classifier on a corpus, keeping the best checkpoints. The same command continues a stopped run."""
+    start = load_model(spark, args.train_from).require_step() if args.train_from else None
+    encoder = _encoder(spark, args, start)
     training.train_classifier(
-        *_corpus(spark, args.corpus),
-        _encoder(spark, args),
+        *_corpus(spark, args.corpus, args.models),
+        encoder,
         args.models,
         _settings(TrainSettings, args),
         _settings(SplitSettings, args),
         fine_tune=args.fine_tune,
-        start=load_model(spark, args.train_from) if args.train_from else None,
+        start=start,
     )
 
 
@@ -180,16 +197,17 @@ def train_head(spark: SparkSession, args: Args) -> None:
         training.train_head(examples, order, args.width, args.models, settings)
 
 
-@_command("corpus models", _TOKENIZER, _SPLIT, _WEIGHTS)
+@_command("corpus models", _TOKENIZER, _SPLIT, _WEIGHTS, _FIT)
 def train_on_tokens(spark: SparkSession, args: Args) -> None:
     """Fit a classifier on tokens alone, without an encoder."""
     training.fit_token_classifier(
-        *_corpus(spark, args.corpus),
+        *_corpus(spark, args.corpus, args.models),
         _tokenizer(spark, args),
         args.models,
         _settings(SplitSettings, args),
         args.class_weighted,
         args.max_length,
+        _settings(FitSettings, args),
     )
 
 
@@ -213,28 +231,43 @@ def test(spark: SparkSession, args: Args) -> None:
     """Report a model's accuracy on the held-out split, and write the misclassified headlines."""
     splitting = _settings(SplitSettings, args)
     evaluation.evaluate_checkpoint(
-        *_corpus(spark, args.corpus), *_classifier(spark, args), args.output, splitting, args.batch_size
+        *_corpus(spark, args.corpus, args.output), *_classifier(spark, args), args.output, splitting, args.batch_size
     )
 
 
+@_command("table tokenizer output", _TEXT, _LOWERCASE)
+def tokenize(spark: SparkSession, args: Args) -> None:
+    """Store the tokens and token ids of every text in a table."""
+    rows, _ = _corpus(spark, args.table, args.output)
+    tokenizer = pretrained.load_tokenizer(spark, args.tokenizer, args.lowercase)
+    preparation.store_tokens(rows, args.text_column, tokenizer, args.output)
+
+
+@_command("tokenizer output", _LOWERCASE, {"--add": {"nargs": "+", "default": [], "help": "tokens to keep whole"}})
+def save_tokenizer(spark: SparkSession, args: Args) -> None:
+    """Save a copy of a tokenizer with added tokens or another lower-case setting."""
+    tokenizer = pretrained.load_tokenizer(spark, args.tokenizer, args.lowercase)
+    pretrained.save_tokenizer(tokenizer.with_added_tokens(args.add), args.output)
+
+
 @_command("table output", _ENCODER, _TEXT)
 def embed(spark: SparkSession, args: Args) -> None:
     """Store the feature vector of every text in a table."""
-    rows, _ = _corpus(spark, args.table)
+    rows, _ = _corpus(spark, args.table, args.output)
     prediction.store_features(rows, args.text_column, _encoder(spark, args), args.output)
 
 
 @_command("table checkpoint output", _ENCODER, _TEXT)
 def predict(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table."""
-    rows, _ = _corpus(spark, args.table)
+    rows, _ = _corpus(spark, args.table, args.output)
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
 @_command("table models output", _TEXT)
 def predict_on_tokens(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table with a model from train-on-tokens."""
-    rows, _ = _corpus(spark, args.table)
+    rows, _ = _corpus(spark, args.table, args.output)
     prediction.store_token_predictions(rows, args.text_column, TokenClassifier.load(spark, args.models), args.output)
 
 
@@ -257,10 +290,18 @@ def query(spark: SparkSession, args: Args) -> None:
     write_table(result, posixpath.join(args.output, name)).show()
 
 
-@_command("arrivals checkpoint output", _ENCODER, _STREAM)
+@_command(
+    "lines checkpoint output",
+    _ENCODER,
+    _STREAM,
+    {"--format": {"choices": ["parquet", "text"], "default": "parquet", "help": "what kind of files arrive"}},
+)
 def stream_predict(spark: SparkSession, args: Args) -> None:
     """Classify lines as they arrive."""
-    lines = read_arrivals(spark, args.arrivals, SCHEMAS["incoming_lines"])
+    if args.format == "text":
+        lines = predictions.arriving_text_lines(spark, args.lines)
+    else:
+        lines = read_arrivals(spark, args.lines, SCHEMAS["incoming_lines"])
     wait_for(predictions.start_predictions(lines, *_classifier(spark, args), args.output, args.interval))
 
 
@@ -281,8 +322,7 @@ def stream_reviews(spark: SparkSession, args: Args) -> None:
 @_command("workbooks output", _STREAM)
 def stream_workbooks(spark: SparkSession, args: Args) -> None:
     """Add each workbook that is delivered to a folder to a corpus, exactly once."""
-    arrivals = corpus_streams.arriving_workbooks(spark, args.workbooks)
-    wait_for(corpus_streams.start_workbook_ingest(arrivals, args.output, args.interval))
+    wait_for(*corpus_streams.start_folder_ingest(spark, args.workbooks, args.output, args.interval))
 
 
 @_command("arrivals output", _STREAM)

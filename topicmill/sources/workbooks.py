@@ -5,6 +5,7 @@ A table or stream of workbooks has ``workbook_id``, ``file_name`` and the file's
 
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,22 @@ def from_binary_files(files: DataFrame, folder: str) -> DataFrame:
     return named.select(F.coalesce(number, F.xxhash64("file_name")).alias("workbook_id"), "*")
 
 
+def _empty_among(files: DataFrame, folder: str) -> DataFrame:
+    """Spark lists the files of no bytes, but its scan gives no row for them."""
+    paths = pa.array(map(unquote, files.inputFiles()), pa.string())
+    listed = files.sparkSession.createDataFrame(pa.table({"path": paths})).withColumn("content", F.lit(b""))
+    return from_binary_files(listed, folder).join(from_binary_files(files, folder), "file_name", "left_anti")
+
+
+def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbooks of no bytes below a folder."""
+    return _empty_among(spark.read.load(folder, format="binaryFile", **FILE_OPTIONS), folder)
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks below a folder. Spark skips files of no bytes."""
-    return from_binary_files(spark.read.load(folder, format="binaryFile", **FILE_OPTIONS), folder)
+    """The workbooks below a folder, those of no bytes included."""
+    files = spark.read.load(folder, format="binaryFile", **FILE_OPTIONS)
+    return from_binary_files(files, folder).unionByName(_empty_among(files, folder))
 
 
 def scan_sheet(workbooks: DataFrame, sheet: str, headers: dict[str, str]) -> DataFrame:

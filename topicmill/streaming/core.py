@@ -1,9 +1,9 @@
-"""What the streaming jobs share: file sources, triggers, de-duplication and the two kinds of sink.
+"""What the streaming jobs share: file sources, triggers, de-duplication and sinks.
 
 A job that is given no ``interval`` handles everything that has arrived and then ends.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,13 @@ def append_to(
     return _start(writer, progress, interval)
 
 
+def on_arrival(
+    stream: DataFrame, action: Callable[[], None], progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Run an action at least once after any file arrives, even one without rows. The stream is not read."""
+    return _start(stream.writeStream.foreachBatch(lambda *_: action()), progress, interval)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if not context.master.startswith("local"):

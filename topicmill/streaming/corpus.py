@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from topicmill.operators import reviews
 from topicmill.sources import workbooks
 from topicmill.sources.keyed_table import KeyedTable
-from topicmill.streaming.core import append_to, keep_current, read_arrivals
+from topicmill.streaming.core import append_to, keep_current, on_arrival, read_arrivals
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _INGESTED_SCHEMA = (
@@ -50,6 +50,29 @@ def start_workbook_ingest(arrivals: DataFrame, output: str, interval: str | None
     return append_to(rows, ingested, progress, interval, partition_by=["status"])
 
 
+def _empty_file_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = "workbook_id bigint, file_name string, reason string"
+    return KeyedTable(spark, posixpath.join(output, "empty_files"), schema, ["file_name"])
+
+
+def start_folder_ingest(
+    spark: SparkSession, folder: str, output: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    """``start_workbook_ingest`` on a folder, and a second query that quarantines its files of no bytes."""
+    table = _empty_file_table(spark, output)
+
+    def note_empty_files() -> None:
+        new = workbooks.empty_workbooks(spark, folder).join(table.read(), "file_name", "left_anti")
+        if not new.isEmpty():
+            table.upsert(workbooks.rejected_workbooks(workbooks.scan_reviews(new)))
+
+    arrivals, progress = arriving_workbooks(spark, folder), posixpath.join(output, "empty_files_progress")
+    return [
+        start_workbook_ingest(arrivals, output, interval),
+        on_arrival(arrivals, note_empty_files, progress, interval),
+    ]
+
+
 def _read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(_INGESTED_SCHEMA).parquet(posixpath.join(output, "ingested"))
 
@@ -60,5 +83,5 @@ def read_ingested_corpus(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantined_workbooks(spark: SparkSession, output: str) -> DataFrame:
-    """The workbooks that ``start_workbook_ingest`` could not use, with the reason."""
-    return workbooks.rejected_workbooks(_read_ingested(spark, output))
+    """The workbooks that could not be ingested, with the reason."""
+    return workbooks.rejected_workbooks(_read_ingested(spark, output)).union(_empty_file_table(spark, output).read())

@@ -1,4 +1,7 @@
-"""Classifying lines of text as they arrive. A line has ``line_id``, ``sent_at`` and ``text``."""
+"""Classifying lines of text as they arrive.
+
+A line from a table has ``line_id``, ``sent_at`` and ``text``; one from a plain text file has only ``text``.
+"""
 
 import posixpath
 
@@ -11,12 +14,17 @@ from topicmill.model import Model
 from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import classify
 from topicmill.sources.keyed_table import KeyedTable
-from topicmill.streaming.core import append_to, first_deliveries, keep_current
+from topicmill.streaming.core import append_to, first_deliveries, keep_current, read_arrivals
 
 # The line with which a sender closes its session; it is no text to classify.
 SESSION_END = "exit"
 
 
+def arriving_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the UTF-8 files that arrive in a folder, as a stream. Only a line feed ends a line."""
+    return read_arrivals(spark, folder, "text string", "text", lineSep="\n")
+
+
 def worth_scoring(lines: DataFrame) -> DataFrame:
     """The lines that are long enough and are not the closing word."""
     return lines.where(long_enough(F.col("text")) & (F.col("text") != SESSION_END))
@@ -25,16 +33,20 @@ def worth_scoring(lines: DataFrame) -> DataFrame:
 def start_predictions(
     lines: DataFrame, encoder: AnyEncoder, model: Model, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a prediction for every arrival, repeated ones included. The job keeps no state."""
+    """Append a prediction for every arrival, repeated ones included. The job keeps no state.
+
+    A prediction names its line by the ``line_id`` or, if lines have none, by the text.
+    """
     scored = classify(worth_scoring(lines), encoder, model, all_probs=True)
-    predictions = scored.select("line_id", "predicted", "prob", "probs")
+    predictions = scored.select("line_id" if "line_id" in lines.columns else "text", "predicted", "prob", "probs")
     return append_to(predictions, posixpath.join(output, "predictions"), posixpath.join(output, "progress"), interval)
 
 
-def read_predictions(spark: SparkSession, output: str) -> DataFrame:
-    """The predictions that ``start_predictions`` has committed."""
-    schema = "line_id bigint, predicted string, prob double, probs array<double>"
-    return spark.read.schema(schema).parquet(posixpath.join(output, "predictions"))
+def read_predictions(spark: SparkSession, output: str, named_by: str = "line_id") -> DataFrame:
+    """The predictions that ``start_predictions`` has committed, named by ``line_id`` or by ``text``."""
+    schema = "line_id bigint, text string, predicted string, prob double, probs array<double>"
+    stored = spark.read.schema(schema).parquet(posixpath.join(output, "predictions"))
+    return stored.select(named_by, "predicted", "prob", "probs")
 
 
 def topic_count_table(spark: SparkSession, output: str) -> KeyedTable:
