@@ -1,7 +1,7 @@
-"""A stand-in for a user's model file: the small stored encoder as an ONNX graph over all positions.
+"""Small encoders as ONNX graphs over all positions, made up for the tests of the model loader.
 
-No pretrained model file is available here, nor is the ``onnx`` package, so the protobuf
-messages are put together by their field numbers in the public ONNX schema.
+The protobuf messages are put together by their field numbers in the public ONNX schema,
+so that the tests need no ``onnx`` package.
 """
 
 import numpy as np
@@ -42,8 +42,11 @@ def _port(name: str, element: int, *dimensions: str) -> bytes:
     return _message((1, name), (2, _message((1, _message((1, element), (2, shape))))))
 
 
-def encoder_as_onnx(weights: Tensors, length: int) -> bytes:
-    """A model from ``input_ids`` and ``attention_mask`` to the last layer; ids are rows of the embedding."""
+def encoder_as_onnx(weights: Tensors, length: int, type_embedding: np.ndarray | None = None) -> bytes:
+    """A model from ``input_ids`` and ``attention_mask`` to the last layer; ids are rows of the embedding.
+
+    With a ``type_embedding`` it also takes ``token_type_ids``.
+    """
     parts: list[tuple[int, bytes]] = []
 
     def constant(values) -> str:
@@ -70,7 +73,11 @@ def encoder_as_onnx(weights: Tensors, length: int) -> bytes:
     def by_head(x: str, order: list[int]) -> str:
         return node("Transpose", node("Reshape", x, [0, 0, HEADS, -1]), perm=order)
 
-    x = norm("norm0", node("Gather", weights["embedding"], "input_ids"), weights["position.weight"][:length])
+    names, embedded = ["input_ids", "attention_mask"], node("Gather", weights["embedding"], "input_ids")
+    if type_embedding is not None:
+        names.insert(1, "token_type_ids")
+        embedded = node("Add", embedded, node("Gather", type_embedding, "token_type_ids"))
+    x = norm("norm0", embedded, weights["position.weight"][:length])
     scores = node("MatMul", by_head(dense("query", x), [0, 2, 1, 3]), by_head(dense("key", x), [0, 2, 3, 1]))
     scores = node("Div", scores, np.sqrt(weights["embedding"].shape[1] / HEADS))
     penalty = node("Unsqueeze", node("Gather", [-1e9, 0.0], "attention_mask"), [1, 2])
@@ -79,6 +86,6 @@ def encoder_as_onnx(weights: Tensors, length: int) -> bytes:
     hidden = norm("norm1", x, dense("output", context))
     states = norm("norm2", hidden, dense("down", node("Relu", dense("up", hidden))))
 
-    inputs = [(11, _port(name, _INT64, "texts", "length")) for name in ("input_ids", "attention_mask")]
+    inputs = [(11, _port(name, _INT64, "texts", "length")) for name in names]
     graph = _message(*parts, (2, "encoder"), *inputs, (12, _port(states, _FLOAT, "texts", "length", "width")))
     return _message((1, 8), (7, graph), (8, _message((2, 17))))

@@ -7,9 +7,12 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
+from tests.support.onnx_files import encoder_as_onnx
+from topicmill.functions.text import SPECIAL_TOKENS
 from topicmill.kernels import objective
 from topicmill.model import Model
 from topicmill.operators.encoder import Encoder, SuppliedEncoder
+from topicmill.sources import pretrained
 from topicmill.sources.tables import read_table
 
 
@@ -76,3 +79,23 @@ def test_supplied_model_gets_framed_inputs_and_is_pooled_at_the_first_position(s
     framed = [(text, *brute_force.text_model(awkward_dir).framed(text, 9)) for (text,) in texts.collect()]
     assert_rows(supplied.embed(texts), [(text, [sum(i % 1000 for i in ids), sum(mask)]) for text, ids, mask in framed])
     assert supplied.width == 2
+
+
+@pytest.mark.parametrize(("width", "token_types", "broadcast_limit"), [(32, False, 1 << 30), (10, True, 0)])
+def test_model_file_of_any_width_is_loaded(spark, encoder, tmp_path, monkeypatch, width, token_types, broadcast_limit):
+    monkeypatch.setattr(pretrained, "MAX_BROADCAST_MODEL_BYTES", broadcast_limit)
+    numbers, tokens = np.random.default_rng(0), [*SPECIAL_TOKENS, "今天", "好", "a"]
+    shapes = {name: [width if size == 32 else size for size in like.shape] for name, like in encoder.weights.items()}
+    weights = {name: numbers.normal(0, 0.3, shape) for name, shape in (shapes | {"embedding": (8, width)}).items()}
+    types = numbers.normal(size=(2, width)) if token_types else None
+    (tmp_path / "vocab.txt").write_text("\n".join(tokens), encoding="utf-8")
+    (tmp_path / "model.onnx").write_bytes(encoder_as_onnx(weights, 45, types))
+
+    tokenizer = pretrained.load_tokenizer(spark, str(tmp_path))
+    supplied = pretrained.load_onnx_encoder(spark, str(tmp_path / "model.onnx"), tokenizer)
+    weights["embedding"] += types[0] if token_types else 0
+    texts = frame(spark, "text string", zip(["", "今天好", "a [SEP] b" * 30]))
+    expected = Encoder(tokenizer, np.arange(8), weights, "the same as tables").embed(texts).collect()
+    found = [row.features for row in supplied.embed(texts).collect()]
+    np.testing.assert_allclose(found, [row.features for row in expected], atol=1e-4)
+    assert supplied.width == width
