@@ -89,10 +89,10 @@ class SecretModel:
         """A string's mean log-likelihood ratio per pair of characters; null if it has no pair."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def mean(pairs: Column) -> Column:
-            return F.try_divide(F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + table[pair]), F.size(pairs))
+        def mean(ratios: Column) -> Column:
+            return F.try_divide(F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio), F.size(ratios))
 
-        return let(_transitions(value), mean)
+        return let(let(table, lambda listed: F.transform(_transitions(value), lambda pair: listed[pair])), mean)
 
 
 def _pick(options: Column, *seed: Column | str) -> Column:
@@ -148,27 +148,36 @@ def _running(values: Column, fold: Callable[[Column, Column], Column]) -> Column
         return F.flatten(F.zip_with(chunks, before_each(totals, F.lit(0)), before_each))
 
     def chunks_of(numbers: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(numbers), F.lit(_CHUNK)), lambda at: F.slice(numbers, at, _CHUNK))
+        firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_CHUNK))
+        return F.transform(firsts, lambda first: F.slice(numbers, first, _CHUNK))
 
     return let(let(values, chunks_of), over_chunks)
 
 
-def _spans(text: Column, kind: str, pattern: str, accepts: Callable[[Column], Column]) -> Column:
-    """The accepted ones of the pattern's leftmost matches. Their places follow from the lengths of the gaps."""
+def _spans(text: Column, kind: str, pattern: str, accepts: Callable[[Column], Column], group: int = 0) -> Column:
+    """Where the accepted secrets of the pattern's leftmost matches lie. The secret is a group that ends the match.
 
-    def span(match: Column, gap: Column, passed: Column) -> Column:
-        start = passed + F.length(gap)
-        fields = start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(match)).alias("end")
-        return F.when(accepts(match), F.struct(*fields))
+    Places follow from the lengths of the matches and of the gaps between them.
+    """
+
+    def secret_of(match: Column) -> Column:
+        return F.regexp_extract(match, pattern, group) if group else match
+
+    def step(gap: Column, match: Column) -> Column:
+        return F.struct((F.length(gap) + F.length(match)).alias("size"), secret_of(match).alias("secret"))
+
+    def span(own: Column, passed: Column) -> Column:
+        end = passed + own.size
+        fields = {"start": end - F.length(own.secret), "kind": F.lit(KINDS.index(kind)), "end": end}
+        return F.when(accepts(own.secret), F.struct(*(value.alias(name) for name, value in fields.items())))
 
     def located(steps: Column) -> Column:
-        passed = _running(F.transform(steps, lambda step: F.length(step.gap) + F.length(step.match)), operator.add)
-        return F.array_compact(F.zip_with(steps, passed, lambda step, before: span(step.match, step.gap, before)))
+        return F.array_compact(F.zip_with(steps, _running(steps.size, operator.add), span))
 
     def of_matches(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.named_struct(F.lit("gap"), gap, F.lit("match"), match))
-        return F.when(F.exists(matches, accepts), let(steps, located)).otherwise(F.array())
+        steps = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(matches)), matches, step)
+        any_accepted = F.exists(matches, lambda match: accepts(secret_of(match)))
+        return F.when(any_accepted, let(steps, located)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), of_matches)
 
@@ -177,14 +186,10 @@ def secret_spans(text: Column, model: SecretModel, min_ratio: float = MIN_RATIO)
     """The ``kind``, ``start`` and exclusive ``end``, in code points, of every secret in a whole text.
 
     Spans are sorted by start and then in the order of ``KINDS``; those of different kinds may overlap.
-    A null or empty text has none.
+    The span of an assignment is its value. A null or empty text has no spans.
     """
-
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_LENGTH
-
     found = F.concat(
-        _spans(text, ASSIGN, _ASSIGNMENT, has_long_value),
+        _spans(text, ASSIGN, _ASSIGNMENT, lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH, group=2),
         _spans(text, ACCESS, _ACCESS_KEY, lambda _: F.lit(True)),
         _spans(text, HEX, _HEX_KEY, lambda _: F.lit(True)),
         _spans(text, RANDOM, _TOKEN, lambda token: model.ratio(token) >= min_ratio),
