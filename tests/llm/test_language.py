@@ -23,11 +23,13 @@ def model(spark):
     return language.LanguageModel.fit(with_clashes(frame(spark, LABELLED, rows), "place", "count"), 150, 60)
 
 
-def test_kernel_counts_the_shared_ngrams():
+@pytest.mark.parametrize("stretch", [5, 1_000])
+def test_kernel_counts_the_shared_ngrams(monkeypatch, stretch):
     def grams(text: str) -> set[str]:
         folded = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
         return {folded[at : at + size] for size in range(1, 5) for at in range(len(folded) - size + 1)}
 
+    monkeypatch.setattr(language, "_STRETCH", stretch)
     texts = ["Banana, band!", "bandana 12 É", "", "é", "ab ab ab"]
     expected = [[len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b))) for b in texts[:2]] for a in texts]
     np.testing.assert_allclose(language.string_kernel(pa.array(texts), pa.array(texts[:2])), expected, rtol=1e-6)
@@ -72,9 +74,11 @@ def test_tie_goes_to_the_first_language(spark):
     assert_rows(found.select("lang_pred", "score"), [("xx", 0.5)] * 2, tolerance=0.01)
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    docs = frame(spark, LABELLED, [(1, None, "words")])
-    assert_rows(language.identify_languages(docs, language.LanguageModel.fit(docs)), [(1, None, "words", "und", 0.0)])
+def test_without_labels_everything_is_undetermined_but_words_are_kept(spark):
+    docs = frame(spark, LABELLED, [(1, None, "words"), (2, None, "...")])
+    ignorant = language.LanguageModel.fit(docs)
+    assert_rows(language.identify_languages(docs, ignorant).select("lang_pred", "score"), [("und", 0.0)] * 2)
+    assert_rows(language.keep_identified(docs, ignorant), [(1, None, "words")])
 
 
 def test_no_documents(spark, empty_corpus_dir):

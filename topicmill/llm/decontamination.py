@@ -26,6 +26,7 @@ WINDOW_WORDS = 10
 MAX_BROADCAST_TEXT_BYTES = 4 << 20
 
 _SLICE_BYTES = 256 << 10
+_STRETCH_WORDS = 1 << 14
 _FILTER_SHIFT = np.uint64(64 - 24)
 _NORMALISE = re.sub(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]", b" ", bytes(range(256)).lower())
 
@@ -51,7 +52,12 @@ class _Words:
 
     def hashes(self, width: int, hasher: RollingHash) -> np.ndarray:
         """The hash of every ``width`` consecutive words, also of those that run from one text into the next."""
-        return hasher.substrings(self._data, self._bounds[:-width], self._bounds[width:])
+        found = []
+        for first in range(0, len(self._bounds), _STRETCH_WORDS):
+            bounds = self._bounds[first : first + _STRETCH_WORDS + width]
+            stretch, bounds = self._data[bounds[0] : bounds[-1]], bounds - bounds[0]
+            found.append(hasher.substrings(stretch, bounds[:-width], bounds[width:]))
+        return np.concatenate(found)
 
     def windows(self, firsts: np.ndarray, width: int) -> Iterator[tuple[int, int, bytes]]:
         """The text, the first word's place in it and the content of those windows that lie within one text."""

@@ -8,6 +8,7 @@ against the rest, as a combination of the kernels with a few landmark texts (the
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ RIDGE = 0.01
 MIN_SCORE = 0.2
 MAX_LANGUAGES = 256
 
+_LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
 _GRAM_BITS = 20
 _MIX = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 128 << 10
 _BATCH_ROWS = 128
+_STRETCH = 2 * _BATCH_BYTES
 _MAX_LANDMARK_CHARACTERS = 20_000
 _EXCERPT_CHARACTERS = range(6, 80)
 
@@ -41,6 +44,17 @@ def _fold(point: int) -> int:
     return ord(chr(point).lower()[0]) if unicodedata.category(chr(point))[0] in "LM" else ord(" ")
 
 
+def _gram_cells(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Each different n-gram of each text as one number: the text's row in the upper bits, a hash in the lower."""
+    cells, hashes = [], np.zeros(len(points) + 1, np.uint32)
+    for last in range(min(_LONGEST_GRAM, len(points))):
+        hashes = (hashes[:-1] ^ points[last:]) * _MIX
+        own = rows[: len(hashes)]
+        cells.append((own | hashes >> (32 - _GRAM_BITS))[own == rows[last:]])
+    cells = np.sort(np.concatenate(cells))
+    return cells[np.append(True, cells[1:] != cells[:-1])]
+
+
 def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every different pair of a text's row and the hash of one of its n-grams, sorted."""
     padded = [f" {raw.decode(errors='replace')} " for raw in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
@@ -52,14 +66,8 @@ def _spectra(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points = folded.take(points)
     kept = np.append(True, (points[1:] != ord(" ")) | (points[:-1] != ord(" ")) | (rows[1:] != rows[:-1]))
     points, rows = points[kept], rows[kept] << _GRAM_BITS
-
-    cells, hashes = [], np.zeros(len(points) + 1, np.uint32)
-    for last in range(min(_LONGEST_GRAM, len(points))):
-        hashes = (hashes[:-1] ^ points[last:]) * _MIX
-        own = rows[: len(hashes)]
-        cells.append((own | hashes >> (32 - _GRAM_BITS))[own == rows[last:]])
-    cells = np.sort(np.concatenate(cells))
-    cells = cells[np.append(True, cells[1:] != cells[:-1])].astype(np.int64)
+    stretches = [slice(at, at + _STRETCH + _LONGEST_GRAM - 1) for at in range(0, len(points), _STRETCH)]
+    cells = reduce(np.union1d, (_gram_cells(points[part], rows[part]) for part in stretches)).astype(np.int64)
     return cells >> _GRAM_BITS, cells & ((1 << _GRAM_BITS) - 1)
 
 
@@ -141,7 +149,7 @@ class LanguageModel:
         ``doc_id`` only helps to draw them. Without such rows the model knows no language. More than
         ``MAX_LANGUAGES`` raise ``ValueError``; this and the n-grams' hash range bound the model's size.
         """
-        labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
         census = collect_bounded(labelled.groupBy("lang").count(), "the languages", MAX_LANGUAGES).sort_by("lang")
         counts = dict(zip(*census.to_pydict().values()))
         if not counts:
@@ -174,7 +182,7 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         grams, weights = shared.value
         outputs = np.vstack(list(_products(texts, grams, lambda used: weights[used])))
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         best = pa.array(names).take(np.where(lettered, outputs.argmax(axis=1), len(names) - 1))
         score = np.where(lettered, outputs.max(axis=1).clip(0, 1), 0.0)
         return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
@@ -194,7 +202,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, in which ``identify_languages`` finds a learned language with at least that score."""
+    """The rows, unchanged, in which ``identify_languages`` finds a learned language with at least that score.
+
+    A model that knows no language has no grounds to reject a text, and keeps all that have a letter.
+    """
+    if not len(model.grams):
+        return docs.where(F.col("text").rlike(_LETTER))
     name = unused_name(docs, "verdict")
     identified = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)
     return spread(docs).withColumn(name, _verdict(docs, model)).where(identified).drop(name)

@@ -50,6 +50,15 @@ def _runs_in_texts(flags: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | Non
     return np.searchsorted(bounds, edges[raised], side="right") - 1, edges[raised], edges[raised + 1]
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple]:
+    """The ids, bytes and bounds of a few texts at a time; a long text comes in overlapping parts, with their offset."""
+    for rows in (batch[part] for batch in batches for part in slices(batch["bytes"], _SLICE_BYTES)):
+        data, bounds = to_bytes(rows["bytes"])
+        for offset in range(0, len(data) - overlap, _SLICE_BYTES):
+            stretch = data[offset : offset + _SLICE_BYTES + overlap]
+            yield rows["id"], stretch, np.clip(bounds - offset, 0, len(stretch)), offset
+
+
 def _segments(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """Every segment's text ``id``, ``start``, number of ``windows``, ``anchor`` and ``digest``.
 
@@ -58,8 +67,7 @@ def _segments(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, span = RollingHash(), length - anchor_bytes + 1
-        for rows in (batch[part] for batch in batches for part in slices(batch["bytes"], _SLICE_BYTES)):
-            data, bounds = to_bytes(rows["bytes"])
+        for ids, data, bounds, offset in _stretches(batches, length - 1):
             hashes = hasher.windows(data, anchor_bytes)
             anchors = _sliding_minimum(hashes, span)
             whole = np.repeat(bounds[1:] - length, np.diff(bounds)) >= np.arange(len(data))
@@ -72,8 +80,8 @@ def _segments(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
             found = [np.count_nonzero(hashes[first : last + span] == anchors[first]) for first, last in limits]
             yield pa.record_batch(
                 {
-                    "id": rows["id"].take(owner),
-                    "start": starts - bounds[owner],
+                    "id": ids.take(owner),
+                    "start": offset + starts - bounds[owner],
                     "windows": ends - starts,
                     "anchor": anchors[starts].view(np.int64),
                     "digest": [xxh3_128_digest(view[first : last + length]) for first, last in limits],
