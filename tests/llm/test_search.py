@@ -1,5 +1,6 @@
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -28,7 +29,11 @@ def test_query_matches_scoring_every_pair(spark, corpus_dir):
         if row["embedding"] is not None and all(x is not None and math.isfinite(x) for x in row["embedding"])
     ]
     expected = plain_top_k([row for row in vectors if row[0] % 50 == 0], vectors, 5)
-    assert_rows(queries.nearest_vectors(spark, corpus_dir), expected)
+    result = queries.nearest_vectors(spark, corpus_dir)
+    assert_rows(result, expected)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{corpus_dir}/embeddings.parquet").create_view("embeddings")
+        assert_rows(result, connection.execute(queries.NEAREST_VECTORS_SQL).fetchall())
 
 
 @pytest.mark.parametrize("scale", [1, 10_001, 2**31 + 1])

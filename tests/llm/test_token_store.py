@@ -1,7 +1,9 @@
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.support import ODD_TEXTS, as_binary, documents, library_ids, prose, with_clashes
 from tests.support.compare import assert_rows, rows_of, table
@@ -71,6 +73,20 @@ def test_fetch_skips_absent_keys_and_files_of_failed_attempts(spark, folder):
     assert_rows(TokenStore(spark, str(folder)).fetch(asked).select("doc_id", "ids"), expected)
 
 
+def test_task_that_is_lost_halfway_through_a_shard_leaves_no_trace(spark, tokenizer, tmp_path):
+    def encode(texts, end_id):
+        if "last" in texts.to_pylist() and TaskContext.get().attemptNumber() == 0:
+            raise OSError("an executor loss, made up for the test")
+        return tokenizer.encode(texts, end_id)
+
+    unreliable = SimpleNamespace(version="v", greatest_id=tokenizer.greatest_id, encode=encode)
+    docs = documents(spark, enumerate([*["a"] * 19, "last"]))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        store = write_token_store(docs, unreliable, 2, str(tmp_path))
+    assert len(list(tmp_path.glob("ids/*.ids"))) > spark.read.parquet(str(tmp_path / "shards")).count()
+    assert_rows(store.fetch(docs).drop("ids"), [(key, 2 * key, 2) for key in range(20)])
+
+
 def test_complete_store_is_not_replaced(spark, tokenizer, folder):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), tokenizer, 2, str(folder))
