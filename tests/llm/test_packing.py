@@ -55,6 +55,17 @@ def test_the_rest_goes_to_the_tightest_sequence():
     assert {layout.runs for layout in plan_layouts({12: 1, 15: 1, 4: 1}, 20)} == {((12, 1),), ((15, 1), (4, 1))}
 
 
+@pytest.mark.parametrize("hot_length", [None, 520, 700])
+def test_exact_closings_never_cost_more_sequences_than_best_fit_alone(hot_length):
+    lengths = (np.random.default_rng(2).lognormal(math.log(800), 0.9, 600).astype(int) % 2048 + 1).tolist()
+    lengths += [hot_length] * 300 if hot_length else []
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        tightest = min((room for room in rooms if room >= length), default=None)
+        rooms.append((rooms.pop(rooms.index(tightest)) if tightest else 2048) - length)
+    assert sum(layout.sequences for layout in plan_layouts(Counter(lengths), 2048)) <= len(rooms)
+
+
 @pytest.mark.parametrize("median", [30, 600])
 def test_plan_for_a_huge_corpus_is_small_and_nearly_full(median):
     lengths = np.random.default_rng(1).lognormal(math.log(median), 1, 100_000).astype(int) % 2048 + 1

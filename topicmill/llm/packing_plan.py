@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_HAND_BACKS = 16
+
 
 class Layout(NamedTuple):
     """So many ``sequences`` hold these ``(length, copies)`` runs and have ``room`` tokens to spare."""
@@ -58,26 +60,10 @@ class ComplementIndex:
                 yield total - shortest - middle, middle, shortest
 
 
-def _fill_exactly(available: np.ndarray, capacity: int) -> Iterator[Layout]:
-    """Open sequences with the longest length left and close their gap exactly, using up ``available``."""
-    index = ComplementIndex(available)
-    for length in np.flatnonzero(available)[::-1].tolist():
-        while available[length]:
-            opening = _opening(available, length, capacity)
-            gap = capacity - sum(size * copies for size, copies in opening.items())
-            for complement in index.combinations(gap):
-                needed = opening + Counter(complement)
-                if sequences := min(int(available[size]) // copies for size, copies in needed.items()):
-                    break
-            else:
-                break
-            for size, copies in needed.items():
-                available[size] -= copies * sequences
-            yield Layout(0, tuple(needed.items()), sequences)
-
-
-def _opening(available: np.ndarray, longest: int, capacity: int) -> Counter:
-    """The longest length, and as many of the next ones as it takes to leave a gap that a triple can close."""
+def _openings(available: np.ndarray, longest: int, capacity: int) -> Iterator[Counter]:
+    """Ways to begin a sequence: with all copies of the longest length that fit, or leaving a gap for a triple."""
+    if (copies := min(int(available[longest]), capacity // longest)) > 1:
+        yield Counter({longest: copies})
     opening, gap = Counter({longest: 1}), capacity - longest
     for length in range(longest, 0, -1):
         if gap <= 3 * length:
@@ -85,7 +71,35 @@ def _opening(available: np.ndarray, longest: int, capacity: int) -> Counter:
         if copies := min(int(available[length]) - opening[length], (gap - 2 * length - 1) // length):
             opening[length] += copies
             gap -= copies * length
-    return opening
+    yield opening
+
+
+def _use_up(available: np.ndarray, needed: Counter) -> Layout | None:
+    """As many full sequences of those lengths as are available, if any."""
+    sequences = min(int(available[size]) // copies for size, copies in needed.items())
+    for size, copies in needed.items():
+        available[size] -= copies * sequences
+    return Layout(0, tuple(needed.items()), sequences) if sequences else None
+
+
+def _close_with_singles(available: np.ndarray, capacity: int) -> list[Layout]:
+    """Sequences of one or two lengths. Some best packing contains all of them, so they come first."""
+    wanted = [[capacity], *([capacity - shorter, shorter] for shorter in range(1, capacity // 2 + 1))]
+    return [layout for lengths in wanted if (layout := _use_up(available, Counter(lengths)))]
+
+
+def _close_with_combinations(available: np.ndarray, capacity: int) -> Iterator[Layout]:
+    """Open sequences with the longest length left, and close their gap exactly."""
+    index = ComplementIndex(available)
+
+    def closings(length: int) -> Iterator[Layout | None]:
+        for opening in _openings(available, length, capacity):
+            for complement in index.combinations(capacity - sum(opening.elements())):
+                yield _use_up(available, opening + Counter(complement))
+
+    for length in np.flatnonzero(available)[::-1].tolist():
+        while available[length] and (layout := next(filter(None, closings(length)), None)):
+            yield layout
 
 
 def _fit_best(available: np.ndarray, capacity: int) -> list[Layout]:
@@ -107,8 +121,20 @@ def _fit_best(available: np.ndarray, capacity: int) -> list[Layout]:
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold every length exactly as often as the histogram counts it."""
+    """Layouts that hold every length exactly as often as the histogram counts it.
+
+    Closing one gap exactly can take the short lengths that the remaining gaps need more. The latest
+    combinations are therefore handed back to best fit, a share at a time, as far as that saves sequences.
+    """
     available = np.zeros(capacity + 1, np.int64)
     available[list(histogram)] = list(histogram.values())
-    exact = list(_fill_exactly(available, capacity))
-    return exact + _fit_best(available, capacity)
+    certain = _close_with_singles(available, capacity)
+    combined = list(_close_with_combinations(available, capacity))
+    plans, share = [combined + _fit_best(available, capacity)], 1 + len(combined) // _HAND_BACKS
+    while combined:
+        combined, undone = combined[:-share], combined[-share:]
+        for layout in undone:
+            for size, copies in layout.runs:
+                available[size] += copies * layout.sequences
+        plans.append(combined + _fit_best(available, capacity))
+    return certain + min(plans, key=lambda plan: sum(layout.sequences for layout in plan))
