@@ -125,6 +125,18 @@ def _sort_blocks(segments: DataFrame, length: int) -> DataFrame:
     return once.groupBy("block").applyInArrow(sort_suffixes, "id binary, first long, count long")
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """Each segment's runs joined where they touch, so that its copies do not multiply the fragments."""
+    in_order = "PARTITION BY id ORDER BY first, count ROWS BETWEEN UNBOUNDED PRECEDING"
+    return (
+        found.withColumn("reached", F.expr(f"max(first + count) OVER ({in_order} AND 1 PRECEDING)"))
+        .withColumn("opening", F.expr(f"max(if(first <= reached, NULL, first)) OVER ({in_order} AND CURRENT ROW)"))
+        .groupBy("id", "opening")
+        .agg(F.expr("max(first + count) - opening AS count"))
+        .toDF("digest", "first", "count")
+    )
+
+
 def _repeated_windows(texts: DataFrame, length: int, anchor_widths: list[int], block_bytes: int) -> DataFrame:
     """For texts with ``id`` and ``bytes``: runs of ``count`` windows from ``first`` that also start elsewhere."""
     width, *wider = anchor_widths
@@ -148,8 +160,7 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_widths: list[int], b
         if crowded:
             overflow = contents.where("block IS NULL").drop("block")
             found = found.union(_repeated_windows(overflow, length, wider, block_bytes))
-    verdicts = stored(found.withColumnRenamed("id", "digest"))
-    return segments.join(verdicts, "digest").selectExpr("id", "start + first AS first", "count")
+    return segments.join(stored(_merged(found)), "digest").selectExpr("id", "start + first AS first", "count")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
