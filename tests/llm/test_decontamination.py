@@ -2,12 +2,14 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.support import documents, with_clashes
 from tests.support.compare import assert_rows, plan_of, rows_of, table
 from tests.support.frames import frame
 from topicmill.llm import decontamination, queries
+from topicmill.llm.batches import RollingHash
 
 ITEMS = [(9, "a b c d"), (10, "C d é"), (10, "C d é"), (2, "solo"), (None, "no id"), (3, None), (4, " - ")]
 ROWS = [
@@ -78,6 +80,15 @@ def test_spans_are_cut_out(spark, benchmark):
     assert_rows(decontamination.cut_contaminated_spans(documents(spark, ROWS), benchmark, 3), expected)
 
 
+def test_text_that_only_has_a_windows_hash_is_no_hit(spark):
+    # A Thue-Morse word and its complement collide under every polynomial hash modulo 2^64.
+    word, twin = ("".join(letters[at.bit_count() % 2] for at in range(2_048)) for letters in ("ab", "ba"))
+    first, second = (RollingHash().windows(np.frombuffer(text.encode(), np.uint8), 2_048) for text in (word, twin))
+    assert first == second
+    items = frame(spark, "item_id bigint, text string", [(1, word)])
+    assert_rows(decontamination.drop_contaminated(documents(spark, [(1, word), (2, twin)]), items), [(2, twin)])
+
+
 def test_empty_benchmark_keeps_everything(spark, benchmark):
     assert_rows(decontamination.drop_contaminated(documents(spark, ROWS), benchmark.limit(0)), ROWS)
 

@@ -8,6 +8,8 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,12 @@ from topicmill.operators.tasks import spread
 
 WINDOW_WORDS = 10
 
-# The windows of this much benchmark text take about 200 MB in a worker.
-MAX_BROADCAST_TEXT_BYTES = 4 << 20
+# The windows of this much benchmark text take about 170 MB in a worker.
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 
 _SLICE_BYTES = 256 << 10
 _STRETCH_WORDS = 1 << 14
-_FILTER_SHIFT = np.uint64(64 - 24)
+_FILTER_BITS_PER_WINDOW = 16
 _NORMALISE = re.sub(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]", b" ", bytes(range(256)).lower())
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
@@ -46,26 +48,24 @@ class _Words:
         self._text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         self._raw_starts, self._raw_ends = runs(in_word)
         self.first_of_text = np.searchsorted(self._raw_starts, self._text_starts)
-        self._bounds = np.append(0, np.cumsum(self._raw_ends - self._raw_starts + 1))
+        self.bounds = np.append(0, np.cumsum(self._raw_ends - self._raw_starts + 1))
         in_word[self._raw_ends] = True
-        self._data = data[in_word]
+        self.data = data[in_word]
 
     def hashes(self, width: int, hasher: RollingHash) -> np.ndarray:
         """The hash of every ``width`` consecutive words, also of those that run from one text into the next."""
         found = []
-        for first in range(0, len(self._bounds), _STRETCH_WORDS):
-            bounds = self._bounds[first : first + _STRETCH_WORDS + width]
-            stretch, bounds = self._data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        for first in range(0, len(self.bounds), _STRETCH_WORDS):
+            bounds = self.bounds[first : first + _STRETCH_WORDS + width]
+            stretch, bounds = self.data[bounds[0] : bounds[-1]], bounds - bounds[0]
             found.append(hasher.substrings(stretch, bounds[:-width], bounds[width:]))
         return np.concatenate(found)
 
-    def windows(self, firsts: np.ndarray, width: int) -> Iterator[tuple[int, int, bytes]]:
-        """The text, the first word's place in it and the content of those windows that lie within one text."""
+    def windows(self, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the first words whose window lies within one text, and that text's row."""
         rows = np.searchsorted(self.first_of_text, firsts, side="right") - 1
         inside = firsts + width <= self.first_of_text[rows + 1]
-        for row, first in zip(rows[inside].tolist(), firsts[inside].tolist()):
-            content = self._data[self._bounds[first] : self._bounds[first + width]].tobytes()
-            yield row, first - int(self.first_of_text[row]), content
+        return firsts[inside], rows[inside]
 
     def spans(self, row: int, word_ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         """The maximal runs of a text's words that the ranges cover, in words and in code points."""
@@ -79,33 +79,62 @@ class _Words:
         return list(zip(firsts.tolist(), ends.tolist(), start.tolist(), end.tolist()))
 
 
-def _index(items: list[tuple[str | None, str]], window_words: int) -> dict:
-    """The windows' ``widths``, a bit ``filter`` of their hashes, and the ``items`` that hold each window."""
-    words, hasher = _Words([text.encode() for _, text in items]), RollingHash()
-    counts = np.diff(words.first_of_text)
-    width_at = np.repeat(np.minimum(counts, window_words), counts)
-    widths, present, owners = np.unique(width_at).tolist(), np.zeros(1 << (64 - int(_FILTER_SHIFT)), bool), {}
-    for width in widths:
+class _WindowSet(NamedTuple):
+    """The benchmark's windows by ascending hash: where each lies in the normalised ``text``, and its item.
+
+    ``filter`` has a bit for the leading bits of every hash, which spares most lookups the search.
+    """
+
+    widths: list[int]
+    filter: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    text: bytes
+    item_ids: list[str | None]
+
+    @classmethod
+    def of(cls, items: list[tuple[str | None, str]], window_words: int) -> "_WindowSet":
+        words, hasher = _Words([text.encode() for _, text in items]), RollingHash()
+        counts = np.diff(words.first_of_text)
+        width_at = np.repeat(np.minimum(counts, window_words), counts)
+        widths, hashes, places = np.unique(width_at).tolist(), np.empty(0, np.uint64), np.empty((0, 3), np.uint32)
+        for width in widths:
+            firsts, rows = words.windows(np.flatnonzero(width_at == width), width)
+            hashes = np.append(hashes, words.hashes(width, hasher)[firsts])
+            more = np.column_stack([words.bounds[firsts], words.bounds[firsts + width], rows])
+            places = np.vstack([places, more.astype(np.uint32)])
+        order, bits = np.argsort(hashes), (_FILTER_BITS_PER_WINDOW * (len(hashes) + 1)).bit_length()
+        present = np.zeros(1 << bits, bool)
+        present[hashes >> np.uint64(64 - bits)] = True
+        packed, item_ids = np.packbits(present, bitorder="little"), [item_id for item_id, _ in items]
+        return cls(widths, packed, hashes[order], places[order], words.data.tobytes(), item_ids)
+
+    def known(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of those hashes that a window has."""
+        leading = (hashes >> np.uint64(65 - (8 * len(self.filter)).bit_length())).astype(np.int64)
+        likely = np.flatnonzero(self.filter[leading >> 3] >> (leading & 7) & 1)
+        return likely[self.hashes.take(np.searchsorted(self.hashes, hashes[likely]), mode="clip") == hashes[likely]]
+
+    def holders(self, hashed: np.uint64, content: bytes) -> set[str | None]:
+        """The items with a window of exactly this content."""
+        alike = self.places[np.searchsorted(self.hashes, hashed) : np.searchsorted(self.hashes, hashed, side="right")]
+        return {self.item_ids[item] for start, end, item in alike.tolist() if self.text[start:end] == content}
+
+
+def _scan(texts: list[bytes], earlier: list[dict | None], windows: _WindowSet, hasher: RollingHash) -> Iterator[tuple]:
+    """Each text's overlap with the windows, joined with its earlier overlap. Hash hits are verified byte for byte."""
+    words, holders = _Words(texts), cache(windows.holders)
+    word_ranges, hits = defaultdict(list), defaultdict(set)
+    for width in windows.widths:
         hashes = words.hashes(width, hasher)
-        firsts = np.flatnonzero(width_at[: len(hashes)] == width)
-        present[hashes[firsts] >> _FILTER_SHIFT] = True
-        for row, content in {(row, content) for row, _, content in words.windows(firsts, width)}:
-            owners.setdefault(content, []).append(items[row][0])
-    return {"widths": widths, "filter": np.packbits(present, bitorder="little"), "items": owners}
-
-
-def _scan(texts: list[bytes], earlier: list[dict | None], index: dict, hasher: RollingHash) -> Iterator[tuple]:
-    """Each text's overlap with the index, joined with its earlier overlap. Hash hits are verified word for word."""
-    words = _Words(texts)
-    word_ranges, contents = defaultdict(list), defaultdict(set)
-    for width in index["widths"]:
-        bits = (words.hashes(width, hasher) >> _FILTER_SHIFT).astype(np.int64)
-        for row, first, content in words.windows(np.flatnonzero(index["filter"][bits >> 3] >> (bits & 7) & 1), width):
-            if content in index["items"]:
-                word_ranges[row].append((first, first + width))
-                contents[row].add(content)
+        for first, row in zip(*words.windows(windows.known(hashes), width)):
+            hit = hashes[first], words.data[words.bounds[first] : words.bounds[first + width]].tobytes()
+            if holders(*hit):
+                place = first - words.first_of_text[row]
+                word_ranges[row].append((place, place + width))
+                hits[row].add(hit)
     for row, (n_words, before) in enumerate(zip(np.diff(words.first_of_text).tolist(), earlier)):
-        item_ids = {item_id for content in contents[row] for item_id in index["items"][content]}
+        item_ids = {item_id for hit in hits[row] for item_id in holders(*hit)}
         if before:
             word_ranges[row] += [(span["first_word"], span["end_word"]) for span in before["hit_spans"]]
             item_ids.update(before["item_ids"])
@@ -114,13 +143,13 @@ def _scan(texts: list[bytes], earlier: list[dict | None], index: dict, hasher: R
 
 
 def _overlap(items: DataFrame, window_words: int, earlier: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_index(items.collect(), window_words))
+    shared = items.sparkSession.sparkContext.broadcast(tuple(_WindowSet.of(items.collect(), window_words)))
 
     def benchmark_overlap(texts: pa.Array, before: pa.Array) -> pa.Array:
         hasher, raw = RollingHash(), texts.cast(pa.large_binary()).fill_null(b"")
-        found = []
+        windows, found = _WindowSet(*shared.value), []
         for part in slices(raw, _SLICE_BYTES):
-            found += _scan(raw[part].to_pylist(), before[part].to_pylist(), shared.value, hasher)
+            found += _scan(raw[part].to_pylist(), before[part].to_pylist(), windows, hasher)
         return pa.array(found, _OVERLAP)
 
     # The flag keeps the optimizer from running the scan a second time for a filter on its result.
