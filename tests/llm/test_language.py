@@ -74,6 +74,12 @@ def test_tie_goes_to_the_first_language(spark):
     assert_rows(found.select("lang_pred", "score"), [("xx", 0.5)] * 2, tolerance=0.01)
 
 
+def test_language_of_one_endlessly_repeated_row_is_learned(spark):
+    docs = spark.range(50_000).selectExpr("1L AS doc_id", "'xx' AS lang", "'same words' AS text")
+    found = language.identify_languages(docs.limit(1), language.LanguageModel.fit(docs, sample_size=1)).first()
+    assert found.lang_pred == "xx" and found.score > 0.9
+
+
 def test_without_labels_everything_is_undetermined_but_words_are_kept(spark):
     docs = frame(spark, LABELLED, [(1, None, "words"), (2, None, "...")])
     ignorant = language.LanguageModel.fit(docs)

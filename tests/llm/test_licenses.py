@@ -11,7 +11,7 @@ from tests.llm.support import prose, with_clashes
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.frames import frame
 from topicmill.llm import licenses
-from topicmill.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, read_templates
+from topicmill.llm.license_templates import STANDARD_TEXTS, read_templates
 
 FILES = "repo string, path string, text string"
 OWNER = "Copyright (c) 2021 Example Widgets Ltd. All rights reserved."

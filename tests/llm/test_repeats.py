@@ -66,7 +66,8 @@ def test_query_matches_counting_every_window(spark, corpus_dir):
 def test_crowded_anchors_periodic_texts_and_odd_rows(spark, block_bytes):
     chance, passage, exact = random.Random(1), prose(0, 30), "0123456789" + prose(1, 30)[:22]
     texts = [f"{prose(seed, 6)}{passage[chance.randrange(60) :]}{prose(-seed - 1, 3)}" for seed in range(2, 60)]
-    texts += [f"<{exact}>", f"[{exact}]", f"({exact[:-1]})", exact[:16], exact[16:], "é" + exact[::-1], "©" + exact[::-1]]
+    texts += [f"<{exact}>", f"[{exact}]", f"({exact[:-1]})", exact[:16], exact[16:]]
+    texts += ["é" + exact[::-1], "©" + exact[::-1]]
     texts += ["y" * 32, "z" * 33, "x" * 5_000, "uvw" * 12, "".join(chance.choices("01", k=3_000)), *ODD_TEXTS]
     rows = [*enumerate(texts), *[(500, prose(500, 20))] * 2, (500, prose(501, 20)), (None, f"no id {passage}")]
     docs = with_clashes(documents(spark, rows), "key", "spans", "id", "bytes", "kept")

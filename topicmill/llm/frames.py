@@ -29,7 +29,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with the same names."""
     name = unused_name(rows, "result")
     extended = rows.withColumn(name, result)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def document_key() -> Column:

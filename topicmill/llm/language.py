@@ -111,15 +111,16 @@ def string_kernel(texts: pa.Array, landmarks: pa.Array) -> np.ndarray:
     return _kernels(texts, *_index_landmarks(landmarks))
 
 
-def _examples(labelled: DataFrame, counts: dict[str, int], sample_size: int) -> DataFrame:
+def _examples(labelled: DataFrame, census: dict[str, list], sample_size: int) -> DataFrame:
     """An equal number of different texts per language, each whole and as a short excerpt, with its ``place``.
 
-    The excerpts teach the model to be sure about short texts too.
+    The excerpts teach the model to be sure about short texts too. A language's least draw is always taken,
+    so that it has an example even if all its rows are the same.
     """
-    quota = max(1, sample_size // len(counts))
-    shares = [(1.25 * quota + 32) / count for count in counts.values()]
-    share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
-    drawn = labelled.where(draw("doc_id", "text") < share).select("lang", "text").distinct()
+    quota = max(1, sample_size // len(census["lang"]))
+    shares = [max((1.25 * quota + 32) / count, least) for count, least in zip(census["count"], census["least"])]
+    share = F.map_from_arrays(F.lit(census["lang"]), F.lit(shares))[F.col("lang")]
+    drawn = labelled.where(F.col("draw") <= share).select("lang", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
     size = _EXCERPT_CHARACTERS.start + F.floor(draw("text", "lang") ** 2 * len(_EXCERPT_CHARACTERS))
     start = 1 + F.floor(draw("lang", "text") * F.greatest(F.length("text") - size, F.lit(0)))
@@ -149,12 +150,13 @@ class LanguageModel:
         ``doc_id`` only helps to draw them. Without such rows the model knows no language. More than
         ``MAX_LANGUAGES`` raise ``ValueError``; this and the n-grams' hash range bound the model's size.
         """
-        labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        census = collect_bounded(labelled.groupBy("lang").count(), "the languages", MAX_LANGUAGES).sort_by("lang")
-        counts = dict(zip(*census.to_pydict().values()))
-        if not counts:
+        usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+        labelled = usable.select("lang", "text", draw("doc_id", "text").alias("draw"))
+        sizes = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.min("draw").alias("least"))
+        census = collect_bounded(sizes, "the languages", MAX_LANGUAGES).sort_by("lang").to_pydict()
+        if not census["lang"]:
             return cls((UNDETERMINED,), np.empty(0, np.int64), np.empty((0, 1), np.float32))
-        languages, examples = list(counts), _examples(labelled, counts, sample_size)
+        languages, examples = census["lang"], _examples(labelled, census, sample_size)
 
         eligible = examples.where(F.length("text") <= _MAX_LANDMARK_CHARACTERS)
         chosen = eligible.orderBy("place", "lang", "text").limit(landmarks).toArrow()["text"].combine_chunks()
