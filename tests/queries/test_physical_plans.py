@@ -2,10 +2,18 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import plan_of
+from topicmill.operators import labels as label_operators
+from topicmill.plans import prediction
+from topicmill.plans.evaluation import evaluate_checkpoint
 from topicmill.queries import curation, evaluation, history, labels, scoring, splits, tokens
+from topicmill.queries.inputs import load_classifier
+from topicmill.sources.keyed_table import KeyedTable
+from topicmill.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -54,3 +62,30 @@ def test_scans_read_only_what_is_needed(spark, awkward_dir):
     assert "states:array" in plan_of(scoring.cls_pooling(spark, awkward_dir))
     assert "states:array" not in plan_of(splits.fixed_batches(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*In\(label", plan_of(labels.label_allow_list(spark, awkward_dir)))
+
+
+def test_testing_a_checkpoint_reads_the_texts_twice(spark, awkward_dir, tmp_path):
+    def noted(values: pa.Array) -> pa.Array:
+        rows_read.add(len(values))
+        return values
+
+    rows_read, corpus = spark.sparkContext.accumulator(0), read_table(spark, awkward_dir, "headlines")
+    watched = corpus.withColumn("text", F.arrow_udf(noted, "string").asNondeterministic()("text"))
+    evaluate_checkpoint(watched, ["row_no"], *load_classifier(spark, awkward_dir), str(tmp_path)).collect()
+    assert rows_read.value == 2 * corpus.count()
+
+
+def test_preparing_a_training_set_counts_labels_once(spark, awkward_dir, monkeypatch):
+    calls, count_labels = [], label_operators.count_labels
+    monkeypatch.setattr(label_operators, "count_labels", lambda rows: calls.append(rows) or count_labels(rows))
+    splits.prepare_training_set(spark, awkward_dir)
+    assert len(calls) == 1
+
+
+def test_full_rescore_joins_only_after_scoring(spark, awkward_dir, tmp_path, monkeypatch):
+    corpus, classifier = read_table(spark, awkward_dir, "headlines"), load_classifier(spark, awkward_dir)
+    table, plans = prediction.prediction_table(spark, str(tmp_path)), []
+    prediction.rescore(corpus, table, *classifier, checkpoint_id=1)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: plans.append(plan_of(rows)))
+    prediction.rescore(corpus, table, *classifier, checkpoint_id=2)
+    assert re.findall("Join|ArrowEvalPython", plans[0]) == ["Join", "ArrowEvalPython"]

@@ -126,7 +126,7 @@ def test_weighted_cross_entropy(spark, tables):
 
 def test_best_run_per_model(spark, tables):
     runs = [{"model_name": name} for name in ("m", "m", "m", "M")]
-    logged = [(0, 100, 50.0), (0, 200, 87.5), (0, 200, 87.5), (0, 300, 87.5), (1, 100, 87.5), (3, 1, None), (9, 1, 99.0)]
+    logged = [(0, 100, 50.0), *[(0, 200, 87.5)] * 2, (0, 300, 87.5), (1, 100, 87.5), (3, 1, None), (9, 1, 99.0)]
     steps = [dict(zip(("run_id", "step", "accuracy"), row)) for row in logged]
     expected = [("m", 3, 3, 0, 200, 87.5, "m_Accuracy_87_5_step_200.pt"), ("M", 1, 0, None, None, None, None)]
     assert_rows(history.best_run_per_model(spark, tables(train_runs=runs, train_steps=steps)), expected)
