@@ -87,6 +87,11 @@ def _best_matches(evidence: DataFrame, templates: DataFrame, min_similarity: flo
     )
 
 
+def _lookup(directories: DataFrame) -> DataFrame:
+    """A table to join by shuffle. Paths compress so well that its stored size would tempt Spark to broadcast it."""
+    return stored(directories).hint("merge")
+
+
 def _inherited(files: DataFrame) -> DataFrame:
     """For each ``directory`` with a licence file in it or above it, what the nearest one ``declares``."""
     precedence = F.expr("struct(own.similarity IS NULL, -own.similarity, own.path, own.license)")
@@ -97,8 +102,8 @@ def _inherited(files: DataFrame) -> DataFrame:
         .withColumn("depth", F.expr("explode(sequence(0, size(directory.parts)))"))
         .withColumn("ancestor", F.expr("struct(directory.repo, slice(directory.parts, 1, depth) AS parts)"))
     )
-    above = ancestors.join(stored(licensed.agg(F.min_by("own", precedence).alias("declares"))), "ancestor")
-    return stored(above.groupBy("directory").agg(F.max_by("declares", "depth").alias("declares")))
+    above = ancestors.join(_lookup(licensed.agg(F.min_by("own", precedence).alias("declares"))), "ancestor")
+    return _lookup(above.groupBy("directory").agg(F.max_by("declares", "depth").alias("declares")))
 
 
 def scan_licenses(
