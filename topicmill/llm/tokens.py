@@ -22,7 +22,7 @@ from topicmill.llm.batches import from_bytes, slices, to_bytes
 from topicmill.storage import read_file
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 MAX_REMEMBERED_BYTES = 16 << 20
 
 _CALL_BYTES = 64 << 10
@@ -46,8 +46,8 @@ _WORD_SPLITTERS = [
 ]
 
 
-def _byte_class(pattern: bytes) -> np.ndarray:
-    return np.array([bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256)])
+def _byte_class(pattern: bytes) -> bytes:
+    return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
 _LETTER = _byte_class(rb"[A-Za-z]")
@@ -58,10 +58,10 @@ _SOLID = _byte_class(rb"[!-~\xc3-\xe0\xe4-\xf4]")
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Flags where no token can span: at a word's leading space, at a mark after a letter, after a lone line feed."""
-    solid = _SOLID.take(data)
+    letter, mark, solid = (np.frombuffer(data.tobytes().translate(kind), bool) for kind in (_LETTER, _MARK, _SOLID))
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = (data[:-1] == ord(" ")) & solid[1:]
-    starts[1:-1] |= _LETTER.take(data[:-1]) & _MARK.take(data[1:])
+    starts[1:-1] |= letter[:-1] & mark[1:]
     starts[2:-1] |= solid[:-2] & (data[1:-1] == ord("\n")) & solid[2:]
     return starts
 
@@ -104,18 +104,26 @@ class _Encoder:
         encoded = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
         return pa.array([word.ids for word in encoded], _ID_LISTS)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = to_bytes(texts)
-        cuts = self._cuts(texts, data, bounds)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, from_bytes(data, cuts)]).dictionary_encode()
-        self._words, new = numbered.dictionary, numbered.dictionary[known:]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. The remembered words are looked for among these, which are far fewer."""
+        found = pc.index_in(self._words, words)
+        place = np.full(len(words), -1)
+        place[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
         self._ids = pa.concat_arrays([self._ids, *(self._ask_library(new[part]) for part in slices(new, _CALL_BYTES))])
-        ids = self._ids.take(numbered.indices[known:])
+        self._words, ids = pa.concat_arrays([self._words, new]), self._ids.take(place)
         # Frequent words are met early, so the latest ones are those to forget.
         while self._words.nbytes > MAX_REMEMBERED_BYTES:
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = to_bytes(texts)
+        cuts = self._cuts(texts, data, bounds)
+        words = from_bytes(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
 
@@ -145,6 +153,7 @@ class SharedTokenizer:
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"])
         ids, bounds = state["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
         if end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         return ids.astype(ID_TYPE, copy=False), bounds
