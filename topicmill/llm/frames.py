@@ -35,7 +35,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A join key for documents that is never null, and tells apart different texts under one ``doc_id``."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
+    # With the very type that it has once stored, a join needs no cast and can use an earlier partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, version: long>")
 
 
 def draw(*columns: Column | str) -> Column:
