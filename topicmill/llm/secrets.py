@@ -31,7 +31,7 @@ _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX_KEY = r"[0-9a-f]{16,}"
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-_TOKEN = r"[A-Za-z0-9][A-Za-z0-9+/_=-]{15,}"
+_TOKEN = r"[A-Za-z0-9][A-Za-z0-9+/_-]{15,}={0,2}"
 _SMOOTHING = 0.5
 _WORDS_PER_DOCUMENT = 40
 _CHUNK = 256
@@ -122,6 +122,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
         F.upper(F.concat_ws("_", joined["_"], "word")),
         F.concat_ws("/", "word", joined["-"], number),
         F.concat_ws("_", joined["_"], number),
+        F.concat("word", F.repeat(_pick(F.lit(["_", "-", "/", "+"]), "word"), 8)),
     )
     plain = F.translate("encoded", "+/=", "")
     url_safe = F.translate("encoded", "+/=", "-_")
