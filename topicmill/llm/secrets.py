@@ -105,7 +105,7 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
     Ordinary samples join the corpus's own words and common programming words in the usual styles of identifiers.
     Random ones are SHA-256 digests in the usual encodings of keys.
     """
-    texts = stored(bounded_sample(docs.select("doc_id", "text"), max_documents))
+    texts = spread(stored(bounded_sample(docs.select("doc_id", "text"), max_documents)))
     words = F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z][a-z]+"), 0))
     shuffled = F.array_sort(F.transform(words, lambda word: F.struct(F.xxhash64("doc_id", word), word.alias("word"))))
     seeds = texts.select("doc_id", F.explode(F.slice(shuffled.word, 1, _WORDS_PER_DOCUMENT)).alias("word"))
