@@ -22,6 +22,9 @@ _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 192 << 10
 _PARTIAL_SUM = StructType([StructField("total", BinaryType())])
 
+# Fetching through Arrow costs more per call and less per byte.
+_MAX_PICKLED_BYTES = 256 << 10
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows out over the cores if their files have too few row groups to keep all cores busy.
@@ -70,7 +73,7 @@ def _summing(measure: Measure):
     return partial_sum
 
 
-def _add_totals(totals: pa.RecordBatch) -> np.ndarray:
+def _add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
     return sum(np.frombuffer(total.as_buffer()) for total in totals["total"])
 
 
@@ -86,4 +89,6 @@ def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | Non
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         totals = totals.repartition(partitions).mapInArrow(_summing(_add_totals), _PARTIAL_SUM)
+    if 8 * size > _MAX_PICKLED_BYTES:
+        return np.zeros(size) + _add_totals(totals.toArrow())
     return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size))

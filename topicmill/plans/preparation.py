@@ -131,31 +131,32 @@ def prepare_training_set(
     spark, corpus = records.sparkSession, well_formed(records)
     rows = labels.usable(corpus)
 
-    def store_batches(counts: DataFrame) -> tuple[DataFrame, dict]:
-        dictionary = _common_labels(settings.allowed(counts), settings.min_label_count, output)
-        split, after = concurrently(
-            spark,
-            lambda: split_rows(labels.encode_labels(rows, dictionary), RECORD_IDS, settings, output),
-            lambda: _store_counts(dictionary, output, "dictionary"),
-        )
-        batched, sizes = counting(
-            assign_batches(split, ["split"], settings.batch_order(RECORD_IDS), batch_size),
-            rows="true",
-            train_batches="split = 'train' AND pos = 0",
-            test_batches="split = 'test' AND pos = 0",
-        )
-        stored = write_table(batched, posixpath.join(output, "batches"), partition_by="split")
-        return stored, {"after_filtering": after, **sizes.get}
-
-    all_counts = settle(labels.count_labels(rows))
-    (batches, figures), before, *_ = concurrently(
+    def index_labels() -> tuple[DataFrame, DataFrame]:
+        counted = settle(labels.count_labels(rows))
+        return counted, _common_labels(settings.allowed(counted), settings.min_label_count, output)
+
+    # Every label is split on its own, so the split need not wait to learn which labels are too rare.
+    (counts, dictionary), split, *_ = concurrently(
         spark,
-        lambda: store_batches(all_counts),
-        lambda: _store_counts(all_counts, output, "label_counts"),
+        index_labels,
+        lambda: split_rows(settings.allowed(rows), RECORD_IDS, settings, output),
         lambda: quarantine_malformed(records, output),
         lambda: write_table(labels.unusable(corpus), posixpath.join(output, "quarantine", "incomplete")),
     )
-    save_report(spark, output, before_filtering=before, **figures)
+    encoded = labels.encode_labels(split, dictionary)
+    batched, sizes = counting(
+        assign_batches(encoded, ["split"], settings.batch_order(RECORD_IDS), batch_size),
+        rows="true",
+        train_batches="split = 'train' AND pos = 0",
+        test_batches="split = 'test' AND pos = 0",
+    )
+    batches, before, after = concurrently(
+        spark,
+        lambda: write_table(batched, posixpath.join(output, "batches"), partition_by="split"),
+        lambda: _store_counts(counts, output, "label_counts"),
+        lambda: _store_counts(dictionary, output, "dictionary"),
+    )
+    save_report(spark, output, before_filtering=before, after_filtering=after, **sizes.get)
     return batches
 
 
