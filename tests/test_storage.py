@@ -1,5 +1,7 @@
 """Shared folders, checkpoints and keyed tables."""
 
+import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -124,6 +126,34 @@ def test_upsert_as_large_as_the_table_is_compacted_at_once(spark, table):
     assert_rows(table.read(), [(key, "new") for key in range(5_000)])
 
 
+@pytest.fixture
+def tally(spark, tmp_path) -> KeyedTable:
+    def add_up(rows):
+        return rows.groupBy("key").sum("total").toDF("key", "total")
+
+    return KeyedTable(spark, str(tmp_path / "tally"), "key bigint, total bigint", ["key"], 3, add_up)
+
+
+@pytest.mark.parametrize("starting_rows", [1, 5_000])
+def test_combining_table_counts_every_upsert_once_through_replays_and_compactions(spark, tally, starting_rows):
+    expected = Counter(range(starting_rows))
+    tally.upsert(frame(spark, tally.schema, expected.items()), version=0)
+    for version in range(1, 6):
+        keys = [0, 0, version // 2, -version]
+        for _ in range(2):
+            tally.upsert(frame(spark, tally.schema, [(key, 1) for key in keys]), version)
+        expected.update(keys)
+        assert_rows(tally.read(), expected.items())
+
+
+def test_version_that_two_writers_completed_counts_once(spark, tally):
+    tally.upsert(frame(spark, tally.schema, [(key, 1) for key in range(5_000)]))
+    tally.upsert(frame(spark, tally.schema, [(7, 10)]))
+    (change,) = Path(tally.path).glob("*-changes-*")
+    shutil.copytree(change, f"{change}0")
+    assert_rows(tally.read().where("key = 7"), [(7, 11)])
+
+
 def test_version_is_stored_once(spark, table):
     for value in ("first", "replayed"):
         table.upsert(frame(spark, PAIRS, [(1, value)]), version=4)

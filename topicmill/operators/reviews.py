@@ -30,18 +30,24 @@ def to_corpus(resolved: DataFrame, *ids: str) -> DataFrame:
     return resolved.select(*ids, "gid", "label", F.expr("title AS text"))
 
 
-def latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """Per article, the complete review with the greatest ``review_id``, and ``n_reviews``, the complete ones.
+def single_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each complete review as a verdict of its own: ``gid``, ``review_id``, ``label``, ``text`` and ``n_reviews``."""
+    complete = resolve(reviews).where(_IS_COMPLETE)
+    return complete.selectExpr("gid", "review_id", "label", "title AS text", "1L AS n_reviews")
+
+
+def combine_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Per article, the verdict with the greatest ``review_id`` and the sum of ``n_reviews``.
 
-    This is a plain aggregation, so it combines before the shuffle and also runs on a stream.
+    Results can be combined again in any order, and a much-reviewed article is combined before the shuffle.
     """
-    return (
-        resolve(reviews)
-        .where(_IS_COMPLETE)
-        .groupBy("gid")
-        .agg(F.expr("max(struct(review_id, label, title AS text)) AS latest"), F.expr("count(*) AS n_reviews"))
-        .select("gid", "latest.*", "n_reviews")
-    )
+    latest, total = F.expr("max(struct(review_id, label, text)) AS latest"), F.expr("sum(n_reviews) AS n_reviews")
+    return verdicts.groupBy("gid").agg(latest, total).select("gid", "latest.*", "n_reviews")
+
+
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per article, the complete review with the greatest ``review_id``, and ``n_reviews``, the complete ones."""
+    return combine_verdicts(single_verdicts(reviews))
 
 
 def incomplete(reviews: DataFrame) -> DataFrame:

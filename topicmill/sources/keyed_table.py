@@ -9,7 +9,7 @@ to a fair share of it. Folders older than that copy may be deleted once nobody r
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,13 +30,18 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. Its key columns are never null."""
+    """The table at ``path``. Its key columns are never null.
+
+    A key's newer row replaces the older, unless there is a ``combine``: an aggregation that makes one row of
+    all the rows of each key, and gives the same in whatever order and portions it meets them.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
     compact_after: int = 32
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -46,16 +51,20 @@ class KeyedTable:
         """The current rows; none if nothing has been written."""
         full, changes = self._current_writes()
         if not full or not changes:
-            return self._latest(full + changes)
-        unchanged = self._rows(full).join(self._rows(changes), list(self.key), "left_anti")
-        return self._latest(changes).unionByName(unchanged)
+            return self._merged(full + changes)
+        old, new, key = self._rows(full), self._rows(changes), list(self.key)
+        if self.combine:
+            changed = self.combine(new.unionByName(old.join(new, key, "left_semi")))
+        else:
+            changed = self._merged(changes)
+        return changed.unionByName(old.join(new, key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self._write(rows, self._last_version() + 1, _FULL)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add or replace rows, of which each key has at most one.
+        """Add or update rows. Without a ``combine``, each key has at most one of them.
 
         A stream passes its batch id as ``version``; a version that is stored already is skipped.
         """
@@ -63,12 +72,12 @@ class KeyedTable:
         version = last + 1 if version is None else version
         if version <= last:
             return
-        self._write(rows, version, _CHANGES if last >= 0 else _FULL)
+        self._write(self.combine(rows) if self.combine else rows, version, _CHANGES if last >= 0 else _FULL)
         full, changes = self._current_writes()
         if changes and self._size(changes) >= _REWRITE_SHARE * self._size(full):
             self._write(self.read(), version, _FULL)
         elif len(changes) >= self.compact_after:
-            self._write(self._latest(changes), version, _MERGED)
+            self._write(self._merged(changes), version, _MERGED)
 
     def holds(self, version: int) -> bool:
         """Whether that version, or a later one, is stored."""
@@ -79,13 +88,13 @@ class KeyedTable:
         return max((write.version for write in full + changes), default=-1)
 
     def _current_writes(self) -> tuple[list[_Write], list[_Write]]:
-        """The last complete full copy, if there is one, and the complete writes that change it."""
+        """The last complete full copy, if there is one, and the complete writes that change it, each version once."""
         changes: list[_Write] = []
         for name in reversed(storage.list_names(self.spark, self.path)):
             version, kind, _ = name.split("-")
             write = _Write(int(version), kind, posixpath.join(self.path, name))
-            merged_since = kind != _FULL and changes and changes[-1].kind == _MERGED
-            if merged_since or not storage.exists(self.spark, posixpath.join(write.path, "_SUCCESS")):
+            covered = changes and (changes[-1].kind == _MERGED or changes[-1].version == write.version)
+            if (covered and kind != _FULL) or not storage.exists(self.spark, posixpath.join(write.path, "_SUCCESS")):
                 continue
             if kind == _FULL:
                 return [write], changes
@@ -98,10 +107,12 @@ class KeyedTable:
     def _rows(self, writes: list[_Write]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
 
-    def _latest(self, writes: list[_Write]) -> DataFrame:
+    def _merged(self, writes: list[_Write]) -> DataFrame:
         rows = self._rows(writes)
         if len(writes) < 2:
             return rows
+        if self.combine:
+            return self.combine(rows)
         # Paths sort as the versions do.
         newest = F.max_by(F.struct(rows.columns), "_metadata.file_path").alias("newest")
         return rows.groupBy(*self.key).agg(newest).select("newest.*")

@@ -80,10 +80,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return _STATE_STORE | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
-def keep_current(
-    aggregates: DataFrame, table: KeyedTable, progress: str, interval: str | None = None
-) -> StreamingQuery:
-    """Upsert the groups that each micro-batch changes in a streaming aggregation into a table."""
+def keep_current(stream: DataFrame, table: KeyedTable, progress: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert each micro-batch into a table exactly once: its rows, or the groups that it changes in an aggregation."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.holds(batch_id + 1):
@@ -95,7 +93,7 @@ def keep_current(
             table.upsert(changed, version=batch_id)
 
     with default_settings(table.spark, _state_settings(table.spark)):
-        return _start(aggregates.writeStream.outputMode("update").foreachBatch(store), progress, interval)
+        return _start(stream.writeStream.outputMode("update").foreachBatch(store), progress, interval)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

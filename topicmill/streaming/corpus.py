@@ -19,15 +19,18 @@ _INGESTED_SCHEMA = (
 def verdict_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``start_review_upsert`` keeps."""
     schema = "gid bigint, review_id bigint, label string, text string, n_reviews bigint"
-    return KeyedTable(spark, posixpath.join(output, "corpus"), schema, ["gid"])
+    return KeyedTable(spark, posixpath.join(output, "corpus"), schema, ["gid"], combine=reviews.combine_verdicts)
 
 
 def start_review_upsert(arrivals: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep each article's latest complete review in a table, and append the incomplete ones to ``quarantine``."""
+    """Keep each article's latest complete review in a table, and append the incomplete ones to ``quarantine``.
+
+    The stream has no state: the table combines each micro-batch's verdicts with those that it holds.
+    """
     table, progress = verdict_table(arrivals.sparkSession, output), posixpath.join(output, "progress")
     quarantine = posixpath.join(output, "quarantine")
     return [
-        keep_current(reviews.latest_verdicts(arrivals), table, posixpath.join(progress, "corpus"), interval),
+        keep_current(reviews.single_verdicts(arrivals), table, posixpath.join(progress, "corpus"), interval),
         append_to(reviews.incomplete(arrivals), quarantine, posixpath.join(progress, "quarantine"), interval),
     ]
 
