@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.llm.support import ODD_TEXTS, library_ids, prose, with_clashes
@@ -40,6 +42,14 @@ def test_inserts_revisions_and_deletes_count_once_each(spark, totals):
     assert_rows(TokenTotals(spark, totals.path).read(), [(*WEB, 3, 28), (*UNKNOWN, 1, 0)])
 
 
+def test_commits_do_not_grow_with_the_history_and_old_batches_stay_known(spark, totals):
+    batch, names = inserted(frame(spark, COUNTS, [(*WEB, 10)])), [f"../day/{day}" for day in range(7)]
+    assert all(totals.commit(batch, name) for name in names)
+    assert not any(totals.commit(batch, name) for name in names)
+    assert_rows(totals.read(), [(*WEB, 7, 70)])
+    assert len({file.stat().st_size for file in Path(totals.path, "commits").glob("[0-9]*")}) == 1
+
+
 def test_commit_that_is_cut_short_changes_nothing(spark, totals, monkeypatch):
     def fail(*_):
         raise OSError("the writer is lost")

@@ -4,9 +4,11 @@ Totals are sums, so a change only has to be added: an insert counts positively,
 as both. A commit reads its own batch and the totals, never the corpus, and the order of batches does not matter.
 """
 
+import hashlib
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +58,32 @@ class TokenTotals:
     """The totals stored at ``path``.
 
     A commit writes new totals beside the old ones, and takes effect by creating the next numbered file in
-    ``commits``, which names them and all batches they hold. A commit that is cut short changes nothing.
+    ``commits``, which names them and its batch. Before that, the batch of the commit before it gets a receipt
+    in ``batches``. A commit that is cut short changes nothing, and none has to read or list the history.
     """
 
     spark: SparkSession
     path: str
 
+    def _commit_file(self, number: int) -> str:
+        return posixpath.join(self.path, "commits", f"{number:012d}.json")
+
+    def _receipt(self, batch: str) -> str:
+        return posixpath.join(self.path, "batches", hashlib.sha256(batch.encode()).hexdigest())
+
     def _latest(self) -> tuple[int, dict]:
-        folder = posixpath.join(self.path, "commits")
-        names = storage.list_names(self.spark, folder)
-        if not names:
-            return 0, {"batches": [], "totals": None}
-        latest = json.loads(storage.read_file(self.spark, posixpath.join(folder, names[-1])))
-        return int(names[-1].removesuffix(".json")), latest
+        """The last commit and its number. Numbers run from 1 without gaps, so bisection finds it."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        if not number:
+            return 0, {"batch": None, "totals": None}
+        return number, json.loads(storage.read_file(self.spark, self._commit_file(number)))
 
     def _totals_of(self, commit: dict) -> DataFrame:
         paths = [posixpath.join(self.path, commit["totals"])] if commit["totals"] else []
@@ -87,10 +102,13 @@ class TokenTotals:
 
         An empty batch is recorded like any other. The method can be passed to a stream's ``foreachBatch``.
         """
+        batch = str(batch_id)
         while True:
             number, latest = self._latest()
-            if str(batch_id) in latest["batches"]:
+            if batch == latest["batch"] or storage.exists(self.spark, self._receipt(batch)):
                 return False
+            if number:
+                storage.create_file(self.spark, self._receipt(latest["batch"]), latest["batch"].encode())
             totals = (
                 self._totals_of(latest)
                 .unionByName(deltas.select(*GROUP, "n_docs", "n_tokens"))
@@ -98,9 +116,8 @@ class TokenTotals:
                 .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
                 .where("n_docs != 0 OR n_tokens != 0")
             )
-            commit = {"batches": [*latest["batches"], str(batch_id)], "totals": f"totals/{uuid.uuid4().hex}"}
+            commit = {"batch": batch, "totals": f"totals/{uuid.uuid4().hex}"}
             storage.write_table(totals, posixpath.join(self.path, commit["totals"]))
             # If another writer has taken the number meanwhile, add to its totals instead.
-            marker = posixpath.join(self.path, "commits", f"{number + 1:012d}.json")
-            if storage.create_file(self.spark, marker, json.dumps(commit).encode()):
+            if storage.create_file(self.spark, self._commit_file(number + 1), json.dumps(commit).encode()):
                 return True
