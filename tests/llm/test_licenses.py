@@ -21,6 +21,9 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     cases = [
         *((f"{textwrap.indent(f'{OWNER}\n{text}', '# ')}\ncode()", spdx) for spdx, text in STANDARD_TEXTS.items()),
         (f"/*\n{STANDARD_TEXTS['MIT']}\n*/\nint main;", "MIT"),
+        (f"/*\n{prose(2, 5_000)}\n\n{STANDARD_TEXTS['ISC']}\n*/\nint main;", "ISC"),
+        (f"# {' '.join(prose(3, 5_000).split())}\n#\n{textwrap.indent(STANDARD_TEXTS['MIT'].strip(), '# ')}", "MIT"),
+        ("/* never closed\n" * 50_000 + textwrap.indent(STANDARD_TEXTS["ISC"], "// "), "ISC"),
         (f"{prose(1, 30_000)}\nReleased under the MIT Licence.", "MIT"),
         ("// SPDX-License-Identifier: MPL-2.0\ncode()", "MPL-2.0"),
         ("text\nLicensed under CC BY-NC 4.0.\nmore", "CC-BY-NC-4.0"),

@@ -18,19 +18,20 @@ MAX_BROADCAST_TEMPLATE_BYTES = 4 << 20
 _RESULT = ("license", "license_origin", "license_path", "similarity")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
 _CUE = r"(?i)licen[cs]e|rights reserved|public domain|permission (is hereby|to use)|redistribution|ed under"
-_BLOCK_COMMENT = r"(?s:/\*.{0,8000}?\*/|<!--.{0,8000}?-->)"
-_COMMENT = rf"(?m)^[ \t]*+{_BLOCK_COMMENT}|(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
-_BLANK_LINE = r"\n[ \t\r]*\n"
+# A comment that is never closed runs to the end, so that no part of a text is searched twice.
+_BLOCK_COMMENT = r"(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
+_LINE_COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
+_BLANK_LINE = r"\n[ \t\r#/*;%-]*+\n"
 _OWNER = r"(?m)copyright +(\(c\)|©|[0-9]{4}).*?(?=all rights|licensed|released|distributed|$)"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The comments and lines of a whole text that speak of licensing; a licence file's paragraphs and whole too."""
-    whole = F.array_append(F.split(text, _BLANK_LINE), text)
-    parts = F.concat(
-        F.when(is_license_file, whole).otherwise(F.regexp_extract_all(text, F.lit(_COMMENT), 0)), F.split(text, "\n")
-    )
+    """The parts of a text that speak of licensing: lines, comments or a whole licence file, and their paragraphs."""
+    comments = F.concat(*(F.regexp_extract_all(text, F.lit(style), 0) for style in (_BLOCK_COMMENT, _LINE_COMMENTS)))
+    passages = F.when(is_license_file, F.array(text)).otherwise(comments)
+    with_paragraphs = F.transform(passages, lambda passage: F.array_append(F.split(passage, _BLANK_LINE), passage))
+    parts = F.concat(F.flatten(with_paragraphs), F.split(text, "\n"))
     return F.when(text.rlike(_CUE), F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE))))
 
 
