@@ -44,11 +44,33 @@ def test_many_tiles_with_ties_at_every_magnitude(spark, scale):
     assert_rows(found, plain_top_k(rows[::9], rows, 7))
 
 
-def test_pivots_rule_out_most_clustered_candidates():
+@pytest.mark.parametrize(("scale", "k"), [(1, 7), (2**31 + 1, 7), (1, 60)])
+def test_floors_of_earlier_waves_lose_no_tie(spark, scale, k):
+    rows = list(enumerate((np.random.default_rng(3).integers(-3, 4, (300, 2)) * scale).tolist()))
+    found = search.top_k(frame(spark, VECTORS, rows[::30]), frame(spark, VECTORS, rows), k, 4, candidate_block=1)
+    assert_rows(found, plain_top_k(rows[::30], rows, k))
+
+
+def clustered() -> tuple[np.ndarray, pa.Table]:
     chance = np.random.default_rng(2)
     points = chance.integers(-200, 200, (40, 16))[chance.integers(0, 40, 4_000)] + chance.integers(-5, 5, (4_000, 16))
     distances = np.linalg.norm(points[:, None] - points[:32], axis=2).astype(np.float32)
-    rows = pa.table({"vec_id": np.arange(len(points)), "vector": list(points), "distances": list(distances)})
+    return points, pa.table({"vec_id": np.arange(len(points)), "vector": list(points), "distances": list(distances)})
+
+
+def test_floor_spares_scores_and_matches_in_a_later_block():
+    _, rows = clustered()
+    asking, later = rows[:20], search.Block.of(rows[3_900:])
+    earlier, _ = search.search_block(search.Block.of(asking), search.Block.of(rows[:3_900]), 5)
+    floors = [score for _, _, score in earlier[4::5]]
+    unaided, unaided_work = search.search_block(search.Block.of(asking), later, 5)
+    matches, work = search.search_block(search.Block.of(asking.append_column("floor", [floors])), later, 5)
+    assert matches == [(query, key, score) for query, key, score in unaided if score >= floors[query]]
+    assert work < unaided_work / 4 and len(matches) < len(unaided) / 4
+
+
+def test_pivots_rule_out_most_clustered_candidates():
+    points, rows = clustered()
     matches, evaluated = search.search_block(search.Block.of(rows[:20]), search.Block.of(rows), 5)
     listed = list(enumerate(points.tolist()))
     assert matches == [(query, key, score) for query, _, key, score in plain_top_k(listed[:20], listed, 5)]

@@ -4,14 +4,18 @@ Every vector's distances to a few pivots are computed once. By the triangle ineq
 between a query's and a candidate's pivot distances is a lower bound on their own distance d, and so gives a
 ceiling for their score (|q|² + |x|² - d²) / 2. Candidates are scored by falling ceiling, and the search stops at
 the first whose ceiling is below the k-th best score. The more the vectors cluster, the sooner that is.
+
+Candidates come in blocks, and the blocks in ever larger waves. A query takes its k-th best score so far into the
+next wave as its floor, so later blocks stop sooner and yield only the few matches that can still rank.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrays import from_matrix, list_sizes, list_values
@@ -25,7 +29,9 @@ CANDIDATE_BLOCK = 8_192
 # Relative to the distances and norms involved, well above what storing them as 32-bit floats loses.
 _ROUNDING = 1e-6
 _FIRST_STEP = 32
+_WAVE_GROWTH = 16
 _LONG = np.iinfo(np.int64)
+_TILE = ("query_block", "candidate_block")
 _MATCHES = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
@@ -72,20 +78,22 @@ class Block(NamedTuple):
     squares: np.ndarray
     distances: np.ndarray
     slack: np.ndarray
+    floors: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Block":
-        """From at least one row with ``vec_id``, ``vector`` and ``distances``."""
+        """From at least one row with ``vec_id``, ``vector``, ``distances`` and, for a query, perhaps a ``floor``."""
         rows = rows.sort_by("vec_id")
         vectors = _padded(rows["vector"].combine_chunks())
         squares = np.square(vectors, dtype=np.float64).sum(axis=1)
         distances = list_values(rows["distances"].combine_chunks()).reshape(len(rows), -1).T.copy()
         slack = _ROUNDING * (distances.max(axis=0) + np.sqrt(squares))
-        return cls(rows["vec_id"].to_numpy(), vectors, squares * (1 + _ROUNDING), distances, slack)
+        floors = rows["floor"].to_numpy() if "floor" in rows.column_names else np.full(len(rows), _LONG.min)
+        return cls(rows["vec_id"].to_numpy(), vectors, squares * (1 + _ROUNDING), distances, slack, floors)
 
 
 def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[int, int, int]], int]:
-    """Each query's best k as ``(query_id, vec_id, score)``, and how many scores had to be computed."""
+    """Each query's best k that reach its floor, as ``(query_id, vec_id, score)``, and how many were scored."""
     greatest_sum = math.sqrt(queries.squares.max() * candidates.squares.max())
     exact_type = np.float32 if greatest_sum < 2**24 else np.float64 if greatest_sum < 2**53 else object
     width = min(queries.vectors.shape[1], candidates.vectors.shape[1])
@@ -94,32 +102,46 @@ def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[
     for row, query_id in enumerate(queries.ids.tolist()):
         gaps = np.abs(candidates.distances - queries.distances[:, row, None]).max(axis=0)
         nearest = np.maximum(gaps - candidates.slack - queries.slack[row], 0)
-        ceilings = (queries.squares[row] + candidates.squares - nearest**2) / 2
-        waiting = np.argsort(-ceilings)
-        waiting = waiting[candidates.ids[waiting] != query_id]
+        ceilings = np.maximum((queries.squares[row] + candidates.squares - nearest**2) / 2, _LONG.min)
+        floor = queries.floors[row]
+        waiting = np.flatnonzero((ceilings >= floor) & (candidates.ids != query_id))
+        waiting = waiting[np.argsort(-ceilings[waiting])]
         query = queries.vectors[row, :width].astype(exact_type)
         best, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), max(k, _FIRST_STEP)
         while len(waiting):
             tried, waiting = waiting[:step], waiting[step:]
             found = vectors.take(tried, axis=0) @ query
             found = (found.clip(_LONG.min, _LONG.max) if exact_type is object else found).astype(np.int64)
-            contenders = found >= (scores[-1] if len(scores) == k else _LONG.min)
+            contenders = found >= floor
             best, scores = np.append(best, tried[contenders]), np.append(scores, found[contenders])
             leading = np.lexsort((best, ~scores))[:k]
             best, scores, step, evaluated = best[leading], scores[leading], 2 * step, evaluated + len(tried)
-            waiting = waiting[np.maximum(ceilings[waiting], _LONG.min) >= scores[-1]]
+            if len(scores) == k:
+                floor = scores[-1]
+                waiting = waiting[ceilings[waiting] >= floor]
         matches += [(query_id, *match) for match in zip(candidates.ids[best].tolist(), scores.tolist())]
     return matches, evaluated
 
 
-def _dealt_to_tiles(table: DataFrame, own: str, blocks: dict[str, int]):
-    """Group the rows by tile: each row lies in one block of its ``own`` side and meets every block of the other."""
-    (other,) = blocks.keys() - {own}
-    tiled = table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-    tiled = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+def _in_blocks(table: DataFrame, name: str, size: int) -> tuple[DataFrame, range]:
+    """The rows with the number of their block of about that size in the column ``name``, and all those numbers."""
+    count = max(1, math.ceil(table.count() / size))
+    return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), range(count)
+
+
+def _waves(blocks: range) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while wave := blocks[start:stop]:
+        yield wave
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _dealt_to_tiles(table: DataFrame, other: str, blocks: range) -> GroupedData:
+    """Group the rows by tile: each row lies in one block of its own side and meets these blocks of the ``other``."""
+    tiled = table.withColumn(other, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
     # Tiles are small in bytes but long in work, so their partitions must not be coalesced by size.
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(partitions, *blocks).groupBy(*blocks)
+    return tiled.repartition(partitions, *_TILE).groupBy(*_TILE)
 
 
 def top_k(
@@ -154,12 +176,24 @@ def top_k(
 
     candidates = usable(candidates)
     points = _choose_pivots(candidates, pivots)
-    asking, offered = _pivot_table(usable(queries).distinct(), points), _pivot_table(candidates, points)
-    blocks = {
-        "query_block": max(1, math.ceil(asking.count() / query_block)),
-        "candidate_block": max(1, math.ceil(offered.count() / candidate_block)),
-    }
-    tiles = _dealt_to_tiles(asking, "query_block", blocks).cogroup(_dealt_to_tiles(offered, "candidate_block", blocks))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    matches = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asking, query_blocks = _in_blocks(_pivot_table(usable(queries).distinct(), points), "query_block", query_block)
+    offered, candidate_blocks = _in_blocks(_pivot_table(candidates, points), "candidate_block", candidate_block)
+
+    def matches(askers: DataFrame, wave: range) -> DataFrame:
+        in_wave = offered.where(F.col("candidate_block").between(wave[0], wave[-1]))
+        tiles = _dealt_to_tiles(askers, "candidate_block", wave)
+        tiles = tiles.cogroup(_dealt_to_tiles(in_wave, "query_block", query_blocks))
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    first, *later = _waves(candidate_blocks)
+    best = ranked(matches(asking, first))
+    for wave in later:
+        best = stored(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        floored = asking.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
+        best = ranked(best.drop("rank").union(matches(floored, wave)))
+    return best
