@@ -42,6 +42,24 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "table").exists()
 
 
+def test_table_of_another_spark_job_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "corpus")
+    spark.range(5).write.parquet(path)
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            storage.write_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_output_of_a_failed_or_killed_write_is_replaced(spark, tmp_path):
+    failed, killed = tmp_path / "failed", tmp_path / "killed"
+    with pytest.raises(InterruptedError), storage.claiming(spark, str(failed)):
+        (failed / "half").mkdir(parents=True)
+        raise InterruptedError
+    (killed / "_temporary" / "0").mkdir(parents=True)
+    assert [storage.write_table(spark.range(3), str(path)).count() for path in (failed, killed)] == [3, 3]
+
+
 def test_checkpoint_is_loaded_unchanged_and_never_overwritten(spark, tmp_path, encoder):
     start = Model.zeros(["a", ""], 32).extended(encoder.weights)
     model = start.updated({name: np.ones_like(tensor) for name, tensor in start.weights.items()}, rate=0.1)

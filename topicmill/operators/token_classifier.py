@@ -116,10 +116,15 @@ class TokenClassifier:
         spark, settings_path = self.tokenizer.vocabulary.sparkSession, posixpath.join(folder, _SETTINGS)
         if storage.exists(spark, settings_path):
             raise FileExistsError(f"{folder} holds a model already")
+
+        def save_stage(stage: CountVectorizerModel | LogisticRegressionModel, name: str) -> None:
+            with storage.claiming(spark, path := posixpath.join(folder, name)):
+                stage.write().overwrite().save(path)
+
         concurrently(
             spark,
-            lambda: self.vectorizer.write().overwrite().save(posixpath.join(folder, "vectorizer")),
-            lambda: self.regression.write().overwrite().save(posixpath.join(folder, "regression")),
+            lambda: save_stage(self.vectorizer, "vectorizer"),
+            lambda: save_stage(self.regression, "regression"),
             lambda: storage.write_table(self.tokenizer.vocabulary, posixpath.join(folder, "vocabulary")),
             lambda: storage.write_table(self.tokenizer.segment_words, posixpath.join(folder, "segment_words")),
         )

@@ -24,7 +24,8 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     if vocabulary.count() > MAX_VOCABULARY_LINES:
         raise ValueError(f"a vocabulary file holds at most {MAX_VOCABULARY_LINES:,} tokens")
     in_order = vocabulary.coalesce(1).sortWithinPartitions("token_id")
-    replacing(in_order.select("token"), path).text(path)
+    with replacing(in_order.select("token"), path) as writer:
+        writer.text(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +51,8 @@ def write_label_lists(catalogue_scan: DataFrame, path: str) -> None:
     A scan reads each workbook within one task, so no shuffle is needed to get one file.
     """
     labels = catalogue_scan.where("label IS NOT NULL").sortWithinPartitions("workbook_id", "sheet_row")
-    replacing(labels.select("workbook_id", "label"), path).partitionBy("workbook_id").text(path)
+    with replacing(labels.select("workbook_id", "label"), path) as writer:
+        writer.partitionBy("workbook_id").text(path)
 
 
 def read_label_lists(spark: SparkSession, path: str) -> DataFrame:

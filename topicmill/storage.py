@@ -6,12 +6,16 @@ Paths may name any file system that Hadoop knows.
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_OWN_MARK = "_topicmill"
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,25 +48,48 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces Spark's earlier output at the path. Other files raise ``FileExistsError``."""
-    spark = rows.sparkSession
-    written_by_spark = any(exists(spark, posixpath.join(path, mark)) for mark in ("_SUCCESS", "_temporary"))
-    if not written_by_spark and list_names(spark, path):
-        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
-    writer = (rows.coalesce(1) if rows.isLocal() else rows).write
-    return writer.mode("overwrite").options(partitionOverwriteMode="STATIC", **MARK_SUCCESS)
+@contextmanager
+def claiming(spark: SparkSession, path: str) -> Iterator[None]:
+    """Mark what the block writes at the path as this library's output, also if the block fails.
+
+    Raises ``FileExistsError`` beforehand if there is anything without that mark, even another Spark job's table.
+    Only the ``_temporary`` folder of a write that never committed a file does not count.
+    """
+    files, folder = _locate(spark, path)
+    mark = posixpath.join(path, _OWN_MARK)
+    if files.exists(folder) and not exists(spark, mark):
+        if any(status.getPath().getName() != "_temporary" for status in files.listStatus(folder)):
+            raise FileExistsError(f"{path} holds files that are not marked as the output of an earlier run")
+    try:
+        yield
+    finally:
+        if files.exists(folder):
+            replace_file(spark, mark, b"")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return (rows.coalesce(1) if rows.isLocal() else rows).write
+
+
+@contextmanager
+def replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer that replaces this library's earlier output at the path, and nothing else; see ``claiming``."""
+    with claiming(rows.sparkSession, path):
+        yield _writer(rows).mode("overwrite").options(partitionOverwriteMode="STATIC", **MARK_SUCCESS)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with the rows, and return it as stored."""
-    replacing(rows, path).parquet(path, partitionBy=partition_by)
+    """Write the rows as a Parquet table in place of an earlier run's, and return it as stored."""
+    with replacing(rows, path) as writer:
+        writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, where losing an executor cannot lose them."""
-    return write_table(rows, posixpath.join(scratch_folder(rows.sparkSession), "rows"))
+    path = posixpath.join(scratch_folder(rows.sparkSession), "rows")
+    _writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
