@@ -85,5 +85,13 @@ def test_similarity_is_the_tf_idf_cosine_and_needs_no_python(spark, tmp_path, mo
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join([*plans, plan_of(found)]))
 
 
+def test_licence_file_is_matched_whatever_its_wording(spark):
+    terms = "Do as you please with this work, and send us a postcard."
+    templates = frame(spark, "license string, text string", [("Postcard", terms), ("MIT", STANDARD_TEXTS["MIT"])])
+    files = [("a", "COPYING", terms), ("a", "x.py", ""), ("b", "LICENSE", None), ("c", "LICENSE", "")]
+    found = licenses.scan_licenses(frame(spark, FILES, files), templates).select("repo", "license")
+    assert_rows(found, [("a", "Postcard"), ("a", "Postcard"), ("b", "NOASSERTION"), ("c", "NOASSERTION")])
+
+
 def test_no_files(spark):
     assert rows_of(licenses.scan_licenses(frame(spark, FILES, []))) == []

@@ -17,7 +17,7 @@ MAX_BROADCAST_TEMPLATE_BYTES = 4 << 20
 
 _RESULT = ("license", "license_origin", "license_path", "similarity")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
-_CUE = r"(?i)licen[cs]e|rights reserved|public domain|permission (is hereby|to use)|redistribution|ed under"
+_CUE = r"(?i)licen[cs]e|rights reserved|public domain|permission (is|to)|redistribut|warranty|ed under"
 # A comment that is never closed runs to the end, so that no part of a text is searched twice.
 _BLOCK_COMMENT = r"(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
 _LINE_COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
@@ -27,12 +27,16 @@ _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The parts of a text that speak of licensing: lines, comments or a whole licence file, and their paragraphs."""
+    """A licence file's whole text, and any text's lines, comments and paragraphs of those that speak of licensing."""
+
+    def is_notice(part: Column) -> Column:
+        return part.rlike(_CUE) | (is_license_file & (part == text))
+
     comments = F.concat(*(F.regexp_extract_all(text, F.lit(style), 0) for style in (_BLOCK_COMMENT, _LINE_COMMENTS)))
     passages = F.when(is_license_file, F.array(text)).otherwise(comments)
     with_paragraphs = F.transform(passages, lambda passage: F.array_append(F.split(passage, _BLANK_LINE), passage))
     parts = F.concat(F.flatten(with_paragraphs), F.split(text, "\n"))
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE))))
+    return F.when(is_notice(text), F.array_distinct(F.filter(parts, is_notice)))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
