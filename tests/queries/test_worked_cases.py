@@ -64,6 +64,14 @@ def test_label_transitions(spark, tables):
     assert_rows(curation.label_transitions(spark, tables(review_rows=changed + unchanged)), expected)
 
 
+def test_disputed_articles(spark, tables):
+    # The last article's second review has no label, so nothing disputes its first.
+    verdicts = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (2, "a"), (None, "a"), (None, "b"), (3, "a"), (3, None)]
+    rows = [{"gid": gid, "title": "t", "flag": "是", "corrected_label": label} for gid, label in verdicts]
+    expected = [(1, 3, 2, "b", "a", 2, True), (2, 2, 2, "a", "a", 1, False)]
+    assert_rows(curation.disputed_articles(spark, tables(review_rows=rows)), expected)
+
+
 def test_label_threshold_report(spark, tables):
     expected = [(0, 120, 120, 4, []), (10, 120, 110, 2, ["B", "a"]), (100, 120, 100, 1, ["B", "a", "b"])]
     expected += [(min_count, 120, 0, 0, ["B", "a", "b", "c"]) for min_count in (1_000, 10_000)]
@@ -91,6 +99,18 @@ def test_label_quality_report(spark, tables):
     assert_rows(evaluation.label_quality_report(spark, folder), expected)
 
 
+def test_confidence_bands(spark, tables):
+    # A feature of 0 gives a probability of exactly 0.5, and one of 100 or -100 of exactly 1.
+    states = examples("test", ("a", 100), ("b", -100), ("c", 100), ("b", 0), (None, 0)) + examples("train", ("a", 0))
+    expected = [
+        ("test", 0.9, 3, 1.0, 200 / 3, 0.75, 200 / 3),
+        ("test", 0.5, 1, 0.5, 0.0, 1.0, 50.0),
+        ("train", 0.5, 1, 0.5, 100.0, 1.0, 100.0),
+    ]
+    folder = tables(hidden_states=states, head_checkpoints=[head("m_step_1.pt", "a", "b")])
+    assert_rows(evaluation.confidence_bands(spark, folder), expected)
+
+
 def test_confident_bad_cases(spark, tables):
     # 1 and 1.0001 both give 0.7311 once rounded, so the smaller id comes first.
     states = examples("test", ("a", 5), (None, 5), ("c", 1), ("c", 1.0001), ("c", 2), *[("b", 0)] * 21)

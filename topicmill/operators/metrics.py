@@ -85,6 +85,27 @@ def label_quality(predictions: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, *group: str, bands: int = 10) -> DataFrame:
+    """How far ``prob`` can be trusted, in each of so many equal bands that has a prediction, per group or in all.
+
+    A band runs from its ``min_prob`` up to the next, and the last includes 1. Beside its own ``n_rows``,
+    ``mean_prob`` and ``accuracy``, it tells what accepting every prediction from ``min_prob`` up would give:
+    the ``accepted_share`` of the rows, and their ``accepted_accuracy``. Accuracies are percentages.
+    """
+    if bands < 1:
+        raise ValueError("the number of bands must be positive")
+    whole = Window.partitionBy(*group)
+    accepted = {name: F.sum(name).over(whole.orderBy(F.desc("min_prob"))) for name in ("n_rows", "hits")}
+    return (
+        predictions.groupBy(*group, F.expr(f"least(floor(prob * {bands:d}), {bands - 1}) / {bands} AS min_prob"))
+        .agg(*map(F.expr, ("count(*) AS n_rows", "count_if(predicted = label) AS hits", "avg(prob) AS mean_prob")))
+        .selectExpr("*", _PERCENT_OF_HITS)
+        .withColumn("accepted_share", accepted["n_rows"] / F.sum("n_rows").over(whole))
+        .withColumn("accepted_accuracy", accepted["hits"] / accepted["n_rows"] * 100)
+        .drop("hits")
+    )
+
+
 def against_assigned_labels(predictions: DataFrame) -> DataFrame:
     """Per label, how often the model and the ``assigned_label`` are right, and how often only one of them is."""
     judged = predictions.selectExpr("label", "assigned_label <=> label AS assigned", "predicted = label AS model")

@@ -50,6 +50,30 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return combine_verdicts(single_verdicts(reviews))
 
 
+def disputes(reviews: DataFrame) -> DataFrame:
+    """The articles whose complete reviews disagree, with the ``latest_label`` and the ``majority_label``.
+
+    Of labels with equally many votes, the one reviewed last has the majority. ``overruled`` tells that
+    the latest review, which a corpus follows, goes against the majority.
+    """
+    votes = F.expr("count(*) AS votes"), F.expr("max(review_id) AS last_id")
+    return (
+        single_verdicts(reviews)
+        .groupBy("gid", "label")
+        .agg(*votes)
+        .groupBy("gid")
+        .agg(
+            F.expr("sum(votes) AS n_reviews"),
+            F.expr("count(*) AS n_labels"),
+            F.expr("max_by(label, last_id) AS latest_label"),
+            F.expr("max_by(label, struct(votes, last_id)) AS majority_label"),
+            F.expr("max(votes) AS majority_votes"),
+        )
+        .where("n_labels > 1")
+        .selectExpr("*", "latest_label != majority_label AS overruled")
+    )
+
+
 def incomplete(reviews: DataFrame) -> DataFrame:
     """The reviews that ``latest_verdicts`` ignores, with the first ``reason`` that applies."""
     reason = "CASE WHEN gid IS NULL THEN 'no_gid' WHEN title IS NULL THEN 'no_title' ELSE 'no_label' END"

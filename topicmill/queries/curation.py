@@ -116,6 +116,24 @@ QUALIFY row_no = max(row_no) OVER (PARTITION BY gid)
 """
 
 
+def disputed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles with conflicting verdicts, and whether the latest one overrules the majority."""
+    return reviews.disputes(read_table(spark, data_dir, "review_rows"))
+
+
+DISPUTED_ARTICLES_SQL = f"""
+SELECT gid, count(*) AS n_reviews, count(DISTINCT label) AS n_labels,
+       first(label ORDER BY review_id DESC) AS latest_label,
+       first(label ORDER BY votes DESC, review_id DESC) AS majority_label,
+       max(votes) AS majority_votes, latest_label <> majority_label AS overruled
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY gid, label) AS votes FROM ({RESOLVED_REVIEWS_SQL})
+    WHERE gid IS NOT NULL AND title IS NOT NULL AND label IS NOT NULL
+)
+GROUP BY gid HAVING n_labels > 1
+"""
+
+
 def review_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each assigned label is rejected, and its share of all rejections."""
     return reviews.error_rates(read_table(spark, data_dir, "review_rows"))

@@ -97,6 +97,24 @@ FROM targets FULL JOIN guesses USING (split, label)
 """
 
 
+def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest head's accuracy by split and tenth of probability, to choose below which one a person should check."""
+    return metrics.calibration(_labelled_predictions(spark, data_dir), "split")
+
+
+CONFIDENCE_BANDS_SQL = f"""
+SELECT split, min_prob, n_rows, mean_prob, 100 * hits / n_rows AS accuracy,
+       sum(n_rows) OVER surer / sum(n_rows) OVER (PARTITION BY split) AS accepted_share,
+       100 * sum(hits) OVER surer / sum(n_rows) OVER surer AS accepted_accuracy
+FROM (
+    SELECT split, least(floor(prob * 10), 9) / 10 AS min_prob, count(*) AS n_rows, avg(prob) AS mean_prob,
+           count(*) FILTER (predicted = label) AS hits
+    FROM ({NEWEST_SCORES_SQL}) WHERE label IS NOT NULL GROUP BY ALL
+)
+WINDOW surer AS (PARTITION BY split ORDER BY min_prob DESC)
+"""
+
+
 def confident_bad_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's twenty most confident misclassifications, the first ones to check by hand."""
     cases = metrics.bad_cases(_labelled_predictions(spark, data_dir))
