@@ -10,7 +10,7 @@ next wave as its floor, so later blocks stop sooner and yield only the few match
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ CANDIDATE_BLOCK = 8_192
 _ROUNDING = 1e-6
 _FIRST_STEP = 32
 _WAVE_GROWTH = 16
+_LAST_LEVEL = np.iinfo(np.uint16).max
 _LONG = np.iinfo(np.int64)
 _TILE = ("query_block", "candidate_block")
 _MATCHES = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
@@ -92,6 +93,19 @@ class Block(NamedTuple):
         return cls(rows["vec_id"].to_numpy(), vectors, squares * (1 + _ROUNDING), distances, slack, floors)
 
 
+def _by_falling_ceiling(ceilings: np.ndarray) -> tuple[np.ndarray, Callable[[int], int]]:
+    """The order of one or more ceilings, and a function that says after how many of them none reaches a score.
+
+    Ceilings are rounded up to 16-bit levels, which a radix sort orders in linear time.
+    """
+    top = ceilings.max()
+    grain = max(top - ceilings.min(), 1) / _LAST_LEVEL
+    levels = ((top - ceilings) / grain).astype(np.uint16)
+    order = np.argsort(levels, kind="stable")
+    levels = levels.take(order)
+    return order, lambda score: levels.searchsorted(np.uint16(min((top - score) / grain, _LAST_LEVEL)), side="right")
+
+
 def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[int, int, int]], int]:
     """Each query's best k that reach its floor, as ``(query_id, vec_id, score)``, and how many were scored."""
     greatest_sum = math.sqrt(queries.squares.max() * candidates.squares.max())
@@ -105,20 +119,23 @@ def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[
         ceilings = np.maximum((queries.squares[row] + candidates.squares - nearest**2) / 2, _LONG.min)
         floor = queries.floors[row]
         waiting = np.flatnonzero((ceilings >= floor) & (candidates.ids != query_id))
-        waiting = waiting[np.argsort(-ceilings[waiting])]
-        query = queries.vectors[row, :width].astype(exact_type)
-        best, scores, step = np.empty(0, np.int64), np.empty(0, np.int64), max(k, _FIRST_STEP)
-        while len(waiting):
-            tried, waiting = waiting[:step], waiting[step:]
-            found = vectors.take(tried, axis=0) @ query
+        if not len(waiting):
+            continue
+        order, reaching = _by_falling_ceiling(ceilings.take(waiting))
+        waiting, query = waiting.take(order), queries.vectors[row, :width].astype(exact_type)
+        best, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        while len(tried := waiting[done : 2 * done + max(k, _FIRST_STEP)]):
+            found, done = vectors.take(tried, axis=0) @ query, done + len(tried)
             found = (found.clip(_LONG.min, _LONG.max) if exact_type is object else found).astype(np.int64)
-            contenders = found >= floor
+            if not (contenders := found >= floor).any():
+                continue
             best, scores = np.append(best, tried[contenders]), np.append(scores, found[contenders])
             leading = np.lexsort((best, ~scores))[:k]
-            best, scores, step, evaluated = best[leading], scores[leading], 2 * step, evaluated + len(tried)
+            best, scores = best[leading], scores[leading]
             if len(scores) == k:
                 floor = scores[-1]
-                waiting = waiting[ceilings[waiting] >= floor]
+                waiting = waiting[: reaching(floor)]
+        evaluated += done
         matches += [(query_id, *match) for match in zip(candidates.ids[best].tolist(), scores.tolist())]
     return matches, evaluated
 
