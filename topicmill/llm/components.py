@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.frames import stored
+from topicmill.llm.skew import KeyLoad
 
 
 def _simple(links: DataFrame) -> DataFrame:
     return stored(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
+def _hubs(links: DataFrame) -> KeyLoad:
+    return KeyLoad.of(links.selectExpr("explode(array(a, b)) AS node"), "node")
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
     reach = links.selectExpr(
@@ -22,19 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between the integers ``a`` and ``b``: every linked ``node`` and a ``root`` that names its component.
 
     Each step merges every node into its leader, which leaves a constant share of the nodes on average, so even
-    a chain takes a logarithmic number of steps. A hub's links are aggregated before the shuffle, and all joins
-    are between stored tables, which lets adaptive execution split a hub's partition. The root is one of the
-    component's nodes. Links of a node to itself or to null are ignored.
+    a chain takes a logarithmic number of steps. A hub's links are aggregated before the shuffle, and salted in
+    every join. The root is one of the component's nodes. Links of a node to itself or to null are ignored.
     """
     steps, links = [], _simple(links)
-    while not links.isEmpty():
+    while (hubs := _hubs(links)).rows:
         leaders = _leaders(links, len(steps))
-        steps.append(leaders)
-        half = links.join(leaders.withColumnRenamed("node", "a"), "a").selectExpr("leader AS a", "b")
-        links = _simple(half.join(leaders.withColumnRenamed("node", "b"), "b").selectExpr("a", "leader AS b"))
-
-    roots = (steps.pop() if steps else links).toDF("node", "root")
-    for leaders in reversed(steps):
-        merged = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
+        steps.append((leaders, hubs))
+        half = hubs.join(links, leaders.toDF("a", "leader_a"), "a", by="b")
+        both = hubs.join(half, leaders.toDF("b", "leader_b"), "b", by="a")
+        links = _simple(both.selectExpr("leader_a AS a", "leader_b AS b"))
+
+    roots = (steps.pop()[0] if steps else links).toDF("node", "root")
+    for leaders, hubs in reversed(steps):
+        merged = hubs.join(leaders, roots.toDF("leader", "root"), "leader", by="node", how="left")
         roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
     return roots

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.frames import let, stored
 from topicmill.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
+from topicmill.llm.skew import salted_join
 from topicmill.operators.tasks import spread
 
 UNRECOGNISED = "NOASSERTION"
@@ -102,12 +103,12 @@ def _inherited(files: DataFrame) -> DataFrame:
     precedence = F.expr("struct(own.similarity IS NULL, -own.similarity, own.path, own.license)")
     licensed = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     ancestors = (
-        files.select("directory")
-        .distinct()
+        stored(files.select("directory").distinct())
         .withColumn("depth", F.expr("explode(sequence(0, size(directory.parts)))"))
         .withColumn("ancestor", F.expr("struct(directory.repo, slice(directory.parts, 1, depth) AS parts)"))
     )
-    above = ancestors.join(_lookup(licensed.agg(F.min_by("own", precedence).alias("declares"))), "ancestor")
+    declared = _lookup(licensed.agg(F.min_by("own", precedence).alias("declares")))
+    above = salted_join(ancestors, declared, "ancestor", by="directory")
     return _lookup(above.groupBy("directory").agg(F.max_by("declares", "depth").alias("declares")))
 
 
@@ -124,7 +125,7 @@ def scan_licenses(
 
     Null and empty texts declare nothing. A null ``repo`` is one more repository, and a null ``path`` lies at the
     top of its repository. Repeated rows stay. Texts are read once and never shuffled; equal notices and the files
-    of one directory are resolved once, and joined back from stored tables so that Spark can split hot keys.
+    of one directory are resolved once, and salted where they are joined back.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
@@ -142,15 +143,16 @@ def scan_licenses(
 
     noticed = scanned.where("notices IS NOT NULL").withColumn("digest", F.sha2(F.to_json("notices"), 256))
     evidence = noticed.select("digest", "notices").dropDuplicates(["digest"])
-    matched = noticed.join(stored(_best_matches(evidence, templates, min_similarity)), "digest", "left")
+    matches, identity = stored(_best_matches(evidence, templates, min_similarity)), F.col("payload").cast("string")
+    matched = salted_join(noticed, matches, "digest", by=identity, how="left")
     own = f"struct(coalesce(match.license, '{UNRECOGNISED}') AS license, path, match.similarity)"
     judged = matched.unionByName(scanned.where("notices IS NULL"), allowMissingColumns=True).selectExpr(
         "payload", "directory", "is_license_file", f"if(match IS NOT NULL OR is_license_file, {own}, NULL) AS own"
     )
     judged = stored(judged)
 
-    resolved = judged.join(_inherited(judged), "directory", "left").withColumn("ruling", F.coalesce("own", "declares"))
-    return resolved.selectExpr(
+    resolved = salted_join(judged, _inherited(judged), "directory", by=identity, how="left")
+    return resolved.withColumn("ruling", F.coalesce("own", "declares")).selectExpr(
         "payload.*",
         "ruling.license",
         """CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'header'

@@ -25,6 +25,7 @@ from topicmill.kernels.arrays import list_sizes, offsets_of
 from topicmill.llm.batches import RollingHash, from_bytes, ranges, slices, to_bytes
 from topicmill.llm.frames import document_key, stored, unused_name, with_fields
 from topicmill.llm.prefix_free import repeated_starts
+from topicmill.llm.skew import salted_join
 from topicmill.operators.tasks import spread
 
 MIN_LENGTH = 400
@@ -151,16 +152,17 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_widths: list[int], b
     fits = F.col("size") <= block_bytes if wider else F.lit(True)
     total, crowded = contested.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
     block = F.when(fits, F.pmod(F.xxhash64("anchor"), F.lit(math.ceil((total or 1) / block_bytes))))
-    undecided = distinct.join(contested.select("anchor", block.alias("block")), "anchor")
 
     found = distinct.where("copies > 1").selectExpr("digest AS id", "0L AS first", "windows AS count")
     if total or crowded:
+        undecided = salted_join(distinct, contested.select("anchor", block.alias("block")), "anchor", by="digest")
         contents = stored(_with_bytes(undecided, texts, length))
         found = found.union(_sort_blocks(contents.where("block IS NOT NULL"), length))
         if crowded:
             overflow = contents.where("block IS NULL").drop("block")
             found = found.union(_repeated_windows(overflow, length, wider, block_bytes))
-    return segments.join(stored(_merged(found)), "digest").selectExpr("id", "start + first AS first", "count")
+    repeated = salted_join(segments, stored(_merged(found)), "digest", by=F.struct("id", "start"))
+    return repeated.selectExpr("id", "start + first AS first", "count")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 
 from topicmill.llm.components import connected_components
 from topicmill.llm.frames import document_key, stored, unused_name
+from topicmill.llm.skew import salted_join
 from topicmill.operators.tasks import spread
 
 SHINGLE_WORDS = 4
@@ -77,7 +78,7 @@ def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFra
     members = members.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     return (
-        members.join(stored(sizes.where("parts > 2")), "bucket", "left")
+        salted_join(members, stored(sizes.where("parts > 2")), "bucket", by="fingerprint", how="left")
         .fillna({"parts": 2})
         .withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
         .withColumn("other", F.expr("explode(array_remove(sequence(0L, parts - 1), part))"))
@@ -130,7 +131,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     linked = stored(distinct.join(roots, "fingerprint"))
     leading = stored(linked.groupBy("root").agg(F.min("first").alias("leading")))
-    groups = distinct.join(linked.drop("first").join(leading, "root"), "fingerprint", "left")
+    groups = distinct.join(salted_join(linked.drop("first"), leading, "root", by="fingerprint"), "fingerprint", "left")
     return prints, stored(groups.selectExpr("fingerprint", "coalesce(leading, first).key AS first"))
 
 
@@ -144,7 +145,8 @@ def near_duplicate_groups(
     like the others, and a group of only such rows has a null ``component_id``. Other columns are ignored.
     """
     prints, groups = _group(docs, shingle_words, max_distance)
-    return prints.join(groups, "fingerprint").selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")
+    grouped = salted_join(prints, groups, "fingerprint", by="key")
+    return grouped.selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(
