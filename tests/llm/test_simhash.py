@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import defaultdict
@@ -54,6 +55,17 @@ def test_crowded_bucket_loses_no_link(spark, tile_size):
     assert plain_components(links.collect()) == expected and len(expected) > 20
 
 
+def test_overfull_bucket_is_cut_again_and_loses_no_close_pair(spark):
+    chance = random.Random(3)
+    # All agree in two of the three blocks, and some have the sign bit set.
+    prints = {(chance.getrandbits(15) - 2**14) << 49 for _ in range(2_500)}
+    tiles = simhash.candidate_tiles(frame(spark, "fingerprint bigint", zip(prints)), 2, tile_size=2).collect()
+    compared = [pair for (members,) in tiles for pair in combinations(sorted(members), 2)]
+    close = {(a, b) for a, b in combinations(sorted(prints), 2) if ((a ^ b) % 2**64).bit_count() <= 2}
+    assert len(close) > len(prints) and close <= set(compared)
+    assert len(compared) < math.comb(len(prints), 2) / 5
+
+
 def test_components_of_a_chain_a_hub_and_a_pair(spark):
     links = [*zip(range(120), range(1, 121)), *((-1, leaf) for leaf in range(200, 400)), (500, 501), (501, 500)]
     members = defaultdict(set)

@@ -2,9 +2,11 @@
 
 Fingerprints are cut into blocks. Two that differ in at most d bits agree in all but d blocks, so they meet
 in the bucket of those blocks (Manku, Jain and Das Sarma, 2007), where their distance is verified.
+The same holds within a bucket, so an overfull one is cut again, by blocks of the bits in which its members vary.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -25,6 +27,7 @@ TILE_SIZE = 1024
 
 _BITS = 64
 _CHANCE_BUCKET_SIZE = 256
+_MAX_PARTS = 32
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
 
@@ -69,18 +72,28 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
-    """Lists of ``members``, of about twice the tile size at most, so that any two of a bucket share a list.
+def _bucketed(members: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` once for each of its ``masks``, among those of its ``bucket`` that agree under the mask."""
+    masked = members.withColumn("mask", F.explode("masks"))
+    return masked.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "fingerprint")
 
-    A crowded bucket is salted into parts, and every two parts form a list.
-    """
-    members = fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
-    members = members.selectExpr("xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint")
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+
+def _blocks_of(bits: Column, count: int) -> Column:
+    """So many masks, to which the set bits are dealt in turn."""
+    every_bit = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
+    single = F.filter(every_bit, lambda bit: bit.bitwiseAND(bits) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(single, lambda _, place: place % count == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), block)
+
+
+def _paired_parts(members: DataFrame) -> DataFrame:
+    """Each bucket salted into its number of ``parts``, of which every two form a list of ``members``."""
     return (
-        salted_join(members, stored(sizes.where("parts > 2")), "bucket", by="fingerprint", how="left")
-        .fillna({"parts": 2})
-        .withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
+        members.withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
         .withColumn("other", F.expr("explode(array_remove(sequence(0L, parts - 1), part))"))
         .groupBy("bucket", F.least("part", "other"), F.greatest("part", "other"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -89,6 +102,36 @@ def _tiles(fingerprints: DataFrame, masks: list[int], tile_size: int) -> DataFra
     )
 
 
+def candidate_tiles(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Lists of ``members``, of about twice the tile size at most, so that any two close fingerprints share one.
+
+    Cutting a bucket of n different fingerprints by b blocks lists each b times, in buckets that are smaller by
+    about the b-th root of n or more. That saves comparisons once n exceeds b to the power of b.
+    """
+    masks, blocks = block_masks(fingerprints.count(), max_distance), max_distance + 1
+    overfull = F.col("size") > max(_MAX_PARTS * tile_size, float(blocks) ** blocks)
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    first_cut = {"bucket": F.lit(0), "masks": F.lit(masks).cast("array<long>")}
+    waiting, tiles = fingerprints.select("fingerprint").withColumns(first_cut), []
+    while True:
+        members = _bucketed(waiting)
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying)
+        crowded = stored(
+            sizes.where(F.col("size") > 2 * tile_size).select(
+                "bucket",
+                F.ceil(F.col("size") / tile_size).alias("parts"),
+                F.when(overfull, _blocks_of(F.col("varying"), blocks)).alias("masks"),
+            )
+        )
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, tiles, _paired_parts(members.withColumn("parts", F.expr("2L"))))
+        placed = stored(salted_join(members, crowded, "bucket", by="fingerprint", how="left").fillna({"parts": 2}))
+        tiles.append(_paired_parts(placed.where("masks IS NULL")))
+        waiting = placed.where("masks IS NOT NULL")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, tiles)
+
+
 def _spanning_links(members: np.ndarray, max_distance: int) -> np.ndarray:
     """At most one link per member, which together connect the members as all close pairs would."""
     bits = members.view(np.uint64)
@@ -115,8 +158,7 @@ def link_fingerprints(
             a, b = np.hstack([_spanning_links(np.sort(tile.values), max_distance) for tile in batch["members"]])
             yield pa.record_batch({"a": a, "b": b})
 
-    masks = block_masks(fingerprints.count(), max_distance)
-    return _tiles(fingerprints, masks, tile_size).mapInArrow(verify, "a long, b long")
+    return candidate_tiles(fingerprints, max_distance, tile_size).mapInArrow(verify, "a long, b long")
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
