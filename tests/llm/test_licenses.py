@@ -38,6 +38,26 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert_rows(licenses.scan_licenses(files).select("path", "license", "license_origin"), expected)
 
 
+def test_wrapped_headers_are_matched_whole_outside_comments(spark):
+    layouts = ["{}", "Widgets\n\n{}\n\nUsage", 'import os\n"""Widgets.\n{}\n"""\ncode()', "x\n" * 126 + "{}\nmore"]
+    cases = [
+        (f"{spdx}/{width}/{at}.py", layout.format(textwrap.fill(text, width, break_long_words=False)), spdx)
+        for spdx, text in STANDARD_TEXTS.items()
+        for width in (50, 79)
+        for at, layout in enumerate(layouts)
+    ]
+    found = licenses.scan_licenses(frame(spark, FILES, [("repo", path, text) for path, text, _ in cases]))
+    assert_rows(found.select("path", "license", "similarity"), [(path, spdx, 1.0) for path, _, spdx in cases])
+
+
+def test_run_of_lines_scores_as_the_same_words_on_one_line(spark):
+    notice = " ".join(f"Note that {STANDARD_TEXTS['BSD-3-Clause']} End of the note".split())
+    texts = [f"{prose(1, 300)}\n{body}\n{prose(2, 300)}" for body in (notice, notice.replace(", ", ",\n\n"))]
+    one, many = rows_of(licenses.scan_licenses(frame(spark, FILES, [("repo", "notes", text) for text in texts])))
+    assert one["license"] == many["license"] == "BSD-3-Clause"
+    assert many["similarity"] == pytest.approx(one["similarity"], abs=1e-8)
+
+
 def test_nearest_licence_file_is_inherited(spark):
     mit, apache = f"MIT License\n\n{OWNER}\n\n{STANDARD_TEXTS['MIT']}", STANDARD_TEXTS["Apache-2.0"]
     cases = [

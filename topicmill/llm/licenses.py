@@ -25,32 +25,52 @@ _LINE_COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
 _BLANK_LINE = r"\n[ \t\r#/*;%-]*+\n"
 _OWNER = r"(?m)copyright +(\(c\)|©|[0-9]{4}).*?(?=all rights|licensed|released|distributed|$)"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
+_BLOCK_LINES = 128
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    """A licence file's whole text, and any text's lines, comments and paragraphs of those that speak of licensing."""
+def _words(text: Column) -> Column:
+    """A text's words in lower case. Who holds the copyright is left out."""
+    wording = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _OWNER, "")
+    return F.regexp_extract_all(wording, F.lit(_WORD), 0)
 
-    def is_notice(part: Column) -> Column:
-        return part.rlike(_CUE) | (is_license_file & (part == text))
 
+def _terms(words: Column, word_before: Column) -> Column:
+    """The words, and the pair that each of them ends. ``word_before`` is null where nothing precedes them."""
+    preceding = F.array_prepend(words, word_before)
+    pairs = F.zip_with(preceding, words, lambda first, second: F.concat(first, F.lit(" "), second))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _passages(evidence: DataFrame) -> DataFrame:
+    """A licence file's whole text, any other's comments, and all paragraphs, each as the only one of its ``lines``."""
+    text = F.col("text")
     comments = F.concat(*(F.regexp_extract_all(text, F.lit(style), 0) for style in (_BLOCK_COMMENT, _LINE_COMMENTS)))
-    passages = F.when(is_license_file, F.array(text)).otherwise(comments)
-    with_paragraphs = F.transform(passages, lambda passage: F.array_append(F.split(passage, _BLANK_LINE), passage))
-    parts = F.concat(F.flatten(with_paragraphs), F.split(text, "\n"))
-    return F.when(is_notice(text), F.array_distinct(F.filter(parts, is_notice)))
+    wholes = F.when(F.col("is_license_file"), F.array(text)).otherwise(comments)
+    paragraphs = F.flatten(F.transform(F.array_append(wholes, text), lambda whole: F.split(whole, _BLANK_LINE)))
+    passages = evidence.select("digest", F.posexplode(F.array_union(wholes, paragraphs)).alias("place", "text"))
+    return passages.select("digest", F.expr("-1 - place AS notice"), F.array(_words(text)).alias("lines"))
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """Each ``term`` of each ``text`` with its damped frequency ``tf``. Who holds the copyright is left out."""
+def _stretches(evidence: DataFrame, reach: int) -> DataFrame:
+    """For each line that has words, as ``lines``, its words and those of the lines with the next ``reach`` words."""
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.concat(words, F.array_compact(pairs))
+    # Exploding copies the row, so a long text is first dealt into overlapping blocks.
+    def blocks_of(lines: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(lines), F.lit(_BLOCK_LINES))
+        return F.transform(firsts, lambda first: F.slice(lines, first + 1, _BLOCK_LINES + reach))
 
-    wording = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), _OWNER, "")
-    terms = F.explode(let(F.regexp_extract_all(wording, F.lit(_WORD), 0), with_pairs)).alias("term")
-    return texts.select(*keys, terms).groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
+    def take(taken: Column, line: Column) -> Column:
+        more = F.struct((taken.lines + 1).alias("lines"), (taken.words + F.size(line)).alias("words"))
+        return F.when(taken.words < reach, more).otherwise(taken)
+
+    worded = F.filter(F.transform(F.split("text", "\n"), _words), lambda words: F.size(words) > 0)
+    blocks = evidence.select("digest", F.posexplode(let(worded, blocks_of)).alias("block", "lines"))
+    starts = blocks.where("size(lines) > 0").withColumn(
+        "start", F.expr(f"explode(sequence(1, least(size(lines), {_BLOCK_LINES})))")
+    )
+    taken = F.aggregate(F.slice("lines", F.col("start") + 1, reach), F.expr("struct(1 AS lines, 0 AS words)"), take)
+    notice = F.col("block") * _BLOCK_LINES + F.col("start")
+    return starts.select("digest", notice.alias("notice"), F.slice("lines", F.col("start"), taken.lines).alias("lines"))
 
 
 def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
@@ -60,7 +80,9 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     """
     distinct = templates.select("license", "text").dropna().distinct()
     count, size = distinct.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    frequencies = _term_frequencies(distinct.withColumn("template", F.xxhash64("text")), "license", "template")
+    term = F.explode(let(_words(F.col("text")), lambda words: _terms(words, F.lit(None))))
+    terms = distinct.select("license", F.xxhash64("text").alias("template"), term.alias("term"))
+    frequencies = terms.groupBy(terms.columns).agg(F.expr("1 + ln(count(*)) AS tf"))
     holders = F.count("*").over(Window.partitionBy("term"))
     norm = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("license", "template")))
     index = (
@@ -73,20 +95,34 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     return F.broadcast(index) if is_small else stored(index), 1 + F.ln(F.lit(1 + count))
 
 
-def _best_matches(evidence: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each ``digest`` of a file's notices, the best ``match`` of any of them that is similar enough."""
-    index, unseen_idf = _inverted_index(templates)
-    notices = evidence.select("digest", F.posexplode("notices").alias("notice", "text"))
-    value = F.col("tf") * F.coalesce("idf", unseen_idf)
-    norm = F.sqrt(F.sum(value * value).over(Window.partitionBy("digest", "notice")))
+def _best_matches(notices: DataFrame, index: DataFrame, unseen_idf: Column, min_similarity: float) -> DataFrame:
+    """For each ``digest``, the best ``match`` that is similar enough, of any number of a notice's first ``lines``.
+
+    Norms and inner products are running sums of what each line adds, so a notice's words are counted only once.
+    """
+
+    def value(count: Column) -> Column:
+        return F.when(count > 0, (1 + F.ln(count)) * F.coalesce("idf", unseen_idf)).otherwise(0.0)
+
+    def so_far(amount: Column | str, *keys: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy("digest", "notice", *keys).orderBy("line"))
+
+    terms = F.transform("lines", lambda words, at: _terms(words, F.try_element_at(F.get("lines", at - 1), F.lit(-1))))
+    after, before = value(F.col("total")), value(F.col("total") - F.col("count"))
     precedence = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("similarity"), "license")
     return (
-        _term_frequencies(notices, "digest", "notice")
+        notices.repartition("digest", "notice")
+        .select("digest", "notice", F.posexplode(terms).alias("line", "terms"))
+        .select("digest", "notice", "line", F.explode("terms").alias("term"))
+        .groupBy("digest", "notice", "line", "term")
+        .count()
+        .withColumn("total", so_far("count", "term"))
         .join(index, "term", "left")
-        .withColumn("unit", value / norm)
-        .select("digest", "notice", "unit", F.inline("postings"))
-        .groupBy("digest", "notice", "license", "template")
-        .agg(F.expr("round(sum(unit * weight), 9) AS similarity"))
+        .withColumns({"gain": after - before, "norm": F.sqrt(so_far(after * after - before * before))})
+        .select("digest", "notice", "line", "gain", "norm", F.inline("postings"))
+        .groupBy("digest", "notice", "license", "template", "line")
+        .agg(F.expr("sum(gain * weight) AS product"), F.expr("max(norm) AS norm"))
+        .withColumn("similarity", F.round(so_far("product", "license", "template") / F.col("norm"), 9))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("digest")
         .agg(F.min_by(F.struct("license", "similarity"), precedence).alias("match"))
@@ -123,11 +159,16 @@ def scan_licenses(
     ``UNRECOGNISED``, which hides the licences further up. A bare reservation of rights counts only where no
     licence matches. Ties go to the first identifier, and among a directory's licence files to the first path.
 
+    A notice may be a whole licence file, a comment, a paragraph, a line, or any run of lines that the longest
+    template could touch.
+
     Null and empty texts declare nothing. A null ``repo`` is one more repository, and a null ``path`` lies at the
-    top of its repository. Repeated rows stay. Texts are read once and never shuffled; equal notices and the files
-    of one directory are resolved once, and salted where they are joined back.
+    top of its repository. Repeated rows stay. Only texts that may hold a notice are shuffled; equal ones and the
+    files of one directory are resolved once, and salted where they are joined back.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
+    text, (index, unseen_idf) = F.col("text"), _inverted_index(templates)
+    longest = templates.dropna(subset=["license", "text"]).agg(F.max(F.size(_words(text)))).first()[0] or 0
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     parts = F.array_remove(F.regexp_extract_all(F.ifnull("path", F.lit("")), F.lit("([^/]++)/")), ".")
     payload = [F.col(f"`{name.replace('`', '``')}`") for name in files.drop("text", *_RESULT).columns]
@@ -137,16 +178,19 @@ def scan_licenses(
             "path",
             F.struct("repo", parts.alias("parts")).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _notices(F.col("text"), is_license_file).alias("notices"),
+            F.when(is_license_file | text.rlike(_CUE), text).alias("text"),
         )
     )
 
-    noticed = scanned.where("notices IS NOT NULL").withColumn("digest", F.sha2(F.to_json("notices"), 256))
-    evidence = noticed.select("digest", "notices").dropDuplicates(["digest"])
-    matches, identity = stored(_best_matches(evidence, templates, min_similarity)), F.col("payload").cast("string")
-    matched = salted_join(noticed, matches, "digest", by=identity, how="left")
+    digest = F.struct(F.sha2(text, 256).alias("text"), "is_license_file")
+    noticed = scanned.where("text IS NOT NULL").withColumn("digest", digest.cast("string"))
+    evidence = stored(noticed.select("digest", "text", "is_license_file").distinct())
+    notices = _passages(spread(evidence)).unionByName(_stretches(spread(evidence), longest))
+    matches = stored(_best_matches(notices, index, unseen_idf, min_similarity))
+    identity = F.col("payload").cast("string")
+    matched = salted_join(noticed.drop("text"), matches, "digest", by=identity, how="left")
     own = f"struct(coalesce(match.license, '{UNRECOGNISED}') AS license, path, match.similarity)"
-    judged = matched.unionByName(scanned.where("notices IS NULL"), allowMissingColumns=True).selectExpr(
+    judged = matched.unionByName(scanned.where("text IS NULL"), allowMissingColumns=True).selectExpr(
         "payload", "directory", "is_license_file", f"if(match IS NOT NULL OR is_license_file, {own}, NULL) AS own"
     )
     judged = stored(judged)
