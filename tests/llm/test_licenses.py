@@ -113,5 +113,34 @@ def test_licence_file_is_matched_whatever_its_wording(spark):
     assert_rows(found, [("a", "Postcard"), ("a", "Postcard"), ("b", "NOASSERTION"), ("c", "NOASSERTION")])
 
 
+def test_notices_need_no_particular_keyword(spark):
+    cases = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "This work is available under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Available under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    files = [("a", "LICENSE", STANDARD_TEXTS["MIT"]), *(("a", line, f"{prose(1, 50)}\n{line}") for line in cases)]
+    found = licenses.scan_licenses(frame(spark, FILES, files)).select("path", "license")
+    assert_rows(found, [("LICENSE", "MIT"), *cases.items()])
+
+
+def test_header_is_matched_in_the_words_of_any_template(spark):
+    terms = "Do as you please with this work, and send us a postcard."
+    templates = frame(spark, "license string, text string", [("Postcard", terms)])
+    found = licenses.scan_licenses(frame(spark, FILES, [("a", "x.py", f"# {terms}\ncode()")]), templates)
+    assert_rows(found.select("license", "license_origin", "similarity"), [("Postcard", "header", 1.0)])
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, licenses.MIN_SIMILARITY])
+def test_skipping_texts_without_cues_changes_no_result(spark, monkeypatch, min_similarity):
+    pieces = [piece for text in STANDARD_TEXTS.values() for width in (20, 300) for piece in textwrap.wrap(text, width)]
+    files = frame(spark, FILES, [("a", str(at), piece) for at, piece in enumerate(pieces)])
+    found = licenses.scan_licenses(files, min_similarity=min_similarity).collect()
+    monkeypatch.setattr(licenses, "_holds", lambda words, cues: words.isNotNull())
+    assert any(row.license for row in found)
+    assert_rows(licenses.scan_licenses(files, min_similarity=min_similarity), map(tuple, found), tolerance=1e-8)
+
+
 def test_no_files(spark):
     assert rows_of(licenses.scan_licenses(frame(spark, FILES, []))) == []

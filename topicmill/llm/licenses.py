@@ -7,7 +7,7 @@ pairs. A file that declares nothing inherits from the licence file of its neares
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.frames import let, stored
+from topicmill.llm.frames import bounded_sample, let, stored
 from topicmill.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
 from topicmill.llm.skew import salted_join
 from topicmill.operators.tasks import spread
@@ -18,7 +18,6 @@ MAX_BROADCAST_TEMPLATE_BYTES = 4 << 20
 
 _RESULT = ("license", "license_origin", "license_path", "similarity")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
-_CUE = r"(?i)licen[cs]e|rights reserved|public domain|permission (is|to)|redistribut|warranty|ed under"
 # A comment that is never closed runs to the end, so that no part of a text is searched twice.
 _BLOCK_COMMENT = r"(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
 _LINE_COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
@@ -26,6 +25,8 @@ _BLANK_LINE = r"\n[ \t\r#/*;%-]*+\n"
 _OWNER = r"(?m)copyright +(\(c\)|©|[0-9]{4}).*?(?=all rights|licensed|released|distributed|$)"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 _BLOCK_LINES = 128
+_SAMPLE_TEXTS = 1_000
+_ROUNDING = 1e-9
 
 
 def _words(text: Column) -> Column:
@@ -41,6 +42,14 @@ def _terms(words: Column, word_before: Column) -> Column:
     return F.concat(words, F.array_compact(pairs))
 
 
+def _all_terms(words: Column) -> Column:
+    return let(words, lambda listed: _terms(listed, F.lit(None)))
+
+
+def _holds(words: Column, cues: list[str]) -> Column:
+    return F.exists(_all_terms(words), lambda term: term.isin(cues))
+
+
 def _passages(evidence: DataFrame) -> DataFrame:
     """A licence file's whole text, any other's comments, and all paragraphs, each as the only one of its ``lines``."""
     text = F.col("text")
@@ -80,7 +89,7 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     """
     distinct = templates.select("license", "text").dropna().distinct()
     count, size = distinct.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    term = F.explode(let(_words(F.col("text")), lambda words: _terms(words, F.lit(None))))
+    term = F.explode(_all_terms(_words(F.col("text"))))
     terms = distinct.select("license", F.xxhash64("text").alias("template"), term.alias("term"))
     frequencies = terms.groupBy(terms.columns).agg(F.expr("1 + ln(count(*)) AS tf"))
     holders = F.count("*").over(Window.partitionBy("term"))
@@ -92,7 +101,33 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
         .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
     )
     is_small = (size or 0) <= MAX_BROADCAST_TEMPLATE_BYTES
-    return F.broadcast(index) if is_small else stored(index), 1 + F.ln(F.lit(1 + count))
+    index = stored(index)
+    return F.broadcast(index) if is_small else index, 1 + F.ln(F.lit(1 + count))
+
+
+def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of the templates, of which a notice must hold one to be similar enough to any template.
+
+    A cosine is at most the norm of the template's weights on the shared terms. So each template can spare its most
+    common terms, as long as their norm stays below ``min_similarity``. That holds for any order of the terms: the
+    sample that tells which are common decides how much work is saved, and never a result.
+    """
+    sample = spread(stored(bounded_sample(files.select("text"), _SAMPLE_TEXTS)))
+    used = sample.select(F.explode(F.array_distinct(_all_terms(_words(F.col("text"))))).alias("term"))
+    common_first = Window.partitionBy("license", "template").orderBy(F.desc("count"), F.length("term"), "term")
+    needed = (
+        used.join(index, "term", "left_semi")
+        .groupBy("term")
+        .count()
+        .unionByName(index, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.max("count").alias("count"), F.first("postings", ignorenulls=True).alias("postings"))
+        .select("term", "count", F.inline("postings"))
+        .withColumn("ceiling", F.sqrt(F.sum(F.pow("weight", 2)).over(common_first)))
+        .where(F.col("ceiling") >= min_similarity - _ROUNDING)
+    )
+    cues = {row.term for row in needed.select("term").distinct().collect()}
+    return sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split(" ")))
 
 
 def _best_matches(notices: DataFrame, index: DataFrame, unseen_idf: Column, min_similarity: float) -> DataFrame:
@@ -169,6 +204,7 @@ def scan_licenses(
     templates = common_templates(files.sparkSession) if templates is None else templates
     text, (index, unseen_idf) = F.col("text"), _inverted_index(templates)
     longest = templates.dropna(subset=["license", "text"]).agg(F.max(F.size(_words(text)))).first()[0] or 0
+    cues = _cues(index, files, min_similarity)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     parts = F.array_remove(F.regexp_extract_all(F.ifnull("path", F.lit("")), F.lit("([^/]++)/")), ".")
     payload = [F.col(f"`{name.replace('`', '``')}`") for name in files.drop("text", *_RESULT).columns]
@@ -178,7 +214,7 @@ def scan_licenses(
             "path",
             F.struct("repo", parts.alias("parts")).alias("directory"),
             is_license_file.alias("is_license_file"),
-            F.when(is_license_file | text.rlike(_CUE), text).alias("text"),
+            F.when(_holds(_words(text), cues), text).alias("text"),
         )
     )
 
@@ -186,6 +222,7 @@ def scan_licenses(
     noticed = scanned.where("text IS NOT NULL").withColumn("digest", digest.cast("string"))
     evidence = stored(noticed.select("digest", "text", "is_license_file").distinct())
     notices = _passages(spread(evidence)).unionByName(_stretches(spread(evidence), longest))
+    notices = notices.where(_holds(F.flatten("lines"), cues))
     matches = stored(_best_matches(notices, index, unseen_idf, min_similarity))
     identity = F.col("payload").cast("string")
     matched = salted_join(noticed.drop("text"), matches, "digest", by=identity, how="left")
