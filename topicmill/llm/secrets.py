@@ -1,7 +1,8 @@
 """Finding and redacting secrets, with built-in functions only.
 
 Fixed patterns find the well-known shapes. Beyond those, two character Markov chains, one of random strings and
-one of ordinary words and identifiers, judge every long token by the ratio of its likelihoods.
+one of ordinary words and identifiers, judge every long token, and every long run of its parts, by the ratio of its
+likelihoods.
 """
 
 import math
@@ -30,8 +31,10 @@ _MIN_ASSIGNED_LENGTH = 12
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX_KEY = r"[0-9a-f]{16,}"
 
-_ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-_TOKEN = r"[A-Za-z0-9][A-Za-z0-9+/_-]{15,}={0,2}"
+_SEPARATORS = "+/_=-"
+_ALPHABET = string.ascii_letters + string.digits + _SEPARATORS
+_MIN_PAIRS = 15
+_TOKEN = rf"[A-Za-z0-9][A-Za-z0-9+/_-]{{{_MIN_PAIRS},}}={{0,2}}"
 _SMOOTHING = 0.5
 _WORDS_PER_DOCUMENT = 40
 _CHUNK = 256
@@ -62,6 +65,10 @@ def _transitions(value: Column) -> Column:
     return let(F.transform(F.split(value, ""), lambda one: F.nullifzero(F.position(one, F.lit(_ALPHABET))) - 1), pairs)
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """For each pair of characters, the log of how much likelier the second follows the first in a random string."""
@@ -85,14 +92,39 @@ class SecretModel:
 
         return cls(tuple(round(math.log(chance(True, pair) / chance(False, pair)), 3) for pair in range(size * size)))
 
+    def _pair_ratios(self, value: Column) -> Column:
+        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        return let(table, lambda listed: F.transform(_transitions(value), lambda pair: listed[pair]))
+
     def ratio(self, value: Column) -> Column:
         """A string's mean log-likelihood ratio per pair of characters; null if it has no pair."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        return let(self._pair_ratios(value), lambda ratios: F.try_divide(_total(ratios), F.size(ratios)))
+
+    def holds_key(self, token: Column, min_ratio: float) -> Column:
+        """Whether a long token reaches ``min_ratio``, or any run of its parts that is long enough for a token.
+
+        A window of the least length slides over the token once. ``window`` sums what its pairs have above
+        ``min_ratio``, and ``lead`` is the most that the pairs from the start of any part up to the window add.
+        """
+
+        def best_surplus(gains: Column, separates: Column) -> Column:
+            def state(at: Column, window: Column, lead: Column, best: Column) -> Column:
+                ends_part = ~separates[at + _MIN_PAIRS] & F.coalesce(F.get(separates, at + _MIN_PAIRS + 1), F.lit(True))
+                best = F.greatest(best, F.when(ends_part, lead + window))
+                return F.struct(window.alias("window"), lead.alias("lead"), best.alias("best"))
+
+            def slide(last: Column, at: Column) -> Column:
+                lead = F.greatest(last.lead + gains[at - 1], F.when(separates[at - 1] & ~separates[at], 0.0))
+                return state(at, last.window - gains[at - 1] + gains[at + _MIN_PAIRS - 1], lead, last.best)
 
-        def mean(ratios: Column) -> Column:
-            return F.try_divide(F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio), F.size(ratios))
+            first = state(F.lit(0), _total(F.slice(gains, 1, _MIN_PAIRS)), F.lit(0.0), F.lit(-math.inf))
+            return F.aggregate(F.array_remove(F.sequence(F.lit(0), F.size(gains) - _MIN_PAIRS), 0), first, slide).best
 
-        return let(let(table, lambda listed: F.transform(_transitions(value), lambda pair: listed[pair])), mean)
+        gains = F.transform(self._pair_ratios(token), lambda ratio: ratio - min_ratio)
+        separates = F.transform(F.split(token, ""), lambda one: F.contains(F.lit(_SEPARATORS), one))
+        surplus = let(gains, lambda gained: let(separates, lambda marks: best_surplus(gained, marks)))
+        has_runs = (F.length(token) > _MIN_PAIRS) & token.rlike(f"[{_SEPARATORS}]")
+        return (self.ratio(token) >= min_ratio) | F.when(has_runs, surplus >= 0).otherwise(False)
 
 
 def _pick(options: Column, *seed: Column | str) -> Column:
@@ -187,13 +219,14 @@ def secret_spans(text: Column, model: SecretModel, min_ratio: float = MIN_RATIO)
     """The ``kind``, ``start`` and exclusive ``end``, in code points, of every secret in a whole text.
 
     Spans are sorted by start and then in the order of ``KINDS``; those of different kinds may overlap.
-    The span of an assignment is its value. A null or empty text has no spans.
+    The span of an assignment is its value, and that of a random key is the whole token that holds it, such as the
+    path of a URL. A null or empty text has no spans.
     """
     found = F.concat(
         _spans(text, ASSIGN, _ASSIGNMENT, lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH, group=2),
         _spans(text, ACCESS, _ACCESS_KEY, lambda _: F.lit(True)),
         _spans(text, HEX, _HEX_KEY, lambda _: F.lit(True)),
-        _spans(text, RANDOM, _TOKEN, lambda token: model.ratio(token) >= min_ratio),
+        _spans(text, RANDOM, _TOKEN, lambda token: model.holds_key(token, min_ratio)),
     )
 
     def named(span: Column) -> Column:
