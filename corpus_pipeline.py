@@ -7,9 +7,9 @@ the last return the columns they were given. Null, empty and repeated rows fare
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontamination, language, secrets, simhash
+from topicmill.llm import decontamination, language, packing, secrets, simhash
 from topicmill.llm.frames import stored
-from topicmill.llm.queries import packing_report, read_table
+from topicmill.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, named_tokenizer, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_report(docs)
+    """Give every piece of every document, with its token ``ids``, its place in a training sequence."""
+    return packing.pack(packing.cut_pieces(docs, named_tokenizer(spark, PACKING_TOKENIZER), PACKING_END_ID))
 
 
 STAGES = [
