@@ -4,6 +4,7 @@ import os
 import random
 from functools import cache
 
+import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,14 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys([*names, "odd.name"], F.lit("theirs")))
 
 
+def duckdb_rows(corpus_dir: str, sql: str) -> list[tuple]:
+    """What the SQL gives over a folder's documents and embeddings."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
+        return database.execute(sql).fetchall()
+
+
 @cache
 def library_tokenizer(file_name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file_name))

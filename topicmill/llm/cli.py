@@ -1,12 +1,26 @@
 """The corpus operators as commands on Parquet tables: ``python -m topicmill.llm <command> --help``."""
 
 import argparse
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontamination, language, licenses, packing, repeats, search, secrets, simhash, token_totals
+from topicmill.llm import (
+    clustering,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    repeats,
+    resampling,
+    search,
+    secrets,
+    simhash,
+    token_totals,
+)
 from topicmill.llm.license_templates import read_templates
 from topicmill.llm.token_store import write_token_store
 from topicmill.llm.tokens import SharedTokenizer
@@ -81,6 +95,26 @@ def count_tokens(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     token_totals.TokenTotals(spark, args.output).commit(deltas, args.batch_id)
 
 
+def cluster(spark: SparkSession, embeddings: DataFrame, args: Args) -> None:
+    """Cluster a table with vec_id and embedding, and write the tables assignments and clusters."""
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), args.scale).alias("vector"))
+    found = clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.dimensions, args.seed)
+    found.assignments.write.parquet(posixpath.join(args.output, "assignments"))
+    found.clusters().write.parquet(posixpath.join(args.output, "clusters"))
+
+
+def group_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
+    """Give each document its group under an exact Jaccard join of word shingles."""
+    settings = jaccard.JoinSettings(args.shingle_words, args.min_percent)
+    jaccard.similarity_groups(docs, settings).write.parquet(args.output)
+
+
+def resample(spark: SparkSession, docs: DataFrame, args: Args) -> None:
+    """Draw the documents that resemble a target corpus."""
+    model = resampling.ImportanceModel.fit(docs, spark.read.parquet(args.target), args.buckets)
+    resampling.resample(docs, model, args.percent, args.min_words, args.seed).write.parquet(args.output)
+
+
 def _number(default: int | float, meaning: str) -> dict:
     return {"type": type(default), "default": default, "help": f"{meaning} (default: {default})"}
 
@@ -120,6 +154,24 @@ _COMMANDS = {
         "--batch-id": {"required": True, "help": "a batch that was committed before is skipped"},
         "--retract": {"help": "Parquet table of deleted documents and of the old versions of revised ones"},
     },
+    cluster: {
+        "--clusters": _number(clustering.CLUSTERS, "number of centroids"),
+        "--rounds": _number(clustering.ROUNDS, "how often the centroids move"),
+        "--dimensions": _number(clustering.DIMENSIONS, "components per vector"),
+        "--scale": _number(64, "factor by which components are multiplied before rounding down"),
+        "--seed": _number(clustering.SEED, "seed of the first centroids"),
+    },
+    group_similar: {
+        "--shingle-words": _number(jaccard.JoinSettings.shingle_words, "words per shingle"),
+        "--min-percent": _number(jaccard.JoinSettings.min_percent, "least Jaccard similarity of a link, in percent"),
+    },
+    resample: {
+        "--target": {"required": True, "help": "Parquet table with the text to resemble"},
+        "--percent": _number(resampling.PERCENT, "share of the eligible documents to draw"),
+        "--min-words": _number(resampling.MIN_WORDS, "fewest words of an eligible document"),
+        "--buckets": _number(resampling.BUCKETS, "hash buckets for words and word pairs"),
+        "--seed": _number(resampling.SEED, "seed of the draw"),
+    },
 }
 
 

@@ -9,7 +9,18 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import decontamination, language, packing, repeats, search, secrets, simhash
+from topicmill.llm import (
+    clustering,
+    decontamination,
+    jaccard,
+    language,
+    packing,
+    repeats,
+    resampling,
+    search,
+    secrets,
+    simhash,
+)
 from topicmill.llm.token_store import write_token_store
 from topicmill.llm.tokens import SharedTokenizer
 from topicmill.storage import scratch_folder
@@ -17,6 +28,8 @@ from topicmill.storage import scratch_folder
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
 QUERY_SPACING, NEIGHBOURS = 50, 5
+CLUSTERING_SCALE = 64
+NEAR_COPIES = jaccard.JoinSettings(shingle_words=3, min_percent=90)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def named_tokenizer(spark: SparkSession, file_name: str, folder: str | None = None) -> SharedTokenizer:
     """A tokenizer file from the folder, by default ``TOKENIZER_DIR``."""
-    return SharedTokenizer.load(spark, posixpath.join(folder or os.environ["TOKENIZER_DIR"], file_name))
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"set the environment variable TOKENIZER_DIR to the folder that holds {file_name}")
+    return SharedTokenizer.load(spark, posixpath.join(folder, file_name))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +139,78 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantized embedding's cluster of 16 after three rounds of k-means, with a digest of its centroid."""
+    vector = search.quantize(F.col("embedding"), CLUSTERING_SCALE).alias("vector")
+    found = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", vector))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = found.clusters().select("cluster", "cluster_inertia", "inertia", digest)
+    return found.assignments.join(F.broadcast(clusters), "cluster").selectExpr("vec_id", "* EXCEPT (vec_id)")
+
+
+def _assignment_sql(number: int) -> str:
+    return f"""
+assigned{number} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster, centroid,
+           list_sum(list_transform(vector, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+    FROM vectors, centroids{number} QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+),
+centroids{number + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(means, centroid) AS centroid FROM centroids{number} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY i) AS means FROM (
+            SELECT cluster, i, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM (SELECT cluster, unnest(range(64)) AS i, unnest(vector) AS x FROM assigned{number}) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector,
+           row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS place
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+centroids0 AS (SELECT place::INT AS cluster, vector AS centroid FROM vectors WHERE place < 16),
+{",".join(map(_assignment_sql, range(4)))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned3
+"""
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of different three-word shingles, and its group at a Jaccard similarity of 0.9."""
+    return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), NEAR_COPIES).drop("component_size")
+
+
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, least(len(words) + 1, 2)))
+    ]) AS shingles
+    FROM (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
+        ) AS words FROM documents
+    )
+),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT one.doc_id AS a, other.doc_id AS b FROM held AS one JOIN held AS other USING (shingle)
+    GROUP BY a, b, one.size, other.size HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))
+),
+reached(doc_id, other) AS (SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+"""
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight with the benchmark as target, its score, and its rank in the drawn quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    model = resampling.ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark"))
+    return resampling.draw_ranks(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
