@@ -7,6 +7,7 @@ from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from topicmill.operators import descent
 from topicmill.session import session_builder
 from topicmill.sources.pretrained import load_encoder
+from topicmill.sources.training_log import TrainingLog
 
 AWKWARD, EMPTY = "awkward", "empty"
 
@@ -38,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set the environment variable TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,13 +69,17 @@ def data_dir(request, sample_root) -> str:
 @pytest.fixture
 def updates(monkeypatch) -> dict:
     """Records the step of every update, and ends a run with ``InterruptedError`` at the step ``stop_at``."""
-    seen, real_update = {"steps": [], "stop_at": None}, descent.update
+    seen, real_update, real_add = {"steps": [], "stop_at": None}, descent.update, TrainingLog.add
 
-    def update(data, batch_no, models, rules):
-        if models[0].step + 1 == seen["stop_at"]:
+    def update(data, batch_nos, models, *others):
+        seen["steps"].extend(range(models[0].step + 1, models[0].step + 1 + len(batch_nos)))
+        return real_update(data, batch_nos, models, *others)
+
+    def add(log, step, *flags, **figures):
+        if step == seen["stop_at"]:
             raise InterruptedError
-        seen["steps"].append(models[0].step + 1)
-        return real_update(data, batch_no, models, rules)
+        real_add(log, step, *flags, **figures)
 
     monkeypatch.setattr(descent, "update", update)
+    monkeypatch.setattr(TrainingLog, "add", add)
     return seen

@@ -132,6 +132,33 @@ def test_train_then_fine_tune_then_test_and_predict(spark, run, awkward_dir, raw
     assert_rows(followed.select("last_step", "best_accuracy"), [(7, max(log[3], log[7]))])
 
 
+def test_training_on_one_file_sets_bad_records_aside_and_continues_only_with_its_dictionary(
+    spark, run, awkward_dir, tmp_path, updates
+):
+    usable = [(1, row["label"], row["text"]) for row in table(awkward_dir, "headlines") if row["label"] and row["text"]]
+    with (tmp_path / "train.txt").open("w", encoding="utf-8", newline="") as file:
+        # The last two records are made up for the test.
+        csv.writer(file).writerows([("gid", "label", "text"), *usable, ("one", "a", "b"), (2, "", "b")])
+    command = ("train-on-file", tmp_path / "train.txt", tmp_path / "models", "--epochs", 2, "--evaluate-every", 4)
+    updates["stop_at"] = 7
+    with pytest.raises(InterruptedError):
+        run(*command, "--encoder", awkward_dir)
+
+    for name in ("vocabulary", "segment_words", "encoder_weights"):
+        rows = read_table(spark, awkward_dir, name)
+        (rows.limit(3) if name == "segment_words" else rows).write.parquet(f"{tmp_path}/other/{name}.parquet")
+    with pytest.raises(ValueError, match="was trained on the encoder"):
+        run(*command, "--encoder", tmp_path / "other")
+
+    updates.update(steps=[], stop_at=None)
+    run(*command, "--encoder", awkward_dir)
+    batches = sum(n - n // 5 for n in Counter(label for _, label, _ in usable).values()) // 16
+    assert updates["steps"] == list(range(5, 2 * batches))
+    assert_rows(spark.read.parquet(f"{tmp_path}/models/log").select("step"), zip(range(2 * batches)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/models/quarantine/malformed").select("raw"), [("one,a,b",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/models/set_aside").select("gid", "reason"), [(2, "no_label")])
+
+
 def test_checkpoint_whose_name_has_no_step_is_refused_before_the_corpus_is_read(spark, run, awkward_dir, tmp_path):
     CheckpointFolder(spark, str(tmp_path)).save(Checkpoint("best.pt", load_newest_head(spark, awkward_dir)))
     with pytest.raises(ValueError, match="no step"):

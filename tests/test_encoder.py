@@ -23,12 +23,13 @@ def test_gradient_of_every_tensor_matches_finite_differences(encoder):
     block = pa.record_batch({"label_id": numbers.integers(3, size=len(inputs)), "inputs": inputs})
 
     def sums(changed):
-        return objective.gradient_sums(weights | changed, np.array([1.0, 0.2, 0.5]), block)
+        return objective.gradient_sums(weights | changed, np.array([1.0, 0.2, 0.5]), objective.Examples.of(block))
 
-    gradients = np.split(sums({})[2:], np.cumsum([tensor.size for tensor in weights.values()]))
-    for (name, tensor), gradient in zip(weights.items(), gradients):
+    total = sums({})
+    for name, tensor in weights.items():
+        gradient = total.weight * total.mean(weights)[name].ravel()
         nudge = 1e-7 * numbers.normal(size=tensor.shape)
-        difference = (sums({name: tensor + nudge})[1] - sums({name: tensor - nudge})[1]) / 2
+        difference = (sums({name: tensor + nudge}).loss - sums({name: tensor - nudge}).loss) / 2
         assert gradient @ nudge.ravel() == pytest.approx(difference, rel=1e-5, abs=1e-12), name
 
 

@@ -60,6 +60,8 @@ _WEIGHTS: Options = {"--class-weighted": {"action": "store_true", "help": "let s
 _SCHEDULE: Options = {
     "--batches-per-epoch": {"type": int, "help": "size the batches by the data instead; use it on a large corpus"},
     "--evaluate-every": {"type": int, "default": TrainSettings.evaluate_every, "help": "steps; 0 for only at the end"},
+    "--evaluate-each-epoch": {"action": "store_true", "help": "also evaluate after each epoch's last update"},
+    "--workers": {"type": int, "help": "tasks of a barrier stage that share each batch; for very large models"},
     "--loss-window": {"type": int, "default": TrainSettings.loss_window, "help": "batches per reported mean loss"},
 }
 _TRAIN: Options = _UPDATES | _WEIGHTS | _BATCHES | _SCHEDULE
@@ -75,6 +77,7 @@ _STREAM: Options = {"--interval": {"help": "such as '1 minute'; without it the j
 
 _POSITIONALS = {
     "workbooks": "folder of .xlsx files",
+    "file": "one corpus CSV file",
     "files": "folder of corpus CSV files",
     "corpus": "corpus CSV files, or a Parquet table with row_no, label and text",
     "states": "Parquet table with example_id, split, label and the encoder's states",
@@ -185,6 +188,13 @@ def train(spark: SparkSession, args: Args) -> None:
     )
 
 
+@_command("file models", _ENCODER, _SPLIT, _TRAIN)
+def train_on_file(spark: SparkSession, args: Args) -> None:
+    """Train a head from zero on one large CSV file. The same command continues a stopped run."""
+    settings, splitting = _settings(TrainSettings, args), _settings(SplitSettings, args)
+    training.train_on_file(spark, args.file, _encoder(spark, args), args.models, settings, splitting)
+
+
 @_command("states models", _TRAIN, _RESUME, {"--width": {"type": int, "required": True, "help": "numbers per vector"}})
 def train_head(spark: SparkSession, args: Args) -> None:
     """Train a linear head on stored encoder output, from zero or from a checkpoint."""

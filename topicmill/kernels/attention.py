@@ -57,14 +57,13 @@ def _dense(weights: Tensors, layer: str, inputs: np.ndarray):
     return affine(inputs, weights[f"{layer}.weight"], weights[f"{layer}.bias"]), back
 
 
-def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.ndarray):
+def _attend(weights: Tensors, probe: np.ndarray, used: np.ndarray, tokens: np.ndarray, sizes: np.ndarray):
     """Each attention head's weighted average of a text's normed inputs: texts x heads x width.
 
     The norm's scale is one number per token, so it is applied to the scores and the
     attention rather than to the token's vector. Its gain and shift come after the average.
-    Only the embeddings of tokens that occur are touched.
+    Only the ``used`` embedding rows are touched, and ``tokens`` are places among those.
     """
-    tokens, used = pd.factorize(tokens)
     embedding, position = _centred(weights["embedding"][used]), _centred(weights["position.weight"])
     gain, width = weights["norm0.weight"], embedding.shape[1]
     unit_probe, starts = probe * gain, offsets_of(sizes)
@@ -105,7 +104,7 @@ def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.n
             position_slope[: block.shape[1]] += input_slope.sum(axis=0)
             cells = block[..., None] * width + np.arange(width)
             np.add.at(embedding_slope.reshape(-1), cells.ravel(), input_slope.ravel())
-        grads["embedding"][used] += _centred(embedding_slope)
+        grads["embedding"] += _centred(embedding_slope)
         grads["position.weight"] += _centred(position_slope)
         grads["norm0.weight"] += ((slope * pooled).sum(axis=0) + probe_slope * probe).sum(axis=0, keepdims=True)
         grads["norm0.bias"] += slope.sum(axis=(0, 1))
@@ -116,20 +115,22 @@ def _attend(weights: Tensors, probe: np.ndarray, tokens: np.ndarray, sizes: np.n
 
 def encode(
     weights: Tensors, tokens: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, Callable[[np.ndarray], Tensors]]:
+) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[Tensors, np.ndarray]]]:
     """The texts' features, and a function from a derivative by them to the one by ``weights``.
 
     ``tokens`` holds the embedding rows of one or more framed texts end to end,
-    and ``sizes`` their lengths.
+    and ``sizes`` their lengths. The derivative by the embedding has only the rows that
+    occur, and comes with their numbers.
     """
     width = weights["embedding"].shape[1]
     own_components = np.repeat(np.eye(HEADS), width // HEADS, axis=1)
     scaled_components = own_components / np.sqrt(width // HEADS)
 
-    first, first_back = _norm(weights, "norm0", weights["embedding"][tokens[:1]] + weights["position.weight"][:1])
+    places, used = pd.factorize(tokens)
+    first, first_back = _norm(weights, "norm0", weights["embedding"][used[:1]] + weights["position.weight"][:1])
     query, query_back = _dense(weights, "query", first)
     queries = query * scaled_components
-    averages, attend_back = _attend(weights, queries @ weights["key.weight"], tokens, sizes)
+    averages, attend_back = _attend(weights, queries @ weights["key.weight"], used, places, sizes)
     values, value_back = _dense(weights, "value", averages.reshape(-1, width))
     context = (values.reshape(averages.shape) * own_components).sum(axis=1)
     mixed, output_back = _dense(weights, "output", context)
@@ -138,9 +139,9 @@ def encode(
     lowered, down_back = _dense(weights, "down", np.maximum(raised, 0))
     features, features_back = _norm(weights, "norm2", hidden + lowered)
 
-    def back(slope: np.ndarray) -> Tensors:
+    def back(slope: np.ndarray) -> tuple[Tensors, np.ndarray]:
         # The key bias moves all scores of a text alike, which the softmax cancels.
-        grads = defaultdict(float, {"key.bias": np.zeros(width), "embedding": np.zeros(weights["embedding"].shape)})
+        grads = defaultdict(float, {"key.bias": np.zeros(width)})
         slope = features_back(slope, grads)
         slope = hidden_back(slope + up_back(down_back(slope, grads) * (raised > 0), grads), grads)
         value_slope = (output_back(slope, grads)[:, None] * own_components).reshape(-1, width)
@@ -148,8 +149,8 @@ def encode(
         grads["key.weight"] += queries.T @ probe_slope
         query_slope = (probe_slope @ weights["key.weight"].T * scaled_components).sum(axis=0, keepdims=True)
         (first_slope,) = first_back(slope.sum(axis=0) + query_back(query_slope, grads), grads)
-        grads["embedding"][tokens[0]] += first_slope
+        grads["embedding"][0] += first_slope
         grads["position.weight"][0] += first_slope
-        return dict(grads)
+        return dict(grads), used
 
     return features, back

@@ -1,18 +1,74 @@
-"""What a task measures on a block of examples. Every result is a vector that adds up across blocks.
-
-A block has ``label_id``, negative for a label that the model lacks, and ``inputs``: feature
-vectors, or embedding rows if the weights include an encoder.
-"""
+"""What a task measures on a block of examples. Every result adds up across blocks."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from topicmill.kernels.arrays import affine, list_sizes, list_values, to_matrix
+from topicmill.kernels.arrays import affine, list_sizes, list_values, offsets_of
 from topicmill.kernels.attention import Tensors, encode
 
-HEAD = "head"
+HEAD, EMBEDDING = "head", "embedding"
+
+
+class Examples(NamedTuple):
+    """Label ids, negative for a label that the model lacks, and the inputs end to end with their bounds.
+
+    Inputs are feature vectors, or embedding rows if the weights include an encoder.
+    """
+
+    targets: np.ndarray
+    inputs: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.RecordBatch) -> "Examples":
+        """The examples of a block with ``label_id`` and ``inputs``."""
+        return cls(block["label_id"].to_numpy(), list_values(block["inputs"]), offsets_of(list_sizes(block["inputs"])))
+
+    def between(self, start: int, end: int) -> "Examples":
+        """The examples from ``start`` up to ``end``, without a copy of their inputs."""
+        bounds = self.bounds[start : end + 1]
+        return self._make((self.targets[start:end], self.inputs[bounds[0] : bounds[-1]], bounds - bounds[0]))
+
+
+class Gradient(NamedTuple):
+    """Sums over some examples: of their class weights, of their weighted losses, and of those losses' derivatives.
+
+    The derivative by the embedding is sparse: it has only the ``rows`` of the tokens in those examples.
+    """
+
+    weight: float = 0.0
+    loss: float = 0.0
+    tensors: Tensors | None = None
+    rows: np.ndarray | None = None
+
+    def plus(self, other: "Gradient") -> "Gradient":
+        """The sums over the examples of both. Embedding rows are added by token."""
+        tensors = {name: own + other.tensors[name] for name, own in self.tensors.items() if name != EMBEDDING}
+        rows = None
+        if self.rows is not None:
+            rows, places = np.unique(np.append(self.rows, other.rows), return_inverse=True)
+            tensors[EMBEDDING] = np.zeros((len(rows), self.tensors[EMBEDDING].shape[1]))
+            tensors[EMBEDDING][places[: len(self.rows)]] = self.tensors[EMBEDDING]
+            tensors[EMBEDDING][places[len(self.rows) :]] += other.tensors[EMBEDDING]
+        return self._make((self.weight + other.weight, self.loss + other.loss, tensors, rows))
+
+    @property
+    def mean_loss(self) -> float | None:
+        """The examples' mean loss; ``None`` without any."""
+        return self.loss / self.weight if self.weight else None
+
+    def mean(self, weights: Tensors) -> Tensors:
+        """The mean derivative by each of the weights, in their shapes; 0 without any example."""
+        if not self.weight:
+            return {name: np.zeros_like(tensor) for name, tensor in weights.items()}
+        means = {name: total / self.weight for name, total in self.tensors.items()}
+        if self.rows is not None:
+            touched, means[EMBEDDING] = means[EMBEDDING], np.zeros_like(weights[EMBEDDING])
+            means[EMBEDDING][self.rows] = touched
+        return means
 
 
 def logits(head: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -26,11 +82,13 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _features(weights: Tensors, block: pa.RecordBatch):
-    inputs = block["inputs"]
-    if "embedding" in weights:
-        return encode(weights, list_values(inputs), list_sizes(inputs))
-    return to_matrix(inputs, weights[HEAD].shape[1] - 1, "features"), None
+def _features(weights: Tensors, examples: Examples):
+    sizes, width = examples.bounds[1:] - examples.bounds[:-1], weights[HEAD].shape[1] - 1
+    if EMBEDDING in weights:
+        return encode(weights, examples.inputs, sizes)
+    if (sizes != width).any():
+        raise ValueError(f"features must hold {width} numbers each")
+    return examples.inputs.astype(np.float64, copy=False).reshape(len(sizes), width), None
 
 
 def _losses_and_slope(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,34 +102,33 @@ def _losses_and_slope(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarr
     return np.log(totals) - shifted[own], slope
 
 
-def gradient_sums(weights: Tensors, class_weights: np.ndarray, block: pa.RecordBatch) -> np.ndarray:
-    """The block's total class weight, its weighted loss, and that loss's derivative by each tensor in turn."""
-    targets = block["label_id"].to_numpy()
-    features, encoder_back = _features(weights, block)
-    losses, slope = _losses_and_slope(logits(weights[HEAD], features), targets)
-    row_weights = class_weights[targets]
+def gradient_sums(weights: Tensors, class_weights: np.ndarray, examples: Examples) -> Gradient:
+    """The sums that an update takes, with each example counted by the weight of its class."""
+    features, encoder_back = _features(weights, examples)
+    losses, slope = _losses_and_slope(logits(weights[HEAD], features), examples.targets)
+    row_weights = class_weights[examples.targets]
     slope *= row_weights[:, None]
-    gradient = encoder_back(slope @ weights[HEAD][:, :-1]) if encoder_back else {}
-    gradient[HEAD] = np.column_stack([slope.T @ features, slope.sum(axis=0)])
-    return np.concatenate([[row_weights.sum(), row_weights @ losses], *(gradient[name].ravel() for name in weights)])
+    tensors, rows = encoder_back(slope @ weights[HEAD][:, :-1]) if encoder_back else ({}, None)
+    tensors[HEAD] = np.column_stack([slope.T @ features, slope.sum(axis=0)])
+    return Gradient(float(row_weights.sum()), float(row_weights @ losses), tensors, rows)
 
 
-def loss_sums(weights: Tensors, block: pa.RecordBatch, scales: Sequence[float] = (1.0,)) -> np.ndarray:
-    """The block's total cross-entropy with the head multiplied by each of the scales."""
-    scores, targets = logits(weights[HEAD], _features(weights, block)[0]), block["label_id"].to_numpy()
-    return np.array([_losses_and_slope(scale * scores, targets)[0].sum() for scale in scales])
+def loss_sums(weights: Tensors, examples: Examples, scales: Sequence[float] = (1.0,)) -> np.ndarray:
+    """The examples' total cross-entropy with the head multiplied by each of the scales."""
+    scores = logits(weights[HEAD], _features(weights, examples)[0])
+    return np.array([_losses_and_slope(scale * scores, examples.targets)[0].sum() for scale in scales])
 
 
-def hit_count(weights: Tensors, block: pa.RecordBatch) -> np.ndarray:
-    """How many of the block's examples get their own label."""
-    predicted = logits(weights[HEAD], _features(weights, block)[0]).argmax(axis=1)
-    return (predicted == block["label_id"].to_numpy()).sum(keepdims=True, dtype=np.float64)
+def hit_count(weights: Tensors, examples: Examples) -> np.ndarray:
+    """How many of the examples get their own label."""
+    predicted = logits(weights[HEAD], _features(weights, examples)[0]).argmax(axis=1)
+    return (predicted == examples.targets).sum(keepdims=True, dtype=np.float64)
 
 
-def feature_moments(weights: Tensors, block: pa.RecordBatch) -> np.ndarray:
+def feature_moments(weights: Tensors, examples: Examples) -> np.ndarray:
     """For features with a 1 appended: their sum per label, followed by the sum of their outer products."""
-    features = _features(weights, block)[0]
+    features = _features(weights, examples)[0]
     extended = np.column_stack([features, np.ones(len(features))])
     sums = np.zeros_like(weights[HEAD])
-    np.add.at(sums, block["label_id"].to_numpy(), extended)
+    np.add.at(sums, examples.targets, extended)
     return np.vstack([sums, extended.T @ extended]).ravel()

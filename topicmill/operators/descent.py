@@ -1,26 +1,33 @@
-"""Synchronous data-parallel gradient descent: one Spark aggregation per update.
+"""Synchronous data-parallel gradient descent.
 
-Tasks sum the gradient over their share of a batch. Only the sums come back, and they
-are as large as the model, whatever the size of the data.
+A large batch is one Spark aggregation: tasks sum the gradient over their share of it, and only the sums come back.
+Those are never larger than the model, whatever the size of the data, and hold only the embedding rows in use.
+Small batches are not worth a job each, so thousands of them are taken in one; see ``lockstep``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from topicmill.kernels import objective
 from topicmill.kernels.attention import Tensors
+from topicmill.kernels.objective import Examples, Gradient, gradient_sums
 from topicmill.model import Model
+from topicmill.operators.lockstep import Stretch, update_in_lockstep
 from topicmill.operators.scoring import known_examples
-from topicmill.operators.tasks import Measure, sum_over
-from topicmill.operators.training_set import TEST, TrainingSet
+from topicmill.operators.tasks import add_up
+from topicmill.operators.training_set import Measure, TrainingSet, portions_of
 
 LEARNING_RATE = 0.00002
 EPOCHS = 10
 
+# A job ends early rather than return more than this in states of models.
+MAX_STATE_BYTES = 64 << 20
+
 _START_SCALES = 2 ** -np.arange(0, 4.5, 0.5)
 
 
@@ -32,53 +39,89 @@ class UpdateRule:
     class_weighted: bool = False
 
 
-def _side_by_side(measures: Sequence[Measure]) -> Measure:
-    return lambda block: np.concatenate([measure(block) for measure in measures])
+def _for_models(measure: Callable, models: Sequence[Model]) -> Measure:
+    all_weights = [model.weights for model in models]
+    return lambda examples: np.concatenate([measure(weights, examples) for weights in all_weights])
 
 
-def _for_models(measure: Callable, models: Sequence[Model]) -> Measure:
-    return _side_by_side([partial(measure, model.weights) for model in models])
+def _weight_bytes(models: Sequence[Model]) -> int:
+    return sum(tensor.nbytes for model in models for tensor in model.weights.values())
 
 
-def _sums_size(model: Model) -> int:
-    return 2 + sum(tensor.size for tensor in model.weights.values())
+def _sum_gradients(
+    rows: DataFrame,
+    examples_of: Callable[[pa.RecordBatch], Iterator[Examples]],
+    models: Sequence[Model],
+    class_weights: Sequence[np.ndarray],
+    partitions: int | None = None,
+) -> list[Gradient]:
+    """Each model's gradient over all examples in the rows, from one pass."""
+    measures = [partial(gradient_sums, model.weights, own) for model, own in zip(models, class_weights, strict=True)]
 
+    def measure(batch: pa.RecordBatch) -> list[tuple]:
+        return reduce(add, ([tuple(sums(examples)) for sums in measures] for examples in examples_of(batch)))
 
-def _mean_loss_and_gradient(model: Model, sums: np.ndarray) -> tuple[float | None, Tensors]:
-    """Turn ``objective.gradient_sums`` into means. An empty batch has no loss and a gradient of 0."""
-    means = sums / (sums[0] or 1)
-    parts = np.split(means[2:], np.cumsum([tensor.size for tensor in model.weights.values()]))
-    gradient = {name: part.reshape(tensor.shape) for (name, tensor), part in zip(model.weights.items(), parts)}
-    return float(means[1]) if sums[0] else None, gradient
+    def add(these: list[tuple], those: list[tuple]) -> list[tuple]:
+        return [tuple(Gradient(*one).plus(Gradient(*other))) for one, other in zip(these, those)]
+
+    totals = add_up(rows, measure, add, _weight_bytes(models), partitions)
+    return [Gradient(*total) for total in totals] if totals else [Gradient()] * len(models)
 
 
 def head_gradient(examples: DataFrame, model: Model) -> Tensors:
     """The mean gradient over all examples with ``features`` and a label that the model knows, in one pass."""
     known = known_examples(examples, model.labels).selectExpr("label_id", "features AS inputs")
-    measure = partial(objective.gradient_sums, model.weights, np.ones(len(model.labels)))
-    return _mean_loss_and_gradient(model, sum_over(known, measure, _sums_size(model)))[1]
+    (total,) = _sum_gradients(known, lambda batch: [Examples.of(batch)], [model], [np.ones(len(model.labels))])
+    return total.mean(model.weights)
 
 
 def update(
-    data: TrainingSet, batch_no: int, models: Sequence[Model], rules: Sequence[UpdateRule]
-) -> list[tuple[Model, float | None]]:
-    """Each model after one update by its rule, with the batch's loss before it; all share one pass."""
-    equal_weights = np.ones(len(data.labels))
-    measures = [
-        partial(objective.gradient_sums, model.weights, data.class_weights if rule.class_weighted else equal_weights)
-        for model, rule in zip(models, rules, strict=True)
-    ]
-    sizes = [_sums_size(model) for model in models]
-    sums = np.split(data.total(batch_no, _side_by_side(measures), sum(sizes)), np.cumsum(sizes))
-    means = map(_mean_loss_and_gradient, models, sums)
-    return [(model.updated(gradient, rule.rate), loss) for model, rule, (loss, gradient) in zip(models, rules, means)]
+    data: TrainingSet,
+    batch_nos: range,
+    models: Sequence[Model],
+    rules: Sequence[UpdateRule],
+    kept: Collection[int] = (),
+) -> Stretch:
+    """In one job, update each model by its rule once for each of some batches of one part.
+
+    The result has the models' states after the ``kept`` batches and after the last.
+    """
+    class_weights = [data.class_weights if rule.class_weighted else np.ones(len(data.labels)) for rule in rules]
+    rates, last = [rule.rate for rule in rules], batch_nos[-1]
+    if data.batches_per_part > 1:
+        return update_in_lockstep(data, batch_nos, models, rates, class_weights, {*kept, last})
+    blocks, tasks = data.blocks(last)
+    sums = _sum_gradients(blocks, portions_of, models, class_weights, tasks)
+    updated = [model.updated(total.mean(model.weights), rate) for model, total, rate in zip(models, sums, rates)]
+    return Stretch({last: [total.mean_loss for total in sums]}, {last: updated})
+
+
+def train_epoch(
+    data: TrainingSet,
+    models: Sequence[Model],
+    rules: Sequence[UpdateRule],
+    first_batch: int = 0,
+    keeps: Callable[[int], bool] = lambda batch_no: False,
+) -> Iterator[Stretch]:
+    """Go through the batches from ``first_batch`` on, job by job, with the states after those that ``keeps`` accepts.
+
+    Where the jobs end does not depend on ``first_batch``, so a resumed epoch ends them as the stopped one did.
+    """
+    states_per_job = max(1, MAX_STATE_BYTES // max(3 * _weight_bytes(models), 1))
+    for start in range(0, data.batches, data.batches_per_part):
+        part = range(start, min(start + data.batches_per_part, data.batches))
+        kept = list(filter(keeps, part))
+        for last in sorted({*kept[states_per_job - 1 :: states_per_job], part[-1]}):
+            if last >= first_batch:
+                yield (stretch := update(data, range(max(start, first_batch), last + 1), models, rules, kept))
+                models, first_batch = stretch.states[last], last + 1
 
 
 def held_out_accuracies(data: TrainingSet, models: Sequence[Model]) -> list[float | None]:
     """Each model's percentage of hits on the whole test batches; ``None`` without such a batch or without labels."""
-    if not data.test_rows or not data.labels:
+    if not data.test_rows or not data.labels or not models:
         return [None] * len(models)
-    hits = data.total(TEST, _for_models(objective.hit_count, models), len(models))
+    hits = data.test_total(_for_models(objective.hit_count, models), len(models))
     return (hits / data.test_rows * 100).tolist()
 
 
@@ -92,8 +135,9 @@ def train_losses(data: TrainingSet, models: Sequence[Model]) -> list[float | Non
 def sweep(data: TrainingSet, start: Model, rules: Sequence[UpdateRule], epochs: int = EPOCHS) -> list[Model]:
     """Train one model per rule from the same start, in as many passes as a single model takes."""
     models = [start] * len(rules)
-    for step in range(epochs * data.batches):
-        models = [model for model, _ in update(data, step % data.batches, models, rules)]
+    for _ in range(epochs):
+        for stretch in train_epoch(data, models, rules):
+            (models,) = stretch.states.values()
     return models
 
 

@@ -1,7 +1,11 @@
 """Work that is expensive per row: spreading it over tasks, and running NumPy as a column function or as a sum."""
 
 import math
+import operator
+import pickle
 from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import TypeVar
 from urllib.parse import unquote
 
 import numpy as np
@@ -13,7 +17,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from topicmill.storage import size_in_bytes
 
-Measure = Callable[[pa.RecordBatch], np.ndarray]
+Total = TypeVar("Total")
 
 MAX_FAN_IN = 256
 _FAN_IN_BYTES = 24 << 20
@@ -64,31 +68,48 @@ def batch_udf(function: Callable[[pa.Array], pa.Array], result_type: pa.DataType
     return udf.asNondeterministic() if once else udf
 
 
-def _summing(measure: Measure):
+def _adding(measure: Callable[[pa.RecordBatch], Total], add: Callable[[Total, Total], Total]):
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(batch) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [total.tobytes()]})
+        measured = map(measure, filter(len, batches))
+        if (first := next(measured, None)) is not None:
+            yield pa.record_batch({"total": [pickle.dumps(reduce(add, measured, first))]})
 
     return partial_sum
 
 
-def _add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for total in totals["total"])
+def add_up(
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], Total],
+    add: Callable[[Total, Total], Total],
+    max_bytes: int,
+    partitions: int | None = None,
+) -> Total | None:
+    """Add up what ``measure`` takes from every Arrow batch of the rows; ``None`` without rows.
 
+    A total is made of built-in containers and NumPy arrays of ``max_bytes`` at most, and each task contributes one.
+    They are added in a tree, which is the narrower the larger they may be, so that neither a task nor the caller
+    is flooded. ``partitions`` saves looking up their number.
+    """
 
-def sum_over(rows: DataFrame, measure: Measure, size: int, partitions: int | None = None) -> np.ndarray:
-    """Add up a vector of ``size`` doubles that ``measure`` takes from every Arrow batch of the rows.
+    def add_totals(totals: pa.RecordBatch) -> Total:
+        return reduce(add, (pickle.loads(total.as_buffer()) for total in totals["total"]))
 
-    Each task contributes one vector. They are added in a tree, which is the narrower the larger
-    they are, so that neither a task nor the caller is flooded. ``partitions`` saves looking up their number.
-    """
-    fan_in = max(2, min(MAX_FAN_IN, _FAN_IN_BYTES // (8 * size)))
+    fan_in = max(2, min(MAX_FAN_IN, _FAN_IN_BYTES // max(max_bytes, 1)))
     partitions = partitions or rows.rdd.getNumPartitions()
-    totals = rows.mapInArrow(_summing(measure), _PARTIAL_SUM)
+    totals = rows.mapInArrow(_adding(measure, add), _PARTIAL_SUM)
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
-        totals = totals.repartition(partitions).mapInArrow(_summing(_add_totals), _PARTIAL_SUM)
-    if 8 * size > _MAX_PICKLED_BYTES:
-        return np.zeros(size) + _add_totals(totals.toArrow())
-    return sum((np.frombuffer(row.total) for row in totals.collect()), np.zeros(size))
+        totals = totals.repartition(partitions).mapInArrow(_adding(add_totals, add), _PARTIAL_SUM)
+    if max_bytes > _MAX_PICKLED_BYTES:
+        fetched = [total.as_buffer() for total in totals.toArrow()["total"]]
+    else:
+        fetched = [row.total for row in totals.collect()]
+    return reduce(add, map(pickle.loads, fetched)) if fetched else None
+
+
+def sum_over(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int, partitions: int | None = None
+) -> np.ndarray:
+    """``add_up`` for a vector of ``size`` doubles; zeros without rows."""
+    total = add_up(rows, measure, operator.add, 8 * size, partitions)
+    return np.zeros(size) if total is None else total

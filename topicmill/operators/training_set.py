@@ -1,14 +1,14 @@
-"""Examples laid out for many passes, so that each update reads its own batch and nothing else.
+"""Examples laid out for many passes, so that each job reads its own batches and nothing else.
 
-The examples are put in order once, packed into Arrow blocks and written to shared storage,
-one folder per run of batches. Blocks reach Python without conversion row by row. They are
+The examples are put in order once, packed into Arrow blocks and written to shared storage by part:
+a large batch, or a run of small ones. Blocks reach Python without conversion row by row. They are
 cached as far as memory goes; the rest, and whatever a lost executor held, is simply read again.
 The examples' other columns lie beside each block, where updates do not read them.
 """
 
 import math
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.kernels.objective import Examples
 from topicmill.model import MAX_LABELS
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.ranking import Order, with_position
 from topicmill.operators.scoring import with_label_id
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.tasks import Measure, sum_over
+from topicmill.operators.tasks import sum_over
 from topicmill.storage import scratch_folder
 
-# The numbers under which the examples outside the training batches are stored.
+Measure = Callable[[Examples], np.ndarray]
+
+# The parts in which the examples outside the training batches are stored.
 TEST_REMAINDER, TEST, REMAINDER = -3, -2, -1
 
 MAX_FOLDERS = 64
@@ -33,6 +36,10 @@ MAX_FOLDERS = 64
 HEAD_ROWS_PER_TASK = 16_000
 ENCODER_ROWS_PER_TASK = 2_000
 
+# What a worker that makes many updates holds at once: so many examples, or fewer if they have wide inputs.
+MAX_ROWS_PER_WORKER = 32_000
+_MAX_NUMBERS_PER_WORKER = 8 << 20
+
 _MEASURED_ROWS = 10_000
 
 # Small row groups let Spark split a batch over all cores. Parquet must be told to look at
@@ -58,16 +65,16 @@ def _from_block(block: pa.BinaryScalar) -> pa.RecordBatch:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per Arrow batch and batch number."""
+    """One row per Arrow batch and part."""
     for unsorted in batches:
-        batch = unsorted.sort_by("batch_no")
-        numbers, starts = np.unique(batch["batch_no"].to_numpy(), return_index=True)
+        batch = unsorted.sort_by("part")
+        numbers, starts = np.unique(batch["part"].to_numpy(), return_index=True)
         parts = [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
         yield pa.record_batch(
             {
-                "batch_no": numbers,
+                "part": numbers,
                 "digest": np.add.reduceat(batch["digest"].to_numpy(), starts),
-                "block": [_to_block(part.select(["label_id", "inputs"])) for part in parts],
+                "block": [_to_block(part.select(["position", "label_id", "inputs"])) for part in parts],
                 "others": [_to_block(pa.RecordBatch.from_struct_array(part["others"])) for part in parts],
             }
         )
@@ -79,13 +86,19 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _from_block(others).append_column("inputs", _from_block(block)["inputs"])
 
 
-def _unpacking(measure: Measure) -> Measure:
-    def measure_blocks(packed: pa.RecordBatch) -> np.ndarray:
-        # Every result is as large as the model, so small blocks are measured together.
-        examples = pa.Table.from_batches(map(_from_block, packed["block"])).combine_chunks()
-        return sum(map(measure, examples.to_batches(_MEASURED_ROWS)))
+def examples_in(packed: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``position``, ``label_id`` and ``inputs`` of the examples in one or more stored blocks."""
+    return pa.concat_batches(list(map(_from_block, packed["block"])))
+
+
+def portions_of(packed: pa.RecordBatch) -> Iterator[Examples]:
+    """The examples in stored blocks, in portions of bounded size. Small blocks are joined, to be measured together."""
+    examples = examples_in(packed)
+    return (Examples.of(examples[at : at + _MEASURED_ROWS]) for at in range(0, len(examples), _MEASURED_ROWS))
+
 
-    return measure_blocks
+def _unpacking(measure: Measure) -> Callable[[pa.RecordBatch], np.ndarray]:
+    return lambda packed: sum(map(measure, portions_of(packed)))
 
 
 def _taking_part(rows: DataFrame, labels: Sequence[str] | None) -> DataFrame:
@@ -111,7 +124,10 @@ class TrainingSet:
     The ``fingerprint`` changes with any example's split, label, place or inputs.
 
     ``batches_per_epoch`` overrides ``batch_size``, so that batches grow with the data and the
-    number of Spark jobs does not. Use the set in a ``with`` block to release its cache.
+    number of updates does not. A batch of more than ``rows_per_task`` examples is a part of its own, for many
+    tasks to share. Smaller batches, and those that a fixed number of ``workers`` share, are stored in parts of
+    as many as these can hold, given that an input has up to ``width`` numbers.
+    Use the set in a ``with`` block to release its cache.
     """
 
     def __init__(
@@ -123,11 +139,13 @@ class TrainingSet:
         batches_per_epoch: int | None = None,
         test_batch_size: int = BATCH_SIZE,
         rows_per_task: int = HEAD_ROWS_PER_TASK,
+        workers: int | None = None,
+        width: int = 1,
     ):
-        if min(batch_size, test_batch_size) < 1 or (batches_per_epoch is not None and batches_per_epoch < 1):
-            raise ValueError("batch sizes and batches_per_epoch must be positive")
+        if any(size is not None and size < 1 for size in (batch_size, test_batch_size, batches_per_epoch, workers)):
+            raise ValueError("batch sizes, batches_per_epoch and workers must be positive")
         self.spark = examples.sparkSession
-        self._rows_per_task = rows_per_task
+        self._rows_per_task, self._workers = rows_per_task, workers or 1
         self._cached: dict[int, tuple[DataFrame, int]] = {}
 
         examples = _taking_part(examples, labels)
@@ -139,10 +157,13 @@ class TrainingSet:
             self.batch_size = self.train_rows // batches_per_epoch
             # The one batch of all examples is there even if it is empty.
             self.batches = batches_per_epoch if self.batch_size or batches_per_epoch == 1 else 0
-        self._batches_per_folder = max(1, math.ceil(self.batches / MAX_FOLDERS))
+        held_rows = self._workers * min(MAX_ROWS_PER_WORKER, _MAX_NUMBERS_PER_WORKER // width)
+        held_batches = held_rows // max(self.batch_size, 1) if workers or self.batch_size <= rows_per_task else 1
+        self.batches_per_part = max(1, min(self.batches, held_batches))
+        self._parts_per_folder = max(1, math.ceil(self.batches / self.batches_per_part / MAX_FOLDERS))
         others = examples.drop("inputs", "position").columns
         self._schema = examples.select(*others, "inputs").schema
-        self._blocks = self._store(self._number_batches(examples, order), order.keys if order else ["position"], others)
+        self._blocks = self._store(self._number_parts(examples, order), order.keys if order else ["position"], others)
         # A sum modulo 2^64 does not depend on how the examples fell into blocks.
         digests = self._blocks.selectExpr("sum(cast(digest AS decimal(38)))").first()[0]
         self.fingerprint = f"{self.train_rows} {self.test_rows} {int(digests or 0) % 2**64}"
@@ -155,9 +176,31 @@ class TrainingSet:
             blocks.unpersist()
         self._cached.clear()
 
-    def total(self, batch_no: int, measure: Measure, size: int) -> np.ndarray:
-        """The sum of a measure over one training batch, or over the ``TEST`` examples."""
-        blocks, tasks = self._cached.get(batch_no) or self._open(batch_no)
+    def blocks(self, part: int) -> tuple[DataFrame, int]:
+        """A part's stored blocks, and the number of tasks that they are spread over."""
+        return self._cached.get(part) or self._open(part)
+
+    def shares(self, part: int) -> tuple[DataFrame, int]:
+        """A part's blocks in one partition per worker, each with an even share of every batch; and their number.
+
+        There are never more workers than a batch has rows or the session has cores.
+        """
+        workers = min(self._workers, self.batch_size, self.spark.sparkContext.defaultParallelism)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for examples in map(examples_in, batches):
+                turns = examples["position"].to_numpy() % workers
+                dealt = [_to_block(examples.filter(turns == worker)) for worker in range(workers)]
+                yield pa.record_batch({"worker": np.arange(workers, dtype=np.int32), "block": dealt})
+
+        blocks, _ = self.blocks(part)
+        if workers == 1:
+            return blocks.coalesce(1), workers
+        return blocks.mapInArrow(deal, "worker int, block binary").repartitionById(workers, "worker"), workers
+
+    def test_total(self, measure: Measure, size: int) -> np.ndarray:
+        """The sum of a measure over the examples of the whole test batches."""
+        blocks, tasks = self.blocks(TEST)
         return sum_over(blocks, _unpacking(measure), size, tasks)
 
     def train_total(self, measure: Measure, size: int) -> np.ndarray:
@@ -179,36 +222,36 @@ class TrainingSet:
         smallest = min(counts.values(), default=1)
         self.class_weights = np.array([smallest / counts.get(label, smallest) for label in self.labels])
 
-    def _number_batches(self, examples: DataFrame, order: Order | None) -> DataFrame:
-        if self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows:
-            return examples.selectExpr("*", f"if(split = 'train', 0L, {TEST_REMAINDER}) AS batch_no")
-        batch_no = f"""CASE
+    def _number_parts(self, examples: DataFrame, order: Order | None) -> DataFrame:
+        if order and self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows:
+            return examples.selectExpr("*", "0L AS position", f"if(split = 'train', 0L, {TEST_REMAINDER}) AS part")
+        part = f"""CASE
             WHEN split = 'test' THEN if(position < {self.test_rows}, {TEST}, {TEST_REMAINDER})
             WHEN position >= {self.batches * self.batch_size} THEN {REMAINDER}
-            ELSE position div {max(self.batch_size, 1)}
-        END AS batch_no"""
-        return (put_in_order(examples, order) if order else examples).selectExpr("*", batch_no)
+            ELSE position div {max(self.batches_per_part * self.batch_size, 1)}
+        END AS part"""
+        return (put_in_order(examples, order) if order else examples).selectExpr("*", part)
 
     def _store(self, numbered: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
         digest = F.expr(f"xxhash64(split, label, {', '.join(keys)}, inputs) AS digest")
         blocks = (
             with_label_id(numbered.withColumn("others", F.struct(*others)), self.labels)
-            .select("batch_no", F.expr("coalesce(label_id, -1) AS label_id"), "inputs", digest, "others")
-            .mapInArrow(_pack, "batch_no bigint, digest bigint, block binary, others binary")
-            .selectExpr("*", f"if(batch_no < 0, batch_no, batch_no div {self._batches_per_folder}) AS folder")
+            .select("part", "position", F.expr("coalesce(label_id, -1) AS label_id"), "inputs", digest, "others")
+            .mapInArrow(_pack, "part bigint, digest bigint, block binary, others binary")
+            .selectExpr("*", f"if(part < 0, part, part div {self._parts_per_folder}) AS folder")
         )
         path = posixpath.join(scratch_folder(self.spark), "blocks")
         blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(path, partitionBy="folder")
         return self.spark.read.schema(blocks.schema).parquet(path)
 
-    def _open(self, batch_no: int) -> tuple[DataFrame, int]:
-        if batch_no != TEST and self._batches_per_folder > 1:
-            # Too many batches to cache each: Parquet's statistics find the batch within its folder.
-            folder = batch_no // self._batches_per_folder
-            return self._select(f"folder = {folder} AND batch_no = {batch_no}", self.batch_size)
-        blocks, tasks = self._select(f"folder = {batch_no}", self.test_rows if batch_no == TEST else self.batch_size)
-        self._cached[batch_no] = blocks.persist(StorageLevel.MEMORY_ONLY), tasks
-        return self._cached[batch_no]
+    def _open(self, part: int) -> tuple[DataFrame, int]:
+        rows = self.test_rows if part == TEST else self.batches_per_part * self.batch_size
+        if part != TEST and self._parts_per_folder > 1:
+            # Too many parts to cache each: Parquet's statistics find the part within its folder.
+            return self._select(f"folder = {part // self._parts_per_folder} AND part = {part}", rows)
+        blocks, tasks = self._select(f"folder = {part}", rows)
+        self._cached[part] = blocks.persist(StorageLevel.MEMORY_ONLY), tasks
+        return self._cached[part]
 
     def _select(self, condition: str, rows: int) -> tuple[DataFrame, int]:
         tasks = max(1, math.ceil(rows / self._rows_per_task))

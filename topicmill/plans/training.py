@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.framing import MAX_LENGTH
-from topicmill.model import Model
+from topicmill.model import MAX_LABELS, Model
 from topicmill.operators import descent, labels, reviews, scoring
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
+from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.token_classifier import FitSettings, LeadingTokens, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
+from topicmill.plans.curation import quarantine_malformed
 from topicmill.plans.preparation import SplitSettings, choose_rows, split_rows
 from topicmill.plans.reporting import report
 from topicmill.plans.training_run import RunOutcome, TrainSettings, run_training
 from topicmill.session import concurrently
+from topicmill.sources import corpus_files
+from topicmill.sources.checkpoints import require_one_encoder
 from topicmill.storage import materialize, write_table
 
 
@@ -35,6 +39,7 @@ def _training_set(
     order: Order | None,
     known_labels: Sequence[str] | None,
     settings: TrainSettings,
+    width: int,
     rows_per_task: int = HEAD_ROWS_PER_TASK,
 ) -> TrainingSet:
     return TrainingSet(
@@ -44,19 +49,21 @@ def _training_set(
         settings.batch_size,
         settings.batches_per_epoch,
         rows_per_task=rows_per_task,
+        workers=settings.workers,
+        width=width,
     )
 
 
 def train_head(examples: DataFrame, order: Order, width: int, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a linear head from zero on examples with ``split``, ``label`` and ``width`` ``features``."""
-    with _training_set(materialize(examples), order, None, settings) as data:
+    with _training_set(materialize(examples), order, None, settings, width) as data:
         return run_training(data, Model.zeros(data.labels, width), settings, folder)
 
 
 def resume_head(examples: DataFrame, order: Order, start: Model, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a saved head further, with its labels, optimizer state and step."""
     start.require_step()
-    with _training_set(materialize(examples), order, start.labels, settings) as data:
+    with _training_set(materialize(examples), order, start.labels, settings, start.width) as data:
         return run_training(data, start, settings, folder)
 
 
@@ -64,7 +71,7 @@ def compare_rules(
     examples: DataFrame, order: Order, width: int, rules: Sequence[descent.UpdateRule], settings: TrainSettings
 ) -> list[tuple[float | None, float | None]]:
     """The final train loss and test accuracy of a head trained from zero by each rule."""
-    with _training_set(materialize(examples), order, None, settings) as data:
+    with _training_set(materialize(examples), order, None, settings, width) as data:
         models = descent.sweep(data, Model.zeros(data.labels, width), rules, settings.epochs)
         return list(zip(descent.train_losses(data, models), descent.held_out_accuracies(data, models)))
 
@@ -100,7 +107,8 @@ def train_classifier(
     texts, _ = concurrently(corpus.sparkSession, order_texts, lambda: write_table(labels.unusable(corpus), set_aside))
     examples = encoder.inputs(texts) if fine_tune else encoder.embed(texts)
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
-    with _training_set(examples, None, known_labels, settings, rows_per_task) as data:
+    width = encoder.max_length if fine_tune else encoder.width
+    with _training_set(examples, None, known_labels, settings, width, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
         run = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder)
     used = data.examples()
@@ -108,6 +116,34 @@ def train_classifier(
     return TrainedClassifier(run, scoring.predict(encoded, run.best))
 
 
+def train_on_file(
+    spark: SparkSession,
+    path: str,
+    encoder: AnyEncoder,
+    folder: str,
+    settings: TrainSettings = TrainSettings(),
+    splitting: SplitSettings = SplitSettings(),
+) -> TrainedClassifier:
+    """Train a head from zero on one corpus CSV file of any size, with its labels by falling count.
+
+    Malformed records go to ``quarantine`` in the model folder, and those without label or text to ``set_aside``.
+    A stopped run continues. Raises ``ValueError`` if the folder holds a checkpoint of another encoder, vocabulary
+    or dictionary.
+    """
+    require_one_encoder(spark, posixpath.join(folder, "checkpoints"), encoder.fingerprint)
+    records = corpus_files.read_file(spark, path)
+    corpus = corpus_files.well_formed(records)
+
+    def index_labels() -> list[str]:
+        counts = collect_bounded(labels.count_labels(choose_rows(corpus, splitting)), "a model's labels", MAX_LABELS)
+        return counts.sort_by([("n_rows", "descending"), ("label", "ascending")])["label"].to_pylist()
+
+    names, _ = concurrently(spark, index_labels, lambda: quarantine_malformed(records, folder))
+    # Draws take the same ids as for a folder of files, so that testing finds the same split. Order needs only one.
+    ids = corpus_files.RECORD_IDS[1:] if splitting.in_order else corpus_files.RECORD_IDS
+    return train_classifier(corpus, ids, encoder, folder, settings, splitting, start=Model.zeros(names, encoder.width))
+
+
 def train_on_reviews(
     new_reviews: DataFrame, encoder: AnyEncoder, start: Model, folder: str, settings: TrainSettings = TrainSettings()
 ) -> RunOutcome:
@@ -125,7 +161,7 @@ def train_on_reviews(
     settings = replace(settings, batches_per_epoch=1)
     data, _ = concurrently(
         rows.sparkSession,
-        lambda: _training_set(examples, by_id("review_id"), start.labels, settings),
+        lambda: _training_set(examples, by_id("review_id"), start.labels, settings, start.width),
         lambda: write_table(judged.where("reason IS NOT NULL"), posixpath.join(folder, "set_aside")),
     )
     with data:

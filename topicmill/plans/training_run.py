@@ -10,8 +10,10 @@ Runs may share a model folder, which then holds:
 import hashlib
 import posixpath
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,22 +23,24 @@ from topicmill.operators import descent
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.history import LOSS_WINDOW
 from topicmill.operators.training_set import TrainingSet
-from topicmill.plans.reporting import logger, report
+from topicmill.plans.reporting import report
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder
 from topicmill.sources.training_log import TrainingLog
 
-# A run of more updates than this is announced with a warning.
-MANY_UPDATES = 2_000
-
 
 @dataclass(frozen=True)
 class TrainSettings:
     """How to train.
 
-    Every update is a Spark job. On a large corpus set ``batches_per_epoch``, which overrides
-    ``batch_size``, and a rate to match; the defaults suit small batches. ``evaluate_every``
-    counts steps, and ``None`` turns evaluation during the run off. The mean loss of every
-    ``loss_window`` batches of an epoch is logged as ``window_loss``.
+    Each update builds on the one before, so only large batches can keep a cluster busy. On a large corpus set
+    ``batches_per_epoch``, which overrides ``batch_size``, and a rate to match; the defaults suit small batches.
+    ``evaluate_every`` counts steps, and ``None`` turns that off. The mean loss of every ``loss_window`` batches
+    of an epoch is logged as ``window_loss``.
+
+    By default a small batch is computed by one task, which goes on to the next, and a large one by a job of its own.
+    With ``workers``, so many tasks of a barrier stage share every batch and keep the model between updates. Spark
+    takes a second for each of their exchanges, so that pays only for a model that takes longer to send with a job.
+    Barrier stages do not run under dynamic allocation.
     """
 
     model_name: str = "topics"
@@ -47,12 +51,14 @@ class TrainSettings:
     class_weighted: bool = False
     evaluate_every: int | None = 100
     evaluate_at_end: bool = True
+    evaluate_each_epoch: bool = False
     loss_window: int = LOSS_WINDOW
+    workers: int | None = None
 
-    def evaluates(self, step: int, last_step: int) -> bool:
+    def evaluates(self, step: int, ends_epoch: bool, ends_run: bool) -> bool:
         """Whether the model is evaluated after that step."""
         periodic = bool(self.evaluate_every) and step > 0 and step % self.evaluate_every == 0
-        return periodic or (self.evaluate_at_end and step == last_step)
+        return periodic or (self.evaluate_each_epoch and ends_epoch) or (self.evaluate_at_end and ends_run)
 
 
 @dataclass(frozen=True)
@@ -75,6 +81,33 @@ def _run_id(data: TrainingSet, start: Model, settings: TrainSettings) -> int:
     return int.from_bytes(digest.digest()[:7])
 
 
+class _Progress(NamedTuple):
+    """What one job adds to a run: each step's loss, the evaluated steps' model and accuracy, and the latest model."""
+
+    losses: dict[int, float | None]
+    evaluations: dict[int, tuple[Model, float | None]]
+    model: Model
+
+
+def _progress(data: TrainingSet, model: Model, settings: TrainSettings, steps: range) -> Iterator[_Progress]:
+    """Take those of a run's steps that the model has not taken. One pass evaluates all the states of a job."""
+    rule = descent.UpdateRule(settings.rate, settings.class_weighted)
+    for first in steps[:: data.batches or 1]:
+
+        def evaluates(batch_no: int, first: int = first) -> bool:
+            return settings.evaluates(first + batch_no, batch_no == data.batches - 1, first + batch_no == steps[-1])
+
+        for losses, states in descent.train_epoch(data, [model], [rule], model.step + 1 - first, evaluates):
+            evaluated = [state for batch_no, (state,) in states.items() if evaluates(batch_no)]
+            accuracies = descent.held_out_accuracies(data, evaluated)
+            (model,) = states[max(states)]
+            yield _Progress(
+                {first + batch_no: loss for batch_no, (loss,) in losses.items()},
+                {state.step: (state, accuracy) for state, accuracy in zip(evaluated, accuracies)},
+                model,
+            )
+
+
 def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folder: str) -> RunOutcome:
     """Train from ``start``, or from this run's last checkpoint if it was stopped before.
 
@@ -85,7 +118,6 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
     checkpoints = CheckpointFolder(data.spark, posixpath.join(folder, "checkpoints", str(run_id)))
     finals = CheckpointFolder(data.spark, posixpath.join(folder, "final", str(run_id)))
     log = TrainingLog(data.spark, posixpath.join(folder, "log"), run_id)
-    rule = descent.UpdateRule(settings.rate, settings.class_weighted)
     last_step = start.step + settings.epochs * data.batches
     final_name = f"{settings.model_name}_step_{last_step}.pt"
 
@@ -100,30 +132,30 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
         log.add(start.step, evaluated=True, accuracy=best_accuracy)
         report("starting point", step=start.step, accuracy=best_accuracy)
     model = finals.load(final_name).model if finals.names() else best
-    if settings.batches_per_epoch is None and (jobs := last_step - model.step) > MANY_UPDATES:
-        logger.warning("%d updates lie ahead, one Spark job each; --batches-per-epoch makes fewer, larger ones", jobs)
 
     best_name = None
-    for step in range(model.step + 1, last_step + 1):
-        epoch, batch_no = divmod(step - start.step - 1, data.batches)
-        ((model, loss),) = descent.update(data, batch_no, [model], [rule])
-        figures = {"epoch": epoch, "batch_no": batch_no, "loss": loss}
-        recent_losses.append(loss)
-        if loss is not None and (batch_no + 1) % settings.loss_window == 0:
-            figures["window_loss"] = fmean(recent_losses)
-            report("training", **figures)
-
-        evaluated = settings.evaluates(step, last_step)
-        (accuracy,) = descent.held_out_accuracies(data, [model]) if evaluated else (None,)
-        improved = accuracy is not None and (best_accuracy is None or accuracy > best_accuracy)
-        # The log goes first, so that it is complete up to any checkpoint that a restart may find.
-        log.add(step, evaluated, improved, accuracy=accuracy, **figures)
-        if evaluated:
-            report("evaluation", step=step, accuracy=accuracy, improved=improved)
-        if improved:
-            best_name, best_accuracy = format_name(settings.model_name, accuracy, step), accuracy
-            if not checkpoints.save(Checkpoint(best_name, model, accuracy, run_id)):
-                raise FileExistsError(f"another process runs the same training in {checkpoints.path}")
+    for losses, evaluations, latest in _progress(data, model, settings, range(start.step + 1, last_step + 1)):
+        for step, loss in losses.items():
+            epoch, batch_no = divmod(step - start.step - 1, data.batches)
+            figures = {"epoch": epoch, "batch_no": batch_no, "loss": loss}
+            recent_losses.append(loss)
+            if loss is not None and (batch_no + 1) % settings.loss_window == 0:
+                figures["window_loss"] = fmean(recent_losses)
+                report("training", **figures)
+
+            evaluated, accuracy = evaluations.get(step, (None, None))
+            improved = accuracy is not None and (best_accuracy is None or accuracy > best_accuracy)
+            # The log goes first, so that it is complete up to any checkpoint that a restart may find.
+            log.add(step, step in evaluations, improved, accuracy=accuracy, **figures)
+            if evaluated:
+                report("evaluation", step=step, accuracy=accuracy, improved=improved)
+            if improved:
+                best_name, best_accuracy = format_name(settings.model_name, accuracy, step), accuracy
+                if not checkpoints.save(Checkpoint(best_name, evaluated, accuracy, run_id)):
+                    raise FileExistsError(f"another process runs the same training in {checkpoints.path}")
+        model = latest
+        if evaluations:
+            log.flush(model.step)
 
     log.flush(last_step)
     finals.save(Checkpoint(final_name, model, run_id=run_id))

@@ -134,8 +134,8 @@ def parquet_bytes(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(_FILE_SCHEMA)).parquet(path)
+def _read_files(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_FILE_SCHEMA)).parquet(path, **options)
 
 
 def load_checkpoint(spark: SparkSession, path: str) -> Checkpoint:
@@ -166,6 +166,14 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return replace(load_checkpoint(spark, path).model, step=parse_step(posixpath.basename(path)))
 
 
+def require_one_encoder(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    """Raise ``ValueError`` if any checkpoint below the folder was trained on another encoder or tokenizer."""
+    if storage.list_names(spark, folder):
+        other = _read_files(spark, folder, recursiveFileLookup=True).where(F.col("encoder") != fingerprint)
+        if found := other.select("file_name", "encoder").first():
+            raise ValueError(f"{found.file_name} was trained on the encoder ({found.encoder}), not on ({fingerprint})")
+
+
 @dataclass(frozen=True)
 class CheckpointFolder:
     """Checkpoints by name. A file appears whole or not at all, and is never overwritten."""
