@@ -9,6 +9,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
@@ -26,6 +27,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_intermediate_tables_of_a_finished_computation_are_removed_and_no_others(spark):
+    def compute():
+        steps.append(storage.materialize(earlier.where("id < 3")))
+        return steps[0].where("id > 0")
+
+    earlier, steps = storage.materialize(spark.range(5)), []
+    assert storage.keeping_only(compute).count() == 2 and earlier.count() == 5
+    assert not any(storage.exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -72,6 +83,19 @@ def test_checkpoint_is_loaded_unchanged_and_never_overwritten(spark, tmp_path, e
     np.testing.assert_equal(vars(loaded.model), vars(model))
 
 
+def test_table_of_heads_is_saved_by_tasks_as_checkpoints_that_stay(spark, awkward_dir, tmp_path):
+    heads, folder = read_table(spark, awkward_dir, "head_checkpoints"), CheckpointFolder(spark, str(tmp_path / "new"))
+    firsts = {saved.name: saved.model for saved in reversed(read_heads(heads).values())}
+    with pytest.raises(PySparkException, match="made up for the test"):
+        folder.save_heads(heads.withColumn("labels", F.expr("array(string(raise_error('made up for the test')))")))
+    assert folder.names() == [] and folder.heads().isEmpty()
+    folder.save_heads(heads)
+    folder.save_heads(heads.withColumn("labels", F.reverse("labels")))
+    assert sorted(folder.names()) == sorted(firsts)
+    for name, model in firsts.items():
+        np.testing.assert_equal(vars(folder.load(name).model), vars(model))
+
+
 def test_interrupted_save_is_not_seen_and_does_not_block_the_name(spark, tmp_path, monkeypatch):
     def write_half(_, path, content):
         Path(path).write_bytes(content[: len(content) // 2])
@@ -122,9 +146,9 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable(spark, str(tmp_path / "table"), PAIRS, ["key"])
 
 
-@pytest.mark.parametrize(("starting_rows", "full_copies"), [(0, 7), (5_000, 1)])
-def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, table, starting_rows, full_copies):
-    table, expected = replace(table, compact_after=3), {key: f"first {key}" for key in range(starting_rows)}
+@pytest.mark.parametrize("starting_rows", [0, 5_000])
+def test_upserts_give_the_latest_rows_in_one_snapshot(spark, table, starting_rows):
+    expected = {key: f"first {key}" for key in range(starting_rows)}
     assert not table.exists() and table.read().isEmpty()
     if expected:
         table.replace(frame(spark, PAIRS, expected.items()))
@@ -133,15 +157,7 @@ def test_upserts_give_the_latest_rows_and_do_not_rewrite_a_large_table(spark, ta
         table.upsert(frame(spark, PAIRS, changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert len(list(Path(table.path).glob("*-full-*"))) == full_copies
-
-
-def test_upsert_as_large_as_the_table_is_compacted_at_once(spark, table):
-    for value in ("old", "new"):
-        table.upsert(frame(spark, PAIRS, [(key, value) for key in range(5_000)]))
-    assert all("-full-" in file for file in table.read().inputFiles())
-    assert_rows(table.read(), [(key, "new") for key in range(5_000)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
 @pytest.fixture
@@ -149,11 +165,11 @@ def tally(spark, tmp_path) -> KeyedTable:
     def add_up(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    return KeyedTable(spark, str(tmp_path / "tally"), "key bigint, total bigint", ["key"], 3, add_up)
+    return KeyedTable(spark, str(tmp_path / "tally"), "key bigint, total bigint", ["key"], add_up)
 
 
 @pytest.mark.parametrize("starting_rows", [1, 5_000])
-def test_combining_table_counts_every_upsert_once_through_replays_and_compactions(spark, tally, starting_rows):
+def test_combining_table_counts_every_upsert_once_through_replays(spark, tally, starting_rows):
     expected = Counter(range(starting_rows))
     tally.upsert(frame(spark, tally.schema, expected.items()), version=0)
     for version in range(1, 6):
@@ -167,7 +183,7 @@ def test_combining_table_counts_every_upsert_once_through_replays_and_compaction
 def test_version_that_two_writers_completed_counts_once(spark, tally):
     tally.upsert(frame(spark, tally.schema, [(key, 1) for key in range(5_000)]))
     tally.upsert(frame(spark, tally.schema, [(7, 10)]))
-    (change,) = Path(tally.path).glob("*-changes-*")
+    (change,) = Path(tally.path).glob("*1-*")
     shutil.copytree(change, f"{change}0")
     assert_rows(tally.read().where("key = 7"), [(7, 11)])
 
@@ -181,10 +197,8 @@ def test_version_is_stored_once(spark, table):
 def test_unfinished_write_leaves_the_old_table(spark, table):
     table.replace(frame(spark, PAIRS, [(1, "old"), (2, "old")]))
     table.upsert(frame(spark, PAIRS, [(1, "cut short"), (3, "cut short")]))
-    (compaction,) = Path(table.path).glob("*1-full-*/_SUCCESS")
-    compaction.unlink()
     assert_rows(table.read(), [(1, "cut short"), (2, "old"), (3, "cut short")])
-    (marker,) = Path(table.path).glob("*changes*/_SUCCESS")
+    (marker,) = Path(table.path).glob("*1-*/_SUCCESS")
     marker.unlink()
     assert_rows(table.read(), [(1, "old"), (2, "old")])
     table.upsert(frame(spark, PAIRS, [(1, "new")]))

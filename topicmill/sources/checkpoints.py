@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill import storage
-from topicmill.functions.naming import parse_step
+from topicmill.functions.naming import checkpoint_step, parse_step
 from topicmill.kernels.arrays import to_matrix
 from topicmill.kernels.attention import Tensors
 from topicmill.kernels.objective import HEAD
@@ -166,6 +166,10 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return replace(load_checkpoint(spark, path).model, step=parse_step(posixpath.basename(path)))
 
 
+def _file_name(name: str) -> str:
+    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name) or "%"
+
+
 def require_one_encoder(spark: SparkSession, folder: str, fingerprint: str) -> None:
     """Raise ``ValueError`` if any checkpoint below the folder was trained on another encoder or tokenizer."""
     if storage.list_names(spark, folder):
@@ -183,7 +187,7 @@ class CheckpointFolder:
 
     def path_of(self, name: str) -> str:
         """Where the checkpoint of that name is, or would be, stored."""
-        return posixpath.join(self.path, _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name))
+        return posixpath.join(self.path, _file_name(name))
 
     def names(self) -> list[str]:
         """The names of all stored checkpoints."""
@@ -201,6 +205,31 @@ class CheckpointFolder:
         content = parquet_bytes(pa.table(list(zip(*rows)), schema=_FILE_SCHEMA))
         return storage.create_file(self.spark, self.path_of(checkpoint.name), content)
 
+    def save_heads(self, heads: DataFrame) -> None:
+        """Store the first row, by ``checkpoint_id``, of each new ``file_name`` in a table of heads of any size.
+
+        Tasks write the files, which ``load`` reads like those of ``save``.
+        """
+        first = F.expr("min_by(struct(labels, weight, bias, optimizer), checkpoint_id) AS first")
+        new = heads.join(self._stored(), "file_name", "left_anti").groupBy("file_name").agg(first)
+        tensors = new.select("file_name", "first.*").select(
+            "file_name",
+            "labels",
+            "optimizer.updates",
+            checkpoint_step(F.col("file_name")).alias("step"),
+            F.lit(HEAD).alias("tensor"),
+            F.expr("array(size(weight), size(get(weight, 0)) + 1) AS shape"),
+            F.expr("flatten(zip_with(weight, bias, (row, last) -> array_append(row, last))) AS weight"),
+            *(F.flatten(f"optimizer.{moment}").alias(moment) for moment in "mv"),
+        )
+        files = tensors.to(from_arrow_schema(_FILE_SCHEMA)).withColumn("name", F.col("file_name"))
+        storage.create_files(files, "name", self.path, _file_name, format="parquet")
+
+    def _stored(self) -> DataFrame:
+        if not storage.exists(self.spark, self.path):
+            return self.spark.createDataFrame(_FILE_SCHEMA.empty_table())
+        return _read_files(self.spark, self.path)
+
     def load(self, name: str) -> Checkpoint:
         """The checkpoint of that name."""
         return load_checkpoint(self.spark, self.path_of(name))
@@ -222,7 +251,7 @@ class CheckpointFolder:
             raise_error('the shapes of ' || file_name || ' do not fit')
         )"""
         return (
-            _read_files(self.spark, self.path)
+            self._stored()
             .where(F.col("tensor") == HEAD)
             .selectExpr("file_name", "labels", "shape", "updates", f"posexplode({checked}) AS (place, cell)")
             .selectExpr("*", "int(place div shape[1]) AS label_id", "int(place % shape[1]) AS pos")

@@ -1,36 +1,24 @@
-"""A Parquet table with one row per key that takes upserts.
+"""A Parquet table with one row per key, kept as numbered snapshots.
 
-Every write makes a new folder, and counts once Spark has marked that folder as complete.
-Nothing is renamed or rewritten, so a stop leaves the old or the new table and never a mix,
-also on an object store. An upsert stores only its own rows; reading lays them over the last
-full copy. Many small upserts are merged into one, and into a new full copy as soon as they come
-to a fair share of it. Folders older than that copy may be deleted once nobody reads them.
+An upsert is an ordinary job: it unites the last snapshot with the new rows, aggregates by key and writes the next
+snapshot. That counts once Spark has marked its folder as complete. Nothing is renamed or rewritten, so a stop leaves
+the old or the new table and never a mix, also on an object store. Older snapshots are yours to expire.
 """
 
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import storage
 
-_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
-_REWRITE_SHARE = 0.25
-
-
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    path: str
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. Its key columns are never null.
+    """The table at ``path``.
 
     A key's newer row replaces the older, unless there is a ``combine``: an aggregation that makes one row of
     all the rows of each key, and gives the same in whatever order and portions it meets them.
@@ -40,83 +28,43 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
-    compact_after: int = 32
     combine: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return self.holds(0)
 
+    def holds(self, version: int) -> bool:
+        """Whether that version, or a later one, is stored."""
+        return version <= self._last_snapshot()[0]
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written."""
-        full, changes = self._current_writes()
-        if not full or not changes:
-            return self._merged(full + changes)
-        old, new, key = self._rows(full), self._rows(changes), list(self.key)
-        if self.combine:
-            changed = self.combine(new.unionByName(old.join(new, key, "left_semi")))
-        else:
-            changed = self._merged(changes)
-        return changed.unionByName(old.join(new, key, "left_anti"))
+        _, path = self._last_snapshot()
+        return self.spark.read.schema(self.schema).parquet(*[path] if path else [])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._write(rows, self._last_version() + 1, _FULL)
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make the rows the table's whole content, as the next version or the given one."""
+        version = self._last_snapshot()[0] + 1 if version is None else version
+        path = posixpath.join(self.path, f"{version:012d}-{uuid.uuid4().hex}")
+        rows.write.options(**storage.MARK_SUCCESS).parquet(path)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add or update rows. Without a ``combine``, each key has at most one of them.
 
         A stream passes its batch id as ``version``; a version that is stored already is skipped.
         """
-        last = self._last_version()
-        version = last + 1 if version is None else version
-        if version <= last:
+        if version is not None and self.holds(version):
             return
-        self._write(self.combine(rows) if self.combine else rows, version, _CHANGES if last >= 0 else _FULL)
-        full, changes = self._current_writes()
-        if changes and self._size(changes) >= _REWRITE_SHARE * self._size(full):
-            self._write(self.read(), version, _FULL)
-        elif len(changes) >= self.compact_after:
-            self._write(self._merged(changes), version, _MERGED)
-
-    def holds(self, version: int) -> bool:
-        """Whether that version, or a later one, is stored."""
-        return version <= self._last_version()
-
-    def _last_version(self) -> int:
-        full, changes = self._current_writes()
-        return max((write.version for write in full + changes), default=-1)
-
-    def _current_writes(self) -> tuple[list[_Write], list[_Write]]:
-        """The last complete full copy, if there is one, and the complete writes that change it, each version once."""
-        changes: list[_Write] = []
-        for name in reversed(storage.list_names(self.spark, self.path)):
-            version, kind, _ = name.split("-")
-            write = _Write(int(version), kind, posixpath.join(self.path, name))
-            covered = changes and (changes[-1].kind == _MERGED or changes[-1].version == write.version)
-            if (covered and kind != _FULL) or not storage.exists(self.spark, posixpath.join(write.path, "_SUCCESS")):
-                continue
-            if kind == _FULL:
-                return [write], changes
-            changes.append(write)
-        return [], changes
-
-    def _size(self, writes: list[_Write]) -> int:
-        return sum(storage.size_in_bytes(self.spark, write.path) for write in writes)
-
-    def _rows(self, writes: list[_Write]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
-
-    def _merged(self, writes: list[_Write]) -> DataFrame:
-        rows = self._rows(writes)
-        if len(writes) < 2:
-            return rows
         if self.combine:
-            return self.combine(rows)
-        # Paths sort as the versions do.
-        newest = F.max_by(F.struct(rows.columns), "_metadata.file_path").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select("newest.*")
+            rows = self.combine(self.read().unionByName(rows))
+        elif self.exists():
+            both = self.read().withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
+            rows = both.groupBy(*self.key).agg(F.max_by(F.struct(rows.columns), "is_new").alias("row")).select("row.*")
+        self.replace(rows, version)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = posixpath.join(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.options(**storage.MARK_SUCCESS).parquet(path)
+    def _last_snapshot(self) -> tuple[int, str | None]:
+        for name in reversed(storage.list_names(self.spark, self.path)):
+            if storage.exists(self.spark, posixpath.join(self.path, name, "_SUCCESS")):
+                return int(name.partition("-")[0]), posixpath.join(self.path, name)
+        return -1, None

@@ -1,14 +1,15 @@
 """Text files in which the line number matters: vocabularies and label lists.
 
-Each file is small, a model's vocabulary or one column of a sheet, and is read whole.
+A vocabulary is read in splits. A label list is one column of a sheet, and is read whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import SPECIAL_TOKENS
+from topicmill.operators.summaries import join_summary
 from topicmill.session import default_settings
-from topicmill.storage import replacing
+from topicmill.storage import materialize, replacing
 
 MAX_VOCABULARY_LINES = 5_000_000
 
@@ -28,20 +29,32 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
         writer.text(path)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` from 0 and ``line`` for one text file of any size; raises ``ValueError`` if there is not just one.
+
+    Tasks count through their splits, and each split's numbers are then shifted by the sizes of those before it.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    if len(text.inputFiles()) != 1:
+        raise ValueError(f"{path} must be, or hold, exactly one file")
+    counted = "value AS line", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS counter"
+    lines = materialize(text.selectExpr(*counted))
+    splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.min("counter").alias("first"))
+    shifts = splits.selectExpr("split", "sum(size) OVER (ORDER BY split) - size - first AS shift")
+    return join_summary(lines, shifts, "split").selectExpr("counter + shift AS line_no", "line")
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """Per distinct ``token`` of a vocabulary file, its last line number as ``token_id``, and its ``n_lines``.
 
     Raises ``ValueError`` if a special token is missing.
     """
-    content = spark.read.text(path, wholetext=True)
-    if len(content.inputFiles()) != 1:
-        raise ValueError(f"{path} must be, or hold, exactly one vocabulary file")
-    lines = content.select(_numbered_lines())
+    lines = read_numbered_lines(spark, path)
     present = lines.where(F.col("line").isin(*SPECIAL_TOKENS)).agg(F.collect_set("line")).first()[0]
     if missing := [token for token in SPECIAL_TOKENS if token not in present]:
         raise ValueError(f"the vocabulary lacks the special tokens {missing}")
     return lines.groupBy(F.expr("line AS token")).agg(
-        F.expr("bigint(max(line_no)) AS token_id"), F.expr("count(*) AS n_lines")
+        F.expr("max(line_no) AS token_id"), F.expr("count(*) AS n_lines")
     )
 
 

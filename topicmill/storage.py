@@ -6,8 +6,10 @@ Paths may name any file system that Hadoop knows.
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _OWN_MARK = "_topicmill"
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,6 +48,7 @@ def scratch_folder(spark: SparkSession) -> str:
     files, folder = _locate(spark, path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
+    _scratch_in_scope.get([]).append(path)
     return path
 
 
@@ -92,6 +96,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keeping_only(compute: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store the result of a computation, and then remove the scratch folders that it made on the way."""
+    scope = _scratch_in_scope.set(made := [])
+    try:
+        rows = compute()
+    finally:
+        _scratch_in_scope.reset(scope)
+    result = store(rows)
+    for path in made:
+        files, folder = _locate(rows.sparkSession, path)
+        files.delete(folder, True)
+    return result
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     files, located = _locate(spark, path)
@@ -126,24 +144,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def files_below(spark: SparkSession, path: str) -> dict[str, str]:
+    """The paths of the files below a folder by their names within it, less the hidden ones; for a file, just itself."""
+    files, located = _locate(spark, path)
+    if files.getFileStatus(located).isFile():
+        return {located.getName(): path}
+    found = {}
+    for name in list_names(spark, path):
+        for inner, source in files_below(spark, child := posixpath.join(path, name)).items():
+            found[name if source == child else posixpath.join(name, inner)] = source
+    return found
+
+
+def open_stream(spark: SparkSession, path: str):
+    """A Java stream of a file's content, for the caller to close."""
+    files, located = _locate(spark, path)
+    return files.open(located)
+
+
+def create_stream(spark: SparkSession, path: str):
+    """A Java stream into a file that replaces any at the path, for the caller to close."""
+    files, located = _locate(spark, path)
+    return files.create(located, True)
+
+
 def read_file(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    files, located = _locate(spark, path)
-    stream = files.open(located)
-    try:
+    with closing(open_stream(spark, path)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, in place of any that is there."""
-    files, located = _locate(spark, path)
-    stream = files.create(located, True)
-    try:
+    with closing(create_stream(spark, path)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
@@ -163,3 +197,22 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     if not files.exists(target):
         raise OSError(f"could not create {path}")
     return False
+
+
+def create_files(rows: DataFrame, name: str, folder: str, spell: Callable[[str], str] = str, **options: str) -> None:
+    """Write the rows with each value of the column ``name``, all in one partition, as the folder's file of that name.
+
+    Tasks write the files, under Spark's commit protocol, to a hidden folder. From there each is renamed unless its
+    name is taken, so a file that can be seen is complete. ``spell`` makes a name fit for a file system.
+    """
+    spark, draft_path = rows.sparkSession, posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
+    # The prefix keeps Spark from giving some names a meaning of its own.
+    prefixed = rows.withColumn(name, F.concat(F.lit("file-"), name))
+    prefixed.write.save(draft_path, partitionBy=name, maxRecordsPerFile=0, **options)
+    files, draft = _locate(spark, draft_path)
+    for status in files.globStatus(draft.suffix(f"/{name}=*/part-*")):
+        own_name = unquote(status.getPath().getParent().getName()).removeprefix(f"{name}=file-")
+        _, target = _locate(spark, path := posixpath.join(folder, spell(own_name)))
+        if not files.exists(target) and not files.rename(status.getPath(), target) and not files.exists(target):
+            raise OSError(f"could not create {path}")
+    files.delete(draft, True)
