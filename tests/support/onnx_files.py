@@ -4,6 +4,8 @@ The protobuf messages are put together by their field numbers in the public ONNX
 so that the tests need no ``onnx`` package.
 """
 
+from pathlib import Path
+
 import numpy as np
 
 from topicmill.kernels.attention import HEADS, NORM_EPSILON, Tensors
@@ -42,10 +44,13 @@ def _port(name: str, element: int, *dimensions: str) -> bytes:
     return _message((1, name), (2, _message((1, _message((1, element), (2, shape))))))
 
 
-def encoder_as_onnx(weights: Tensors, length: int, type_embedding: np.ndarray | None = None) -> bytes:
+def encoder_as_onnx(
+    weights: Tensors, length: int, type_embedding: np.ndarray | None = None, folder: Path | None = None
+) -> bytes:
     """A model from ``input_ids`` and ``attention_mask`` to the last layer; ids are rows of the embedding.
 
-    With a ``type_embedding`` it also takes ``token_type_ids``.
+    With a ``type_embedding`` it also takes ``token_type_ids``. With a ``folder``, the matrices are written
+    to files below it, to which the model refers.
     """
     parts: list[tuple[int, bytes]] = []
 
@@ -53,7 +58,12 @@ def encoder_as_onnx(weights: Tensors, length: int, type_embedding: np.ndarray |
         array = np.asarray(values)
         element, array = (_FLOAT, array.astype("<f4")) if array.dtype.kind == "f" else (_INT64, array.astype("<i8"))
         name = f"value{len(parts)}"
-        parts.append((5, _message(*((1, size) for size in array.shape), (2, element), (8, name), (9, array.tobytes()))))
+        content = [(9, array.tobytes())]
+        if folder and array.ndim == 2:
+            (folder / "weights").mkdir(parents=True, exist_ok=True)
+            (folder / "weights" / name).write_bytes(array.tobytes())
+            content = [(13, _message((1, "location"), (2, f"weights/{name}"))), (14, 1)]
+        parts.append((5, _message(*((1, size) for size in array.shape), (2, element), (8, name), *content)))
         return name
 
     def node(operator: str, *inputs, **attributes) -> str:

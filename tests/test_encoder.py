@@ -1,8 +1,10 @@
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -12,6 +14,10 @@ from topicmill.functions.text import SPECIAL_TOKENS
 from topicmill.kernels import objective
 from topicmill.model import Model
 from topicmill.operators.encoder import Encoder, SuppliedEncoder
+from topicmill.operators.scoring import classify
+from topicmill.operators.tokenizer import Tokenizer
+from topicmill.plans.prediction import store_predictions
+from topicmill.queries.inputs import load_newest_head
 from topicmill.sources import pretrained
 from topicmill.sources.tables import read_table
 
@@ -82,21 +88,50 @@ def test_supplied_model_gets_framed_inputs_and_is_pooled_at_the_first_position(s
     assert supplied.width == 2
 
 
-@pytest.mark.parametrize(("width", "token_types", "broadcast_limit"), [(32, False, 1 << 30), (10, True, 0)])
-def test_model_file_of_any_width_is_loaded(spark, encoder, tmp_path, monkeypatch, width, token_types, broadcast_limit):
-    monkeypatch.setattr(pretrained, "MAX_BROADCAST_MODEL_BYTES", broadcast_limit)
+@pytest.mark.parametrize(("width", "token_types", "external"), [(32, False, False), (10, True, False), (6, True, True)])
+def test_model_of_any_width_is_loaded_from_one_file_or_several(spark, encoder, tmp_path, width, token_types, external):
     numbers, tokens = np.random.default_rng(0), [*SPECIAL_TOKENS, "今天", "好", "a"]
     shapes = {name: [width if size == 32 else size for size in like.shape] for name, like in encoder.weights.items()}
     weights = {name: numbers.normal(0, 0.3, shape) for name, shape in (shapes | {"embedding": (8, width)}).items()}
     types = numbers.normal(size=(2, width)) if token_types else None
     (tmp_path / "vocab.txt").write_text("\n".join(tokens), encoding="utf-8")
-    (tmp_path / "model.onnx").write_bytes(encoder_as_onnx(weights, 45, types))
+    (tmp_path / "model.onnx").write_bytes(encoder_as_onnx(weights, 45, types, tmp_path if external else None))
 
     tokenizer = pretrained.load_tokenizer(spark, str(tmp_path))
-    supplied = pretrained.load_onnx_encoder(spark, str(tmp_path / "model.onnx"), tokenizer)
+    supplied = pretrained.load_onnx_encoder(spark, str(tmp_path if external else tmp_path / "model.onnx"), tokenizer)
     weights["embedding"] += types[0] if token_types else 0
     texts = frame(spark, "text string", zip(["", "今天好", "a [SEP] b" * 30]))
     expected = Encoder(tokenizer, np.arange(8), weights, "the same as tables").embed(texts).collect()
     found = [row.features for row in supplied.embed(texts).collect()]
     np.testing.assert_allclose(found, [row.features for row in expected], atol=1e-4)
     assert supplied.width == width
+
+
+def test_supplied_model_is_known_by_its_content_and_its_dictionary(spark, encoder, tmp_path):
+    def fingerprint(folder: str, tokenizer: Tokenizer = encoder.tokenizer) -> str:
+        return pretrained.load_onnx_encoder(spark, str(tmp_path / folder), tokenizer).fingerprint
+
+    for name, sign in (("one", 1), ("same_sizes", -1)):
+        weights = encoder.weights | {"up.weight": sign * encoder.weights["up.weight"]}
+        graph = encoder_as_onnx(weights, 45, folder=tmp_path / name)
+        (tmp_path / name / "model.onnx").write_bytes(graph)
+    shutil.copytree(tmp_path / "one" / "weights", tmp_path / "copy" / "weights")
+    (tmp_path / "copy" / "renamed.onnx").write_bytes(graph)
+    without_words = Tokenizer(encoder.tokenizer.vocabulary, encoder.tokenizer.segment_words.limit(0))
+    assert fingerprint("one") == fingerprint("copy")
+    assert len({fingerprint("one"), fingerprint("same_sizes"), fingerprint("one", without_words)}) == 3
+    with pytest.raises(ValueError, match="exactly one .onnx file"):
+        fingerprint("")
+
+
+@pytest.mark.parametrize("text", ["text", "prob"])
+def test_scoring_replaces_earlier_results_and_keeps_all_other_columns(spark, awkward_dir, encoder, tmp_path, text):
+    others = ["features", "inputs", "token_ids", "predicted_id", "_working", "odd.name"]
+    theirs = dict.fromkeys([*others, "predicted", "prob", "probs"], F.lit("theirs"))
+    rows, model = spark.range(1).withColumns(theirs | {text: F.lit("街道")}), load_newest_head(spark, awkward_dir)
+    predicted, prob, probs = brute_force.classifier(awkward_dir)("街道")
+    outcome = {"predicted": predicted, "prob": pytest.approx(prob), "probs": pytest.approx(probs)}
+    stored = store_predictions(rows, text, encoder, model, str(tmp_path))
+    assert len(stored.columns) == 10
+    assert stored.first().asDict() == {"id": 0} | dict.fromkeys(others, "theirs") | outcome
+    assert_rows(classify(rows, encoder, model, text).select("features", "prob"), [("theirs", prob)])

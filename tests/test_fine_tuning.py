@@ -1,11 +1,13 @@
 """Fully fine-tuned models: loading, resuming and scoring without the pretrained weights."""
 
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows
+from topicmill.model import Model
 from topicmill.operators.encoder import Encoder
 from topicmill.operators.scoring import classify
 from topicmill.operators.tokenizer import Tokenizer
@@ -42,6 +44,25 @@ def test_saved_model_scores_and_trains_on_as_if_it_had_stayed_in_memory(spark, a
         Encoder.of_tuned(Tokenizer(shifted, own_encoder.tokenizer.segment_words), model)
 
 
+def test_model_refuses_another_or_a_missing_dictionary(spark, awkward_dir, encoder, tmp_path):
+    def folder_with(name: str, words) -> str:
+        for table in ("vocabulary.parquet", "encoder_weights.parquet"):
+            shutil.copytree(f"{awkward_dir}/{table}", tmp_path / name / table)
+        if words:
+            words.write.parquet(str(tmp_path / name / "segment_words.parquet"))
+        return str(tmp_path / name)
+
+    words, unsigned = encoder.tokenizer.segment_words, load_model(spark, awkward_dir)
+    same, missing = folder_with("same", words.repartition(2)), folder_with("missing", None)
+    other = folder_with("other", words.selectExpr("word", "freq + int(word = '街道') AS freq"))
+    tuned, head = (replace(model, encoder=encoder.fingerprint) for model in (unsigned, Model.zeros(["a"], 32)))
+    for model in (tuned, head):
+        assert load_encoder_for(spark, same, model).fingerprint == encoder.fingerprint
+    for folder, model in ((other, tuned), (other, head), (missing, tuned), (missing, unsigned)):
+        with pytest.raises(ValueError, match="dictionary"):
+            load_encoder_for(spark, folder, model)
+
+
 def with_field(layer: str, field: str, value: str) -> str:
     fields = ("layer", "weight", "bias", "weight_m", "weight_v", "bias_m", "bias_v")
     changed = ", ".join(f"{value if name == field else f'one.{name}'} AS {name}" for name in fields)

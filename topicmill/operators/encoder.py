@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -10,18 +10,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from topicmill.functions.framing import MAX_LENGTH
+from topicmill.functions.framing import MAX_LENGTH, Frame
 from topicmill.functions.vectors import first_vector, is_finite_vector
 from topicmill.kernels import attention
 from topicmill.kernels.arrays import from_matrix, list_sizes, list_values, offsets_of, to_matrix
 from topicmill.model import Model, as_tensor
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.tasks import batch_udf
-from topicmill.operators.tokenizer import Tokenizer
+from topicmill.operators.tasks import batch_udf, spread
+from topicmill.operators.tokenizer import Tokenizer, content_digest, dictionary_of
 from topicmill.session import concurrently
 
 MAX_TOKENS = 500_000
@@ -36,30 +36,41 @@ def pool_states(hidden_states: DataFrame, width: int) -> DataFrame:
     return sound.withColumn("features", first.cast("array<double>")).drop("states")
 
 
-def _fingerprint(origin: str, tokens: pa.Table, tokenizer: Tokenizer, max_length: int) -> str:
+def _fingerprint(origin: str, tokens: pa.Table, dictionary: str, tokenizer: Tokenizer, max_length: int) -> str:
     vocabulary = hashlib.sha256(repr([tokens["token"].to_pylist(), tokenizer.added_tokens]).encode()).hexdigest()
-    return f"{origin}, vocabulary {vocabulary[:16]}, max_length {max_length}, lowercase {tokenizer.lowercase}"
+    settings = f"max_length {max_length}, lowercase {tokenizer.lowercase}"
+    return f"{origin}, vocabulary {vocabulary[:16]}, dictionary {dictionary}, {settings}"
+
+
+def _tokens_and_fingerprint(origin: str, tokenizer: Tokenizer, max_length: int) -> tuple[pa.Table, str]:
+    tokens, dictionary = concurrently(
+        tokenizer.vocabulary.sparkSession,
+        lambda: collect_bounded(tokenizer.vocabulary, "the tokens", MAX_TOKENS, MAX_WEIGHT_BYTES).sort_by("token_id"),
+        lambda: content_digest(tokenizer.segment_words),
+    )
+    return tokens, _fingerprint(origin, tokens, dictionary, tokenizer, max_length)
+
+
+def fingerprint_of(origin: str, tokenizer: Tokenizer, max_length: int) -> str:
+    """A name for all that a text's features depend on, given one for the weights."""
+    return _tokens_and_fingerprint(origin, tokenizer, max_length)[1]
 
 
 @dataclass(frozen=True, eq=False)
-class Encoder:
-    """A one-layer transformer whose weights are kept in tables, which makes it possible to fine-tune.
+class Network:
+    """A one-layer transformer from token ids to features. Row ``i`` of its ``embedding`` belongs to ``token_ids[i]``.
 
-    Row ``i`` of the ``embedding`` tensor belongs to ``token_ids[i]``. The ``fingerprint`` names
-    the pretrained weights and the tokenizer's settings, so that a model is never used with others.
     Raises ``ValueError`` if the tensors' shapes do not fit together.
     """
 
-    tokenizer: Tokenizer
     token_ids: np.ndarray
     weights: attention.Tensors
-    fingerprint: str
-    max_length: int = MAX_LENGTH
+    frame: Frame
 
     def __post_init__(self):
         found = {name: tensor.shape for name, tensor in self.weights.items()}
-        width, inner = self.width, len(self.weights.get("up.weight", ()))
-        positions = max(self.max_length, len(self.weights.get("position.weight", ())))
+        width, inner = self.weights["embedding"].shape[1], len(self.weights.get("up.weight", ()))
+        positions = max(self.frame.max_length, len(self.weights.get("position.weight", ())))
         dense = dict.fromkeys(("query", "key", "value", "output"), (width, width))
         dense |= {"up": (inner, width), "down": (width, inner)}
         expected = {"embedding": (len(self.token_ids), width), "position.weight": (positions, width)}
@@ -72,6 +83,65 @@ class Encoder:
                 raise ValueError(f"the encoder's {name} has shape {found.get(name)}, not {expected.get(name)}")
         if width % attention.HEADS:
             raise ValueError(f"{attention.HEADS} attention heads cannot share a width of {width}")
+
+    def with_max_length(self, max_length: int) -> "Network":
+        """The network for inputs of another length, which its positions must cover."""
+        return replace(self, frame=replace(self.frame, max_length=max_length))
+
+    def as_arrays(self) -> dict[str, np.ndarray]:
+        """Everything that makes up the network, by name."""
+        return self.weights | {"token_ids": self.token_ids, "frame": np.array(astuple(self.frame))}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "Network":
+        """The network that ``as_arrays`` took apart."""
+        weights = dict(arrays)
+        return cls(weights.pop("token_ids"), weights, Frame(*weights.pop("frame").tolist()))
+
+    def embedding_rows(self, spark: SparkSession, token_ids: Column) -> Column:
+        """The embedding rows of the framed and truncated ids, without padding. An id without one fails the job."""
+        index = spark.sparkContext.broadcast(pd.Index(self.token_ids))
+        start_id, end_id, capacity = self.frame.start_id, self.frame.end_id, self.frame.capacity
+
+        def embedding_rows(ids: pa.Array) -> pa.Array:
+            kept = pc.list_slice(ids, 0, capacity)
+            offsets = offsets_of(list_sizes(kept))
+            framed = np.insert(list_values(kept), np.repeat(offsets, 2)[1:-1], np.tile([start_id, end_id], len(kept)))
+            rows = index.value.get_indexer(framed).astype(np.int32)
+            if rows.min() < 0:
+                raise ValueError(f"the encoder has no embedding for the token id {framed[rows.argmin()]}")
+            return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets)), rows)
+
+        return batch_udf(embedding_rows, pa.list_(pa.int32()))(token_ids)
+
+    def features(self, spark: SparkSession, embedding_rows: Column) -> Column:
+        """The last layer's vector at the first position, in double precision."""
+        weights = spark.sparkContext.broadcast(self.weights)
+
+        def encode(inputs: pa.Array) -> pa.Array:
+            return from_matrix(attention.encode(weights.value, list_values(inputs), list_sizes(inputs))[0])
+
+        return batch_udf(encode, pa.list_(pa.float64()))(embedding_rows)
+
+
+@dataclass(frozen=True, eq=False)
+class Encoder:
+    """A tokenizer and a ``Network`` whose weights are kept in tables, which makes it possible to fine-tune.
+
+    The ``fingerprint`` names the pretrained weights, the vocabulary, the segmenter's dictionary and the tokenizer's
+    settings, so that a model is never used with others. Raises ``ValueError`` if the shapes do not fit together.
+    """
+
+    tokenizer: Tokenizer
+    token_ids: np.ndarray
+    weights: attention.Tensors
+    fingerprint: str
+    max_length: int = MAX_LENGTH
+    network: Network = field(init=False)
+
+    def __post_init__(self):
+        network = Network(self.token_ids, self.weights, self.tokenizer.frame(self.max_length))
+        object.__setattr__(self, "network", network)
         if not np.isin([*self.tokenizer.added_tokens.values()], self.token_ids).all():
             raise ValueError("the encoder has no embedding for some of the tokenizer's added tokens")
 
@@ -86,9 +156,10 @@ class Encoder:
     ) -> "Encoder":
         """Load a ``vocabulary`` with an ``embedding`` per token, and ``layers`` with ``weight`` and ``bias``."""
         embedded = vocabulary.select("token_id", "token", "embedding")
-        tokenizer, tokens, stored = concurrently(
+        tokenizer, dictionary, tokens, stored = concurrently(
             vocabulary.sparkSession,
             lambda: Tokenizer(vocabulary, segment_words, **tokenizer_settings),
+            lambda: content_digest(dictionary_of(segment_words)),
             lambda: collect_bounded(embedded, "the embeddings", MAX_TOKENS, MAX_WEIGHT_BYTES).sort_by("token_id"),
             lambda: collect_bounded(layers, "the encoder's layers", MAX_LAYERS, MAX_WEIGHT_BYTES).sort_by("layer"),
         )
@@ -99,15 +170,14 @@ class Encoder:
                 name = f"{layer['layer']}.{part}"
                 weights[name] = as_tensor(layer[part], f"the encoder's {name}")
         digest = hashlib.sha256(b"".join(tensor.tobytes() for tensor in weights.values())).hexdigest()
-        fingerprint = _fingerprint(f"weights {digest[:16]}", tokens, tokenizer, max_length)
+        fingerprint = _fingerprint(f"weights {digest[:16]}", tokens, dictionary, tokenizer, max_length)
         return cls(tokenizer, tokens["token_id"].to_numpy(), weights, fingerprint, max_length)
 
     @classmethod
     def of_tuned(cls, tokenizer: Tokenizer, model: Model, max_length: int = MAX_LENGTH) -> "Encoder":
         """The encoder that a fine-tuned model holds; raises ``ValueError`` if it does not fit the tokenizer."""
-        tokens = collect_bounded(tokenizer.vocabulary, "the tokens", MAX_TOKENS, MAX_WEIGHT_BYTES).sort_by("token_id")
         origin = (model.encoder or "unknown weights").partition(",")[0]
-        fingerprint = _fingerprint(origin, tokens, tokenizer, max_length)
+        tokens, fingerprint = _tokens_and_fingerprint(origin, tokenizer, max_length)
         encoder = cls(tokenizer, tokens["token_id"].to_numpy(), model.encoder_weights, fingerprint, max_length)
         return encoder.for_model(model)
 
@@ -121,35 +191,23 @@ class Encoder:
         model.require_width(self.width).require_encoder(self.fingerprint)
         return replace(self, weights=model.encoder_weights) if model.encoder_weights else self
 
-    def inputs(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``inputs``: the embedding rows of the framed and truncated text, without padding."""
-        frame = self.tokenizer.frame(self.max_length)
-        index = rows.sparkSession.sparkContext.broadcast(pd.Index(self.token_ids))
-        start_id, end_id, capacity = frame.start_id, frame.end_id, frame.capacity
-
-        def embedding_rows(token_ids: pa.Array) -> pa.Array:
-            kept = pc.list_slice(token_ids, 0, capacity)
-            offsets = offsets_of(list_sizes(kept))
-            framed = np.insert(list_values(kept), np.repeat(offsets, 2)[1:-1], np.tile([start_id, end_id], len(kept)))
-            offsets += 2 * np.arange(len(offsets))
-            return pa.ListArray.from_arrays(offsets, index.value.get_indexer(framed).astype(np.int32))
-
-        to_rows = batch_udf(embedding_rows, pa.list_(pa.int32()))
-        return self.tokenizer.token_ids(rows, text).withColumn("inputs", to_rows("token_ids")).drop("token_ids")
+    def features(self, text: Column) -> Column:
+        """A text's features, in double precision; null for a null text."""
+        spark = self.tokenizer.vocabulary.sparkSession
+        return self.network.features(spark, self.network.embedding_rows(spark, self.tokenizer.ids(text)))
 
     def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``features``, in double precision; null for a null text."""
-        return self.encode(self.inputs(rows, text))
+        """Add the text's ``features``."""
+        return spread(rows).withColumn("features", self.features(F.col(text)))
+
+    def inputs(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``inputs``: the embedding rows of the framed and truncated text, without padding."""
+        inputs = self.network.embedding_rows(rows.sparkSession, self.tokenizer.ids(F.col(text)))
+        return spread(rows).withColumn("inputs", inputs)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the rows' ``inputs`` by their ``features``."""
-        weights = rows.sparkSession.sparkContext.broadcast(self.weights)
-
-        def encode(inputs: pa.Array) -> pa.Array:
-            return from_matrix(attention.encode(weights.value, list_values(inputs), list_sizes(inputs))[0])
-
-        to_features = batch_udf(encode, pa.list_(pa.float64()))
-        return rows.withColumn("features", to_features("inputs")).drop("inputs")
+        return rows.withColumn("features", self.network.features(rows.sparkSession, F.col("inputs"))).drop("inputs")
 
 
 @dataclass(frozen=True, eq=False)
@@ -179,7 +237,11 @@ class SuppliedEncoder:
         return self
 
     def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``features`` to rows that have a text. Only the first position's vector leaves the worker."""
+        """Add ``features`` to rows that have a text."""
+        return spread(rows).withColumn("features", self.features(F.col(text)))
+
+    def features(self, text: Column) -> Column:
+        """The features of a text that is not null. Only the first position's vector leaves the worker."""
         load_model = self.load_model
 
         def load_pooled():
@@ -192,8 +254,8 @@ class SuppliedEncoder:
             batch_size=self.batch_size,
             input_tensor_shapes=[[self.max_length]] * 2,
         )
-        inputs = self.tokenizer.encoder_inputs(rows, text, self.max_length)
-        return inputs.withColumn("features", encode("input_ids", "attention_mask")).drop("input_ids", "attention_mask")
+        frame, ids = self.tokenizer.frame(self.max_length), self.tokenizer.ids(text)
+        return encode(frame.input_ids(ids), frame.attention_mask(ids))
 
 
 AnyEncoder = Encoder | SuppliedEncoder

@@ -1,6 +1,6 @@
 """Applying a model: logits, predictions and probabilities. No operator here shuffles, so all run on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,9 @@ from topicmill.functions import vectors
 from topicmill.kernels import objective
 from topicmill.kernels.arrays import from_matrix, to_matrix
 from topicmill.model import Model
+from topicmill.operators.columns import with_results
 from topicmill.operators.encoder import AnyEncoder
-from topicmill.operators.tasks import batch_udf
+from topicmill.operators.tasks import batch_udf, spread
 
 _NUMBERS = pa.list_(pa.float64())
 _BEST_LABEL = {"predicted_id": pa.int32(), "prob": pa.float64()}
@@ -46,8 +47,8 @@ def head_logits(model: Model, features: str = "features") -> Column:
     return batch_udf(logits, _NUMBERS, once=True)(features)
 
 
-def predict(examples: DataFrame, model: Model, all_probs: bool = False) -> DataFrame:
-    """Replace ``features`` by ``predicted_id``, ``predicted``, its ``prob`` and, on request, all ``probs``.
+def best_label(model: Model, features: Column, all_probs: bool = False) -> Column:
+    """A struct of the most probable label's ``predicted_id``, its ``prob`` and, on request, all ``probs``.
 
     The softmax is taken in the worker that has the logits, which is cheaper than Spark's
     interpreted array functions, and most callers then get back two numbers per row.
@@ -55,22 +56,35 @@ def predict(examples: DataFrame, model: Model, all_probs: bool = False) -> DataF
     head, width = model.head, model.width
     result_type = pa.struct(_BEST_LABEL | {"probs": _NUMBERS} if all_probs else _BEST_LABEL)
 
-    def best_label(inputs: pa.Array) -> pa.Array:
+    def apply_head(inputs: pa.Array) -> pa.Array:
         logits = objective.logits(head, to_matrix(inputs, width, "features"))
         probs = objective.softmax(logits)
         fields = [logits.argmax(axis=1).astype("int32"), probs.max(axis=1), from_matrix(probs)]
         return pa.StructArray.from_arrays(fields[: result_type.num_fields], type=result_type)
 
-    best = batch_udf(best_label, result_type, once=True)("features")
-    scored = examples.withColumn("_best", best).selectExpr("* EXCEPT (features, _best)", "_best.*")
-    return scored.withColumn("predicted", label_name(model.labels, F.col("predicted_id")))
+    return batch_udf(apply_head, result_type, once=True)(features)
+
+
+def _outcome(model: Model, all_probs: bool) -> Callable[[Column], dict[str, Column]]:
+    def columns(best: Column) -> dict[str, Column]:
+        fields = {name: best[name] for name in ([*_BEST_LABEL, "probs"] if all_probs else _BEST_LABEL)}
+        return fields | {"predicted": label_name(model.labels, best["predicted_id"])}
+
+    return columns
+
+
+def predict(examples: DataFrame, model: Model, all_probs: bool = False) -> DataFrame:
+    """Replace ``features`` by ``predicted_id``, ``predicted``, its ``prob`` and, on request, all ``probs``."""
+    best = best_label(model, F.col("features"), all_probs)
+    return with_results(examples, best, _outcome(model, all_probs), in_place_of="features")
 
 
 def classify(
     rows: DataFrame, encoder: AnyEncoder, model: Model, text: str = "text", all_probs: bool = False
 ) -> DataFrame:
-    """The rows that have a text, with the columns of ``predict``."""
-    return predict(encoder.for_model(model).embed(rows.where(F.isnotnull(text)), text), model, all_probs)
+    """The rows that have a text, with the columns of ``predict`` in place of any earlier ones; all others stay."""
+    best = best_label(model, encoder.for_model(model).features(F.col(text)), all_probs)
+    return with_results(spread(rows.where(F.isnotnull(text))), best, _outcome(model, all_probs))
 
 
 def class_probabilities(examples: DataFrame, model: Model, *keep: str) -> DataFrame:

@@ -1,154 +1,140 @@
-"""A classifier that needs no encoder: MLlib's multinomial logistic regression on which tokens a text holds."""
+"""A classifier that needs no encoder: MLlib's multinomial logistic regression on which tokens a text holds.
+
+Tokens are hashed to features, so every token counts, however many different ones there are.
+"""
 
 import json
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill import storage
-from topicmill.functions.framing import MAX_LENGTH
-from topicmill.functions.text import CLS
 from topicmill.functions.vectors import argmax
+from topicmill.ml.features import LeadingTokens
 from topicmill.model import MAX_LABELS
+from topicmill.operators.columns import unused_name, with_results
 from topicmill.operators.scoring import known_examples, label_name
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.tokenizer import Tokenizer
 from topicmill.session import concurrently
 
+# The optimizer holds some twenty copies of all coefficients in one JVM.
+MAX_DEFAULT_COEFFICIENTS = 1 << 22
+
 _SETTINGS = "settings.json"
 
 
 @dataclass(frozen=True)
 class FitSettings:
-    """The L2 penalty, and when to stop: once the loss improves by less than the tolerance, or at the limit."""
+    """The L2 penalty, and when to stop: once the loss improves by less than the tolerance, or at the limit.
+
+    ``features`` is the number of hash buckets. By default it is the first power of two above the size of the
+    vocabulary, or a smaller one if all labels together would get over ``MAX_DEFAULT_COEFFICIENTS``.
+    """
 
     penalty: float = 0.1
     tolerance: float = 1e-4
     max_iterations: int = 1_000
+    features: int | None = None
 
-
-class LeadingTokens(Transformer):
-    """An MLlib stage that adds ``tokens``: those of a text that an encoder with this length limit would see.
-
-    They follow the start token, so that there is a feature even if all texts are blank.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, max_length: int = MAX_LENGTH, text: str = "text"):
-        super().__init__()
-        self._tokenizer, self._frame, self._text = tokenizer, tokenizer.frame(max_length), text
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        tokenized = self._tokenizer.tokenize(dataset, self._text)
-        leading = F.array_prepend(self._frame.truncate(F.col("tokens")), CLS)
-        return tokenized.withColumn("tokens", leading).drop("token_ids")
+    def buckets(self, n_tokens: int, n_labels: int) -> int:
+        """The number of features for a vocabulary and so many labels."""
+        affordable_bits = (MAX_DEFAULT_COEFFICIENTS // n_labels).bit_length() - 1
+        return self.features or 1 << min(n_tokens.bit_length(), affordable_bits)
 
 
 @dataclass(frozen=True, eq=False)
 class TokenClassifier:
-    """A fitted model together with everything that scoring raw text takes."""
+    """A fitted ``pipeline`` of ``LeadingTokens``, hashing and regression, with the labels that its classes stand for."""
 
-    tokenizer: Tokenizer
-    max_length: int
+    pipeline: PipelineModel
     labels: Sequence[str]
     class_weights: Sequence[float]
-    vectorizer: CountVectorizerModel
-    regression: LogisticRegressionModel
+
+    @property
+    def regression(self) -> LogisticRegressionModel:
+        """The pipeline's last stage."""
+        return self.pipeline.stages[-1]
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         dictionary: DataFrame,
-        tokenizer: Tokenizer,
+        leading_tokens: LeadingTokens,
         folder: str,
-        max_length: int = MAX_LENGTH,
         class_weighted: bool = False,
         settings: FitSettings = FitSettings(),
     ) -> "TokenClassifier":
-        """Fit to examples with a ``label`` and their ``LeadingTokens``, over the labels of a label dictionary.
+        """Fit to examples with a ``label`` and the output of ``leading_tokens``, over the labels of a label dictionary.
 
         The model is saved in ``folder`` and returned as loaded from there. The training summary of a freshly
         fitted two-label model holds the session, which cannot be sent to tasks once it has had an ``Observation``.
         """
-        entries = collect_bounded(dictionary, "a model's labels", MAX_LABELS).sort_by("label_id").to_pydict()
-        labels = entries["label"]
+        entries, n_tokens = concurrently(
+            examples.sparkSession,
+            lambda: collect_bounded(dictionary, "a model's labels", MAX_LABELS).sort_by("label_id").to_pydict(),
+            leading_tokens.tokenizer.vocabulary.count,
+        )
+        labels, tokens = entries["label"], leading_tokens.getOutputCol()
         if not labels:
             raise ValueError("there are no examples to fit a classifier to")
         class_weights = entries["weight"] if class_weighted else [1.0] * len(labels)
-        known = known_examples(examples.select("label", "tokens"), labels)
+        known = known_examples(examples.select("label", tokens), labels)
         weighted = known.withColumn("weight", F.get(F.lit(class_weights), "label_id"))
-        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True).fit(known)
+        buckets = settings.buckets(n_tokens, len(labels))
+        hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=buckets, binary=True)
+        # Each output column besides the probabilities would make MLlib score a row once more.
         regression = LogisticRegression(
             family="multinomial",
             labelCol="label_id",
             weightCol="weight",
+            predictionCol="",
+            rawPredictionCol="",
             regParam=settings.penalty,
             tol=settings.tolerance,
             maxIter=settings.max_iterations,
-        ).fit(vectorizer.transform(weighted))
-        cls(tokenizer, max_length, labels, class_weights, vectorizer, regression).save(folder)
+        ).fit(hashing.transform(weighted))
+        cls(PipelineModel([leading_tokens, hashing, regression]), labels, class_weights).save(folder)
         return cls.load(examples.sparkSession, folder)
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Replace the ``LeadingTokens`` by ``predicted`` and its ``prob``."""
-        # Each further output column would make MLlib score the row once more.
-        only_probability = {self.regression.rawPredictionCol: "", self.regression.predictionCol: ""}
-        scored = self.regression.transform(self.vectorizer.transform(examples), only_probability)
-        return scored.withColumn("probs", vector_to_array(F.col("probability"))).select(
-            *examples.drop("tokens").columns,
-            label_name(self.labels, argmax(F.col("probs"))).alias("predicted"),
-            F.array_max("probs").alias("prob"),
-        )
+    def predict(self, examples: DataFrame, tokens: str = "tokens") -> DataFrame:
+        """Replace the ``LeadingTokens`` by ``predicted`` and its ``prob``, in place of any earlier ones."""
+        _, hashing, regression = self.pipeline.stages
+        features, probability = unused_name(examples, "_features"), unused_name(examples, "_probability")
+        hashed = hashing.transform(examples, {hashing.inputCol: tokens, hashing.outputCol: features})
+        scored = regression.transform(hashed, {regression.featuresCol: features, regression.probabilityCol: probability})
+
+        def outcome(probs: Column) -> dict[str, Column]:
+            return {"predicted": label_name(self.labels, argmax(probs)), "prob": F.array_max(probs)}
+
+        return with_results(scored.drop(tokens, features), vector_to_array(F.col(probability)), outcome, probability)
 
     def classify(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """The rows that have a text, with ``predicted`` and its ``prob``."""
-        return self.predict(LeadingTokens(self.tokenizer, self.max_length, text).transform(rows.dropna(subset=[text])))
+        """The rows that have a text, with the columns of ``predict`` in its place."""
+        leading, tokens = self.pipeline.stages[0], unused_name(rows, "_tokens")
+        tokenized = leading.transform(rows.dropna(subset=[text]), {leading.inputCol: text, leading.outputCol: tokens})
+        return self.predict(tokenized.drop(text), tokens)
 
     def save(self, folder: str) -> None:
-        """Store the model with its labels, class weights and tokenizer in a folder that holds no model yet."""
-        spark, settings_path = self.tokenizer.vocabulary.sparkSession, posixpath.join(folder, _SETTINGS)
+        """Store the ``pipeline``, with its tokenizer, and the labels and class weights in a folder without a model."""
+        spark, settings_path = SparkSession.active(), posixpath.join(folder, _SETTINGS)
         if storage.exists(spark, settings_path):
             raise FileExistsError(f"{folder} holds a model already")
-
-        def save_stage(stage: CountVectorizerModel | LogisticRegressionModel, name: str) -> None:
-            with storage.claiming(spark, path := posixpath.join(folder, name)):
-                stage.write().overwrite().save(path)
-
-        concurrently(
-            spark,
-            lambda: save_stage(self.vectorizer, "vectorizer"),
-            lambda: save_stage(self.regression, "regression"),
-            lambda: storage.write_table(self.tokenizer.vocabulary, posixpath.join(folder, "vocabulary")),
-            lambda: storage.write_table(self.tokenizer.segment_words, posixpath.join(folder, "segment_words")),
-        )
+        with storage.claiming(spark, path := posixpath.join(folder, "pipeline")):
+            self.pipeline.write().overwrite().save(path)
         # The settings come last: without them a half-written folder cannot be loaded.
-        settings = {
-            "labels": self.labels,
-            "class_weights": self.class_weights,
-            "lowercase": self.tokenizer.lowercase,
-            "added_tokens": self.tokenizer.added_tokens,
-            "max_length": self.max_length,
-        }
+        settings = {"labels": self.labels, "class_weights": self.class_weights}
         storage.create_file(spark, settings_path, json.dumps(settings, ensure_ascii=False).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TokenClassifier":
         """The model that ``save`` stored."""
         settings = json.loads(storage.read_file(spark, posixpath.join(folder, _SETTINGS)))
-        lowercase, added_tokens = settings.pop("lowercase"), settings.pop("added_tokens", None)
-        vocabulary = spark.read.schema("token string, token_id bigint").parquet(posixpath.join(folder, "vocabulary"))
-        segment_words = spark.read.schema("word string, freq bigint").parquet(posixpath.join(folder, "segment_words"))
-        tokenizer, vectorizer, regression = concurrently(
-            spark,
-            lambda: Tokenizer(vocabulary, segment_words, lowercase, added_tokens),
-            lambda: CountVectorizerModel.load(posixpath.join(folder, "vectorizer")),
-            lambda: LogisticRegressionModel.load(posixpath.join(folder, "regression")),
-        )
-        return cls(tokenizer, vectorizer=vectorizer, regression=regression, **settings)
+        return cls(PipelineModel.load(posixpath.join(folder, "pipeline")), **settings)

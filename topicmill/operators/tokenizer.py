@@ -21,6 +21,7 @@ from topicmill.functions.framing import MAX_LENGTH, Frame
 from topicmill.functions.text import CLS, PAD, SEP, SPECIAL_TOKENS, UNK, lower_except_tokens, split_at_tokens
 from topicmill.kernels.arrays import list_sizes, offsets_of
 from topicmill.kernels.lexicon import NO_ID, Lexicon, Texts
+from topicmill.operators.columns import with_results
 from topicmill.operators.summaries import collect_if_small
 from topicmill.operators.tasks import batch_udf, spread
 from topicmill.storage import materialize
@@ -67,6 +68,17 @@ def _checked_tokens(added_tokens: Mapping[str, int]) -> dict[str, int]:
     return dict(added_tokens)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for a table's rows, whatever their order and however they are stored."""
+    row_hash = F.conv(F.substring(F.sha2(F.to_json(F.struct("*")), 256), 1, 16), 16, 10).cast("decimal(20)")
+    return f"{int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64:016x}"
+
+
+def dictionary_of(segment_words: DataFrame) -> DataFrame:
+    """The columns of a segmenter's dictionary that matter, in their proper types."""
+    return segment_words.selectExpr("word", "bigint(freq) AS freq")
+
+
 class Tokenizer:
     """Cuts texts into the most probable sequence of dictionary words and looks up their token ids.
 
@@ -87,7 +99,7 @@ class Tokenizer:
         max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ):
         self.vocabulary = vocabulary.selectExpr("token", "bigint(token_id) AS token_id")
-        self.segment_words = segment_words.selectExpr("word", "bigint(freq) AS freq")
+        self.segment_words = dictionary_of(segment_words)
         self.lowercase = lowercase
         self.added_tokens = _checked_tokens(added_tokens or {})
         entries = (
@@ -110,6 +122,12 @@ class Tokenizer:
         extended.added_tokens = _checked_tokens(self.added_tokens | numbered)
         return extended
 
+    def with_lowercase(self, lowercase: bool) -> "Tokenizer":
+        """The same tokenizer with lower-casing switched on or off."""
+        changed = copy(self)
+        changed.lowercase = lowercase
+        return changed
+
     def frame(self, max_length: int = MAX_LENGTH) -> Frame:
         """The layout of encoder inputs of the given length in this vocabulary's ids."""
         return Frame(self.special_ids[CLS], self.special_ids[SEP], self.special_ids[PAD], max_length)
@@ -117,46 +135,55 @@ class Tokenizer:
     def segment(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words`` and ``word_ids`` for the text as it stands, so the words join back into it."""
         whole = F.when(F.isnotnull(text), F.array(text))
-        return self._with_parts(rows, whole, "word", protected={}, spell_out=False)
+        return _with_parts(rows, self._parts(whole, protected={}, spell_out=False), "word")
 
     def words(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words`` and ``word_ids`` as ``tokenize`` sees them before it falls back to characters."""
-        return self._with_parts(rows, self._pieces(text), "word", self._protected, spell_out=False)
+        return _with_parts(rows, self._parts(self._pieces(F.col(text)), self._protected, spell_out=False), "word")
+
+    def tokens(self, text: Column) -> Column:
+        """A struct of a text's tokens, ``parts``, and their ``ids``; null for a character outside the vocabulary."""
+        return self._parts(self._pieces(text), self._protected, spell_out=True)
 
     def tokenize(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``tokens`` and ``token_ids``; the id of a character outside the vocabulary is null."""
-        return self._with_parts(rows, self._pieces(text), "token", self._protected, spell_out=True)
+        return _with_parts(rows, self.tokens(F.col(text)), "token")
 
     def fill_unknown(self, token_ids: Column) -> Column:
         """The ids from ``tokenize`` with that of the unknown token in place of nulls."""
         return F.transform(token_ids, lambda token_id: F.coalesce(token_id, F.lit(self.special_ids[UNK])))
 
-    def token_ids(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add only ``token_ids``, unknown characters included, without ever making the tokens' strings."""
+    def ids(self, text: Column) -> Column:
+        """A text's token ids, unknown characters included, without ever making the tokens' strings."""
         lexicon, protected, unknown_id = self._lexicon, self._protected, self.special_ids[UNK]
 
         def token_ids(pieces: pa.Array) -> pa.Array:
             _, _, ids, offsets = _cut(pieces, lexicon(), protected, spell_out=True)
             return pa.ListArray.from_arrays(offsets, np.where(ids == NO_ID, unknown_id, ids))
 
-        return spread(rows).withColumn("token_ids", batch_udf(token_ids, _IDS)(self._pieces(text)))
+        return batch_udf(token_ids, _IDS)(self._pieces(text))
+
+    def token_ids(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add the text's ``ids`` as ``token_ids``."""
+        return spread(rows).withColumn("token_ids", self.ids(F.col(text)))
 
     def encoder_inputs(self, rows: DataFrame, text: str = "text", max_length: int = MAX_LENGTH) -> DataFrame:
         """Add ``input_ids`` and ``attention_mask``, both framed, truncated and padded to ``max_length``."""
-        frame, ids = self.frame(max_length), F.col("token_ids")
-        framed = {"input_ids": frame.input_ids(ids), "attention_mask": frame.attention_mask(ids)}
-        return self.token_ids(rows, text).withColumns(framed).drop("token_ids")
+        frame = self.frame(max_length)
+
+        def framed(ids: Column) -> dict[str, Column]:
+            return {"input_ids": frame.input_ids(ids), "attention_mask": frame.attention_mask(ids)}
+
+        return with_results(spread(rows), self.ids(F.col(text)), framed)
 
     @property
     def _protected(self) -> dict[str, int]:
         return self.special_ids | self.added_tokens
 
-    def _pieces(self, text: str) -> Column:
-        return split_at_tokens(lower_except_tokens(F.col(text)) if self.lowercase else F.col(text), [*self._protected])
+    def _pieces(self, text: Column) -> Column:
+        return split_at_tokens(lower_except_tokens(text) if self.lowercase else text, [*self._protected])
 
-    def _with_parts(
-        self, rows: DataFrame, pieces: Column, unit: str, protected: dict[str, int], spell_out: bool
-    ) -> DataFrame:
+    def _parts(self, pieces: Column, protected: dict[str, int], spell_out: bool) -> Column:
         lexicon = self._lexicon
 
         def cut_text(batch: pa.Array) -> pa.Array:
@@ -165,8 +192,11 @@ class Tokenizer:
             known_ids = pa.ListArray.from_arrays(offsets, pa.array(ids, mask=ids == NO_ID))
             return pa.StructArray.from_arrays([parts, known_ids], type=_PARTS_AND_IDS)
 
-        cut = spread(rows).withColumn("_cut", batch_udf(cut_text, _PARTS_AND_IDS, once=True)(pieces))
-        return cut.selectExpr("* EXCEPT (_cut)", f"_cut.parts AS {unit}s", f"_cut.ids AS {unit}_ids")
+        return batch_udf(cut_text, _PARTS_AND_IDS, once=True)(pieces)
+
+
+def _with_parts(rows: DataFrame, parts: Column, unit: str) -> DataFrame:
+    return with_results(spread(rows), parts, lambda cut: {f"{unit}s": cut["parts"], f"{unit}_ids": cut["ids"]})
 
 
 def _cut(pieces: pa.ListArray, lexicon: Lexicon, protected: dict[str, int], spell_out: bool):

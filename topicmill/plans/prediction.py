@@ -2,32 +2,51 @@
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topicmill.ml.classification import classifier_pipeline
 from topicmill.model import Model
-from topicmill.operators.encoder import AnyEncoder
-from topicmill.operators.scoring import classify
+from topicmill.operators.columns import with_results
+from topicmill.operators.encoder import AnyEncoder, Encoder
+from topicmill.operators.scoring import best_label, classify, label_name
+from topicmill.operators.tasks import spread
 from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.sources.keyed_table import KeyedTable
-from topicmill.storage import write_table
+from topicmill.storage import materialize, write_table
 
 
 def store_features(rows: DataFrame, text: str, encoder: AnyEncoder, output: str) -> DataFrame:
     """Write and return the table ``features``: the rows that have a text, with its features in its place."""
-    embedded = encoder.embed(rows.dropna(subset=[text]), text).drop(text)
+    texts, features = spread(rows.dropna(subset=[text])), encoder.features(F.col(text))
+    embedded = with_results(texts, features, lambda vector: {"features": vector}, in_place_of=text)
     return write_table(embedded, posixpath.join(output, "features"))
 
 
 def store_predictions(rows: DataFrame, text: str, encoder: AnyEncoder, model: Model, output: str) -> DataFrame:
-    """Write and return the table ``predictions``: the rows that have a text, with its prediction in its place."""
-    scored = classify(rows, encoder, model, text, all_probs=True)
-    predictions = scored.select(*rows.drop(text).columns, "predicted", "prob", "probs")
+    """Write and return the table ``predictions``: the rows that have a text, with its prediction in its place.
+
+    That is ``predicted``, ``prob`` and ``probs``, which replace any earlier results. All other columns stay.
+    """
+
+    def outcome(best: Column) -> dict[str, Column]:
+        return {"predicted": label_name(model.labels, best.predicted_id), "prob": best.prob, "probs": best.probs}
+
+    best = best_label(model, encoder.for_model(model).features(F.col(text)), all_probs=True)
+    predictions = with_results(spread(rows.dropna(subset=[text])), best, outcome, in_place_of=text)
     return write_table(predictions, posixpath.join(output, "predictions"))
 
 
 def store_token_predictions(rows: DataFrame, text: str, classifier: TokenClassifier, output: str) -> DataFrame:
     """``store_predictions`` with a classifier that needs no encoder; it gives only the best label's probability."""
-    return write_table(classifier.classify(rows, text).drop(text), posixpath.join(output, "predictions"))
+    return write_table(classifier.classify(rows, text), posixpath.join(output, "predictions"))
+
+
+def export_pipeline(encoder: Encoder, model: Model, path: str, text: str = "text") -> PipelineModel:
+    """Save a model with its encoder and tokenizer as an MLlib pipeline at a new path, and return that as loaded."""
+    classifier_pipeline(encoder, model, text).save(path)
+    return PipelineModel.load(path)
 
 
 def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -45,7 +64,9 @@ def rescore(corpus: DataFrame, table: KeyedTable, encoder: AnyEncoder, model: Mo
     stored, stale = table.read(), corpus.select("row_no", "text")
     current = stored.where(f"checkpoint_id = {checkpoint_id:d}")
     if not current.isEmpty():
-        stale = stale.join(current, "row_no", "left_anti")
+        stale = materialize(stale.dropna().join(current, "row_no", "left_anti"))
+        if stale.isEmpty():
+            return
     scored = classify(stale, encoder, model).select("row_no", "predicted", "prob")
     table.upsert(
         scored.join(stored.selectExpr("row_no", "predicted AS previous"), "row_no", "left").selectExpr(

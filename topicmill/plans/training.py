@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.framing import MAX_LENGTH
+from topicmill.ml.features import LeadingTokens
 from topicmill.model import MAX_LABELS, Model
 from topicmill.operators import descent, labels, reviews, scoring
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.token_classifier import FitSettings, LeadingTokens, TokenClassifier
+from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
 from topicmill.plans.curation import quarantine_malformed
@@ -34,7 +35,7 @@ class TrainedClassifier(NamedTuple):
     predictions: DataFrame
 
 
-def _training_set(
+def training_set_for(
     examples: DataFrame,
     order: Order | None,
     known_labels: Sequence[str] | None,
@@ -42,6 +43,7 @@ def _training_set(
     width: int,
     rows_per_task: int = HEAD_ROWS_PER_TASK,
 ) -> TrainingSet:
+    """The examples, whose ``features`` or ``inputs`` hold up to ``width`` numbers, laid out as the settings ask."""
     return TrainingSet(
         examples.withColumnRenamed("features", "inputs"),
         order,
@@ -56,14 +58,14 @@ def _training_set(
 
 def train_head(examples: DataFrame, order: Order, width: int, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a linear head from zero on examples with ``split``, ``label`` and ``width`` ``features``."""
-    with _training_set(materialize(examples), order, None, settings, width) as data:
+    with training_set_for(materialize(examples), order, None, settings, width) as data:
         return run_training(data, Model.zeros(data.labels, width), settings, folder)
 
 
 def resume_head(examples: DataFrame, order: Order, start: Model, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a saved head further, with its labels, optimizer state and step."""
     start.require_step()
-    with _training_set(materialize(examples), order, start.labels, settings, start.width) as data:
+    with training_set_for(materialize(examples), order, start.labels, settings, start.width) as data:
         return run_training(data, start, settings, folder)
 
 
@@ -71,7 +73,7 @@ def compare_rules(
     examples: DataFrame, order: Order, width: int, rules: Sequence[descent.UpdateRule], settings: TrainSettings
 ) -> list[tuple[float | None, float | None]]:
     """The final train loss and test accuracy of a head trained from zero by each rule."""
-    with _training_set(materialize(examples), order, None, settings, width) as data:
+    with training_set_for(materialize(examples), order, None, settings, width) as data:
         models = descent.sweep(data, Model.zeros(data.labels, width), rules, settings.epochs)
         return list(zip(descent.train_losses(data, models), descent.held_out_accuracies(data, models)))
 
@@ -108,7 +110,7 @@ def train_classifier(
     examples = encoder.inputs(texts) if fine_tune else encoder.embed(texts)
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
     width = encoder.max_length if fine_tune else encoder.width
-    with _training_set(examples, None, known_labels, settings, width, rows_per_task) as data:
+    with training_set_for(examples, None, known_labels, settings, width, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
         run = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder)
     used = data.examples()
@@ -161,7 +163,7 @@ def train_on_reviews(
     settings = replace(settings, batches_per_epoch=1)
     data, _ = concurrently(
         rows.sparkSession,
-        lambda: _training_set(examples, by_id("review_id"), start.labels, settings, start.width),
+        lambda: training_set_for(examples, by_id("review_id"), start.labels, settings, start.width),
         lambda: write_table(judged.where("reason IS NOT NULL"), posixpath.join(folder, "set_aside")),
     )
     with data:
@@ -179,7 +181,7 @@ def fit_token_classifier(
     settings: FitSettings = FitSettings(),
 ) -> DataFrame:
     """Fit and save a classifier on tokens alone; return the used rows with ``weight``, ``split`` and its prediction."""
-    chosen, leading_tokens = choose_rows(corpus, splitting, folder), LeadingTokens(tokenizer, max_length)
+    chosen, leading_tokens = choose_rows(corpus, splitting, folder), LeadingTokens(tokenizer, maxLength=max_length)
     dictionary, examples = concurrently(
         corpus.sparkSession,
         lambda: labels.build_dictionary(labels.count_labels(chosen)),
@@ -190,5 +192,5 @@ def fit_token_classifier(
         no_rows = examples.selectExpr("* EXCEPT (tokens)", "string(NULL) AS predicted", "double(NULL) AS prob")
         return labels.encode_labels(no_rows, dictionary)
     train = examples.where("split = 'train'")
-    classifier = TokenClassifier.fit(train, dictionary, tokenizer, folder, max_length, class_weighted, settings)
+    classifier = TokenClassifier.fit(train, dictionary, leading_tokens, folder, class_weighted, settings)
     return labels.encode_labels(classifier.predict(examples), dictionary)

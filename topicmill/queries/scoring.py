@@ -33,6 +33,13 @@ def predict_with_finetuned_model(spark: SparkSession, data_dir: str) -> DataFram
     return prediction.store_predictions(texts, "text", encoder, model, work_folder(spark, "predictions"))
 
 
+def pipeline_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``batch_predict`` from an MLlib pipeline, which is saved with its tokenizer and loaded again."""
+    pipeline = prediction.export_pipeline(*load_classifier(spark, data_dir), work_folder(spark, "pipeline"))
+    texts = read_table(spark, data_dir, "headlines").where("text IS NOT NULL")
+    return pipeline.transform(texts).select("row_no", "predicted", "prob", "probs")
+
+
 def rescore_with_new_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction table filled by the oldest head and then brought up to the newest, showing what changed."""
     corpus, encoder = read_table(spark, data_dir, "headlines"), load_encoder(spark, data_dir)

@@ -2,19 +2,18 @@
 
 import json
 import posixpath
-from collections.abc import Callable
 
 import numpy as np
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.framing import MAX_LENGTH
 from topicmill.model import Model
-from topicmill.operators.encoder import Encoder, SuppliedEncoder
+from topicmill.operators.encoder import Encoder, SuppliedEncoder, fingerprint_of
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.sources.line_files import read_vocabulary
+from topicmill.sources.model_files import ship_files
 from topicmill.sources.tables import SCHEMAS, read_table
-from topicmill.storage import exists, list_names, read_file, replace_file, size_in_bytes, write_table
+from topicmill.storage import exists, list_names, read_file, replace_file, write_table
 
 # The files of a saved tokenizer, and its lower-case setting, as downloaded models name them.
 VOCABULARY_FILE = "vocab.txt"
@@ -22,8 +21,6 @@ ADDED_TOKENS_FILE = "added_tokens.json"
 SETTINGS_FILE = "tokenizer_config.json"
 LOWERCASE_SETTING = "do_lower_case"
 
-MAX_BROADCAST_MODEL_BYTES = 128 << 20
-
 
 def _saved_settings(spark: SparkSession, folder: str, lowercase: bool | None) -> dict:
     """A folder's added tokens and, unless ``lowercase`` is given, its lower-case setting, which is off by default."""
@@ -46,22 +43,28 @@ def save_tokenizer(tokenizer: Tokenizer, folder: str) -> None:
     write_table(tokenizer.vocabulary, posixpath.join(folder, "vocabulary.parquet"))
 
 
-def load_tokenizer(spark: SparkSession, folder: str, lowercase: bool | None = None) -> Tokenizer:
-    """The tokenizer of the tables ``vocabulary`` and ``segment_words``, with any settings saved beside them.
-
-    A downloaded model's folder will do as well: its ``vocab.txt`` stands in for the first
-    table, and without the second all words count as equally frequent.
-    """
+def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table ``vocabulary`` or, as in a downloaded model's folder, its ``vocab.txt``."""
     names = list_names(spark, folder)
     if "vocabulary.parquet" not in names and VOCABULARY_FILE in names:
-        vocabulary = read_vocabulary(spark, posixpath.join(folder, VOCABULARY_FILE))
-    else:
-        vocabulary = read_table(spark, folder, "vocabulary")
-    if "segment_words.parquet" in names:
+        return read_vocabulary(spark, posixpath.join(folder, VOCABULARY_FILE))
+    return read_table(spark, folder, "vocabulary")
+
+
+def load_tokenizer(
+    spark: SparkSession, folder: str, lowercase: bool | None = None, needs_dictionary: bool = False
+) -> Tokenizer:
+    """The tokenizer of a folder's vocabulary and its table ``segment_words``, with any settings saved beside them.
+
+    Without that table all words count as equally frequent; with ``needs_dictionary`` it raises ``ValueError``.
+    """
+    if "segment_words.parquet" in list_names(spark, folder):
         segment_words = read_table(spark, folder, "segment_words")
+    elif needs_dictionary:
+        raise ValueError(f"{folder} lacks the segmenter's dictionary, segment_words.parquet")
     else:
         segment_words = spark.createDataFrame([], SCHEMAS["segment_words"])
-    return Tokenizer(vocabulary, segment_words, **_saved_settings(spark, folder, lowercase))
+    return Tokenizer(load_vocabulary(spark, folder), segment_words, **_saved_settings(spark, folder, lowercase))
 
 
 def load_encoder(
@@ -75,38 +78,36 @@ def load_encoder(
 def load_encoder_for(
     spark: SparkSession, folder: str, model: Model, lowercase: bool | None = None, max_length: int = MAX_LENGTH
 ) -> Encoder:
-    """The encoder that a model expects. A fine-tuned model needs only the folder's tokenizer, not its weights."""
+    """The encoder that a model expects. A fine-tuned model needs only the folder's tokenizer, not its weights.
+
+    Raises ``ValueError`` if the model was trained with another vocabulary or dictionary. One that does not say
+    which it had is taken to need the folder's dictionary, and is refused without one.
+    """
     if model.encoder_weights:
-        return Encoder.of_tuned(load_tokenizer(spark, folder, lowercase), model, max_length)
+        tokenizer = load_tokenizer(spark, folder, lowercase, needs_dictionary=model.encoder is None)
+        return Encoder.of_tuned(tokenizer, model, max_length)
     return load_encoder(spark, folder, lowercase, max_length).for_model(model)
 
 
-def _ship_model(spark: SparkSession, path: str, size: int) -> Callable[[], bytes | str]:
-    """A function that gives a task the model: broadcast if it is small, otherwise as a file that executors fetch."""
-    if size <= MAX_BROADCAST_MODEL_BYTES:
-        (content,) = spark.read.load(path, format="binaryFile").select("content").toArrow()["content"].to_pylist()
-        shared = spark.sparkContext.broadcast(content)
-        return lambda: shared.value
-    spark.sparkContext.addFile(path)
-    return lambda: SparkFiles.get(posixpath.basename(path))
-
-
 def load_onnx_encoder(
     spark: SparkSession, path: str, tokenizer: Tokenizer, max_length: int = MAX_LENGTH
 ) -> SuppliedEncoder:
     """An ONNX model from ``input_ids``, ``attention_mask`` and, optionally, ``token_type_ids`` to its last layer.
 
-    Executors need the ``onnxruntime`` package.
+    ``path`` is its file, or a folder with one ``.onnx`` file and the files of its external weights. The model is
+    known by the content of all of them. Executors need the ``onnxruntime`` package.
     """
-    size, threads = size_in_bytes(spark, path), int(spark.conf.get("spark.task.cpus", "1"))
-    shipped_model = _ship_model(spark, path, size)
+    files, threads = ship_files(spark, path), int(spark.conf.get("spark.task.cpus", "1"))
+    graphs = files.names if len(files.names) == 1 else [name for name in files.names if name.endswith(".onnx")]
+    if len(graphs) != 1:
+        raise ValueError(f"{path} must hold exactly one .onnx file, not {len(graphs)}")
 
     def load_model():
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
-        session = onnxruntime.InferenceSession(shipped_model(), options)
+        session = onnxruntime.InferenceSession(files.local_path(graphs[0]), options)
         names, output = [node.name for node in session.get_inputs()], session.get_outputs()[0].name
 
         def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -115,5 +116,5 @@ def load_onnx_encoder(
 
         return run
 
-    settings = f"max_length {max_length}, lowercase {tokenizer.lowercase}"
-    return SuppliedEncoder(tokenizer, load_model, f"{posixpath.basename(path)} of {size} bytes, {settings}", max_length)
+    fingerprint = fingerprint_of(f"model {files.digest[:16]}", tokenizer, max_length)
+    return SuppliedEncoder(tokenizer, load_model, fingerprint, max_length)
