@@ -104,3 +104,12 @@ def test_approx_distinct_words(spark, data_dir):
         assert row["n_words"] == words.total()
         for column, exact in (("distinct_words", len(words)), ("distinct_missing", len(words.keys() - model.ids))):
             assert abs(row[column] - exact) <= max(2, 0.05 * exact)
+
+
+def test_tokenize_spaced_text(spark, data_dir):
+    def outcome(text: str | None) -> tuple:
+        return (None, None) if text is None else (brute_force.spaced_words(text), model.spaced_ids(text))
+
+    model, tables = brute_force.text_model(data_dir), {"documents": "doc_id", "headlines": "row_no"}
+    expected = [(name, row[tables[name]], *outcome(row["text"])) for name in tables for row in table(data_dir, name)]
+    assert sorted(tuple(row.values()) for row in rows_of(tokens.tokenize_spaced_text(spark, data_dir))) == expected

@@ -86,6 +86,18 @@ def lowercase(text: str) -> str:
     return "".join(piece if SPECIAL.fullmatch(piece) else "".join(map(str.lower, piece)) for piece in pieces)
 
 
+def spaced_words(text: str) -> list[str]:
+    words = []
+    for piece in map(str.rstrip, SPECIAL.split(text)):
+        in_run = False
+        for at, character in enumerate([piece] if SPECIAL.fullmatch(piece) else piece):
+            point = character == "." and 0 < at < len(piece) - 1 and {piece[at - 1], piece[at + 1]} <= set("0123456789")
+            latin = character.isalnum() if character.isascii() else "À" <= character <= "ɏ" and character not in "×÷"
+            words += [words.pop() + character] if in_run and (point or latin) else [character]
+            in_run = point or latin
+    return words
+
+
 def best_cut(text: str, frequencies: dict[str, int], total: int, longest: int) -> list[str]:
     score, size = [0.0] * (len(text) + 1), [0] * len(text)
     for at in reversed(range(len(text))):
@@ -139,6 +151,10 @@ class Text:
     def token_ids(self, text: str) -> list[int]:
         return [self.ids.get(token, self.ids["[UNK]"]) for token in self.tokens(text)]
 
+    def spaced_ids(self, text: str) -> list[int]:
+        tokens = [token for word in spaced_words(text) for token in ([word] if word in self.ids else word)]
+        return [self.ids.get(token, self.ids["[UNK]"]) for token in tokens]
+
     def framed(self, text: str, length: int = 45) -> tuple[list[int], list[int]]:
         ids = [self.ids["[CLS]"], *self.token_ids(text)[: length - 2], self.ids["[SEP]"]]
         padding = length - len(ids)

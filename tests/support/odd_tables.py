@@ -236,6 +236,10 @@ class _Maker:
         layers = pa.list_(pa.struct({"layer": TEXT, "weight": MATRIX, "bias": VECTOR} | moments))
         return _table(rows, checkpoint_id=LONG, file_name=TEXT, labels=pa.list_(TEXT), updates=LONG, layers=layers)
 
+    def documents(self) -> pa.Table:
+        spaced = ["Té 7.2.", "1..2 .5 v1.2.3 3.x 1,5", "a×b÷c ÀɏɐŁódź", "diy DIY diy2 it's", "٣.١ １.２", "diy " * 30_000]
+        return _table(list(enumerate([*ODD_TEXTS, *spaced, "7." * 30_000], -5)), doc_id=LONG, text=TEXT)
+
     def tuned_embeddings(self) -> pa.Table:
         pairs = product((-1, 2**40), self.vocabulary()["token_id"].to_pylist())
         rows = [(entry, *pair, self.normal(32), *self.moments([0] * 32)) for entry, pair in enumerate(pairs)]
@@ -246,6 +250,7 @@ def _tables() -> dict[str, pa.Table]:
     maker = _Maker()
     growing = ["headlines", "corpus_files", "review_rows", "review_workbooks", "incoming_lines", "hidden_states"]
     tables = {name: getattr(maker, name)() for name in [*growing, "train_runs", "train_steps", *MODEL_TABLES]}
+    tables["documents"] = maker.documents()
     return {name: rows.take(maker.numbers.permutation(rows.num_rows)) for name, rows in tables.items()}
 
 

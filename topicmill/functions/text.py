@@ -1,4 +1,4 @@
-"""String expressions: white space, special tokens, lower-casing and strict integers."""
+"""String expressions: white space, special tokens, words, lower-casing and strict integers."""
 
 import re
 from collections.abc import Sequence
@@ -19,6 +19,9 @@ WHITE_SPACE = (
 
 MIN_TEXT_LENGTH = 3
 
+# A run of Latin letters, ASCII digits and decimal points. The letters go up to U+024F, and × and ÷ are none.
+_LATIN_RUN = r"(?:[0-9A-Za-zÀ-ÖØ-öø-\u024f]++|(?<=[0-9])\.(?=[0-9]))++"
+
 
 def long_enough(text: Column, min_length: int = MIN_TEXT_LENGTH) -> Column:
     """Whether the text has ``min_length`` code points between its outer white space."""
@@ -65,3 +68,17 @@ def split_at_tokens(text: Column, tokens: Sequence[str] = SPECIAL_TOKENS) -> Col
     white_space = F.lit(WHITE_SPACE)
     pieces = F.when(_may_hold(text, tokens), _cut_around(text, tokens)).when(text.isNotNull(), F.array(text))
     return F.array_remove(F.transform(pieces, lambda piece: F.rtrim(piece, white_space)), "")
+
+
+def spaced_words(text: Column, tokens: Sequence[str] = SPECIAL_TOKENS) -> Column:
+    """The pieces of ``split_at_tokens`` cut into words, which join back into them.
+
+    A given token is a word, and so is each longest run of Latin letters, digits and points between two digits.
+    Every other code point, white space included, is a word alone.
+    """
+
+    def words_of(piece: Column) -> Column:
+        runs_and_characters = F.regexp_extract_all(piece, F.lit(f"(?s){_LATIN_RUN}|."), 0)
+        return F.when(piece.isin(*tokens), F.array(piece)).otherwise(runs_and_characters)
+
+    return F.flatten(F.transform(split_at_tokens(text, tokens), words_of))

@@ -11,6 +11,7 @@ from topicmill.functions.framing import MAX_LENGTH
 from topicmill.operators import labels, sampling
 from topicmill.operators.batching import BATCH_SIZE, assign_batches, gather_batches
 from topicmill.operators.ranking import Order, at_random, by_id
+from topicmill.operators.spaced_tokenizer import SpacedTokenizer
 from topicmill.operators.summaries import join_summary, settle
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans.curation import quarantine_malformed
@@ -166,6 +167,12 @@ def store_tokens(rows: DataFrame, text: str, tokenizer: Tokenizer, output: str)
     return write_table(tokenized.drop(text), posixpath.join(output, "tokens"))
 
 
+def store_spaced_tokens(rows: DataFrame, text: str, vocabulary: DataFrame, output: str) -> DataFrame:
+    """``store_tokens`` for spaced text, which needs no dictionary; it gives ``words`` and ``token_ids``."""
+    tokenized = SpacedTokenizer(vocabulary).tokenize(rows, text)
+    return write_table(tokenized.drop(*{text} - {"words", "token_ids"}), posixpath.join(output, "tokens"))
+
+
 def store_encoded_batches(
     corpus: DataFrame, tokenizer: Tokenizer, output: str, batch_size: int = BATCH_SIZE, max_length: int = MAX_LENGTH
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions import text
 from topicmill.operators import token_stats
+from topicmill.operators.spaced_tokenizer import SpacedTokenizer
 from topicmill.plans.preparation import store_encoded_batches
 from topicmill.queries.inputs import usable_headlines
 from topicmill.sources.pretrained import load_tokenizer
@@ -81,6 +82,14 @@ def tokenize_uncased(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizer.tokenize(_texts(spark, data_dir)).select("row_no", "tokens", ids.alias("token_ids"))
 
 
+def tokenize_spaced_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and token ids of every document and headline, with runs of Latin letters and digits as words."""
+    documents = read_table(spark, data_dir, "documents").selectExpr("'documents' AS origin", "doc_id AS id", "text")
+    headlines = _texts(spark, data_dir).selectExpr("'headlines' AS origin", "row_no AS id", "text")
+    tokenizer = SpacedTokenizer(read_table(spark, data_dir, "vocabulary"))
+    return tokenizer.tokenize(documents.union(headlines)).drop("text")
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of every headline's tokens, neither framed nor truncated."""
     return load_tokenizer(spark, data_dir).token_ids(_texts(spark, data_dir)).drop("text")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "headlines": "row_no bigint, gid bigint, label string, text string",
+    "documents": "doc_id bigint, text string",
     "corpus_files": "file_id bigint, file_name string, content string",
     "review_rows": (
         "review_id bigint, gid bigint, ds string, title string, "
