@@ -5,7 +5,7 @@ from statistics import fmean
 
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of, table
-from topicmill.queries import evaluation, scoring, splits, streams
+from topicmill.queries import curation, evaluation, scoring, splits, streams
 
 
 def scored_lines(data_dir):
@@ -110,3 +110,18 @@ def test_stream_topic_counts(spark, data_dir):
         groups[line["sent_at"].replace(minute=0, second=0, microsecond=0), predicted][line["line_id"]] = prob
     expected = [(*group, len(probs), fmean(probs.values())) for group, probs in groups.items()]
     assert_rows(streams.stream_topic_counts(spark, data_dir), expected)
+
+
+def test_pipeline_predict(spark, data_dir):
+    expected = scoring.batch_predict(spark, data_dir).collect()
+    assert_rows(scoring.pipeline_predict(spark, data_dir), expected, tolerance=0)
+
+
+def test_lines_to_review_workbooks(spark, data_dir):
+    classify, days, expected = brute_force.tuned_classifier(data_dir), defaultdict(set), []
+    for line, _ in scored_lines(data_dir):
+        label, prob, _ = classify(line["text"])
+        days[f"{line['sent_at']:%Y%m%d}"].add((round(prob, 4), line["line_id"], line["text"], label))
+    for day, lines in days.items():
+        expected += [(day, at // 1000, at % 1000 + 2, *line[1:], None, None) for at, line in enumerate(sorted(lines))]
+    assert_rows(curation.lines_to_review_workbooks(spark, data_dir), expected)

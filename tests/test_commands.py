@@ -3,22 +3,29 @@
 import csv
 import json
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, table
-from tests.support.frames import corpus_of
+from tests.support.frames import corpus_of, frame
+from tests.support.xlsx_files import read_columns
 from topicmill import cli
 from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.plans import curation, prediction, training, workbooks_to_model
+from topicmill.plans.cross_validation import cross_validate
 from topicmill.plans.reporting import counting
+from topicmill.plans.review_queue import send_to_review
 from topicmill.queries.curation import MERGE_REVIEWS_INTO_CORPUS_SQL
-from topicmill.queries.inputs import load_newest_head
+from topicmill.queries.inputs import load_classifier, load_newest_head
 from topicmill.queries.labels import LABEL_COUNTS_SQL
+from topicmill.session import forced_settings
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder, load_checkpoint
-from topicmill.sources.tables import read_table
+from topicmill.sources.tables import SCHEMAS, read_table
+from topicmill.sources.workbooks import read_workbooks
 from topicmill.streaming import monitor
 
 SHORT_RUN = ("--batches-per-epoch", 2, "--epochs", 2, "--rate", 0.003)
@@ -235,14 +242,56 @@ def test_token_classifier_scores_in_a_session_that_has_had_an_observation(spark,
     assert_rows(fitted.select("predicted"), [("1",)] * 12)
 
 
-def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run, awkward_dir, tmp_path):
+def test_rescoring_touches_only_rows_that_are_not_at_the_checkpoint(spark, run, awkward_dir, tmp_path, monkeypatch):
+    def recorded(*arguments):
+        scored = classify(*arguments)
+        ever_scored.extend(row.row_no for row in scored.collect())
+        return scored
+
+    ever_scored, classify = [], prediction.classify
+    monkeypatch.setattr(prediction, "classify", recorded)
     options = (f"{awkward_dir}/head_checkpoints.parquet", tmp_path, "--encoder", awkward_dir, "--checkpoint-id", 8)
     for part in ("part-0.parquet", "", ""):
         run("rescore", f"{awkward_dir}/headlines.parquet/{part}", *options)
-    expected = [(row["row_no"], 8) for row in brute_force.headlines_with_text(awkward_dir)]
-    ever_scored = spark.read.parquet(f"{tmp_path}/*0-full-*", f"{tmp_path}/*-changes-*")
-    for rows in (prediction.prediction_table(spark, str(tmp_path)).read(), ever_scored):
-        assert_rows(rows.select("row_no", "checkpoint_id"), expected)
+    expected = [row["row_no"] for row in brute_force.headlines_with_text(awkward_dir)]
+    stored = prediction.prediction_table(spark, str(tmp_path)).read()
+    assert_rows(stored.select("row_no", "checkpoint_id"), [(row_no, 8) for row_no in expected])
+    assert sorted(ever_scored) == expected
+
+
+def test_cross_validation_reports_its_folds_and_replaces_its_outputs(spark, run, awkward_dir, tmp_path, encoder):
+    alone = cross_validate(corpus_of(spark, [1, 1]), ["row_no"], encoder, str(tmp_path), folds=2)
+    assert_rows(alone.drop("text"), [(0, "0", 0, None, None, None), (1, "1", 0, None, None, None)])
+
+    options = ("--encoder", awkward_dir, "--folds", 2, *SHORT_RUN)
+    run("cross-validate", f"{awkward_dir}/headlines.parquet", tmp_path, *options)
+    rows, report = rows_of(spark.read.parquet(str(tmp_path / "predictions"))), report_in(tmp_path)
+    hits = [[row["predicted"] == row["label"] for row in rows if row["fold"] == fold] for fold in (0, 1)]
+    assert [fold["accuracy"] for fold in report["folds"]] == pytest.approx([100 * fmean(own) for own in hits])
+    assert report["accuracy"] == pytest.approx(100 * fmean(hits[0] + hits[1]))
+    assert len(csv_rows(tmp_path / "bad_cases", "预测,标注,标题,概率")) == (hits[0] + hits[1]).count(False)
+    assert spark.read.parquet(str(tmp_path / "set_aside")).count() == len(table(awkward_dir, "headlines")) - len(rows)
+
+
+def test_review_workbooks_keep_every_character_and_are_accepted_by_curation(spark, run, awkward_dir, tmp_path):
+    # The garbled lines are made up for the test.
+    texts = [" <a> &amp; \r\n\t", "_x000D_ _x0041\x01 _x005F_", "\x00\x0b\x1f\x7f\x85\ufffe\uffff😀", "=1+1", "123"]
+    sent = [(2**63 - 1 - at, datetime(2024, 3, 1, 23, 30, tzinfo=UTC), text) for at, text in enumerate(texts)]
+    frame(spark, SCHEMAS["incoming_lines"], sent * 2).write.parquet(str(tmp_path / "lines"))
+    command = ("send-to-review", tmp_path / "lines", awkward_dir, tmp_path, "--encoder", awkward_dir)
+    with forced_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        lines = spark.read.parquet(str(tmp_path / "lines"))
+        sheets = send_to_review(lines, *load_classifier(spark, awkward_dir), str(tmp_path), lines_per_book=1)
+        assert_rows(sheets.select("gid", "ds", "title"), [(gid, "20240301", text) for gid, _, text in sent])
+    run(*command, "--lines-per-book", 3)
+
+    books = sorted((tmp_path / "workbooks").glob("[!._]*"))
+    assert [book.name for book in books] == ["20240301-00000.xlsx", "20240301-00001.xlsx"]
+    catalogue = list(enumerate((label or None for label in table(awkward_dir, "tuned_checkpoints")[-1]["labels"]), 2))
+    for book in books:
+        assert read_columns(book.read_bytes(), "分类错误率占比", ["所有分类"]) == ("ok", [*filter(all, catalogue)])
+    curated = curation.curate_workbooks(read_workbooks(spark, str(tmp_path / "workbooks")), str(tmp_path / "curated"))
+    assert_rows(curated, [(gid, None, text) for gid, _, text in sent])
 
 
 def test_query_stores_its_result(spark, run, awkward_dir, tmp_path):
@@ -254,8 +303,10 @@ def test_query_stores_its_result(spark, run, awkward_dir, tmp_path):
     ("command", "result"),
     [
         ("embed {tables}/headlines.parquet {out} --encoder {tables}", "features"),
+        ("tokenize-spaced {tables}/documents.parquet {tables} {out}", "tokens"),
+        ("export-pipeline {tables} {out}/model --encoder {tables}", "model/stages/2_*/data"),
         ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --batch-size 99", "checkpoints/*"),
-        ("train-on-tokens {tables}/headlines.parquet {out} --encoder {tables} --labels DIY 园艺", "regression/data"),
+        ("train-on-tokens {tables}/headlines.parquet {out} --encoder {tables} --labels DIY 园艺", "pipeline/*/2_*/data"),
         ("stream-predict {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "predictions"),
         ("stream-topics {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "counts/*"),
         ("stream-reviews {tables}/review_rows.parquet {out}", "corpus/*"),

@@ -16,7 +16,16 @@ from topicmill.operators.encoder import AnyEncoder, pool_states
 from topicmill.operators.ranking import by_id
 from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
-from topicmill.plans import curation, evaluation, prediction, preparation, training, workbooks_to_model
+from topicmill.plans import (
+    cross_validation,
+    curation,
+    evaluation,
+    prediction,
+    preparation,
+    review_queue,
+    training,
+    workbooks_to_model,
+)
 from topicmill.plans.preparation import SplitSettings
 from topicmill.plans.reporting import logger
 from topicmill.plans.training_run import TrainSettings
@@ -40,7 +49,7 @@ _TOKENIZER: Options = {
     **_LOWERCASE,
     "--max-length": {"type": int, "default": MAX_LENGTH, "help": "tokens per text, start and end included"},
 }
-_ENCODER: Options = _TOKENIZER | {"--onnx": {"help": "a model file to use instead of encoder_weights"}}
+_ENCODER: Options = _TOKENIZER | {"--onnx": {"help": "a model's file or folder, to use instead of encoder_weights"}}
 _BATCHES: Options = {"--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per batch"}}
 _SPLIT: Options = {
     "--labels": {"nargs": "+", "help": "use only these labels"},
@@ -65,10 +74,14 @@ _SCHEDULE: Options = {
     "--loss-window": {"type": int, "default": TrainSettings.loss_window, "help": "batches per reported mean loss"},
 }
 _TRAIN: Options = _UPDATES | _WEIGHTS | _BATCHES | _SCHEDULE
+_DESCENT: Options = {
+    flag: _TRAIN[flag] for flag in ("--epochs", "--rate", "--class-weighted", "--batch-size", "--batches-per-epoch")
+}
 _FIT: Options = {
     "--penalty": {"type": float, "default": FitSettings.penalty, "help": "strength of the L2 penalty"},
     "--tolerance": {"type": float, "default": FitSettings.tolerance, "help": "stop once the loss improves by less"},
     "--max-iterations": {"type": int, "default": FitSettings.max_iterations, "help": "stop here at the latest"},
+    "--features": {"type": int, "help": "hash buckets for the tokens; by default sized by the vocabulary"},
 }
 _RESUME: Options = {"--train-from": {"help": "a checkpoint to continue from"}}
 _FINE_TUNE: Options = {"--fine-tune": {"action": "store_true", "help": "train the encoder's weights too"}}
@@ -85,6 +98,7 @@ _POSITIONALS = {
     "articles": "folder of the article table",
     "table": "corpus CSV files, or a Parquet table with a text column",
     "texts": "Parquet table with row_no and text",
+    "incoming": "Parquet table with line_id, sent_at and text",
     "arrivals": "folder in which Parquet files arrive",
     "lines": "folder in which Parquet or plain text files arrive",
     "tokenizer": "folder with a vocabulary and, if any, added tokens and settings",
@@ -245,6 +259,29 @@ def test(spark: SparkSession, args: Args) -> None:
     )
 
 
+@_command(
+    "corpus output",
+    _ENCODER,
+    _DESCENT,
+    {"--folds": {"type": int, "default": cross_validation.FOLDS, "help": "parts into which each label is dealt"}},
+)
+def cross_validate(spark: SparkSession, args: Args) -> None:
+    """Judge every row by a head that was not trained on it, and write the doubtful labels for review."""
+    corpus, settings = _corpus(spark, args.corpus, args.output), _settings(TrainSettings, args)
+    cross_validation.cross_validate(*corpus, _encoder(spark, args), args.output, args.folds, settings)
+
+
+@_command(
+    "incoming checkpoint output",
+    _ENCODER,
+    {"--lines-per-book": {"type": int, "default": review_queue.LINES_PER_BOOK, "help": "rows of each review sheet"}},
+)
+def send_to_review(spark: SparkSession, args: Args) -> None:
+    """Label incoming lines and write them as daily review workbooks, least certain first."""
+    lines = spark.read.schema(SCHEMAS["incoming_lines"]).parquet(args.incoming)
+    review_queue.send_to_review(lines, *_classifier(spark, args), args.output, args.lines_per_book)
+
+
 @_command("table tokenizer output", _TEXT, _LOWERCASE)
 def tokenize(spark: SparkSession, args: Args) -> None:
     """Store the tokens and token ids of every text in a table."""
@@ -253,6 +290,14 @@ def tokenize(spark: SparkSession, args: Args) -> None:
     preparation.store_tokens(rows, args.text_column, tokenizer, args.output)
 
 
+@_command("table tokenizer output", _TEXT)
+def tokenize_spaced(spark: SparkSession, args: Args) -> None:
+    """Store the words and token ids of spaced or mixed-script texts; this needs only a vocabulary."""
+    rows, _ = _corpus(spark, args.table, args.output)
+    vocabulary = pretrained.load_vocabulary(spark, args.tokenizer)
+    preparation.store_spaced_tokens(rows, args.text_column, vocabulary, args.output)
+
+
 @_command("tokenizer output", _LOWERCASE, {"--add": {"nargs": "+", "default": [], "help": "tokens to keep whole"}})
 def save_tokenizer(spark: SparkSession, args: Args) -> None:
     """Save a copy of a tokenizer with added tokens or another lower-case setting."""
@@ -274,6 +319,14 @@ def predict(spark: SparkSession, args: Args) -> None:
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
+@_command("checkpoint output", _TOKENIZER, _TEXT)
+def export_pipeline(spark: SparkSession, args: Args) -> None:
+    """Save a checkpoint with its encoder and tokenizer as an MLlib PipelineModel, in a new folder."""
+    model = load_model(spark, args.checkpoint)
+    encoder = pretrained.load_encoder_for(spark, args.encoder, model, args.lowercase, args.max_length)
+    prediction.export_pipeline(encoder, model, args.output, args.text_column)
+
+
 @_command("table models output", _TEXT)
 def predict_on_tokens(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table with a model from train-on-tokens."""

@@ -69,6 +69,14 @@ def systematic_split(corpus: DataFrame, ids: Sequence[str], test_share: float =
     return with_position(corpus, ["label"], by_id(*ids)).select(*corpus.columns, split.alias("split"))
 
 
+def assign_folds(corpus: DataFrame, ids: Sequence[str], folds: int) -> DataFrame:
+    """Add ``fold``, from 0: each label's rows are dealt to the folds in turn, in the order of ``ids``."""
+    if folds < 2:
+        raise ValueError(f"there must be at least two folds, not {folds}")
+    placed = with_position(corpus, ["label"], by_id(*ids))
+    return placed.select(*corpus.columns, F.expr(f"int(position % {folds:d}) AS fold"))
+
+
 def split_capped(
     capped: DataFrame,
     ids: Sequence[str],

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.operators import reviews
 from topicmill.plans import curation
-from topicmill.queries.inputs import RESOLVED_REVIEWS_SQL
+from topicmill.plans.review_queue import send_to_review
+from topicmill.queries.inputs import RESOLVED_REVIEWS_SQL, load_tuned_classifier
 from topicmill.sources import corpus_files, csv_files, workbooks
 from topicmill.sources.tables import read_table
 from topicmill.storage import work_folder
@@ -167,3 +168,10 @@ def label_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.audit_catalogues(
         catalogues, read_table(spark, data_dir, "review_rows"), read_table(spark, data_dir, "headlines")
     )
+
+
+def lines_to_review_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incoming lines, labelled by the fine-tuned model, as read back from daily workbooks for the reviewers."""
+    lines = read_table(spark, data_dir, "incoming_lines")
+    sheets = send_to_review(lines, *load_tuned_classifier(spark, data_dir), work_folder(spark, "review"))
+    return sheets.select("ds", "book_no", "sheet_row", "gid", "title", "assigned_label", "flag", "corrected_label")

@@ -12,6 +12,7 @@ from topicmill.model import head_table
 from topicmill.operators import descent, labels
 from topicmill.plans import training
 from topicmill.plans import workbooks_to_model as end_to_end
+from topicmill.plans.cross_validation import cross_validate
 from topicmill.plans.preparation import SplitSettings
 from topicmill.plans.training_run import RunOutcome, TrainSettings
 from topicmill.queries.inputs import (
@@ -162,6 +163,12 @@ def workbooks_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("workbook_id", "sheet_row", *_OUTCOME)
 
 
+def cross_validate_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every headline's prediction, and its own label's probability, by a head trained on the other four folds."""
+    corpus, encoder = read_table(spark, data_dir, "headlines"), load_encoder(spark, data_dir)
+    return cross_validate(corpus, HEADLINE_IDS, encoder, work_folder(spark, "folds"), settings=FROM_ZERO).drop("text")
+
+
 def _fit_on_tokens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     corpus, tokenizer = read_table(spark, data_dir, "headlines").drop("gid"), load_tokenizer(spark, data_dir)
     return training.fit_token_classifier(corpus, HEADLINE_IDS, tokenizer, work_folder(spark, "model"), **options)
