@@ -8,8 +8,8 @@ Which pairs are counted follows from bounds that lose no link:
 1. Equal sets stand as one, and a set that shares none of its largest segments has no partner.
 2. Partners share one of the rarest few shingles of each, their probes. The sets with one probe form a bucket.
 3. Each set is first held against the pivot of its largest bucket, which joins a group of near copies by one pair each.
-4. Only the sets outside a pivot's component then look through its bucket, tile by tile, for the sets of other
-   components that positions and bitmaps do not rule out. They try the likeliest few first, and more in later waves,
+4. Only the sets outside a bucket's largest group then look through it, tile by tile, for the sets of other
+   groups that positions and bitmaps do not rule out. They try the likeliest few first, and more in later waves,
    until each is connected or refuted. So the pairs within a group are never listed.
 """
 
@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrays import list_sizes, offsets_of
@@ -123,7 +123,7 @@ def _members(profiles: DataFrame, min_percent: int) -> DataFrame:
 
 
 def count_overlaps(pairs: DataFrame, sets: DataFrame, fragments: int) -> DataFrame:
-    """The ``overlap`` and the ``total`` size of the pairs ``a``, ``b`` of sets with ``node``, ``size`` and ``shared``.
+    """Add ``overlap`` and ``total`` size to different pairs ``a``, ``b`` of sets with ``node``, ``size``, ``shared``.
 
     Each fragment of the global order is joined and counted on its own. A set with many partners is salted.
     """
@@ -132,14 +132,15 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame, fragments: int) -> DataFra
     involved = sets.join(pairs.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "left_semi")
     segments = stored(involved.selectExpr("node", "size", f"posexplode({cut}) AS (fragment, segment)"))
 
-    partial = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
-    counted = partial
+    def place(node: str) -> Column:
+        return F.struct(node, "fragment").cast("struct<node: long, fragment: int>")
+
+    counted = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
+    load = KeyLoad.of(counted.select(F.explode(F.array(place("a"), place("b"))).alias("place")), "place")
     for own, other in ("ab", "ba"):
-        place = F.struct(own, "fragment").cast("struct<node: long, fragment: int>").alias("place")
-        side = segments.toDF(own, f"size_{own}", "fragment", f"segment_{own}").withColumn("place", place)
-        load = KeyLoad.of(partial.select(place), "place")
-        counted = load.join(counted.withColumn("place", place), side.drop(own, "fragment"), "place", by=other)
-    return counted.groupBy("a", "b").agg(
+        side = segments.select(place("node"), "size", "segment").toDF("place", f"size_{own}", f"segment_{own}")
+        counted = load.join(counted.withColumn("place", place(own)), side, "place", by=other)
+    return counted.groupBy(pairs.columns).agg(
         F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"),
         F.max(F.col("size_a") + F.col("size_b")).alias("total"),
     )
@@ -147,9 +148,8 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame, fragments: int) -> DataFra
 
 def _likeliest(tiles: pa.RecordBatch, min_percent: int, wanted: int) -> Iterator[pa.RecordBatch]:
     """For each asker of some whole tiles, up to so many of the tile's sets that the bounds leave, nearest first."""
-    node, size, reach, n_own, root, asks, opens = (
-        tiles[name].to_numpy(zero_copy_only=False) for name in ("node", "size", "reach", "n_own", "root", "asks", "opens")
-    )
+    columns = "node", "size", "reach", "n_own", "root", "asks", "opens"
+    node, size, reach, n_own, root, asks, opens = (np.asarray(tiles[name]) for name in columns)
     bitmaps = to_bytes(tiles["bitmap"])[0].view(np.uint64).reshape(len(tiles), -1)
     askers, offered, tile = np.flatnonzero(asks), np.flatnonzero(~asks), opens.cumsum() << 40
     by_size = tile[offered] + size[offered]
@@ -165,7 +165,8 @@ def _likeliest(tiles: pa.RecordBatch, min_percent: int, wanted: int) -> Iterator
         left = np.flatnonzero(spare >= 0)
         left = left[np.lexsort((node[b[left]], -spare[left], a[left]))]
         best = left[np.arange(len(left)) - np.searchsorted(a[left], a[left]) < wanted]
-        yield pa.record_batch({"asker": node[a[best]], "other": node[b[best]], "spare": spare[best]})
+        a, b = a[best], b[best]
+        yield pa.record_batch({"a": node[a], "b": node[b], "root_a": root[a], "root_b": root[b], "spare": spare[best]})
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted: int) -> DataFrame:
-    """For each member that ``asks``, up to so many possible partners with another ``root``, by ``place`` from 1."""
+    """For each member ``a`` that ``asks``, up to so many possible partners ``b`` of another ``root``, by ``place`` from 1."""
     min_percent, tile_size = settings.min_percent, settings.tile_size
     grids = members.groupBy("probe").agg(
         F.ceil(F.count_if("asks") / tile_size).alias("asking_parts"),
@@ -209,50 +210,52 @@ def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted
         for whole in _whole_tiles(batches):
             yield from _likeliest(whole, min_percent, wanted)
 
-    place = F.row_number().over(Window.partitionBy("asker").orderBy(F.desc("spare"), "other"))
-    proposed = tiles.mapInArrow(propose, "asker long, other long, spare long").distinct()
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("spare"), "b"))
+    proposed = tiles.mapInArrow(propose, "a long, b long, root_a long, root_b long, spare long").distinct()
     return stored(proposed.withColumn("place", place).where(F.col("place") <= wanted))
 
 
-def _components(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Every linked ``node`` with the ``root`` of its component."""
+def _linked(pairs: DataFrame, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    counted = count_overlaps(pairs, profiles, settings.fragments)
+    return counted.where(f"100 * overlap >= {settings.min_percent} * (total - overlap)").select(pairs.columns)
 
-    def unordered(pairs: DataFrame) -> DataFrame:
-        return pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a != b").distinct()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        counted = count_overlaps(pairs, profiles, settings.fragments)
-        return stored(counted.where(f"100 * overlap >= {settings.min_percent} * (total - overlap)").select("a", "b"))
-
-    members = _members(profiles, settings.min_percent)
-    load = KeyLoad.of(members, "probe")
+def _stars(members: DataFrame, load: KeyLoad, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every ``node`` that shares a bucket, with its pivot as ``root`` if they link. A pivot stays its own root."""
     pivot = F.expr("max(struct(reach - size AS room, node)).node AS pivot")
     pivots = stored(members.groupBy("probe").agg(pivot, F.count("*").alias("crowd")).where("crowd > 1"))
     led = load.join(members.select("probe", "node"), pivots, "probe", by="node")
-    tried = stored(unordered(led.groupBy("node").agg(F.expr("max(struct(crowd, pivot)).pivot"))))
-    links = linked(tried)
-    roots = stored(connected_components(links))
-
-    waiting, wave = profiles.select("node"), _FIRST_WAVE
-    while not waiting.isEmpty():
-        state = stored(
-            profiles.select("node")
-            .join(roots, "node", "left")
-            .join(waiting.withColumn("waits", F.lit(True)), "node", "left")
-            .selectExpr("node", "coalesce(root, node) AS root", "waits IS NOT NULL AS waits")
-        )
-        pivot_roots = pivots.join(state.selectExpr("node AS pivot", "root AS pivot_root"), "pivot")
-        rooted = _members(profiles, settings.min_percent).join(state, "node")
-        seated = load.join(rooted, pivot_roots.select("probe", "pivot_root"), "probe", by="node")
-        seated = stored(seated.withColumn("asks", F.expr("waits AND root != pivot_root")))
-        proposed = _proposals(seated, load, settings, wave)
-        fresh = stored(unordered(proposed.select("asker", "other")).join(tried, ["a", "b"], "left_anti"))
-        if not fresh.isEmpty() and not (found := linked(fresh)).isEmpty():
-            links = links.union(found)
-            roots = stored(connected_components(links))
-        tried = tried.union(fresh)
-        waiting, wave = proposed.where(F.col("place") == wave).selectExpr("asker AS node"), wave * _WAVE_GROWTH
-    return roots
+    chosen = stored(led.groupBy(F.col("node").alias("a")).agg(F.expr("max(struct(crowd, pivot)).pivot AS b")))
+    following = stored(chosen.join(chosen.selectExpr("b AS a").distinct(), "a", "left_anti"))
+    linked = _linked(following, profiles, settings)
+    return stored(chosen.drop("b").join(linked, "a", "left").selectExpr("a AS node", "coalesce(b, a) AS root"))
+
+
+def _components(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every ``node`` that may have a link, with the ``root`` of its component."""
+    members = stored(_members(profiles, settings.min_percent))
+    load = KeyLoad.of(members, "probe")
+    roots = _stars(members, load, profiles, settings)
+    rooted = members.join(roots, "node")
+    largest = rooted.groupBy("probe", "root").count().groupBy("probe").agg(F.expr("max_by(root, count) AS largest"))
+    seated = load.join(rooted, stored(largest), "probe", by="node").withColumn("asks", F.expr("root != largest"))
+
+    wave, tried = _FIRST_WAVE, []
+    while True:
+        proposed = _proposals(stored(seated), load, settings, wave)
+        pairs = proposed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "root_a", "root_b")
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        tried.append(stored(pairs.dropDuplicates(["a", "b"])))
+        if not tried[-1].isEmpty():
+            merged = connected_components(_linked(tried[-1], profiles, settings).selectExpr("root_a a", "root_b b"))
+            moved = salted_join(roots, stored(merged).toDF("root", "new_root"), "root", by="node", how="left")
+            roots = stored(moved.selectExpr("node", "coalesce(new_root, root) AS root"))
+        waiting = proposed.where(F.col("place") == wave).selectExpr("a AS node", "true AS asks")
+        if waiting.isEmpty():
+            return roots
+        seated = members.join(roots, "node").join(waiting, "node", "left").fillna({"asks": False})
+        wave *= _WAVE_GROWTH
 
 
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
