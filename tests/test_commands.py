@@ -14,7 +14,7 @@ from tests.support.compare import assert_matches_sql, assert_rows, rows_of, tabl
 from tests.support.frames import corpus_of, frame
 from tests.support.xlsx_files import read_columns
 from topicmill import cli
-from topicmill.operators.token_classifier import FitSettings, TokenClassifier
+from topicmill.ml.token_classifier import FitSettings, TokenClassifier
 from topicmill.plans import curation, prediction, training, workbooks_to_model
 from topicmill.plans.cross_validation import cross_validate
 from topicmill.plans.reporting import counting

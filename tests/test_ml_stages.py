@@ -16,8 +16,8 @@ from tests.support.compare import assert_rows, plan_of
 from tests.support.frames import frame
 from topicmill.ml.classification import HeadTrainer, TopicHead, classifier_pipeline, encoder_stages
 from topicmill.ml.features import LeadingTokens, TextEncoder, WordTokenizer
+from topicmill.ml.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators import labels
-from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.queries import scoring
 from topicmill.queries.inputs import load_newest_head, load_tuned_classifier
 from topicmill.sources.tables import read_table
@@ -39,7 +39,8 @@ def test_saved_pipeline_equals_the_query_in_a_fresh_session(spark, awkward_dir,
     root = Path(topicmill.__file__).parents[1]
     subprocess.run([sys.executable, "-c", FRESH_SESSION, *paths], cwd=root, check=True, timeout=300)
     scored = spark.read.parquet(str(tmp_path / "scored")).select("row_no", "predicted", "prob", "probs")
-    assert_rows(scored.dropna(thresh=2), scoring.predict_with_finetuned_model(spark, awkward_dir).collect(), tolerance=0)
+    expected = scoring.predict_with_finetuned_model(spark, awkward_dir).collect()
+    assert_rows(scored.dropna(thresh=2), expected, tolerance=0)
 
 
 def test_pipeline_goes_to_python_once_for_its_predictions(spark, awkward_dir, encoder):
@@ -80,16 +81,17 @@ def test_pipeline_trains_a_head_as_serial_training_does(spark, awkward_dir, enco
     for at in [*range(0, len(train) - 15, 16)] * 2:
         head.update(train[at : at + 16], 0.01)
     np.testing.assert_allclose(fitted.stages[-1].model.head, head.weights, atol=1e-7)
-    assert fitted.transform(frame(spark, "text string", [("花园",)])).first().topic == head.predict(text_model.features("花园"))[0]
+    scored = fitted.transform(frame(spark, "text string", [("花园",)]))
+    assert scored.first().topic == head.predict(text_model.features("花园"))[0]
 
 
 def test_token_classifier_drops_none_of_300_000_different_tokens(spark, encoder, tmp_path):
     tokens = "transform(sequence(0, 999), at -> string(1000 * id + at)) AS tokens"
     examples, settings = spark.range(300).selectExpr("string(id % 2) AS label", tokens), FitSettings(features=1 << 19)
-    dictionary = labels.build_dictionary(labels.count_labels(examples))
-    fitted = TokenClassifier.fit(examples, dictionary, LeadingTokens(encoder.tokenizer), str(tmp_path), settings=settings)
+    dictionary, leading = labels.build_dictionary(labels.count_labels(examples)), LeadingTokens(encoder.tokenizer)
+    fitted = TokenClassifier.fit(examples, dictionary, leading, str(tmp_path), settings=settings)
 
-    singles = examples.select("label", F.explode("tokens").alias("token")).select("label", F.array("token").alias("tokens"))
+    singles = examples.select("label", F.explode("tokens")).selectExpr("label", "array(col) AS tokens")
     without_tokens = fitted.predict(singles.limit(1).withColumn("tokens", F.slice("tokens", 1, 0))).first().prob
     figures = F.count("*"), F.count_if(F.col("prob") != without_tokens), F.expr("avg(int(predicted = label))")
     n_tokens, n_counted, share_right = fitted.predict(singles).agg(*figures).first()
@@ -100,4 +102,4 @@ def test_token_classifier_drops_none_of_300_000_different_tokens(spark, encoder,
 
 
 def test_default_number_of_features_follows_the_vocabulary_within_a_bound():
-    assert [FitSettings().buckets(*sizes) for sizes in ((9_000, 28), (300_000, 2), (10**6, 28))] == [2**14, 2**19, 2**17]
+    assert list(map(FitSettings().buckets, (9_000, 300_000, 10**6), (28, 2, 28))) == [2**14, 2**19, 2**17]

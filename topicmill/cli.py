@@ -10,11 +10,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.framing import MAX_LENGTH
+from topicmill.ml.token_classifier import FitSettings, TokenClassifier
 from topicmill.model import Model
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.encoder import AnyEncoder, pool_states
 from topicmill.operators.ranking import by_id
-from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.plans import (
     cross_validation,

@@ -96,10 +96,9 @@ class HeadTrainer(ml.Estimator, _HeadColumns, HasLabelCol, DefaultParamsReadable
         if (first := examples.first()) is None:
             raise ValueError("there are no rows with a label and features to train on")
         order = at_random(ids, setting(self.seed), "shuffle") if setting(self.shuffle) else by_id(*ids)
-        batches, width = (setting(self.batchSize), setting(self.batchesPerEpoch) or None), len(first.inputs)
         rule = descent.UpdateRule(setting(self.rate), setting(self.classWeighted))
-        with TrainingSet(examples, order, None, *batches, width=width) as data:
-            (model,) = descent.sweep(data, Model.zeros(data.labels, width), [rule], setting(self.epochs))
+        with TrainingSet(examples, order, None, setting(self.batchSize), setting(self.batchesPerEpoch) or None) as data:
+            (model,) = descent.sweep(data, Model.zeros(data.labels, len(first.inputs)), [rule], setting(self.epochs))
         return self._copyValues(TopicHead(model))
 
 

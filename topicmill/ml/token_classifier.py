@@ -51,7 +51,7 @@ class FitSettings:
 
 @dataclass(frozen=True, eq=False)
 class TokenClassifier:
-    """A fitted ``pipeline`` of ``LeadingTokens``, hashing and regression, with the labels that its classes stand for."""
+    """A fitted ``pipeline`` of ``LeadingTokens``, hashing and regression, with the labels of its classes."""
 
     pipeline: PipelineModel
     labels: Sequence[str]
@@ -109,7 +109,8 @@ class TokenClassifier:
         _, hashing, regression = self.pipeline.stages
         features, probability = unused_name(examples, "_features"), unused_name(examples, "_probability")
         hashed = hashing.transform(examples, {hashing.inputCol: tokens, hashing.outputCol: features})
-        scored = regression.transform(hashed, {regression.featuresCol: features, regression.probabilityCol: probability})
+        columns = {regression.featuresCol: features, regression.probabilityCol: probability}
+        scored = regression.transform(hashed, columns)
 
         def outcome(probs: Column) -> dict[str, Column]:
             return {"predicted": label_name(self.labels, argmax(probs)), "prob": F.array_max(probs)}

@@ -68,11 +68,16 @@ def _sum_gradients(
     return [Gradient(*total) for total in totals] if totals else [Gradient()] * len(models)
 
 
-def head_gradient(examples: DataFrame, model: Model) -> Tensors:
-    """The mean gradient over all examples with ``features`` and a label that the model knows, in one pass."""
-    known = known_examples(examples, model.labels).selectExpr("label_id", "features AS inputs")
+def total_gradient(examples: DataFrame, model: Model, inputs: str = "inputs") -> Gradient:
+    """The sums over all examples with a label that the model knows, in one pass."""
+    known = known_examples(examples, model.labels).select("label_id", inputs).toDF("label_id", "inputs")
     (total,) = _sum_gradients(known, lambda batch: [Examples.of(batch)], [model], [np.ones(len(model.labels))])
-    return total.mean(model.weights)
+    return total
+
+
+def head_gradient(examples: DataFrame, model: Model) -> Tensors:
+    """The mean gradient over all examples with ``features`` and a label that the model knows."""
+    return total_gradient(examples, model, "features").mean(model.weights)
 
 
 def update(

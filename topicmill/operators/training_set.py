@@ -36,9 +36,8 @@ MAX_FOLDERS = 64
 HEAD_ROWS_PER_TASK = 16_000
 ENCODER_ROWS_PER_TASK = 2_000
 
-# What a worker that makes many updates holds at once: so many examples, or fewer if they have wide inputs.
+# What a worker that makes many updates holds at once; 250 MB at a thousand features.
 MAX_ROWS_PER_WORKER = 32_000
-_MAX_NUMBERS_PER_WORKER = 8 << 20
 
 _MEASURED_ROWS = 10_000
 
@@ -126,8 +125,7 @@ class TrainingSet:
     ``batches_per_epoch`` overrides ``batch_size``, so that batches grow with the data and the
     number of updates does not. A batch of more than ``rows_per_task`` examples is a part of its own, for many
     tasks to share. Smaller batches, and those that a fixed number of ``workers`` share, are stored in parts of
-    as many as these can hold, given that an input has up to ``width`` numbers.
-    Use the set in a ``with`` block to release its cache.
+    as many as these can hold. Use the set in a ``with`` block to release its cache.
     """
 
     def __init__(
@@ -140,7 +138,6 @@ class TrainingSet:
         test_batch_size: int = BATCH_SIZE,
         rows_per_task: int = HEAD_ROWS_PER_TASK,
         workers: int | None = None,
-        width: int = 1,
     ):
         if any(size is not None and size < 1 for size in (batch_size, test_batch_size, batches_per_epoch, workers)):
             raise ValueError("batch sizes, batches_per_epoch and workers must be positive")
@@ -157,7 +154,7 @@ class TrainingSet:
             self.batch_size = self.train_rows // batches_per_epoch
             # The one batch of all examples is there even if it is empty.
             self.batches = batches_per_epoch if self.batch_size or batches_per_epoch == 1 else 0
-        held_rows = self._workers * min(MAX_ROWS_PER_WORKER, _MAX_NUMBERS_PER_WORKER // width)
+        held_rows = self._workers * MAX_ROWS_PER_WORKER
         held_batches = held_rows // max(self.batch_size, 1) if workers or self.batch_size <= rows_per_task else 1
         self.batches_per_part = max(1, min(self.batches, held_batches))
         self._parts_per_folder = max(1, math.ceil(self.batches / self.batches_per_part / MAX_FOLDERS))

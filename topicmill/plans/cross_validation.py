@@ -32,7 +32,7 @@ def _with_positions(rows: DataFrame, ids: Sequence[str], folds: int) -> DataFram
 def _train_without(examples: DataFrame, fold: int, width: int, settings: TrainSettings) -> Model:
     others = examples.where(f"fold != {fold}")
     train = others.selectExpr("'train' AS split", "label", "features", f"positions[{fold}] AS position")
-    with training_set_for(train, None, None, settings, width) as data:
+    with training_set_for(train, None, None, settings) as data:
         rule = descent.UpdateRule(settings.rate, settings.class_weighted)
         (model,) = descent.sweep(data, Model.zeros(data.labels, width), [rule], settings.epochs)
     return model

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.ml.classification import classifier_pipeline
+from topicmill.ml.token_classifier import TokenClassifier
 from topicmill.model import Model
 from topicmill.operators.columns import with_results
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.scoring import best_label, classify, label_name
 from topicmill.operators.tasks import spread
-from topicmill.operators.token_classifier import TokenClassifier
 from topicmill.sources.keyed_table import KeyedTable
 from topicmill.storage import materialize, write_table
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.framing import MAX_LENGTH
 from topicmill.ml.features import LeadingTokens
+from topicmill.ml.token_classifier import FitSettings, TokenClassifier
 from topicmill.model import MAX_LABELS, Model
 from topicmill.operators import descent, labels, reviews, scoring
 from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import Order, by_id
 from topicmill.operators.summaries import collect_bounded
-from topicmill.operators.token_classifier import FitSettings, TokenClassifier
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.operators.training_set import ENCODER_ROWS_PER_TASK, HEAD_ROWS_PER_TASK, TrainingSet, put_in_order
 from topicmill.plans.curation import quarantine_malformed
@@ -40,10 +40,9 @@ def training_set_for(
     order: Order | None,
     known_labels: Sequence[str] | None,
     settings: TrainSettings,
-    width: int,
     rows_per_task: int = HEAD_ROWS_PER_TASK,
 ) -> TrainingSet:
-    """The examples, whose ``features`` or ``inputs`` hold up to ``width`` numbers, laid out as the settings ask."""
+    """Examples with ``features`` or ``inputs``, laid out as the settings ask."""
     return TrainingSet(
         examples.withColumnRenamed("features", "inputs"),
         order,
@@ -52,20 +51,19 @@ def training_set_for(
         settings.batches_per_epoch,
         rows_per_task=rows_per_task,
         workers=settings.workers,
-        width=width,
     )
 
 
 def train_head(examples: DataFrame, order: Order, width: int, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a linear head from zero on examples with ``split``, ``label`` and ``width`` ``features``."""
-    with training_set_for(materialize(examples), order, None, settings, width) as data:
+    with training_set_for(materialize(examples), order, None, settings) as data:
         return run_training(data, Model.zeros(data.labels, width), settings, folder)
 
 
 def resume_head(examples: DataFrame, order: Order, start: Model, folder: str, settings: TrainSettings) -> RunOutcome:
     """Train a saved head further, with its labels, optimizer state and step."""
     start.require_step()
-    with training_set_for(materialize(examples), order, start.labels, settings, start.width) as data:
+    with training_set_for(materialize(examples), order, start.labels, settings) as data:
         return run_training(data, start, settings, folder)
 
 
@@ -73,7 +71,7 @@ def compare_rules(
     examples: DataFrame, order: Order, width: int, rules: Sequence[descent.UpdateRule], settings: TrainSettings
 ) -> list[tuple[float | None, float | None]]:
     """The final train loss and test accuracy of a head trained from zero by each rule."""
-    with training_set_for(materialize(examples), order, None, settings, width) as data:
+    with training_set_for(materialize(examples), order, None, settings) as data:
         models = descent.sweep(data, Model.zeros(data.labels, width), rules, settings.epochs)
         return list(zip(descent.train_losses(data, models), descent.held_out_accuracies(data, models)))
 
@@ -109,8 +107,7 @@ def train_classifier(
     texts, _ = concurrently(corpus.sparkSession, order_texts, lambda: write_table(labels.unusable(corpus), set_aside))
     examples = encoder.inputs(texts) if fine_tune else encoder.embed(texts)
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
-    width = encoder.max_length if fine_tune else encoder.width
-    with training_set_for(examples, None, known_labels, settings, width, rows_per_task) as data:
+    with training_set_for(examples, None, known_labels, settings, rows_per_task) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
         run = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder)
     used = data.examples()
@@ -163,7 +160,7 @@ def train_on_reviews(
     settings = replace(settings, batches_per_epoch=1)
     data, _ = concurrently(
         rows.sparkSession,
-        lambda: training_set_for(examples, by_id("review_id"), start.labels, settings, start.width),
+        lambda: training_set_for(examples, by_id("review_id"), start.labels, settings),
         lambda: write_table(judged.where("reason IS NOT NULL"), posixpath.join(folder, "set_aside")),
     )
     with data:

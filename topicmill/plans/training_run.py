@@ -154,7 +154,8 @@ def run_training(data: TrainingSet, start: Model, settings: TrainSettings, folde
                 if not checkpoints.save(Checkpoint(best_name, evaluated, accuracy, run_id)):
                     raise FileExistsError(f"another process runs the same training in {checkpoints.path}")
         model = latest
-        if evaluations:
+        # A job of many updates is always logged: resumed, it may begin after its last evaluation.
+        if evaluations or data.batches_per_part > 1:
             log.flush(model.step)
 
     log.flush(last_step)

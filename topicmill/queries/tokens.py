@@ -90,6 +90,34 @@ def tokenize_spaced_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizer.tokenize(documents.union(headlines)).drop("text")
 
 
+TOKENIZE_SPACED_TEXT_SQL = rf"""
+WITH ids AS (SELECT token, max(token_id) AS token_id FROM vocabulary GROUP BY token),
+cut AS MATERIALIZED (
+    SELECT origin, id, regexp_extract_all(
+        regexp_replace(text, '{_SPACE_CLASS}+({_SPECIAL_TOKEN}|$)', '\1', 'g'),
+        '(?s){_SPECIAL_TOKEN}|(?:[A-Za-zÀ-ÖØ-öø-ɏ]|[0-9](?:\.[0-9])*)+|.'
+    ) AS words
+    FROM (
+        SELECT 'documents' AS origin, doc_id AS id, text FROM documents
+        UNION ALL SELECT 'headlines', row_no, text FROM headlines
+    )
+),
+spelled AS (
+    SELECT origin, id, word_no, if(token_id IS NULL, regexp_extract_all(token, '(?s).'), [token]) AS tokens
+    FROM (SELECT origin, id, unnest(range(len(words))) AS word_no, unnest(words) AS token FROM cut)
+    LEFT JOIN ids USING (token)
+),
+encoded AS (
+    SELECT origin, id,
+           list(coalesce(token_id, (SELECT token_id FROM ids WHERE token = '[UNK]')) ORDER BY word_no, part_no) AS found
+    FROM (SELECT origin, id, word_no, unnest(range(len(tokens))) AS part_no, unnest(tokens) AS token FROM spelled)
+    LEFT JOIN ids USING (token) GROUP BY origin, id
+)
+SELECT origin, id, words, if(words IS NULL, NULL, coalesce(found, [])) AS token_ids
+FROM cut LEFT JOIN encoded USING (origin, id)
+"""
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of every headline's tokens, neither framed nor truncated."""
     return load_tokenizer(spark, data_dir).token_ids(_texts(spark, data_dir)).drop("text")

@@ -4,10 +4,11 @@ import math
 from dataclasses import replace
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.kernels.objective import HEAD
+from topicmill.kernels.objective import EMBEDDING, HEAD
 from topicmill.model import head_table
 from topicmill.operators import descent, labels
 from topicmill.plans import training
@@ -33,6 +34,7 @@ from topicmill.storage import work_folder
 
 # Batches are a share of the data, so the number of updates stays the same at any size.
 FROM_ZERO = TrainSettings(batches_per_epoch=4, rate=0.05, evaluate_every=None, evaluate_at_end=False)
+IN_LOCKSTEP = replace(FROM_ZERO, epochs=1, workers=4)
 RESUMED = TrainSettings(batches_per_epoch=10, evaluate_at_end=False)
 RESUMED_FINE_TUNING = TrainSettings(batches_per_epoch=12, evaluate_at_end=False)
 
@@ -88,6 +90,12 @@ def fit_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_table(spark, model.labels, weight=model.head)
 
 
+def fit_in_lockstep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights after the first epoch of ``fit_minibatch``, with four tasks of a barrier stage sharing each batch."""
+    model = _train_from_zero(spark, data_dir, IN_LOCKSTEP).final
+    return head_table(spark, model.labels, weight=model.head)
+
+
 def fit_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifth step of ``fit_minibatch`` evaluated, and whether its accuracy earned a checkpoint."""
     log = _train_from_zero(spark, data_dir, replace(FROM_ZERO, evaluate_every=5)).log
@@ -147,6 +155,15 @@ def resume_finetuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.run.log.select("step", "loss", "accuracy")
 
 
+def embedding_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard the corpus pulls on the fine-tuned embedding of each token in it: the norm of its mean gradient."""
+    encoder, model = load_tuned_classifier(spark, data_dir)
+    total = descent.total_gradient(encoder.inputs(usable_headlines(spark, data_dir)), model)
+    rows = [] if total.rows is None else total.rows
+    norms = np.linalg.norm(total.mean(model.weights)[EMBEDDING][rows], axis=1)
+    return spark.createDataFrame(pa.table({"token_id": encoder.token_ids[rows], "gradient_norm": norms}))
+
+
 def train_two_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a specialist for two neighbouring labels, the larger capped at the size of the smaller."""
     chosen = labels.keep_labels(usable_headlines(spark, data_dir), NEIGHBOURING_LABELS)
