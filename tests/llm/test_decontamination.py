@@ -77,7 +77,8 @@ def test_documents_are_dropped_in_one_scan_without_a_shuffle(spark, benchmark):
 
 def test_spans_are_cut_out(spark, benchmark):
     expected = [(1, "🚲 ! end"), (2, "x a b"), *[(3, "c solos É ")] * 2, (None, ""), (5, None), (6, "")]
-    assert_rows(decontamination.cut_contaminated_spans(documents(spark, ROWS), benchmark, 3), expected)
+    cut = decontamination.cut_contaminated_spans(with_clashes(documents(spark, ROWS), "overlap"), benchmark, 3)
+    assert_rows(cut, [(*row, "theirs", "theirs") for row in expected])
 
 
 def test_text_that_only_has_a_windows_hash_is_no_hit(spark):

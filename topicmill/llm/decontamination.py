@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from topicmill.llm.batches import RollingHash, runs, slices
-from topicmill.llm.frames import let, stored, unused_name, with_fields
+from topicmill.llm.frames import let, stored, with_fields
+from topicmill.operators.columns import unused_name
 from topicmill.operators.ranking import at_random, with_earlier
 from topicmill.operators.tasks import spread
 
@@ -189,7 +190,8 @@ def find_contamination(
     The new columns, which replace any of the same names, are ``n_words``, ``n_hit`` (words inside an
     occurrence), ``hit_spans`` (maximal runs of those, in words and in code points, ends exclusive) and
     ``item_ids`` (each once, sorted as strings). Null texts have no words. Repeated rows get equal results.
-    An item without an id hits words but is not listed.
+    An item without an id hits words but is not listed. A very long text is scanned whole, in stretches, and an
+    empty table gives no rows.
 
     The corpus is not shuffled. The benchmark is measured before it is broadcast; one above
     ``max_broadcast_bytes`` is taken in portions, one pass over the corpus each, with the same result.
@@ -215,7 +217,10 @@ def cut_contaminated_spans(
     window_words: int = WINDOW_WORDS,
     max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    """Every row, with the spans of ``find_contamination`` cut out of its ``text``. Null stays null."""
+    """Every row, with the spans of ``find_contamination`` cut out of its ``text``.
+
+    Null stays null, and all other columns stay as they are, whatever they are called.
+    """
     scanned, name = _with_overlap(docs, benchmark, window_words, max_broadcast_bytes)
 
     def without(spans: Column) -> Column:

@@ -73,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Other columns are kept, except earlier ones of those two names, and repeated rows are packed as often as
     they occur. Pieces whose length is null or not positive hold nothing and are left out. One that is
-    longer than ``capacity`` raises ``ValueError``.
+    longer than ``capacity`` raises ``ValueError``. An empty table gives no rows.
     """
     payload = F.struct("*").alias("payload")
     keyed = pieces.drop("sequence_id", "offset").where("length > 0").select("doc_id", "piece", "length", payload)

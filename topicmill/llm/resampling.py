@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from topicmill.kernels.arrays import offsets_of
 from topicmill.llm.batches import slices
-from topicmill.llm.frames import document_key, stored, unused_name, with_fields
+from topicmill.llm.frames import document_key, stored, with_fields
+from topicmill.operators.columns import unused_name
 from topicmill.operators.ranking import with_sorted_position
 from topicmill.operators.tasks import spread, sum_over
 from topicmill.session import concurrently

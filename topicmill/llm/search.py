@@ -175,7 +175,7 @@ def top_k(
     either is or holds null. A candidate with the query's own id is passed over. Ties go to the smaller id, and a
     query with fewer than k candidates gets them all. A repeated query is answered once, and a repeated
     candidate counts each time. A shorter vector counts as filled up with zeros, and a score beyond 64 bits
-    as the nearest that fits.
+    as the nearest that fits. If either table is empty, there are no rows.
 
     Neither side is broadcast: a task holds one block of each. Pivots come from a sample of ``PIVOT_SAMPLE``
     candidates, and their choice changes only the amount of work.

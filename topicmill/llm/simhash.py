@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from topicmill.llm.components import connected_components
-from topicmill.llm.frames import document_key, stored, unused_name
+from topicmill.llm.frames import document_key, stored
 from topicmill.llm.skew import salted_join
+from topicmill.operators.columns import unused_name
 from topicmill.operators.tasks import spread
 
 SHINGLE_WORDS = 4
@@ -185,6 +186,7 @@ def near_duplicate_groups(
     Copies are reduced to one fingerprint before anything is compared, and no pairs are listed. Null and blank
     texts have the fingerprint 0 and link like any other. Repeated rows stay. A row without a ``doc_id`` links
     like the others, and a group of only such rows has a null ``component_id``. Other columns are ignored.
+    A very long text counts with all its shingles, and an empty table gives no rows.
     """
     prints, groups = _group(docs, shingle_words, max_distance)
     grouped = salted_join(prints, groups, "fingerprint", by="key")

@@ -139,7 +139,8 @@ def write_token_store(
 
     A null or empty text is stored as the end id alone. Rows without a ``doc_id`` cannot be asked for and are
     left out. Rows with the same one are all written, ordered by text, and the index finds the first.
-    Other columns are ignored. A task starts another shard once it has written ``shard_bytes``.
+    Other columns are ignored. A task starts another shard once it has written ``shard_bytes``; a very long text
+    is stored whole, in one shard. An empty table gives a store without keys.
     """
     spark = docs.sparkSession
     if storage.exists(spark, posixpath.join(path, _SETTINGS)):

@@ -27,6 +27,7 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Every row with the ``tokenizer`` version and ``n_tokens`` in place of its text and of columns so named.
 
     Null and empty texts have 0 tokens. Keep these rows: deleting or revising a document takes its old count.
+    A very long text is counted whole.
     """
     counted = {"tokenizer": F.lit(tokenizer.version), "n_tokens": tokenizer.count(F.col("text"))}
     return spread(docs).withColumns(counted).drop("text")
