@@ -23,18 +23,45 @@ def model(spark):
     return language.LanguageModel.fit(with_clashes(frame(spark, LABELLED, rows), "place", "count"), 150, 60)
 
 
+def grams(text: str) -> set[str]:
+    folded = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return {folded[at : at + size] for size in range(1, 5) for at in range(len(folded) - size + 1)}
+
+
 @pytest.mark.parametrize("stretch", [5, 1_000])
 def test_kernel_counts_the_shared_ngrams(monkeypatch, stretch):
-    def grams(text: str) -> set[str]:
-        folded = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
-        return {folded[at : at + size] for size in range(1, 5) for at in range(len(folded) - size + 1)}
-
     monkeypatch.setattr(language, "_STRETCH", stretch)
     texts = ["Banana, band!", "bandana 12 É", "", "é", "ab ab ab"]
     expected = [[len(grams(a) & grams(b)) / math.sqrt(len(grams(a)) * len(grams(b))) for b in texts[:2]] for a in texts]
     np.testing.assert_allclose(language.string_kernel(pa.array(texts), pa.array(texts[:2])), expected, rtol=1e-6)
 
 
+def test_scores_equal_a_dense_kernel_ridge_fit_when_all_examples_are_landmarks(spark, monkeypatch):
+    drawn, draw_examples = [], language._examples
+    monkeypatch.setattr(language, "_examples", lambda *given: drawn.append(draw_examples(*given)) or drawn[0])
+    sizes = {"aa": [9, 30, 6_000], "bb": [12, 40], "cc": [25]}
+    rows = [(words, name, prose(words, words, SYLLABLES[name])) for name in sizes for words in sizes[name]]
+    model = language.LanguageModel.fit(frame(spark, LABELLED, rows), ridge=0.1)
+
+    examples = drawn[0].toArrow()
+    learned, targets = examples["text"].combine_chunks(), np.equal.outer(examples["lang"], [*sizes])
+    texts = [prose(seed, 10, SYLLABLES[name]) for seed, name in enumerate([*sizes] * 3)]
+    dual = np.linalg.solve(language.string_kernel(learned, learned) + 0.1 * np.eye(len(learned)), targets)
+    outputs = language.string_kernel(pa.array(texts), learned) @ dual
+    expected = [(at, [*sizes][output.argmax()], output.max()) for at, output in enumerate(outputs)]
+    found = language.identify_languages(documents(spark, enumerate(texts)), model).drop("text")
+    assert_rows(found, expected, tolerance=1e-3)
+
+
+def test_three_hundred_languages_are_learned(spark):
+    def text(number: int, seed: int) -> str:
+        return prose(seed, 20, " ".join(chr(0x4E00 + 3 * number + at) for at in range(3)))
+
+    model = language.LanguageModel.fit(frame(spark, LABELLED, [(at, str(at), text(at, 1)) for at in range(300)]))
+    found = language.identify_languages(documents(spark, [(at, text(at, 2)) for at in range(300)]), model)
+    assert_rows(found.select("doc_id", "lang_pred"), [(at, str(at)) for at in range(300)])
+
+
 def test_query_is_accurate_on_held_out_documents(spark, corpus_dir):
     docs = {doc["doc_id"]: doc for doc in table(corpus_dir, "documents")}
     rows = rows_of(queries.language_predictions(spark, corpus_dir))

@@ -6,7 +6,8 @@ against the rest, as a combination of the kernels with a few landmark texts (the
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.llm.batches import slices
-from topicmill.llm.frames import draw, stored, unused_name, with_fields
+from topicmill.llm.frames import draw, stored, with_fields
+from topicmill.operators.columns import unused_name
 from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tasks import spread, sum_over
 
@@ -26,7 +28,7 @@ SAMPLE_SIZE = 8_000
 LANDMARKS = 512
 RIDGE = 0.01
 MIN_SCORE = 0.2
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 2_000
 
 _LETTER = r"\p{L}"
 _LONGEST_GRAM = 4
@@ -35,7 +37,8 @@ _MIX = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 128 << 10
 _BATCH_ROWS = 128
 _STRETCH = 2 * _BATCH_BYTES
-_MAX_LANDMARK_CHARACTERS = 20_000
+_GRAMS_AT_ONCE = 4096
+_JITTER = 1e-4
 _EXCERPT_CHARACTERS = range(6, 80)
 
 
@@ -89,14 +92,29 @@ def _products(texts: pa.Array, grams: np.ndarray, rows_of: Callable[[np.ndarray]
         yield presence[:, :-1] @ rows_of(used) / np.sqrt(sizes)[:, None]
 
 
-def _index_landmarks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _packed_spectra(texts: pa.Array) -> pa.Array:
+    """Each whole text's n-grams as a compressed set of bits, whose size is bounded however long the text is."""
+    packed = []
+    for at in range(len(texts)):
+        held = np.zeros(1 << _GRAM_BITS, bool)
+        held[_spectra(texts[at : at + 1])[1]] = True
+        packed.append(zlib.compress(np.packbits(held), 1))
+    return pa.array(packed, pa.binary())
+
+
+def _index_landmarks(spectra: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The landmarks' n-grams; for each of them, one bit per landmark that holds it; and the landmarks' norms."""
-    spectra = [_spectra(texts[at : at + 1])[1] for at in range(len(texts))]
-    grams = np.unique(np.concatenate(spectra))
-    holders = np.zeros((len(grams), -(-len(texts) // 8)), np.uint8)
+
+    def bits(spectrum: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(spectrum), np.uint8)
+
+    grams = np.flatnonzero(np.unpackbits(reduce(np.bitwise_or, map(bits, spectra))))
+    holders, sizes = np.zeros((-(-len(spectra) // 8), len(grams)), np.uint8), []
     for landmark, spectrum in enumerate(spectra):
-        holders[np.searchsorted(grams, spectrum), landmark // 8] |= 0x80 >> landmark % 8
-    return grams, holders, np.sqrt(list(map(len, spectra)))
+        held = np.unpackbits(bits(spectrum))[grams]
+        holders[landmark // 8] |= held << 7 - landmark % 8
+        sizes.append(np.count_nonzero(held))
+    return grams, np.ascontiguousarray(holders.T), np.sqrt(sizes)
 
 
 def _kernels(texts: pa.Array, grams: np.ndarray, holders: np.ndarray, norms: np.ndarray) -> np.ndarray:
@@ -108,7 +126,7 @@ def _kernels(texts: pa.Array, grams: np.ndarray, holders: np.ndarray, norms: np.
 
 def string_kernel(texts: pa.Array, landmarks: pa.Array) -> np.ndarray:
     """The kernel of each text with each landmark."""
-    return _kernels(texts, *_index_landmarks(landmarks))
+    return _kernels(texts, *_index_landmarks(_packed_spectra(landmarks).to_pylist()))
 
 
 def _examples(labelled: DataFrame, census: dict[str, list], sample_size: int) -> DataFrame:
@@ -129,6 +147,14 @@ def _examples(labelled: DataFrame, census: dict[str, list], sample_size: int) ->
     return stored(chosen.select("lang", "place", F.explode(versions).alias("text")))
 
 
+def _landmark_spectra(examples: DataFrame, count: int) -> list[bytes]:
+    """The spectra of the first so many examples, with the languages taking turns. No text leaves the executors."""
+    keyed = examples.withColumn("turn", F.expr("struct(place, lang, xxhash64(text) AS version)"))
+    last = keyed.select("turn").orderBy("turn").limit(count).agg(F.max("turn")).scalar()
+    spectrum = F.arrow_udf(_packed_spectra, "binary")("text").alias("spectrum")
+    return [spectrum for _, spectrum in sorted(keyed.where(F.col("turn") <= last).select("turn", spectrum).collect())]
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
     """For each n-gram of the landmarks, its weight for each language.
@@ -143,25 +169,34 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, sample_size: int = SAMPLE_SIZE, landmarks: int = LANDMARKS, ridge: float = RIDGE
+        cls,
+        docs: DataFrame,
+        sample_size: int = SAMPLE_SIZE,
+        landmarks: int = LANDMARKS,
+        ridge: float = RIDGE,
+        max_languages: int = MAX_LANGUAGES,
     ) -> "LanguageModel":
         """Learn from at most ``sample_size`` of the rows that have a ``lang`` and a letter in their ``text``.
 
-        ``doc_id`` only helps to draw them. Without such rows the model knows no language. More than
-        ``MAX_LANGUAGES`` raise ``ValueError``; this and the n-grams' hash range bound the model's size.
+        ``doc_id`` only helps to draw them. Without such rows the model knows no language. Sample and landmarks
+        grow if need be, so that each language has a text among both; a text of any length may be a landmark.
+        The model holds up to a million weights per language, so more than ``max_languages`` raise ``ValueError``.
         """
         usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
         labelled = usable.select("lang", "text", draw("doc_id", "text").alias("draw"))
         sizes = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.min("draw").alias("least"))
-        census = collect_bounded(sizes, "the languages", MAX_LANGUAGES).sort_by("lang").to_pydict()
+        census = collect_bounded(sizes, "the languages (see max_languages)", max_languages).sort_by("lang").to_pydict()
         if not census["lang"]:
             return cls((UNDETERMINED,), np.empty(0, np.int64), np.empty((0, 1), np.float32))
         languages, examples = census["lang"], _examples(labelled, census, sample_size)
 
-        eligible = examples.where(F.length("text") <= _MAX_LANDMARK_CHARACTERS)
-        chosen = eligible.orderBy("place", "lang", "text").limit(landmarks).toArrow()["text"].combine_chunks()
-        index = _index_landmarks(chosen)
-        shared, size = docs.sparkSession.sparkContext.broadcast(index), len(chosen)
+        spectra = _landmark_spectra(examples, max(landmarks, 2 * len(languages)))
+        grams, holders, norms = index = _index_landmarks(spectra)
+        shared, size = docs.sparkSession.sparkContext.broadcast(index), len(norms)
+
+        def held_grams() -> Iterator[np.ndarray]:
+            for block in np.array_split(holders, 1 + len(grams) // _GRAMS_AT_ONCE):
+                yield np.unpackbits(block, axis=1, count=size).astype(np.float32)
 
         def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
             kernels = _kernels(batch["text"], *shared.value)
@@ -169,12 +204,10 @@ class LanguageModel:
             return (kernels.T @ np.hstack([kernels, targets])).ravel()
 
         sums = sum_over(spread(examples), normal_equations, size * (size + len(languages))).reshape(size, -1)
-        penalised = sums[:, :size] + ridge * (_kernels(chosen, *index) + 1e-4 * np.eye(size))
-        grams, holders, norms = index
+        among_landmarks = sum(held.T @ held for held in held_grams()) / np.outer(norms, norms)
+        penalised = sums[:, :size] + ridge * (among_landmarks + _JITTER * np.eye(size))
         coefficients = (np.linalg.solve(penalised, sums[:, size:]) / norms[:, None]).astype(np.float32)
-        blocks = np.array_split(holders, 1 + len(grams) // 4096)
-        weights = np.vstack([np.unpackbits(block, axis=1, count=size) @ coefficients for block in blocks])
-        return cls(tuple(languages), grams, weights)
+        return cls(tuple(languages), grams, np.vstack([held @ coefficients for held in held_grams()]))
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
