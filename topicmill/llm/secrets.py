@@ -1,8 +1,8 @@
 """Finding and redacting secrets, with built-in functions only.
 
 Fixed patterns find the well-known shapes. Beyond those, two character Markov chains, one of random strings and
-one of ordinary words and identifiers, judge every long token, and every long run of its parts, by the ratio of its
-likelihoods.
+one of ordinary words, numbers and identifiers, judge every long token by the ratio of its likelihoods: first part by
+part, and then each long run of the parts that are not plainly ordinary.
 """
 
 import math
@@ -21,6 +21,7 @@ from topicmill.operators.tasks import spread
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = ("assign", "access", "hex", "random")
 PLACEHOLDER = "[SECRET]"
 SAMPLE_DOCUMENTS = 1_000
+SAMPLE_WORDS = 40
 
 # The least log-likelihood ratio, in nats per character, of a token that is taken for random.
 MIN_RATIO = 0.5
@@ -33,12 +34,22 @@ _HEX_KEY = r"[0-9a-f]{16,}"
 
 _SEPARATORS = "+/_=-"
 _ALPHABET = string.ascii_letters + string.digits + _SEPARATORS
-_MIN_PAIRS = 15
-_TOKEN = rf"[A-Za-z0-9][A-Za-z0-9+/_-]{{{_MIN_PAIRS},}}={{0,2}}"
+_TOKEN = r"[A-Za-z0-9][A-Za-z0-9+/_-]{15,}={0,2}"
+_PART = r"[^A-Za-z0-9]*+[A-Za-z0-9]*+"
 _SMOOTHING = 0.5
-_WORDS_PER_DOCUMENT = 40
 _CHUNK = 256
 
+# A part of a token is plainly ordinary below this log-likelihood ratio, in nats, or in the shape of a short word.
+_ORDINARY_PART = -1.5
+_SHORT_WORD = r"\A[^A-Za-z0-9]*+[A-Z]?[a-z]{4,14}\z"
+
+# A UUID is random, but names a thing rather than unlocking it.
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+_UUID_LENGTH = 36
+
+# How dates and times are commonly written in names and addresses.
+_TIME_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd_HHmmss", "yyyy-MM-dd'T'HH-mm-ss", "yyyyMMdd'T'HHmmss'Z'"]
+
 # Words that identifiers are commonly made of.
 _PROGRAMMING_WORDS = """
 abstract access account adapter add all api app args array async auth base batch block body box buffer build byte
@@ -100,47 +111,36 @@ class SecretModel:
         """A string's mean log-likelihood ratio per pair of characters; null if it has no pair."""
         return let(self._pair_ratios(value), lambda ratios: F.try_divide(_total(ratios), F.size(ratios)))
 
-    def holds_key(self, token: Column, min_ratio: float) -> Column:
-        """Whether a long token reaches ``min_ratio``, or any run of its parts that is long enough for a token.
-
-        A window of the least length slides over the token once. ``window`` sums what its pairs have above
-        ``min_ratio``, and ``lead`` is the most that the pairs from the start of any part up to the window add.
-        """
-
-        def best_surplus(gains: Column, separates: Column) -> Column:
-            def state(at: Column, window: Column, lead: Column, best: Column) -> Column:
-                ends_part = ~separates[at + _MIN_PAIRS] & F.coalesce(F.get(separates, at + _MIN_PAIRS + 1), F.lit(True))
-                best = F.greatest(best, F.when(ends_part, lead + window))
-                return F.struct(window.alias("window"), lead.alias("lead"), best.alias("best"))
+    def keys_in(self, token: Column, min_ratio: float) -> Column:
+        """The places in a token of the long runs of its parts that reach ``min_ratio`` and hold no ordinary part."""
 
-            def slide(last: Column, at: Column) -> Column:
-                lead = F.greatest(last.lead + gains[at - 1], F.when(separates[at - 1] & ~separates[at], 0.0))
-                return state(at, last.window - gains[at - 1] + gains[at + _MIN_PAIRS - 1], lead, last.best)
+        def unless_ordinary(part: Column) -> Column:
+            ordinary = _total(self._pair_ratios(F.ltrim(part, F.lit(f"{_SEPARATORS} ")))) < _ORDINARY_PART
+            return F.when(part.rlike(_SHORT_WORD) | ordinary, F.repeat(F.lit(" "), F.length(part))).otherwise(part)
 
-            first = state(F.lit(0), _total(F.slice(gains, 1, _MIN_PAIRS)), F.lit(0.0), F.lit(-math.inf))
-            return F.aggregate(F.array_remove(F.sequence(F.lit(0), F.size(gains) - _MIN_PAIRS), 0), first, slide).best
-
-        gains = F.transform(self._pair_ratios(token), lambda ratio: ratio - min_ratio)
-        separates = F.transform(F.split(token, ""), lambda one: F.contains(F.lit(_SEPARATORS), one))
-        surplus = let(gains, lambda gained: let(separates, lambda marks: best_surplus(gained, marks)))
-        has_runs = (F.length(token) > _MIN_PAIRS) & token.rlike(f"[{_SEPARATORS}]")
-        return (self.ratio(token) >= min_ratio) | F.when(has_runs, surplus >= 0).otherwise(False)
+        parts = F.regexp_extract_all(F.regexp_replace(token, _UUID, " " * _UUID_LENGTH), F.lit(_PART), 0)
+        return let(
+            F.array_join(F.transform(F.array_remove(parts, ""), unless_ordinary), ""),
+            lambda rest: _places(rest, _TOKEN, lambda run: _whole(run, self.ratio(run) >= min_ratio)),
+        )
 
 
 def _pick(options: Column, *seed: Column | str) -> Column:
     return let(options, lambda listed: listed[F.pmod(F.xxhash64(*seed), F.size(listed))])
 
 
-def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled samples for a corpus that has none, made from at most ``max_documents`` of its texts.
+def bootstrap_samples(
+    docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_words: int = SAMPLE_WORDS
+) -> DataFrame:
+    """Labelled samples for a corpus that has none, from ``max_words`` random words of each of ``max_documents`` texts.
 
-    Ordinary samples join the corpus's own words and common programming words in the usual styles of identifiers.
-    Random ones are SHA-256 digests in the usual encodings of keys.
+    Ordinary samples are dates and numbers, and join the corpus's own words and common programming words in the
+    usual styles of identifiers. Random ones are SHA-256 digests in the usual encodings of keys.
     """
     texts = spread(stored(bounded_sample(docs.select("doc_id", "text"), max_documents)))
     words = F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z][a-z]+"), 0))
     shuffled = F.array_sort(F.transform(words, lambda word: F.struct(F.xxhash64("doc_id", word), word.alias("word"))))
-    seeds = texts.select("doc_id", F.explode(F.slice(shuffled.word, 1, _WORDS_PER_DOCUMENT)).alias("word"))
+    seeds = texts.select("doc_id", F.explode(F.slice(shuffled.word, 1, max_words)).alias("word"))
     seeds = seeds.withColumn("digest", F.sha2(F.concat_ws(":", "doc_id", "word"), 256))
 
     terms = [_pick(F.split(F.lit(_PROGRAMMING_WORDS.strip()), r"\s"), "digest", F.lit(place)) for place in range(3)]
@@ -159,7 +159,11 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) ->
     plain = F.translate("encoded", "+/=", "")
     url_safe = F.translate("encoded", "+/=", "-_")
     key = F.array("digest", F.upper("digest"), "encoded", url_safe, plain, F.upper(plain), F.lower(plain))
-    samples = [(F.col("word"), False), (_pick(identifier, "digest"), False), (_pick(key, "digest"), True)]
+    serial = F.pmod(F.xxhash64("encoded"), F.lit(10**13))
+    moment = F.timestamp_add("SECOND", serial % 2**31, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    figures = F.array(*(F.date_format(moment, layout) for layout in _TIME_FORMATS), *[serial.cast("string")] * 3)
+    ordinary = [F.col("word"), _pick(identifier, "digest"), _pick(figures, "digest")]
+    samples = [*((value, False) for value in ordinary), (_pick(key, "digest"), True)]
     labelled = [F.struct(value.alias("value"), F.lit(is_random).alias("is_random")) for value, is_random in samples]
     return seeds.select(F.inline(F.array(labelled)))
 
@@ -187,30 +191,32 @@ def _running(values: Column, fold: Callable[[Column, Column], Column]) -> Column
     return let(let(values, chunks_of), over_chunks)
 
 
-def _spans(text: Column, kind: str, pattern: str, accepts: Callable[[Column], Column], group: int = 0) -> Column:
-    """Where the accepted secrets of the pattern's leftmost matches lie. The secret is a group that ends the match.
+def _place(start: Column, end: Column, value_start: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), value_start.alias("value_start"))
+
+
+def _whole(match: Column, is_secret: Column | bool = True, value_start: Column | int = 0) -> Column:
+    """The place of a whole match within itself if it is a secret, and otherwise none."""
+    return F.when(F.lit(is_secret), F.array(_place(F.lit(0), F.length(match), F.lit(value_start)))).otherwise(F.array())
 
-    Places follow from the lengths of the matches and of the gaps between them.
-    """
 
-    def secret_of(match: Column) -> Column:
-        return F.regexp_extract(match, pattern, group) if group else match
+def _places(text: Column, pattern: str, places_in: Callable[[Column], Column]) -> Column:
+    """Where in a text the secrets lie that ``places_in`` finds within each of the pattern's leftmost matches.
 
-    def step(gap: Column, match: Column) -> Column:
-        return F.struct((F.length(gap) + F.length(match)).alias("size"), secret_of(match).alias("secret"))
+    A match's own place follows from the lengths of the matches and of the gaps between them.
+    """
 
-    def span(own: Column, passed: Column) -> Column:
-        end = passed + own.size
-        fields = {"start": end - F.length(own.secret), "kind": F.lit(KINDS.index(kind)), "end": end}
-        return F.when(accepts(own.secret), F.struct(*(value.alias(name) for name, value in fields.items())))
+    def shifted(places: Column, by: Column) -> Column:
+        return F.transform(places, lambda own: _place(own.start + by, own.end + by, own.value_start + by))
 
-    def located(steps: Column) -> Column:
-        return F.array_compact(F.zip_with(steps, _running(steps.size, operator.add), span))
+    def located(matches: Column, found: Column) -> Column:
+        # Each step leads from the start of one match to that of the next.
+        steps = F.zip_with(F.array_prepend(matches, ""), F.split(text, pattern), lambda a, b: F.length(a) + F.length(b))
+        starts = F.slice(_running(steps, operator.add), 2, F.size(matches))
+        return F.when(F.size(F.flatten(found)) > 0, F.flatten(F.zip_with(found, starts, shifted))).otherwise(F.array())
 
     def of_matches(matches: Column) -> Column:
-        steps = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(matches)), matches, step)
-        any_accepted = F.exists(matches, lambda match: accepts(secret_of(match)))
-        return F.when(any_accepted, let(steps, located)).otherwise(F.array())
+        return let(F.transform(matches, lambda match: places_in(match)), lambda found: located(matches, found))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), of_matches)
 
@@ -219,31 +225,49 @@ def secret_spans(text: Column, model: SecretModel, min_ratio: float = MIN_RATIO)
     """The ``kind``, ``start`` and exclusive ``end``, in code points, of every secret in a whole text.
 
     Spans are sorted by start and then in the order of ``KINDS``; those of different kinds may overlap.
-    The span of an assignment is its value, and that of a random key is the whole token that holds it, such as the
-    path of a URL. A null or empty text has no spans.
+    An assignment's span begins with its name, and ``value_start`` is where the secret itself does. The span of a
+    random key leaves out the ordinary parts around it, as in the path of a URL. A null or empty text has no spans.
     """
-    found = F.concat(
-        _spans(text, ASSIGN, _ASSIGNMENT, lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH, group=2),
-        _spans(text, ACCESS, _ACCESS_KEY, lambda _: F.lit(True)),
-        _spans(text, HEX, _HEX_KEY, lambda _: F.lit(True)),
-        _spans(text, RANDOM, _TOKEN, lambda token: model.holds_key(token, min_ratio)),
-    )
+
+    def assignment(match: Column) -> Column:
+        value_length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
+        return _whole(match, value_length >= _MIN_ASSIGNED_LENGTH, F.length(match) - value_length)
+
+    def of_kind(kind: str, pattern: str, places_in: Callable[[Column], Column]) -> Column:
+        number = F.lit(KINDS.index(kind)).alias("kind")
+        return F.transform(_places(text, pattern, places_in), lambda own: F.struct(own.start, number, own.alias("own")))
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+        fields = (span.own[name].alias(name) for name in ("start", "end", "value_start"))
+        return F.struct(F.lit(list(KINDS))[span.kind].alias("kind"), *fields)
 
+    found = F.concat(
+        of_kind(ASSIGN, _ASSIGNMENT, assignment),
+        of_kind(ACCESS, _ACCESS_KEY, _whole),
+        of_kind(HEX, _HEX_KEY, _whole),
+        of_kind(RANDOM, _TOKEN, lambda token: model.keys_in(token, min_ratio)),
+    )
     return F.transform(F.array_sort(found), named)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """Add to every row its ``secret_spans``, in place of any column of that name. Each row is judged on its own."""
+    """Add to every row its ``secret_spans``, in place of any column of that name.
+
+    Each row is judged on its own, repeated or not, and on its whole text. An empty table gives no rows.
+    """
     return spread(docs).withColumn("secret_spans", secret_spans(F.col("text"), model, min_ratio))
 
 
 def redact_secrets(
     docs: DataFrame, model: SecretModel, min_ratio: float = MIN_RATIO, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Every row, with one placeholder in its ``text`` for each group of overlapping secrets. Null stays null."""
+    """Every row, with one placeholder in its ``text`` for each group of overlapping secrets. Null stays null.
+
+    An assignment keeps its name. All other columns stay as they are.
+    """
+
+    def value_of(span: Column) -> Column:
+        return F.struct(span.value_start.alias("start"), span.end.alias("end"))
 
     def lead_in(span: Column, reached: Column) -> Column:
         between = F.substr("text", reached + 1, span.start - reached)
@@ -254,4 +278,5 @@ def redact_secrets(
         rewritten = F.concat(F.array_join(parts, ""), F.substr("text", F.array_max(spans.end) + 1))
         return F.when(F.size(spans) > 0, rewritten).otherwise(F.col("text"))
 
-    return spread(docs).withColumn("text", let(secret_spans(F.col("text"), model, min_ratio), redacted))
+    values = F.array_sort(F.transform(secret_spans(F.col("text"), model, min_ratio), value_of))
+    return spread(docs).withColumn("text", let(values, redacted))
