@@ -4,6 +4,7 @@ import math
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.llm.support import prose, with_clashes
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.frames import frame
 from topicmill.llm import licenses
-from topicmill.llm.license_templates import STANDARD_TEXTS, read_templates
+from topicmill.llm.license_templates import ALL_RIGHTS_RESERVED, STANDARD_TEXTS, common_templates, read_templates
 
 FILES = "repo string, path string, text string"
 OWNER = "Copyright (c) 2021 Example Widgets Ltd. All rights reserved."
@@ -132,14 +133,72 @@ def test_header_is_matched_in_the_words_of_any_template(spark):
     assert_rows(found.select("license", "license_origin", "similarity"), [("Postcard", "header", 1.0)])
 
 
+def test_declared_licence_is_never_overruled_by_an_inherited_one(spark):
+    one_line_isc = " ".join(STANDARD_TEXTS["ISC"].split())
+    spelled_out = "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"
+    cases = {
+        "// Copyright (c) 2020 Foo Inc. SPDX-License-Identifier: GPL-3.0": "GPL-3.0",
+        f"Copyright 2020 J. Foo and Bar Inc. {one_line_isc}": "ISC",
+        f"Copyright (c) 2020 Foo {one_line_isc}": "ISC",
+        " ".join(f"{prose(1, 60)}. Licensed under CC BY-NC 4.0. {prose(2, 60)}".split()): "CC-BY-NC-4.0",
+        f"This work is licensed under {spelled_out}.": "CC-BY-NC-SA-4.0",
+        "# SPDX-License-Identifier: Unlicense": "Unlicense",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "# SPDX-License-Identifier: BUSL-1.1": "NOASSERTION",
+        f"# {OWNER}\n# SPDX-License-Identifier: EPL-2.0": "NOASSERTION",
+    }
+    files = [("a", "LICENSE", STANDARD_TEXTS["MIT"]), *(("a", str(at), text) for at, text in enumerate(cases))]
+    found = licenses.scan_licenses(frame(spark, FILES, files)).select("path", "license")
+    assert_rows(found, [("LICENSE", "MIT"), *((str(at), spdx) for at, spdx in enumerate(cases.values()))])
+
+
+def test_loose_likeness_in_a_small_part_does_not_decide_a_licence_file(spark):
+    likeness = STANDARD_TEXTS["Apache-2.0"].replace("Apache License, Version 2.0", "Widget Public License, Version 7")
+    cases = {
+        "short": (likeness, "Apache-2.0"),
+        "long": (f"{prose(1, 3_000)}\n\n{likeness}", "NOASSERTION"),
+        "with its own header": (f"{prose(1, 3_000)}\n\n{likeness}\n\n{STANDARD_TEXTS['MPL-1.1']}", "MPL-1.1"),
+    }
+    found = licenses.scan_licenses(frame(spark, FILES, [(repo, "LICENSE", text) for repo, (text, _) in cases.items()]))
+    assert_rows(found.select("repo", "license"), [(repo, spdx) for repo, (_, spdx) in cases.items()])
+
+
+def test_header_that_many_files_share_is_scored_once(spark, monkeypatch):
+    scored, notices = [], licenses._notices
+    monkeypatch.setattr(licenses, "_notices", lambda rows, reach: scored.append(rows.count()) or notices(rows, reach))
+    header = textwrap.indent(STANDARD_TEXTS["Apache-2.0"], "# ")
+    code = "\n\nimport sys\n\n\ndef scaled_{0}(value):\n    return {0} * value\n".format
+    files = [("a", f"{at}.py", f"# Copyright {1900 + at} Firm {at}\n{header}{code(at)}") for at in range(100)]
+    assert_rows(licenses.scan_licenses(frame(spark, FILES, files)).select("license"), [("Apache-2.0",)] * 100)
+    assert scored == [1]
+
+
 @pytest.mark.parametrize("min_similarity", [0.3, licenses.MIN_SIMILARITY])
-def test_skipping_texts_without_cues_changes_no_result(spark, monkeypatch, min_similarity):
+def test_result_equals_scoring_every_run_of_units_against_every_template(spark, min_similarity):
+    def terms(text: str) -> Counter:
+        words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(text: str) -> dict:
+        idf = {term: 1 + math.log((1 + len(templates)) / (1 + holders[term])) for term in terms(text)}
+        raw = {term: (1 + math.log(n)) * idf[term] for term, n in terms(text).items()}
+        return {term: value / math.hypot(*raw.values()) for term, value in raw.items()}
+
+    def best_similarity(text: str) -> float | None:
+        units = re.split(r"\n|(?<=[.!?]) ", text)
+        runs = [unit_vector(" ".join(units[start:end])) for start, end in combinations(range(len(units) + 1), 2)]
+        cosines = [(spdx, sum(own[t] * run[t] for t in own.keys() & run)) for spdx, own in vectors for run in runs]
+        ranked = [(spdx != ALL_RIGHTS_RESERVED, cosine) for spdx, cosine in cosines if cosine >= min_similarity]
+        return max(ranked)[1] if ranked else None
+
+    templates = common_templates(spark).collect()
+    holders = Counter(term for _, text in templates for term in terms(text))
+    vectors = [(spdx, unit_vector(text)) for spdx, text in templates]
     pieces = [piece for text in STANDARD_TEXTS.values() for width in (20, 300) for piece in textwrap.wrap(text, width)]
-    files = frame(spark, FILES, [("a", str(at), piece) for at, piece in enumerate(pieces)])
-    found = licenses.scan_licenses(files, min_similarity=min_similarity).collect()
-    monkeypatch.setattr(licenses, "_holds", lambda words, cues: words.isNotNull())
-    assert any(row.license for row in found)
-    assert_rows(licenses.scan_licenses(files, min_similarity=min_similarity), map(tuple, found), tolerance=1e-8)
+    texts = [f"{prose(at, 5)}\n{textwrap.fill(piece, 70)}\n{prose(-at, 5)}" for at, piece in enumerate(pieces)]
+    files = frame(spark, FILES, [("a", str(at), text) for at, text in enumerate(texts)])
+    found = licenses.scan_licenses(files, min_similarity=min_similarity).select("path", "similarity")
+    assert_rows(found, [(str(at), best_similarity(text)) for at, text in enumerate(texts)], tolerance=1e-8)
 
 
 def test_no_files(spark):

@@ -6,25 +6,30 @@ from pyspark.sql import functions as F
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names by which one-line notices call common licences, and the wordings of such notices.
+_CREATIVE_COMMONS = "a Creative Commons Attribution{} 4.0 International License"
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-4.0": ["CC BY 4.0", _CREATIVE_COMMONS.format("")],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", _CREATIVE_COMMONS.format("-NonCommercial")],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", _CREATIVE_COMMONS.format("-NonCommercial-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", _CREATIVE_COMMONS.format("-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", _CREATIVE_COMMONS.format("-NoDerivatives")],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", _CREATIVE_COMMONS.format("-ShareAlike")],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
 }
 _WORDINGS = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}."]
 
@@ -56,10 +61,12 @@ an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express o
 specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": f"{_BSD_GRANT}\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_GRANT}\n{_BSD_NO_ENDORSEMENT}\n{_BSD_DISCLAIMER}",
+    "GPL-1.0": _GNU_HEADER.format("General", 1).replace(" of the License", ""),
     "GPL-2.0": _GNU_HEADER.format("General", 2),
     "GPL-3.0": _GNU_HEADER.format("General", 3),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_HEADER.format("Library General", 2),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", 2.1),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -72,17 +79,29 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
 OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The titles of full texts that do not hold their own standard header word for word.
+_TITLES = {
+    "CC0-1.0": "CC0 1.0 Universal",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
     """Notices, SPDX tags and standard texts of common licences."""
     templates = [
         *STANDARD_TEXTS.items(),
+        *_TITLES.items(),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
         *((spdx, wording.format(name)) for spdx, names in _NAMES.items() for name in names for wording in _WORDINGS),
     ]

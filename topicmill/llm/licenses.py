@@ -2,6 +2,11 @@
 
 Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors over words and word
 pairs. A file that declares nothing inherits from the licence file of its nearest ancestor directory.
+
+Texts are cut into units at line and sentence ends. A unit is familiar if the templates know so many of its terms
+that it could reach the least similarity: a share of that similarity's square. Familiar units, with at most one other
+between any two, form a stretch, and every run of a stretch's units is a possible notice. A header that many files
+share is one stretch whatever code surrounds it, so it is scored once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,28 +15,41 @@ from pyspark.sql import functions as F
 from topicmill.llm.frames import bounded_sample, let, stored
 from topicmill.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
 from topicmill.llm.skew import salted_join
+from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tasks import spread
 
 UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.6
 MAX_BROADCAST_TEMPLATE_BYTES = 4 << 20
+MAX_TEMPLATE_TERMS = 1_000_000
+
+# The similarity that a notice needs if it is only a tiny part of a licence file.
+EXCERPT_SIMILARITY = 0.99
 
 _RESULT = ("license", "license_origin", "license_path", "similarity")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?\z"
-# A comment that is never closed runs to the end, so that no part of a text is searched twice.
-_BLOCK_COMMENT = r"(?ms)^[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))"
-_LINE_COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|\*|--|;|%).*+\R?+)++"
-_BLANK_LINE = r"\n[ \t\r#/*;%-]*+\n"
-_OWNER = r"(?m)copyright +(\(c\)|©|[0-9]{4}).*?(?=all rights|licensed|released|distributed|$)"
+_TAG = r"(?i)SPDX-Licen[cs]e-Identifier:[ \t(]*+([a-z0-9].*)"
+_TAGGED_LICENSE = r"([a-z0-9][a-z0-9.-]*?)(?:-only|-or-later)?[.-]*+(?![a-z0-9.-])"
+
+# A copyright holder's name ends with its line or sentence, or where one of these wordings begins.
+_AFTER_OWNER = "all rights|licensed|released|distributed|available|spdx|permission|redistribution|use of|this "
+_OWNER = rf"(?m)copyright +(\(c\)|©|[0-9]{{4}}).*?(?={_AFTER_OWNER}|[.;] |$)"
+_UNIT_END = r"\n|(?<=[.!?])[ \t]"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
-_BLOCK_LINES = 128
+
+# Among lines of units that are marked + if familiar and - otherwise.
+_STRETCH = r"(?m)^\+.*+(?:\n(?:-.*+\n)?+\+.*+)*+"
+_BLOCK_UNITS = 128
 _SAMPLE_TEXTS = 1_000
 _ROUNDING = 1e-9
 
 
-def _words(text: Column) -> Column:
-    """A text's words in lower case. Who holds the copyright is left out."""
-    wording = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _OWNER, "")
+def _wording(text: Column) -> Column:
+    """A text in lower case. Who holds the copyright is left out."""
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _OWNER, "")
+
+
+def _words(wording: Column) -> Column:
     return F.regexp_extract_all(wording, F.lit(_WORD), 0)
 
 
@@ -46,40 +64,54 @@ def _all_terms(words: Column) -> Column:
     return let(words, lambda listed: _terms(listed, F.lit(None)))
 
 
-def _holds(words: Column, cues: list[str]) -> Column:
-    return F.exists(_all_terms(words), lambda term: term.isin(cues))
+def _listed(terms: DataFrame) -> str:
+    """The different values of ``term`` as a list in SQL, which Spark turns into a hash set. They hold no quotes."""
+    found = collect_bounded(terms.select("term").distinct(), "the templates' terms", MAX_TEMPLATE_TERMS)
+    return "('{}')".format("', '".join(found["term"].to_pylist()))
 
 
-def _passages(evidence: DataFrame) -> DataFrame:
-    """A licence file's whole text, any other's comments, and all paragraphs, each as the only one of its ``lines``."""
-    text = F.col("text")
-    comments = F.concat(*(F.regexp_extract_all(text, F.lit(style), 0) for style in (_BLOCK_COMMENT, _LINE_COMMENTS)))
-    wholes = F.when(F.col("is_license_file"), F.array(text)).otherwise(comments)
-    paragraphs = F.flatten(F.transform(F.array_append(wholes, text), lambda whole: F.split(whole, _BLANK_LINE)))
-    passages = evidence.select("digest", F.posexplode(F.array_union(wholes, paragraphs)).alias("place", "text"))
-    return passages.select("digest", F.expr("-1 - place AS notice"), F.array(_words(text)).alias("lines"))
+def _with_stretches(files: DataFrame, known: str, cues: str, min_similarity: float) -> DataFrame:
+    """Replace each ``text`` by its ``n_words`` and by those of its ``stretches`` that hold a cue, a unit per line."""
+
+    def with_terms(text: Column) -> Column:
+        return let(_words(text), lambda words: F.struct(words.alias("words"), _all_terms(words).alias("terms")))
+
+    def stretch_with_terms(text: Column) -> Column:
+        return F.struct(text.alias("text"), _all_terms(_words(text)).alias("terms"))
+
+    familiar = f"size(filter(unit.terms, term -> term IN {known})) >= {min_similarity**2!r}D * size(unit.terms)"
+    marked = f"array_join(transform(units, unit -> if({familiar}, '+', '-') || array_join(unit.words, ' ')), '\\n')"
+    units = F.filter(F.transform(F.split("text", _UNIT_END), with_terms), lambda unit: F.size(unit.words) > 0)
+    stretches = F.regexp_extract_all(F.expr(marked), F.lit(_STRETCH), 0)
+    cued = F.expr(f"array_distinct(filter(stretches, own -> exists(own.terms, term -> term IN {cues})).text)")
+    return (
+        files.withColumn("text", _wording(F.col("text")))
+        .withColumn("whole", with_terms(F.col("text")))
+        .withColumn("units", F.when(F.expr(f"exists(whole.terms, term -> term IN {cues})"), units))
+        .withColumn("stretches", F.transform(stretches, stretch_with_terms))
+        .withColumns({"stretches": cued, "n_words": F.size("whole.words")})
+        .drop("text", "whole", "units")
+    )
 
 
-def _stretches(evidence: DataFrame, reach: int) -> DataFrame:
-    """For each line that has words, as ``lines``, its words and those of the lines with the next ``reach`` words."""
+def _notices(stretches: DataFrame, reach: int) -> DataFrame:
+    """For each unit of a stretch, as ``lines``, its words and those of the units with the next ``reach`` words."""
 
-    # Exploding copies the row, so a long text is first dealt into overlapping blocks.
+    # Exploding copies the row, so a long stretch is first dealt into overlapping blocks.
     def blocks_of(lines: Column) -> Column:
-        firsts = F.sequence(F.lit(0), F.size(lines), F.lit(_BLOCK_LINES))
-        return F.transform(firsts, lambda first: F.slice(lines, first + 1, _BLOCK_LINES + reach))
+        firsts = F.sequence(F.lit(0), F.size(lines) - 1, F.lit(_BLOCK_UNITS))
+        return F.transform(firsts, lambda first: F.slice(lines, first + 1, _BLOCK_UNITS + reach))
 
     def take(taken: Column, line: Column) -> Column:
         more = F.struct((taken.lines + 1).alias("lines"), (taken.words + F.size(line)).alias("words"))
         return F.when(taken.words < reach, more).otherwise(taken)
 
-    worded = F.filter(F.transform(F.split("text", "\n"), _words), lambda words: F.size(words) > 0)
-    blocks = evidence.select("digest", F.posexplode(let(worded, blocks_of)).alias("block", "lines"))
-    starts = blocks.where("size(lines) > 0").withColumn(
-        "start", F.expr(f"explode(sequence(1, least(size(lines), {_BLOCK_LINES})))")
-    )
+    worded = F.transform(F.split("stretch", "\n"), _words)
+    blocks = stretches.select("digest", F.explode(let(worded, blocks_of)).alias("lines"))
+    starts = blocks.withColumn("start", F.expr(f"explode(sequence(1, least(size(lines), {_BLOCK_UNITS})))"))
     taken = F.aggregate(F.slice("lines", F.col("start") + 1, reach), F.expr("struct(1 AS lines, 0 AS words)"), take)
-    notice = F.col("block") * _BLOCK_LINES + F.col("start")
-    return starts.select("digest", notice.alias("notice"), F.slice("lines", F.col("start"), taken.lines).alias("lines"))
+    notices = starts.select("digest", F.slice("lines", F.col("start"), taken.lines).alias("lines"))
+    return notices.withColumn("notice", F.xxhash64(F.col("lines").cast("string")))
 
 
 def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
@@ -89,7 +121,7 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     """
     distinct = templates.select("license", "text").dropna().distinct()
     count, size = distinct.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    term = F.explode(_all_terms(_words(F.col("text"))))
+    term = F.explode(_all_terms(_words(_wording(F.col("text")))))
     terms = distinct.select("license", F.xxhash64("text").alias("template"), term.alias("term"))
     frequencies = terms.groupBy(terms.columns).agg(F.expr("1 + ln(count(*)) AS tf"))
     holders = F.count("*").over(Window.partitionBy("term"))
@@ -105,7 +137,7 @@ def _inverted_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     return F.broadcast(index) if is_small else index, 1 + F.ln(F.lit(1 + count))
 
 
-def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str]:
+def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> DataFrame:
     """Terms of the templates, of which a notice must hold one to be similar enough to any template.
 
     A cosine is at most the norm of the template's weights on the shared terms. So each template can spare its most
@@ -113,9 +145,9 @@ def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str
     sample that tells which are common decides how much work is saved, and never a result.
     """
     sample = spread(stored(bounded_sample(files.select("text"), _SAMPLE_TEXTS)))
-    used = sample.select(F.explode(F.array_distinct(_all_terms(_words(F.col("text"))))).alias("term"))
+    used = sample.select(F.explode(F.array_distinct(_all_terms(_words(_wording(F.col("text")))))).alias("term"))
     common_first = Window.partitionBy("license", "template").orderBy(F.desc("count"), F.length("term"), "term")
-    needed = (
+    return (
         used.join(index, "term", "left_semi")
         .groupBy("term")
         .count()
@@ -126,12 +158,10 @@ def _cues(index: DataFrame, files: DataFrame, min_similarity: float) -> list[str
         .withColumn("ceiling", F.sqrt(F.sum(F.pow("weight", 2)).over(common_first)))
         .where(F.col("ceiling") >= min_similarity - _ROUNDING)
     )
-    cues = {row.term for row in needed.select("term").distinct().collect()}
-    return sorted(cue for cue in cues if " " not in cue or cues.isdisjoint(cue.split(" ")))
 
 
 def _best_matches(notices: DataFrame, index: DataFrame, unseen_idf: Column, min_similarity: float) -> DataFrame:
-    """For each ``digest``, the best ``match`` that is similar enough, of any number of a notice's first ``lines``.
+    """Per ``digest`` and ``license``, the ``similarity`` and ``words`` of the best that any first ``lines`` reach.
 
     Norms and inner products are running sums of what each line adds, so a notice's words are counted only once.
     """
@@ -144,22 +174,40 @@ def _best_matches(notices: DataFrame, index: DataFrame, unseen_idf: Column, min_
 
     terms = F.transform("lines", lambda words, at: _terms(words, F.try_element_at(F.get("lines", at - 1), F.lit(-1))))
     after, before = value(F.col("total")), value(F.col("total") - F.col("count"))
-    precedence = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("similarity"), "license")
+    words = so_far(F.when(~F.col("term").contains(" "), F.col("count")))
+    partitions = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        notices.repartition("digest", "notice")
+        notices.repartition(partitions, "digest", "notice")
+        .dropDuplicates(["digest", "notice"])
         .select("digest", "notice", F.posexplode(terms).alias("line", "terms"))
         .select("digest", "notice", "line", F.explode("terms").alias("term"))
         .groupBy("digest", "notice", "line", "term")
         .count()
         .withColumn("total", so_far("count", "term"))
         .join(index, "term", "left")
-        .withColumns({"gain": after - before, "norm": F.sqrt(so_far(after * after - before * before))})
-        .select("digest", "notice", "line", "gain", "norm", F.inline("postings"))
+        .withColumns({"gain": after - before, "norm": F.sqrt(so_far(after * after - before * before)), "words": words})
+        .select("digest", "notice", "line", "gain", "norm", "words", F.inline("postings"))
         .groupBy("digest", "notice", "license", "template", "line")
-        .agg(F.expr("sum(gain * weight) AS product"), F.expr("max(norm) AS norm"))
+        .agg(F.expr("sum(gain * weight) AS product"), F.expr("max(norm) AS norm"), F.expr("max(words) AS words"))
         .withColumn("similarity", F.round(so_far("product", "license", "template") / F.col("norm"), 9))
         .where(F.col("similarity") >= min_similarity)
-        .groupBy("digest")
+        .groupBy("digest", "license")
+        .agg(F.expr("max(struct(similarity, words)) AS best"))
+        .select("digest", "license", "best.*")
+    )
+
+
+def _rulings(held: DataFrame, matches: DataFrame, min_similarity: float) -> DataFrame:
+    """For each ``file``, the best ``match`` of its stretches that agrees with its tag and covers enough of it."""
+    by_stretch = matches.groupBy("digest").agg(F.expr("collect_list(struct(license, similarity, words)) AS matches"))
+    uncovered = F.when(F.col("is_license_file"), 1 - F.col("words") / F.col("n_words")).otherwise(0)
+    precedence = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("similarity"), -F.col("words"), "license")
+    return (
+        salted_join(held, stored(by_stretch), "digest", by="file")
+        .select("file", "is_license_file", "n_words", "tagged", F.inline("matches"))
+        .where("size(tagged) = 0 OR array_contains(tagged, regexp_replace(lower(license), '-(only|or-later)$', ''))")
+        .where(F.col("similarity") >= min_similarity + uncovered * max(EXCERPT_SIMILARITY - min_similarity, 0))
+        .groupBy("file")
         .agg(F.min_by(F.struct("license", "similarity"), precedence).alias("match"))
     )
 
@@ -190,49 +238,49 @@ def scan_licenses(
 
     The new columns, which replace any of the same names, are ``license``, ``license_origin`` ('header',
     'license_file' or 'inherited'), the ``license_path`` of the file that declares it and that file's
-    ``similarity``; all are null if nothing applies. A licence file that matches no template declares
-    ``UNRECOGNISED``, which hides the licences further up. A bare reservation of rights counts only where no
-    licence matches. Ties go to the first identifier, and among a directory's licence files to the first path.
-
-    A notice may be a whole licence file, a comment, a paragraph, a line, or any run of lines that the longest
-    template could touch.
-
-    Null and empty texts declare nothing. A null ``repo`` is one more repository, and a null ``path`` lies at the
-    top of its repository. Repeated rows stay. Only texts that may hold a notice are shuffled; equal ones and the
-    files of one directory are resolved once, and salted where they are joined back.
+    ``similarity``; all are null if nothing applies. A bare reservation of rights counts only where no licence
+    matches. Ties go to the longer notice, then to the first identifier, and among a directory's licence files
+    to the first path.
+
+    In a file with an SPDX tag, only a licence that the first tag names can match. In a licence file, a notice must be
+    the nearer to ``EXCERPT_SIMILARITY`` the less of the file it covers, because licences quote and resemble each
+    other. Either file declares ``UNRECOGNISED`` if nothing matches, which hides the licences further up.
+
+    Null and empty texts declare nothing, and very long ones are read whole, at a cost in proportion to their length.
+    A null ``repo`` is one more repository, and a null ``path`` lies at the top of its repository. Repeated rows
+    stay, and an empty table gives no rows. Only stretches are shuffled, never texts; equal ones and the files of
+    one directory are resolved once, and salted where they are joined back.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     text, (index, unseen_idf) = F.col("text"), _inverted_index(templates)
     longest = templates.dropna(subset=["license", "text"]).agg(F.max(F.size(_words(text)))).first()[0] or 0
-    cues = _cues(index, files, min_similarity)
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     parts = F.array_remove(F.regexp_extract_all(F.ifnull("path", F.lit("")), F.lit("([^/]++)/")), ".")
+    tag = F.lower(F.regexp_extract(F.when(text.contains("SPDX"), text).otherwise(""), _TAG, 1))
     payload = [F.col(f"`{name.replace('`', '``')}`") for name in files.drop("text", *_RESULT).columns]
-    scanned = stored(
-        spread(files).select(
-            F.struct(payload).alias("payload"),
-            "path",
-            F.struct("repo", parts.alias("parts")).alias("directory"),
-            is_license_file.alias("is_license_file"),
-            F.when(_holds(_words(text), cues), text).alias("text"),
-        )
+    described = spread(files).select(
+        F.struct(payload).alias("payload"),
+        "path",
+        F.struct("repo", parts.alias("parts")).alias("directory"),
+        F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+        F.regexp_extract_all(tag, F.lit(_TAGGED_LICENSE)).alias("tagged"),
+        "text",
     )
+    cut = _with_stretches(described, _listed(index), _listed(_cues(index, files, min_similarity)), min_similarity)
+    scanned = stored(cut.withColumn("file", F.monotonically_increasing_id()))
 
-    digest = F.struct(F.sha2(text, 256).alias("text"), "is_license_file")
-    noticed = scanned.where("text IS NOT NULL").withColumn("digest", digest.cast("string"))
-    evidence = stored(noticed.select("digest", "text", "is_license_file").distinct())
-    notices = _passages(spread(evidence)).unionByName(_stretches(spread(evidence), longest))
-    notices = notices.where(_holds(F.flatten("lines"), cues))
-    matches = stored(_best_matches(notices, index, unseen_idf, min_similarity))
-    identity = F.col("payload").cast("string")
-    matched = salted_join(noticed.drop("text"), matches, "digest", by=identity, how="left")
+    held = scanned.select("file", "is_license_file", "n_words", "tagged", F.explode("stretches").alias("stretch"))
+    held = held.withColumn("digest", F.sha2("stretch", 256))
+    notices = _notices(held.select("digest", "stretch").distinct(), longest)
+    rulings = _rulings(held.drop("stretch"), _best_matches(notices, index, unseen_idf, min_similarity), min_similarity)
     own = f"struct(coalesce(match.license, '{UNRECOGNISED}') AS license, path, match.similarity)"
-    judged = matched.unionByName(scanned.where("text IS NULL"), allowMissingColumns=True).selectExpr(
-        "payload", "directory", "is_license_file", f"if(match IS NOT NULL OR is_license_file, {own}, NULL) AS own"
+    declares = "match IS NOT NULL OR is_license_file OR size(tagged) > 0"
+    judged = stored(
+        scanned.join(rulings, "file", "left").selectExpr(
+            "file", "payload", "directory", "is_license_file", f"if({declares}, {own}, NULL) AS own"
+        )
     )
-    judged = stored(judged)
 
-    resolved = salted_join(judged, _inherited(judged), "directory", by=identity, how="left")
+    resolved = salted_join(judged, _inherited(judged), "directory", by="file", how="left")
     return resolved.withColumn("ruling", F.coalesce("own", "declares")).selectExpr(
         "payload.*",
         "ruling.license",
