@@ -1,40 +1,59 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but
-the last return the columns they were given. Null, empty and repeated rows fare as the operators describe.
+A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
+return the columns they were given, whatever these are called. Every stage reads whole texts, however long, and gives
+no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm import decontamination, language, packing, secrets, simhash
 from topicmill.llm.frames import stored
 from topicmill.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, named_tokenizer, read_table
+from topicmill.storage import keeping_only
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages that the corpus is labelled with.
+
+    Null and empty texts go, as do all without a letter. Repeated rows are each judged, on their whole text.
+    """
     return language.keep_identified(docs, language.LanguageModel.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group: that with the smallest ``doc_id``."""
+    """Keep one document of each SimHash group: that with the smallest ``doc_id``, and one of repeated rows.
+
+    Null and blank texts form one group. A very long text counts with all its shingles.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table."""
+    """Drop the documents that hold a passage of the ``benchmark`` table anywhere in their text.
+
+    Null and empty texts stay, and so do clean repeated rows.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a placeholder for each secret and ``n_chars`` counted anew."""
-    model = secrets.SecretModel.fit(secrets.bootstrap_samples(docs))
-    return secrets.redact_secrets(docs, model).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep all documents, with a placeholder for each secret anywhere in their text.
+
+    Null stays null. If the documents have a column ``n_chars``, it is counted anew.
+    """
+    redacted = secrets.redact_secrets(docs, secrets.SecretModel.fit(secrets.bootstrap_samples(docs)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its token ``ids``, its place in a training sequence."""
+    """Give every piece of every document, with its token ``ids``, its place in a training sequence.
+
+    A null or empty text is just the end id, and a long one is cut into pieces. Other columns are left out.
+    """
     return packing.pack(packing.cut_pieces(docs, named_tokenizer(spark, PACKING_TOKENIZER), PACKING_END_ID))
 
 
@@ -48,8 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to shared storage and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` table.
+
+    Each result is written to shared storage and read from there; the tables that led to it are then removed.
+    """
+
+    def through(stages: list) -> DataFrame:
+        *earlier, (_, last) = stages
+        docs = keeping_only(partial(through, earlier), stored) if earlier else read_table(spark, sf_dir, "documents")
+        return last(spark, docs, sf_dir)
+
+    return keeping_only(partial(through, STAGES), stored)
