@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.kernels.arrays import list_sizes, offsets_of
+from topicmill.kernels.arrays import list_sizes
 from topicmill.llm.batches import from_bytes, ranges, to_bytes
 from topicmill.llm.components import connected_components
 from topicmill.llm.frames import document_key, stored
 from topicmill.llm.shingles import with_sets
 from topicmill.llm.skew import KeyLoad, salted_join
-from topicmill.operators.tasks import spread
+from topicmill.operators.tasks import add_up, spread
 
 _BITMAP_BITS = 1024
+_FILTER_BYTES_PER_KEY = 4
+_MAX_FILTER_BYTES = 64 << 20
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
 _PAIRS_AT_ONCE = 1 << 16
@@ -68,26 +70,48 @@ def _survey(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return stored(texts.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
+def _may_be_among(key: Column, keys: DataFrame) -> Column:
+    """A test that every ``key`` of a table passes and few others, so that most rows need not enter a join with it.
+
+    It looks one hash up in a broadcast set of bits. Beyond the bound on that set's size, more of the others pass.
+    """
+    size = min(_MAX_FILTER_BYTES, 1 + _FILTER_BYTES_PER_KEY * keys.count())
+
+    def mark(batch: pa.RecordBatch) -> np.ndarray:
+        bits, places = np.zeros(size, np.uint8), batch["place"].to_numpy()
+        np.bitwise_or.at(bits, places // 8, (1 << places % 8).astype(np.uint8))
+        return bits
+
+    marked = add_up(keys.select(F.pmod(F.xxhash64("key"), F.lit(8 * size)).alias("place")), mark, np.bitwise_or, size)
+    shared = keys.sparkSession.sparkContext.broadcast(np.zeros(size, np.uint8) if marked is None else marked)
+
+    def is_marked(places: pa.Array) -> pa.Array:
+        return pa.array(shared.value[places.to_numpy() // 8] >> places.to_numpy() % 8 & 1 == 1)
+
+    return F.arrow_udf(is_marked, "boolean").asNondeterministic()(F.pmod(F.xxhash64(key), F.lit(8 * size)))
+
+
 def _contenders(docs: DataFrame, survey: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
     """The ``node``, ``size`` and ``shingles`` of the different sets that their signatures do not prove to be alone."""
-    signed = survey.selectExpr("row AS node", "signatures").join(distinct, "node", "left_semi")
     own = (
-        signed.select("node", F.explode("signatures").alias("signature"))
+        survey.withColumn("set", F.xxhash64("digest"))
+        .select("row", "set", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where("node = last")
+        .agg(F.min("row").alias("node"), F.expr("min(set) = max(set) AS in_one_set"))
+        .where("in_one_set")
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
     doubtful = distinct.where("size > 0").join(own, "node", "left").where("coalesce(own, 0) < needed")
     keys = stored(doubtful.select("key", "node"))
-    texts = docs.select(document_key().alias("key"), "text").join(keys, "key").select("node", "text")
+    likely = docs.select(document_key().alias("key"), "text").where(_may_be_among(F.col("key"), keys))
+    texts = likely.join(keys, "key").dropDuplicates(["key"]).select("node", "text")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in with_sets(batches, shingle_words):
             yield pa.record_batch({"node": rows["node"], "size": sets.sizes, "shingles": sets.lists()})
 
-    return stored(texts.dropDuplicates(["node"]).mapInArrow(shingle, "node long, size long, shingles array<long>"))
+    return stored(texts.mapInArrow(shingle, "node long, size long, shingles array<long>"))
 
 
 def _profiles(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -185,7 +209,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted: int) -> DataFrame:
-    """For each member ``a`` that ``asks``, up to so many possible partners ``b`` of another ``root``, by ``place`` from 1."""
+    """For each member ``a`` that ``asks``, up to so many possible partners ``b`` of another root, by ``place``."""
     min_percent, tile_size = settings.min_percent, settings.tile_size
     grids = members.groupBy("probe").agg(
         F.ceil(F.count_if("asks") / tile_size).alias("asking_parts"),
