@@ -14,7 +14,7 @@ from tests.support.compare import assert_rows, rows_of, table
 from topicmill.llm import queries
 from topicmill.llm.batches import to_bytes
 from topicmill.llm.prefix_free import PrefixFreeParse, repeated_starts
-from topicmill.llm.repeats import BLOCK_BYTES, remove_repeats
+from topicmill.llm.repeats import BLOCK_BYTES, count_shared_passages, remove_repeats
 
 PIECES = [b"a", b"b", b"\x00", b"\xff", b"\x00" * 9, b"abababababab", b"the same long phrase again"]
 REPETITIVE = st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map(b"".join), min_size=1, max_size=5)
@@ -35,6 +35,14 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple[list[tuple
     return results
 
 
+def plain_shared_passages(texts: list[str | None], length: int) -> list[int]:
+    """How many of each text's different runs of so many words another text holds too."""
+    worded = [(text or "").encode().lower().split() for text in texts]
+    passages = [{hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)} for words in worded]
+    holders = Counter(passage for own in passages for passage in own)
+    return [sum(holders[passage] > 1 for passage in own) for own in passages]
+
+
 @settings(max_examples=300, deadline=None)
 @given(REPETITIVE.filter(any), st.sampled_from([2, 5, 64]))
 def test_dictionary_and_parse_combine_into_suffix_order(texts, phrase_bytes):
@@ -59,7 +67,19 @@ def test_query_matches_counting_every_window(spark, corpus_dir):
         removed = sum(end - start for start, end in spans)
         expected.append((doc["doc_id"], removed + len(kept), removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert any(0 < row[2] < row[1] for row in expected)
-    assert_rows(queries.repeated_passages(spark, corpus_dir), expected)
+    shared = plain_shared_passages([doc["text"] for doc in docs], 51)
+    assert_rows(queries.repeated_passages(spark, corpus_dir), [(*row, n) for row, n in zip(expected, shared)])
+
+
+def test_passages_of_short_words_are_found_across_documents_only(spark):
+    passage, own = " ".join(map(str, range(60))), prose(1, 80)
+    texts = [f"a {passage}", passage.replace(" ", "\n")[:142], f"{passage[:139]} b", f"{own} {own}", *ODD_TEXTS]
+    texts += ["x " * 100_000, "X\t" * 51, f"{passage} " * 3]
+    rows = [*enumerate(texts), *[(None, prose(2, 55))] * 2]
+    expected = dict(zip((doc_id for doc_id, _ in rows), plain_shared_passages([text for _, text in rows], 51)))
+    assert [expected[doc_id] for doc_id in (0, 1, 2, 3, None)] == [10, 1, 0, 0, 5]
+    found = count_shared_passages(with_clashes(documents(spark, rows), "key", "piece", "id"))
+    assert_rows(found.select("key.doc_id", "n_shared_passages"), [row for row in expected.items() if row[1]])
 
 
 @pytest.mark.parametrize("block_bytes", [150, BLOCK_BYTES])

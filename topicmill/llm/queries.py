@@ -21,9 +21,10 @@ from topicmill.llm import (
     secrets,
     simhash,
 )
+from topicmill.llm.frames import document_key, stored
 from topicmill.llm.token_store import write_token_store
 from topicmill.llm.tokens import SharedTokenizer
-from topicmill.storage import scratch_folder
+from topicmill.storage import keeping_only, scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
@@ -85,15 +86,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest.
+
+    A passage of over 50 words can be shorter than that, so those that other documents hold too are counted as well.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    shared = keeping_only(lambda: repeats.count_shared_passages(docs), stored)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    removal = repeats.remove_repeats(docs).select(
+        document_key().alias("key"),
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return removal.join(shared, "key", "left").drop("key").fillna({"n_shared_passages": 0})
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,19 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from topicmill.kernels.arrays import list_sizes, offsets_of
-from topicmill.llm.batches import RollingHash, from_bytes, ranges, slices, to_bytes
-from topicmill.llm.frames import document_key, stored, unused_name, with_fields
+from topicmill.llm.batches import RollingHash, from_bytes, ranges, scramble, slices, to_bytes
+from topicmill.llm.frames import document_key, stored, with_fields
 from topicmill.llm.prefix_free import repeated_starts
+from topicmill.llm.shingles import word_hashes
 from topicmill.llm.skew import salted_join
+from topicmill.operators.columns import unused_name
 from topicmill.operators.tasks import spread
 
 MIN_LENGTH = 400
+MIN_PASSAGE_WORDS = 51
 BLOCK_BYTES = 1 << 20
 
+_CODE_BYTES = 2
 _MAX_WINDOWS = 1_024
 _SLICE_BYTES = 128 << 10
 _CUT = pa.struct({"removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
@@ -165,6 +169,12 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_widths: list[int], b
     return repeated.selectExpr("id", "start + first AS first", "count")
 
 
+def _anchor_widths(length: int) -> list[int]:
+    if length < 1:
+        raise ValueError("the minimum length must be positive")
+    return sorted({math.ceil(length / 4), math.ceil(length * 7 / 8), length})
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, bounds = to_bytes(texts)
     base, covered = np.repeat(bounds[:-1], list_sizes(spans)), np.zeros(len(data), bool)
@@ -182,14 +192,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: i
 
     A byte is removed if it lies in a string of ``min_length`` bytes that also starts elsewhere, in the same text
     or another, overlapping or not; no occurrence stays. Spans are maximal, with exclusive ends. ``kept`` is
-    binary, because a span may end within a character. A null text counts as empty. Every row is a document, also
-    one with a null or repeated ``doc_id``. The new columns replace any of the same names.
+    binary, because a span may end within a character. A null text counts as empty, and a very long one is searched
+    whole, in stretches. Every row is a document, also one with a null or repeated ``doc_id``. The new columns
+    replace any of the same names. An empty table gives no rows.
     """
-    if min_length < 1:
-        raise ValueError("the minimum length must be positive")
-    anchor_widths = sorted({math.ceil(min_length / 4), math.ceil(min_length * 7 / 8), min_length})
     texts = docs.select(document_key().alias("id"), F.col("text").cast("binary").alias("bytes"))
-    windows = _repeated_windows(texts, min_length, anchor_widths, block_bytes)
+    windows = _repeated_windows(texts, min_length, _anchor_widths(min_length), block_bytes)
 
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     span = F.expr(f"struct(first AS start, first + count + {min_length - 1} AS end)")
@@ -200,3 +208,42 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: i
 
     joined = docs.withColumn(key, document_key()).join(by_text, key, "left")
     return with_fields(joined, F.arrow_udf(cut_repeats, from_arrow_type(_CUT))("text", spans)).drop(key, spans)
+
+
+def _spelled_by_word(docs: DataFrame, min_words: int) -> DataFrame:
+    """The texts with a fixed-width code for each word, in pieces that hold every different passage exactly once."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RollingHash()
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+            words, counts = word_hashes(rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist())
+            bounds, n_passages = offsets_of(counts), np.maximum(counts - min_words + 1, 0)
+            starts = ranges(bounds[:-1], n_passages)
+            of_text = np.repeat(scramble(np.arange(len(counts), dtype=np.uint64)), n_passages)
+            first_seen = np.zeros(len(words), bool)
+            first_seen[starts[np.unique(hasher.windows(words, min_words)[starts] ^ of_text, True)[1]]] = True
+            owner, firsts, ends = _runs_in_texts(first_seen, bounds)
+            sizes = ends - firsts + min_words - 1
+            codes = words.astype(f"u{_CODE_BYTES}")[ranges(firsts, sizes)]
+            pieces = rows["key"].take(owner), firsts - bounds[owner], from_bytes(codes, offsets_of(sizes))
+            yield pa.record_batch(list(pieces), ["key", "piece", "bytes"])
+
+    texts = spread(docs.select(document_key().alias("key"), "text"))
+    pieces = texts.mapInArrow(spell, f"key {texts.schema['key'].dataType.simpleString()}, piece long, bytes binary")
+    return stored(pieces.selectExpr("struct(key, piece) AS id", "bytes"))
+
+
+def count_shared_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
+    """For each ``document_key`` with any: as ``n_shared_passages``, its different runs of words that others hold too.
+
+    This is the search of ``remove_repeats`` over words instead of bytes, so it also finds passages of many short
+    words, and it ignores what a text repeats only within itself. Words are separated by ASCII white space, only
+    A to Z are lower-cased, and they are compared by 16-bit hashes: no shared run is missed, and of runs that differ
+    in a single word one in 65,536 counts as shared. Null and short texts have no passage. Repeated rows share all
+    of theirs. Other columns are ignored, and an empty table gives no rows.
+    """
+    length = _CODE_BYTES * min_words
+    windows = _repeated_windows(_spelled_by_word(docs, min_words), length, _anchor_widths(length), BLOCK_BYTES)
+    at_word_starts = F.expr(f"ceil((first + count) / {_CODE_BYTES}) - ceil(first / {_CODE_BYTES})")
+    counted = windows.distinct().groupBy("id.key").agg(F.sum(at_word_starts).alias("n_shared_passages"))
+    return counted.where("n_shared_passages > 0")

@@ -24,7 +24,7 @@ def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.uint64(0), values.cumsum())[offsets_of(sizes)])
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, summed from its mixed eight-byte chunks, and each text's number of words."""
     joined = b" ".join([*texts, b" " * _CHUNK_BYTES]).lower()
     starts, ends = runs(np.frombuffer(joined.translate(_IN_WORD), bool))
@@ -46,7 +46,7 @@ class ShingleSets(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> "ShingleSets":
         """A text of fewer words is one shingle, and a null or blank text has none."""
-        words, n_words = _word_hashes(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+        words, n_words = word_hashes(texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
         missing = np.where(n_words > 0, np.maximum(shingle_words - n_words, 0), 0)
         words, n_words = np.insert(words, np.repeat(n_words.cumsum(), missing), 0), n_words + missing
         windows = words
