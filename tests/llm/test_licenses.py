@@ -158,6 +158,7 @@ def test_loose_likeness_in_a_small_part_does_not_decide_a_licence_file(spark):
         "short": (likeness, "Apache-2.0"),
         "long": (f"{prose(1, 3_000)}\n\n{likeness}", "NOASSERTION"),
         "with its own header": (f"{prose(1, 3_000)}\n\n{likeness}\n\n{STANDARD_TEXTS['MPL-1.1']}", "MPL-1.1"),
+        "with another scheme": (f"{prose(1, 3_000)}\n{STANDARD_TEXTS['MPL-2.0'].replace('https', 'http')}", "MPL-2.0"),
     }
     found = licenses.scan_licenses(frame(spark, FILES, [(repo, "LICENSE", text) for repo, (text, _) in cases.items()]))
     assert_rows(found.select("repo", "license"), [(repo, spdx) for repo, (_, spdx) in cases.items()])

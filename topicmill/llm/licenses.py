@@ -34,6 +34,7 @@ _TAGGED_LICENSE = r"([a-z0-9][a-z0-9.-]*?)(?:-only|-or-later)?[.-]*+(?![a-z0-9.-
 # A copyright holder's name ends with its line or sentence, or where one of these wordings begins.
 _AFTER_OWNER = "all rights|licensed|released|distributed|available|spdx|permission|redistribution|use of|this "
 _OWNER = rf"(?m)copyright +(\(c\)|©|[0-9]{{4}}).*?(?={_AFTER_OWNER}|[.;] |$)"
+_SPELLINGS = {"licence": "license", "https:": "http:"}
 _UNIT_END = r"\n|(?<=[.!?])[ \t]"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
@@ -45,8 +46,11 @@ _ROUNDING = 1e-9
 
 
 def _wording(text: Column) -> Column:
-    """A text in lower case. Who holds the copyright is left out."""
-    return F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _OWNER, "")
+    """A text in lower case and in one spelling. Who holds the copyright is left out."""
+    text = F.lower(text)
+    for variant, usual in _SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual))
+    return F.regexp_replace(text, _OWNER, "")
 
 
 def _words(wording: Column) -> Column:
