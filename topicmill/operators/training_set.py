@@ -180,9 +180,10 @@ class TrainingSet:
     def shares(self, part: int) -> tuple[DataFrame, int]:
         """A part's blocks in one partition per worker, each with an even share of every batch; and their number.
 
-        There are never more workers than a batch has rows or the session has cores.
+        There are never more workers than a batch has rows, or than the session runs tasks at once.
         """
-        workers = min(self._workers, self.batch_size, self.spark.sparkContext.defaultParallelism)
+        slots = self.spark.sparkContext.defaultParallelism // int(self.spark.conf.get("spark.task.cpus", "1"))
+        workers = min(self._workers, self.batch_size, max(slots, 1))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for examples in map(examples_in, batches):
