@@ -55,7 +55,7 @@ class JoinSettings:
             raise ValueError("all settings must be positive, and the percentage at most 100")
 
 
-def _survey(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _signed(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every row's ``key``, a unique ``row`` number, and its set's ``size``, ``digest`` and signatures."""
     shingle_words, threshold = settings.shingle_words, Fraction(settings.min_percent, 100)
 
@@ -91,10 +91,10 @@ def _may_be_among(key: Column, keys: DataFrame) -> Column:
     return F.arrow_udf(is_marked, "boolean").asNondeterministic()(F.pmod(F.xxhash64(key), F.lit(8 * size)))
 
 
-def _contenders(docs: DataFrame, survey: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
+def _contenders(docs: DataFrame, signed: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
     """The ``node``, ``size`` and ``shingles`` of the different sets that their signatures do not prove to be alone."""
     own = (
-        survey.withColumn("set", F.xxhash64("digest"))
+        signed.withColumn("set", F.xxhash64("digest"))
         .select("row", "set", F.explode("signatures").alias("signature"))
         .groupBy("signature")
         .agg(F.min("row").alias("node"), F.expr("min(set) = max(set) AS in_one_set"))
@@ -294,11 +294,11 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     A row without a ``doc_id`` links like the others; a group of only such rows has a null ``component_id``.
     Other columns are ignored, and an empty table gives no rows.
     """
-    survey = _survey(docs, settings)
+    signed = _signed(docs, settings)
     one_row = F.expr("min(struct(row AS node, key, size, needed)) AS one")
     copies = F.min("key.doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    distinct = stored(survey.groupBy("digest").agg(one_row, *copies).selectExpr("* EXCEPT (one)", "one.*"))
-    sets = _contenders(docs, survey, distinct, settings.shingle_words)
+    distinct = stored(signed.groupBy("digest").agg(one_row, *copies).selectExpr("* EXCEPT (one)", "one.*"))
+    sets = _contenders(docs, signed, distinct, settings.shingle_words)
     roots = _components(_profiles(sets, settings.min_percent), settings)
 
     together = F.min("first_id").alias("component_id"), F.sum("n_rows").alias("component_size")
@@ -306,7 +306,7 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     named = distinct.join(salted_join(roots, components, "root", by="node"), "node", "left").selectExpr(
         "digest", "coalesce(component_id, first_id) AS first_id", "coalesce(component_size, n_rows) AS n_rows"
     )
-    return salted_join(survey.select("row", "key", "size", "digest"), stored(named), "digest", by="row").selectExpr(
+    return salted_join(signed, stored(named), "digest", by="row").selectExpr(
         "key.doc_id",
         "size AS n_shingles",
         "if(size > 0, first_id, key.doc_id) AS component_id",
