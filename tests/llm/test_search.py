@@ -77,6 +77,54 @@ def test_pivots_rule_out_most_clustered_candidates():
     assert evaluated < 0.2 * 20 * len(points)
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list:
+    """Records the queries and the candidates that each wave sends to its tiles."""
+    waves, real_tiles = [], search._tiles
+
+    def tiles(*arguments):
+        waves.append(real_tiles(*arguments))
+        return waves[-1]
+
+    monkeypatch.setattr(search, "_tiles", tiles)
+    return waves
+
+
+def test_clustered_queries_are_sent_to_few_blocks(spark, shuffled):
+    rows = list(enumerate(clustered()[0].tolist()))
+    found = search.top_k(frame(spark, VECTORS, rows[:50]), frame(spark, VECTORS, rows), 5, candidate_block=100)
+    assert_rows(found, plain_top_k(rows[:50], rows, 5))
+    assert sum(asking.count() for asking, _ in shuffled) < 0.2 * 50 * len(rows) / 100
+
+
+def test_blocks_that_no_query_can_use_are_not_shuffled(spark, shuffled):
+    rows = list(enumerate(clustered()[0].tolist()))
+    longest = [max(rows, key=lambda row: sum(x * x for x in row[1]))]
+    found = search.top_k(frame(spark, VECTORS, longest), frame(spark, VECTORS, rows), 5, candidate_block=100)
+    assert_rows(found, plain_top_k(longest, rows, 5))
+    assert sum(offered.count() for _, offered in shuffled) < 0.2 * len(rows)
+
+
+def test_equal_vectors_are_spread_over_tiles_on_both_sides(spark, shuffled):
+    points = np.random.default_rng(4).integers(-50, 50, (900, 3))
+    points[::3] = 60
+    rows = list(enumerate(points.tolist()))
+    found = search.top_k(frame(spark, VECTORS, rows[:300]), frame(spark, VECTORS, rows), 5, 4, 25, 50)
+    assert_rows(found, plain_top_k(rows[:300], rows, 5))
+    for wave in shuffled:
+        for side, size in zip(wave, (25, 50)):
+            assert max(tile["count"] for tile in side.groupBy(*search._TILE).count().collect()) < 2 * size
+
+
+@pytest.mark.parametrize("pivots", [1, 40])
+def test_queries_far_from_every_cell(spark, pivots):
+    chance = np.random.default_rng(5)
+    rows = list(enumerate(chance.integers(0, 30, (300, 3)).tolist()))
+    asking = list(enumerate(chance.integers(-900, 900, (20, 4)).tolist(), 1_000))
+    found = search.top_k(frame(spark, VECTORS, asking), frame(spark, VECTORS, rows), 3, pivots, candidate_block=20)
+    assert_rows(found, plain_top_k(asking, rows, 3))
+
+
 def test_odd_rows(spark):
     sound = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [1, 1, 9])]
     rows = with_clashes(frame(spark, VECTORS, [*sound, (None, [9]), (5, None), (6, [1, None])]), "score", "distances")

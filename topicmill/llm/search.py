@@ -5,12 +5,14 @@ between a query's and a candidate's pivot distances is a lower bound on their ow
 ceiling for their score (|q|² + |x|² - d²) / 2. Candidates are scored by falling ceiling, and the search stops at
 the first whose ceiling is below the k-th best score. The more the vectors cluster, the sooner that is.
 
-Candidates come in blocks, and the blocks in ever larger waves. A query takes its k-th best score so far into the
-next wave as its floor, so later blocks stop sooner and yield only the few matches that can still rank.
+The same bound rules out whole cells before anything is shuffled. A cell holds the candidates with the same two
+nearest pivots, and the ranges of their pivot distances give one ceiling for all of them. A query first meets a block
+of its own cell. Its k-th best score is then its floor, and it is sent on only to the cells whose ceiling reaches that.
+Their blocks come in ever larger waves, each of which raises the floor for the next.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from topicmill.kernels.arrays import from_matrix, list_sizes, list_values
-from topicmill.llm.frames import bounded_sample, stored
+from topicmill.kernels.arrays import from_matrix, list_sizes, list_values, offsets_of
+from topicmill.llm.frames import bounded_sample, stored, with_fields
 
 PIVOTS = 32
 PIVOT_SAMPLE = 1_024
@@ -28,11 +30,14 @@ CANDIDATE_BLOCK = 8_192
 
 # Relative to the distances and norms involved, well above what storing them as 32-bit floats loses.
 _ROUNDING = 1e-6
+# Only so many pivots name cells, so there are at most 1,024 of those, however many candidates.
+_CELL_PIVOTS = 32
+_ROUTED_AT_ONCE = 512
 _FIRST_STEP = 32
 _WAVE_GROWTH = 16
 _LAST_LEVEL = np.iinfo(np.uint16).max
 _LONG = np.iinfo(np.int64)
-_TILE = ("query_block", "candidate_block")
+_TILE = ("region", "query_block", "candidate_block")
 _MATCHES = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
@@ -62,13 +67,34 @@ def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def pivot_distances(batch: pa.Array) -> pa.Array:
+    """Add each vector's ``distances`` to the pivots, its ``square`` norm and its ``cell``."""
+
+    def locate(batch: pa.Array) -> pa.Array:
         points = _padded(batch, pivots.shape[1]).astype(np.float64)
         widened = np.pad(pivots, ((0, 0), (0, points.shape[1] - pivots.shape[1])))
         distances = np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in widened], axis=1)
-        return from_matrix(distances.astype(np.float32))
+        nearest = distances[:, :_CELL_PIVOTS].argsort(axis=1, kind="stable")[:, :2]
+        cells = nearest[:, 0] * _CELL_PIVOTS + nearest[:, -1]
+        fields = [from_matrix(distances.astype(np.float32)), np.square(points).sum(axis=1), cells.astype(np.int32)]
+        return pa.StructArray.from_arrays(fields, ["distances", "square", "cell"])
+
+    located = F.arrow_udf(locate, "struct<distances: array<float>, square: double, cell: int>")("vector")
+    return stored(with_fields(vectors, located))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """One or more lists of pivot distances as the columns of a matrix."""
+    return list_values(lists).reshape(len(lists), -1).T.copy()
 
-    return stored(vectors.withColumn("distances", F.arrow_udf(pivot_distances, "array<float>")("vector")))
+
+def _slack(distances: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """By how much rounding may have moved each vector's pivot distances."""
+    return _ROUNDING * (distances.max(axis=0) + np.sqrt(squares))
+
+
+def _ceilings(squares: np.ndarray, least_distances: np.ndarray) -> np.ndarray:
+    """The highest score of two vectors with that sum of squared norms, which lie at least so far apart."""
+    return np.maximum((squares * (1 + _ROUNDING) - np.maximum(least_distances, 0) ** 2) / 2, _LONG.min)
 
 
 class Block(NamedTuple):
@@ -87,10 +113,9 @@ class Block(NamedTuple):
         rows = rows.sort_by("vec_id")
         vectors = _padded(rows["vector"].combine_chunks())
         squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-        distances = list_values(rows["distances"].combine_chunks()).reshape(len(rows), -1).T.copy()
-        slack = _ROUNDING * (distances.max(axis=0) + np.sqrt(squares))
+        distances = _matrix(rows["distances"].combine_chunks())
         floors = rows["floor"].to_numpy() if "floor" in rows.column_names else np.full(len(rows), _LONG.min)
-        return cls(rows["vec_id"].to_numpy(), vectors, squares * (1 + _ROUNDING), distances, slack, floors)
+        return cls(rows["vec_id"].to_numpy(), vectors, squares, distances, _slack(distances, squares), floors)
 
 
 def _by_falling_ceiling(ceilings: np.ndarray) -> tuple[np.ndarray, Callable[[int], int]]:
@@ -115,8 +140,7 @@ def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[
 
     for row, query_id in enumerate(queries.ids.tolist()):
         gaps = np.abs(candidates.distances - queries.distances[:, row, None]).max(axis=0)
-        nearest = np.maximum(gaps - candidates.slack - queries.slack[row], 0)
-        ceilings = np.maximum((queries.squares[row] + candidates.squares - nearest**2) / 2, _LONG.min)
+        ceilings = _ceilings(queries.squares[row] + candidates.squares, gaps - candidates.slack - queries.slack[row])
         floor = queries.floors[row]
         waiting = np.flatnonzero((ceilings >= floor) & (candidates.ids != query_id))
         if not len(waiting):
@@ -140,25 +164,97 @@ def search_block(queries: Block, candidates: Block, k: int) -> tuple[list[tuple[
     return matches, evaluated
 
 
-def _in_blocks(table: DataFrame, name: str, size: int) -> tuple[DataFrame, range]:
-    """The rows with the number of their block of about that size in the column ``name``, and all those numbers."""
-    count = max(1, math.ceil(table.count() / size))
-    return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")), range(count)
+def _lookup(values: Iterable[int], index: str) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})[{index}]")
+
 
+def _dealt(blocks: Column, side: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(side), "vec_id"), blocks).cast("int")
 
-def _waves(blocks: range) -> Iterator[range]:
-    start, stop = 0, _WAVE_GROWTH
-    while wave := blocks[start:stop]:
-        yield wave
-        start, stop = stop, stop * _WAVE_GROWTH
 
+class Regions(NamedTuple):
+    """The occupied ``cells`` in order, with the ranges of their pivot distances and their greatest squared norms.
 
-def _dealt_to_tiles(table: DataFrame, other: str, blocks: range) -> GroupedData:
-    """Group the rows by tile: each row lies in one block of its own side and meets these blocks of the ``other``."""
-    tiled = table.withColumn(other, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+    A region is a run of small cells that share one block, or a large cell that is dealt to several by hash.
+    Each has the place of its first cell in ``firsts``, and its number of ``blocks``.
+    """
+
+    cells: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    squares: np.ndarray
+    firsts: np.ndarray
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, pivots: int, block_size: int) -> "Regions | None":
+        """From all rows of a pivot table, or ``None`` if it has none. One row per cell is collected."""
+        ranges = [f"array({', '.join(f'{end}(distances[{at}])' for at in range(pivots))})" for end in ("min", "max")]
+        by_cell = table.groupBy("cell").agg(F.count("*"), F.max("square"), *map(F.expr, ranges))
+        summary = by_cell.toDF("cell", "size", "square", "lows", "highs").toArrow().sort_by("cell")
+        if not len(summary):
+            return None
+        sizes, firsts, room = summary["size"].to_numpy(), [], 0
+        for place, size in enumerate(sizes):
+            if size > room:
+                firsts.append(place)
+                room = block_size
+            room -= size
+        lows, highs = (_matrix(summary[name].combine_chunks()) for name in ("lows", "highs"))
+        blocks = -(-np.add.reduceat(sizes, firsts) // block_size)
+        return cls(summary["cell"].to_numpy(), lows, highs, summary["square"].to_numpy(), np.array(firsts), blocks)
+
+    def home(self) -> Column:
+        """The region of a row's ``cell``, or one beside it if no candidate lies there."""
+        every_cell = np.arange(_CELL_PIVOTS**2)
+        return _lookup(self.cells[self.firsts[1:]].searchsorted(every_cell, side="right"), "cell")
+
+    def within_reach(self, distances: pa.Array, squares: pa.Array, floors: pa.Array) -> pa.Array:
+        """For each of some queries, the regions with a cell whose ceiling reaches its floor."""
+        own, norms = _matrix(distances), squares.to_numpy()
+        gaps = np.zeros((len(norms), len(self.cells)), np.float32)
+        for to_pivot, low, high in zip(own[:, :, None], self.lows, self.highs):
+            gaps = np.maximum(gaps, np.maximum(low - to_pivot, to_pivot - high))
+        slack = _slack(own, norms)[:, None] + _slack(self.highs, self.squares)
+        ceilings = np.maximum.reduceat(_ceilings(norms[:, None] + self.squares, gaps - slack), self.firsts, axis=1)
+        reached = ceilings >= floors.to_numpy()[:, None]
+        return pa.ListArray.from_arrays(offsets_of(reached.sum(axis=1)), reached.nonzero()[1].astype(np.int32))
+
+    def waves(self) -> Iterator[range]:
+        """Ever longer ranges of the block numbers within a region; none if a query's first block is the only one."""
+        numbers = range(self.blocks.max() if self.blocks.sum() > 1 else 0)
+        start, stop = 0, _WAVE_GROWTH
+        while wave := numbers[start:stop]:
+            yield wave
+            start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _route(asking: DataFrame, regions: Regions, wave: range) -> DataFrame:
+    """Each query once for every ``region`` that can reach its ``floor``, with the wave's blocks it has to ``meet``."""
+
+    def reachable(distances: pa.Array, squares: pa.Array, floors: pa.Array) -> pa.Array:
+        parts = (slice(at, at + _ROUTED_AT_ONCE) for at in range(0, len(floors), _ROUTED_AT_ONCE))
+        return pa.concat_arrays([regions.within_reach(distances[part], squares[part], floors[part]) for part in parts])
+
+    routed = stored(asking.withColumn("region", F.arrow_udf(reachable, "array<int>")("distances", "square", "floor")))
+    first = F.when(F.col("region") == regions.home(), max(wave[0], 1)).otherwise(wave[0])
+    last = _lookup(np.minimum(regions.blocks - 1, wave[-1]), "region")
+    visits = routed.withColumn("region", F.explode("region")).where(first <= last)
+    return visits.withColumn("meet", F.sequence(first, last))
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
     # Tiles are small in bytes but long in work, so their partitions must not be coalesced by size.
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(partitions, *_TILE).groupBy(*_TILE)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.drop("square", "cell", "meet").repartition(partitions, *_TILE).groupBy(*_TILE)
+
+
+def _tiles(visits: DataFrame, offered: DataFrame, n_regions: int, query_block: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their tiles. A candidate comes once for each block of the queries that visit its region."""
+    visitors = dict(visits.groupBy("region").count().collect())
+    blocks = _lookup((math.ceil(visitors.get(region, 0) / query_block) for region in range(n_regions)), "region")
+    asking = visits.withColumn("query_block", _dealt(blocks, "query")).withColumn("candidate_block", F.explode("meet"))
+    return asking, offered.where(blocks > 0).withColumn("query_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
 
 def top_k(
@@ -177,8 +273,8 @@ def top_k(
     candidate counts each time. A shorter vector counts as filled up with zeros, and a score beyond 64 bits
     as the nearest that fits. If either table is empty, there are no rows.
 
-    Neither side is broadcast: a task holds one block of each. Pivots come from a sample of ``PIVOT_SAMPLE``
-    candidates, and their choice changes only the amount of work.
+    Neither side is broadcast: a task holds one block of each, also where a third of the vectors are equal. Pivots
+    come from a sample of ``PIVOT_SAMPLE`` candidates, and their choice changes only the amount of work.
     """
     if min(k, pivots, query_block, candidate_block) < 1:
         raise ValueError("k, the number of pivots and the block sizes must be positive")
@@ -193,24 +289,25 @@ def top_k(
 
     candidates = usable(candidates)
     points = _choose_pivots(candidates, pivots)
-    asking, query_blocks = _in_blocks(_pivot_table(usable(queries).distinct(), points), "query_block", query_block)
-    offered, candidate_blocks = _in_blocks(_pivot_table(candidates, points), "candidate_block", candidate_block)
+    asking, offered = _pivot_table(usable(queries).distinct(), points), _pivot_table(candidates, points)
+    if (regions := Regions.of(offered, pivots, candidate_block)) is None:
+        return offered.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score")
+    offered = offered.withColumn("region", regions.home())
+    offered = offered.withColumn("candidate_block", _dealt(_lookup(regions.blocks, "region"), "candidate"))
 
-    def matches(askers: DataFrame, wave: range) -> DataFrame:
+    def matches(visits: DataFrame, wave: range) -> DataFrame:
         in_wave = offered.where(F.col("candidate_block").between(wave[0], wave[-1]))
-        tiles = _dealt_to_tiles(askers, "candidate_block", wave)
-        tiles = tiles.cogroup(_dealt_to_tiles(in_wave, "query_block", query_blocks))
-        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        askers, offers = map(_by_tile, _tiles(visits, in_wave, len(regions.blocks), query_block))
+        return askers.cogroup(offers).applyInArrow(search_tile, "query_id long, vec_id long, score long")
 
     def ranked(found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    first, *later = _waves(candidate_blocks)
-    best = ranked(matches(asking, first))
-    for wave in later:
+    best = ranked(matches(asking.withColumns({"region": regions.home(), "meet": F.lit([0])}), range(1)))
+    for wave in regions.waves():
         best = stored(best)
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
         floored = asking.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
-        best = ranked(best.drop("rank").union(matches(floored, wave)))
+        best = ranked(best.drop("rank").union(matches(_route(floored, regions, wave), wave)))
     return best
