@@ -177,7 +177,8 @@ def test_header_that_many_files_share_is_scored_once(spark, monkeypatch):
 @pytest.mark.parametrize("min_similarity", [0.3, licenses.MIN_SIMILARITY])
 def test_result_equals_scoring_every_run_of_units_against_every_template(spark, min_similarity):
     def terms(text: str) -> Counter:
-        words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", text.lower())
+        spelled = text.lower().replace("licence", "license").replace("https:", "http:")
+        words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", spelled)
         return Counter([*words, *pairwise(words)])
 
     def unit_vector(text: str) -> dict:
