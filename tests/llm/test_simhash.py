@@ -10,7 +10,7 @@ import xxhash
 from tests.llm.support import documents, prose, with_clashes
 from tests.support.compare import assert_rows, rows_of, table
 from tests.support.frames import frame
-from topicmill.llm import queries, simhash
+from topicmill.llm import key_filter, queries, simhash
 from topicmill.llm.components import connected_components
 
 
@@ -75,7 +75,9 @@ def test_components_of_a_chain_a_hub_and_a_pair(spark):
     assert all(root in nodes for root, nodes in members.items())
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("filter_bytes", [1, 1 << 20])
+def test_one_row_of_each_group_stays(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(key_filter, "_MAX_FILTER_BYTES", filter_bytes)
     long, other = prose(1, 3_000), prose(2, 50)
     rows = [(5, long), (3, f"{long} more"), (9, long.upper()), (4, other), (4, other), (None, other), (4, "same id")]
     rows += [(7, None), (8, ""), (None, "without an id")]
@@ -86,5 +88,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(simhash.near_duplicate_groups(docs).drop("fingerprint"), groups)
 
 
+def test_documents_without_a_near_duplicate_all_stay(spark):
+    rows = [(seed, prose(seed, 60)) for seed in range(20)]
+    assert_rows(simhash.drop_near_duplicates(documents(spark, rows)), rows)
+
+
 def test_no_documents(spark, empty_corpus_dir):
     assert rows_of(queries.simhash_groups(spark, empty_corpus_dir)) == []

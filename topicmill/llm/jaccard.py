@@ -26,13 +26,12 @@ from topicmill.kernels.arrays import list_sizes
 from topicmill.llm.batches import from_bytes, ranges, to_bytes
 from topicmill.llm.components import connected_components
 from topicmill.llm.frames import document_key, stored
+from topicmill.llm.key_filter import may_be_among
 from topicmill.llm.shingles import with_sets
 from topicmill.llm.skew import KeyLoad, salted_join
-from topicmill.operators.tasks import add_up, spread
+from topicmill.operators.tasks import spread
 
 _BITMAP_BITS = 1024
-_FILTER_BYTES_PER_KEY = 4
-_MAX_FILTER_BYTES = 64 << 20
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
 _PAIRS_AT_ONCE = 1 << 16
@@ -70,27 +69,6 @@ def _signed(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return stored(texts.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
-def _may_be_among(key: Column, keys: DataFrame) -> Column:
-    """A test that every ``key`` of a table passes and few others, so that most rows need not enter a join with it.
-
-    It looks one hash up in a broadcast set of bits. Beyond the bound on that set's size, more of the others pass.
-    """
-    size = min(_MAX_FILTER_BYTES, 1 + _FILTER_BYTES_PER_KEY * keys.count())
-
-    def mark(batch: pa.RecordBatch) -> np.ndarray:
-        bits, places = np.zeros(size, np.uint8), batch["place"].to_numpy()
-        np.bitwise_or.at(bits, places // 8, (1 << places % 8).astype(np.uint8))
-        return bits
-
-    marked = add_up(keys.select(F.pmod(F.xxhash64("key"), F.lit(8 * size)).alias("place")), mark, np.bitwise_or, size)
-    shared = keys.sparkSession.sparkContext.broadcast(np.zeros(size, np.uint8) if marked is None else marked)
-
-    def is_marked(places: pa.Array) -> pa.Array:
-        return pa.array(shared.value[places.to_numpy() // 8] >> places.to_numpy() % 8 & 1 == 1)
-
-    return F.arrow_udf(is_marked, "boolean").asNondeterministic()(F.pmod(F.xxhash64(key), F.lit(8 * size)))
-
-
 def _contenders(docs: DataFrame, signed: DataFrame, distinct: DataFrame, shingle_words: int) -> DataFrame:
     """The ``node``, ``size`` and ``shingles`` of the different sets that their signatures do not prove to be alone."""
     own = (
@@ -104,7 +82,7 @@ def _contenders(docs: DataFrame, signed: DataFrame, distinct: DataFrame, shingle
     )
     doubtful = distinct.where("size > 0").join(own, "node", "left").where("coalesce(own, 0) < needed")
     keys = stored(doubtful.select("key", "node"))
-    likely = docs.select(document_key().alias("key"), "text").where(_may_be_among(F.col("key"), keys))
+    likely = docs.select(document_key().alias("key"), "text").where(may_be_among(F.col("key"), keys))
     texts = likely.join(keys, "key").dropDuplicates(["key"]).select("node", "text")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
