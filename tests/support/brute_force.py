@@ -5,6 +5,7 @@ import io
 import math
 import re
 from collections import Counter
+from copy import copy
 from functools import cache
 
 import numpy as np
@@ -240,6 +241,31 @@ class Head:
         self.weights = self.weights - rate * correction * self.m / (np.sqrt(self.v) + 1e-8)
 
 
+class Replicas:
+    """Copies of a head that take turns on the rows of each batch."""
+
+    def __init__(self, head: Head, count: int):
+        self.heads = [copy(head) for _ in range(count)]
+
+    def batches(self, rows: list) -> list[list]:
+        size = 16 * len(self.heads)
+        return [rows[at : at + size] for at in range(0, len(rows) - size + 1, size)]
+
+    def update(self, rows: list, rate: float, class_weights: dict[str, float] | None = None) -> float:
+        """Returns the unweighted mean loss before the update."""
+        losses = []
+        for turn, head in enumerate(self.heads):
+            losses.append(head.loss(own := rows[turn :: len(self.heads)]))
+            head.update(own, rate, class_weights)
+        return sum(losses) / len(losses)
+
+    def average(self) -> Head:
+        means = np.mean([(head.weights, head.m, head.v) for head in self.heads], axis=0)
+        for head in self.heads:
+            head.weights, head.m, head.v = means
+        return self.heads[0]
+
+
 def classifier(data_dir: str, place: int = -1):
     """A function from a text to ``predicted``, ``prob`` and ``probs`` under one of the stored heads."""
     head, model = Head.stored(data_dir, place), text_model(data_dir)

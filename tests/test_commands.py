@@ -306,6 +306,7 @@ def test_query_stores_its_result(spark, run, awkward_dir, tmp_path):
         ("tokenize-spaced {tables}/documents.parquet {tables} {out}", "tokens"),
         ("export-pipeline {tables} {out}/model --encoder {tables}", "model/stages/2_*/data"),
         ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --batch-size 99", "checkpoints/*"),
+        ("train-head {tables}/hidden_states.parquet {out} --width 32 --epochs 1 --replicas 2", "checkpoints/*"),
         ("train-on-tokens {tables}/headlines.parquet {out} --encoder {tables} --labels DIY 园艺", "pipeline/*/2_*/data"),
         ("stream-predict {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "predictions"),
         ("stream-topics {tables}/incoming_lines.parquet {heads} {out} --encoder {tables}", "counts/*"),

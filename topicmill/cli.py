@@ -71,6 +71,8 @@ _SCHEDULE: Options = {
     "--evaluate-every": {"type": int, "default": TrainSettings.evaluate_every, "help": "steps; 0 for only at the end"},
     "--evaluate-each-epoch": {"action": "store_true", "help": "also evaluate after each epoch's last update"},
     "--workers": {"type": int, "help": "tasks of a barrier stage that share each batch; for very large models"},
+    "--replicas": {"type": int, "help": "tasks that each train a copy on batches of their own; copies are averaged"},
+    "--average-every": {"type": int, "default": TrainSettings.average_every, "help": "steps between two averagings"},
     "--loss-window": {"type": int, "default": TrainSettings.loss_window, "help": "batches per reported mean loss"},
 }
 _TRAIN: Options = _UPDATES | _WEIGHTS | _BATCHES | _SCHEDULE

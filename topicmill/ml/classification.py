@@ -22,7 +22,7 @@ from topicmill.operators.encoder import Encoder
 from topicmill.operators.ranking import at_random, by_id
 from topicmill.operators.sampling import SEED
 from topicmill.operators.scoring import best_label, label_name
-from topicmill.operators.training_set import TrainingSet
+from topicmill.operators.training_set import AVERAGE_EVERY, TrainingSet
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder
 from topicmill.storage import materialize
 
@@ -81,9 +81,12 @@ class HeadTrainer(ml.Estimator, _HeadColumns, HasLabelCol, DefaultParamsReadable
     epochs = Param(Params._dummy(), "epochs", "passes over the rows", TypeConverters.toInt)
     rate = Param(Params._dummy(), "rate", "learning rate", TypeConverters.toFloat)
     classWeighted = Param(Params._dummy(), "classWeighted", "let all labels count alike", TypeConverters.toBoolean)
+    replicas = Param(Params._dummy(), "replicas", "if above 0, tasks that each train a copy", TypeConverters.toInt)
+    averageEvery = Param(Params._dummy(), "averageEvery", "steps between averagings of copies", TypeConverters.toInt)
 
     def __init__(self, **params: object):
         super().__init__()
+        self._setDefault(replicas=0, averageEvery=AVERAGE_EVERY)
         self._setDefault(idCols=["row_no"], shuffle=True, seed=SEED, batchSize=BATCH_SIZE, batchesPerEpoch=0)
         self._setDefault(epochs=descent.EPOCHS, rate=descent.LEARNING_RATE, classWeighted=False)._set(**params)
 
@@ -97,7 +100,14 @@ class HeadTrainer(ml.Estimator, _HeadColumns, HasLabelCol, DefaultParamsReadable
             raise ValueError("there are no rows with a label and features to train on")
         order = at_random(ids, setting(self.seed), "shuffle") if setting(self.shuffle) else by_id(*ids)
         rule = descent.UpdateRule(setting(self.rate), setting(self.classWeighted))
-        with TrainingSet(examples, order, None, setting(self.batchSize), setting(self.batchesPerEpoch) or None) as data:
+        with TrainingSet(
+            examples,
+            order,
+            batch_size=setting(self.batchSize),
+            batches_per_epoch=setting(self.batchesPerEpoch) or None,
+            replicas=setting(self.replicas) or None,
+            average_every=setting(self.averageEvery),
+        ) as data:
             (model,) = descent.sweep(data, Model.zeros(data.labels, len(first.inputs)), [rule], setting(self.epochs))
         return self._copyValues(TopicHead(model))
 

@@ -2,7 +2,7 @@
 
 A large batch is one Spark aggregation: tasks sum the gradient over their share of it, and only the sums come back.
 Those are never larger than the model, whatever the size of the data, and hold only the embedding rows in use.
-Small batches are not worth a job each, so thousands of them are taken in one; see ``lockstep``.
+Small batches are not worth a job each, so thousands of them are taken in one; see ``lockstep`` and ``averaging``.
 """
 
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -17,6 +17,7 @@ from topicmill.kernels import objective
 from topicmill.kernels.attention import Tensors
 from topicmill.kernels.objective import Examples, Gradient, gradient_sums
 from topicmill.model import Model
+from topicmill.operators.averaging import update_replicas
 from topicmill.operators.lockstep import Stretch, update_in_lockstep
 from topicmill.operators.scoring import known_examples
 from topicmill.operators.tasks import add_up
@@ -89,10 +90,12 @@ def update(
 ) -> Stretch:
     """In one job, update each model by its rule once for each of some batches of one part.
 
-    The result has the models' states after the ``kept`` batches and after the last.
+    The result has the models' states after the ``kept`` batches and after the last. Replicas give only the last.
     """
     class_weights = [data.class_weights if rule.class_weighted else np.ones(len(data.labels)) for rule in rules]
     rates, last = [rule.rate for rule in rules], batch_nos[-1]
+    if data.replicas:
+        return update_replicas(data, batch_nos, models, rates, class_weights)
     if data.batches_per_part > 1:
         return update_in_lockstep(data, batch_nos, models, rates, class_weights, {*kept, last})
     blocks, tasks = data.blocks(last)
@@ -111,8 +114,9 @@ def train_epoch(
     """Go through the batches from ``first_batch`` on, job by job, with the states after those that ``keeps`` accepts.
 
     Where the jobs end does not depend on ``first_batch``, so a resumed epoch ends them as the stopped one did.
+    Replicas are averaged after every kept batch, so that its state is all that is needed to go on from there.
     """
-    states_per_job = max(1, MAX_STATE_BYTES // max(3 * _weight_bytes(models), 1))
+    states_per_job = 1 if data.replicas else max(1, MAX_STATE_BYTES // max(3 * _weight_bytes(models), 1))
     for start in range(0, data.batches, data.batches_per_part):
         part = range(start, min(start + data.batches_per_part, data.batches))
         kept = list(filter(keeps, part))

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import BarrierTaskContext, TaskContext
 
-from topicmill.kernels.objective import Examples, Gradient, gradient_sums
+from topicmill.kernels.objective import Gradient, gradient_sums
 from topicmill.model import Model
-from topicmill.operators.training_set import TrainingSet, examples_in
+from topicmill.operators.training_set import TrainingSet, batches_in
 
 
 class Stretch(NamedTuple):
@@ -44,16 +44,12 @@ def update_in_lockstep(
     kept: Collection[int],
 ) -> Stretch:
     """Update each model once for each of some batches of one part; return their states after the ``kept`` ones."""
-    shares, workers = data.shares(batch_nos.start // data.batches_per_part)
-    edges = data.batch_size * np.arange(batch_nos.start, batch_nos.stop + 1)
+    (shares, workers), edges = data.shares(batch_nos), data.edges(batch_nos)
 
     def work(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = pa.concat_batches([examples_in(blocks) for blocks in packed]).sort_by("position")
-        examples, bounds = Examples.of(in_order), np.searchsorted(in_order["position"], edges).tolist()
         current, reports = models, TaskContext.get().partitionId() == 0
         losses, states = {}, {}
-        for batch_no, start, end in zip(batch_nos, bounds, bounds[1:]):
-            share = examples.between(start, end)
+        for batch_no, share in zip(batch_nos, batches_in(packed, edges)):
             own = [gradient_sums(model.weights, weights, share) for model, weights in zip(current, class_weights)]
             sums = own if workers == 1 else _all_reduce(own)
             current = [old.updated(total.mean(old.weights), rate) for old, total, rate in zip(current, sums, rates)]

@@ -39,6 +39,8 @@ ENCODER_ROWS_PER_TASK = 2_000
 # What a worker that makes many updates holds at once; 250 MB at a thousand features.
 MAX_ROWS_PER_WORKER = 32_000
 
+AVERAGE_EVERY = 100
+
 _MEASURED_ROWS = 10_000
 
 # Small row groups let Spark split a batch over all cores. Parquet must be told to look at
@@ -96,6 +98,13 @@ def portions_of(packed: pa.RecordBatch) -> Iterator[Examples]:
     return (Examples.of(examples[at : at + _MEASURED_ROWS]) for at in range(0, len(examples), _MEASURED_ROWS))
 
 
+def batches_in(packed: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[Examples]:
+    """A worker's examples, in order, between each two consecutive ``edges`` of their positions."""
+    in_order = pa.concat_batches([examples_in(blocks) for blocks in packed]).sort_by("position")
+    examples, bounds = Examples.of(in_order), np.searchsorted(in_order["position"], edges).tolist()
+    return map(examples.between, bounds, bounds[1:])
+
+
 def _unpacking(measure: Measure) -> Callable[[pa.RecordBatch], np.ndarray]:
     return lambda packed: sum(map(measure, portions_of(packed)))
 
@@ -125,7 +134,8 @@ class TrainingSet:
     ``batches_per_epoch`` overrides ``batch_size``, so that batches grow with the data and the
     number of updates does not. A batch of more than ``rows_per_task`` examples is a part of its own, for many
     tasks to share. Smaller batches, and those that a fixed number of ``workers`` share, are stored in parts of
-    as many as these can hold. Use the set in a ``with`` block to release its cache.
+    as many as these can hold. With ``replicas``, each of them takes ``batch_size`` examples of every batch, and a part
+    has at most ``average_every`` batches. Use the set in a ``with`` block to release its cache.
     """
 
     def __init__(
@@ -138,24 +148,32 @@ class TrainingSet:
         test_batch_size: int = BATCH_SIZE,
         rows_per_task: int = HEAD_ROWS_PER_TASK,
         workers: int | None = None,
+        replicas: int | None = None,
+        average_every: int = AVERAGE_EVERY,
     ):
         if any(size is not None and size < 1 for size in (batch_size, test_batch_size, batches_per_epoch, workers)):
             raise ValueError("batch sizes, batches_per_epoch and workers must be positive")
-        self.spark = examples.sparkSession
-        self._rows_per_task, self._workers = rows_per_task, workers or 1
+        if replicas is not None and (min(replicas, average_every) < 1 or workers or batches_per_epoch):
+            raise ValueError("replicas and average_every must be positive, and exclude workers and batches_per_epoch")
+        self.spark, self.replicas = examples.sparkSession, replicas
+        self._rows_per_task, self._workers = rows_per_task, workers or replicas or 1
         self._cached: dict[int, tuple[DataFrame, int]] = {}
 
         examples = _taking_part(examples, labels)
         self._take_census(examples, labels)
         self.test_rows -= self.test_rows % test_batch_size
         if batches_per_epoch is None:
-            self.batch_size, self.batches = batch_size, self.train_rows // batch_size
+            self.batch_size = batch_size * (replicas or 1)
+            self.batches = self.train_rows // self.batch_size
         else:
             self.batch_size = self.train_rows // batches_per_epoch
             # The one batch of all examples is there even if it is empty.
             self.batches = batches_per_epoch if self.batch_size or batches_per_epoch == 1 else 0
-        held_rows = self._workers * MAX_ROWS_PER_WORKER
-        held_batches = held_rows // max(self.batch_size, 1) if workers or self.batch_size <= rows_per_task else 1
+        held_batches = self._workers * MAX_ROWS_PER_WORKER // max(self.batch_size, 1)
+        if replicas:
+            held_batches = min(held_batches, average_every)
+        elif not workers and self.batch_size > rows_per_task:
+            held_batches = 1
         self.batches_per_part = max(1, min(self.batches, held_batches))
         self._parts_per_folder = max(1, math.ceil(self.batches / self.batches_per_part / MAX_FOLDERS))
         others = examples.drop("inputs", "position").columns
@@ -177,21 +195,30 @@ class TrainingSet:
         """A part's stored blocks, and the number of tasks that they are spread over."""
         return self._cached.get(part) or self._open(part)
 
-    def shares(self, part: int) -> tuple[DataFrame, int]:
-        """A part's blocks in one partition per worker, each with an even share of every batch; and their number.
+    def edges(self, batch_nos: range) -> np.ndarray:
+        """The position at which each of some batches starts, followed by that at which the last one ends."""
+        return self.batch_size * np.arange(batch_nos.start, batch_nos.stop + 1)
 
-        There are never more workers than a batch has rows, or than the session runs tasks at once.
+    def shares(self, batch_nos: range) -> tuple[DataFrame, int]:
+        """Some batches of one part in one partition per worker, each with an even share of all; and their number.
+
+        Workers that wait for each other are never more than a batch has rows, or than the session runs tasks at once.
         """
         slots = self.spark.sparkContext.defaultParallelism // int(self.spark.conf.get("spark.task.cpus", "1"))
-        workers = min(self._workers, self.batch_size, max(slots, 1))
+        workers = self.replicas or min(self._workers, self.batch_size, max(slots, 1))
+        start, end = self.edges(batch_nos)[[0, -1]]
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for examples in map(examples_in, batches):
-                turns = examples["position"].to_numpy() % workers
-                dealt = [_to_block(examples.filter(turns == worker)) for worker in range(workers)]
-                yield pa.record_batch({"worker": np.arange(workers, dtype=np.int32), "block": dealt})
-
-        blocks, _ = self.blocks(part)
+                positions = examples["position"].to_numpy()
+                wanted = np.flatnonzero((start <= positions) & (positions < end))
+                wanted = wanted[np.argsort(positions[wanted] % workers)]
+                turns, firsts = np.unique(positions[wanted] % workers, return_index=True)
+                if len(turns):
+                    dealt = [_to_block(examples.take(own)) for own in np.split(wanted, firsts[1:])]
+                    yield pa.record_batch({"worker": turns.astype(np.int32), "block": dealt})
+
+        blocks, _ = self.blocks(batch_nos.start // self.batches_per_part)
         if workers == 1:
             return blocks.coalesce(1), workers
         return blocks.mapInArrow(deal, "worker int, block binary").repartitionById(workers, "worker"), workers

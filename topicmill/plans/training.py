@@ -51,6 +51,8 @@ def training_set_for(
         settings.batches_per_epoch,
         rows_per_task=rows_per_task,
         workers=settings.workers,
+        replicas=settings.replicas,
+        average_every=settings.average_every,
     )
 
 

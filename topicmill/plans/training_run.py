@@ -22,7 +22,7 @@ from topicmill.model import Model
 from topicmill.operators import descent
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.history import LOSS_WINDOW
-from topicmill.operators.training_set import TrainingSet
+from topicmill.operators.training_set import AVERAGE_EVERY, TrainingSet
 from topicmill.plans.reporting import report
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder
 from topicmill.sources.training_log import TrainingLog
@@ -32,7 +32,7 @@ from topicmill.sources.training_log import TrainingLog
 class TrainSettings:
     """How to train.
 
-    Each update builds on the one before, so only large batches can keep a cluster busy. On a large corpus set
+    Each update builds on the one before, so a small batch cannot keep a cluster busy. On a large corpus set
     ``batches_per_epoch``, which overrides ``batch_size``, and a rate to match; the defaults suit small batches.
     ``evaluate_every`` counts steps, and ``None`` turns that off. The mean loss of every ``loss_window`` batches
     of an epoch is logged as ``window_loss``.
@@ -41,6 +41,9 @@ class TrainSettings:
     With ``workers``, so many tasks of a barrier stage share every batch and keep the model between updates. Spark
     takes a second for each of their exchanges, so that pays only for a model that takes longer to send with a job.
     Barrier stages do not run under dynamic allocation.
+
+    With ``replicas``, so many tasks each take ``batch_size`` rows per step and update their own copy of the model.
+    The copies are averaged at least every ``average_every`` steps, before each evaluation and at the end of an epoch.
     """
 
     model_name: str = "topics"
@@ -54,6 +57,8 @@ class TrainSettings:
     evaluate_each_epoch: bool = False
     loss_window: int = LOSS_WINDOW
     workers: int | None = None
+    replicas: int | None = None
+    average_every: int = AVERAGE_EVERY
 
     def evaluates(self, step: int, ends_epoch: bool, ends_run: bool) -> bool:
         """Whether the model is evaluated after that step."""

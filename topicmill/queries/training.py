@@ -42,6 +42,11 @@ RESUMED_FINE_TUNING = TrainSettings(batches_per_epoch=12, evaluate_at_end=False)
 FROZEN_ENCODER = TrainSettings(batches_per_epoch=11, rate=0.003)
 FINE_TUNING = TrainSettings(batches_per_epoch=11, rate=0.001, evaluate_every=20)
 
+# Replicas keep batches of 16 rows. It is their number that grows with the data, so that of the steps has a bound.
+REPLICATED_HEAD = TrainSettings(epochs=2, rate=0.02, evaluate_every=None, evaluate_at_end=False)
+REPLICATED_FINE_TUNING = TrainSettings(epochs=2, rate=0.001, evaluate_every=None, evaluate_each_epoch=True)
+MIN_REPLICAS, ROWS_PER_REPLICA = 4, 12_500
+
 CANDIDATE_RATES = ("0.00002", "0.002", "0.05")
 ROWS_PER_RARE_ROW = 200
 
@@ -96,6 +101,17 @@ def fit_in_lockstep(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_table(spark, model.labels, weight=model.head)
 
 
+def _replicated(settings: TrainSettings, rows: DataFrame) -> TrainSettings:
+    return replace(settings, replicas=max(MIN_REPLICAS, rows.count() // ROWS_PER_REPLICA))
+
+
+def fit_with_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of a head that replicas train from zero in batches of 16, and average every hundred steps."""
+    settings = _replicated(REPLICATED_HEAD, read_table(spark, data_dir, "hidden_states"))
+    model = _train_from_zero(spark, data_dir, settings).final
+    return head_table(spark, model.labels, weight=model.head)
+
+
 def fit_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifth step of ``fit_minibatch`` evaluated, and whether its accuracy earned a checkpoint."""
     log = _train_from_zero(spark, data_dir, replace(FROM_ZERO, evaluate_every=5)).log
@@ -142,6 +158,12 @@ def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_on_headlines(spark, data_dir, FINE_TUNING, fine_tune=True)
 
 
+def finetune_with_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``finetune_encoder`` in two epochs of 16-row batches, by replicas that are averaged every hundred steps."""
+    settings = _replicated(REPLICATED_FINE_TUNING, read_table(spark, data_dir, "headlines"))
+    return _train_on_headlines(spark, data_dir, settings, fine_tune=True)
+
+
 def resume_finetuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy by step as the newest fine-tuned model is restored, evaluated and trained on in all weights.
 
