@@ -91,8 +91,10 @@ def test_only_the_lost_replica_is_repeated_with_all_its_models(spark, tmp_path,
 def test_all_encoder_weights_and_moments_are_averaged(spark, awkward_dir, encoder):
     corpus = read_table(spark, awkward_dir, "headlines").dropna().selectExpr("*", "'train' AS split")
     with TrainingSet(encoder.inputs(put_in_order(corpus, by_id("row_no"))), None, batch_size=4, replicas=2) as data:
-        start = Model.zeros(data.labels, 32).extended(encoder.weights)
-        (found,) = descent.update(data, range(1, 4), [start], [descent.UpdateRule(0.01)]).states[3]
+        fresh, rules = Model.zeros(data.labels, 32).extended(encoder.weights), [descent.UpdateRule(0.01)]
+        # Other batches go first, so that rows which no replica touches have momentum.
+        (start,) = descent.update(data, range(4, 7), [fresh], rules).states[6]
+        (found,) = descent.update(data, range(1, 4), [start], rules).states[3]
         rows = data.examples().orderBy("row_no").collect()
     examples = [{"label_id": data.labels.index(row.label), "inputs": row.inputs} for row in rows]
     copies = [start, start]
@@ -106,6 +108,14 @@ def test_all_encoder_weights_and_moments_are_averaged(spark, awkward_dir, encode
             np.testing.assert_allclose(tensor, np.mean([getattr(own, part)[name] for own in copies], 0), atol=1e-12)
 
 
+def test_replica_returns_only_the_embedding_rows_of_its_own_tokens(encoder):
+    vast = {"embedding": np.random.default_rng(0).normal(size=(100_000, 32))}
+    model = Model.zeros(LABELS, 32).extended(encoder.weights | vast)
+    blocks = [pa.record_batch({"label_id": [0], "inputs": [inputs]}) for inputs in ([4, 99_999, 7, 2], [4, 7, 0, 2])]
+    own = averaging.train_copy(model, 0.01, np.ones(3), list(map(objective.Examples.of, blocks)))
+    assert own.rows.tolist() == [0, 2, 4, 7, 99_999] and own.tensors["embedding"].shape == (5, 3 * 32 + 1)
+
+
 def test_estimator_trains_with_replicas(spark):
     train = made_up_examples(3 * 2 * 16, 5)
     rows = [(row_no, *row) for row_no, row in enumerate(train)]

@@ -3,38 +3,83 @@
 Each step gives every replica a batch of its own. Between two averagings the replicas exchange nothing, so they are
 ordinary tasks: there may be more of them than cores, and a lost one is repeated alone. Weights and optimizer moments
 are summed in a tree. The result depends on the number of replicas, but not on the cluster or on how rows are stored.
+
+A replica trains and returns only the embedding rows of its own tokens. Its other rows would just run out their
+momentum, which is the same in every replica and is therefore worked out once.
 """
 
 import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from topicmill.kernels.objective import gradient_sums
+from topicmill.kernels.objective import EMBEDDING, Examples, Gradient, gradient_sums
 from topicmill.model import Model
 from topicmill.operators.lockstep import Stretch
-from topicmill.operators.tasks import sum_over
+from topicmill.operators.tasks import add_up
 from topicmill.operators.training_set import TrainingSet, batches_in
+from topicmill.session import concurrently
 
 _STATE = ("weights", "m", "v")
 
 
-def _tensors(models: Sequence[Model]) -> list[np.ndarray]:
-    return [tensor for model in models for part in _STATE for tensor in getattr(model, part).values()]
+def _state(model: Model, name: str) -> np.ndarray:
+    """A tensor and its two moments, side by side."""
+    return np.concatenate([getattr(model, part)[name] for part in _STATE], axis=-1)
+
 
+def _narrowed(model: Model, rows: np.ndarray) -> Model:
+    """The model with only some of its embedding rows."""
+    parts = {part: getattr(model, part) for part in _STATE}
+    return replace(model, **{part: own | {EMBEDDING: own[EMBEDDING][rows]} for part, own in parts.items()})
 
-def _with_tensors(model: Model, tensors: Iterator[np.ndarray], updates: int) -> Model:
-    """The model after so many more updates, with the next tensors as its state, in the order of ``_tensors``."""
-    state = {part: {name: next(tensors) for name in getattr(model, part)} for part in _STATE}
-    step = None if model.step is None else model.step + updates
-    return replace(model, **state, updates=model.updates + updates, step=step)
 
+def train_copy(model: Model, rate: float, class_weights: np.ndarray, batches: Sequence[Examples]) -> Gradient:
+    """One replica's work, in the form of a gradient so that it adds up like one.
 
-def _shaped_like(flat: np.ndarray, tensors: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    pieces = np.split(flat, np.cumsum([tensor.size for tensor in tensors]))
-    return (piece.reshape(tensor.shape) for piece, tensor in zip(pieces, tensors))
+    That is each step's sums of class weights and losses, and the ``_state`` of each tensor after the last step.
+    An embedding row ends in a 1, to count the replicas that had it.
+    """
+    rows, totals = None, []
+    if EMBEDDING in model.weights:
+        rows = np.unique(np.concatenate([batch.inputs for batch in batches]))
+        model = _narrowed(model, rows)
+        batches = [batch._replace(inputs=np.searchsorted(rows, batch.inputs)) for batch in batches]
+    for batch in batches:
+        sums = gradient_sums(model.weights, class_weights, batch)
+        model = model.updated(sums.mean(model.weights), rate)
+        totals.append((sums.weight, sums.loss))
+    states = {name: _state(model, name) for name in model.weights}
+    if rows is not None:
+        states[EMBEDDING] = np.column_stack([states[EMBEDDING], np.ones(len(rows))])
+    return Gradient(*np.transpose(totals), states, rows)
+
+
+def _idle_embedding(model: Model, rate: float, steps: int) -> np.ndarray | None:
+    """The ``_state`` of the embedding after so many updates without a gradient; ``None`` if it is not trained."""
+    if EMBEDDING not in model.weights:
+        return None
+    moving = np.flatnonzero(model.m[EMBEDDING].any(axis=1) | model.v[EMBEDDING].any(axis=1))
+    state, idle = _state(model, EMBEDDING), _narrowed(model, moving)
+    for _ in range(steps):
+        idle = idle.updated(dict.fromkeys(idle.weights, 0.0), rate)
+    state[moving] = _state(idle, EMBEDDING)
+    return state
+
+
+def _averaged(model: Model, total: Gradient, idle: np.ndarray | None, replicas: int) -> Model:
+    sums, steps = dict(total.tensors), len(total.loss)
+    if idle is not None:
+        trained, holders = np.hsplit(sums[EMBEDDING], [-1])
+        sums[EMBEDDING] = replicas * idle
+        sums[EMBEDDING][total.rows] = trained + (replicas - holders) * idle[total.rows]
+    means = {name: np.split(sums[name] / replicas, len(_STATE), axis=-1) for name in model.weights}
+    state = {part: {name: own[place].copy() for name, own in means.items()} for place, part in enumerate(_STATE)}
+    step = None if model.step is None else model.step + steps
+    return replace(model, **state, updates=model.updates + steps, step=step)
 
 
 def update_replicas(
@@ -49,21 +94,25 @@ def update_replicas(
     A step's loss is the mean over the examples of all replicas, each measured by its own replica's copy.
     """
     (shares, replicas), edges = data.shares(batch_nos), data.edges(batch_nos)
-    no_losses = np.zeros((len(batch_nos), len(models), 2))
 
     def work(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, losses = models, no_losses.copy()
-        for step, share in enumerate(batches_in(packed, edges)):
-            sums = [gradient_sums(model.weights, weights, share) for model, weights in zip(current, class_weights)]
-            current = [old.updated(total.mean(old.weights), rate) for old, total, rate in zip(current, sums, rates)]
-            losses[step] = [(total.loss, total.weight) for total in sums]
-        yield pa.record_batch({"result": [pickle.dumps(np.concatenate([losses, *_tensors(current)], axis=None))]})
-
-    def add_results(results: pa.RecordBatch) -> np.ndarray:
-        return sum(pickle.loads(result.as_buffer()) for result in results["result"])
-
-    layout = [no_losses, *_tensors(models)]
-    total = sum_over(shares.mapInArrow(work, "result binary"), add_results, sum(map(np.size, layout)), replicas)
-    means = _shaped_like(total / replicas, layout)
-    losses = {batch_no: (sums[:, 0] / sums[:, 1]).tolist() for batch_no, sums in zip(batch_nos, next(means))}
-    return Stretch(losses, {batch_nos[-1]: [_with_tensors(model, means, len(batch_nos)) for model in models]})
+        batches = list(batches_in(packed, edges))
+        copies = [tuple(train_copy(*own, batches)) for own in zip(models, rates, class_weights, strict=True)]
+        yield pa.record_batch({"copies": [pickle.dumps(copies)]})
+
+    def add(these: list[tuple], those: list[tuple]) -> list[tuple]:
+        return [tuple(Gradient(*one).plus(Gradient(*other))) for one, other in zip(these, those)]
+
+    def unpack(results: pa.RecordBatch) -> list[tuple]:
+        return reduce(add, (pickle.loads(copies.as_buffer()) for copies in results["copies"]))
+
+    state_bytes = len(_STATE) * sum(tensor.nbytes for model in models for tensor in model.weights.values())
+    totals, idle = concurrently(
+        data.spark,
+        lambda: add_up(shares.mapInArrow(work, "copies binary"), unpack, add, state_bytes, replicas),
+        lambda: [_idle_embedding(model, rate, len(batch_nos)) for model, rate in zip(models, rates)],
+    )
+    totals = [Gradient(*total) for total in totals]
+    losses = np.transpose([total.loss / total.weight for total in totals]).tolist()
+    averages = [_averaged(*own, replicas) for own in zip(models, totals, idle)]
+    return Stretch(dict(zip(batch_nos, losses)), {batch_nos[-1]: averages})
