@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import duckdb_rows, with_clashes
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.frames import frame
 from topicmill.llm import clustering, queries
 from topicmill.session import forced_settings
@@ -77,6 +77,29 @@ def test_distances_are_exact_up_to_64_bits_and_refused_beyond(spark):
         clustering.cluster_vectors(frame(spark, VECTORS, [(1, [largest + 1])]), dimensions=1)
 
 
+def test_stored_centroids_place_a_stream_as_clustering_did(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(0).integers(-50, 50, (40, 3)).tolist()))
+    table, clusters, arriving, placed = frame(spark, VECTORS, rows), *(str(tmp_path / name) for name in "cap")
+    clustering.cluster_vectors(table, clusters=5, rounds=1, dimensions=3).clusters().write.parquet(clusters)
+    table.write.parquet(arriving)
+    centroids = clustering.read_centroids(spark.read.parquet(clusters))
+    stream = clustering.assign_clusters(spark.readStream.schema(VECTORS).parquet(arriving), centroids).writeStream
+    stream.trigger(availableNow=True).start(placed, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.read.parquet(placed).drop("vector"), plain_k_means(rows, clusters=5, rounds=1)[0], tolerance=0)
+    with pytest.raises(ValueError, match="without gaps"):
+        clustering.read_centroids(spark.read.parquet(clusters).where("cluster != 2"))
+
+
+def test_odd_vectors_are_placed_nowhere_and_keep_their_rows(spark):
+    centroids, odd = np.array([[2, 0], [0, 2]]), [None, [], [1, None], [1, 2, 3], [2**62, 0], [0, -(2**63)]]
+    rows = [(1, [1, 1]), (1, [1, 1]), (None, [-1, 3]), *enumerate(odd, 2)]
+    table = with_clashes(frame(spark, VECTORS, rows), "cluster", "result")
+    placed = clustering.assign_clusters(table, centroids).select("vec_id", "cluster", "distance", "result")
+    expected = [(1, 0, 2), (1, 0, 2), (None, 1, 2), *((vec_id, None, None) for vec_id, _ in rows[3:])]
+    assert_rows(placed, [(*row, "theirs") for row in expected])
+    assert "Exchange" not in plan_of(placed) and clustering.assign_clusters(table.limit(0), centroids).isEmpty()
+
+
 def test_query_equals_its_sql(spark, corpus_dir):
     expected = duckdb_rows(corpus_dir, queries.VECTOR_CLUSTERS_SQL)
     assert_rows(queries.vector_clusters(spark, corpus_dir), expected, tolerance=0)

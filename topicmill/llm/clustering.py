@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from topicmill.kernels.arrays import from_matrix, list_sizes, list_values, offsets_of
 from topicmill.llm.frames import stored, with_fields
+from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tasks import batch_udf, spread
 
 CLUSTERS = 16
@@ -81,8 +82,13 @@ def _stored_planes(lists: pa.Array, dimensions: int) -> np.ndarray:
     return words[offsets_of(counts)[:-1, None] + np.minimum(np.arange(counts.max()), counts[:, None] - 1)]
 
 
+def _component_limit(dimensions: int) -> int:
+    """How far from 0 components may lie for all squared distances to fit in 64 bits."""
+    return math.isqrt((2**63 - 1) // dimensions) // 2
+
+
 def _pack(vectors: DataFrame, dimensions: int) -> DataFrame:
-    limit = math.isqrt((2**63 - 1) // dimensions) // 2
+    limit = _component_limit(dimensions)
 
     def pack_planes(lists: pa.Array) -> pa.Array:
         components = list_values(lists).reshape(-1, dimensions)
@@ -197,3 +203,35 @@ def cluster_vectors(
         if np.array_equal(before, centroids):
             break
     return Clustering(centroids, stored(_assigned(packed, centroids)))
+
+
+def read_centroids(clusters: DataFrame) -> np.ndarray:
+    """The centroids of a stored ``Clustering.clusters``; raises ``ValueError`` unless it holds each exactly once."""
+    most = MAX_CENTROID_COMPONENTS
+    table = collect_bounded(clusters.select("cluster", "centroid"), "centroids", most, 16 * most).sort_by("cluster")
+    if not len(table) or table["cluster"].to_pylist() != list(range(len(table))):
+        raise ValueError("there must be clusters, numbered from 0 without gaps or repeats")
+    return np.array(table["centroid"].to_pylist(), np.int64)
+
+
+def assign_clusters(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Add to every row the ``cluster`` of given centroids nearest to its integer ``vector``, and squared ``distance``.
+
+    This places vectors that arrive after clustering. Nothing is shuffled or stored, so the rows may be a stream.
+    Ties go to the smaller number. A vector gets nulls if it is null, holds a null, is not as long as the centroids,
+    or lies so far out that its distance could exceed 64 bits. Repeated rows stay, the new columns replace any of the
+    same names, and an empty table gives no rows.
+    """
+    if not 0 < centroids.size <= MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"the centroids must have from 1 to {MAX_CENTROID_COMPONENTS:,} components in all")
+    dimensions, limit, packed_centroids = centroids.shape[1], _component_limit(centroids.shape[1]), to_planes(centroids)
+    if not -limit <= centroids.min() <= centroids.max() <= limit:
+        raise ValueError(f"the centroids' components must lie within {limit:,} of 0")
+
+    def nearest_centroid(lists: pa.Array) -> pa.Array:
+        planes = to_planes(list_values(lists).reshape(-1, dimensions))
+        return pa.StructArray.from_arrays(_nearest(planes, packed_centroids), type=_NEAREST)
+
+    vector = F.col("vector").cast("array<long>")
+    usable = (F.array_size(vector) == dimensions) & F.forall(vector, lambda x: x.between(-limit, limit))
+    return with_fields(vectors, batch_udf(nearest_centroid, _NEAREST, once=True)(F.when(usable, vector)))
