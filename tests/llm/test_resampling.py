@@ -81,5 +81,18 @@ def test_draw_favours_the_target_and_leaves_its_rows_unchanged(spark):
     assert "Exchange" not in plan_of(resampling.weigh(docs, model))
 
 
+def test_stored_model_weighs_later_texts_like_the_fitted_one(spark, tmp_path):
+    raw, target = (documents(spark, [(seed, prose(seed, 500))]) for seed in (1, 2))
+    fitted, path = resampling.ImportanceModel.fit(raw, target, buckets=97, longest_gram=3), str(tmp_path / "gains")
+    fitted.to_table(spark).repartition(3).write.parquet(path)
+    model = resampling.ImportanceModel.from_table(gains := spark.read.parquet(path))
+    texts = [*ODD_TEXTS, prose(3, 200)]
+    own_gains = [fitted.gains[buckets_of(text, 97, 3)].tolist() for text in texts]
+    expected = [(doc_id, sum(own) // max(len(own), 1)) for doc_id, own in enumerate(own_gains)]
+    assert_rows(resampling.weigh(documents(spark, enumerate(texts)), model).select("doc_id", "weight"), expected)
+    with pytest.raises(ValueError, match="gaps or repeats"):
+        resampling.ImportanceModel.from_table(gains.union(gains))
+
+
 def test_table_without_rows(spark, empty_corpus_dir):
     assert queries.benchmark_like_draw(spark, empty_corpus_dir).collect() == []

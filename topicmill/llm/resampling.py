@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.kernels.arrays import offsets_of
@@ -24,6 +24,7 @@ from topicmill.llm.batches import slices
 from topicmill.llm.frames import document_key, stored, with_fields
 from topicmill.operators.columns import unused_name
 from topicmill.operators.ranking import with_sorted_position
+from topicmill.operators.summaries import collect_bounded
 from topicmill.operators.tasks import spread, sum_over
 from topicmill.session import concurrently
 
@@ -104,6 +105,20 @@ class ImportanceModel:
         gains = np.floor(_SCALE * np.log(wanted * raw.sum() / (raw * wanted.sum())))
         return cls(gains.astype(np.int64), longest_gram)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``bucket`` with its ``gain``, to store. Later shards are then weighed alike, without counting again."""
+        table = pa.table({"bucket": np.arange(len(self.gains)), "gain": self.gains})
+        return spark.createDataFrame(table).withColumn("longest_gram", F.lit(self.longest_gram))
+
+    @classmethod
+    def from_table(cls, gains: DataFrame) -> "ImportanceModel":
+        """The model of a stored ``to_table``; raises ``ValueError`` if its buckets have gaps or repeats."""
+        columns = gains.select("bucket", "gain", "longest_gram")
+        table = collect_bounded(columns, "the gains", MAX_BUCKETS, 24 * MAX_BUCKETS).sort_by("bucket")
+        if not len(table) or not np.array_equal(table["bucket"], np.arange(len(table))):
+            raise ValueError("there must be buckets, numbered from 0 without gaps or repeats")
+        return cls(table["gain"].to_numpy(), table["longest_gram"][0].as_py())
+
 
 def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
     """Add to every row its text's ``n_words``, its ``n_features`` and their mean gain, rounded down, as ``weight``.
