@@ -26,7 +26,7 @@ from topicmill.kernels.arrays import list_sizes
 from topicmill.llm.batches import from_bytes, ranges, to_bytes
 from topicmill.llm.components import connected_components
 from topicmill.llm.frames import document_key, stored
-from topicmill.llm.key_filter import may_be_among
+from topicmill.llm.key_filter import keep_one_of_each, may_be_among
 from topicmill.llm.shingles import with_sets
 from topicmill.llm.skew import KeyLoad, salted_join
 from topicmill.operators.tasks import spread
@@ -260,6 +260,16 @@ def _components(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
         wave *= _WAVE_GROWTH
 
 
+def _grouped_sets(
+    docs: DataFrame, signed: DataFrame, settings: JoinSettings, *of_copies: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The different sets with their ``node`` and some aggregates of their rows; and the linked nodes' ``root``."""
+    one_row = F.expr("min(struct(row AS node, key, size, needed)) AS one")
+    distinct = stored(signed.groupBy("digest").agg(one_row, *of_copies).selectExpr("* EXCEPT (one)", "one.*"))
+    sets = _contenders(docs, signed, distinct, settings.shingle_words)
+    return distinct, _components(_profiles(sets, settings.min_percent), settings)
+
+
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -273,11 +283,8 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Other columns are ignored, and an empty table gives no rows.
     """
     signed = _signed(docs, settings)
-    one_row = F.expr("min(struct(row AS node, key, size, needed)) AS one")
     copies = F.min("key.doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    distinct = stored(signed.groupBy("digest").agg(one_row, *copies).selectExpr("* EXCEPT (one)", "one.*"))
-    sets = _contenders(docs, signed, distinct, settings.shingle_words)
-    roots = _components(_profiles(sets, settings.min_percent), settings)
+    distinct, roots = _grouped_sets(docs, signed, settings, *copies)
 
     together = F.min("first_id").alias("component_id"), F.sum("n_rows").alias("component_size")
     components = stored(distinct.join(roots, "node").groupBy("root").agg(*together))
@@ -290,3 +297,17 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
         "if(size > 0, first_id, key.doc_id) AS component_id",
         "if(size > 0, n_rows, 1) AS component_size",
     )
+
+
+def drop_similar(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Exactly one row of each group of ``similarity_groups``, unchanged: one with the smallest ``doc_id``, null last.
+
+    Null and blank texts stay, as they link with nothing, but of rows that are equal in id and text only one does.
+    A very long text counts whole. Other columns are kept whatever they are called, and an empty table gives no rows.
+    """
+    signed = _signed(docs, settings)
+    precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+    distinct, roots = _grouped_sets(docs, signed, settings, F.min(precedence).alias("first"))
+    groups = distinct.where("size > 0").join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    firsts = groups.agg(F.min("first").alias("first")).select("first.key")
+    return keep_one_of_each(docs, signed, firsts.union(signed.where("size = 0").select("key")))

@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.llm.frames import document_key, stored
+from topicmill.operators.columns import unused_name
 from topicmill.operators.tasks import add_up
 
 _FILTER_BYTES_PER_KEY = 4
@@ -30,3 +32,17 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
         return pa.array(shared.value[places.to_numpy() // 8] >> places.to_numpy() % 8 & 1 == 1)
 
     return F.arrow_udf(is_marked, "boolean").asNondeterministic()(F.pmod(F.xxhash64(key), F.lit(8 * size)))
+
+
+def keep_one_of_each(docs: DataFrame, keys: DataFrame, staying: DataFrame) -> DataFrame:
+    """One row of the documents for each ``key`` that is ``staying``; ``keys`` has the ``document_key`` of every row.
+
+    Only the texts that go or are repeated, and a few others, are shuffled.
+    """
+    firsts = staying.select("key").distinct().withColumn("stays", F.lit(True))
+    affected = stored(keys.groupBy("key").count().join(firsts, "key", "left").where("stays IS NULL OR count > 1"))
+
+    key, suspect = unused_name(docs, "key"), may_be_among(document_key(), affected)
+    going = affected.where("stays IS NULL").select(F.col("key").alias(key))
+    suspects = docs.where(suspect).withColumn(key, document_key()).dropDuplicates([key])
+    return docs.where(~suspect).union(suspects.join(going, key, "left_anti").drop(key))

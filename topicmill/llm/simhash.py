@@ -17,9 +17,8 @@ from xxhash import xxh64_intdigest
 
 from topicmill.llm.components import connected_components
 from topicmill.llm.frames import document_key, stored
-from topicmill.llm.key_filter import may_be_among
+from topicmill.llm.key_filter import keep_one_of_each
 from topicmill.llm.skew import salted_join
-from topicmill.operators.columns import unused_name
 from topicmill.operators.tasks import spread
 
 SHINGLE_WORDS = 4
@@ -202,10 +201,4 @@ def drop_near_duplicates(
     Who goes is decided on the keys alone. Only the texts that go or are repeated, and a few others, are shuffled.
     """
     prints, groups = _group(docs, shingle_words, max_distance)
-    firsts = groups.selectExpr("first AS key").distinct().withColumn("stays", F.lit(True))
-    affected = stored(prints.groupBy("key").count().join(firsts, "key", "left").where("stays IS NULL OR count > 1"))
-
-    key, suspect = unused_name(docs, "key"), may_be_among(document_key(), affected)
-    going = affected.where("stays IS NULL").select(F.col("key").alias(key))
-    suspects = docs.where(suspect).withColumn(key, document_key()).dropDuplicates([key])
-    return docs.where(~suspect).union(suspects.join(going, key, "left_anti").drop(key))
+    return keep_one_of_each(docs, prints, groups.selectExpr("first AS key"))
