@@ -32,6 +32,14 @@ _TOKENIZER = {"--tokenizer": {"required": True, "help": "JSON file of the tokeni
 _END_ID = {"--end-id": {"type": int, "required": True, "help": "the id that follows each document"}}
 
 
+def _importance_model(spark: SparkSession, docs: DataFrame, args: Args) -> resampling.ImportanceModel:
+    if bool(args.target) == bool(args.model):
+        raise ValueError("give either --target or --model")
+    if args.model:
+        return resampling.ImportanceModel.from_table(spark.read.parquet(args.model))
+    return resampling.ImportanceModel.fit(docs, spark.read.parquet(args.target), args.buckets)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     """Add each document's language and score."""
     labelled = spark.read.parquet(args.labelled) if args.labelled else docs
@@ -103,15 +111,33 @@ def cluster(spark: SparkSession, embeddings: DataFrame, args: Args) -> None:
     found.clusters().write.parquet(posixpath.join(args.output, "clusters"))
 
 
+def assign_clusters(spark: SparkSession, embeddings: DataFrame, args: Args) -> None:
+    """Give each vec_id and embedding the nearest of the clusters that the command cluster wrote."""
+    vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), args.scale).alias("vector"))
+    centroids = clustering.read_centroids(spark.read.parquet(args.clusters))
+    clustering.assign_clusters(vectors, centroids).drop("vector").write.parquet(args.output)
+
+
 def group_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     """Give each document its group under an exact Jaccard join of word shingles."""
     settings = jaccard.JoinSettings(args.shingle_words, args.min_percent)
     jaccard.similarity_groups(docs, settings).write.parquet(args.output)
 
 
+def drop_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
+    """Keep one document of each group of an exact Jaccard join."""
+    jaccard.drop_similar(docs, jaccard.JoinSettings(args.shingle_words, args.min_percent)).write.parquet(args.output)
+
+
+def fit_importance(spark: SparkSession, docs: DataFrame, args: Args) -> None:
+    """Count the documents and a target corpus once, and write the gains as a model for resample."""
+    model = resampling.ImportanceModel.fit(docs, spark.read.parquet(args.target), args.buckets)
+    model.to_table(spark).write.parquet(args.output)
+
+
 def resample(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     """Draw the documents that resemble a target corpus."""
-    model = resampling.ImportanceModel.fit(docs, spark.read.parquet(args.target), args.buckets)
+    model = _importance_model(spark, docs, args)
     resampling.resample(docs, model, args.percent, args.min_words, args.seed).write.parquet(args.output)
 
 
@@ -119,6 +145,12 @@ def _number(default: int | float, meaning: str) -> dict:
     return {"type": type(default), "default": default, "help": f"{meaning} (default: {default})"}
 
 
+_JOIN = {
+    "--shingle-words": _number(jaccard.JoinSettings.shingle_words, "words per shingle"),
+    "--min-percent": _number(jaccard.JoinSettings.min_percent, "least Jaccard similarity of a link, in percent"),
+}
+_BUCKETS = {"--buckets": _number(resampling.BUCKETS, "hash buckets for words and word pairs")}
+
 _COMMANDS = {
     identify_languages: {
         "--labelled": {"help": "documents with a lang to learn from, if not the input itself"},
@@ -161,15 +193,19 @@ _COMMANDS = {
         "--scale": _number(64, "factor by which components are multiplied before rounding down"),
         "--seed": _number(clustering.SEED, "seed of the first centroids"),
     },
-    group_similar: {
-        "--shingle-words": _number(jaccard.JoinSettings.shingle_words, "words per shingle"),
-        "--min-percent": _number(jaccard.JoinSettings.min_percent, "least Jaccard similarity of a link, in percent"),
+    assign_clusters: {
+        "--clusters": {"required": True, "help": "the table clusters that the command cluster wrote"},
+        "--scale": _number(64, "the scale that they were made with"),
     },
+    group_similar: _JOIN,
+    drop_similar: _JOIN,
+    fit_importance: {"--target": {"required": True, "help": "Parquet table with the text to resemble"}} | _BUCKETS,
     resample: {
-        "--target": {"required": True, "help": "Parquet table with the text to resemble"},
+        "--target": {"help": "Parquet table with the text to resemble"},
+        "--model": {"help": "what fit-importance wrote, instead of a target"},
         "--percent": _number(resampling.PERCENT, "share of the eligible documents to draw"),
         "--min-words": _number(resampling.MIN_WORDS, "fewest words of an eligible document"),
-        "--buckets": _number(resampling.BUCKETS, "hash buckets for words and word pairs"),
+        **_BUCKETS,
         "--seed": _number(resampling.SEED, "seed of the draw"),
     },
 }
