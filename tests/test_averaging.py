@@ -12,6 +12,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.test_lockstep import LABELS, made_up_examples, serial_log, training_set_of
+from topicmill import learner
 from topicmill.kernels import objective
 from topicmill.ml.classification import HeadTrainer
 from topicmill.model import Model
@@ -74,7 +75,7 @@ def test_only_the_lost_replica_is_repeated_with_all_its_models(spark, tmp_path,
             raise OSError("an executor loss, made up for the test")
         return gradient_sums(*arguments)
 
-    monkeypatch.setattr(averaging, "gradient_sums", failing_once)
+    monkeypatch.setattr(learner, "gradient_sums", failing_once)
     train, rules = made_up_examples(3 * 2 * 16, 4), [descent.UpdateRule(0.01), descent.UpdateRule(0.1, True)]
     with training_set_of(spark, train, replicas=2) as data:
         models = descent.sweep(data, Model.zeros(LABELS, 32), rules, epochs=1)

@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
+from topicmill import learner
 from topicmill.kernels import objective
 from topicmill.model import Model
-from topicmill.operators import descent, lockstep, tasks, training_set
+from topicmill.operators import descent, tasks, training_set
 from topicmill.operators.ranking import by_id
 from topicmill.operators.training_set import TrainingSet
 from topicmill.plans.training_run import TrainSettings, run_training
@@ -85,7 +86,7 @@ def test_job_is_run_again_when_a_worker_fails_between_updates(spark, tmp_path, m
             raise OSError("an executor loss, made up for the test")
         return gradient_sums(weights, class_weights, examples)
 
-    monkeypatch.setattr(lockstep, "gradient_sums", failing_once)
+    monkeypatch.setattr(learner, "gradient_sums", failing_once)
     train, settings = made_up_examples(3 * 16, 5), TrainSettings(epochs=1, rate=0.01)
     with training_set_of(spark, train, workers=workers) as data:
         stretch = descent.update(data, range(3), [Model.zeros(LABELS, 32)], [descent.UpdateRule(settings.rate)])

@@ -16,6 +16,11 @@ BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
 MAX_LABELS = 10_000
 
 
+def step_size(rate: float, updates: np.ndarray | int) -> np.ndarray | float:
+    """The rate of the update with that number, from 1, corrected for moments that started at 0."""
+    return rate * np.sqrt(1 - BETA2**updates) / (1 - BETA1**updates)
+
+
 def as_tensor(values: list, what: str) -> np.ndarray:
     """Nested lists as an array of doubles; raises ``ValueError`` if they are ragged or not finite."""
     try:
@@ -105,7 +110,7 @@ class Model:
     def updated(self, gradient: Tensors, rate: float) -> "Model":
         """The model after one Adam update."""
         updates = self.updates + 1
-        size = rate * np.sqrt(1 - BETA2**updates) / (1 - BETA1**updates)
+        size = step_size(rate, updates)
         m = {name: BETA1 * old + (1 - BETA1) * gradient[name] for name, old in self.m.items()}
         v = {name: BETA2 * old + (1 - BETA2) * gradient[name] ** 2 for name, old in self.v.items()}
         weights = {name: old - size * m[name] / (np.sqrt(v[name]) + EPSILON) for name, old in self.weights.items()}

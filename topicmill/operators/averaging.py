@@ -16,68 +16,39 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
-from topicmill.kernels.objective import EMBEDDING, Examples, Gradient, gradient_sums
+from topicmill.kernels.objective import EMBEDDING, Examples, Gradient
+from topicmill.learner import STATE, Learner, idle_embedding, state_of
 from topicmill.model import Model
 from topicmill.operators.lockstep import Stretch
 from topicmill.operators.tasks import add_up
 from topicmill.operators.training_set import TrainingSet, batches_in
-from topicmill.session import concurrently
-
-_STATE = ("weights", "m", "v")
-
-
-def _state(model: Model, name: str) -> np.ndarray:
-    """A tensor and its two moments, side by side."""
-    return np.concatenate([getattr(model, part)[name] for part in _STATE], axis=-1)
-
-
-def _narrowed(model: Model, rows: np.ndarray) -> Model:
-    """The model with only some of its embedding rows."""
-    parts = {part: getattr(model, part) for part in _STATE}
-    return replace(model, **{part: own | {EMBEDDING: own[EMBEDDING][rows]} for part, own in parts.items()})
 
 
 def train_copy(model: Model, rate: float, class_weights: np.ndarray, batches: Sequence[Examples]) -> Gradient:
     """One replica's work, in the form of a gradient so that it adds up like one.
 
-    That is each step's sums of class weights and losses, and the ``_state`` of each tensor after the last step.
+    That is each step's sums of class weights and losses, and the ``state_of`` each tensor after the last step.
     An embedding row ends in a 1, to count the replicas that had it.
     """
-    rows, totals = None, []
-    if EMBEDDING in model.weights:
-        rows = np.unique(np.concatenate([batch.inputs for batch in batches]))
-        model = _narrowed(model, rows)
-        batches = [batch._replace(inputs=np.searchsorted(rows, batch.inputs)) for batch in batches]
+    learner, totals = Learner(model, rate, class_weights, len(batches)), []
     for batch in batches:
-        sums = gradient_sums(model.weights, class_weights, batch)
-        model = model.updated(sums.mean(model.weights), rate)
+        learner.update(sums := learner.gradient(batch))
         totals.append((sums.weight, sums.loss))
-    states = {name: _state(model, name) for name in model.weights}
+    trained, rows = learner.changes()
+    states = {name: state_of(trained, name) for name in trained.weights}
     if rows is not None:
         states[EMBEDDING] = np.column_stack([states[EMBEDDING], np.ones(len(rows))])
     return Gradient(*np.transpose(totals), states, rows)
 
 
-def _idle_embedding(model: Model, rate: float, steps: int) -> np.ndarray | None:
-    """The ``_state`` of the embedding after so many updates without a gradient; ``None`` if it is not trained."""
-    if EMBEDDING not in model.weights:
-        return None
-    moving = np.flatnonzero(model.m[EMBEDDING].any(axis=1) | model.v[EMBEDDING].any(axis=1))
-    state, idle = _state(model, EMBEDDING), _narrowed(model, moving)
-    for _ in range(steps):
-        idle = idle.updated(dict.fromkeys(idle.weights, 0.0), rate)
-    state[moving] = _state(idle, EMBEDDING)
-    return state
-
-
-def _averaged(model: Model, total: Gradient, idle: np.ndarray | None, replicas: int) -> Model:
+def _averaged(model: Model, total: Gradient, rate: float, replicas: int) -> Model:
     sums, steps = dict(total.tensors), len(total.loss)
-    if idle is not None:
-        trained, holders = np.hsplit(sums[EMBEDDING], [-1])
+    if total.rows is not None:
+        (trained, holders), idle = np.hsplit(sums[EMBEDDING], [-1]), idle_embedding(model, rate, steps)
         sums[EMBEDDING] = replicas * idle
         sums[EMBEDDING][total.rows] = trained + (replicas - holders) * idle[total.rows]
-    means = {name: np.split(sums[name] / replicas, len(_STATE), axis=-1) for name in model.weights}
-    state = {part: {name: own[place].copy() for name, own in means.items()} for place, part in enumerate(_STATE)}
+    means = {name: np.split(sums[name] / replicas, len(STATE), axis=-1) for name in model.weights}
+    state = {part: {name: own[place].copy() for name, own in means.items()} for place, part in enumerate(STATE)}
     step = None if model.step is None else model.step + steps
     return replace(model, **state, updates=model.updates + steps, step=step)
 
@@ -106,13 +77,9 @@ def update_replicas(
     def unpack(results: pa.RecordBatch) -> list[tuple]:
         return reduce(add, (pickle.loads(copies.as_buffer()) for copies in results["copies"]))
 
-    state_bytes = len(_STATE) * sum(tensor.nbytes for model in models for tensor in model.weights.values())
-    totals, idle = concurrently(
-        data.spark,
-        lambda: add_up(shares.mapInArrow(work, "copies binary"), unpack, add, state_bytes, replicas),
-        lambda: [_idle_embedding(model, rate, len(batch_nos)) for model, rate in zip(models, rates)],
-    )
-    totals = [Gradient(*total) for total in totals]
+    state_bytes = len(STATE) * sum(tensor.nbytes for model in models for tensor in model.weights.values())
+    copies = shares.mapInArrow(work, "copies binary")
+    totals = [Gradient(*total) for total in add_up(copies, unpack, add, state_bytes, replicas)]
     losses = np.transpose([total.loss / total.weight for total in totals]).tolist()
-    averages = [_averaged(*own, replicas) for own in zip(models, totals, idle)]
+    averages = [_averaged(*own, replicas) for own in zip(models, totals, rates)]
     return Stretch(dict(zip(batch_nos, losses)), {batch_nos[-1]: averages})

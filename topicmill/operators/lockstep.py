@@ -3,6 +3,7 @@
 The models go to the workers once. Each worker holds its share of every batch of a stretch, sums its gradient, and
 applies the sum of all workers' gradients to its own copy, so the copies stay equal and only gradients ever travel.
 Several workers form a barrier stage and exchange them through ``allGather``; a single one has nothing to exchange.
+Only the embedding rows of the stretch's tokens are updated there and come back; see ``learner``.
 The job has no effect but its result, so Spark simply runs it again when a task fails or an executor is lost.
 """
 
@@ -16,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import BarrierTaskContext, TaskContext
 
-from topicmill.kernels.objective import Gradient, gradient_sums
+from topicmill.kernels.objective import Gradient
+from topicmill.learner import Changes, Learner
 from topicmill.model import Model
 from topicmill.operators.training_set import TrainingSet, batches_in
 
@@ -47,20 +49,25 @@ def update_in_lockstep(
     (shares, workers), edges = data.shares(batch_nos), data.edges(batch_nos)
 
     def work(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, reports = models, TaskContext.get().partitionId() == 0
-        losses, states = {}, {}
+        learners = [Learner(*own, len(batch_nos)) for own in zip(models, rates, class_weights, strict=True)]
+        losses, states, reports = {}, {}, TaskContext.get().partitionId() == 0
         for batch_no, share in zip(batch_nos, batches_in(packed, edges)):
-            own = [gradient_sums(model.weights, weights, share) for model, weights in zip(current, class_weights)]
+            own = [learner.gradient(share) for learner in learners]
             sums = own if workers == 1 else _all_reduce(own)
-            current = [old.updated(total.mean(old.weights), rate) for old, total, rate in zip(current, sums, rates)]
+            for learner, total in zip(learners, sums):
+                learner.update(total)
             losses[batch_no] = [total.mean_loss for total in sums]
             if reports and batch_no in kept:
-                states[batch_no] = [vars(model) for model in current]
+                states[batch_no] = [(vars(model), rows) for model, rows in map(Learner.changes, learners)]
         if reports:
             yield pa.record_batch({"result": [pickle.dumps((losses, states))]})
 
+    def whole(sent: tuple[dict, np.ndarray | None], start: Model, rate: float) -> Model:
+        fields, rows = sent
+        return Changes(Model(**fields), rows).applied_to(start, rate)
+
     results = shares.mapInArrow(work, "result binary", barrier=workers > 1)
     # Spark gives up on a failed barrier stage that ends a job, but repeats one that feeds a shuffle.
     (result,) = (results.repartition(1) if workers > 1 else results).toArrow()["result"]
     losses, states = pickle.loads(result.as_buffer())
-    return Stretch(losses, {batch_no: [Model(**state) for state in own] for batch_no, own in states.items()})
+    return Stretch(losses, {batch_no: list(map(whole, own, models, rates)) for batch_no, own in states.items()})
