@@ -87,6 +87,13 @@ _FIT: Options = {
 }
 _RESUME: Options = {"--train-from": {"help": "a checkpoint to continue from"}}
 _FINE_TUNE: Options = {"--fine-tune": {"action": "store_true", "help": "train the encoder's weights too"}}
+_CSV: Options = {
+    "--columns": {
+        "nargs": 3,
+        "metavar": ("ID", "LABEL", "TEXT"),
+        "help": "find the columns of CSV files by these names in each header, instead of by position",
+    }
+}
 _TEXT: Options = {"--text-column": {"default": "text", "help": "the column that holds the text"}}
 _STREAM: Options = {"--interval": {"help": "such as '1 minute'; without it the job catches up and ends"}}
 
@@ -145,11 +152,11 @@ def _classifier(spark: SparkSession, args: Args) -> tuple[AnyEncoder, Model]:
     return _encoder(spark, args, model), model
 
 
-def _corpus(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, Sequence[str]]:
+def _corpus(spark: SparkSession, path: str, output: str, columns: list[str] | None) -> tuple[DataFrame, Sequence[str]]:
     """A corpus and the columns that identify its rows. Malformed CSV records are set aside below ``output``."""
     if not corpus_files.holds_csv(spark, path):
         return spark.read.parquet(path), ["row_no"]
-    records = corpus_files.read_folder(spark, path)
+    records = corpus_files.read_folder(spark, path, columns)
     curation.quarantine_malformed(records, output)
     return corpus_files.well_formed(records), corpus_files.RECORD_IDS
 
@@ -181,20 +188,20 @@ def merge_reviews(spark: SparkSession, args: Args) -> None:
     curation.merge_reviews(spark.read.schema(SCHEMAS["review_rows"]).parquet(args.reviews), table, args.quarantine)
 
 
-@_command("files output", _SPLIT, _BATCHES)
+@_command("files output", _CSV, _SPLIT, _BATCHES)
 def prepare(spark: SparkSession, args: Args) -> None:
     """Turn corpus CSV files into a label dictionary and shuffled train and test batches."""
-    records = corpus_files.read_folder(spark, args.files)
+    records = corpus_files.read_folder(spark, args.files, args.columns)
     preparation.prepare_training_set(records, args.output, _settings(SplitSettings, args), args.batch_size)
 
 
-@_command("corpus models", _ENCODER, _SPLIT, _TRAIN, _RESUME, _FINE_TUNE)
+@_command("corpus models", _CSV, _ENCODER, _SPLIT, _TRAIN, _RESUME, _FINE_TUNE)
 def train(spark: SparkSession, args: Args) -> None:
     """Train a classifier on a corpus, keeping the best checkpoints. The same command continues a stopped run."""
     start = load_model(spark, args.train_from).require_step() if args.train_from else None
     encoder = _encoder(spark, args, start)
     training.train_classifier(
-        *_corpus(spark, args.corpus, args.models),
+        *_corpus(spark, args.corpus, args.models, args.columns),
         encoder,
         args.models,
         _settings(TrainSettings, args),
@@ -204,11 +211,11 @@ def train(spark: SparkSession, args: Args) -> None:
     )
 
 
-@_command("file models", _ENCODER, _SPLIT, _TRAIN)
+@_command("file models", _CSV, _ENCODER, _SPLIT, _TRAIN)
 def train_on_file(spark: SparkSession, args: Args) -> None:
     """Train a head from zero on one large CSV file. The same command continues a stopped run."""
     settings, splitting = _settings(TrainSettings, args), _settings(SplitSettings, args)
-    training.train_on_file(spark, args.file, _encoder(spark, args), args.models, settings, splitting)
+    training.train_on_file(spark, args.file, _encoder(spark, args), args.models, settings, splitting, args.columns)
 
 
 @_command("states models", _TRAIN, _RESUME, {"--width": {"type": int, "required": True, "help": "numbers per vector"}})
@@ -223,11 +230,11 @@ def train_head(spark: SparkSession, args: Args) -> None:
         training.train_head(examples, order, args.width, args.models, settings)
 
 
-@_command("corpus models", _TOKENIZER, _SPLIT, _WEIGHTS, _FIT)
+@_command("corpus models", _CSV, _TOKENIZER, _SPLIT, _WEIGHTS, _FIT)
 def train_on_tokens(spark: SparkSession, args: Args) -> None:
     """Fit a classifier on tokens alone, without an encoder."""
     training.fit_token_classifier(
-        *_corpus(spark, args.corpus, args.models),
+        *_corpus(spark, args.corpus, args.models, args.columns),
         _tokenizer(spark, args),
         args.models,
         _settings(SplitSettings, args),
@@ -252,24 +259,23 @@ def train_on_workbooks(spark: SparkSession, args: Args) -> None:
     workbooks_to_model.workbooks_to_model(files, _encoder(spark, args), args.output, settings, splitting)
 
 
-@_command("corpus checkpoint output", _ENCODER, _SPLIT, _BATCHES)
+@_command("corpus checkpoint output", _CSV, _ENCODER, _SPLIT, _BATCHES)
 def test(spark: SparkSession, args: Args) -> None:
     """Report a model's accuracy on the held-out split, and write the misclassified headlines."""
-    splitting = _settings(SplitSettings, args)
-    evaluation.evaluate_checkpoint(
-        *_corpus(spark, args.corpus, args.output), *_classifier(spark, args), args.output, splitting, args.batch_size
-    )
+    corpus, splitting = _corpus(spark, args.corpus, args.output, args.columns), _settings(SplitSettings, args)
+    evaluation.evaluate_checkpoint(*corpus, *_classifier(spark, args), args.output, splitting, args.batch_size)
 
 
 @_command(
     "corpus output",
+    _CSV,
     _ENCODER,
     _DESCENT,
     {"--folds": {"type": int, "default": cross_validation.FOLDS, "help": "parts into which each label is dealt"}},
 )
 def cross_validate(spark: SparkSession, args: Args) -> None:
     """Judge every row by a head that was not trained on it, and write the doubtful labels for review."""
-    corpus, settings = _corpus(spark, args.corpus, args.output), _settings(TrainSettings, args)
+    corpus, settings = _corpus(spark, args.corpus, args.output, args.columns), _settings(TrainSettings, args)
     cross_validation.cross_validate(*corpus, _encoder(spark, args), args.output, args.folds, settings)
 
 
@@ -284,18 +290,18 @@ def send_to_review(spark: SparkSession, args: Args) -> None:
     review_queue.send_to_review(lines, *_classifier(spark, args), args.output, args.lines_per_book)
 
 
-@_command("table tokenizer output", _TEXT, _LOWERCASE)
+@_command("table tokenizer output", _CSV, _TEXT, _LOWERCASE)
 def tokenize(spark: SparkSession, args: Args) -> None:
     """Store the tokens and token ids of every text in a table."""
-    rows, _ = _corpus(spark, args.table, args.output)
+    rows, _ = _corpus(spark, args.table, args.output, args.columns)
     tokenizer = pretrained.load_tokenizer(spark, args.tokenizer, args.lowercase)
     preparation.store_tokens(rows, args.text_column, tokenizer, args.output)
 
 
-@_command("table tokenizer output", _TEXT)
+@_command("table tokenizer output", _CSV, _TEXT)
 def tokenize_spaced(spark: SparkSession, args: Args) -> None:
     """Store the words and token ids of spaced or mixed-script texts; this needs only a vocabulary."""
-    rows, _ = _corpus(spark, args.table, args.output)
+    rows, _ = _corpus(spark, args.table, args.output, args.columns)
     vocabulary = pretrained.load_vocabulary(spark, args.tokenizer)
     preparation.store_spaced_tokens(rows, args.text_column, vocabulary, args.output)
 
@@ -307,17 +313,17 @@ def save_tokenizer(spark: SparkSession, args: Args) -> None:
     pretrained.save_tokenizer(tokenizer.with_added_tokens(args.add), args.output)
 
 
-@_command("table output", _ENCODER, _TEXT)
+@_command("table output", _CSV, _ENCODER, _TEXT)
 def embed(spark: SparkSession, args: Args) -> None:
     """Store the feature vector of every text in a table."""
-    rows, _ = _corpus(spark, args.table, args.output)
+    rows, _ = _corpus(spark, args.table, args.output, args.columns)
     prediction.store_features(rows, args.text_column, _encoder(spark, args), args.output)
 
 
-@_command("table checkpoint output", _ENCODER, _TEXT)
+@_command("table checkpoint output", _CSV, _ENCODER, _TEXT)
 def predict(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table."""
-    rows, _ = _corpus(spark, args.table, args.output)
+    rows, _ = _corpus(spark, args.table, args.output, args.columns)
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
@@ -329,10 +335,10 @@ def export_pipeline(spark: SparkSession, args: Args) -> None:
     prediction.export_pipeline(encoder, model, args.output, args.text_column)
 
 
-@_command("table models output", _TEXT)
+@_command("table models output", _CSV, _TEXT)
 def predict_on_tokens(spark: SparkSession, args: Args) -> None:
     """Classify every text in a table with a model from train-on-tokens."""
-    rows, _ = _corpus(spark, args.table, args.output)
+    rows, _ = _corpus(spark, args.table, args.output, args.columns)
     prediction.store_token_predictions(rows, args.text_column, TokenClassifier.load(spark, args.models), args.output)
 
 

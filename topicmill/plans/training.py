@@ -124,15 +124,16 @@ def train_on_file(
     folder: str,
     settings: TrainSettings = TrainSettings(),
     splitting: SplitSettings = SplitSettings(),
+    columns: Sequence[str] | None = None,
 ) -> TrainedClassifier:
     """Train a head from zero on one corpus CSV file of any size, with its labels by falling count.
 
     Malformed records go to ``quarantine`` in the model folder, and those without label or text to ``set_aside``.
     A stopped run continues. Raises ``ValueError`` if the folder holds a checkpoint of another encoder, vocabulary
-    or dictionary.
+    or dictionary. ``columns`` is as in ``corpus_files.read_folder``.
     """
     require_one_encoder(spark, posixpath.join(folder, "checkpoints"), encoder.fingerprint)
-    records = corpus_files.read_file(spark, path)
+    records = corpus_files.read_file(spark, path, columns)
     corpus = corpus_files.well_formed(records)
 
     def index_labels() -> list[str]:
