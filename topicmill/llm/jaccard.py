@@ -11,11 +11,16 @@ Which pairs are counted follows from bounds that lose no link:
 4. Only the sets outside a bucket's largest group then look through it, tile by tile, for the sets of other
    groups that positions and bitmaps do not rule out. They try the likeliest few first, and more in later waves,
    until each is connected or refuted. So the pairs within a group are never listed.
+
+``similar_pairs`` gives every link between different sets instead. Two sets whose previous probes are equal too have
+met in an earlier bucket, so there it is the previous probe that takes the place of the group, in a single wave.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,7 @@ _BITMAP_BITS = 1024
 _FIRST_WAVE = 8
 _WAVE_GROWTH = 16
 _PAIRS_AT_ONCE = 1 << 16
+_OF_COPIES = "min(key.doc_id) AS first_id", "count(*) AS n_rows"
 
 
 @dataclass(frozen=True)
@@ -116,12 +122,15 @@ def _profiles(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _members(profiles: DataFrame, min_percent: int) -> DataFrame:
-    """One row per set and ``probe``. ``reach`` is the size of the largest partner that shares nothing rarer with it."""
-    probing = profiles.selectExpr(
-        "node", "size", "bitmap", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_probes)) AS (place, probe)"
-    )
+    """One row per set and ``probe``, with the ``previous`` one; the first has the set's own number instead.
+
+    ``reach`` is the size of the largest partner that shares nothing rarer with it.
+    """
+    probes = "posexplode(slice(shared, 1, n_probes)) AS (place, probe)"
+    probing = profiles.selectExpr("*", "size(shared) AS n_shared", probes)
+    previous = "coalesce(get(shared, place - 1), node) AS previous"
     reach = f"({100 + min_percent}L * (n_shared - place)) div {min_percent} - size AS reach"
-    return probing.selectExpr("probe", "node", "size", "size - n_shared AS n_own", reach, "bitmap")
+    return probing.selectExpr("probe", "node", "size", "size - n_shared AS n_own", reach, "bitmap", previous)
 
 
 def count_overlaps(pairs: DataFrame, sets: DataFrame, fragments: int) -> DataFrame:
@@ -148,7 +157,7 @@ def count_overlaps(pairs: DataFrame, sets: DataFrame, fragments: int) -> DataFra
     )
 
 
-def _likeliest(tiles: pa.RecordBatch, min_percent: int, wanted: int) -> Iterator[pa.RecordBatch]:
+def _likeliest(tiles: pa.RecordBatch, min_percent: int, wanted: float) -> Iterator[pa.RecordBatch]:
     """For each asker of some whole tiles, up to so many of the tile's sets that the bounds leave, nearest first."""
     columns = "node", "size", "reach", "n_own", "root", "asks", "opens"
     node, size, reach, n_own, root, asks, opens = (np.asarray(tiles[name]) for name in columns)
@@ -186,8 +195,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pending
 
 
-def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted: int) -> DataFrame:
-    """For each member ``a`` that ``asks``, up to so many possible partners ``b`` of another root, by ``place``."""
+def _seated(members: DataFrame, load: KeyLoad) -> DataFrame:
+    """Add whether a member ``asks``: all do but those of the ``root`` that is commonest in their bucket."""
+    largest = members.groupBy("probe", "root").count().groupBy("probe").agg(F.expr("max_by(root, count) AS largest"))
+    return load.join(members, stored(largest), "probe", by="node").withColumn("asks", F.expr("root != largest"))
+
+
+def _candidates(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted: float = math.inf) -> DataFrame:
+    """For each member ``a`` that ``asks``, up to so many possible partners ``b`` of another root from each tile."""
     min_percent, tile_size = settings.min_percent, settings.tile_size
     grids = members.groupBy("probe").agg(
         F.ceil(F.count_if("asks") / tile_size).alias("asking_parts"),
@@ -212,14 +227,19 @@ def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted
         for whole in _whole_tiles(batches):
             yield from _likeliest(whole, min_percent, wanted)
 
+    return tiles.mapInArrow(propose, "a long, b long, root_a long, root_b long, spare long")
+
+
+def _proposals(members: DataFrame, load: KeyLoad, settings: JoinSettings, wanted: int) -> DataFrame:
+    """So many of the likeliest ``_candidates`` of each asker over all its tiles, by ``place``."""
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("spare"), "b"))
-    proposed = tiles.mapInArrow(propose, "a long, b long, root_a long, root_b long, spare long").distinct()
+    proposed = _candidates(members, load, settings, wanted).distinct()
     return stored(proposed.withColumn("place", place).where(F.col("place") <= wanted))
 
 
 def _linked(pairs: DataFrame, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     counted = count_overlaps(pairs, profiles, settings.fragments)
-    return counted.where(f"100 * overlap >= {settings.min_percent} * (total - overlap)").select(pairs.columns)
+    return counted.where(f"100 * overlap >= {settings.min_percent} * (total - overlap)")
 
 
 def _stars(members: DataFrame, load: KeyLoad, profiles: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -235,12 +255,10 @@ def _stars(members: DataFrame, load: KeyLoad, profiles: DataFrame, settings: Joi
 
 def _components(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every ``node`` that may have a link, with the ``root`` of its component."""
-    members = stored(_members(profiles, settings.min_percent))
+    members = stored(_members(profiles, settings.min_percent).drop("previous"))
     load = KeyLoad.of(members, "probe")
     roots = _stars(members, load, profiles, settings)
-    rooted = members.join(roots, "node")
-    largest = rooted.groupBy("probe", "root").count().groupBy("probe").agg(F.expr("max_by(root, count) AS largest"))
-    seated = load.join(rooted, stored(largest), "probe", by="node").withColumn("asks", F.expr("root != largest"))
+    seated = _seated(members.join(roots, "node"), load)
 
     wave, tried = _FIRST_WAVE, []
     while True:
@@ -260,14 +278,23 @@ def _components(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
         wave *= _WAVE_GROWTH
 
 
-def _grouped_sets(
+def _all_links(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every two nodes ``a`` and ``b`` that link, with their ``overlap`` and ``total`` size."""
+    members = stored(_members(profiles, settings.min_percent).withColumnRenamed("previous", "root"))
+    load = KeyLoad.of(members, "probe")
+    candidates = _candidates(stored(_seated(members, load)), load, settings)
+    pairs = stored(candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return stored(_linked(pairs, profiles, settings))
+
+
+def _different_sets(
     docs: DataFrame, signed: DataFrame, settings: JoinSettings, *of_copies: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The different sets with their ``node`` and some aggregates of their rows; and the linked nodes' ``root``."""
+    """The different sets with their ``node`` and some aggregates of their rows; and their ``_profiles``."""
     one_row = F.expr("min(struct(row AS node, key, size, needed)) AS one")
     distinct = stored(signed.groupBy("digest").agg(one_row, *of_copies).selectExpr("* EXCEPT (one)", "one.*"))
     sets = _contenders(docs, signed, distinct, settings.shingle_words)
-    return distinct, _components(_profiles(sets, settings.min_percent), settings)
+    return distinct, _profiles(sets, settings.min_percent)
 
 
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -283,8 +310,8 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Other columns are ignored, and an empty table gives no rows.
     """
     signed = _signed(docs, settings)
-    copies = F.min("key.doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    distinct, roots = _grouped_sets(docs, signed, settings, *copies)
+    distinct, profiles = _different_sets(docs, signed, settings, *map(F.expr, _OF_COPIES))
+    roots = _components(profiles, settings)
 
     together = F.min("first_id").alias("component_id"), F.sum("n_rows").alias("component_size")
     components = stored(distinct.join(roots, "node").groupBy("root").agg(*together))
@@ -307,7 +334,51 @@ def drop_similar(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     """
     signed = _signed(docs, settings)
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
-    distinct, roots = _grouped_sets(docs, signed, settings, F.min(precedence).alias("first"))
+    distinct, profiles = _different_sets(docs, signed, settings, F.min(precedence).alias("first"))
+    roots = _components(profiles, settings)
     groups = distinct.where("size > 0").join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
     firsts = groups.agg(F.min("first").alias("first")).select("first.key")
     return keep_one_of_each(docs, signed, firsts.union(signed.where("size = 0").select("key")))
+
+
+class SimilarPairs(NamedTuple):
+    """The whole result of the join. Rows with equal shingles are one set, so copies are not expanded into pairs.
+
+    ``pairs`` has ``set_a`` and ``set_b``, their smallest ids ``doc_a`` and ``doc_b``, the smaller first, and their
+    ``overlap``, ``union_size`` and ``similarity``. ``members`` has each row's ``doc_id``, ``set_id`` and
+    ``n_shingles``, and as ``n_links`` the number of other rows that it links with, its copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
+    """Every link between different sets, for when groups are not enough, as in choosing a threshold.
+
+    Texts link as in ``similarity_groups``, however long they are. Null and blank ones share a set but link with
+    nothing. Repeated rows stay, and a set that only rows without a ``doc_id`` have comes first, with a null id.
+    Other columns are ignored, and an empty table gives no rows. Result and work grow with the square of the
+    different near copies of one text.
+    """
+    signed = _signed(docs, settings)
+    distinct, profiles = _different_sets(docs, signed, settings, *map(F.expr, _OF_COPIES))
+    links, sets = _all_links(profiles, settings), distinct.withColumn("set_id", F.lower(F.hex("digest")))
+    hubs = KeyLoad.of(links.selectExpr("explode(array(a, b)) AS node"), "node")
+    for own, other in ("ab", "ba"):
+        sides = sets.selectExpr(f"node AS {own}", f"struct(first_id, set_id, n_rows) AS side_{own}")
+        links = hubs.join(links, sides, own, by=other)
+    in_order = "least(side_a, side_b) AS a", "greatest(side_a, side_b) AS b"
+    links = stored(links.selectExpr(*in_order, "overlap", "total - overlap AS union_size"))
+
+    ends = links.selectExpr("inline(array(struct(a.set_id, b.n_rows), struct(b.set_id, a.n_rows)))")
+    partners = ends.groupBy("set_id").agg(F.sum("n_rows").alias("n_partners"))
+    counted = sets.join(partners, "set_id", "left").selectExpr(
+        "digest", "set_id", "if(size > 0, n_rows - 1 + coalesce(n_partners, 0), 0) AS n_links"
+    )
+    members = salted_join(signed, stored(counted), "digest", by="row")
+    names = "a.set_id AS set_a", "b.set_id AS set_b", "a.first_id AS doc_a", "b.first_id AS doc_b"
+    return SimilarPairs(
+        links.selectExpr(*names, "overlap", "union_size", "overlap / union_size AS similarity"),
+        members.selectExpr("key.doc_id", "set_id", "size AS n_shingles", "n_links"),
+    )
