@@ -90,6 +90,21 @@ def test_stored_centroids_place_a_stream_as_clustering_did(spark, tmp_path):
         clustering.read_centroids(spark.read.parquet(clusters).where("cluster != 2"))
 
 
+def test_further_rounds_end_where_one_longer_run_does(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-500, 500, (200, 3)).tolist()))
+    table = with_clashes(frame(spark, VECTORS, [*rows, (200, None), (201, [1, None, 3]), (202, [1])]), "planes")
+    first = clustering.cluster_vectors(table, clusters=5, rounds=1, dimensions=3)
+    found = clustering.refine_clusters(table, clustering.read_centroids(first.clusters()), rounds=2)
+    assignments, centroids = plain_k_means(rows, clusters=5, rounds=3)
+    assert_rows(found.assignments, assignments, tolerance=0)
+    assert found.centroids.tolist() == centroids != first.centroids.tolist()
+
+    unmoved = clustering.refine_clusters(table.limit(0), found.centroids)
+    assert unmoved.centroids.tolist() == centroids and unmoved.assignments.isEmpty()
+    with pytest.raises(ValueError, match="must lie within"):
+        clustering.refine_clusters(table, np.array([[2**40, 0, 0]]))
+
+
 def test_odd_vectors_are_placed_nowhere_and_keep_their_rows(spark):
     centroids, odd = np.array([[2, 0], [0, 2]]), [None, [], [1, None], [1, 2, 3], [2**62, 0], [0, -(2**63)]]
     rows = [(1, [1, 1]), (1, [1, 1]), (None, [-1, 3]), *enumerate(odd, 2)]

@@ -181,6 +181,14 @@ class Clustering:
         return self.assignments.sparkSession.createDataFrame(pa.table(table))
 
 
+def _after_rounds(packed: DataFrame, centroids: np.ndarray, rounds: int) -> Clustering:
+    for _ in range(rounds):
+        before, centroids = centroids, _moved(packed, centroids)
+        if np.array_equal(before, centroids):
+            break
+    return Clustering(centroids, stored(_assigned(packed, centroids)))
+
+
 def cluster_vectors(
     vectors: DataFrame, clusters: int = CLUSTERS, rounds: int = ROUNDS, dimensions: int = DIMENSIONS, seed: int = SEED
 ) -> Clustering:
@@ -197,12 +205,25 @@ def cluster_vectors(
     if min(clusters, dimensions) < 1 or rounds < 0 or clusters * dimensions > MAX_CENTROID_COMPONENTS:
         raise ValueError(f"clusters times dimensions must be from 1 to {MAX_CENTROID_COMPONENTS:,}, and rounds from 0")
     packed = _pack(vectors, dimensions)
-    centroids = _first_centroids(packed, clusters, dimensions, seed)
-    for _ in range(rounds):
-        before, centroids = centroids, _moved(packed, centroids)
-        if np.array_equal(before, centroids):
-            break
-    return Clustering(centroids, stored(_assigned(packed, centroids)))
+    return _after_rounds(packed, _first_centroids(packed, clusters, dimensions, seed), rounds)
+
+
+def _check_centroids(centroids: np.ndarray) -> None:
+    if not 0 < centroids.size <= MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"the centroids must have from 1 to {MAX_CENTROID_COMPONENTS:,} components in all")
+    limit = _component_limit(centroids.shape[1])
+    if not -limit <= centroids.min() <= centroids.max() <= limit:
+        raise ValueError(f"the centroids' components must lie within {limit:,} of 0")
+
+
+def refine_clusters(vectors: DataFrame, centroids: np.ndarray, rounds: int = ROUNDS) -> Clustering:
+    """``cluster_vectors`` from given centroids, which keep their numbers; odd vectors and ties are treated alike.
+
+    On the same vectors, further rounds end where one longer run would, so a long fit can be stored in stages.
+    On a grown table they adapt the clusters. An empty table leaves the centroids where they are.
+    """
+    _check_centroids(centroids)
+    return _after_rounds(_pack(vectors, centroids.shape[1]), centroids, rounds)
 
 
 def read_centroids(clusters: DataFrame) -> np.ndarray:
@@ -222,11 +243,8 @@ def assign_clusters(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     or lies so far out that its distance could exceed 64 bits. Repeated rows stay, the new columns replace any of the
     same names, and an empty table gives no rows.
     """
-    if not 0 < centroids.size <= MAX_CENTROID_COMPONENTS:
-        raise ValueError(f"the centroids must have from 1 to {MAX_CENTROID_COMPONENTS:,} components in all")
+    _check_centroids(centroids)
     dimensions, limit, packed_centroids = centroids.shape[1], _component_limit(centroids.shape[1]), to_planes(centroids)
-    if not -limit <= centroids.min() <= centroids.max() <= limit:
-        raise ValueError(f"the centroids' components must lie within {limit:,} of 0")
 
     def nearest_centroid(lists: pa.Array) -> pa.Array:
         planes = to_planes(list_values(lists).reshape(-1, dimensions))
