@@ -81,6 +81,17 @@ def test_draw_favours_the_target_and_leaves_its_rows_unchanged(spark):
     assert "Exchange" not in plan_of(resampling.weigh(docs, model))
 
 
+def test_few_texts_but_the_drawn_ones_enter_the_join(spark, monkeypatch):
+    filters, may_be_among = [], resampling.may_be_among
+    monkeypatch.setattr(resampling, "may_be_among", lambda *given: filters.append(may_be_among(*given)) or filters[0])
+    docs = documents(spark, [(doc_id, prose(doc_id, 20)) for doc_id in range(2_000)])
+    model = resampling.ImportanceModel.fit(docs, docs.limit(0))
+    expected = resampling.draw_ranks(docs, model, percent=10).where("rank IS NOT NULL").select("doc_id").collect()
+    assert_rows(resampling.resample(docs, model, percent=10).select("doc_id"), expected)
+    assert len(expected) == 200 <= docs.where(filters[0]).count() < 300
+    assert resampling.resample(docs, model, percent=0).isEmpty()
+
+
 def test_stored_model_weighs_later_texts_like_the_fitted_one(spark, tmp_path):
     raw, target = (documents(spark, [(seed, prose(seed, 500))]) for seed in (1, 2))
     fitted, path = resampling.ImportanceModel.fit(raw, target, buckets=97, longest_gram=3), str(tmp_path / "gains")

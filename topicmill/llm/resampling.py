@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from topicmill.kernels.arrays import offsets_of
 from topicmill.llm.batches import slices
 from topicmill.llm.frames import document_key, stored, with_fields
+from topicmill.llm.key_filter import may_be_among
 from topicmill.operators.columns import unused_name
 from topicmill.operators.ranking import with_sorted_position
 from topicmill.operators.summaries import collect_bounded
@@ -173,7 +174,10 @@ def draw_ranks(
 def resample(
     docs: DataFrame, model: ImportanceModel, percent: int = PERCENT, min_words: int = MIN_WORDS, seed: int = SEED
 ) -> DataFrame:
-    """The rows that ``draw_ranks`` draws, unchanged. Rows that are equal in id and text stay or go together."""
-    key = unused_name(docs, "key")
-    drawn = _draw(docs, model, percent, min_words, seed).where("rank IS NOT NULL").select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key()).join(stored(drawn.distinct()), key, "left_semi").drop(key)
+    """The rows that ``draw_ranks`` draws, unchanged. Rows that are equal in id and text stay or go together.
+
+    Only the drawn texts, and a few others, are shuffled.
+    """
+    drawn = stored(_draw(docs, model, percent, min_words, seed).where("rank IS NOT NULL").select("key").distinct())
+    key, likely = unused_name(docs, "key"), docs.where(may_be_among(document_key(), drawn))
+    return likely.withColumn(key, document_key()).join(drawn.toDF(key), key, "left_semi").drop(key)
