@@ -106,7 +106,11 @@ def count_tokens(spark: SparkSession, docs: DataFrame, args: Args) -> None:
 def cluster(spark: SparkSession, embeddings: DataFrame, args: Args) -> None:
     """Cluster a table with vec_id and embedding, and write the tables assignments and clusters."""
     vectors = embeddings.select("vec_id", search.quantize(F.col("embedding"), args.scale).alias("vector"))
-    found = clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.dimensions, args.seed)
+    if args.start_from:
+        centroids = clustering.read_centroids(spark.read.parquet(args.start_from))
+        found = clustering.refine_clusters(vectors, centroids, args.rounds)
+    else:
+        found = clustering.cluster_vectors(vectors, args.clusters, args.rounds, args.dimensions, args.seed)
     found.assignments.write.parquet(posixpath.join(args.output, "assignments"))
     found.clusters().write.parquet(posixpath.join(args.output, "clusters"))
 
@@ -124,6 +128,13 @@ def group_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     jaccard.similarity_groups(docs, settings).write.parquet(args.output)
 
 
+def pair_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
+    """Write every link of an exact Jaccard join between different texts as pairs, and the documents as members."""
+    found = jaccard.similar_pairs(docs, jaccard.JoinSettings(args.shingle_words, args.min_percent))
+    for name, table in found._asdict().items():
+        table.write.parquet(posixpath.join(args.output, name))
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, args: Args) -> None:
     """Keep one document of each group of an exact Jaccard join."""
     jaccard.drop_similar(docs, jaccard.JoinSettings(args.shingle_words, args.min_percent)).write.parquet(args.output)
@@ -192,12 +203,14 @@ _COMMANDS = {
         "--dimensions": _number(clustering.DIMENSIONS, "components per vector"),
         "--scale": _number(64, "factor by which components are multiplied before rounding down"),
         "--seed": _number(clustering.SEED, "seed of the first centroids"),
+        "--start-from": {"help": "the table clusters of an earlier run, to go on from its centroids"},
     },
     assign_clusters: {
         "--clusters": {"required": True, "help": "the table clusters that the command cluster wrote"},
         "--scale": _number(64, "the scale that they were made with"),
     },
     group_similar: _JOIN,
+    pair_similar: _JOIN,
     drop_similar: _JOIN,
     fit_importance: {"--target": {"required": True, "help": "Parquet table with the text to resemble"}} | _BUCKETS,
     resample: {
