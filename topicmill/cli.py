@@ -327,12 +327,10 @@ def predict(spark: SparkSession, args: Args) -> None:
     prediction.store_predictions(rows, args.text_column, *_classifier(spark, args), args.output)
 
 
-@_command("checkpoint output", _TOKENIZER, _TEXT)
+@_command("checkpoint output", _ENCODER, _TEXT)
 def export_pipeline(spark: SparkSession, args: Args) -> None:
     """Save a checkpoint with its encoder and tokenizer as an MLlib PipelineModel, in a new folder."""
-    model = load_model(spark, args.checkpoint)
-    encoder = pretrained.load_encoder_for(spark, args.encoder, model, args.lowercase, args.max_length)
-    prediction.export_pipeline(encoder, model, args.output, args.text_column)
+    prediction.export_pipeline(*_classifier(spark, args), args.output, args.text_column)
 
 
 @_command("table models output", _CSV, _TEXT)

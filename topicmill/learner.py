@@ -50,7 +50,7 @@ def idle_embedding(model: Model, rate: float, steps: int) -> np.ndarray:
 
 
 class Changes(NamedTuple):
-    """A trained ``model`` whose embedding has only the ``rows`` that had a gradient; ``None`` if it has no embedding."""
+    """A trained ``model`` whose embedding has only the ``rows`` that had a gradient; ``None`` for a head alone."""
 
     model: Model
     rows: np.ndarray | None

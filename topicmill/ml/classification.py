@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.kernels.objective import HEAD
-from topicmill.ml.features import TextEncoder, WordTokenizer
+from topicmill.ml.features import OnnxEncoder, TextEncoder, WordTokenizer
 from topicmill.ml.persistence import StoredStage
 from topicmill.model import Model
 from topicmill.operators import descent
 from topicmill.operators.batching import BATCH_SIZE
 from topicmill.operators.columns import with_results
-from topicmill.operators.encoder import Encoder
+from topicmill.operators.encoder import AnyEncoder, Encoder
 from topicmill.operators.ranking import at_random, by_id
 from topicmill.operators.sampling import SEED
 from topicmill.operators.scoring import best_label, label_name
 from topicmill.operators.training_set import AVERAGE_EVERY, TrainingSet
 from topicmill.sources.checkpoints import Checkpoint, CheckpointFolder
+from topicmill.sources.model_files import OnnxModel
 from topicmill.storage import materialize
 
 _HEAD_FILE = "head.pt"
@@ -112,12 +113,17 @@ class HeadTrainer(ml.Estimator, _HeadColumns, HasLabelCol, DefaultParamsReadable
         return self._copyValues(TopicHead(model))
 
 
-def encoder_stages(encoder: Encoder, text: str = "text") -> Sequence[ml.Transformer]:
+def encoder_stages(encoder: AnyEncoder, text: str = "text") -> Sequence[ml.Transformer]:
     """The stages that add a text's ``token_ids`` and its ``features``."""
     tokenizer = WordTokenizer(encoder.tokenizer, inputCol=text, outputCol="token_ids", asIds=True)
-    return tokenizer, TextEncoder(encoder.network)
+    if isinstance(encoder, Encoder):
+        return tokenizer, TextEncoder(encoder.network)
+    if not isinstance(encoder.load_model, OnnxModel):
+        raise ValueError("a supplied encoder can be a stage only if it was loaded from ONNX files")
+    frame = encoder.tokenizer.frame(encoder.max_length)
+    return tokenizer, OnnxEncoder(encoder.load_model, frame, batchSize=encoder.batch_size)
 
 
-def classifier_pipeline(encoder: Encoder, model: Model, text: str = "text") -> ml.PipelineModel:
+def classifier_pipeline(encoder: AnyEncoder, model: Model, text: str = "text") -> ml.PipelineModel:
     """A checkpoint with its encoder and tokenizer, so that ``PipelineModel.load`` needs no other file to classify."""
     return ml.PipelineModel([*encoder_stages(encoder.for_model(model), text), TopicHead(model)])

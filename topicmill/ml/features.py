@@ -1,5 +1,7 @@
 """Stages from text to tokens and to feature vectors. Each replaces any column that has its output's name."""
 
+import posixpath
+from dataclasses import astuple, replace
 from typing import Self
 
 from pyspark.ml import Transformer
@@ -8,15 +10,19 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.framing import MAX_LENGTH
+from topicmill.functions.framing import MAX_LENGTH, Frame
 from topicmill.functions.text import CLS
 from topicmill.ml.persistence import StoredStage, load_arrays, save_arrays
-from topicmill.operators.columns import with_results
-from topicmill.operators.encoder import Network
+from topicmill.operators.columns import unused_name, with_results
+from topicmill.operators.encoder import SUPPLIED_BATCH_SIZE, Network, supplied_features
+from topicmill.operators.spaced_tokenizer import SpacedTokenizer
 from topicmill.operators.tasks import spread
 from topicmill.operators.tokenizer import Tokenizer
+from topicmill.sources.model_files import OnnxModel, copy_files, ship_model
 from topicmill.sources.pretrained import load_tokenizer, save_tokenizer
 
+_MODEL_FOLDER = "model"
+
 
 class _HasMaxLength(Params):
     maxLength = Param(Params._dummy(), "maxLength", "tokens per text, start and end included", TypeConverters.toInt)
@@ -79,6 +85,31 @@ class LeadingTokens(_TokenizerStage, _HasMaxLength):
         return with_results(spread(dataset), tokens, leading)
 
 
+class SpacedWordTokenizer(Transformer, HasInputCol, HasOutputCol, StoredStage):
+    """Gives the token ids of a whole spaced or mixed-script text, without Python workers; null for a null text."""
+
+    def __init__(self, vocabulary: DataFrame, **params: object):
+        super().__init__()
+        self._vocabulary, self._tokenizer = vocabulary.select("token", "token_id"), SpacedTokenizer(vocabulary)
+        self._setDefault(inputCol="text", outputCol="token_ids")._set(**params)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        # Within a struct, the dataset's own columns are safe from those that the tokenizer adds.
+        nested = dataset.select(F.struct("*").alias("own"), F.col(self.getInputCol()).alias("text"))
+        ids = unused_name(dataset, f"_{self.uid}")
+        tokenized = self._tokenizer.tokenize(nested).select("own.*", F.col("token_ids").alias(ids))
+        return tokenized.withColumn(self.getOutputCol(), F.col(ids)).drop(ids)
+
+    def save_data(self, spark: SparkSession, folder: str) -> None:
+        """Store the vocabulary."""
+        self._vocabulary.write.parquet(folder)
+
+    @classmethod
+    def load_data(cls, spark: SparkSession, folder: str) -> Self:
+        """The stage of a stored vocabulary."""
+        return cls(spark.read.parquet(folder))
+
+
 class TextEncoder(Transformer, HasInputCol, HasOutputCol, _HasMaxLength, StoredStage):
     """Frames and truncates token ids, and gives the encoder's vector at the first position as an array of doubles."""
 
@@ -100,3 +131,31 @@ class TextEncoder(Transformer, HasInputCol, HasOutputCol, _HasMaxLength, StoredS
     def load_data(cls, spark: SparkSession, folder: str) -> Self:
         """The stage of stored weights; raises ``ValueError`` if their shapes do not fit."""
         return cls(Network.from_arrays(load_arrays(spark, folder)))
+
+
+class OnnxEncoder(Transformer, HasInputCol, HasOutputCol, _HasMaxLength, StoredStage):
+    """``TextEncoder`` for a supplied model of any size. Saving copies its files, so that no others are needed later."""
+
+    batchSize = Param(Params._dummy(), "batchSize", "texts per call of the model", TypeConverters.toInt)
+
+    def __init__(self, model: OnnxModel, frame: Frame, **params: object):
+        super().__init__()
+        self.model, self._frame = model, frame
+        self._setDefault(inputCol="token_ids", outputCol="features")
+        self._setDefault(maxLength=frame.max_length, batchSize=SUPPLIED_BATCH_SIZE)._set(**params)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        frame, ids = replace(self._frame, max_length=self.getOrDefault(self.maxLength)), F.col(self.getInputCol())
+        features = supplied_features(self.model, frame, ids, self.getOrDefault(self.batchSize))
+        return dataset.withColumn(self.getOutputCol(), features)
+
+    def save_data(self, spark: SparkSession, folder: str) -> None:
+        """Store the model's files and the ids that frame its inputs."""
+        copy_files(spark, self.model.files, posixpath.join(folder, _MODEL_FOLDER))
+        save_arrays(spark, folder, {"frame": astuple(self._frame)})
+
+    @classmethod
+    def load_data(cls, spark: SparkSession, folder: str) -> Self:
+        """The stage of a stored model, whose files go to the executors."""
+        frame = Frame(*load_arrays(spark, folder)["frame"].tolist())
+        return cls(ship_model(spark, posixpath.join(folder, _MODEL_FOLDER)), frame)

@@ -27,6 +27,9 @@ from topicmill.session import concurrently
 MAX_TOKENS = 500_000
 MAX_LAYERS = 100
 MAX_WEIGHT_BYTES = 512 << 20
+SUPPLIED_BATCH_SIZE = 256
+
+ModelLoader = Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def pool_states(hidden_states: DataFrame, width: int) -> DataFrame:
@@ -210,6 +213,24 @@ class Encoder:
         return rows.withColumn("features", self.network.features(rows.sparkSession, F.col("inputs"))).drop("inputs")
 
 
+def supplied_features(load_model: ModelLoader, frame: Frame, token_ids: Column, batch_size: int) -> Column:
+    """A supplied model's vector at the first position of the framed ids; null for null. No other leaves the worker."""
+
+    def load_pooled():
+        run = load_model()
+        return lambda ids, mask: run(ids.astype(np.int64), mask.astype(np.int64))[:, 0].astype(np.float64)
+
+    encode = predict_batch_udf(
+        load_pooled,
+        return_type=ArrayType(DoubleType()),
+        batch_size=batch_size,
+        input_tensor_shapes=[[frame.max_length]] * 2,
+    )
+    # Spark calls a Python function on every row, whatever condition it stands under.
+    ids = F.coalesce(token_ids, F.array())
+    return F.when(token_ids.isNotNull(), encode(frame.input_ids(ids), frame.attention_mask(ids)))
+
+
 @dataclass(frozen=True, eq=False)
 class SuppliedEncoder:
     """A frozen encoder of any size that the user brings along.
@@ -219,10 +240,10 @@ class SuppliedEncoder:
     """
 
     tokenizer: Tokenizer
-    load_model: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+    load_model: ModelLoader
     fingerprint: str
     max_length: int = MAX_LENGTH
-    batch_size: int = 256
+    batch_size: int = SUPPLIED_BATCH_SIZE
 
     @cached_property
     def width(self) -> int:
@@ -237,25 +258,13 @@ class SuppliedEncoder:
         return self
 
     def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``features`` to rows that have a text."""
+        """Add the text's ``features``."""
         return spread(rows).withColumn("features", self.features(F.col(text)))
 
     def features(self, text: Column) -> Column:
-        """The features of a text that is not null. Only the first position's vector leaves the worker."""
-        load_model = self.load_model
-
-        def load_pooled():
-            run = load_model()
-            return lambda ids, mask: run(ids.astype(np.int64), mask.astype(np.int64))[:, 0].astype(np.float64)
-
-        encode = predict_batch_udf(
-            load_pooled,
-            return_type=ArrayType(DoubleType()),
-            batch_size=self.batch_size,
-            input_tensor_shapes=[[self.max_length]] * 2,
-        )
-        frame, ids = self.tokenizer.frame(self.max_length), self.tokenizer.ids(text)
-        return encode(frame.input_ids(ids), frame.attention_mask(ids))
+        """A text's features; null for a null text."""
+        frame = self.tokenizer.frame(self.max_length)
+        return supplied_features(self.load_model, frame, self.tokenizer.ids(text), self.batch_size)
 
 
 AnyEncoder = Encoder | SuppliedEncoder

@@ -10,7 +10,7 @@ from topicmill.ml.classification import classifier_pipeline
 from topicmill.ml.token_classifier import TokenClassifier
 from topicmill.model import Model
 from topicmill.operators.columns import with_results
-from topicmill.operators.encoder import AnyEncoder, Encoder
+from topicmill.operators.encoder import AnyEncoder
 from topicmill.operators.scoring import best_label, classify, label_name
 from topicmill.operators.tasks import spread
 from topicmill.sources.keyed_table import KeyedTable
@@ -43,7 +43,7 @@ def store_token_predictions(rows: DataFrame, text: str, classifier: TokenClassif
     return write_table(classifier.classify(rows, text), posixpath.join(output, "predictions"))
 
 
-def export_pipeline(encoder: Encoder, model: Model, path: str, text: str = "text") -> PipelineModel:
+def export_pipeline(encoder: AnyEncoder, model: Model, path: str, text: str = "text") -> PipelineModel:
     """Save a model with its encoder and tokenizer as an MLlib pipeline at a new path, and return that as loaded."""
     classifier_pipeline(encoder, model, text).save(path)
     return PipelineModel.load(path)

@@ -6,9 +6,11 @@ unpacks an archive once, and its Python workers share that copy.
 
 import hashlib
 import posixpath
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -17,8 +19,9 @@ from topicmill import storage
 
 @dataclass(frozen=True)
 class ShippedFiles:
-    """Files that every executor has: their ``names`` within the model, and the ``digest`` of their content."""
+    """Files that every executor has: their ``names`` below the ``source``, and the ``digest`` of their content."""
 
+    source: str
     names: tuple[str, ...]
     digest: str
     archive: str
@@ -33,6 +36,10 @@ def _sha256(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(content)
 
 
+def _joint_digest(digests: Iterable[str]) -> str:
+    return hashlib.sha256(repr(sorted(digests)).encode()).hexdigest()
+
+
 def _write_archive(spark: SparkSession, files: dict[str, str], path: str) -> None:
     zipping = spark._jvm.java.util.zip
     buffered = spark._jvm.java.io.BufferedOutputStream(storage.create_stream(spark, path))
@@ -58,4 +65,49 @@ def ship_files(spark: SparkSession, path: str) -> ShippedFiles:
         stored = posixpath.join(storage.scratch_folder(spark), archive)
         _write_archive(spark, files, stored)
         spark.sparkContext.addArchive(storage.full_uri(spark, stored))
-    return ShippedFiles(tuple(files), hashlib.sha256(repr(sorted(digests.values())).encode()).hexdigest(), archive)
+    return ShippedFiles(path, tuple(files), _joint_digest(digests.values()), archive)
+
+
+def copy_files(spark: SparkSession, files: ShippedFiles, folder: str) -> None:
+    """Copy shipped files from their source to a new folder; raises ``ValueError`` if they have changed since."""
+    copied = []
+    for name, source in storage.files_below(spark, files.source).items():
+        copy = storage.create_stream(spark, target := posixpath.join(folder, name))
+        with closing(copy), closing(storage.open_stream(spark, source)) as content:
+            content.transferTo(copy)
+        copied.append(_sha256(spark, target))
+    if _joint_digest(copied) != files.digest:
+        raise ValueError(f"the files of {files.source} have changed since they were loaded")
+
+
+@dataclass(frozen=True)
+class OnnxModel:
+    """A model from ``input_ids``, ``attention_mask`` and, optionally, ``token_type_ids`` to its last layer."""
+
+    files: ShippedFiles
+    graph: str
+    threads: int
+
+    def __call__(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Inside a task: load the model as a function of ids and mask. This needs the ``onnxruntime`` package."""
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = self.threads
+        session = onnxruntime.InferenceSession(self.files.local_path(self.graph), options)
+        names, output = [node.name for node in session.get_inputs()], session.get_outputs()[0].name
+
+        def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            return session.run([output], {name: offered[name] for name in names})[0]
+
+        return run
+
+
+def ship_model(spark: SparkSession, path: str) -> OnnxModel:
+    """The model in a file, or in a folder with one ``.onnx`` file and the files of its external weights."""
+    files = ship_files(spark, path)
+    graphs = files.names if len(files.names) == 1 else [name for name in files.names if name.endswith(".onnx")]
+    if len(graphs) != 1:
+        raise ValueError(f"{path} must hold exactly one .onnx file, not {len(graphs)}")
+    return OnnxModel(files, graphs[0], int(spark.conf.get("spark.task.cpus", "1")))

@@ -3,7 +3,6 @@
 import json
 import posixpath
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.functions.framing import MAX_LENGTH
@@ -11,7 +10,7 @@ from topicmill.model import Model
 from topicmill.operators.encoder import Encoder, SuppliedEncoder, fingerprint_of
 from topicmill.operators.tokenizer import Tokenizer
 from topicmill.sources.line_files import read_vocabulary
-from topicmill.sources.model_files import ship_files
+from topicmill.sources.model_files import ship_model
 from topicmill.sources.tables import SCHEMAS, read_table
 from topicmill.storage import exists, list_names, read_file, replace_file, write_table
 
@@ -97,24 +96,6 @@ def load_onnx_encoder(
     ``path`` is its file, or a folder with one ``.onnx`` file and the files of its external weights. The model is
     known by the content of all of them. Executors need the ``onnxruntime`` package.
     """
-    files, threads = ship_files(spark, path), int(spark.conf.get("spark.task.cpus", "1"))
-    graphs = files.names if len(files.names) == 1 else [name for name in files.names if name.endswith(".onnx")]
-    if len(graphs) != 1:
-        raise ValueError(f"{path} must hold exactly one .onnx file, not {len(graphs)}")
-
-    def load_model():
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = threads
-        session = onnxruntime.InferenceSession(files.local_path(graphs[0]), options)
-        names, output = [node.name for node in session.get_inputs()], session.get_outputs()[0].name
-
-        def run(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-            offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-            return session.run([output], {name: offered[name] for name in names})[0]
-
-        return run
-
-    fingerprint = fingerprint_of(f"model {files.digest[:16]}", tokenizer, max_length)
-    return SuppliedEncoder(tokenizer, load_model, fingerprint, max_length)
+    model = ship_model(spark, path)
+    fingerprint = fingerprint_of(f"model {model.files.digest[:16]}", tokenizer, max_length)
+    return SuppliedEncoder(tokenizer, model, fingerprint, max_length)
