@@ -129,3 +129,23 @@ def test_all_weights_are_tuned_alike_by_one_task_by_a_barrier_stage_and_by_a_tre
     for model in models[1:]:
         for name, tensor in model.weights.items():
             np.testing.assert_allclose(tensor, models[0].weights[name], atol=1e-12)
+
+
+def test_long_run_of_weighted_heads_takes_no_call_per_batch_and_equals_single_updates(spark, monkeypatch):
+    train, rules = made_up_examples(300 * 16, 6), [descent.UpdateRule(0.01), descent.UpdateRule(0.002, True)]
+    monkeypatch.setattr(training_set, "MAX_ROWS_PER_WORKER", 40 * 16)
+    monkeypatch.setattr(learner, "gradient_sums", None)
+    with training_set_of(spark, train, width=32) as data:
+        stretch = descent.update(data, range(2, 300), [Model.zeros(LABELS, 32)] * 2, rules, kept={0, 9})
+    assert data.batches_per_part == 300 and sorted(stretch.states) == [9, 299]
+    for place, (rule, class_weights) in enumerate(zip(rules, (np.ones(3), data.class_weights))):
+        model = Model.zeros(LABELS, 32)
+        for batch_no in range(2, 300):
+            names, inputs = zip(*train[16 * batch_no : 16 * batch_no + 16])
+            batch = objective.Examples(np.searchsorted(LABELS, names), np.ravel(inputs), 32 * np.arange(17))
+            sums = objective.gradient_sums(model.weights, class_weights, batch)
+            model = model.updated(sums.mean(model.weights), rule.rate)
+            assert stretch.losses[batch_no][place] == pytest.approx(sums.mean_loss, abs=1e-12)
+        found = stretch.states[299][place]
+        assert (found.step, found.updates) == (model.step, model.updates)
+        np.testing.assert_allclose(learner.state_of(found, "head"), learner.state_of(model, "head"), atol=1e-12)
