@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_BLOCK_VALUES = 1 << 16
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by the total size."""
@@ -39,3 +41,24 @@ def affine(inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarr
     different batch sizes, and equal texts are promised equal results.
     """
     return (inputs[:, None, :] @ weight.T)[:, 0] + bias
+
+
+def run_sums(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sums of a table's ``rows`` over their consecutive runs of those sizes: a sparse matrix product.
+
+    Runs of equal size form dense blocks, which are kept small enough for the cache.
+    """
+    sums, starts, by_size = np.zeros((len(sizes), table.shape[1])), offsets_of(sizes), np.argsort(sizes)
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    for size, alike in zip(distinct.tolist(), np.split(by_size, firsts[1:])):
+        per_block = 1 + _BLOCK_VALUES // max(size * table.shape[1], 1)
+        for at in range(0, len(alike), per_block):
+            runs = alike[at : at + per_block]
+            places = starts[runs, None] + np.arange(size)
+            sums[runs] = (weights[places][:, None] @ table.take(rows[places], axis=0))[:, 0]
+    return sums
+
+
+def order_by_key(keys: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys from 0 to below ``n_keys``, and how often each occurs. Narrow keys sort by radix."""
+    return np.argsort(keys.astype(np.min_scalar_type(n_keys)), kind="stable"), np.bincount(keys, minlength=n_keys)

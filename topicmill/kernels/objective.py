@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from topicmill.kernels.arrays import affine, list_sizes, list_values, offsets_of
+from topicmill.kernels.arrays import affine, list_sizes, list_values, offsets_of, order_by_key, run_sums
 from topicmill.kernels.attention import Tensors, encode
 
 HEAD, EMBEDDING = "head", "embedding"
@@ -136,3 +136,26 @@ def feature_moments(weights: Tensors, examples: Examples) -> np.ndarray:
     sums = np.zeros_like(weights[HEAD])
     np.add.at(sums, examples.targets, extended)
     return np.vstack([sums, extended.T @ extended]).ravel()
+
+
+def presence_counts(features: int, classes: int, examples: Examples) -> np.ndarray:
+    """For inputs that list an example's features: how many examples of each label hold each, then how many in all."""
+    cells = examples.inputs.astype(np.int64) * classes + np.repeat(examples.targets, np.diff(examples.bounds))
+    return np.bincount(np.append(cells, features * classes + examples.targets), minlength=(features + 1) * classes)
+
+
+def presence_gradient(
+    coefficients: np.ndarray, row_of: np.ndarray, class_weights: np.ndarray, examples: Examples
+) -> np.ndarray:
+    """For inputs that list an example's features: the derivative of the weighted loss sum, followed by that sum.
+
+    The coefficients have a column per label, and a row for ``row_of`` each feature. The last row holds the biases.
+    """
+    rows, sizes, ones = row_of[examples.inputs], np.diff(examples.bounds), np.ones(len(examples.inputs))
+    scores = run_sums(coefficients, rows, sizes, ones) + coefficients[-1]
+    (losses, slope), row_weights = _losses_and_slope(scores, examples.targets), class_weights[examples.targets]
+    slope *= row_weights[:, None]
+    order, counts = order_by_key(rows, len(coefficients))
+    gradient = run_sums(slope, np.repeat(np.arange(len(sizes)), sizes)[order], counts, ones)
+    gradient[-1] = slope.sum(axis=0)
+    return np.append(gradient, row_weights @ losses)

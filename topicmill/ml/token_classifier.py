@@ -1,6 +1,7 @@
 """A classifier that needs no encoder: MLlib's multinomial logistic regression on which tokens a text holds.
 
-Tokens are hashed to features, so every token counts, however many different ones there are.
+Tokens are hashed to features, so every token counts, however many different ones there are. On a large corpus the
+same model is fitted by ``operators.token_regression``, in fewer and cheaper passes.
 """
 
 import json
@@ -8,10 +9,12 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,21 @@ from topicmill import storage
 from topicmill.functions.vectors import argmax
 from topicmill.ml.features import LeadingTokens
 from topicmill.model import MAX_LABELS
+from topicmill.operators import token_regression
 from topicmill.operators.columns import unused_name, with_results
 from topicmill.operators.scoring import known_examples, label_name
 from topicmill.operators.summaries import collect_bounded
+from topicmill.operators.training_set import TrainingSet
 from topicmill.session import concurrently
 
 # The optimizer holds some twenty copies of all coefficients in one JVM.
 MAX_DEFAULT_COEFFICIENTS = 1 << 22
 
+# Up to this size, passes within the JVM beat storing blocks and sending them to Python.
+MAX_MLLIB_ROWS = 200_000
+
 _SETTINGS = "settings.json"
+_MODEL_CLASS = "org.apache.spark.ml.classification.LogisticRegressionModel"
 
 
 @dataclass(frozen=True)
@@ -49,6 +58,23 @@ class FitSettings:
         return self.features or 1 << min(n_tokens.bit_length(), affordable_bits)
 
 
+def _fit_in_blocks(
+    estimator: LogisticRegression, hashed: DataFrame, labels: Sequence[str], weights: Sequence[float], buckets: int
+) -> LogisticRegressionModel:
+    """What the estimator would fit to examples with a ``label`` and binary ``features``."""
+    inputs = F.unwrap_udt("features")["indices"].alias("inputs")
+    examples = hashed.select("label", inputs, F.expr("'train' AS split"), F.expr("0L AS position"))
+    limits = estimator.getRegParam(), estimator.getTol(), estimator.getMaxIter()
+    with TrainingSet(examples, None, labels, batches_per_epoch=1) as data:
+        if data.train_rows < 2:
+            return estimator.fit(hashed)
+        coefficients, intercepts = token_regression.fit(data, buckets, np.array(weights), *limits)
+    # PySpark has no constructor for a model with given coefficients.
+    fitted = DenseMatrix(*coefficients.shape, coefficients.ravel(), True), DenseVector(intercepts), len(labels), True
+    model = estimator._new_java_obj(_MODEL_CLASS, estimator.uid, *fitted)
+    return estimator._copyValues(LogisticRegressionModel(model))
+
+
 @dataclass(frozen=True, eq=False)
 class TokenClassifier:
     """A fitted ``pipeline`` of ``LeadingTokens``, hashing and regression, with the labels of its classes."""
@@ -91,7 +117,7 @@ class TokenClassifier:
         buckets = settings.buckets(n_tokens, len(labels))
         hashing = HashingTF(inputCol=tokens, outputCol="features", numFeatures=buckets, binary=True)
         # Each output column besides the probabilities would make MLlib score a row once more.
-        regression = LogisticRegression(
+        estimator = LogisticRegression(
             family="multinomial",
             labelCol="label_id",
             weightCol="weight",
@@ -100,7 +126,12 @@ class TokenClassifier:
             regParam=settings.penalty,
             tol=settings.tolerance,
             maxIter=settings.max_iterations,
-        ).fit(hashing.transform(weighted))
+        )
+        hashed = hashing.transform(weighted)
+        if sum(entries["n_rows"]) > MAX_MLLIB_ROWS:
+            regression = _fit_in_blocks(estimator, hashed, labels, class_weights, buckets)
+        else:
+            regression = estimator.fit(hashed)
         cls(PipelineModel([leading_tokens, hashing, regression]), labels, class_weights).save(folder)
         return cls.load(examples.sparkSession, folder)
 
