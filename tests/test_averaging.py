@@ -131,3 +131,16 @@ def test_estimator_trains_with_replicas(spark):
 def test_settings_that_do_not_fit_replicas_are_refused(spark, options):
     with pytest.raises(ValueError, match="replicas"):
         training_set_of(spark, [], **{"replicas": 2} | options)
+
+
+def test_replicas_are_summed_within_their_tasks_before_anything_is_sent(spark, monkeypatch):
+    def add_up(copies, *others):
+        sent.append(copies.count())
+        return tasks.add_up(copies, *others)
+
+    sent, train, settings = [], made_up_examples(2 * 21 * 16, 6), replace(SETTINGS, replicas=21, epochs=1)
+    monkeypatch.setattr(averaging, "add_up", add_up)
+    with replicated(spark, train, [], settings) as data:
+        (model,) = descent.sweep(data, Model.zeros(LABELS, 32), [descent.UpdateRule(settings.rate)], epochs=1)
+    assert sent == [spark.sparkContext.defaultParallelism]
+    np.testing.assert_allclose(model.head, plain_run(train, [], settings)[0].weights, atol=1e-12)
