@@ -142,6 +142,22 @@ def find_cuts(rows: DataFrame, group: Sequence[str], order: Order, quota: Column
     return settle(cuts)
 
 
+def find_marks(rows: DataFrame, group: Sequence[str], order: Order, stride: Column) -> DataFrame:
+    """The group, ``position`` and ``key`` of the rows whose position is a multiple of their group's ``stride``.
+
+    Only the buckets that hold such a row are sorted. A group with a stride of 0 has none.
+    """
+    bucketed, digits = _with_digits(rows, order)
+    bucket = [*group, *digits]
+    sizes = _bucket_sizes(bucketed, group, digits).withColumn("_stride", F.nullif(stride, F.lit(0)))
+    return (
+        join_summary(bucketed, sizes.where("pmod(-_before, _stride) < _value"), bucket)
+        .selectExpr("*", f"_before + row_number() {_over(bucket, order.keys)} - 1 AS position")
+        .where("position % _stride = 0")
+        .select(*group, "position", F.expr(f"{order.key} AS key"))
+    )
+
+
 def apply_cuts(rows: DataFrame, group: Sequence[str], order: Order, cuts: DataFrame) -> DataFrame:
     """Add ``leading``, true for the rows up to their group's cut, and the ``group_size``, without a shuffle."""
     joined = join_summary(rows, cuts, list(group)) if group else rows.withColumn("_cut", cuts.scalar())

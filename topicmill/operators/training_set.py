@@ -13,8 +13,9 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicmill.kernels.objective import Examples
 from topicmill.model import MAX_LABELS
@@ -93,6 +94,26 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _from_block(others).append_column("inputs", _from_block(block)["inputs"])
 
 
+def store_blocks(
+    numbered: DataFrame, labels: Sequence[str], others: Sequence[str | Column], digest: Column, **folders: str
+) -> DataFrame:
+    """Store examples with ``part``, ``position``, ``label`` and ``inputs``, in ``folders`` given by the part."""
+    blocks = (
+        with_label_id(numbered.withColumn("others", F.struct(*others)), labels)
+        .select("part", "position", F.expr("coalesce(label_id, -1) AS label_id"), "inputs", digest, "others")
+        .mapInArrow(_pack, "part bigint, digest bigint, block binary, others binary")
+        .withColumns({name: F.expr(folder) for name, folder in folders.items()})
+    )
+    path = posixpath.join(scratch_folder(numbered.sparkSession), "blocks")
+    blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(path, partitionBy=[*folders])
+    return numbered.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
+def stored_rows(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The examples of ``store_blocks``: their other columns, followed by their ``inputs``."""
+    return blocks.select("block", "others").mapInArrow(_unpack, schema)
+
+
 def examples_in(packed: pa.RecordBatch) -> pa.RecordBatch:
     """The ``position``, ``label_id`` and ``inputs`` of the examples in one or more stored blocks."""
     return pa.concat_batches(list(map(_from_block, packed["block"])))
@@ -247,7 +268,7 @@ class TrainingSet:
 
     def examples(self) -> DataFrame:
         """All examples with their stored ``inputs``, the remainders included. They outlast the ``with`` block."""
-        return self._blocks.select("block", "others").mapInArrow(_unpack, self._schema)
+        return stored_rows(self._blocks, self._schema)
 
     def _take_census(self, examples: DataFrame, labels: Sequence[str] | None) -> None:
         groups = examples.groupBy(F.expr("if(split = 'train', label, NULL) AS train_label")).count()
@@ -271,15 +292,8 @@ class TrainingSet:
 
     def _store(self, numbered: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
         digest = F.expr(f"xxhash64(split, label, {', '.join(keys)}, inputs) AS digest")
-        blocks = (
-            with_label_id(numbered.withColumn("others", F.struct(*others)), self.labels)
-            .select("part", "position", F.expr("coalesce(label_id, -1) AS label_id"), "inputs", digest, "others")
-            .mapInArrow(_pack, "part bigint, digest bigint, block binary, others binary")
-            .selectExpr("*", f"if(part < 0, part, part div {self._parts_per_folder}) AS folder")
-        )
-        path = posixpath.join(scratch_folder(self.spark), "blocks")
-        blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(path, partitionBy="folder")
-        return self.spark.read.schema(blocks.schema).parquet(path)
+        folder = f"if(part < 0, part, part div {self._parts_per_folder})"
+        return store_blocks(numbered, self.labels, others, digest, folder=folder)
 
     def _open(self, part: int) -> tuple[DataFrame, int]:
         rows = self.test_rows if part == TEST else self.batches_per_part * self.batch_size

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from topicmill.model import Model
 from topicmill.operators import descent, labels, metrics, sampling, scoring
 from topicmill.operators.encoder import AnyEncoder
+from topicmill.operators.folds import FoldSet
 from topicmill.operators.ranking import by_id, with_position
+from topicmill.operators.training_set import MAX_FOLDERS
 from topicmill.plans.reporting import save_report
 from topicmill.plans.training import training_set_for
 from topicmill.plans.training_run import TrainSettings
@@ -38,6 +40,23 @@ def _train_without(examples: DataFrame, fold: int, width: int, settings: TrainSe
     return model
 
 
+def _folds_and_heads(
+    folded: DataFrame, ids: Sequence[str], encoder: AnyEncoder, folds: int, settings: TrainSettings
+) -> list[tuple[DataFrame, Model]]:
+    """Each fold's rows with their ``features``, and the head trained without them.
+
+    In a few large batches, the heads share every pass. Otherwise each needs a layout of its own.
+    """
+    if 0 < (settings.batches_per_epoch or 0) <= MAX_FOLDERS and settings.workers is settings.replicas is None:
+        data = FoldSet(folded, by_id(*ids), folds, settings.batches_per_epoch, encoder.embed)
+        heads = data.train(encoder.width, descent.UpdateRule(settings.rate, settings.class_weighted), settings.epochs)
+        return [(data.examples(fold), head) for fold, head in enumerate(heads)]
+    spark, encoded = folded.sparkSession, encoder.embed(materialize(_with_positions(folded, ids, folds)))
+    examples = write_table(encoded, posixpath.join(scratch_folder(spark), "examples"), "fold").select(encoded.columns)
+    trainings = (partial(_train_without, examples, fold, encoder.width, settings) for fold in range(folds))
+    return [(examples.where(f"fold = {fold}"), head) for fold, head in enumerate(concurrently(spark, *trainings))]
+
+
 def _judged(held_out: DataFrame, model: Model) -> DataFrame:
     kept = held_out.drop("features", "positions").columns
     if not model.labels:
@@ -67,11 +86,7 @@ def cross_validate(
         lambda: materialize(sampling.assign_folds(rows, ids, folds)),
         lambda: write_table(labels.unusable(corpus), posixpath.join(output, "set_aside")),
     )
-    encoded = encoder.embed(materialize(_with_positions(folded, ids, folds)))
-    examples = write_table(encoded, posixpath.join(scratch_folder(spark), "examples"), "fold").select(encoded.columns)
-    trainings = (partial(_train_without, examples, fold, encoder.width, settings) for fold in range(folds))
-    models = concurrently(spark, *trainings)
-    judged = reduce(DataFrame.union, (_judged(examples.where(f"fold = {at}"), head) for at, head in enumerate(models)))
+    judged = reduce(DataFrame.union, (_judged(*own) for own in _folds_and_heads(folded, ids, encoder, folds, settings)))
     named = judged.toDF(*folded.columns, "predicted", "prob", "label_prob")
     predictions = write_table(named, posixpath.join(output, "predictions"))
 
