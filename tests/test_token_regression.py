@@ -35,3 +35,7 @@ def assert_fits_like_mllib(spark, encoder, tmp_path, monkeypatch, class_weighted
 
 def test_large_corpus_gets_the_model_of_mllib_without_its_passes(spark, encoder, tmp_path, monkeypatch):
     assert_fits_like_mllib(spark, encoder, tmp_path, monkeypatch, class_weighted=False)
+
+
+def test_large_corpus_gets_the_class_weighted_model_of_mllib(spark, encoder, tmp_path, monkeypatch):
+    assert_fits_like_mllib(spark, encoder, tmp_path, monkeypatch, class_weighted=True)
