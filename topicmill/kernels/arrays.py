@@ -43,6 +43,13 @@ def affine(inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarr
     return (inputs[:, None, :] @ weight.T)[:, 0] + bias
 
 
+def joint_affine(inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """``affine`` as one matrix product: faster, and fit for results that are summed over the rows anyway."""
+    outputs = inputs @ weight.T
+    outputs += bias
+    return outputs
+
+
 def run_sums(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sums of a table's ``rows`` over their consecutive runs of those sizes: a sparse matrix product.
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
-from topicmill.kernels.arrays import affine, offsets_of
+from topicmill.kernels.arrays import affine, offsets_of, order_by_key, run_sums
 
 HEADS = 2
 NORM_EPSILON = 1e-12
@@ -48,13 +48,13 @@ def _norm(weights: Tensors, layer: str, inputs: np.ndarray):
     return unit * weights[f"{layer}.weight"] + weights[f"{layer}.bias"], back
 
 
-def _dense(weights: Tensors, layer: str, inputs: np.ndarray):
+def _dense(weights: Tensors, layer: str, inputs: np.ndarray, product: Callable = affine):
     def back(slope, grads):
         grads[f"{layer}.weight"] += slope.T @ inputs
         grads[f"{layer}.bias"] += slope.sum(axis=0)
         return slope @ weights[f"{layer}.weight"]
 
-    return affine(inputs, weights[f"{layer}.weight"], weights[f"{layer}.bias"]), back
+    return product(inputs, weights[f"{layer}.weight"], weights[f"{layer}.bias"]), back
 
 
 def _attend(weights: Tensors, probe: np.ndarray, used: np.ndarray, tokens: np.ndarray, sizes: np.ndarray):
@@ -83,27 +83,44 @@ def _attend(weights: Tensors, probe: np.ndarray, used: np.ndarray, tokens: np.nd
                 attention /= attention.sum(axis=2, keepdims=True)
                 yield texts, block, inputs, scale, scores, attention
 
-    pooled = np.empty((len(sizes), HEADS, width))
-    for texts, _, inputs, scale, _, attention in blocks():
+    pooled, attended = np.empty((len(sizes), HEADS, width)), []
+    for texts, block, inputs, scale, scores, attention in blocks():
         pooled[texts] = (attention * scale) @ inputs
+        attended.append((texts, block, scale, scores, attention))
 
     def back(slope, grads):
+        """A token's derivative is a sum of a few known vectors, so only their factors are worked out per token."""
+        pooled_slopes, position_slope, factors = slope * gain, np.zeros_like(position), []
         probe_slope = np.zeros_like(probe)
-        embedding_slope, position_slope = np.zeros_like(embedding), np.zeros_like(position)
-        # Computing a block again, in the cache, is faster than fetching a kept one from memory.
-        for texts, block, inputs, scale, scores, attention in blocks():
-            pooled_slope = slope[texts] * gain
-            pull = attention * (pooled_slope @ inputs.swapaxes(1, 2)) * scale
+        # Gathering a block's inputs again, in the cache, is faster than fetching kept ones from memory.
+        for texts, block, scale, scores, attention in attended:
+            size, pooled_slope, share = block.shape[1], pooled_slopes[texts], attention * scale
+            inputs = embedding.take(block, axis=0)
+            inputs += position[:size]
+            pull = share * (pooled_slope @ inputs.swapaxes(1, 2))
             score_slope = pull - attention * pull.sum(axis=2, keepdims=True)
-            probe_slope += ((score_slope * scale) @ inputs).sum(axis=0)
-            shares = np.concatenate([attention, score_slope], axis=1) * scale
-            directions = np.concatenate([pooled_slope, np.broadcast_to(unit_probe, pooled_slope.shape)], axis=1)
-            input_slope = shares.swapaxes(1, 2) @ directions
             # The norm undoes any change along an input's own direction.
-            input_slope -= inputs * ((pull + score_slope * scores) * scale**2 / width).sum(axis=1)[..., None]
-            position_slope[: block.shape[1]] += input_slope.sum(axis=0)
-            cells = block[..., None] * width + np.arange(width)
-            np.add.at(embedding_slope.reshape(-1), cells.ravel(), input_slope.ravel())
+            along = (pull + score_slope * scores).sum(axis=1) * (scale[:, 0] ** 2 / -width)
+            score_slope *= scale
+            probe_slope += score_slope.swapaxes(0, 1).reshape(HEADS, -1) @ inputs.reshape(-1, width)
+            position_slope[:size] += (
+                share.reshape(-1, size).T @ pooled_slope.reshape(-1, width)
+                + score_slope.sum(axis=0).T @ unit_probe
+                + (np.ascontiguousarray(along.T)[:, None] @ inputs.swapaxes(0, 1))[:, 0]
+            )
+            factors.append(np.concatenate([share, along[:, None], score_slope], axis=1).swapaxes(0, 1))
+        factors = np.hstack([own.reshape(len(own), -1) for own in factors])
+        by_size = np.concatenate([texts for texts, *_ in attended])
+        own_tokens = np.concatenate([block.ravel() for _, block, *_ in attended])
+        texts = np.repeat(by_size, sizes[by_size])
+        places = np.arange(len(texts)) - np.repeat(offsets_of(sizes[by_size])[:-1], sizes[by_size])
+
+        order, counts = order_by_key(own_tokens, len(used))
+        vectors = np.vstack([pooled_slopes.reshape(-1, width), position])
+        rows = np.column_stack([HEADS * texts[order, None] + np.arange(HEADS), HEADS * len(sizes) + places[order]])
+        embedding_slope = run_sums(vectors, rows.ravel(), (HEADS + 1) * counts, factors[: HEADS + 1].T[order].ravel())
+        along, *probe_shares = (np.bincount(own_tokens, own, len(used)) for own in factors[HEADS:])
+        embedding_slope += along[:, None] * embedding + np.transpose(probe_shares) @ unit_probe
         grads["embedding"] += _centred(embedding_slope)
         grads["position.weight"] += _centred(position_slope)
         grads["norm0.weight"] += ((slope * pooled).sum(axis=0) + probe_slope * probe).sum(axis=0, keepdims=True)
@@ -114,13 +131,13 @@ def _attend(weights: Tensors, probe: np.ndarray, used: np.ndarray, tokens: np.nd
 
 
 def encode(
-    weights: Tensors, tokens: np.ndarray, sizes: np.ndarray
+    weights: Tensors, tokens: np.ndarray, sizes: np.ndarray, product: Callable = affine
 ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[Tensors, np.ndarray]]]:
     """The texts' features, and a function from a derivative by them to the one by ``weights``.
 
     ``tokens`` holds the embedding rows of one or more framed texts end to end,
     and ``sizes`` their lengths. The derivative by the embedding has only the rows that
-    occur, and comes with their numbers.
+    occur, and comes with their numbers. ``product`` applies the dense layers.
     """
     width = weights["embedding"].shape[1]
     own_components = np.repeat(np.eye(HEADS), width // HEADS, axis=1)
@@ -131,12 +148,12 @@ def encode(
     query, query_back = _dense(weights, "query", first)
     queries = query * scaled_components
     averages, attend_back = _attend(weights, queries @ weights["key.weight"], used, places, sizes)
-    values, value_back = _dense(weights, "value", averages.reshape(-1, width))
+    values, value_back = _dense(weights, "value", averages.reshape(-1, width), product)
     context = (values.reshape(averages.shape) * own_components).sum(axis=1)
-    mixed, output_back = _dense(weights, "output", context)
+    mixed, output_back = _dense(weights, "output", context, product)
     hidden, hidden_back = _norm(weights, "norm1", first + mixed)
-    raised, up_back = _dense(weights, "up", hidden)
-    lowered, down_back = _dense(weights, "down", np.maximum(raised, 0))
+    raised, up_back = _dense(weights, "up", hidden, product)
+    lowered, down_back = _dense(weights, "down", np.maximum(raised, 0), product)
     features, features_back = _norm(weights, "norm2", hidden + lowered)
 
     def back(slope: np.ndarray) -> tuple[Tensors, np.ndarray]:

@@ -1,12 +1,12 @@
 """What a task measures on a block of examples. Every result adds up across blocks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from topicmill.kernels.arrays import affine, list_sizes, list_values, offsets_of, order_by_key, run_sums
+from topicmill.kernels.arrays import affine, joint_affine, list_sizes, list_values, offsets_of, order_by_key, run_sums
 from topicmill.kernels.attention import Tensors, encode
 
 HEAD, EMBEDDING = "head", "embedding"
@@ -89,9 +89,9 @@ def stored_features(examples: Examples, width: int) -> np.ndarray:
     return examples.inputs.astype(np.float64, copy=False).reshape(len(examples.targets), width)
 
 
-def _features(weights: Tensors, examples: Examples):
+def _features(weights: Tensors, examples: Examples, product: Callable = affine):
     if EMBEDDING in weights:
-        return encode(weights, examples.inputs, np.diff(examples.bounds))
+        return encode(weights, examples.inputs, np.diff(examples.bounds), product)
     return stored_features(examples, weights[HEAD].shape[1] - 1), None
 
 
@@ -108,8 +108,9 @@ def _losses_and_slope(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarr
 
 def gradient_sums(weights: Tensors, class_weights: np.ndarray, examples: Examples) -> Gradient:
     """The sums that an update takes, with each example counted by the weight of its class."""
-    features, encoder_back = _features(weights, examples)
-    losses, slope = _losses_and_slope(logits(weights[HEAD], features), examples.targets)
+    features, encoder_back = _features(weights, examples, joint_affine)
+    scores = joint_affine(features, weights[HEAD][:, :-1], weights[HEAD][:, -1])
+    losses, slope = _losses_and_slope(scores, examples.targets)
     row_weights = class_weights[examples.targets]
     slope *= row_weights[:, None]
     tensors, rows = encoder_back(slope @ weights[HEAD][:, :-1]) if encoder_back else ({}, None)
