@@ -149,3 +149,15 @@ def test_long_run_of_weighted_heads_takes_no_call_per_batch_and_equals_single_up
         found = stretch.states[299][place]
         assert (found.step, found.updates) == (model.step, model.updates)
         np.testing.assert_allclose(learner.state_of(found, "head"), learner.state_of(model, "head"), atol=1e-12)
+
+
+def test_blocks_are_joined_a_portion_at_a_time(monkeypatch):
+    monkeypatch.setattr(training_set, "_MEASURED_ROWS", 500)
+    examples = pa.record_batch({"label_id": np.arange(30_100), "inputs": [[0.5] * 32] * 30_100})
+    blocks = [training_set._to_block(examples[at : at + 700]) for at in range(0, len(examples), 700)]
+    packed, targets = pa.record_batch({"block": blocks}), []
+    held = pa.total_allocated_bytes()
+    for portion in training_set.portions_of(packed):
+        assert len(portion.targets) <= 500 and pa.total_allocated_bytes() - held < packed.nbytes / 10
+        targets += portion.targets.tolist()
+    assert targets == list(range(30_100))

@@ -121,8 +121,16 @@ def examples_in(packed: pa.RecordBatch) -> pa.RecordBatch:
 
 def portions_of(packed: pa.RecordBatch) -> Iterator[Examples]:
     """The examples in stored blocks, in portions of bounded size. Small blocks are joined, to be measured together."""
-    examples = examples_in(packed)
-    return (Examples.of(examples[at : at + _MEASURED_ROWS]) for at in range(0, len(examples), _MEASURED_ROWS))
+    pending, room = [], _MEASURED_ROWS
+    for block in map(_from_block, packed["block"]):
+        while len(block) >= room:
+            yield Examples.of(pa.concat_batches([*pending, block[:room]]))
+            block, pending, room = block[room:], [], _MEASURED_ROWS
+        if len(block):
+            pending.append(block)
+            room -= len(block)
+    if pending:
+        yield Examples.of(pa.concat_batches(pending))
 
 
 def batches_in(packed: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[Examples]:
