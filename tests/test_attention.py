@@ -19,3 +19,38 @@ def test_backward_pass_does_not_compute_the_attention_again(encoder, monkeypatch
     monkeypatch.setattr(attention, "_inverse_deviation", None)
     gradient, rows = back(slope)
     np.testing.assert_allclose(np.vdot(gradient["embedding"], direction[rows]), expected, rtol=1e-5)
+
+
+def test_value_layer_is_applied_once_per_token_however_many_texts_hold_it(encoder):
+    def rows_multiplied(texts: int) -> int:
+        def product(inputs, weight, bias):
+            if weight.shape == value.shape and np.allclose(weight / gain, value) or weight is value:
+                seen.append(len(inputs))
+            return inputs @ weight.T + bias
+
+        seen, value, gain = [], encoder.weights["value.weight"], encoder.weights["norm0.weight"]
+        attention.encode(encoder.weights, np.tile([4, 7, 5, 2], texts), np.full(texts, 4), product)
+        return sum(seen)
+
+    assert rows_multiplied(1_000) == rows_multiplied(1) > 0
+
+
+def test_texts_in_many_blocks_get_what_each_gets_alone(encoder, monkeypatch):
+    monkeypatch.setattr(attention, "_BLOCK_TOKENS", 8)
+    monkeypatch.setattr(attention, "_BLOCK_TEXTS", 7)
+    chance = np.random.default_rng(0)
+    texts = [np.append(4, chance.integers(8, size=size)) for size in chance.integers(6, size=40)]
+    features, back = attention.encode(encoder.weights, np.concatenate(texts), np.array([*map(len, texts)]))
+    slopes, left = chance.normal(size=features.shape), {name: 0 * own for name, own in encoder.weights.items()}
+
+    def add(gradient: attention.Tensors, rows: np.ndarray) -> None:
+        for name, tensor in left.items():
+            tensor[rows if name == "embedding" else ...] += gradient[name]
+
+    add(*back(-slopes))
+    for text, expected, slope in zip(texts, features, slopes):
+        alone, own_back = attention.encode(encoder.weights, text, np.array([len(text)]))
+        np.testing.assert_array_equal(alone[0], expected)
+        add(*own_back(slope[None]))
+    for tensor in left.values():
+        np.testing.assert_allclose(tensor, 0, atol=1e-9)

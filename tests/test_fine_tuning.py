@@ -4,13 +4,17 @@ import shutil
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests.support.compare import assert_rows
 from topicmill.model import Model
+from topicmill.operators import descent, training_set
 from topicmill.operators.encoder import Encoder
 from topicmill.operators.scoring import classify
 from topicmill.operators.tokenizer import Tokenizer
+from topicmill.plans import training
+from topicmill.plans.preparation import SplitSettings
 from topicmill.plans.training import train_classifier
 from topicmill.plans.training_run import TrainSettings
 from topicmill.sources.checkpoints import load_model, newest_tuned_model
@@ -91,3 +95,27 @@ def test_checkpoint_that_does_not_fit_is_rejected(spark, awkward_dir, encoder, l
             encoder.tokenizer.vocabulary,
         )
         Encoder.of_tuned(encoder.tokenizer, model)
+
+
+def test_all_cores_get_an_even_share_of_a_large_batch(spark, encoder, tmp_path, monkeypatch):
+    def shares(data, part: int) -> list[int]:
+        tasks = data.blocks(part)[0].selectExpr("spark_partition_id() AS task", "block").toArrow()
+        own_blocks = (tasks.filter(pc.field("task") == task) for task in sorted({*tasks["task"].to_pylist()}))
+        return [len(training_set.examples_in(blocks)) for blocks in own_blocks]
+
+    def update(data, batch_nos, *others):
+        seen.append((shares(data, batch_nos[0]), shares(data, training_set.TEST)))
+        return real_update(data, batch_nos, *others)
+
+    def fine_tune(folder: str):
+        settings, splitting = TrainSettings(batches_per_epoch=2, epochs=1), SplitSettings(in_order=True)
+        return train_classifier(corpus, ["id"], encoder, str(tmp_path / folder), settings, splitting, fine_tune=True)
+
+    corpus = spark.range(400).selectExpr("id", "string(id % 2) AS label", "repeat('街', id % 7) AS text")
+    seen, real_update, by_one_task = [], descent.update, fine_tune("one")
+    monkeypatch.setattr(training, "ENCODER_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(descent, "update", update)
+    shared = fine_tune("many")
+    assert seen == [([40] * 4, [20] * 4)] * 2
+    figures = "step", "loss", "accuracy"
+    assert_rows(shared.run.log.select(*figures), by_one_task.run.log.select(*figures).collect())

@@ -53,17 +53,19 @@ def joint_affine(inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray) -> np
 def run_sums(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sums of a table's ``rows`` over their consecutive runs of those sizes: a sparse matrix product.
 
-    Runs of equal size form dense blocks, which are kept small enough for the cache.
+    Runs of equal size form dense blocks, which are kept small enough for the cache. With several rows of
+    ``weights``, each run gets as many sums.
     """
-    sums, starts, by_size = np.zeros((len(sizes), table.shape[1])), offsets_of(sizes), np.argsort(sizes)
+    sets, starts, by_size = np.atleast_2d(weights), offsets_of(sizes), np.argsort(sizes)
+    sums = np.zeros((len(sizes), len(sets), table.shape[1]))
     distinct, firsts = np.unique(sizes[by_size], return_index=True)
     for size, alike in zip(distinct.tolist(), np.split(by_size, firsts[1:])):
         per_block = 1 + _BLOCK_VALUES // max(size * table.shape[1], 1)
         for at in range(0, len(alike), per_block):
             runs = alike[at : at + per_block]
             places = starts[runs, None] + np.arange(size)
-            sums[runs] = (weights[places][:, None] @ table.take(rows[places], axis=0))[:, 0]
-    return sums
+            sums[runs] = sets.take(places, axis=1).swapaxes(0, 1) @ table.take(rows[places], axis=0)
+    return sums if weights.ndim > 1 else sums[:, 0]
 
 
 def order_by_key(keys: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:

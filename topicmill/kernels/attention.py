@@ -2,13 +2,13 @@
 
 Every text begins with the same token, so all texts share one query. Keys and values are
 linear in the inputs; the query is therefore turned into a probe on the inputs, and the
-value layer is applied after averaging. No matrix is applied to single tokens.
+value layer is applied to the embedding rows. No matrix is applied to a token's occurrences.
 
 Each step returns its output and a function that carries a derivative back through it.
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,9 @@ from topicmill.kernels.arrays import affine, offsets_of, order_by_key, run_sums
 
 HEADS = 2
 NORM_EPSILON = 1e-12
-_BLOCK_TOKENS = 4096
+
+# So many tokens, or texts, are computed while they are in the cache.
+_BLOCK_TOKENS, _BLOCK_TEXTS = 4096, 512
 
 Tensors = dict[str, np.ndarray]
 
@@ -57,77 +59,121 @@ def _dense(weights: Tensors, layer: str, inputs: np.ndarray, product: Callable =
     return product(inputs, weights[f"{layer}.weight"], weights[f"{layer}.bias"]), back
 
 
-def _attend(weights: Tensors, probe: np.ndarray, used: np.ndarray, tokens: np.ndarray, sizes: np.ndarray):
-    """Each attention head's weighted average of a text's normed inputs: texts x heads x width.
+def _blocks(sizes: np.ndarray) -> Iterator[tuple[slice, slice, int]]:
+    """For texts by rising length: some of equal length, their tokens, and that length. Padding is never computed."""
+    (lengths, firsts), starts = np.unique(sizes, return_index=True), offsets_of(sizes)
+    for size, first, end in zip(lengths.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(sizes)]):
+        per_block = 1 + _BLOCK_TOKENS // size
+        for at in range(first, end, per_block):
+            stop = min(at + per_block, end)
+            yield slice(at, stop), slice(starts[at], starts[stop]), size
+
+
+def _by_head(vectors: np.ndarray) -> np.ndarray:
+    """A view of each attention head's components: heads x rows x components."""
+    return vectors.reshape(len(vectors), HEADS, -1).swapaxes(0, 1)
+
+
+def _own_components(vectors: np.ndarray) -> np.ndarray:
+    """From rows x heads x width, one vector per row that has each head's own components."""
+    return np.einsum("nhhc->nhc", vectors.reshape(len(vectors), HEADS, HEADS, -1)).reshape(len(vectors), -1)
+
 
-    The norm's scale is one number per token, so it is applied to the scores and the
-    attention rather than to the token's vector. Its gain and shift come after the average.
-    Only the ``used`` embedding rows are touched, and ``tokens`` are places among those.
+def _attend(
+    weights: Tensors,
+    probe: np.ndarray,
+    used: np.ndarray,
+    tokens: np.ndarray,
+    places: np.ndarray,
+    sizes: np.ndarray,
+    product: Callable,
+):
+    """The attention heads' weighted averages of a text's values, side by side, for texts by rising length.
+
+    An input is an embedding row plus a position's row, and its norm only scales it. So its value, its scores
+    and its length all follow from products that are taken once per row, however often that row occurs.
+    Only the ``used`` embedding rows are touched, and ``tokens`` are numbers among those.
     """
     embedding, position = _centred(weights["embedding"][used]), _centred(weights["position.weight"])
-    gain, width = weights["norm0.weight"], embedding.shape[1]
-    unit_probe, starts = probe * gain, offsets_of(sizes)
-
-    def blocks():
-        """Texts of equal length form a dense block, so padding is never computed."""
-        for size in np.unique(sizes).tolist():
-            alike, per_block = np.flatnonzero(sizes == size), 1 + _BLOCK_TOKENS // size
-            for at in range(0, len(alike), per_block):
-                texts = alike[at : at + per_block]
-                block = tokens[starts[texts, None] + np.arange(size)]
-                inputs = embedding.take(block, axis=0)
-                inputs += position[:size]
-                scale = _inverse_deviation(inputs)[:, None]
-                scores = unit_probe @ inputs.swapaxes(1, 2) * scale
-                attention = np.exp(scores - scores.max(axis=2, keepdims=True))
-                attention /= attention.sum(axis=2, keepdims=True)
-                yield texts, block, inputs, scale, scores, attention
-
-    pooled, attended = np.empty((len(sizes), HEADS, width)), []
-    for texts, block, inputs, scale, scores, attention in blocks():
-        pooled[texts] = (attention * scale) @ inputs
-        attended.append((texts, block, scale, scores, attention))
+    gain, shift, width = weights["norm0.weight"], weights["norm0.bias"], embedding.shape[1]
+    layers, starts, blocks = np.vstack([weights["value.weight"], probe]), offsets_of(sizes)[:-1], [*_blocks(sizes)]
+
+    def project(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return product(rows, layers[:width] * gain, 0), product(rows, probe * gain, 0).T
+
+    def text_totals(terms: np.ndarray, fold: np.ufunc = np.add) -> np.ndarray:
+        return fold.reduceat(terms, starts, axis=1).repeat(sizes, axis=1)
+
+    (token_values, token_scores), (position_values, position_scores) = project(embedding), project(position)
+    variances = product(embedding, position * (2 / width), _mean_product(position, position))
+    variances += _mean_product(embedding, embedding)[:, None]
+    cells = tokens * len(position) + places
+    scale = 1 / np.sqrt(np.maximum(variances.take(cells), 0) + NORM_EPSILON)
+    scores = token_scores.take(tokens, axis=1)
+    scores += position_scores.take(places, axis=1)
+    scores *= scale
+    attention = np.exp(scores - text_totals(scores, np.maximum))
+    attention /= text_totals(attention)
+    shares = attention * scale
+
+    pooled = np.empty((len(sizes), HEADS, width))
+    for texts, own, size in blocks:
+        own_shares = shares[:, own].reshape(HEADS, -1, size).swapaxes(0, 1).copy()
+        np.matmul(own_shares, token_values.take(tokens[own].reshape(-1, size), axis=0), out=pooled[texts])
+        pooled[texts] += product(own_shares.reshape(-1, size), position_values[:size].T, 0).reshape(-1, HEADS, width)
 
     def back(slope, grads):
-        """A token's derivative is a sum of a few known vectors, so only their factors are worked out per token."""
-        pooled_slopes, position_slope, factors = slope * gain, np.zeros_like(position), []
-        probe_slope = np.zeros_like(probe)
-        # Gathering a block's inputs again, in the cache, is faster than fetching kept ones from memory.
-        for texts, block, scale, scores, attention in attended:
-            size, pooled_slope, share = block.shape[1], pooled_slopes[texts], attention * scale
-            inputs = embedding.take(block, axis=0)
-            inputs += position[:size]
-            pull = share * (pooled_slope @ inputs.swapaxes(1, 2))
-            score_slope = pull - attention * pull.sum(axis=2, keepdims=True)
-            # The norm undoes any change along an input's own direction.
-            along = (pull + score_slope * scores).sum(axis=1) * (scale[:, 0] ** 2 / -width)
-            score_slope *= scale
-            probe_slope += score_slope.swapaxes(0, 1).reshape(HEADS, -1) @ inputs.reshape(-1, width)
-            position_slope[:size] += (
-                share.reshape(-1, size).T @ pooled_slope.reshape(-1, width)
-                + score_slope.sum(axis=0).T @ unit_probe
-                + (np.ascontiguousarray(along.T)[:, None] @ inputs.swapaxes(0, 1))[:, 0]
-            )
-            factors.append(np.concatenate([share, along[:, None], score_slope], axis=1).swapaxes(0, 1))
-        factors = np.hstack([own.reshape(len(own), -1) for own in factors])
-        by_size = np.concatenate([texts for texts, *_ in attended])
-        own_tokens = np.concatenate([block.ravel() for _, block, *_ in attended])
-        texts = np.repeat(by_size, sizes[by_size])
-        places = np.arange(len(texts)) - np.repeat(offsets_of(sizes[by_size])[:-1], sizes[by_size])
-
-        order, counts = order_by_key(own_tokens, len(used))
-        vectors = np.vstack([pooled_slopes.reshape(-1, width), position])
-        rows = np.column_stack([HEADS * texts[order, None] + np.arange(HEADS), HEADS * len(sizes) + places[order]])
-        embedding_slope = run_sums(vectors, rows.ravel(), (HEADS + 1) * counts, factors[: HEADS + 1].T[order].ravel())
-        along, *probe_shares = (np.bincount(own_tokens, own, len(used)) for own in factors[HEADS:])
-        embedding_slope += along[:, None] * embedding + np.transpose(probe_shares) @ unit_probe
-        grads["embedding"] += _centred(embedding_slope)
-        grads["position.weight"] += _centred(position_slope)
-        grads["norm0.weight"] += ((slope * pooled).sum(axis=0) + probe_slope * probe).sum(axis=0, keepdims=True)
-        grads["norm0.bias"] += slope.sum(axis=(0, 1))
-        return probe_slope * gain
-
-    return pooled * gain + weights["norm0.bias"], back
+        """Each occurrence adds a few numbers to its two rows, and only their sums go back through the layers."""
+        pull, position_slopes = np.empty_like(shares), np.zeros((len(position), width + HEADS))
+        head_slopes, head_positions = _by_head(slope), _by_head(position_values).swapaxes(1, 2)
+        position_value_slopes = _by_head(position_slopes[:, :width])
+        # Gathering a block's values again, in the cache, is faster than fetching kept ones from memory.
+        for texts, own, size in blocks:
+            values = token_values.take(tokens[own].reshape(-1, size), axis=0).reshape(-1, size, HEADS, width // HEADS)
+            own_pull, own_slopes = pull[:, own].reshape(HEADS, -1, size), head_slopes[:, texts]
+            np.matmul(values.transpose(2, 0, 1, 3), own_slopes[..., None], out=own_pull[..., None])
+            own_pull += own_slopes @ head_positions[:, :, :size]
+            position_value_slopes[:, :size] += shares[:, own].reshape(HEADS, -1, size).swapaxes(1, 2) @ own_slopes
+        pull *= shares
+        score_slopes = pull - attention * text_totals(pull)
+        # The norm undoes any change along an input's own direction.
+        pull += score_slopes * scores
+        along = np.bincount(cells, pull.sum(axis=0) * scale**2, variances.size).reshape(variances.shape) / -width
+        score_slopes *= scale
+
+        order, counts = order_by_key(tokens, len(used))
+        texts = np.arange(len(sizes)).repeat(sizes)
+        value_slopes = _own_components(run_sums(slope, texts[order], counts, shares.take(order, axis=1)))
+        token_slopes = np.column_stack([value_slopes, *(np.bincount(tokens, own) for own in score_slopes)])
+        position_slopes[:, width:] = np.transpose([np.bincount(places, own, len(position)) for own in score_slopes])
+        for name, rows, slopes, others, crossing in (
+            ("embedding", embedding, token_slopes, position, along),
+            ("position.weight", position, position_slopes, embedding, along.T),
+        ):
+            grads[name] += _centred(slopes @ (layers * gain) + crossing @ others + crossing.sum(axis=1)[:, None] * rows)
+        layer_slopes, total = token_slopes.T @ embedding + position_slopes.T @ position, slope.sum(axis=0)
+        grads["value.weight"] += layer_slopes[:width] * gain + np.outer(total, shift)
+        grads["value.bias"] += total
+        grads["norm0.weight"] += (layer_slopes * layers).sum(axis=0, keepdims=True)
+        grads["norm0.bias"] += total @ weights["value.weight"]
+        return layer_slopes[width:] * gain
+
+    return _own_components(pooled) + (weights["value.weight"] @ shift + weights["value.bias"]), back
+
+
+def _feed_forward(weights: Tensors, first: np.ndarray, context: np.ndarray, product: Callable):
+    """The layers after the attention. The derivative by ``first`` is that by the output layer's bias."""
+    mixed, output_back = _dense(weights, "output", context, product)
+    hidden, hidden_back = _norm(weights, "norm1", first + mixed)
+    raised, up_back = _dense(weights, "up", hidden, product)
+    lowered, down_back = _dense(weights, "down", np.maximum(raised, 0, out=raised), product)
+    features, features_back = _norm(weights, "norm2", hidden + lowered)
+
+    def back(slope, grads):
+        slope = features_back(slope, grads)
+        return output_back(hidden_back(slope + up_back(down_back(slope, grads) * (raised > 0), grads), grads), grads)
+
+    return features, back
 
 
 def encode(
@@ -140,32 +186,30 @@ def encode(
     occur, and comes with their numbers. ``product`` applies the dense layers.
     """
     width = weights["embedding"].shape[1]
-    own_components = np.repeat(np.eye(HEADS), width // HEADS, axis=1)
-    scaled_components = own_components / np.sqrt(width // HEADS)
+    scaled_components = np.repeat(np.eye(HEADS), width // HEADS, axis=1) / np.sqrt(width // HEADS)
 
-    places, used = pd.factorize(tokens)
+    by_size = np.argsort(sizes, kind="stable")
+    starts, sizes = offsets_of(sizes)[by_size], sizes[by_size]
+    places = np.arange(len(tokens)) - offsets_of(sizes)[:-1].repeat(sizes)
+    tokens, used = pd.factorize(tokens[starts.repeat(sizes) + places])
     first, first_back = _norm(weights, "norm0", weights["embedding"][used[:1]] + weights["position.weight"][:1])
     query, query_back = _dense(weights, "query", first)
     queries = query * scaled_components
-    averages, attend_back = _attend(weights, queries @ weights["key.weight"], used, places, sizes)
-    values, value_back = _dense(weights, "value", averages.reshape(-1, width), product)
-    context = (values.reshape(averages.shape) * own_components).sum(axis=1)
-    mixed, output_back = _dense(weights, "output", context, product)
-    hidden, hidden_back = _norm(weights, "norm1", first + mixed)
-    raised, up_back = _dense(weights, "up", hidden, product)
-    lowered, down_back = _dense(weights, "down", np.maximum(raised, 0), product)
-    features, features_back = _norm(weights, "norm2", hidden + lowered)
+    context, attend_back = _attend(weights, queries @ weights["key.weight"], used, tokens, places, sizes, product)
+    features, backs = np.empty_like(context), []
+    for at in range(0, len(sizes), _BLOCK_TEXTS):
+        texts = by_size[at : at + _BLOCK_TEXTS]
+        features[texts], block_back = _feed_forward(weights, first, context[at : at + _BLOCK_TEXTS], product)
+        backs.append((texts, block_back))
 
     def back(slope: np.ndarray) -> tuple[Tensors, np.ndarray]:
         # The key bias moves all scores of a text alike, which the softmax cancels.
         grads = defaultdict(float, {"key.bias": np.zeros(width)})
-        slope = features_back(slope, grads)
-        slope = hidden_back(slope + up_back(down_back(slope, grads) * (raised > 0), grads), grads)
-        value_slope = (output_back(slope, grads)[:, None] * own_components).reshape(-1, width)
-        probe_slope = attend_back(value_back(value_slope, grads).reshape(averages.shape), grads)
+        context_slope = np.concatenate([block_back(slope.take(texts, axis=0), grads) for texts, block_back in backs])
+        probe_slope = attend_back(context_slope, grads)
         grads["key.weight"] += queries.T @ probe_slope
         query_slope = (probe_slope @ weights["key.weight"].T * scaled_components).sum(axis=0, keepdims=True)
-        (first_slope,) = first_back(slope.sum(axis=0) + query_back(query_slope, grads), grads)
+        (first_slope,) = first_back(grads["output.bias"] + query_back(query_slope, grads), grads)
         grads["embedding"][0] += first_slope
         grads["position.weight"][0] += first_slope
         return dict(grads), used

@@ -50,6 +50,9 @@ MAX_REPLICAS_PER_TASK = 256
 
 _MEASURED_ROWS = 10_000
 
+# A core takes its even share of a batch in several tasks rather than sort and cache more than this in one.
+_MAX_EVEN_ROWS = 1_000_000
+
 # Small row groups let Spark split a batch over all cores. Parquet must be told to look at
 # their size after every block, and the blocks are worth neither a dictionary nor statistics.
 _BLOCK_FILE_OPTIONS = {
@@ -140,6 +143,21 @@ def batches_in(packed: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[
     return map(examples.between, bounds, bounds[1:])
 
 
+def _in_even_ranges(blocks: DataFrame, rows: int, tasks: int) -> DataFrame:
+    """The blocks of a part of so many rows, cut into one equal range of positions per task and in a fixed order."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for examples in (_from_block(block) for packed in batches for block in packed["block"]):
+            positions = examples["position"].to_numpy()
+            owners = (positions % rows * tasks // rows).astype(np.int32)
+            takers, firsts = np.unique(owners, return_index=True)
+            pieces = [_to_block(examples.filter(owners == taker)) for taker in takers]
+            yield pa.record_batch({"task": takers, "first": positions[firsts], "block": pieces})
+
+    dealt = blocks.mapInArrow(cut, "task int, first long, block binary").repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("first").select("block")
+
+
 def _unpacking(measure: Measure) -> Callable[[pa.RecordBatch], np.ndarray]:
     return lambda packed: sum(map(measure, portions_of(packed)))
 
@@ -171,6 +189,8 @@ class TrainingSet:
     tasks to share. Smaller batches, and those that a fixed number of ``workers`` share, are stored in parts of
     as many as these can hold. With ``replicas``, each of them takes ``batch_size`` examples of every batch, and a part
     has at most ``average_every`` batches. A known ``width`` of the inputs lets a single worker hold more of them.
+    With ``even_shares``, a large batch is shuffled once so that all cores get as many of its examples, and so are the
+    test batches. That pays if examples cost far more to compute than to move, as an update waits for its last task.
     Use the set in a ``with`` block to release its cache.
     """
 
@@ -187,12 +207,13 @@ class TrainingSet:
         replicas: int | None = None,
         average_every: int = AVERAGE_EVERY,
         width: int | None = None,
+        even_shares: bool = False,
     ):
         if any(size is not None and size < 1 for size in (batch_size, test_batch_size, batches_per_epoch, workers)):
             raise ValueError("batch sizes, batches_per_epoch and workers must be positive")
         if replicas is not None and (min(replicas, average_every) < 1 or workers or batches_per_epoch):
             raise ValueError("replicas and average_every must be positive, and exclude workers and batches_per_epoch")
-        self.spark, self.replicas = examples.sparkSession, replicas
+        self.spark, self.replicas, self._even_shares = examples.sparkSession, replicas, even_shares
         self._rows_per_task, self._workers = rows_per_task, workers or replicas or 1
         self._cached: dict[int, tuple[DataFrame, int]] = {}
 
@@ -243,7 +264,7 @@ class TrainingSet:
         Workers that wait for each other are never more than a batch has rows, or than the session runs tasks at once.
         Replicas beyond that number share partitions, in which their blocks are sorted by ``worker``.
         """
-        slots = max(1, self.spark.sparkContext.defaultParallelism // int(self.spark.conf.get("spark.task.cpus", "1")))
+        slots = self._slots()
         workers = self.replicas or min(self._workers, self.batch_size, slots)
         start, end = self.edges(batch_nos)[[0, -1]]
 
@@ -278,6 +299,9 @@ class TrainingSet:
         """All examples with their stored ``inputs``, the remainders included. They outlast the ``with`` block."""
         return stored_rows(self._blocks, self._schema)
 
+    def _slots(self) -> int:
+        return max(1, self.spark.sparkContext.defaultParallelism // int(self.spark.conf.get("spark.task.cpus", "1")))
+
     def _take_census(self, examples: DataFrame, labels: Sequence[str] | None) -> None:
         groups = examples.groupBy(F.expr("if(split = 'train', label, NULL) AS train_label")).count()
         census = collect_bounded(groups, "a model's labels", MAX_LABELS + 1).to_pydict()
@@ -289,7 +313,8 @@ class TrainingSet:
         self.class_weights = np.array([smallest / counts.get(label, smallest) for label in self.labels])
 
     def _number_parts(self, examples: DataFrame, order: Order | None) -> DataFrame:
-        if order and self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows:
+        one_batch_of_all = self.batches == 1 and self.batch_size == self.train_rows and not self.test_rows
+        if order and one_batch_of_all and not self._even_shares:
             return examples.selectExpr("*", "0L AS position", f"if(split = 'train', 0L, {TEST_REMAINDER}) AS part")
         part = f"""CASE
             WHEN split = 'test' THEN if(position < {self.test_rows}, {TEST}, {TEST_REMAINDER})
@@ -309,6 +334,11 @@ class TrainingSet:
             # Too many parts to cache each: Parquet's statistics find the part within its folder.
             return self._select(f"folder = {part // self._parts_per_folder} AND part = {part}", rows)
         blocks, tasks = self._select(f"folder = {part}", rows)
+        shared_by_tasks = part == TEST or self.batches_per_part == 1 and not self.replicas
+        if self._even_shares and shared_by_tasks and rows > self._rows_per_task:
+            waves = math.ceil(rows / self._slots() / _MAX_EVEN_ROWS)
+            tasks = min(math.ceil(rows / self._rows_per_task), waves * self._slots())
+            blocks = _in_even_ranges(blocks, rows, tasks)
         self._cached[part] = blocks.persist(StorageLevel.MEMORY_ONLY), tasks
         return self._cached[part]
 

@@ -42,6 +42,7 @@ def training_set_for(
     settings: TrainSettings,
     rows_per_task: int = HEAD_ROWS_PER_TASK,
     width: int | None = None,
+    even_shares: bool = False,
 ) -> TrainingSet:
     """Examples with ``features`` or ``inputs``, laid out as the settings ask."""
     return TrainingSet(
@@ -55,6 +56,7 @@ def training_set_for(
         replicas=settings.replicas,
         average_every=settings.average_every,
         width=width,
+        even_shares=even_shares,
     )
 
 
@@ -113,7 +115,7 @@ def train_classifier(
     tuned, rows_per_task = (encoder.weights, ENCODER_ROWS_PER_TASK) if fine_tune else ({}, HEAD_ROWS_PER_TASK)
     # A supplied model would have to be run to tell its width, and the labels are not checked yet.
     width = encoder.width if isinstance(encoder, Encoder) and not fine_tune else None
-    with training_set_for(examples, None, known_labels, settings, rows_per_task, width) as data:
+    with training_set_for(examples, None, known_labels, settings, rows_per_task, width, even_shares=fine_tune) as data:
         first = descent.discriminant_start(data, encoder.width, tuned) if start is None else start.extended(tuned)
         run = run_training(data, replace(first, encoder=encoder.fingerprint), settings, folder)
     used = data.examples()
