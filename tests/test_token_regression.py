@@ -39,3 +39,13 @@ def test_large_corpus_gets_the_model_of_mllib_without_its_passes(spark, encoder,
 
 def test_large_corpus_gets_the_class_weighted_model_of_mllib(spark, encoder, tmp_path, monkeypatch):
     assert_fits_like_mllib(spark, encoder, tmp_path, monkeypatch, class_weighted=True)
+
+
+def test_large_corpus_model_is_saved_with_each_features_coefficients_together(spark, encoder, tmp_path, monkeypatch):
+    rows = [(label, ["all", label, str(number % 4)]) for number, label in enumerate("aabbbc" * 5)]
+    examples = frame(spark, "label string, tokens array<string>", rows)
+    dictionary, leading = labels.build_dictionary(labels.count_labels(examples)), LeadingTokens(encoder.tokenizer)
+    monkeypatch.setattr(token_classifier, "MAX_MLLIB_ROWS", 10)
+    fitted = TokenClassifier.fit(examples, dictionary, leading, str(tmp_path), True, FitSettings(features=64))
+    assert not fitted.regression.coefficientMatrix.isTransposed
+    assert fitted.predict(examples).where("predicted = label").count() == len(rows)

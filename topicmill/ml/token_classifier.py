@@ -70,7 +70,8 @@ def _fit_in_blocks(
             return estimator.fit(hashed)
         coefficients, intercepts = token_regression.fit(data, buckets, np.array(weights), *limits)
     # PySpark has no constructor for a model with given coefficients.
-    fitted = DenseMatrix(*coefficients.shape, coefficients.ravel(), True), DenseVector(intercepts), len(labels), True
+    # Stored by column, a feature's coefficients lie side by side, and scoring fetches them from memory together.
+    fitted = DenseMatrix(*coefficients.shape, coefficients.ravel("F")), DenseVector(intercepts), len(labels), True
     model = estimator._new_java_obj(_MODEL_CLASS, estimator.uid, *fitted)
     return estimator._copyValues(LogisticRegressionModel(model))
 
